@@ -40,14 +40,15 @@ def export_table(
 ) -> DataFrame:
     """Write ``rows`` to the table ``spec`` in mode ``append`` or ``replace``, and return the rejected rows.
 
-    The table is created with its declared types if needed. NaN and infinities become null. Rows that break the
-    declaration are not written; they come back with their ``reason``.
+    The table is created with its declared types if needed. NaN and infinities become null. Rows that break a
+    column's declaration are not written; they come back with their ``reason``.
     """
     if mode not in ("append", "replace"):
         raise ValueError(f"unknown mode: {mode!r}")
     spark = rows.sparkSession
     storable = rows.withColumns({name: finite(name) for name, data_type in rows.dtypes if data_type == "double"})
-    checked = checkpoint(conform(storable, spec).withColumn("staged_row", F.monotonically_increasing_id()))
+    checked = conform(storable, TableSpec(spec.name, spec.fields))
+    checked = checkpoint(checked.withColumn("staged_row", F.monotonically_increasing_id()))
     accepted = checked.where("reason is null").select("staged_row", *spec.columns)
     staging = f"staging_{uuid.uuid4().hex[:16]}"
     accepted.write.format("jdbc").options(**database.options(staging), numPartitions=database.connections).save()
