@@ -75,5 +75,5 @@ def month_number(label: Column | str) -> Column:
 
 
 def _date(text: Column | str, form: str, iso_template: str) -> Column:
-    whole = rf"\A{form}\z"
-    return F.regexp_replace(captured(text, whole, 0), whole, iso_template).try_cast("date")
+    """Rewrite the groups of ``form`` in ISO order. Other text leaves the groups empty, which the cast refuses."""
+    return F.regexp_replace(text, rf"(?s)\A(?:{form}\z|.*)", iso_template).try_cast("date")

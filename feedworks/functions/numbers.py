@@ -2,24 +2,30 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from feedworks.functions.text import captured
-
 _DECIMAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 _SIZE_UNITS = (("GB", 1024**3), ("MB", 1024**2), ("KB", 1024))
 
 
 def finite(value: Column | str) -> Column:
     """``value`` as a double, with NaN and the infinities turned into null."""
-    number = (F.col(value) if isinstance(value, str) else value).cast("double")
+    number = _column(value).try_cast("double")
     return F.when(F.abs(number) < float("inf"), number)
 
 
+def is_among(expression: str, numbers: Iterable[int]) -> Column:
+    """``isin`` for a SQL expression and a long list of integers, without a call into the JVM for each."""
+    listed = ", ".join(f"{number:d}L" for number in sorted(numbers))
+    return F.expr(f"{expression} in ({listed})" if listed else "false")
+
+
 def parse_amount(text: Column | str) -> Column:
     """A plain decimal number as a finite double; null for anything else."""
-    return finite(captured(text, _DECIMAL, 0))
+    return F.when(_column(text).rlike(_DECIMAL), finite(text))
 
 
 def parse_count(text: Column | str) -> Column:
@@ -27,10 +33,10 @@ def parse_count(text: Column | str) -> Column:
 
     Rounding is decimal, so counters above 2^53 keep every digit. The double only screens out extreme exponents.
     """
-    number = captured(text, _DECIMAL, 0)
-    size = F.abs(number.cast("double"))
-    exact = number.try_cast("decimal(38, 0)").try_cast("bigint")
-    return F.when(size.between(0.25, 1e19), exact).when(size < 1, F.lit(0).cast("bigint"))
+    text = _column(text)
+    size = F.abs(text.try_cast("double"))
+    exact = text.try_cast("decimal(38, 0)").try_cast("bigint")
+    return F.when(text.rlike(_DECIMAL), F.when(size < 0.25, 0).when(size < 1e19, exact))
 
 
 def readable_size(size: Column) -> Column:
@@ -40,3 +46,7 @@ def readable_size(size: Column) -> Column:
         amount = F.bround(size / scale, 2).cast("decimal(20, 2)").cast("string")
         text = F.when(size > scale, F.concat(amount, F.lit(f" {unit}"))).otherwise(text)
     return text
+
+
+def _column(value: Column | str) -> Column:
+    return F.col(value) if isinstance(value, str) else value

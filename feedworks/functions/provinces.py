@@ -47,12 +47,12 @@ def candidate_phrases(address: Column | str) -> Column:
     """Six phrases of up to three words, starting at the last word, the second last and so on."""
     plain = trim(halve_double_spaces(folded(F.regexp_replace(address, r"\p{Punct}", " "))))
 
-    def phrases(tokens: Column) -> Column:
-        starts = (F.negate(F.least(F.size(tokens), F.lit(n))) for n in range(1, _PHRASES + 1))
-        return F.array(*(F.array_join(F.slice(tokens, start, _PHRASE_WORDS), " ") for start in starts))
+    def phrases(text: Column) -> Column:
+        endings = (F.substring_index(text, " ", -count) for count in range(1, _PHRASES + 1))
+        return F.array(*(F.substring_index(ending, " ", _PHRASE_WORDS) for ending in endings))
 
-    # Mapping over a one-element array names the tokens, so the address is normalized once for all phrases.
-    return F.flatten(F.transform(F.array(F.split(plain, " ")), phrases))
+    # Mapping over a one-element array names the plain text, so the address is normalized once for all phrases.
+    return F.flatten(F.transform(F.array(plain), phrases))
 
 
 def _closest_province(spellings: Mapping[str, str]) -> Callable[[str], str | None]:

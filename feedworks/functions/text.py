@@ -40,6 +40,11 @@ def look_up(key: Column | str, entries: Mapping[str, str | None]) -> Column:
     return F.try_element_at(F.from_json(F.lit(json.dumps(entries, ensure_ascii=False)), "map<string, string>"), key)
 
 
+def text_array(texts: Iterable[str]) -> Column:
+    """A constant array of texts. Unlike ``lit``, it costs one call into the JVM however long it is."""
+    return F.from_json(F.lit(json.dumps(list(texts), ensure_ascii=False)), "array<string>")
+
+
 def trim(text: Column | str) -> Column:
     """Remove Unicode white space, such as tabs and no-break spaces, from both ends."""
     return F.btrim(text, F.lit(WHITE_SPACE))

@@ -12,7 +12,7 @@ from feedworks.functions.provinces import province_of
 from feedworks.functions.text import look_up, plain_label, strip_punctuation, title_case
 from feedworks.loads.feed import Feed, configured_month, fixed_month, month_in_path, pay_type_in_path
 from feedworks.operators.identity import with_id_number
-from feedworks.operators.phones import with_phone
+from feedworks.operators.phones import line_type_of, with_phone
 from feedworks.schemas import BILLS, SUBSCRIBERS
 from feedworks.sources.lookups import Lookups
 
@@ -38,11 +38,10 @@ def _zero_if_missing(name: str) -> Column:
 
 
 def _subscriber_keys(rows: DataFrame, lookups: Lookups) -> DataFrame:
-    # The line type is that of the number as stored, which for very short input is not that of the number as typed.
     return (
         rows.transform(with_phone, "phone_number", lookups.prefixes, number="phone_number")
-        .transform(with_phone, "phone_number", lookups.prefixes, line_type="sub_type")
         .transform(with_id_number, "idcard", lookups.prefixes, number="idcard", document_type="idcard_type")
+        .withColumn("sub_type", line_type_of("phone_number", lookups.prefixes))
     )
 
 

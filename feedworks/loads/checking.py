@@ -5,78 +5,27 @@ It is a chain of projections with no shuffle and no side effect, shared by first
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedworks.functions.dates import is_month
+from feedworks.frames import filter_afterwards
 from feedworks.functions.text import scrub
 from feedworks.functions.tokens import Cipher
 from feedworks.loads.feed import Feed
+from feedworks.loads.layouts import table_fields, with_layout
 from feedworks.operators.cleaning import encrypt_columns
 from feedworks.operators.conformance import conform
-from feedworks.sources.delimited import field_value, header_names, header_verdict, split_fields
+from feedworks.sources.delimited import field_value, split_fields
 from feedworks.sources.lookups import Lookups
-from feedworks.sources.tables import local_table
 
 ORIGIN = ("file_id", "row_no")
 
-# What a quarantined row keeps of its source, encrypted: the line of a file, or the fields of a table row.
-_DELIVERED = "header string, configured_month string, line string, fields array<string>"
 _CARRIED = (*ORIGIN, "feed", "path", "file_name")
 
-
-def judge_files(files: DataFrame, feed: Feed) -> DataFrame:
-    """Add the header verdict, the feed's ``file_values``, and a ``refusal`` if the whole file cannot be loaded.
-
-    ``files`` has ``header, path, file_name, configured_month``. An invalid month becomes null.
-    """
-    values = {name: rule() for name, rule in feed.file_values.items()}
-    month = feed.target.month_column
-    refusal = F.when(F.expr("not accepted"), "bad_header")
-    if month in values:
-        values[month] = F.when(is_month(values[month]), values[month])
-        refusal = refusal.when(F.isnull(month), "bad_month")
-    verdict = header_verdict(header_names("header", F.lit(feed.separator)), feed.expected_fields)
-    return files.withColumns({**verdict, **values}).withColumn("refusal", refusal)
-
-
-def judge_listing(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
-    """:func:`judge_files` for files of several feeds. Files of other feeds are kept, with nulls."""
-    judged = [judge_files(files.where(F.col("feed") == feed.name), feed) for feed in feeds]
-    others = files.where(~F.col("feed").isin([feed.name for feed in feeds]))
-    return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), judged, others)
-
-
-def with_layout(files: DataFrame, feed: Feed) -> DataFrame:
-    """:func:`judge_files`, plus the header's ``width`` and the ``places`` of the feed's fields in it (-1 if absent)."""
-    names = header_names("header", F.lit(feed.separator))
-    places = F.transform(F.lit(feed.loaded_fields), lambda name: (F.array_position(names, name) - 1).cast("int"))
-    return judge_files(files, feed).withColumns({"width": F.size(names), "places": places})
-
-
-def identified(files: DataFrame) -> DataFrame:
-    """Opened files with ``file_id``, ``file_name`` and ``configured_month``, derived where the listing gave none."""
-    defaults = {"file_id": "xxhash64(path, member_no)", "file_name": "member", "configured_month": "string(null)"}
-    return files.selectExpr("*", *(f"{value} as {name}" for name, value in defaults.items() if name not in files.columns))
-
-
-def describe_table(rows: DataFrame, row_id: str, source_name: str, feed: Feed) -> DataFrame:
-    """A source table as one row of :func:`with_layout`: a file whose header is the table's column names."""
-    described = [(feed.name, source_name, source_name, 0, feed.separator.join(_table_fields(rows, row_id, feed)))]
-    schema = "feed string, path string, member string, member_no int, header string"
-    return with_layout(identified(local_table(rows.sparkSession, described, schema)), feed)
-
-
-def accepted(checked: DataFrame) -> DataFrame:
-    """The checked rows that have no ``reason`` against them.
-
-    A plain filter would be pushed below the rules, which would then run once for it and once for the result.
-    """
-    return checked.selectExpr("*", "explode(if(reason is null, array(true), null)) as _accepted").drop("_accepted")
+# What a quarantined row keeps of its source, encrypted: the line of a file, or the cells of a table row.
+_DELIVERED = {"header": "string", "configured_month": "string", "line": "string", "cells": "array<string>"}
 
 
 @dataclass(frozen=True)
@@ -93,54 +42,64 @@ class Checker:
 
     def check_lines(self, lines: DataFrame) -> DataFrame:
         """Check ``row_no, line`` rows that carry their file's :func:`with_layout` columns. Empty lines give no row."""
-        split = lines.where("line != ''").withColumn("fields", split_fields("line", F.lit(self.feed.separator)))
-        return self._check(split, field_value, delivered="header, configured_month, line")
+        return self._check(lines.where("line != ''").selectExpr("*", "cast(null as array<string>) as cells"))
 
-    def check_table(self, rows: DataFrame, row_id: str, source: DataFrame) -> DataFrame:
-        """Check the rows of a table, numbered by ``row_id``, whose :func:`describe_table` is ``source``."""
-        texts = (f"string(`{name}`)" for name in _table_fields(rows, row_id, self.feed))
-        fields = F.expr(f"array({', '.join(texts)})")
-        described = (F.lit(value).cast(f.dataType).alias(f.name) for f, value in zip(source.schema, source.first()))
-        numbered = rows.select(F.col(row_id).cast("bigint").alias("row_no"), fields.alias("fields"), *described)
-        return self._check(numbered, F.expr, delivered="header, configured_month, fields")
+    def check_table(self, rows: DataFrame, row_id: str, layout: DataFrame) -> DataFrame:
+        """Check the rows of a table, numbered by ``row_id``, under its :func:`table_layout`."""
+        cells = ", ".join(f"string(`{name}`)" for name in table_fields(rows, row_id, self.feed))
+        described = {f.name: F.lit(value).cast(f.dataType) for f, value in zip(layout.schema, layout.first())}
+        numbered = rows.selectExpr(f"bigint(`{row_id}`) as row_no", "string(null) as line", f"array({cells}) as cells")
+        return self._check(numbered.withColumns(described))
 
     def check_again(self, rejects: DataFrame) -> DataFrame:
         """Check quarantined rows from their payload alone."""
-        opened = rejects.withColumn("delivered", F.from_json(self.cipher.unseal("payload"), _DELIVERED))
-        restored = with_layout(opened.select(*_CARRIED, "delivered.*"), self.feed).withColumns(
-            {"stored_fields": F.col("fields"), "fields": F.coalesce("fields", split_fields("line", F.lit(self.feed.separator)))}
-        )
-
-        def value(field: str) -> Column:
-            return F.when(F.isnull("line"), F.expr(field)).otherwise(field_value(field))
+        schema = ", ".join(f"{name} {data_type}" for name, data_type in _DELIVERED.items())
+        opened = rejects.withColumn("delivered", F.from_json(self.cipher.unseal("payload"), schema))
+        return self._check(with_layout(opened.select(*_CARRIED, "delivered.*"), self.feed))
 
-        return self._check(restored, value, delivered="header, configured_month, line, stored_fields as fields")
-
-    def _check(self, rows: DataFrame, value: Callable[[str], Column], delivered: str) -> DataFrame:
+    def _check(self, delivered: DataFrame) -> DataFrame:
         feed = self.feed
-
-        def source_field(name: str) -> Column:
-            text = value(f"get(fields, places[{feed.loaded_fields.index(name)}])")
-            return scrub(self.cipher.reveal(text) if name in feed.encrypted_fields else text)
-
-        working = rows.select(
-            *map(F.expr, [*_CARRIED, *feed.file_values]),
-            F.expr("coalesce(refusal, if(size(fields) > width, 'extra_fields', null)) as _refusal"),
-            F.expr(f"struct({delivered}) as _delivered"),
-            *(
-                F.coalesce(*map(source_field, feed.alternatives(column))).alias(column)
-                for column in feed.fields
-                if column not in feed.file_values
-            ),
-        )
-        cleaned = feed.clean(working, self.lookups).withColumns({name: F.lit(v) for name, v in feed.constants.items()})
         return (
-            encrypt_columns(cleaned, feed.identifiers, self.cipher)
-            .transform(conform, feed.target, keep=[*_CARRIED, "_delivered"], refusal="_refusal")
+            feed.clean(self._working_columns(delivered), self.lookups)
+            .withColumns({name: F.lit(value) for name, value in feed.constants.items()})
+            .transform(encrypt_columns, feed.identifiers, self.cipher)
+            .transform(conform, feed.target, keep=[*_CARRIED, "_delivered"], refusal="_file_refusal")
             .withColumn("payload", F.when(F.isnotnull("reason"), self.cipher.seal(F.to_json("_delivered"))))
             .drop("_delivered")
         )
 
+    def _working_columns(self, delivered: DataFrame) -> DataFrame:
+        """The feed's fields, found by their places in the header, decrypted, scrubbed and renamed."""
+        feed = self.feed
+
+        def text_at(place: Column) -> Column:
+            field = F.get("fields", place)
+            return scrub(F.nvl2("cells", field, field_value(field)))
+
+        texts = {name: f"_texts[{number}]" for number, name in enumerate(feed.loaded_fields)}
+        revealed = {}
+        for number, name in enumerate(feed.loaded_fields):
+            if name in feed.encrypted_fields:
+                texts[name] = f"_revealed_{number}"
+                revealed[texts[name]] = scrub(self.cipher.reveal(F.expr(f"get(fields, places[{number}])")))
+        working = [
+            f"coalesce({', '.join(texts[name] for name in feed.alternatives(column))}) as {column}"
+            for column in feed.fields
+            if column not in feed.file_values
+        ]
+        return (
+            delivered.withColumn("fields", F.coalesce("cells", split_fields("line", F.lit(feed.separator))))
+            .withColumns({"_texts": F.transform("places", text_at), **revealed})
+            .selectExpr(
+                *_CARRIED,
+                *feed.file_values,
+                *working,
+                "coalesce(refusal, if(size(fields) > width, 'extra_fields', null)) as _file_refusal",
+                f"struct({', '.join(_DELIVERED)}) as _delivered",
+            )
+        )
+
 
-def _table_fields(rows: DataFrame, row_id: str, feed: Feed) -> list[str]:
-    return [name for name in rows.columns if name != row_id or name.lower() in feed.expected_fields]
+def accepted(checked: DataFrame) -> DataFrame:
+    """The checked rows that have no ``reason`` against them."""
+    return filter_afterwards(checked, F.isnull("reason"))

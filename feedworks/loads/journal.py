@@ -10,12 +10,12 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from feedworks.frames import local_table
 from feedworks.loads.ledger import LEDGER
 from feedworks.loads.targets import quarter
 from feedworks.operators.load_errors import OVERFLOW_MESSAGE
 from feedworks.schemas import TableSpec
 from feedworks.sinks.warehouse import Warehouse
-from feedworks.sources.tables import local_table
 
 logger = logging.getLogger(__name__)
 

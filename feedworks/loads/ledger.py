@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedworks.operators.joins import summary_side
+from feedworks.frames import stack, summary_side
 from feedworks.operators.ranges import RowRanges
 from feedworks.schemas import TableSpec
 from feedworks.sinks.warehouse import Warehouse
@@ -42,21 +41,29 @@ def import_ledger(warehouse: Warehouse, entries: DataFrame) -> None:
 
 
 def unrecorded(listing: DataFrame, ledger: DataFrame | None) -> DataFrame:
-    """The listed rows whose ``path`` is not exactly a ``filedir`` of the ledger. No ledger is an empty ledger."""
+    """The listed rows whose ``path`` is not exactly a ``filedir`` of the ledger. No ledger is an empty ledger.
+
+    An entry that names a feed counts for that feed alone, because one archive can hold files of several.
+    """
     if ledger is None:
         return listing
-    return listing.join(ledger.selectExpr("filedir as path"), "path", "left_anti")
+    feed = "feed" if "feed" in ledger.columns else "string(null)"
+    entries = ledger.selectExpr("filedir", f"{feed} as recorded_feed")
+    return listing.join(entries, F.expr("path = filedir and coalesce(feed = recorded_feed, true)"), "left_anti")
 
 
 def pending_deliveries(listing: DataFrame, ledger: DataFrame | None, modes: Sequence[str] = (RUN_NEW,)) -> DataFrame:
     """Per ``mode``, the paths that a run considers. A repair run (``fix_log``) ignores the ledger."""
     considered = {RUN_NEW: unrecorded(listing, ledger), FIX_LOG: listing}
-    rows = reduce(DataFrame.unionByName, (considered[mode].withColumn("mode", F.lit(mode)) for mode in modes))
+    rows = stack(considered[mode].withColumn("mode", F.lit(mode)) for mode in modes)
     return rows.groupBy("mode", "path").agg(F.count("*").alias("files"), F.min("landed_at").alias("landed_at"))
 
 
 def audit_ledger(files: DataFrame, lines: DataFrame, ledger: DataFrame, failed_ranges: DataFrame) -> DataFrame:
-    """Per listed or recorded path, its ``state``: unlisted, pending, incomplete (recorded despite failed lines) or complete."""
+    """Per listed or recorded path, its counts and its ``state``: unlisted, pending, incomplete or complete.
+
+    A path is incomplete if the ledger has it although some of its lines lie in ``failed_ranges``.
+    """
     names = summary_side(files.select("file_id", "file_name"))
     failed = RowRanges(failed_ranges, "file_name").select(lines.select("file_id", "row_no").join(names, "file_id"))
     listed = (

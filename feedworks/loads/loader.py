@@ -8,26 +8,28 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
-from functools import reduce
-from itertools import batched, groupby
+from itertools import batched, chain, groupby
 from operator import attrgetter
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from feedworks.frames import fill_cores, local_table, stack
+from feedworks.functions.numbers import is_among
 from feedworks.functions.tokens import Cipher
-from feedworks.loads.checking import ORIGIN, Checker, describe_table, identified, with_layout
+from feedworks.loads.checking import ORIGIN, Checker
 from feedworks.loads.feed import Feed
 from feedworks.loads.journal import Journal, tally
+from feedworks.loads.layouts import identified, table_layout, with_layout
 from feedworks.loads.ledger import FIX_LOG, PENDING, pending_deliveries, unrecorded
 from feedworks.loads.targets import QUARANTINE, append_rows, quarters_of, stored_layout
 from feedworks.operators.ranges import RowRanges
 from feedworks.schemas import TableSpec
+from feedworks.session import RULE_SETTINGS, using_settings
 from feedworks.sinks.warehouse import Warehouse
 from feedworks.sources.deliveries import READ, Deliveries
 from feedworks.sources.lookups import Lookups
-from feedworks.sources.tables import local_table
+from feedworks.workspace import checkpoint
 
 PATHS_PER_BATCH = 1000
 
@@ -50,7 +52,8 @@ class Loader:
     ):
         self.warehouse = warehouse
         self.journal = journal or Journal(warehouse)
-        self._lookups, self._cipher = lookups, cipher
+        self._lookups = lookups
+        self._cipher = cipher
         self._checkers = {feed.name: Checker(feed, lookups, cipher) for feed in feeds}
         self._paths_per_batch = paths_per_batch
         for spec in {QUARANTINE, *(stored_layout(checker.feed.target) for checker in self._checkers.values())}:
@@ -65,16 +68,18 @@ class Loader:
         pending = unrecorded(self._own(deliveries.listing), self.journal.ledger())
         self.warehouse.replace(PENDING, pending_deliveries(pending, None))
         for layouts in self._opened_batches(deliveries, pending):
-            checked = {name: self._checkers[name].check_lines(deliveries.lines(files)) for name, files in layouts.items()}
-            self._store([file for files in layouts.values() for file in files.collect()], checked)
+            lines = {name: deliveries.lines(files) for name, files in layouts.items()}
+            counts = self._store({name: self._checkers[name].check_lines(rows) for name, rows in lines.items()})
+            self.journal.record([file for files in layouts.values() for file in files.collect()], counts)
 
     def load_table(self, feed_name: str, source_name: str, rows: DataFrame, row_id: str) -> None:
         """Load a catalog or database table unless the ledger has ``source_name``. ``row_id`` numbers its rows."""
         if not self.journal.ledger().where(F.col("filedir") == source_name).isEmpty():
             return
         checker = self._checkers[feed_name]
-        source = describe_table(rows, row_id, source_name, checker.feed)
-        self._store(source.collect(), {feed_name: checker.check_table(rows, row_id, source)})
+        layout = table_layout(rows, row_id, source_name, checker.feed)
+        counts = self._store({feed_name: checker.check_table(fill_cores(rows, row_id), row_id, layout)})
+        self.journal.record([layout.first()], counts)
 
     def replay_ranges(self, deliveries: Deliveries, ranges: DataFrame) -> None:
         """Reload the lines in ``file_name, row_from, row_to`` ranges, whatever the ledger says of their files."""
@@ -83,12 +88,14 @@ class Loader:
         failed = RowRanges(ranges, "file_name")
         for layouts in self._opened_batches(deliveries, listing, only=failed.keys()):
             lines = {name: failed.select(deliveries.lines(files)) for name, files in layouts.items()}
-            self._settle({name: self._checkers[name].check_lines(chosen) for name, chosen in lines.items()})
+            self._settle({name: self._checkers[name].check_lines(rows) for name, rows in lines.items()})
 
     def replay_quarantine(self) -> None:
         """Check the feeds' quarantined rows again under the present definitions, without the source files."""
-        rejects = self.warehouse.read(QUARANTINE.name)
-        self._settle({name: c.check_again(rejects.where(F.col("feed") == name)) for name, c in self._checkers.items()})
+        names = self._quarantined(self._checkers).agg(F.collect_set("feed")).first()[0]
+        rejects = {name: fill_cores(self._quarantined([name]), *ORIGIN) for name in names}
+        if rejects:
+            self._settle({name: self._checkers[name].check_again(rows) for name, rows in rejects.items()})
 
     def _own(self, rows: DataFrame) -> DataFrame:
         return rows.where(F.col("feed").isin(list(self._checkers)))
@@ -98,58 +105,62 @@ class Loader:
     ) -> Iterator[dict[str, DataFrame]]:
         """For each batch of paths, every feed's readable data files with their layout. The others stay pending."""
         spark = self.warehouse.spark
-        by_path = groupby(listing.orderBy("path").toLocalIterator(), attrgetter("path"))
-        for batch in batched((list(rows) for _, rows in by_path), self._paths_per_batch):
-            opened = identified(deliveries.open(local_table(spark, sum(batch, []), listing.schema)))
+        listed = listing.repartition("path").sortWithinPartitions("path").toLocalIterator()
+        paths = (list(rows) for _, rows in groupby(listed, attrgetter("path")))
+        for batch in batched(paths, self._paths_per_batch):
+            opened = identified(deliveries.open(local_table(spark, chain.from_iterable(batch), listing.schema)))
             if only is not None:
                 opened = opened.join(only, "file_name", "left_semi")
             readable, problems = defaultdict(list), []
             for file in opened.collect():
-                (readable[file.feed] if file.status == READ else problems).append(file)
-            self.journal.log(("CRITICAL", f"Delivery {file.path} is {file.status}") for file in problems)
+                if file.status == READ:
+                    readable[file.feed].append(file)
+                else:
+                    problems.append(("CRITICAL", f"Delivery {file.path} is {file.status}"))
+            self.journal.log(problems)
             if readable:
                 yield {
                     name: with_layout(local_table(spark, files, opened.schema), self._checkers[name].feed)
                     for name, files in readable.items()
                 }
 
-    def _store(self, files: Sequence[Row], checked: Mapping[str, DataFrame]) -> None:
-        with self._by_target(checked) as batches:
-            counts = _union(tally(rows, target) for target, rows in batches.items()).collect()
-            quarters = {count.quarter for count in counts}
-            earlier = _union([*(self._stored(target, quarters) for target in batches), self._quarantined(checked)], ORIGIN)
-            earlier = earlier.where(F.col("file_id").isin({count.file_id for count in counts}))
-            if not earlier.isEmpty():
-                batches = {target: rows.join(earlier, list(ORIGIN), "left_anti") for target, rows in batches.items()}
-            for target, rows in batches.items():
-                append_rows(self.warehouse, target, rows.where("reason is null"))
-            self.warehouse.append(QUARANTINE, _rejects(batches.values()).hint("rebalance"))
-        self.journal.record(files, counts)
+    def _store(self, checked: Mapping[str, DataFrame]) -> Sequence[Row]:
+        """Append each feed's checked rows to its target or the quarantine, and return their :func:`tally`."""
+        staged = self._staged(checked)
+        counts = stack(tally(rows, target) for target, rows in staged.items()).collect()
+        quarters = {count.quarter for count in counts}
+        places = [*(self._stored(target, quarters) for target in staged), self._quarantined(checked)]
+        earlier = stack(rows.select(*ORIGIN) for rows in places)
+        earlier = earlier.where(is_among("file_id", {count.file_id for count in counts}))
+        if not earlier.isEmpty():
+            staged = {target: rows.join(earlier, list(ORIGIN), "left_anti") for target, rows in staged.items()}
+        for target, rows in staged.items():
+            append_rows(self.warehouse, target, rows.where("reason is null"))
+        if any(count.reason for count in counts):
+            self.warehouse.append(QUARANTINE, _rejects(staged.values()).hint("rebalance"))
+        return counts
 
     def _settle(self, checked: Mapping[str, DataFrame]) -> None:
         """Store retried rows that their target lacks, and leave in quarantine only what still fails."""
-        with self._by_target(checked) as batches:
-            unstored = []
-            for target, rows in batches.items():
-                stored = self._stored(target, quarters_of(rows, target)).select(*ORIGIN)
-                unstored.append(rows.join(stored, list(ORIGIN), "left_anti"))
-                append_rows(self.warehouse, target, unstored[-1].where("reason is null"))
-            untouched = self._quarantined(checked).join(_union(batches.values(), ORIGIN), list(ORIGIN), "left_anti")
-            remaining = untouched.unionByName(_rejects(unstored)).hint("rebalance")
-            self.warehouse.replace(QUARANTINE, remaining, partitions=checked)
-
-    @contextmanager
-    def _by_target(self, checked: Mapping[str, DataFrame]) -> Iterator[dict[TableSpec, DataFrame]]:
-        """Feeds stacked per target and cached, so that the rules run once for all of a batch's writes."""
-        grouped = defaultdict(list)
+        staged = self._staged(checked)
+        unstored = {
+            target: rows.join(self._stored(target, quarters_of(rows, target)), list(ORIGIN), "left_anti")
+            for target, rows in staged.items()
+        }
+        for target, rows in unstored.items():
+            append_rows(self.warehouse, target, rows.where("reason is null"))
+        retried = stack(rows.select(*ORIGIN) for rows in staged.values())
+        untouched = self._quarantined(checked).join(retried, list(ORIGIN), "left_anti")
+        remaining = untouched.unionByName(_rejects(unstored.values()))
+        self.warehouse.replace(QUARANTINE, remaining.hint("rebalance"), partitions=checked)
+
+    def _staged(self, checked: Mapping[str, DataFrame]) -> dict[TableSpec, DataFrame]:
+        """Feeds stacked per target and checkpointed, so that the rules run once for all of a batch's writes."""
+        feeds_of = defaultdict(list)
         for name, rows in checked.items():
-            grouped[self._checkers[name].feed.target].append(rows)
-        cached = {target: _union(parts).persist() for target, parts in grouped.items()}
-        try:
-            yield cached
-        finally:
-            for rows in cached.values():
-                rows.unpersist()
+            feeds_of[self._checkers[name].feed.target].append(rows)
+        with using_settings(self.warehouse.spark, RULE_SETTINGS):
+            return {target: checkpoint(stack(feeds)) for target, feeds in feeds_of.items()}
 
     def _stored(self, target: TableSpec, quarters: Iterable[str]) -> DataFrame:
         return self.warehouse.read(target.name).where(F.col("quarter").isin(list(quarters)))
@@ -158,9 +169,5 @@ class Loader:
         return self.warehouse.read(QUARANTINE.name).where(F.col("feed").isin(list(feed_names)))
 
 
-def _union(tables: Iterable[DataFrame], columns: Sequence[str] | None = None) -> DataFrame:
-    return reduce(DataFrame.unionByName, (table.selectExpr(*columns) if columns else table for table in tables))
-
-
-def _rejects(batches: Iterable[DataFrame]) -> DataFrame:
-    return _union(batches, QUARANTINE.columns).where("reason is not null")
+def _rejects(checked: Iterable[DataFrame]) -> DataFrame:
+    return stack(rows.selectExpr(*QUARANTINE.columns) for rows in checked).where("reason is not null")

@@ -8,13 +8,15 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedworks.frames import summary_side
 from feedworks.functions.tokens import Cipher
 from feedworks.loads.checking import ORIGIN
 from feedworks.loads.targets import quarter, quarters_of, stored_layout
-from feedworks.operators.joins import salted_join, summary_side
+from feedworks.operators.joins import salted_join
 from feedworks.operators.registrations import PRECEDENCE
 from feedworks.schemas import BILLS, SUBSCRIBERS, TableSpec
 from feedworks.sinks.warehouse import Warehouse
+from feedworks.workspace import checkpoint
 
 BILL_KEY = ("carrier", "issue_month", "phone_number")
 
@@ -73,7 +75,7 @@ def write_compacted(warehouse: Warehouse, target: TableSpec, rows: DataFrame) ->
     if set(ORIGIN) <= set(rows.columns):
         unique = rows.groupBy(*target.columns).agg(F.min(F.struct(*ORIGIN)).alias("origin")).select("*", "origin.*")
     else:
-        unique = rows.selectExpr(*target.columns).distinct().selectExpr("*", *(f"bigint(null) {name}" for name in ORIGIN))
+        unique = rows.selectExpr(*target.columns).distinct().withColumns(dict.fromkeys(ORIGIN, F.expr("bigint(null)")))
     warehouse.replace(stored_layout(target), unique.withColumn("quarter", quarter(target)))
 
 
@@ -82,12 +84,13 @@ def rotate_key(
 ) -> None:
     """Write ``rows`` to ``table`` with the tokens in ``columns`` moved from the ``old`` key to the ``new`` one.
 
-    A row with a token that the old key cannot read goes unchanged to ``<table>_unreadable``. Decryption and encryption
-    are one expression, so no identifier is ever written or shuffled in the clear.
+    A row with a token that the old key cannot read goes unchanged to ``<table>_unreadable``. Decryption and
+    encryption are one expression, so no identifier is ever written or shuffled in the clear.
     """
-    damaged = F.array_compact(F.array(*(F.when(F.isnotnull(name) & old.reveal(name).isNull(), name) for name in columns)))
-    checked = rows.withColumns({"reason": F.lit("unreadable_token"), "column_name": F.get(damaged, 0)})
-    rotated = checked.where("column_name is null").withColumns({name: new.tokenize(old.reveal(name)) for name in columns})
+    both = checkpoint(rows.withColumns({f"_new_{name}": new.tokenize(old.reveal(name)) for name in columns}))
+    damaged = (F.when(F.isnotnull(name) & F.isnull(f"_new_{name}"), name) for name in columns)
+    checked = both.withColumns({"reason": F.lit("unreadable_token"), "column_name": F.coalesce(*damaged)})
     rejects = replace(table, name=f"{table.name}_unreadable").extended({"reason": "string", "column_name": "string"})
     warehouse.replace(rejects, checked.where("column_name is not null").hint("rebalance"))
+    rotated = checked.where("column_name is null").withColumns({name: F.col(f"_new_{name}") for name in columns})
     warehouse.replace(table, rotated)

@@ -3,27 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedworks.frames import stack, summary_side
 from feedworks.functions.numbers import finite
 from feedworks.loads.ledger import LEDGER
 from feedworks.loads.maintenance import BILL_KEY
 from feedworks.loads.targets import QUARANTINE
-from feedworks.operators.joins import summary_side
 from feedworks.schemas import BILLS, SUBSCRIBERS, TableSpec
 from feedworks.sinks.warehouse import Warehouse
 
 
 def stored_rows(warehouse: Warehouse, targets: Iterable[TableSpec] = (SUBSCRIBERS, BILLS)) -> DataFrame:
     """The rows of several targets stacked by column name, with their ``target`` and ``month``."""
-    tagged = (
+    return stack(
         warehouse.read(spec.name).selectExpr("*", f"'{spec.name}' as target", f"{spec.month_column} as month")
         for spec in targets
     )
-    return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), tagged)
 
 
 def stored_rows_by_feed(warehouse: Warehouse, files: DataFrame) -> DataFrame:
@@ -33,9 +31,13 @@ def stored_rows_by_feed(warehouse: Warehouse, files: DataFrame) -> DataFrame:
 
 def file_outcomes(warehouse: Warehouse) -> DataFrame:
     """Per file that this loader entered in the ledger: its status, and its stored rows, numbers and rejects."""
-    files = warehouse.read(LEDGER.name).where("file_id is not null").selectExpr("file_id", "feed", "filedir as path", "status")
-    loaded = stored_rows(warehouse).groupBy("file_id")
-    loaded = loaded.agg(F.count("*").alias("rows_loaded"), F.count_distinct("phone_number").alias("numbers"))
+    entries = warehouse.read(LEDGER.name).where("file_id is not null")
+    files = entries.selectExpr("file_id", "feed", "filedir as path", "status")
+    loaded = (
+        stored_rows(warehouse)
+        .groupBy("file_id")
+        .agg(F.count("*").alias("rows_loaded"), F.count_distinct("phone_number").alias("numbers"))
+    )
     rejected = warehouse.read(QUARANTINE.name).groupBy("file_id").agg(F.count("*").alias("rows_rejected"))
     return files.join(loaded, "file_id", "left").join(rejected, "file_id", "left").fillna(0)
 

@@ -11,7 +11,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedworks.sources.tables import local_table
+from feedworks.frames import local_table
 from feedworks.workspace import checkpoint
 
 logger = logging.getLogger(__name__)

@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedworks.frames import fill_cores, spread
 from feedworks.functions.text import words
 from feedworks.models.classifier import Trained, save_report
-from feedworks.operators.joins import salted_join
+from feedworks.operators.joins import lookup_join
 from feedworks.workspace import checkpoint
 
 # A cue's evidence is its share for a province as if it had also been seen this often elsewhere.
@@ -29,7 +30,8 @@ _ENDING_LETTERS = 14
 
 def learn_cues(labelled: DataFrame) -> DataFrame:
     """The model for rows of ``address, province``: ``cue, province, weight``. A repeated row counts once."""
-    counts = _cues(labelled.select("address", "province").distinct()).groupBy("cue", "province").count()
+    examples = spread(labelled.select("address", "province").distinct(), "address")
+    counts = _cues(examples).groupBy("cue", "province").count()
     by_cue = Window.partitionBy("cue")
     shares = counts.withColumns(
         {"share": F.col("count") / (F.sum("count").over(by_cue) + _DOUBT), "top": F.max("count").over(by_cue)}
@@ -40,9 +42,14 @@ def learn_cues(labelled: DataFrame) -> DataFrame:
 
 def predict_provinces(addresses: DataFrame, model: DataFrame) -> DataFrame:
     """Add ``predicted_province`` to rows with a distinct ``address``: the one whose cues weigh most."""
-    votes = salted_join(_cues(addresses), model, ["cue"], "left").where(f"weight is not null or cue = '{_ANY_ADDRESS}'")
-    totals = votes.groupBy(*addresses.columns, "province").agg(F.round(F.sum("weight"), 9).alias("weight"))
-    return totals.groupBy(*addresses.columns).agg(F.expr("max(struct(weight, province)).province as predicted_province"))
+    return (
+        lookup_join(_cues(fill_cores(addresses, "address")), model, ["cue"], "left")
+        .where(f"weight is not null or cue = '{_ANY_ADDRESS}'")
+        .groupBy(*addresses.columns, "province")
+        .agg(F.round(F.sum("weight"), 9).alias("weight"))
+        .groupBy(*addresses.columns)
+        .agg(F.expr("max(struct(weight, province)).province as predicted_province"))
+    )
 
 
 def train_provinces(rows: DataFrame, in_training_period: Column, folder: str) -> Trained:

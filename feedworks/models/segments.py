@@ -9,8 +9,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedworks.frames import local_table
 from feedworks.functions.numbers import finite
-from feedworks.sources.tables import local_table
 from feedworks.workspace import checkpoint
 
 _MEANS = {"mean_call": "ll_call", "mean_sms": "ll_sms", "mean_total": "bill_total"}

@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedworks.frames import fill_cores, stack, summary_side
 from feedworks.functions.text import words
 from feedworks.operators.addresses import LEVELS, Gazetteer, standard_address
-from feedworks.operators.joins import salted_join
+from feedworks.operators.joins import lookup_join, salted_join
 from feedworks.workspace import checkpoint
 
 _EXACT_POINTS = 10
@@ -26,8 +27,8 @@ _MIN_CONFIDENCE = 0.5
 
 def place_popularity(addresses: DataFrame, gazetteer: Gazetteer) -> DataFrame:
     """How many ``residents`` each ward has among rows whose ``address`` splits exactly."""
-    split = gazetteer.split(addresses.select("address"), "address", "parts").select("parts.*")
-    return split.groupBy(*LEVELS).agg(F.count("ward").alias("residents"))
+    split = gazetteer.split(addresses.groupBy("address").count(), "address", "parts").select("parts.*", "count")
+    return summary_side(split.groupBy(*LEVELS).agg(F.sum("count").alias("residents")))
 
 
 def repair(rows: DataFrame, gazetteer: Gazetteer, popularity: DataFrame) -> DataFrame:
@@ -38,17 +39,16 @@ def repair(rows: DataFrame, gazetteer: Gazetteer, popularity: DataFrame) -> Data
     its share of their residents, the ``confidence``, is above a half.
     """
     split = checkpoint(gazetteer.split(rows.select("address").distinct(), "address", "plain"))
-    guesses = _best_places(split.where("address is not null and plain.ward is null"), gazetteer, popularity)
-
-    def depth(parts: str) -> str:
-        return " + ".join(f"int({parts}.{level} is not null)" for level in LEVELS)
-
-    status = f"""case when plain.ward is not null then 'exact'
-                      when confidence > {_MIN_CONFIDENCE} and {depth("guess")} > {depth("plain")} then 'repaired'
-                      when plain.province is not null then 'partial' end"""
+    incomplete = fill_cores(split.where("address is not null and plain.ward is null"), "address")
+    is_better = (F.col("confidence") > _MIN_CONFIDENCE) & (_depth("guess") > _depth("plain"))
+    status = (
+        F.when(F.isnotnull("plain.ward"), "exact")
+        .when(is_better, "repaired")
+        .when(F.isnotnull("plain.province"), "partial")
+    )
     resolved = (
-        split.join(guesses, "address", "left")
-        .withColumn("status", F.expr(status))
+        split.join(_best_places(incomplete, gazetteer, popularity), "address", "left")
+        .withColumn("status", status)
         .selectExpr(
             "address",
             "if(status = 'repaired', guess, plain) as parts",
@@ -65,61 +65,89 @@ def repair(rows: DataFrame, gazetteer: Gazetteer, popularity: DataFrame) -> Data
     )
 
 
-def _best_places(addresses: DataFrame, gazetteer: Gazetteer, popularity: DataFrame) -> DataFrame:
-    def best_mention(level: str, after: str) -> str:
-        fitting = f"filter(mentions, m -> m.level = '{level}' and m.name = place.{level} and m.first > {after})"
-        return f"array_max(transform({fitting}, m -> struct(m.points as points, -m.last as earliness)))"
+def _depth(parts: str) -> Column:
+    return sum(F.isnotnull(f"{parts}.{level}").cast("int") for level in LEVELS)
+
 
-    points = "anchor.points + coalesce(district.points, 0) + coalesce(province.points, 0)"
+def _best_places(addresses: DataFrame, gazetteer: Gazetteer, popularity: DataFrame) -> DataFrame:
+    """Per address, the place with the most points as ``guess``, and its ``confidence`` among equally good ones."""
+    anchor_end = F.col("anchor.last")
+    district = F.when(F.col("level") == "ward", _parent_mention("district", anchor_end))
+    district_end = F.coalesce(-F.col("district.earliness"), anchor_end)
+    province = F.when(F.col("level") != "province", _parent_mention("province", district_end))
     candidates = (
         _mentions(addresses, gazetteer)
-        .selectExpr("*", "explode(mentions) as anchor")
+        .withColumn("anchor", F.explode("mentions"))
         .join(_places(gazetteer, popularity), F.expr("anchor.level = level and anchor.name = name"))
-        .selectExpr("*", f"if(level = 'ward', {best_mention('district', 'anchor.last')}, null) as district")
-        .selectExpr(
-            "*",
-            f"if(level = 'province', null, {best_mention('province', 'coalesce(-district.earliness, anchor.last)')}) as province",
-        )
-        .groupBy("address", "place", "residents")
-        .agg(F.expr(f"max({points}) filter (where level = 'province' or {points} >= {_EXACT_POINTS}) as points"))
-        .where("points is not null")
+        .withColumn("district", district)
+        .withColumn("province", province)
+        .withColumn("points", F.expr("anchor.points + coalesce(district.points, 0) + coalesce(province.points, 0)"))
+        .groupBy("address", "level", "place", "residents")
+        .agg(F.max("points").alias("points"))
+        .where(f"level = 'province' or points >= {_EXACT_POINTS}")
     )
-    ties = candidates.groupBy("address", "points").agg(
-        F.expr("max(struct(residents, place)).place as guess"), F.expr("max(residents) / sum(residents) as confidence")
+    return (
+        candidates.groupBy("address", "points")
+        .agg(
+            F.expr("max(struct(residents, place)).place as guess"),
+            F.expr("max(residents) / sum(residents) as confidence"),
+        )
+        .groupBy("address")
+        .agg(F.expr("max(struct(points, guess, confidence)) as best"))
+        .select("address", "best.guess", "best.confidence")
     )
-    best = ties.groupBy("address").agg(F.expr("max(struct(points, guess, confidence)) as best"))
-    return best.select("address", "best.guess", "best.confidence")
+
+
+def _parent_mention(level: str, after: Column) -> Column:
+    """The best, and then earliest, of the ``mentions`` behind word ``after`` that name this level of the ``place``."""
+
+    def scored(mention: Column) -> Column:
+        fits = (mention["level"] == level) & (mention["name"] == F.col(f"place.{level}")) & (mention["first"] > after)
+        return F.when(fits, F.struct(mention["points"].alias("points"), (-mention["last"]).alias("earliness")))
+
+    return F.array_max(F.transform("mentions", scored))
 
 
 def _mentions(addresses: DataFrame, gazetteer: Gazetteer) -> DataFrame:
-    """Per address, the names that its phrases resemble. The phrase after the house number is a street and is skipped."""
+    """Per address, the names that its phrases resemble, with each phrase's ``first`` and ``last`` word."""
+    lower_levels = gazetteer.places.unpivot([], ["district", "ward"], "level", "name")
+    provinces = gazetteer.spellings.selectExpr("'province' as level", "province as name", "spelling")
     names = (
-        gazetteer.places.selectExpr("stack(2, 'district', district, district, 'ward', ward, ward) as (level, name, spelling)")
-        .unionByName(gazetteer.spellings.selectExpr("'province' as level", "province as name", "spelling"))
+        stack([lower_levels, provinces])
         .distinct()
-        .select("level", "name", F.array_join(words("spelling"), "").alias("key"))
-        .select("*", F.explode(_signatures("key")).alias("signature"))
+        .select("level", "name", F.array_join(words(F.coalesce("spelling", "name")), "").alias("key"))
+        .withColumn("signature", F.explode(_signatures("key")))
+        .where("signature != ''")
+    )
+    return (
+        lookup_join(_phrases(addresses), checkpoint(names), ["signature"])
+        .withColumn("points", F.expr(f"if(phrase = key, {_EXACT_POINTS}, {_SLIP_POINTS})"))
+        .groupBy("address")
+        .agg(F.collect_set(F.struct("level", "name", "first", "last", "points")).alias("mentions"))
     )
+
+
+def _phrases(addresses: DataFrame) -> DataFrame:
+    """The signatures of every run of words, written together. A run that follows the house number is a street."""
     street = "nullif(array_position(transform(words, word -> word rlike '^[0-9]'), false), 1)"
-    phrases = (
+    last_word = f"greatest(first, least(first + {_MAX_NAME_WORDS - 1}, size(words)))"
+    return (
         addresses.select("address", words("address").alias("words"))
         .selectExpr("*", f"{street} as street")
         .selectExpr("*", "explode(sequence(1, greatest(size(words), 1))) as first")
         .where("first is distinct from street")
-        .selectExpr("*", f"explode(sequence(first, greatest(first, least(first + {_MAX_NAME_WORDS - 1}, size(words))))) as last")
+        .selectExpr("*", f"explode(sequence(first, {last_word})) as last")
         .selectExpr("address", "first", "last", "array_join(slice(words, first, last - first + 1), '') as phrase")
-        .select("*", F.explode(_signatures("phrase")).alias("signature"))
+        .withColumn("signature", F.explode(_signatures("phrase")))
     )
-    mention = f"struct(level, name, first, last, if(phrase = key, {_EXACT_POINTS}, {_SLIP_POINTS}) as points)"
-    matches = phrases.join(names.where("key != ''"), "signature")
-    return matches.groupBy("address").agg(F.expr(f"collect_set({mention}) as mentions"))
 
 
 def _places(gazetteer: Gazetteer, popularity: DataFrame) -> DataFrame:
     """Every ward, district and province as a ``place``, with the ``level`` and ``name`` that it is mentioned by."""
-    wards = gazetteer.places.distinct().join(popularity, list(LEVELS), "left")
-    return (
-        wards.rollup(*LEVELS)
+    return summary_side(
+        gazetteer.places.distinct()
+        .join(popularity, list(LEVELS), "left")
+        .rollup(*LEVELS)
         .agg(F.expr("sum(coalesce(residents, 0) + 1) as residents"))
         .where("province is not null")
         .selectExpr(
@@ -133,5 +161,6 @@ def _places(gazetteer: Gazetteer, popularity: DataFrame) -> DataFrame:
 
 def _signatures(text: str) -> Column:
     """The text and, if it is long enough, what is left after any one deletion. Texts a slip apart share one."""
-    first = f"if(length({text}) < {_MIN_SLIP_LENGTH}, length({text}) + 1, 1)"
-    return F.expr(f"transform(sequence({first}, length({text}) + 1), place -> overlay({text} placing '' from place for 1))")
+    end = f"length({text}) + 1"
+    places = f"sequence(if(length({text}) < {_MIN_SLIP_LENGTH}, {end}, 1), {end})"
+    return F.expr(f"transform({places}, place -> overlay({text} placing '' from place for 1))")

@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Sequence
 from functools import cached_property
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedworks.functions.text import any_of, captured, fold_accents, look_up, words
+from feedworks.functions.text import any_of, captured, fold_accents, folded, look_up, words
 from feedworks.sources.lookups import code_list
 
 LEVELS = ("province", "district", "ward")
@@ -62,10 +63,13 @@ class Gazetteer:
         by_length = defaultdict(list)
         for phrase in sorted(self._provinces):
             by_length[len(phrase.split())].append(phrase.lstrip())
-        return [f" {any_of(by_length[length])}" for length in sorted(by_length or [1], reverse=True)]
+        return [f" {_prefix_tree(by_length[length])}" for length in sorted(by_length, reverse=True)] or [any_of([])]
 
     def _children(self, parents: Sequence[str], level: str) -> DataFrame:
-        child = F.struct(F.size(words(level)).alias("words"), _backwards(level).alias("phrase"), F.col(level).alias("name"))
+        """Per parent, the set of its places at ``level``: a dozen or so."""
+        child = F.struct(
+            F.size(words(level)).alias("words"), _backwards(level).alias("phrase"), F.col(level).alias("name")
+        )
         named = self.places.select(*parents, child.alias("child"))
         return named.groupBy(*parents).agg(F.expr("collect_set(child) filter (where child.words > 0)"))
 
@@ -75,20 +79,27 @@ def standard_address(parts: str) -> Column:
     return F.expr(f"nullif(concat_ws(', ', {parts}.ward, {parts}.district, {parts}.province), '')")
 
 
-def leading_agreement(first: str, second: str, order: Sequence[str] = LEVELS) -> Column:
-    """How many levels of two split addresses agree, apart from accents, before the first that does not."""
-    score = F.lit(len(order))
-    for agreed, level in reversed(list(enumerate(order))):
-        score = F.when(fold_accents(f"{first}.{level}") == fold_accents(f"{second}.{level}"), score).otherwise(agreed)
-    return score
+def same_level(first: str, second: str, level: str) -> Column:
+    """Whether two split addresses name the same place at ``level``, apart from accents; null if one names none."""
+    return fold_accents(f"{first}.{level}") == fold_accents(f"{second}.{level}")
 
 
 def _backwards(text: Column | str) -> Column:
-    """The words from last to first, each between spaces, so that a forward search finds the rightmost phrase."""
-    return F.concat(F.lit(" "), F.array_join(F.reverse(words(text)), " "), F.lit(" "))
+    """The folded words between single spaces, read from the end, so that a search finds the rightmost phrase first."""
+    return F.reverse(F.regexp_replace(F.concat(F.lit(" "), folded(text), F.lit(" ")), "[^a-z0-9]+", " "))
+
+
+def _prefix_tree(phrases: Sequence[str]) -> str:
+    """A pattern for one of the sorted ``phrases`` that reads their common beginnings only once."""
+    if len(phrases) == 1:
+        return phrases[0]
+    by_initial = groupby(phrases, lambda phrase: phrase[:1])
+    branches = (initial + _prefix_tree([phrase[1:] for phrase in group]) for initial, group in by_initial)
+    return f"(?:{'|'.join(branches)})"
 
 
 def _beyond(phrase: str) -> Column:
+    """What is left of the backward address ``_rest`` after a phrase of it: the words to the phrase's left."""
     return F.expr(f"substring(_rest, instr(_rest, {phrase}) + length({phrase}) - 1)")
 
 

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from feedworks.frames import summary_side
 from feedworks.functions.dates import is_month, month_number, quarter_of
 from feedworks.functions.numbers import finite
-from feedworks.operators.distribution import Distribution
 from feedworks.operators.joins import join_groups
+from feedworks.operators.quantiles import exact_quantiles, fences
+from feedworks.workspace import checkpoint
 
 
 def dated_bills(bills: DataFrame) -> DataFrame:
@@ -60,26 +62,24 @@ def revenue_by_province(bills: DataFrame) -> DataFrame:
     """
     market = ["quarter", "carrier"]
     region = [*market, "province"]
-    totals = (
+    totals = checkpoint(
         dated_bills(bills)
         .where(finite("bill_total").isNotNull())
         .distinct()
-        .select(quarter_of("issue_month").alias("quarter"), "carrier", "province", F.col("bill_total").alias("value"))
+        .withColumn("quarter", quarter_of("issue_month"))
+        .selectExpr(*region, "bill_total as value", "1L as weight")
     )
-    regional = Distribution.of(totals, region).stored()
-    fences = Distribution.of(regional.table, market, weight="weight").fences()
-    usual = "value between lower_fence and upper_fence"
     revenue = (
-        Distribution(regional.table, tuple(market))
-        .joined(fences)
+        join_groups(totals, summary_side(fences(totals, market)), market)
+        .withColumn("is_usual", F.expr("value between lower_fence and upper_fence"))
         .groupBy(*region)
         .agg(
-            F.sum("weight").alias("bills"),
-            F.expr(f"sum(if({usual}, 0, weight)) as outliers"),
-            F.expr("sum(value * weight) as revenue"),
-            F.expr(f"sum(if({usual}, value * weight, 0)) as trimmed_revenue"),
+            F.count("*").alias("bills"),
+            F.expr("count_if(not is_usual) as outliers"),
+            F.sum("value").alias("revenue"),
+            F.expr("sum(if(is_usual, value, 0)) as trimmed_revenue"),
         )
     )
-    medians = regional.quantiles([0.5]).selectExpr(*region, "quantiles[0] as median_bill")
+    medians = exact_quantiles(totals, region, [0.5]).selectExpr(*region, "quantiles[0] as median_bill")
     report = join_groups(revenue, medians, region)
     return report.select(*region, "bills", "outliers", "revenue", "median_bill", "trimmed_revenue")

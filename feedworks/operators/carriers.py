@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedworks.frames import stack
 from feedworks.operators.phones import with_phone
 from feedworks.sources.lookups import Prefixes
 
@@ -17,8 +17,7 @@ NON_CARRIER_SHEETS = ("sai số", "trùng số")
 
 def stack_sheets(sheets: Mapping[str, DataFrame]) -> DataFrame:
     """Stack named tables by column name, with each row's table in ``sheet``. Absent columns are null."""
-    tagged = (rows.withColumn("sheet", F.lit(name)) for name, rows in sheets.items())
-    return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), tagged)
+    return stack(rows.withColumn("sheet", F.lit(name)) for name, rows in sheets.items())
 
 
 def carrier_listings(directory: DataFrame, prefixes: Prefixes) -> DataFrame:
@@ -28,7 +27,7 @@ def carrier_listings(directory: DataFrame, prefixes: Prefixes) -> DataFrame:
 
 
 def find_carriers(rows: DataFrame, phone: str, directory: DataFrame, prefixes: Prefixes) -> DataFrame:
-    """For each distinct ``raw`` value of the column ``phone``: its ``msisdn`` and every ``telco`` that lists it, or null."""
+    """Each distinct ``raw`` value of the column ``phone``, its ``msisdn`` and every ``telco`` listing it, or null."""
     spellings = rows.select(F.col(phone).alias("raw")).where("raw is not null").distinct()
     numbers = with_phone(spellings, "raw", prefixes, number="msisdn")
     return numbers.join(carrier_listings(directory, prefixes), "msisdn", "left").select("raw", "msisdn", "telco")

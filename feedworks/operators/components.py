@@ -14,33 +14,39 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedworks.operators.joins import hot_key_hashes, salted_join
+from feedworks.operators.joins import MAX_LOOKUP_ROWS, lookup_join
 from feedworks.workspace import checkpoint
 
 # Once contraction has left no more edges than this, one task finishes faster than a dozen further passes.
-MAX_REMAINDER_EDGES = 500_000
+MAX_REMAINDER_EDGES = 200_000
 
 
-def connected_components(edges: DataFrame, max_remainder: int = MAX_REMAINDER_EDGES) -> DataFrame:
+def connected_components(
+    edges: DataFrame, max_remainder: int = MAX_REMAINDER_EDGES, max_broadcast: int = MAX_LOOKUP_ROWS
+) -> DataFrame:
     """Label the nodes of the undirected edges ``a, b`` with ``node, component``.
 
     The label is one of the component's nodes. Nodes that only have an edge to themselves are left out.
     """
+
+    def renamed(rows: DataFrame, column: str, renaming: DataFrame) -> DataFrame:
+        joined = lookup_join(rows, renaming.toDF(column, "_new"), [column], "left", max_broadcast)
+        return joined.withColumn(column, F.coalesce("_new", column)).select(*rows.columns)
+
     edges = checkpoint(_simple(edges))
     renamings = []
     while True:
-        renamings.append(checkpoint(_lowest_neighbours(edges, seed=len(renamings))))
-        edges = checkpoint(_simple(_renamed(edges, renamings[-1])))
+        renaming = checkpoint(_lowest_neighbours(edges, seed=len(renamings)))
+        renamings.append(renaming)
+        edges = checkpoint(_simple(renamed(renamed(edges, "a", renaming), "b", renaming)))
         remaining = edges.count()
         if remaining <= max_remainder:
             break
-    labels = renamings[-1].limit(0)
     if remaining:
-        labels = edges.coalesce(1).mapInPandas(_label_remainder, labels.schema)
+        renamings.append(checkpoint(edges.coalesce(1).mapInPandas(_label_remainder, renaming.schema)))
+    labels = renamings.pop()
     for renaming in reversed(renamings):
-        later = labels.toDF("component", "final")
-        joined = salted_join(renaming, later, ["component"], "left")
-        labels = checkpoint(joined.selectExpr("node", "coalesce(final, component) as component"))
+        labels = checkpoint(renamed(renaming, "component", labels))
     return labels
 
 
@@ -57,13 +63,8 @@ def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     return _both_ways(edges).groupBy("node").agg(F.expr(f"min(least({own}, {other})).name as component"))
 
 
-def _renamed(edges: DataFrame, renaming: DataFrame) -> DataFrame:
-    hubs = hot_key_hashes(_both_ways(edges), ["node"])
-    half = salted_join(edges, renaming.toDF("a", "new_a"), ["a"], hot=hubs)
-    return salted_join(half, renaming.toDF("b", "new_b"), ["b"], hot=hubs).selectExpr("new_a as a", "new_b as b")
-
-
 def _label_remainder(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Hook each edge's greater root to its smaller one and flatten the trees, until all edges lie within one."""
     edges = pd.concat(batches)
     codes, nodes = pd.factorize(pd.concat([edges["a"], edges["b"]]), sort=True)
     a, b = np.split(codes, 2)

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedworks.functions.dates import is_month
 from feedworks.functions.numbers import parse_amount, parse_count
-from feedworks.schemas import Field, TableSpec
+from feedworks.schemas import TableSpec
 
 VERDICT = ("reason", "column_name", "actual_length", "max_length")
 
@@ -23,36 +23,47 @@ def conform(rows: DataFrame, spec: TableSpec, keep: Sequence[str] = (), refusal:
     for a row that may be stored. Otherwise it is the first of: the value of the column named by ``refusal``;
     ``missing_phone`` or ``missing_value``; ``bad_month``; ``bad_number``; ``too_long``.
     """
-    types = dict(rows.dtypes)
-    parsed = [f.name for f in spec.fields if f.data_type in _NUMBER_PARSERS and types.get(f.name) == "string"]
+    given = dict(rows.dtypes)
+    values = {f.name: f"try_cast({f.name if f.name in given else 'null'} as {f.data_type})" for f in spec.fields}
+    parsed = [f for f in spec.fields if f.data_type in _NUMBER_PARSERS and given.get(f.name) == "string"]
+    arrays = {}
+    for data_type, parser in _NUMBER_PARSERS.items():
+        # One loop over the columns of a type, and not a parser for each, keeps the generated code small.
+        if names := [f.name for f in parsed if f.data_type == data_type]:
+            arrays[f"_{data_type}s"] = F.transform(F.array(*names), parser)
+            values |= {name: f"_{data_type}s[{place}]" for place, name in enumerate(names)}
 
-    def value(field: Field) -> Column:
-        if field.name in parsed:
-            return _NUMBER_PARSERS[field.data_type](field.name).alias(field.name)
-        return F.expr(f"cast({field.name if field.name in types else 'null'} as {field.data_type}) as {field.name}")
-
-    cases = [_case(f"{refusal} is not null", refusal)] if refusal else []
-    for name in (field.name for field in spec.fields if field.required):
-        is_phone = name == "phone_number"
-        cases.append(_case(f"{name} is null", "'missing_phone'" if is_phone else "'missing_value'", None if is_phone else name))
-    cases.append(_case("not _dated", "'bad_month'"))
-    cases += [_case(f"_has_{name} and {name} is null", "'bad_number'", name) for name in parsed]
-    cases += [
-        _case(f"octet_length({f.name}) > {f.max_length} and length({f.name}) > {f.max_length}", "'too_long'", f.name, f.max_length)
-        for f in spec.fields
-        if f.max_length
-    ]
-    carried = [*keep, *([refusal] if refusal else []), *(f"{name} is not null as _has_{name}" for name in parsed)]
+    typed = rows.withColumns(arrays).selectExpr(
+        *keep,
+        f"string({refusal or 'null'}) as _refusal",
+        *(f"{f.name} is not null as _has_{f.name}" for f in parsed),
+        *(f"{value} as {name}" for name, value in values.items()),
+    )
+    verdict = f"case {' '.join(_objections(spec, [f.name for f in parsed]))} end"
     return (
-        rows.select(*map(F.expr, carried), *map(value, spec.fields))
-        .withColumn("_dated", is_month(spec.month_column) if spec.month_column else F.lit(True))
-        .selectExpr("*", f"case {' '.join(cases)} end as _verdict")
+        typed.withColumn("_dated", is_month(spec.month_column) if spec.month_column else F.lit(True))
+        .selectExpr("*", f"{verdict} as _verdict")
         .selectExpr(*keep, *spec.columns, "_verdict.*")
     )
 
 
-def _case(condition: str, reason: str, column: str | None = None, limit: int | None = None) -> str:
-    name = f"'{column}'" if column else "string(null)"
-    actual, maximum = (f"length({column})", limit) if limit else ("int(null)", "int(null)")
-    fields = ", ".join(f"{value} as {field}" for value, field in zip((reason, name, actual, maximum), VERDICT))
-    return f"when {condition} then struct({fields})"
+def _objections(spec: TableSpec, parsed: Sequence[str]) -> Iterator[str]:
+    """The branches of the verdict, in order of precedence."""
+    yield _branch("_refusal is not null", "_refusal")
+    for name in (field.name for field in spec.fields if field.required):
+        if name == "phone_number":
+            yield _branch(f"{name} is null", "'missing_phone'")
+        else:
+            yield _branch(f"{name} is null", "'missing_value'", f"'{name}'")
+    yield _branch("not _dated", "'bad_month'")
+    for name in parsed:
+        yield _branch(f"_has_{name} and {name} is null", "'bad_number'", f"'{name}'")
+    for name, limit in ((field.name, field.max_length) for field in spec.fields if field.max_length):
+        # The byte count is at hand, so characters are counted only where they could exceed the limit.
+        too_long = f"octet_length({name}) > {limit} and length({name}) > {limit}"
+        yield _branch(too_long, "'too_long'", f"'{name}'", f"length({name})", limit)
+
+
+def _branch(condition: str, reason: str, column: str = "null", length: str = "null", limit: int | str = "null") -> str:
+    values = (reason, f"string({column})", f"int({length})", f"int({limit})")
+    return f"when {condition} then struct({', '.join(f'{value} as {name}' for value, name in zip(values, VERDICT))})"

@@ -1,115 +1,49 @@
-"""Exact quantiles, summaries, histograms and densities of columns of any length.
-
-Spark's ``percentile`` gathers a group's distinct values in one buffer. A :class:`Distribution` is a table
-instead: values are counted before the shuffle, ranked in slices, and a quantile is a filter on that rank.
-"""
+"""Exact summaries, histograms and densities of numeric columns of any length."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from fractions import Fraction
+from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedworks.operators.joins import join_groups, summary_side
-from feedworks.operators.ranking import with_running_total
-from feedworks.sources.tables import local_table
+from feedworks.frames import local_table, spread, stack, summary_side
+from feedworks.operators.joins import join_groups
+from feedworks.operators.quantiles import STANDARD_PERCENTS, exact_quantiles, fences, measure_values
 from feedworks.workspace import checkpoint
 
-STANDARD_PERCENTS = (1, 5, 10, 25, 50, 75, 90, 95, 99)
-SKETCH_ACCURACY = 10_000
-
 # Farther than this many bandwidths from its centre, a normal density is zero in floating point.
 _KERNEL_REACH = 39
 
 
-def measure_values(rows: DataFrame, measures: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
-    """Stack the finite values of numeric columns as ``keys…, measure, value``."""
-    doubles = rows.selectExpr(*keys, *(f"double(`{name}`) as `{name}`" for name in measures))
-    return doubles.unpivot(list(keys), list(measures), "measure", "value").where("abs(value) < double('inf')")
-
-
 @dataclass(frozen=True)
 class Distribution:
-    """Each group's distinct values in order.
+    """Each group's distinct values: a ``table`` of the ``keys``, ``value`` and its number of occurrences ``weight``.
 
-    ``table`` has the ``keys``, ``value``, its number of occurrences ``weight``, the occurrences ``before`` it
-    and the group's ``total``.
+    The source is scanned once. Every question is then answered from these counts, in which a value that fills a third
+    of the rows is one row like any other.
     """
 
     table: DataFrame
     keys: tuple[str, ...]
 
-    @classmethod
-    def of(
-        cls, values: DataFrame, keys: Sequence[str], weight: str | None = None, slices: int | None = None
-    ) -> Distribution:
-        """Rank the finite column ``value`` within one or more ``keys``. A row counts ``weight`` times, or once."""
-        counts = values.groupBy(*keys, "value").agg((F.sum(weight) if weight else F.count("*")).alias("weight"))
-        return cls(with_running_total(counts, keys, ["value"], F.col("weight"), slices), tuple(keys))
-
     @classmethod
     def of_columns(cls, rows: DataFrame, measures: Sequence[str], keys: Sequence[str] = ()) -> Distribution:
-        """One group per ``keys`` and numeric column; the column's name is the key ``measure``."""
-        return cls.of(measure_values(rows, measures, keys), [*keys, "measure"])
+        """One group per ``keys`` and numeric column, whose name is the further key ``measure``."""
+        group = (*keys, "measure")
+        counts = measure_values(rows, measures, keys).groupBy(*group, "value").agg(F.count("*").alias("weight"))
+        return cls(checkpoint(counts), group)
 
-    def stored(self) -> Distribution:
-        """The same distribution, computed once for several questions."""
-        return replace(self, table=checkpoint(self.table))
-
-    def quantiles(self, levels: Sequence[float]) -> DataFrame:
-        """Per group, ``total`` and an array ``quantiles``, each interpolated at position ``level * (total - 1)``.
-
-        Positions are integer fractions, so a quantile that falls on a value is exactly that value.
-        """
-        fractions = [Fraction(level).limit_denominator(10**6) for level in levels]
-        if not all(0 <= fraction <= 1 for fraction in fractions):
-            raise ValueError("quantile levels lie between 0 and 1")
-        ratios = ", ".join(f"({n}, {f.numerator}, {f.denominator})" for n, f in enumerate(fractions))
-        neighbours = (
-            self.table.selectExpr("*", f"inline(array({ratios})) as (level_no, numerator, denominator)")
-            .selectExpr(
-                "*",
-                "(total - 1) * numerator div denominator as place",
-                "(total - 1) * numerator % denominator as rest",
-            )
-            .where("before <= place + int(rest > 0) and place < before + weight")
-        )
-        interpolated = F.expr("min(value) + (max(value) - min(value)) * max(rest) / max(denominator)")
-        return (
-            neighbours.repartition(*self.keys)
-            .groupBy(*self.keys, "total", "level_no")
-            .agg(interpolated.alias("quantile"))
-            .groupBy(*self.keys, "total")
-            .agg(F.expr("sort_array(collect_list(struct(level_no, quantile))).quantile").alias("quantiles"))
-        )
-
-    def fences(self, lower: float = 0.25, upper: float = 0.75, widening: float = 1.5) -> DataFrame:
-        """Per group, ``lower_fence`` and ``upper_fence``: two quantiles moved apart by a multiple of their gap."""
-        margin = f"{float(widening)}D * (quantiles[1] - quantiles[0])"
-        return self.quantiles([lower, upper]).selectExpr(
-            *self.keys, f"quantiles[0] - {margin} as lower_fence", f"quantiles[1] + {margin} as upper_fence"
-        )
-
-    def joined(self, summary: DataFrame) -> DataFrame:
-        """The table with the columns of a per-group summary added."""
-        return join_groups(self.table, summary_side(summary), self.keys)
+    def within(self, limits: DataFrame) -> Distribution:
+        """The values from ``lower_fence`` to ``upper_fence`` of the groups that ``limits`` has a row for."""
+        inside = self._joined(limits).where("value between lower_fence and upper_fence")
+        return replace(self, table=inside.select(*self.table.columns))
 
     def band(self, lower: float, upper: float) -> Distribution:
-        """The distribution of the values between two quantiles, both included."""
-        inside = self.joined(self.fences(lower, upper, 0)).where("value between lower_fence and upper_fence")
-        extent = inside.groupBy(*self.keys).agg(F.min("before").alias("start"), F.sum("weight").alias("size"))
-        return self.stretch(summary_side(extent))
-
-    def stretch(self, extent: DataFrame) -> Distribution:
-        """The ``size`` occurrences from rank ``start`` on, for each group in ``extent``. Nothing is sorted again."""
-        inside = join_groups(self.table, extent, self.keys).where("before between start and start + size - 1")
-        return replace(
-            self, table=inside.selectExpr(*self.keys, "value", "weight", "before - start as before", "size as total")
-        )
+        """The values between two quantiles, both included."""
+        return self.within(fences(self.table, self.keys, lower, upper, widening=0))
 
     def summary(self) -> DataFrame:
         """Per group: the count, the standard quantiles, extremes, mean and the smallest most frequent value."""
@@ -119,10 +53,11 @@ class Distribution:
             F.expr("sum(value * weight) / sum(weight)").alias("mean_value"),
             F.expr("min(struct(-weight, value)).value").alias("mode_value"),
         )
-        quantiles = self.quantiles([percent / 100 for percent in STANDARD_PERCENTS]).selectExpr(
+        levels = [percent / 100 for percent in STANDARD_PERCENTS]
+        quantiles = exact_quantiles(self.table, self.keys, levels).selectExpr(
             *self.keys,
             "total as value_count",
-            *(f"quantiles[{n}] as p{percent:02d}" for n, percent in enumerate(STANDARD_PERCENTS)),
+            *(f"quantiles[{place}] as p{percent:02d}" for place, percent in enumerate(STANDARD_PERCENTS)),
         )
         return join_groups(quantiles, figures, self.keys)
 
@@ -135,7 +70,7 @@ class Distribution:
         sturges = "length(bin(total - 1)) + 1"
         freedman_diaconis = "ceil(try_divide(most - least, 2 * (q3 - q1) / cbrt(total)))"
         grid = summary_side(
-            self.quantiles([0, 0.25, 0.75, 1])
+            exact_quantiles(self.table, self.keys, [0, 0.25, 0.75, 1])
             .selectExpr("*", "quantiles[0] least", "quantiles[1] q1", "quantiles[2] q3", "quantiles[3] most")
             .selectExpr(
                 *self.keys,
@@ -170,60 +105,46 @@ class Distribution:
         """
         centres = self.table.groupBy(*self.keys).agg(F.expr("sum(value * weight) / sum(weight)").alias("mean"))
         deviation = "sqrt(try_divide(sum(weight * pow(value - mean, 2)), sum(weight) - 1))"
-        grid = (
-            self.joined(centres)
+        grid = summary_side(
+            self._joined(centres)
             .groupBy(*self.keys)
             .agg(
                 F.min("value").alias("low"),
                 F.max("value").alias("high"),
+                F.sum("weight").alias("total"),
                 F.expr(f"{deviation} * pow(sum(weight), -0.2D)").alias("bandwidth"),
             )
             .where("low < high")
         )
         last = points - 1
+        x = f"if(step = {last}, high, low + (high - low) * step / {last})"
 
         def reach(sign: str) -> str:
             return f"(value {sign} {_KERNEL_REACH} * bandwidth - low) / (high - low) * {last}"
 
         reached = f"sequence(int(greatest({reach('-')}, 0)), int(least({reach('+')} + 1, {last})))"
-        # The smallest value visits the whole grid, so that points out of every kernel's reach still get a row.
+        kernels = (
+            join_groups(spread(self.table, "value"), grid, self.keys)
+            .selectExpr("*", f"explode({reached}) as step")
+            .selectExpr("*", f"({x} - value) / bandwidth as z")
+            .selectExpr(*self.keys, "step", "weight * exp(-z * z / 2) / (total * bandwidth * sqrt(2 * pi())) as mass")
+        )
+        every_point = grid.selectExpr("*", f"explode(sequence(0, {last})) as step")
         return (
-            self.joined(grid)
-            .selectExpr("*", f"explode(if(before = 0, sequence(0, {last}), {reached})) as step")
-            .selectExpr("*", f"if(step = {last}, high, low + (high - low) * step / {last}) as x")
-            .selectExpr("*", "(x - value) / bandwidth as z")
-            .groupBy(*self.keys, F.expr("step + 1").alias("point"))
-            .agg(
-                F.max("x").alias("x"),
-                F.expr("sum(weight * exp(-z * z / 2)) / max(total * bandwidth * sqrt(2 * pi()))").alias("density"),
-            )
+            stack([kernels, every_point.selectExpr(*self.keys, "step", f"{x} as x", "0D as mass")])
+            .groupBy(*self.keys, F.expr("step + 1 as point"))
+            .agg(F.max("x").alias("x"), F.sum("mass").alias("density"))
         )
 
+    def _joined(self, summary: DataFrame) -> DataFrame:
+        return join_groups(self.table, summary_side(summary), self.keys)
+
 
 def summarize_measures(rows: DataFrame, measures: Sequence[str], trim: tuple[float, float] = (0.01, 0.99)) -> DataFrame:
     """Two rows of :meth:`Distribution.summary` per column: band ``all``, and band ``trimmed`` without the tails."""
-    whole = Distribution.of_columns(rows, measures).stored()
+    whole = Distribution.of_columns(rows, measures)
     bands = {"all": whole, "trimmed": whole.band(*trim)}
-    first, second = (band.table.withColumn("band", F.lit(name)) for name, band in bands.items())
-    summary = Distribution(first.unionByName(second), ("measure", "band")).summary()
-    pairs = [(measure, band) for measure in measures for band in bands]
-    wanted = local_table(rows.sparkSession, pairs, "measure string, band string")
+    both = stack(band.table.withColumn("band", F.lit(name)) for name, band in bands.items())
+    summary = Distribution(both, ("measure", "band")).summary()
+    wanted = local_table(rows.sparkSession, product(measures, bands), "measure string, band string")
     return wanted.join(summary, ["measure", "band"], "left").fillna({"value_count": 0})
-
-
-def estimated_quantiles(levels: Sequence[float]) -> Column:
-    """Aggregate ``value`` to an array of quantiles whose rank is off by at most 0.01%, in one pass."""
-    return F.percentile_approx("value", [float(level) for level in levels], SKETCH_ACCURACY)
-
-
-def estimate_measures(rows: DataFrame, measures: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
-    """Per ``keys``, column and standard ``percent``: the exact ``value_count`` and a quantile ``estimate``."""
-    estimates = estimated_quantiles([percent / 100 for percent in STANDARD_PERCENTS])
-    by_percent = F.map_from_arrays(F.lit(list(STANDARD_PERCENTS)), "estimates")
-    return (
-        measure_values(rows, measures, keys)
-        .groupBy(*keys, "measure")
-        .agg(F.count("*").alias("value_count"), estimates.alias("estimates"))
-        .select("*", F.explode(by_percent).alias("percent", "estimate"))
-        .select(*keys, "measure", "percent", "value_count", "estimate")
-    )

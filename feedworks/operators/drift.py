@@ -7,14 +7,13 @@ shuffled.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedworks.operators.distribution import Distribution, estimated_quantiles, measure_values
-from feedworks.operators.joins import join_groups, summary_side
-from feedworks.sources.tables import local_table
+from feedworks.frames import local_table, stack, summary_side
+from feedworks.operators.joins import join_groups
+from feedworks.operators.quantiles import estimated_quantiles, exact_quantiles, measure_values
 
 BINS = 10
 
@@ -30,7 +29,7 @@ def equal_width_edges(values: DataFrame, keys: Sequence[str], bins: int = BINS)
 
 def quantile_edges(values: DataFrame, keys: Sequence[str], bins: int = BINS) -> DataFrame:
     """Per group, ``edges`` at exact, evenly spaced quantiles of ``value``."""
-    quantiles = Distribution.of(values, keys).quantiles([n / bins for n in range(bins + 1)])
+    quantiles = exact_quantiles(values, keys, [n / bins for n in range(bins + 1)])
     return quantiles.selectExpr(*keys, "quantiles as edges")
 
 
@@ -79,16 +78,13 @@ def population_stability(
     """
     keys = ["measure", "bucket_type"]
     baseline = measure_values(expected, measures)
-    edges = reduce(
-        DataFrame.unionByName,
-        (BUCKET_TYPES[kind](baseline, ["measure"], bins).withColumn("bucket_type", F.lit(kind)) for kind in bucket_types),
-    )
+    edges_by_kind = {kind: BUCKET_TYPES[kind](baseline, ["measure"], bins) for kind in bucket_types}
+    edges = summary_side(stack(found.withColumn("bucket_type", F.lit(kind)) for kind, found in edges_by_kind.items()))
     values = (
         baseline.withColumn("is_expected", F.lit(True))
         .unionByName(measure_values(actual, measures).withColumn("is_expected", F.lit(False)))
         .withColumn("bucket_type", F.explode(F.lit(list(bucket_types))))
     )
-    edges = summary_side(edges)
     counts = (
         values.join(edges, keys, "left")
         .withColumn("bin", bin_number(bins))

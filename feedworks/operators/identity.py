@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,44 +43,43 @@ def with_id_number(
     if invalid. ``code``, ``document_type`` and ``label`` follow :data:`ID_CLASSES`. A twelve-digit number codes
     its holder's birth year, and is invalid if that lies after ``latest_birth_year``.
     """
-    typed, repaired, found = F.col("_typed"), F.col("_repaired"), F.col("_code")
-
-    def shaped(pattern: str) -> Column:
-        return typed.rlike(rf"\A{pattern}\z")
-
-    repair = (
-        F.when(shaped(r"\d{8}"), F.lpad(typed, 9, "0"))
-        .when(shaped(r"\d{10,11}"), F.lpad(typed, 12, "0"))
-        .when(shaped(r"\d{9}[A-Z]{3}"), F.substring(typed, 1, 9))
-        .otherwise(typed)
-    )
+    # The shape of a number writes each digit as 9 and each letter as A.
+    shape = F.translate("_typed", string.digits + string.ascii_uppercase, "9" * 10 + "A" * 26)
+    repair = """
+        case when _shape = repeat('9', 8) then lpad(_typed, 9, '0')
+             when _shape in (repeat('9', 10), repeat('9', 11)) then lpad(_typed, 12, '0')
+             when _shape = '999999999AAA' then substring(_typed, 1, 9)
+             else _typed end"""
+    classify = f"""
+        case when _shape = repeat('9', 9) and _valid_9 then 1
+             when _shape = '999999999AAA' and _valid_9 then 2
+             when _shape = repeat('9', 12) and _valid_12 then 3
+             when _shape = 'A9999999' then 4
+             when length(_shape) in (8, 9) and contains(_shape, '9') and contains(_shape, 'A') then 5
+             when _shape = repeat('9', 8) and _valid_9 then 6
+             when _shape in (repeat('9', 10), repeat('9', 11)) and _valid_12 then 7
+             else {INVALID_ID} end"""
     unborn = any_of(f"{year:02d}" for year in range(latest_birth_year % 100 + 1, 100))
-    valid_9 = repaired.rlike(rf"\A{any_of(prefixes.id9)}")
-    valid_12 = repaired.rlike(rf"\A(?!\d{{3}}[2-9]{unborn}){any_of(prefixes.id12)}")
-    classify = (
-        F.when(shaped(r"\d{9}") & valid_9, 1)
-        .when(shaped(r"\d{9}[A-Z]{3}") & valid_9, 2)
-        .when(shaped(r"\d{12}") & valid_12, 3)
-        .when(shaped(r"[A-Z]\d{7}"), 4)
-        .when(shaped(r"(?=.*\d)(?=.*[A-Z]).{8,9}"), 5)
-        .when(shaped(r"\d{8}") & valid_9, 6)
-        .when(shaped(r"\d{10,11}") & valid_12, 7)
-        .otherwise(INVALID_ID)
-    )
+    validity = {
+        "_valid_9": F.rlike("_repaired", F.lit(rf"\A{any_of(prefixes.id9)}")),
+        "_valid_12": F.rlike("_repaired", F.lit(rf"\A(?!\d{{3}}[2-9]{unborn}){any_of(prefixes.id12)}")),
+    }
     types, labels = zip(*ID_CLASSES.values())
     results = {
-        number: F.when(found != INVALID_ID, repaired),
-        document_type: F.element_at(F.lit(list(types)), found),
-        code: found,
-        label: F.element_at(F.lit(list(labels)), found),
+        number: F.expr(f"if(_code = {INVALID_ID}, null, _repaired)"),
+        document_type: F.elt("_code", *map(F.lit, types)),
+        code: F.col("_code"),
+        label: F.elt("_code", *map(F.lit, labels)),
     }
     surplus_zeros = r"(?:0(?=(?:\D*+\d){12}))*+"
     return (
         rows.withColumn("_typed", F.upper(captured(bare_key(scrub(source)), rf"\A{surplus_zeros}([A-Za-z\d]*+)\z")))
-        .withColumn("_repaired", repair)
-        .withColumn("_code", classify)
+        .withColumn("_shape", shape)
+        .withColumn("_repaired", F.expr(repair))
+        .withColumns(validity)
+        .withColumn("_code", F.expr(classify))
         .withColumns({name: result for name, result in results.items() if name})
-        .drop("_typed", "_repaired", "_code")
+        .drop("_typed", "_shape", "_repaired", *validity, "_code")
     )
 
 

@@ -1,4 +1,4 @@
-"""Joins that stay balanced when a summary grows or one key holds much of a table."""
+"""Joins that stay balanced when one key holds much of a table."""
 
 from __future__ import annotations
 
@@ -8,26 +8,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedworks.sources.tables import local_table
-from feedworks.workspace import checkpoint
+from feedworks.frames import shuffle_partitions
+from feedworks.functions.numbers import is_among
+
+# Some tens of megabytes, for rows of a few keys and numbers.
+MAX_LOOKUP_ROWS = 500_000
 
-MAX_BROADCAST_ROWS = 100_000
 HOT_KEY_SHARE = 0.001
 _SKETCH_ITEMS = 10_000
 
 
-def summary_side(summary: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Evaluate a per-group summary, ready to be joined back to the rows that it describes.
-
-    Up to ``max_rows`` rows are broadcast. A larger summary is checkpointed and joined by a shuffle, in which
-    adaptive execution splits oversized partitions. Either way the lineage is cut.
-    """
-    rows = summary.take(max_rows + 1)
-    if len(rows) > max_rows:
-        return checkpoint(summary)
-    return F.broadcast(local_table(summary.sparkSession, rows, summary.schema))
-
-
 def frequent_items(value: Column | str, min_share: float) -> Column:
     """Aggregate to an array of ``(item, count)`` that includes every value with at least ``min_share`` of the rows.
 
@@ -44,22 +34,31 @@ def hot_key_hashes(rows: DataFrame, keys: Sequence[str], partitions: int | None
     return [row.item for row in hot.collect()]
 
 
-def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", hot: Sequence[int] | None = None
-) -> DataFrame:
+def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to a ``lookup`` of any size that has few rows per key, spreading the hot keys of ``rows``.
 
-    Unless the caller already knows them as ``hot``, :func:`hot_key_hashes` finds those keys, null included.
-    Their rows are salted by input partition, which is stable when a task is retried and also separates
-    identical rows. Only the lookup rows of those few keys are replicated.
+    :func:`hot_key_hashes` finds those keys, null included. Their rows are salted by input partition, which is stable
+    when a task is retried and also separates identical rows. Only the lookup rows of those few keys are replicated.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a salted join cannot keep unmatched lookup rows: {how!r}")
-    salts = shuffle_partitions(rows)
-    is_hot = F.xxhash64(*keys).isin(hot_key_hashes(rows, keys) if hot is None else list(hot))
-    spread = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
-    return spread.join(copies, [*keys, "_salt"], how).drop("_salt")
+    salts = F.when(is_among("_key_hash", hot_key_hashes(rows, keys)), shuffle_partitions(rows)).otherwise(1)
+
+    def salted(table: DataFrame, salt: Column) -> DataFrame:
+        return table.withColumn("_key_hash", F.xxhash64(*keys)).withColumn("_salt", salt).drop("_key_hash")
+
+    # The copies are dealt out even if Spark chooses to broadcast the rows, or one task would get all their matches.
+    copies = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1))).repartition(*keys, "_salt")
+    return salted(rows, F.pmod(F.spark_partition_id(), salts)).join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def lookup_join(
+    rows: DataFrame, stored: DataFrame, keys: Sequence[str], how: str = "inner", max_rows: int = MAX_LOOKUP_ROWS
+) -> DataFrame:
+    """Join ``rows`` to a narrow ``stored`` lookup: by broadcast up to ``max_rows`` of it, and salted beyond."""
+    if stored.count() <= max_rows:
+        return rows.join(F.broadcast(stored), list(keys), how)
+    return salted_join(rows, stored, keys, how)
 
 
 def join_groups(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -67,17 +66,3 @@ def join_groups(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: s
     renamed = summary.withColumnsRenamed({key: f"_group_{key}" for key in keys})
     same_group = [F.equal_null(key, f"_group_{key}") for key in keys]
     return rows.join(renamed, same_group, how).drop(*(f"_group_{key}" for key in keys))
-
-
-def shuffle_partitions(rows: DataFrame) -> int:
-    """How many partitions the session's shuffles start with."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def fill_cores(scan: DataFrame, *keys: str) -> DataFrame:
-    """Deal a scan out by ``keys`` ahead of costly row work if it has fewer splits than there are cores.
-
-    A large table has splits enough and is not shuffled.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *keys) if scan.rdd.getNumPartitions() < cores else scan

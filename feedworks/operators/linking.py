@@ -7,38 +7,53 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedworks.frames import stack
 from feedworks.operators.components import connected_components
-from feedworks.operators.joins import salted_join
+from feedworks.operators.joins import lookup_join
 from feedworks.workspace import checkpoint
 
 
-def linked_groups(links: DataFrame, member: str, tie: str) -> DataFrame:
-    """One row per ``member`` with its group: members are grouped when they share a non-null ``tie``.
+def tied_components(links: DataFrame) -> DataFrame:
+    """``node, component`` for the nodes of ``node, tie`` rows that share a non-null tie with another node.
 
-    ``group_key`` is the group's smallest member, and ``members`` and ``ties`` count its distinct values. The
-    members of a tie are linked to the smallest of them and not to each other, so a tie that thousands share costs
+    The nodes of a tie are linked to the smallest of them and not to each other, so a tie that thousands share costs
     thousands of edges and not millions.
     """
-    pairs = checkpoint(links.selectExpr(f"`{member}` as node", f"`{tie}` as tie").distinct())
-    tied = pairs.where("tie is not null")
-    anchors = tied.groupBy("tie").agg(F.min("node").alias("anchor"))
-    labels = connected_components(salted_join(tied, anchors, ["tie"]).selectExpr("node as a", "anchor as b"))
-
-    anchored = pairs.selectExpr("node", "0 as ties").unionByName(anchors.selectExpr("anchor as node", "1 as ties"))
-    nodes = checkpoint(
-        anchored.groupBy("node")
-        .agg(F.sum("ties").alias("ties"))
-        .join(labels, "node", "left")
-        .withColumn("component", F.coalesce("component", "node"))
+    tied = links.where("tie is not null")
+    shared = (
+        tied.groupBy("tie")
+        .agg(F.min("node").alias("anchor"), F.count("*").alias("nodes"))
+        .where("nodes > 1")
+        .drop("nodes")
     )
-    groups = nodes.groupBy("component").agg(
-        F.min("node").alias("group_key"), F.count("*").alias("members"), F.sum("ties").alias("ties")
-    )
-    described = salted_join(nodes.drop("ties"), groups, ["component"])
-    return described.selectExpr(f"node as `{member}`", "group_key", "members", "ties")
+    return connected_components(lookup_join(tied, checkpoint(shared), ["tie"]).selectExpr("node as a", "anchor as b"))
 
 
 def number_clusters(history: DataFrame, excepted_numbers: Sequence[str] = ()) -> DataFrame:
-    """Per phone number, the cluster of numbers that were ever registered under connected identity documents."""
-    links = history.where(~F.col("phone_number").isin(*excepted_numbers))
-    return linked_groups(links, "phone_number", "idcard").toDF("phone_number", "cluster_key", "numbers", "idcards")
+    """Per phone number, the cluster of numbers that were ever registered under connected identity documents.
+
+    ``cluster_key`` is the cluster's smallest number, and ``numbers`` and ``idcards`` count its distinct values.
+    """
+    wanted = history.where(~F.col("phone_number").isin(*excepted_numbers))
+    links = checkpoint(wanted.selectExpr("phone_number as node", "idcard as tie").distinct())
+
+    # Each document is counted at one of its numbers, so that the counts of a cluster's numbers can simply be added.
+    documents = links.where("tie is not null").groupBy("tie").agg(F.min("node").alias("node"))
+    numbers = checkpoint(
+        stack([links.select("node"), documents])
+        .groupBy("node")
+        .agg(F.count("tie").alias("documents"))
+        .join(tied_components(links), "node", "left")
+    )
+    clusters = (
+        numbers.where("component is not null")
+        .groupBy("component")
+        .agg(F.min("node").alias("smallest"), F.count("*").alias("nodes"), F.sum("documents").alias("ties"))
+    )
+    alone = numbers.where("component is null")
+    clustered = lookup_join(numbers.where("component is not null"), checkpoint(clusters), ["component"])
+    return (
+        clustered.select("node", "smallest", "nodes", "ties")
+        .union(alone.selectExpr("node", "node", "1L", "documents"))
+        .toDF("phone_number", "cluster_key", "numbers", "idcards")
+    )

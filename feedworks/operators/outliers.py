@@ -10,8 +10,10 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedworks.frames import stack, summary_side
 from feedworks.operators.distribution import Distribution
-from feedworks.operators.joins import join_groups, summary_side
+from feedworks.operators.joins import join_groups
+from feedworks.operators.quantiles import fences, measure_values
 
 
 def flag_outliers(
@@ -23,7 +25,7 @@ def flag_outliers(
     """
     outside = [
         ~F.isnan(name) & ~F.col(name).between(low, high)
-        for name, (low, high) in _fences(rows, columns, lower, upper, widening).items()
+        for name, (low, high) in _column_fences(rows, columns, lower, upper, widening).items()
     ]
     return rows.withColumn("is_outlier", F.coalesce(reduce(or_, outside, F.lit(False)), F.lit(False)))
 
@@ -46,36 +48,35 @@ def outlier_shares(flagged: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 def keep_quantile_band(rows: DataFrame, column: str, lower: float, upper: float) -> DataFrame:
     """The rows whose ``column`` lies between two of its quantiles, both included. The bounds reach the scan."""
-    bounds = _fences(rows, [column], lower, upper, 0).get(column)
+    bounds = _column_fences(rows, [column], lower, upper, 0).get(column)
     return rows.where(F.col(column).between(*bounds) if bounds else F.lit(False))
 
 
 def trim_until_stable(distribution: Distribution) -> DataFrame:
     """Remove each group's outliers and recompute its fences until a pass removes nothing. One row per pass.
 
-    Trimming only shortens a run of sorted values, so they are ranked once and a group's state is a rank interval.
+    The values are never rewritten. A group's state is the narrowest pair of fences so far, and what a pass removed
+    shows in the count with which the next one starts.
     """
-    ranked, keys = distribution.stored(), distribution.keys
-    extent = summary_side(ranked.table.where("before = 0").selectExpr(*keys, "before as start", "total as size"))
+    keys = distribution.keys
+    state = summary_side(fences(distribution.table, keys)).selectExpr("*", "lower_fence as low", "upper_fence as high")
     passes = []
     for pass_no in count(1):
-        remaining = ranked.stretch(extent)
-        cut = remaining.joined(remaining.fences()).groupBy(*keys, "lower_fence", "upper_fence")
-        tails = cut.agg(
-            F.expr("sum(if(value < lower_fence, weight, 0))").alias("below"),
-            F.expr("sum(if(value between lower_fence and upper_fence, 0, weight))").alias("removed"),
-        )
-        outcome = summary_side(join_groups(tails, extent, keys))
-        report = (*keys, f"{pass_no} as round_no", "size as values_in", "lower_fence", "upper_fence", "removed")
+        remaining = distribution.within(state.selectExpr(*keys, "low as lower_fence", "high as upper_fence"))
+        following = fences(remaining.table, keys).selectExpr(*keys, "struct(total, lower_fence, upper_fence) as next")
+        outcome = summary_side(join_groups(following, state, keys)).selectExpr("*", "total - next.total as removed")
+        report = (*keys, f"{pass_no} as round_no", "total as values_in", "lower_fence", "upper_fence", "removed")
         passes.append(outcome.selectExpr(*report))
-        extent = outcome.where("removed > 0").selectExpr(*keys, "start + below as start", "size - removed as size")
-        if extent.isEmpty():
-            return reduce(DataFrame.unionByName, passes)
+        state = outcome.where("removed > 0").selectExpr(
+            *keys, "next.*", "greatest(low, next.lower_fence) as low", "least(high, next.upper_fence) as high"
+        )
+        if state.isEmpty():
+            return stack(passes)
 
 
-def _fences(
+def _column_fences(
     rows: DataFrame, columns: Sequence[str], lower: float, upper: float, widening: float
 ) -> dict[str, tuple[float, float]]:
     """One pair of numbers for each column that has finite values."""
-    fences = Distribution.of_columns(rows, columns).fences(lower, upper, widening)
-    return {row.measure: (row.lower_fence, row.upper_fence) for row in fences.collect()}
+    limits = fences(measure_values(rows, columns), ["measure"], lower, upper, widening)
+    return {row.measure: (row.lower_fence, row.upper_fence) for row in limits.collect()}

@@ -7,9 +7,10 @@ or through others, form a person. The cost is linear in the sightings however co
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedworks.functions.dates import day_first_date
@@ -17,8 +18,8 @@ from feedworks.functions.text import comparable_name_key, scrub, title_case
 from feedworks.functions.tokens import Cipher
 from feedworks.operators.addresses import Gazetteer, standard_address
 from feedworks.operators.identity import with_id_number
-from feedworks.operators.joins import summary_side
-from feedworks.operators.linking import linked_groups
+from feedworks.operators.joins import lookup_join
+from feedworks.operators.linking import tied_components
 from feedworks.operators.phones import with_phone
 from feedworks.sources.lookups import Prefixes
 from feedworks.workspace import checkpoint
@@ -39,15 +40,15 @@ def sightings(history: DataFrame, records: DataFrame, prefixes: Prefixes, cipher
         records.transform(with_phone, "phone", prefixes, strict="phone")
         .transform(with_id_number, "id_no", prefixes, number="id_no")
         .select(
-            cipher.tokenize("phone"),
-            cipher.tokenize("id_no"),
-            title_case(scrub("fullname")),
-            day_first_date(scrub("birth_date")),
-            scrub("address"),
-            F.lit(True),
+            cipher.tokenize("phone").alias("phone_number"),
+            cipher.tokenize("id_no").alias("idcard"),
+            title_case(scrub("fullname")).alias("fullname"),
+            day_first_date(scrub("birth_date")).alias("dob"),
+            scrub("address").alias("address"),
+            F.lit(True).alias("is_collected"),
         )
     )
-    both = history.select(*_DETAILS, F.lit(False).alias("is_collected")).union(collected)
+    both = history.select(*_DETAILS, F.lit(False).alias("is_collected")).unionByName(collected)
     return both.groupBy(*_DETAILS).agg(
         F.expr("count_if(not is_collected) as registrations"), F.expr("count_if(is_collected) as collected_records")
     )
@@ -59,12 +60,13 @@ def identify_people(seen: DataFrame, gazetteer: Gazetteer) -> DataFrame:
     Filler IDs and numbers become null, and a birth date of 1 January, the usual stand-in, is no evidence.
     """
     seen = checkpoint(seen.withColumn("fingerprint", F.md5(F.to_json(F.struct(*_DETAILS)))))
-    trusted = seen.transform(_without_fillers, "idcard", seen).transform(_without_fillers, "phone_number", seen)
     profiles = checkpoint(
-        gazetteer.split(trusted, "address", "parts")
+        seen.transform(_without_fillers, "idcard", seen)
+        .transform(_without_fillers, "phone_number", seen)
+        .transform(gazetteer.split, "address", "parts")
         .withColumns(
             {
-                "sighting": F.monotonically_increasing_id(),
+                "node": F.monotonically_increasing_id(),
                 "name_key": comparable_name_key("fullname"),
                 "birthday": F.expr("if(dayofyear(dob) > 1, dob, null)"),
                 "address": standard_address("parts"),
@@ -73,8 +75,9 @@ def identify_people(seen: DataFrame, gazetteer: Gazetteer) -> DataFrame:
         )
         .drop("parts")
     )
-    people = linked_groups(_ties(profiles), "sighting", "tie").selectExpr("sighting", "group_key as person")
-    return profiles.join(people, "sighting").select("person", "ward", *seen.columns)
+    people = tied_components(_exact_ties(profiles).unionByName(_typo_ties(profiles)))
+    identified = profiles.join(people, "node", "left").withColumn("person", F.coalesce("component", "node"))
+    return identified.select("person", "ward", *seen.columns)
 
 
 def master_records(identified: DataFrame) -> DataFrame:
@@ -82,18 +85,22 @@ def master_records(identified: DataFrame) -> DataFrame:
 
     An address down to the ward beats a partial one. ``person_key`` is a hash that does not depend on partitioning.
     """
-    details = identified.selectExpr(
-        "person",
-        "registrations + collected_records as votes",
-        "stack(5, 'fullname', fullname, false, 'dob', string(dob), false, 'idcard', idcard, false, "
-        "'address', address, ward is not null, 'phone_number', phone_number, false) as (detail, value, preferred)",
+    tallies = (
+        identified.withColumns({"dob": F.expr("string(dob)"), "votes": F.expr("registrations + collected_records")})
+        .unpivot(["person", "ward", "votes"], list(_DETAILS), "detail", "value")
+        .where("value is not null")
+        .groupBy("person", "detail", "value")
+        .agg(F.expr("bool_or(detail = 'address' and ward is not null) as preferred"), F.sum("votes").alias("votes"))
     )
-    tallies = details.where("value is not null").groupBy("person", "detail", "value", "preferred").agg(F.expr("sum(votes) as votes"))
+
+    def winner(detail: str) -> Column:
+        return F.max(F.when(F.col("detail") == detail, F.struct("preferred", "votes", "value")))["value"]
+
     winners = tallies.groupBy("person").agg(
-        *(
-            F.expr(f"(max(struct(preferred, votes, value)) filter (where detail = '{name}')).value as {name}")
-            for name in ("fullname", "dob", "idcard", "address")
-        ),
+        winner("fullname").alias("fullname"),
+        winner("dob").cast("date").alias("dob"),
+        winner("idcard").alias("idcard"),
+        winner("address").alias("standard_address"),
         F.expr("count_if(detail = 'phone_number') as numbers"),
     )
     totals = identified.groupBy("person").agg(
@@ -101,49 +108,59 @@ def master_records(identified: DataFrame) -> DataFrame:
         F.sum("registrations").alias("registrations"),
         F.sum("collected_records").alias("collected_records"),
     )
-    return totals.join(winners, "person", "left").selectExpr(
-        "person_key",
-        "fullname",
-        "date(dob) as dob",
-        "idcard",
-        "address as standard_address",
-        "coalesce(numbers, 0) as numbers",
-        "registrations",
-        "collected_records",
-    )
+    masters = totals.join(winners, "person", "left").fillna({"numbers": 0})
+    return masters.select("person_key", *winners.drop("person").columns, "registrations", "collected_records")
 
 
 def sufficient_combinations() -> list[tuple[str, ...]]:
     """The smallest sets of details that reach the threshold. A name counts once, exactly or as a variant."""
-    every = (details for size in range(1, len(WEIGHTS) + 1) for details in combinations(WEIGHTS, size))
-    weighed = ((details, [WEIGHTS[name] for name in details]) for details in every)
-    return [
-        details
-        for details, weights in weighed
-        if sum(weights) >= THRESHOLD > sum(weights) - min(weights) and not {"name_key", "name_variant"} <= set(details)
-    ]
+    found = []
+    for size in range(1, len(WEIGHTS) + 1):
+        for details in combinations(WEIGHTS, size):
+            weights = [WEIGHTS[name] for name in details]
+            is_smallest = sum(weights) >= THRESHOLD > sum(weights) - min(weights)
+            if is_smallest and not {"name_key", "name_variant"} <= set(details):
+                found.append(details)
+    return found
 
 
 def _without_fillers(rows: DataFrame, identifier: str, seen: DataFrame) -> DataFrame:
     births = seen.groupBy(identifier).agg(F.count_distinct("dob").alias("births"))
-    fillers = summary_side(births.where(F.col("births") > MAX_BIRTH_DATES))
-    flagged = rows.join(fillers, identifier, "left")
+    fillers = checkpoint(births.where(F.col("births") > MAX_BIRTH_DATES))
+    flagged = lookup_join(rows, fillers, [identifier], "left")
     return flagged.withColumn(identifier, F.when(F.isnull("births"), F.col(identifier))).drop("births")
 
 
-def _ties(profiles: DataFrame) -> DataFrame:
-    def tie(details: tuple[str, ...]) -> str:
-        complete = " and ".join(f"{name} is not null" for name in details)
-        hashes = (f"xxhash64('{half}:{'+'.join(details)}', {', '.join(details)}) as {half}" for half in ("high", "low"))
-        return f"if({complete}, struct({', '.join(hashes)}), null)"
+def _exact_ties(profiles: DataFrame) -> DataFrame:
+    rules = [details for details in sufficient_combinations() if "name_variant" not in details]
+    return profiles.select("node", F.explode(F.array(*map(_tie, rules))).alias("tie"))
+
 
-    fuzzy = [details for details in sufficient_combinations() if "name_variant" in details]
-    exact = [details for details in sufficient_combinations() if details not in fuzzy]
-    variants = profiles.selectExpr("*", "explode(sequence(1, length(name_key) + 1)) as typo").selectExpr(
-        "*", "overlay(name_key placing '' from typo for 1) as name_variant"
+def _typo_ties(profiles: DataFrame) -> DataFrame:
+    """Ties between names a typo apart, which are equal once at most one character is deleted from each.
+
+    Equal names are tied already, so only one sighting of each name is varied, and only if the rule's other details,
+    its ``block``, occur with several names.
+    """
+    rules = [details for details in sufficient_combinations() if "name_variant" in details]
+    blocks = (_tie([name for name in details if name != "name_variant"]) for details in rules)
+    names = checkpoint(
+        profiles.select("node", "name_key", F.explode(F.array(*blocks)).alias("block"))
+        .dropna()
+        .groupBy("block", "name_key")
+        .agg(F.min("node").alias("node"))
     )
-    exact_ties, fuzzy_ties = (
-        rows.selectExpr("sighting", f"explode(array({', '.join(map(tie, rules))})) as tie")
-        for rows, rules in ((profiles, exact), (variants, fuzzy))
+    mixed = checkpoint(names.groupBy("block").count().where("count > 1"))
+    return (
+        lookup_join(names, mixed, ["block"], "left_semi")
+        .selectExpr("*", "explode(sequence(1, length(name_key) + 1)) as typo")
+        .selectExpr("*", "overlay(name_key placing '' from typo for 1) as name_variant")
+        .select("node", _tie(["block", "name_variant"]).alias("tie"))
     )
-    return exact_ties.unionByName(fuzzy_ties.where("tie is not null"))
+
+
+def _tie(details: Sequence[str]) -> Column:
+    """A 128-bit hash of some details and their names; null if one of them is missing."""
+    complete = " and ".join(f"{name} is not null" for name in details)
+    halves = (F.xxhash64(F.lit(f"{half} {' '.join(details)}"), *details).alias(half) for half in ("high", "low"))
+    return F.when(F.expr(complete), F.struct(*halves))

@@ -40,10 +40,15 @@ def with_phone(
     """
     shapes = _number_shapes(prefixes)
     digits, kind = F.col("_digits"), F.col("_kind")
-    national = (
-        F.when(kind == "old_mobile", _migrated(digits, shapes["old_mobile"], prefixes.old_mobile))
-        .when(kind == "old_area", _migrated(digits, shapes["old_area"], prefixes.old_area))
-        .when(kind.isNotNull() | (F.length(digits) < 9), digits)
+    first_fitting_kind = F.coalesce(*(F.when(digits.rlike(rf"\A{shape}"), name) for name, shape in shapes.items()))
+    retired = captured(digits, rf"\A({shapes['old_mobile']}|{shapes['old_area']})")
+    successors = {
+        **{f"old_mobile {old}": new for old, new in prefixes.old_mobile.items()},
+        **{f"old_area {old}": new for old, new in prefixes.old_area.items()},
+    }
+    national = F.coalesce(
+        _migrated(look_up(F.concat_ws(" ", kind, "_retired"), successors)),
+        F.expr("if(_kind is not null or length(_digits) < 9, _digits, null)"),
     )
     results = {
         number: F.coalesce("_strict", "_typed"),
@@ -52,14 +57,26 @@ def with_phone(
     }
     return (
         rows.withColumn("_typed", scrub(source))
-        .withColumn("_digits", captured(bare_key("_typed"), _national_digits(shapes, dial_code)))
-        .withColumn("_kind", F.coalesce(*(F.when(digits.rlike(rf"\A{s}"), name) for name, s in shapes.items())))
+        .withColumn("_digits", captured(bare_key("_typed"), _prefix_layers(shapes, dial_code) + r"(\d*+)\z"))
+        .withColumn("_kind", first_fitting_kind)
+        .withColumn("_retired", F.when(kind.startswith("old_"), retired))
         .withColumn("_strict", F.concat(F.lit(dial_code), national))
         .withColumns({name: result for name, result in results.items() if name})
-        .drop("_typed", "_digits", "_kind", "_strict")
+        .drop("_typed", "_digits", "_kind", "_retired", "_strict")
     )
 
 
+def line_type_of(number: str, prefixes: Prefixes, dial_code: str = DIAL_CODE) -> Column:
+    """The line type of a ``number`` from :func:`with_phone`, judged anew.
+
+    For very short input it differs from that of the number as typed, because the dial code then reads as a prefix.
+    """
+    shapes = _number_shapes(prefixes)
+    layers = _prefix_layers(shapes, dial_code)
+    fits = (F.when(F.rlike(number, F.lit(layers + shape)), _LINE_TYPES[kind]) for kind, shape in shapes.items())
+    return F.coalesce(*fits, F.lit(UNKNOWN))
+
+
 def with_lenient_phone(
     rows: DataFrame, source: str, prefixes: Prefixes, *, international: str, local: str, keep_invalid: bool = False
 ) -> DataFrame:
@@ -68,19 +85,17 @@ def with_lenient_phone(
     A value that does not come to nine characters gives null, or the scrubbed text with ``keep_invalid``.
     """
     leading = rf"\A(?:0(?=\d{{9,}}\z)|{DIAL_CODE}(?=\d{{9,}}\z))"
-    old_shape = rf"(?s)(?=.{{10}}\z){any_of(prefixes.old_mobile)}"
-    national = F.coalesce(_migrated(F.col("_digits"), old_shape, prefixes.old_mobile), "_digits")
+    retired = rf"(?s)\A(?=.{{10}}\z)({any_of(prefixes.old_mobile)})"
+    national = F.coalesce(_migrated(look_up("_retired", prefixes.old_mobile)), "_digits")
     fallback = scrub(source) if keep_invalid else F.lit(None)
+    starts = {international: DIAL_CODE, local: "0"}
+    results = {name: F.coalesce(F.concat(F.lit(start), "_digits"), fallback) for name, start in starts.items()}
     return (
         rows.withColumn("_digits", F.regexp_replace(bare_key(scrub(source)), leading, ""))
+        .withColumn("_retired", captured("_digits", retired))
         .withColumn("_digits", captured(national, r"(?s)\A(.{9})\z"))
-        .withColumns(
-            {
-                name: F.coalesce(F.concat(F.lit(start), "_digits"), fallback)
-                for name, start in ((international, DIAL_CODE), (local, "0"))
-            }
-        )
-        .drop("_digits")
+        .withColumns(results)
+        .drop("_digits", "_retired")
     )
 
 
@@ -94,13 +109,13 @@ def _number_shapes(prefixes: Prefixes) -> dict[str, str]:
     }
 
 
-def _national_digits(shapes: Mapping[str, str], dial_code: str) -> str:
+def _prefix_layers(shapes: Mapping[str, str], dial_code: str) -> str:
     """A pattern that peels off layers of routing code, trunk zero and dial code until a known number remains."""
     layer = rf"(?=\d{{9}})(?:{_ROUTING_CODE}(?=\d{{9}}))?+0?+(?:{dial_code}(?=\d{{9}}))?+"
     unfinished = rf"(?=0|{dial_code}|{_ROUTING_CODE})(?!{'|'.join(shapes.values())})"
-    return rf"\A(?:{layer}(?:{unfinished}{layer}){{0,{_MAX_PREFIX_LAYERS - 1}}}+)?+(\d*+)\z"
+    return rf"\A(?:{layer}(?:{unfinished}{layer}){{0,{_MAX_PREFIX_LAYERS - 1}}}+)?+"
 
 
-def _migrated(digits: Column, shape: str, replacements: Mapping[str, str]) -> Column:
-    pattern = rf"\A({shape})((?s).*)"
-    return F.concat(look_up(captured(digits, pattern), replacements), captured(digits, pattern, 2))
+def _migrated(successor: Column) -> Column:
+    """``_digits`` with the prefix ``_retired`` replaced; null if there is no such prefix."""
+    return F.concat(successor, F.expr("substring(_digits, length(_retired) + 1)"))

@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedworks.frames import local_table
 from feedworks.functions.dates import quarter_of
 from feedworks.operators.joins import frequent_items
 from feedworks.operators.ranking import ascending, with_row_number
-from feedworks.sources.tables import local_table
 
 # 2^14 registers per HyperLogLog sketch give a standard error of 0.8%.
 _SKETCH_BITS = 14

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from feedworks.operators.joins import join_groups
@@ -85,7 +85,7 @@ def _scan(
     ranged = rows.repartitionByRange(*([slices] if slices else []), *keys, *order)
     sliced = checkpoint(ranged.withColumn("_slice", F.spark_partition_id())).withColumn("_value", value)
 
-    def earlier(window):
+    def earlier(window: WindowSpec) -> WindowSpec:
         return window.rowsBetween(Window.unboundedPreceding, -1)
 
     # Only a slice's first and last group can continue in another slice, so this has at most two rows per slice.
@@ -102,11 +102,9 @@ def _scan(
         )
         .where("_slices > 1")
     )
-    local = Window.partitionBy("_slice", *keys)
-    scanned = sliced.withColumns(
-        {
-            "_preceding": aggregate("_value").over(earlier(local.orderBy(*order))),
-            "_slice_total": aggregate("_value").over(local),
-        }
+    local = Window.partitionBy("_slice", *keys).orderBy(*order)
+    whole = local.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    scanned = sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 1), "_slice").withColumns(
+        {"_preceding": aggregate("_value").over(earlier(local)), "_slice_total": aggregate("_value").over(whole)}
     )
     return join_groups(scanned, F.broadcast(carries), ["_slice", *keys], "left")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedworks.functions.text import comparable_name_key
-from feedworks.operators.joins import salted_join
+from feedworks.operators.joins import lookup_join
 from feedworks.workspace import checkpoint
 
 MAX_EDITS = 2
@@ -39,8 +39,8 @@ def similar_key_pairs(rows: DataFrame, block: Sequence[str]) -> DataFrame:
     The result has the block, ``distance``, and the other columns with ``_a`` for the smaller key and ``_b``.
     """
     rows = checkpoint(rows).where("key is not null")
-    crowded = rows.groupBy(*block).count().where("count > 1").drop("count")
-    signed = _signatures(salted_join(rows, crowded, block, "left_semi"), block)
+    shared_blocks = checkpoint(rows.groupBy(*block).count().where("count > 1"))
+    signed = _signatures(lookup_join(rows, shared_blocks, block, "left_semi"), block)
     others = [name for name in rows.columns if name not in block]
     first, second = (signed.withColumnsRenamed({name: f"{name}_{side}" for name in others}) for side in "ab")
     return (

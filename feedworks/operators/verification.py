@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedworks.functions.dates import day_first_date
 from feedworks.functions.text import comparable_name_key, scrub
 from feedworks.functions.tokens import Cipher
-from feedworks.operators.addresses import LEVELS, Gazetteer, leading_agreement
+from feedworks.operators.addresses import LEVELS, Gazetteer, same_level
 from feedworks.operators.identity import with_id_number
 from feedworks.operators.joins import salted_join
 from feedworks.operators.phones import with_phone
@@ -22,7 +24,7 @@ CHARACTERS_PER_TYPO = 5
 def with_registration(
     records: DataFrame, current: DataFrame, prefixes: Prefixes, cipher: Cipher, keep_unpaired: bool = False
 ) -> DataFrame:
-    """Add ``phone_number``, the token of the standardized ``phone``, and its current row as the struct ``registered``."""
+    """Add ``phone_number``, the token of the standardized ``phone``, and its current row as ``registered``."""
     keyed = with_phone(records, "phone", prefixes, number="phone_number")
     keyed = keyed.withColumn("phone_number", cipher.tokenize("phone_number"))
     registrations = current.select("phone_number", F.struct(*PRECEDENCE).alias("registered"))
@@ -36,22 +38,36 @@ def with_name_agreement(
 
     All three are null if a name is missing or a number.
     """
+    longer = "greatest(length(_first), length(_second))"
     return (
         pairs.withColumns({"_first": comparable_name_key(first), "_second": comparable_name_key(second)})
-        .selectExpr("*", "levenshtein(_first, _second) as distance", "greatest(length(_first), length(_second)) as _length")
-        .selectExpr("*", "1 - distance / _length as similarity", f"{characters_per_typo} * distance <= _length as is_match")
-        .drop("_first", "_second", "_length")
+        .withColumn("distance", F.levenshtein("_first", "_second"))
+        .withColumn("similarity", F.expr(f"1 - distance / {longer}"))
+        .withColumn("is_match", F.expr(f"{characters_per_typo} * distance <= {longer}"))
+        .drop("_first", "_second")
     )
 
 
-def with_address_agreement(pairs: DataFrame, first: Column | str, second: Column | str, gazetteer: Gazetteer) -> DataFrame:
-    """Add how many leading levels two addresses share: ``score`` from the province, ``ward_first_score`` from the ward."""
-    split = gazetteer.split(gazetteer.split(pairs, first, "_first"), second, "_second")
-    scores = {
-        "score": leading_agreement("_first", "_second"),
-        "ward_first_score": leading_agreement("_first", "_second", LEVELS[::-1]),
-    }
-    return split.withColumns(scores).drop("_first", "_second")
+def with_address_agreement(
+    pairs: DataFrame, first: Column | str, second: Column | str, gazetteer: Gazetteer
+) -> DataFrame:
+    """Add how many levels two addresses share before the first that differs.
+
+    ``score`` counts from the province down and ``ward_first_score`` from the ward up.
+    """
+    agreement = {f"_same_{level}": same_level("_first", "_second", level) for level in LEVELS}
+
+    def leading(order: Sequence[str]) -> Column:
+        stops = " ".join(f"when _same_{level} is not true then {agreed}" for agreed, level in enumerate(order))
+        return F.expr(f"case {stops} else {len(order)} end")
+
+    return (
+        pairs.transform(gazetteer.split, first, "_first")
+        .transform(gazetteer.split, second, "_second")
+        .withColumns(agreement)
+        .withColumns({"score": leading(LEVELS), "ward_first_score": leading(LEVELS[::-1])})
+        .drop("_first", "_second", *agreement)
+    )
 
 
 def with_document_agreement(paired: DataFrame, prefixes: Prefixes, cipher: Cipher) -> DataFrame:
@@ -73,7 +89,7 @@ def verify_records(
         .transform(with_name_agreement, "fullname", "registered.fullname")
         .transform(with_address_agreement, "address", "registered.address", gazetteer)
     )
-    status = "case when phone_number is null then 'no_number' when registered is null then 'unregistered' else 'checked' end"
+    status = "if(phone_number is null, 'no_number', nvl2(registered, 'checked', 'unregistered'))"
     return compared.selectExpr(
         "record_id",
         f"{status} as status",

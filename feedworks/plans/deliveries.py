@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedworks import filesystem
 from feedworks.functions.dates import quarter_of
 from feedworks.loads.carriers import FILE_FEEDS
-from feedworks.loads.checking import judge_listing
+from feedworks.loads.layouts import judge_listing
 from feedworks.loads.ledger import FIX_LOG, PENDING, RUN_NEW, audit_ledger, pending_deliveries
 from feedworks.plans.logs import extract_load_errors
 from feedworks.sinks.warehouse import Warehouse

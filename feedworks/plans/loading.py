@@ -9,13 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedworks.filesystem import qualified
+from feedworks.frames import fill_cores
 from feedworks.functions.text import title_case
 from feedworks.functions.tokens import Cipher
 from feedworks.loads import reports
 from feedworks.loads.carriers import BILL_BETA, BILL_GAMMA, FILE_FEEDS, INFO_ALPHA, INFO_BETA, INFO_GAMMA
-from feedworks.loads.checking import ORIGIN, Checker, accepted, describe_table, with_layout
+from feedworks.loads.checking import ORIGIN, Checker, accepted
 from feedworks.loads.feed import Feed
 from feedworks.loads.jobs import Configuration, run_job
+from feedworks.loads.layouts import table_layout, with_layout
 from feedworks.loads.loader import Loader
 from feedworks.loads.maintenance import merge_corrections
 from feedworks.loads.targets import QUARANTINE, append_rows
@@ -40,8 +42,8 @@ def union_feeds(spark: SparkSession, data_dir: str, key: str = SAMPLE_KEY) -> Da
     """The rows that the three subscriber feeds would add to the warehouse, in one schema. Nothing is written."""
     lookups, cipher, deliveries = Lookups(spark, data_dir), Cipher(spark, key), StoredLines.read(spark, data_dir)
     dump = read_table(spark, data_dir, "subscriber_dump")
-    source = describe_table(dump, "row_id", "table:subscriber_dump", INFO_BETA)
-    checked = [Checker(INFO_BETA, lookups, cipher).check_table(dump, "row_id", source)]
+    layout = table_layout(dump, "row_id", "table:subscriber_dump", INFO_BETA)
+    checked = [Checker(INFO_BETA, lookups, cipher).check_table(fill_cores(dump, "row_id"), "row_id", layout)]
     for feed in (INFO_ALPHA, INFO_GAMMA):
         files = with_layout(deliveries.listing.where(F.col("feed") == feed.name), feed)
         checked.append(Checker(feed, lookups, cipher).check_lines(deliveries.lines(files.where("refusal is null"))))

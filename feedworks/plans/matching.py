@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedworks.frames import fill_cores
 from feedworks.functions.provinces import province_of
 from feedworks.functions.text import scrub, strip_punctuation
 from feedworks.functions.tokens import Cipher
@@ -40,12 +41,12 @@ def directory_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_province(spark: SparkSession, data_dir: str) -> DataFrame:
     """The province of each collected address, despite aliases, missing accents and typos."""
     province = province_of(scrub("address"), Lookups(spark, data_dir).provinces)
-    return read_table(spark, data_dir, "person_records").select("record_id", province.alias("province"))
+    return _records(spark, data_dir).select("record_id", province.alias("province"))
 
 
 def split_address(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each collected address as ward, district and province, and rewritten in one standard form."""
-    split = _gazetteer(spark, data_dir).split(read_table(spark, data_dir, "person_records"), "address", "parts")
+    split = _gazetteer(spark, data_dir).split(_records(spark, data_dir), "address", "parts")
     return split.select("record_id", "parts.*", standard_address("parts").alias("standard_address"))
 
 
@@ -73,7 +74,7 @@ def match_name_pairs(spark: SparkSession, data_dir: str, key: str = SAMPLE_KEY)
 def verify_identity(spark: SparkSession, data_dir: str, key: str = SAMPLE_KEY) -> DataFrame:
     """Every collected record checked against its number's current registration."""
     return verify_records(
-        read_table(spark, data_dir, "person_records"),
+        _records(spark, data_dir),
         current_registrations(read_table(spark, data_dir, "subscriber_history")),
         Lookups(spark, data_dir).prefixes,
         _gazetteer(spark, data_dir),
@@ -93,7 +94,7 @@ def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_person_records(spark: SparkSession, data_dir: str, key: str = SAMPLE_KEY) -> DataFrame:
     """One master record per person found in the registrations and the collected records."""
-    history, records = read_table(spark, data_dir, "subscriber_history"), read_table(spark, data_dir, "person_records")
+    history, records = read_table(spark, data_dir, "subscriber_history"), _records(spark, data_dir)
     seen = people.sightings(history, records, Lookups(spark, data_dir).prefixes, Cipher(spark, key))
     return people.master_records(people.identify_people(seen, _gazetteer(spark, data_dir)))
 
@@ -116,8 +117,12 @@ def enrich_batched(spark: SparkSession, data_dir: str) -> DataFrame:
 def registered_records(spark: SparkSession, data_dir: str, key: str) -> DataFrame:
     """The collected records whose number is registered, each with that current registration."""
     current = current_registrations(read_table(spark, data_dir, "subscriber_history"))
-    records = read_table(spark, data_dir, "person_records")
-    return with_registration(records, current, Lookups(spark, data_dir).prefixes, Cipher(spark, key))
+    return with_registration(_records(spark, data_dir), current, Lookups(spark, data_dir).prefixes, Cipher(spark, key))
+
+
+def _records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The collected records, ready for costly work on each."""
+    return fill_cores(read_table(spark, data_dir, "person_records"), "record_id")
 
 
 def _gazetteer(spark: SparkSession, data_dir: str) -> Gazetteer:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedworks.frames import fill_cores
 from feedworks.functions.tokens import Cipher
 from feedworks.loads.maintenance import rotate_key
 from feedworks.operators import cleaning
@@ -27,9 +28,11 @@ def decrypt_columns(spark: SparkSession, data_dir: str, key: str = SAMPLE_KEY) -
     return cleaning.decrypt_columns(subscribers, identifiers, Cipher(spark, key))
 
 
-def rotate_token_key(spark: SparkSession, data_dir: str, key: str = SAMPLE_KEY, new_key: str = NEXT_SAMPLE_KEY) -> DataFrame:
+def rotate_token_key(
+    spark: SparkSession, data_dir: str, key: str = SAMPLE_KEY, new_key: str = NEXT_SAMPLE_KEY
+) -> DataFrame:
     """Rewrite the subscriber table under a new key, setting unreadable rows aside, and list the new tokens."""
     warehouse = Warehouse.scratch(spark, "rotated")
-    history = read_table(spark, data_dir, "subscriber_history")
+    history = fill_cores(read_table(spark, data_dir, "subscriber_history"))
     rotate_key(warehouse, SUBSCRIBERS, history, ["phone_number", "idcard"], Cipher(spark, key), Cipher(spark, new_key))
     return warehouse.read(SUBSCRIBERS.name).select("phone_number", "idcard", "carrier", "import_month")

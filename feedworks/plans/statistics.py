@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from feedworks.operators import drift, outliers
 from feedworks.operators.billing import dated_bills
-from feedworks.operators.distribution import Distribution, estimate_measures, summarize_measures
+from feedworks.operators.distribution import Distribution, summarize_measures
+from feedworks.operators.quantiles import estimate_measures
 from feedworks.plans.defaults import FIRST_HALF_YEAR, SECOND_HALF_YEAR
 from feedworks.schemas import MEASURES
 from feedworks.sources.tables import read_table
@@ -97,7 +98,7 @@ def _bills(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _usual_totals(spark: SparkSession, data_dir: str) -> Distribution:
-    return Distribution.of_columns(_bills(spark, data_dir), ["bill_total"]).stored().band(0.01, 0.99)
+    return Distribution.of_columns(_bills(spark, data_dir), ["bill_total"]).band(0.01, 0.99)
 
 
 def _half_years(spark: SparkSession, data_dir: str, measures: Sequence[str], bucket_types: Sequence[str]) -> DataFrame:

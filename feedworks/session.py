@@ -1,12 +1,22 @@
-"""Spark session with the settings that the jobs are tuned for."""
+"""Spark settings that the jobs are tuned for. No result depends on them, so any other session works too."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Settings for stages that apply dozens of text rules to every row.
+RULE_SETTINGS = {
+    # The JVM never compiles a method above 8,000 bytes. Spark then generates code per operator, in small methods.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # The JVM's case mappings agree with ICU's on Latin text and are several times faster.
+    "spark.sql.icu.caseMappings.enabled": "false",
+}
+
 DEFAULT_SETTINGS = {
+    **RULE_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -14,8 +24,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # The JVM's case mappings agree with ICU's on Latin text and are several times faster.
-    "spark.sql.icu.caseMappings.enabled": "false",
+    # A load repeats a few hundred generated classes in every batch, more than Spark remembers by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column operation dominates the time to plan a wide feed.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -24,6 +34,19 @@ DEFAULT_SETTINGS = {
 def build_session(
     app_name: str = "feedworks", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or reuse a session. No result depends on these settings, so any other session works too."""
+    """Start or reuse a session with :data:`DEFAULT_SETTINGS` and any further ``settings``."""
     builder = SparkSession.builder.appName(app_name).config(map={**DEFAULT_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the length of a block, those of ``settings`` that the session does not set itself."""
+    added = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in added:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in added:
+            spark.conf.unset(name)

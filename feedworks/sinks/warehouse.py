@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedworks import filesystem
+from feedworks.frames import local_table
 from feedworks.schemas import Field, TableSpec, checked_name
-from feedworks.sources.tables import local_table
 from feedworks.workspace import new_folder
 
 _LISTING = "table_name string, column_name string, position int, data_type string, max_length int, required boolean"

@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedworks.functions.text import text_array
+
 
 def split_fields(line: Column | str, separator: Column) -> Column:
     """The text between separators, empty fields included. ``separator`` is one punctuation character."""
@@ -22,14 +24,14 @@ def header_names(header: Column | str, separator: Column) -> Column:
     return split_fields(F.lower(header), separator)
 
 
-def field_value(field: str) -> Column:
-    """The value of the SQL expression ``field``; null if it is empty or exactly ``NA``."""
-    return F.expr(f"if({field} in ('', 'NA'), null, {field})")
+def field_value(field: Column) -> Column:
+    """The text of a field; null if it is empty or exactly ``NA``."""
+    return F.when(~field.isin("", "NA"), field)
 
 
 def header_verdict(names: Column | str, expected: Sequence[str]) -> dict[str, Column]:
     """Counts of missing and unknown names, and whether a header is ``accepted``: as a subset or as a superset."""
-    wanted = F.lit(list(expected))
+    wanted = text_array(expected)
     missing, unknown = F.size(F.array_except(wanted, names)), F.size(F.array_except(names, wanted))
     return {"missing_fields": missing, "unknown_fields": unknown, "accepted": F.least(missing, unknown) == 0}
 
@@ -47,5 +49,5 @@ def field_rows(lines: DataFrame, separator: Column, origin: Sequence[str]) -> Da
         *origin,
         F.expr("place + 1").alias("field_no"),
         F.col("pair.names").alias("field_name"),
-        field_value("pair.fields").alias("value"),
+        field_value(F.col("pair.fields")).alias("value"),
     )

@@ -7,9 +7,8 @@ line with the row number and a tab, and its header with ``row_no`` and a tab.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
 from typing import Protocol
 from urllib.parse import unquote
 
@@ -21,10 +20,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from feedworks.frames import fill_cores, local_table, spread, stack, summary_side
+from feedworks.functions.numbers import is_among
 from feedworks.functions.text import captured
-from feedworks.operators.joins import fill_cores, shuffle_partitions, summary_side
 from feedworks.sources.archives import DAMAGE, member_names, open_member
-from feedworks.sources.tables import local_table, read_table
+from feedworks.sources.tables import read_table
 from feedworks.sources.text import read_numbered_text, read_text
 
 READ = "read"
@@ -37,6 +37,7 @@ _MEMBER = "status string, member_no int, member string, header string, numbered
 _LINE = "location string, member_no int, row_no bigint, line string"
 _CHUNK_CHARACTERS = 1 << 22
 _LINES_PER_BLOCK = 4096
+_MAX_PUSHED_FILES = 10_000
 
 
 class Deliveries(Protocol):
@@ -44,7 +45,7 @@ class Deliveries(Protocol):
 
     @property
     def listing(self) -> DataFrame:
-        """Rows with ``feed, path, landed_at``. They may also give ``file_id``, ``file_name`` and ``configured_month``."""
+        """Rows with ``feed, path, landed_at`` and, if they are known, ``file_id, file_name, configured_month``."""
 
     def open(self, listed: DataFrame) -> DataFrame:
         """One row per data file of some listed rows, with its ``status`` and ``header``."""
@@ -63,7 +64,7 @@ class LandedFiles:
         return open_deliveries(listed)
 
     def lines(self, files: DataFrame) -> DataFrame:
-        return read_lines(files)
+        return read_lines(files, costly=True)
 
 
 @dataclass(frozen=True)
@@ -86,9 +87,10 @@ class StoredLines:
         return listed.withColumn("status", F.lit(READ))
 
     def lines(self, files: DataFrame) -> DataFrame:
-        files = summary_side(files)
-        wanted = self.rows.where(F.col("file_id").isin([row.file_id for row in files.select("file_id").collect()]))
-        return fill_cores(wanted, "file_id", "row_no").join(files, "file_id")
+        # A short list of files is pushed into the scan, which then skips the row groups of all others.
+        ids = [file.file_id for file in files.select("file_id").take(_MAX_PUSHED_FILES + 1)]
+        wanted = self.rows if len(ids) > _MAX_PUSHED_FILES else self.rows.where(is_among("file_id", ids))
+        return fill_cores(wanted, "file_id", "row_no").join(summary_side(files), "file_id")
 
 
 def delivery_format(path: Column | str) -> Column:
@@ -114,31 +116,31 @@ def open_deliveries(listing: DataFrame) -> DataFrame:
     return files.mapInArrow(describe, schema)
 
 
-def read_lines(members: DataFrame) -> DataFrame:
-    """Add ``row_no`` and ``line`` to the readable rows of :func:`open_deliveries`, one row per line after the header."""
+def read_lines(members: DataFrame, costly: bool = False) -> DataFrame:
+    """Add ``row_no`` and ``line`` to the readable rows of :func:`open_deliveries`: a row per line after the header.
+
+    If ``costly`` work on each line follows, even a small input is dealt out to all cores.
+    """
     spark = members.sparkSession
     members = summary_side(members.where(F.col("status") == READ))
     numbered, plain, packed = [], [], []
     for file in members.select("location", "format", "member_no", "numbered").collect():
         if file.format != "plain":
-            packed.append(file[:3])
+            packed.append((file.location, file.format, file.member_no))
+        elif file.numbered:
+            numbered.append(unquote(file.location))
         else:
-            (numbered if file.numbered else plain).append(unquote(file.location))
+            plain.append(unquote(file.location))
 
-    parts = [local_table(spark, [], _LINE)]
+    parts = []
     if numbered:
-        lines = read_text(spark, numbered).where(~F.startswith("line", F.lit(NUMBERED_HEADER)))
-        row_no, rest = r"bigint(substring_index(line, '\t', 1))", r"substring(line, instr(line, '\t') + 1)"
-        parts.append(lines.selectExpr("location", "0", row_no, f"make_valid_utf8({rest})"))
+        lines = _numbered_lines(spark, numbered)
+        parts.append(fill_cores(lines, "location", "row_no") if costly else lines)
     if plain:
-        lines = read_numbered_text(spark, plain).where("line_no > 0")
-        parts.append(lines.selectExpr("location", "0", "line_no - 1", "make_valid_utf8(line)"))
+        parts.append(_plain_lines(spark, plain))
     if packed:
-        # Only one task can decompress a member, so its lines are dealt out in blocks before any work is done on them.
-        tasks = local_table(spark, packed, "location string, format string, member_no int")
-        block = F.expr(f"row_no div {_LINES_PER_BLOCK}")
-        parts.append(tasks.mapInArrow(_unpack, _LINE).repartition(shuffle_partitions(tasks), "location", block))
-    return reduce(DataFrame.union, parts).join(members, ["location", "member_no"])
+        parts.append(_packed_lines(spark, packed))
+    return stack(parts or [local_table(spark, [], _LINE)]).join(members, ["location", "member_no"])
 
 
 def line_statistics(members: DataFrame) -> DataFrame:
@@ -149,32 +151,63 @@ def line_statistics(members: DataFrame) -> DataFrame:
     members = summary_side(members)
     file = ["path", "file_name", "format", "status"]
     repeats = read_lines(members).groupBy(*file, "line").count()
-    figures = {"line_count": "sum(count)", "distinct_lines": "count(line)", "characters": "sum(count * length(line))"}
+
+    def if_read(figure: Column) -> Column:
+        return F.when(F.col("status") == READ, F.zeroifnull(figure))
+
     return (
-        repeats.unionByName(members.select(*file), allowMissingColumns=True)
+        stack([repeats, members.select(*file)])
         .groupBy(*file)
-        .agg(*(F.expr(f"if(status = '{READ}', coalesce({figure}, 0), null) as {name}") for name, figure in figures.items()))
+        .agg(
+            if_read(F.sum("count")).alias("line_count"),
+            if_read(F.count("line")).alias("distinct_lines"),
+            if_read(F.sum(F.col("count") * F.length("line"))).alias("characters"),
+        )
+    )
+
+
+def _numbered_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    lines = read_text(spark, paths).where(~F.startswith("line", F.lit(NUMBERED_HEADER)))
+    return lines.selectExpr(
+        "location",
+        "0 as member_no",
+        r"bigint(substring_index(line, '\t', 1)) as row_no",
+        r"make_valid_utf8(substring(line, instr(line, '\t') + 1)) as line",
     )
 
 
+def _plain_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    lines = read_numbered_text(spark, paths).where("line_no > 0")
+    return lines.selectExpr("location", "0 as member_no", "line_no - 1 as row_no", "make_valid_utf8(line) as line")
+
+
+def _packed_lines(spark: SparkSession, members: Sequence[tuple[str, str, int]]) -> DataFrame:
+    """Only one task can decompress a member, so its lines are dealt out in blocks before any work is done on them."""
+    lines = local_table(spark, members, "location string, format string, member_no int").mapInArrow(_unpack, _LINE)
+    return spread(lines, "location", F.expr(f"row_no div {_LINES_PER_BLOCK}"))
+
+
 def _members(location: str, file_format: str) -> list[dict]:
     if file_format in _UNSUPPORTED_FORMATS:
         return [{"status": UNSUPPORTED}]
-    members = []
     try:
-        for member_no, name in enumerate(member_names(location, file_format)):
-            with open_member(location, file_format, member_no) as text:
-                header = text.readline().removesuffix("\n")
-                while file_format != "plain" and text.buffer.read(_CHUNK_CHARACTERS):
-                    pass
-            numbered = file_format == "plain" and header.startswith(NUMBERED_HEADER)
-            header = header.removeprefix(NUMBERED_HEADER) if numbered else header
-            members.append({"status": READ, "member_no": member_no, "member": name, "header": header, "numbered": numbered})
+        names = member_names(location, file_format)
+        members = [_member(location, file_format, member_no, name) for member_no, name in enumerate(names)]
     except DAMAGE:
         members = []
     return members or [{"status": UNREADABLE}]
 
 
+def _member(location: str, file_format: str, member_no: int, name: str) -> dict:
+    with open_member(location, file_format, member_no) as text:
+        header = text.readline().removesuffix("\n")
+        while file_format != "plain" and text.buffer.read(_CHUNK_CHARACTERS):
+            pass
+    numbered = file_format == "plain" and header.startswith(NUMBERED_HEADER)
+    header = header.removeprefix(NUMBERED_HEADER) if numbered else header
+    return {"status": READ, "member_no": member_no, "member": name, "header": header, "numbered": numbered}
+
+
 def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for location, file_format, member_no in zip(*batch.columns):

@@ -1,13 +1,8 @@
-"""The Parquet tables of a data folder, and small tables built from local rows."""
+"""The Parquet tables of a data folder."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from feedworks.schemas import BILLS, SUBSCRIBERS
 
@@ -41,10 +36,3 @@ TABLE_SCHEMAS = {
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``. The declared schema saves the job that would infer it."""
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
-
-
-def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
-    """A table of a few local rows. It goes through Arrow, so Spark knows its size and scans it without Python."""
-    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

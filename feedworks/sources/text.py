@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedworks.filesystem import escape_glob
-from feedworks.operators.joins import summary_side
+from feedworks.frames import summary_side
 
 _MIN_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
 

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from feedworks.operators.billing import dated_bills
-from feedworks.operators.distribution import measure_values
 from feedworks.operators.drift import bin_counts, bin_number, quantile_edges, stability_index
+from feedworks.operators.quantiles import measure_values
 from feedworks.schemas import TableSpec
 from feedworks.sinks.warehouse import Warehouse
 from feedworks.sources.run_log import log_entries

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from feedworks.frames import filter_afterwards
 from feedworks.loads.maintenance import current_table, merge_greatest
 from feedworks.operators.phones import UNKNOWN, with_phone
 from feedworks.operators.registrations import current_registrations
 from feedworks.sinks.warehouse import Warehouse
 from feedworks.sources.lookups import Prefixes
+from feedworks.workspace import checkpoint
 
 
 def track_registrations(subscribers: DataFrame, warehouse: Warehouse, buckets: int) -> DataStreamWriter:
@@ -30,8 +32,8 @@ def list_unknown_numbers(records: DataFrame, directory: DataFrame, prefixes: Pre
 
     Repeats are dropped before the directory is consulted, so each number is looked up only when it is first seen.
     """
-    known = with_phone(directory, "msisdn", prefixes, number="msisdn").select("msisdn").distinct()
+    known = checkpoint(with_phone(directory, "msisdn", prefixes, number="msisdn").select("msisdn").distinct())
     numbers = with_phone(records, "phone", prefixes, number="msisdn", line_type="sub_type")
-    valid = numbers.selectExpr(f"inline(if(sub_type != '{UNKNOWN}', array(struct(msisdn, sub_type)), null))")
+    valid = filter_afterwards(numbers.select("msisdn", "sub_type"), F.col("sub_type") != UNKNOWN)
     unknown = valid.dropDuplicates().join(known, "msisdn", "left_anti")
     return unknown.writeStream.format("parquet").option("path", folder)

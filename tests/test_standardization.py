@@ -6,13 +6,13 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from feedworks.frames import local_table
 from feedworks.functions import codes, dates, numbers, text
 from feedworks.functions.provinces import province_of
 from feedworks.operators.identity import ID_CLASSES, insurance_number
 from feedworks.operators.phones import with_phone
 from feedworks.plans import standardization
 from feedworks.sources.lookups import MAX_CODE_LIST_ROWS, code_list
-from feedworks.sources.tables import local_table
 from tests.support import plain_rules as rules
 from tests.support.compare import assert_rows, rows_of
 from tests.support.tables import read_rows
