@@ -1,38 +1,84 @@
-"""Command line: run a configured load job."""
+"""Command line: run a configured load, run a ready-made query, or list the queries."""
 
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 import os
 from collections.abc import Sequence
 
 from feedworks.loads.jobs import MODES, Configuration, run_job
 from feedworks.loads.ledger import RUN_NEW
+from feedworks.plans.index import ready_made_queries
 from feedworks.session import build_session
 
 KEY_VARIABLE = "FEEDWORKS_TOKEN_KEY"
+NEW_KEY_VARIABLE = "FEEDWORKS_NEW_TOKEN_KEY"
+
+# Keys come from the environment, because a command line is visible to every user of a machine.
+_KEY_PARAMETERS = {"key": KEY_VARIABLE, "new_key": NEW_KEY_VARIABLE}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job and print the name of its log."""
-    parser = argparse.ArgumentParser(
-        prog="feedworks", description=f"Load a configured feed. The token key is read from ${KEY_VARIABLE}."
-    )
-    parser.add_argument("config", help="TOML file with the warehouse, tables and jobs")
-    parser.add_argument("job", help="name of the job to run")
-    parser.add_argument("--mode", choices=MODES, default=RUN_NEW)
-    parser.add_argument("--log-name", help="in mode fix_log, the log whose failed row ranges are reloaded")
-    options = parser.parse_args(arguments)
-    config = Configuration.read(options.config)
-    if options.job not in config.jobs:
-        parser.error(f"unknown job {options.job!r}; choose from {', '.join(config.jobs)}")
-    if KEY_VARIABLE not in os.environ:
-        parser.error(f"{KEY_VARIABLE} is not set")
+    """Run one command."""
+    options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("feedworks").setLevel(logging.INFO)
+    options.run(options)
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="feedworks", epilog=f"The token key is read from ${KEY_VARIABLE}.")
+    commands = parser.add_subparsers(required=True)
+
+    load = commands.add_parser("load", help="run a configured load job and print the name of its log")
+    load.add_argument("config", help="TOML file with the warehouse, tables and jobs")
+    load.add_argument("job", help="name of the job to run")
+    load.add_argument("--mode", choices=MODES, default=RUN_NEW)
+    load.add_argument("--log-name", help="in mode fix_log, the log whose failed row ranges are reloaded")
+    load.set_defaults(run=_load)
+
+    query = commands.add_parser("query", help="run a ready-made query over a folder of Parquet tables")
+    query.add_argument("name", choices=ready_made_queries(), metavar="name")
+    query.add_argument("data_dir")
+    query.add_argument("--output", help="new folder for the result as Parquet; without it the first rows are shown")
+    query.set_defaults(run=_query)
+
+    commands.add_parser("list", help="say what each ready-made query returns").set_defaults(run=_list)
+    return parser
+
+
+def _load(options: argparse.Namespace) -> None:
+    config, key = Configuration.read(options.config), _secret(KEY_VARIABLE)
+    try:
+        config.check_request(options.job, options.mode, options.log_name)
+    except ValueError as refusal:
+        raise SystemExit(str(refusal)) from None
     spark = build_session(f"feedworks {options.job}")
-    print(run_job(spark, config, options.job, options.mode, options.log_name, key=os.environ[KEY_VARIABLE]))
+    print(run_job(spark, config, options.job, options.mode, options.log_name, key=key))
+
+
+def _query(options: argparse.Namespace) -> None:
+    query = ready_made_queries()[options.name]
+    parameters = inspect.signature(query).parameters
+    keys = {name: _secret(variable) for name, variable in _KEY_PARAMETERS.items() if name in parameters}
+    result = query(build_session(f"feedworks {options.name}"), options.data_dir, **keys)
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(truncate=False)
+
+
+def _list(_options: argparse.Namespace) -> None:
+    for name, query in ready_made_queries().items():
+        print(f"{name:30}{inspect.getdoc(query).splitlines()[0]}")
+
+
+def _secret(variable: str) -> str:
+    if variable not in os.environ:
+        raise SystemExit(f"{variable} is not set")
+    return os.environ[variable]
 
 
 if __name__ == "__main__":

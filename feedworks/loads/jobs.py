@@ -22,11 +22,12 @@ from feedworks.loads.loader import Loader
 from feedworks.operators.load_errors import overflows
 from feedworks.schemas import TableSpec
 from feedworks.sinks.warehouse import Warehouse
-from feedworks.sources.database import Database
+from feedworks.sources.database import Database, JdbcDatabase
 from feedworks.sources.deliveries import Deliveries, LandedFiles, StoredLines
 from feedworks.sources.listing import list_files
 from feedworks.sources.lookups import Lookups
 from feedworks.sources.run_log import error_entries, read_log_files
+from feedworks.sources.sqlite import SqliteDatabase
 
 RETRY_QUARANTINE = "retry_quarantine"
 MODES = (RUN_NEW, FIX_LOG, RETRY_QUARANTINE)
@@ -58,12 +59,10 @@ class Source:
         return LandedFiles(list_files(spark, self.folder).withColumn("feed", F.lit(feed.name)))
 
     def rows(self, spark: SparkSession) -> DataFrame:
-        """The rows of a table source. ``${NAME}`` in connection details is taken from the environment."""
+        """The rows of a table source."""
         if self.database is None:
             return spark.table(self.table)
-        properties = {name: os.path.expandvars(value) for name, value in self.database.get("properties", {}).items()}
-        database = Database(**{**self.database, "url": os.path.expandvars(self.database["url"]), "properties": properties})
-        return database.read_table(spark, self.table, split_by=self.row_id)
+        return _connect(**self.database).read_table(spark, self.table, split_by=self.row_id)
 
 
 @dataclass(frozen=True)
@@ -96,6 +95,15 @@ class Configuration:
         tables = {name: TableSpec.declare(name, **table) for name, table in settings.get("tables", {}).items()}
         return cls(**settings["warehouse"], jobs={name: _job(tables, **job) for name, job in settings["jobs"].items()})
 
+    def check_request(self, name: str, mode: str, log_name: str | None) -> None:
+        """Refuse an unknown job or mode, and a log name that does not fit the mode."""
+        if name not in self.jobs:
+            raise ValueError(f"unknown job {name!r}; choose from {', '.join(self.jobs)}")
+        if mode not in MODES:
+            raise ValueError(f"unknown mode {mode!r}; choose from {', '.join(MODES)}")
+        if (mode == FIX_LOG) != bool(log_name):
+            raise ValueError(f"a log name is needed in mode {FIX_LOG}, and only there")
+
 
 def run_job(
     spark: SparkSession, config: Configuration, name: str, mode: str = RUN_NEW, log_name: str | None = None, *, key: str
@@ -103,14 +111,10 @@ def run_job(
     """Run a configured job under the token ``key`` and return the name of the run's log.
 
     ``run_new`` loads what the ledger lacks. ``fix_log`` reloads the row ranges that the log ``log_name`` reports for
-    over-long values. ``retry_quarantine`` checks all the job's rejected rows again.
+    over-long values. ``retry_quarantine`` checks all the job's rejected rows again, which is also how a table source
+    is repaired.
     """
-    if name not in config.jobs:
-        raise ValueError(f"unknown job {name!r}; choose from {', '.join(config.jobs)}")
-    if mode not in MODES:
-        raise ValueError(f"unknown mode {mode!r}; choose from {', '.join(MODES)}")
-    if (mode == FIX_LOG) != bool(log_name):
-        raise ValueError(f"a log name is needed in mode {FIX_LOG}, and only there")
+    config.check_request(name, mode, log_name)
     feed, source = config.jobs[name].feed, config.jobs[name].source
     own_log = f"{name}/logs_{datetime.now(UTC):%Y_%m_%d_%H_%M_%S_%f}"
     warehouse = Warehouse(spark, config.database, config.location)
@@ -143,3 +147,11 @@ def _job(
     if month:
         definition = definition.dated_by(fixed_month(month) if isinstance(month, str) else month_by_file_name(month))
     return Job(definition, Source(**source))
+
+
+def _connect(url: str | None = None, properties: Mapping[str, str] | None = None, **settings: Any) -> Database:
+    """A JDBC ``url`` or a SQLite ``path``. ``${NAME}`` in connection details is taken from the environment."""
+    if url is None:
+        return SqliteDatabase(**settings)
+    expanded = {name: os.path.expandvars(value) for name, value in (properties or {}).items()}
+    return JdbcDatabase(os.path.expandvars(url), expanded, **settings)

@@ -35,7 +35,7 @@ PATHS_PER_BATCH = 1000
 
 
 class Loader:
-    """Loads and replays ``feeds`` into a warehouse, creating the tables that are absent.
+    """Loads and replays ``feeds`` into a warehouse, creating the tables that are absent and setting their limits.
 
     Deliveries are taken ``paths_per_batch`` at a time, which bounds the file metadata that is collected and broadcast
     as well as the work that a crash can cost.
@@ -56,8 +56,10 @@ class Loader:
         self._cipher = cipher
         self._checkers = {feed.name: Checker(feed, lookups, cipher) for feed in feeds}
         self._paths_per_batch = paths_per_batch
-        for spec in {QUARANTINE, *(stored_layout(checker.feed.target) for checker in self._checkers.values())}:
+        warehouse.create(QUARANTINE)
+        for spec in {stored_layout(checker.feed.target) for checker in self._checkers.values()}:
             warehouse.create(spec)
+            warehouse.set_limits(spec)
 
     def with_feeds(self, feeds: Iterable[Feed]) -> Loader:
         """A loader for the same warehouse under other feed definitions, such as ones with wider columns."""

@@ -57,6 +57,7 @@ def train_lapse_risk(bills: DataFrame, last_training_month: str, folder: str) ->
     so_far = calendar_months(Window.unboundedPreceding, -1)
     changes = {f"{name}_change": F.ln(name) - F.avg(F.ln(name)).over(so_far) for name in _TRENDING}
     drops = [f"least({change} + {slack}, 0)" for change in changes for slack in (0, 0.7)]
+    features = [*_LEVELS, *drops, f"pay_type = '{POSTPAID}'", "bill_total_change is null"]
     examples = (
         monthly_measures(bills)
         .withColumns({"label": lapsed, **changes})
@@ -64,7 +65,7 @@ def train_lapse_risk(bills: DataFrame, last_training_month: str, folder: str) ->
             *_MONTH,
             "label",
             data_split(F.col("label"), F.col("issue_month") <= last_training_month).alias("split"),
-            feature_array([*_LEVELS, *drops, f"pay_type = '{POSTPAID}'", "bill_total_change is null"]).alias("features"),
+            feature_array(features).alias("features"),
         )
     )
     trained = train_classifier(examples, folder)

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedworks.frames import local_table
@@ -45,6 +45,10 @@ def load_centres(spark: SparkSession, folder: str) -> Centres:
 
 def assign_segments(means: DataFrame, centres: Centres) -> DataFrame:
     """Add the ``segment`` of the nearest centre to rows of :func:`usage_means`."""
-    distances = [" + ".join(f"pow({x} - {c!r}D, 2)" for x, c in zip(_POINT, centre)) for centre in centres or [[0.0]]]
-    ranked = ", ".join(f"struct({distance} as distance, {n} as segment)" for n, distance in enumerate(distances, start=1))
-    return means.withColumn("segment", F.expr(f"array_min(array({ranked})).segment"))
+
+    def candidate(segment: int, centre: Sequence[float]) -> Column:
+        distance = sum((F.expr(coordinate) - middle) ** 2 for coordinate, middle in zip(_POINT, centre))
+        return F.struct(distance.alias("distance"), F.lit(segment).alias("segment"))
+
+    candidates = [candidate(segment, centre) for segment, centre in enumerate(centres or [[0.0]], start=1)]
+    return means.withColumn("segment", F.array_min(F.array(*candidates))["segment"])

@@ -9,8 +9,8 @@ from feedworks.frames import summary_side
 from feedworks.functions.dates import is_month, month_number, quarter_of
 from feedworks.functions.numbers import finite
 from feedworks.operators.joins import join_groups
-from feedworks.operators.quantiles import exact_quantiles, fences
-from feedworks.workspace import checkpoint
+from feedworks.operators.quantiles import QUARTILES, exact_quantiles, fences
+from feedworks.workspace import scratch_table
 
 
 def dated_bills(bills: DataFrame) -> DataFrame:
@@ -62,7 +62,7 @@ def revenue_by_province(bills: DataFrame) -> DataFrame:
     """
     market = ["quarter", "carrier"]
     region = [*market, "province"]
-    totals = checkpoint(
+    totals = scratch_table(
         dated_bills(bills)
         .where(finite("bill_total").isNotNull())
         .distinct()
@@ -70,7 +70,7 @@ def revenue_by_province(bills: DataFrame) -> DataFrame:
         .selectExpr(*region, "bill_total as value", "1L as weight")
     )
     revenue = (
-        join_groups(totals, summary_side(fences(totals, market)), market)
+        join_groups(totals, summary_side(fences(exact_quantiles(totals, market, QUARTILES))), market)
         .withColumn("is_usual", F.expr("value between lower_fence and upper_fence"))
         .groupBy(*region)
         .agg(

@@ -58,10 +58,12 @@ def _objections(spec: TableSpec, parsed: Sequence[str]) -> Iterator[str]:
     yield _branch("not _dated", "'bad_month'")
     for name in parsed:
         yield _branch(f"_has_{name} and {name} is null", "'bad_number'", f"'{name}'")
-    for name, limit in ((field.name, field.max_length) for field in spec.fields if field.max_length):
+    for field in (field for field in spec.fields if field.max_length):
+        name, limit = field.name, field.max_length
+        length = f"octet_length({name})" if field.in_bytes else f"length({name})"
         # The byte count is at hand, so characters are counted only where they could exceed the limit.
-        too_long = f"octet_length({name}) > {limit} and length({name}) > {limit}"
-        yield _branch(too_long, "'too_long'", f"'{name}'", f"length({name})", limit)
+        too_long = f"octet_length({name}) > {limit} and {length} > {limit}"
+        yield _branch(too_long, "'too_long'", f"'{name}'", length, limit)
 
 
 def _branch(condition: str, reason: str, column: str = "null", length: str = "null", limit: int | str = "null") -> str:

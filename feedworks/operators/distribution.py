@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from feedworks.frames import local_table, spread, stack, summary_side
 from feedworks.operators.joins import join_groups
 from feedworks.operators.quantiles import STANDARD_PERCENTS, exact_quantiles, fences, measure_values
-from feedworks.workspace import checkpoint
+from feedworks.workspace import scratch_table
 
 # Farther than this many bandwidths from its centre, a normal density is zero in floating point.
 _KERNEL_REACH = 39
@@ -34,16 +34,13 @@ class Distribution:
         """One group per ``keys`` and numeric column, whose name is the further key ``measure``."""
         group = (*keys, "measure")
         counts = measure_values(rows, measures, keys).groupBy(*group, "value").agg(F.count("*").alias("weight"))
-        return cls(checkpoint(counts), group)
-
-    def within(self, limits: DataFrame) -> Distribution:
-        """The values from ``lower_fence`` to ``upper_fence`` of the groups that ``limits`` has a row for."""
-        inside = self._joined(limits).where("value between lower_fence and upper_fence")
-        return replace(self, table=inside.select(*self.table.columns))
+        return cls(scratch_table(counts), group)
 
     def band(self, lower: float, upper: float) -> Distribution:
         """The values between two quantiles, both included."""
-        return self.within(fences(self.table, self.keys, lower, upper, widening=0))
+        limits = fences(exact_quantiles(self.table, self.keys, [lower, upper]), widening=0)
+        inside = self._joined(limits).where("value between lower_fence and upper_fence")
+        return replace(self, table=inside.select(*self.table.columns))
 
     def summary(self) -> DataFrame:
         """Per group: the count, the standard quantiles, extremes, mean and the smallest most frequent value."""

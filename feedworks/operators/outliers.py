@@ -13,11 +13,20 @@ from pyspark.sql import functions as F
 from feedworks.frames import stack, summary_side
 from feedworks.operators.distribution import Distribution
 from feedworks.operators.joins import join_groups
-from feedworks.operators.quantiles import fences, measure_values
+from feedworks.operators.quantiles import (
+    QUARTILES,
+    TUKEY_WIDENING,
+    exact_quantiles,
+    fences,
+    measure_values,
+    ranked_quantiles,
+)
+from feedworks.operators.ranking import with_running_total
+from feedworks.workspace import scratch_table
 
 
 def flag_outliers(
-    rows: DataFrame, columns: Sequence[str], lower: float = 0.25, upper: float = 0.75, widening: float = 1.5
+    rows: DataFrame, columns: Sequence[str], lower: float = 0.25, upper: float = 0.75, widening: float = TUKEY_WIDENING
 ) -> DataFrame:
     """Add ``is_outlier``: whether any of ``columns`` lies strictly outside its fences. Null and NaN never do.
 
@@ -55,21 +64,31 @@ def keep_quantile_band(rows: DataFrame, column: str, lower: float, upper: float)
 def trim_until_stable(distribution: Distribution) -> DataFrame:
     """Remove each group's outliers and recompute its fences until a pass removes nothing. One row per pass.
 
-    The values are never rewritten. A group's state is the narrowest pair of fences so far, and what a pass removed
-    shows in the count with which the next one starts.
+    Trimming only shortens a run of sorted values, so they are ranked once. A group's state is then an interval of
+    ranks, ``total`` values from ``start`` on, and a pass shuffles nothing but a few rows per group.
     """
     keys = distribution.keys
-    state = summary_side(fences(distribution.table, keys)).selectExpr("*", "lower_fence as low", "upper_fence as high")
+    ranked = scratch_table(with_running_total(distribution.table, keys, ["value"], F.col("weight")))
+
+    def remaining(state: DataFrame) -> DataFrame:
+        inside = join_groups(ranked.drop("total"), state, keys).where("before between start and start + total - 1")
+        return inside.withColumn("before", F.expr("before - start"))
+
+    state = summary_side(ranked.where("before = 0").selectExpr(*keys, "before as start", "total"))
     passes = []
     for pass_no in count(1):
-        remaining = distribution.within(state.selectExpr(*keys, "low as lower_fence", "high as upper_fence"))
-        following = fences(remaining.table, keys).selectExpr(*keys, "struct(total, lower_fence, upper_fence) as next")
-        outcome = summary_side(join_groups(following, state, keys)).selectExpr("*", "total - next.total as removed")
+        limits = summary_side(fences(ranked_quantiles(remaining(state), [*keys, "start"], QUARTILES)))
+        outcome = summary_side(
+            remaining(limits)
+            .groupBy(*limits.columns)
+            .agg(
+                F.expr("sum(if(value < lower_fence, weight, 0)) as below"),
+                F.expr("sum(if(value between lower_fence and upper_fence, 0, weight)) as removed"),
+            )
+        )
         report = (*keys, f"{pass_no} as round_no", "total as values_in", "lower_fence", "upper_fence", "removed")
         passes.append(outcome.selectExpr(*report))
-        state = outcome.where("removed > 0").selectExpr(
-            *keys, "next.*", "greatest(low, next.lower_fence) as low", "least(high, next.upper_fence) as high"
-        )
+        state = outcome.where("removed > 0").selectExpr(*keys, "start + below as start", "total - removed as total")
         if state.isEmpty():
             return stack(passes)
 
@@ -78,5 +97,5 @@ def _column_fences(
     rows: DataFrame, columns: Sequence[str], lower: float, upper: float, widening: float
 ) -> dict[str, tuple[float, float]]:
     """One pair of numbers for each column that has finite values."""
-    limits = fences(measure_values(rows, columns), ["measure"], lower, upper, widening)
+    limits = fences(exact_quantiles(measure_values(rows, columns), ["measure"], [lower, upper]), widening)
     return {row.measure: (row.lower_fence, row.upper_fence) for row in limits.collect()}

@@ -22,7 +22,7 @@ from feedworks.operators.joins import lookup_join
 from feedworks.operators.linking import tied_components
 from feedworks.operators.phones import with_phone
 from feedworks.sources.lookups import Prefixes
-from feedworks.workspace import checkpoint
+from feedworks.workspace import checkpoint, scratch_table
 
 # How strongly agreement on a detail suggests one person. ``name_variant`` is the name give or take one typo.
 WEIGHTS = {"idcard": 5, "name_key": 3, "phone_number": 3, "name_variant": 2, "birthday": 2, "ward": 2}
@@ -59,8 +59,8 @@ def identify_people(seen: DataFrame, gazetteer: Gazetteer) -> DataFrame:
 
     Filler IDs and numbers become null, and a birth date of 1 January, the usual stand-in, is no evidence.
     """
-    seen = checkpoint(seen.withColumn("fingerprint", F.md5(F.to_json(F.struct(*_DETAILS)))))
-    profiles = checkpoint(
+    seen = scratch_table(seen.withColumn("fingerprint", F.md5(F.to_json(F.struct(*_DETAILS)))))
+    profiles = scratch_table(
         seen.transform(_without_fillers, "idcard", seen)
         .transform(_without_fillers, "phone_number", seen)
         .transform(gazetteer.split, "address", "parts")

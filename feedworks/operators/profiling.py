@@ -41,13 +41,14 @@ def profile(rows: DataFrame) -> DataFrame:
 
 def estimate_profile(rows: DataFrame) -> DataFrame:
     """Per column, the exact row and missing counts and an estimated distinct count. Only sketches are shuffled."""
-    figures = [
-        F.struct(F.count(name).alias("filled"), F.hll_sketch_estimate(distinct_sketch(name)).alias("estimate")).alias(name)
-        for name in rows.columns
-    ]
+
+    def figures(name: str) -> Column:
+        estimate = F.hll_sketch_estimate(distinct_sketch(name))
+        return F.struct(F.count(name).alias("filled"), estimate.alias("estimate")).alias(name)
+
     return (
         _present(rows, rows.columns)
-        .agg(F.count("*").alias("total_row"), *figures)
+        .agg(F.count("*").alias("total_row"), *map(figures, rows.columns))
         .unpivot("total_row", rows.columns, "column_name", "figures")
         .selectExpr(
             "column_name",

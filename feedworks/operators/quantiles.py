@@ -20,6 +20,8 @@ from feedworks.operators.joins import join_groups
 from feedworks.operators.ranking import with_running_total
 
 STANDARD_PERCENTS = (1, 5, 10, 25, 50, 75, 90, 95, 99)
+QUARTILES = (0.25, 0.75)
+TUKEY_WIDENING = 1.5
 SKETCH_ACCURACY = 10_000
 
 # A cell that may hold more distinct values than this is sorted by many tasks.
@@ -66,6 +68,11 @@ def exact_quantiles(
     else:
         ranked = with_running_total(inside, cell, ["value"], F.col("weight"))
     ranked = ranked.selectExpr(*keys, "value", "weight", "cell_start + before as before", "group_total as total")
+    return ranked_quantiles(ranked, keys, levels)
+
+
+def ranked_quantiles(ranked: DataFrame, keys: Sequence[str], levels: Sequence[float]) -> DataFrame:
+    """:func:`exact_quantiles` of distinct values that carry the weight ``before`` them and their group's ``total``."""
     return (
         _at_levels(ranked, levels)
         .repartition(*keys)
@@ -76,14 +83,11 @@ def exact_quantiles(
     )
 
 
-def fences(
-    values: DataFrame, keys: Sequence[str], lower: float = 0.25, upper: float = 0.75, widening: float = 1.5
-) -> DataFrame:
-    """Per group: ``total``, and two quantiles moved apart by a multiple of their gap, ``lower_fence, upper_fence``."""
+def fences(quantiles: DataFrame, widening: float = TUKEY_WIDENING) -> DataFrame:
+    """Turn pairs of ``quantiles`` into ``lower_fence, upper_fence``, moved apart by a multiple of their gap."""
     margin = f"{float(widening)}D * (quantiles[1] - quantiles[0])"
-    return exact_quantiles(values, keys, [lower, upper]).selectExpr(
-        *keys, "total", f"quantiles[0] - {margin} as lower_fence", f"quantiles[1] + {margin} as upper_fence"
-    )
+    limits = {"lower_fence": F.expr(f"quantiles[0] - {margin}"), "upper_fence": F.expr(f"quantiles[1] + {margin}")}
+    return quantiles.withColumns(limits).drop("quantiles")
 
 
 def estimated_quantiles(levels: Sequence[float]) -> Column:

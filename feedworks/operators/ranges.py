@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedworks.operators.joins import lookup_join
 from feedworks.operators.ranking import with_previous_max
 from feedworks.workspace import checkpoint
 
@@ -33,8 +34,10 @@ class RowRanges:
     def __init__(self, ranges: DataFrame, key: str):
         level = f"int(log2(greatest(shiftright(row_to - row_from, {_FINEST_BLOCK_BITS}), 1)) / {_BITS_PER_LEVEL})"
         bits = F.expr(f"{_FINEST_BLOCK_BITS} + {_BITS_PER_LEVEL} * {level}")
+        spanned = F.expr("sequence(shiftright(row_from, _bits), shiftright(row_to, _bits))")
+        pieces = disjoint_ranges(ranges, key).withColumn("_bits", bits).withColumn("_block", F.explode(spanned))
         self._key = key
-        self._pieces = checkpoint(disjoint_ranges(ranges, key).withColumn("_bits", bits))
+        self._pieces = checkpoint(pieces)
         self._block_sizes = self._pieces.agg(F.collect_set("_bits")).first()[0]
 
     def keys(self) -> DataFrame:
@@ -43,11 +46,7 @@ class RowRanges:
 
     def select(self, rows: DataFrame) -> DataFrame:
         """Keep, once each, the rows whose ``row_no`` lies in a range of their key."""
-        spanned = F.expr("sequence(shiftright(row_from, _bits), shiftright(row_to, _bits))")
-        return (
-            rows.withColumn("_bits", F.explode(F.lit(self._block_sizes).cast("array<int>")))
-            .withColumn("_block", F.expr("shiftright(row_no, _bits)"))
-            .join(self._pieces.withColumn("_block", F.explode(spanned)), [self._key, "_bits", "_block"])
-            .where("row_no between row_from and row_to")
-            .selectExpr(*rows.columns)
-        )
+        sizes = F.lit(self._block_sizes).cast("array<int>")
+        located = rows.withColumn("_bits", F.explode(sizes)).withColumn("_block", F.expr("shiftright(row_no, _bits)"))
+        joined = lookup_join(located, self._pieces, [self._key, "_bits", "_block"])
+        return joined.where("row_no between row_from and row_to").selectExpr(*rows.columns)

@@ -37,8 +37,8 @@ def pending_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save and return the deliveries that await a normal run and a repair run."""
     has_ledger = filesystem.exists(spark, f"{data_dir}/load_ledger.parquet")
     ledger = read_table(spark, data_dir, "load_ledger") if has_ledger else None
-    warehouse = Warehouse.scratch(spark, "pending")
-    warehouse.replace(PENDING, pending_deliveries(read_table(spark, data_dir, "feed_files"), ledger, [RUN_NEW, FIX_LOG]))
+    listing, warehouse = read_table(spark, data_dir, "feed_files"), Warehouse.scratch(spark, "pending")
+    warehouse.replace(PENDING, pending_deliveries(listing, ledger, [RUN_NEW, FIX_LOG]))
     return warehouse.read(PENDING.name)
 
 

@@ -10,7 +10,8 @@ VALIDATE_HEADERS = f"""
 select file_id, feed, (len(expected) - shared)::int as missing_fields, (len(names) - shared)::int as unknown_fields,
        missing_fields = 0 or unknown_fields = 0 as accepted
 from (
-    select *, list_distinct(string_split(lower(header), separator)) as names, len(list_intersect(names, expected)) as shared
+    select *, list_distinct(string_split(lower(header), separator)) as names,
+           len(list_intersect(names, expected)) as shared
     from feed_files join (values {_EXPECTED}) feeds(feed, separator, expected) using (feed)
 )
 """
@@ -22,7 +23,8 @@ with parts as (
 ), labelled as (
     select *, case when feed = 'info_alpha' then '202107'
                    when feed = 'info_gamma' then import_month
-                   when (feed = 'bill_beta' and lower(part[-2]) = 'beta' or feed = 'bill_gamma' and part[-2] ilike '%gam%')
+                   when (feed = 'bill_beta' and lower(part[-2]) = 'beta'
+                       or feed = 'bill_gamma' and part[-2] ilike '%gam%')
                         and regexp_full_match(part[-3], '\d{{4}}') then part[-3] || lpad(number, 2, '0')
               end as label
     from parts
@@ -54,7 +56,8 @@ with failed as (
 ), recorded as (
     select filedir as path, count(*) as ledger_rows, max(process_datetime) as last_processed from load_ledger group by 1
 )
-select path, coalesce(files, 0) as files, coalesce(line_count, 0) as line_count, coalesce(ledger_rows, 0) as ledger_rows,
+select path, coalesce(files, 0) as files, coalesce(line_count, 0) as line_count,
+       coalesce(ledger_rows, 0) as ledger_rows,
        last_processed, coalesce(failed_lines, 0) as failed_lines,
        case when listed.files is null then 'unlisted' when recorded.ledger_rows is null then 'pending'
             when listed.failed_lines > 0 then 'incomplete' else 'complete' end as state

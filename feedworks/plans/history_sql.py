@@ -14,7 +14,9 @@ case when {is_month("issue_month")} then issue_month[:4] || 'Q' || (try_cast(iss
 
 CURRENT_REGISTRATIONS = f"{_DATED} qualify row_number() over (partition by phone_number order by {_GREATEST_FIRST}) = 1"
 
-_MONTHLY = f"{_DATED} qualify row_number() over (partition by phone_number, import_month order by {_GREATEST_FIRST}) = 1"
+_MONTHLY = f"""
+{_DATED} qualify row_number() over (partition by phone_number, import_month order by {_GREATEST_FIRST}) = 1
+"""
 
 SUBSCRIBER_VERSIONS = f"""
 with starts as (
@@ -59,7 +61,8 @@ with bills as (
            bill_total between q1 - 1.5 * (q3 - q1) and q3 + 1.5 * (q3 - q1) as usual
     from bills window w as (partition by quarter, carrier)
 )
-select quarter, carrier, province, count(*) as bills, count(*) filter (not usual) as outliers, sum(bill_total) as revenue,
+select quarter, carrier, province, count(*) as bills, count(*) filter (not usual) as outliers,
+       sum(bill_total) as revenue,
        median(bill_total) as median_bill, sum(if(usual, bill_total, 0)) as trimmed_revenue
 from judged group by all
 """

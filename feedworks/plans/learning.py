@@ -1,4 +1,4 @@
-"""Models trained on the data folder's tables. Each is saved in ``folder``, by default a new one in the shared folder."""
+"""Models trained on a data folder. Each is saved in ``folder``, by default a new one in the shared folder."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from feedworks.models.ownership import train_ownership
 from feedworks.models.provinces import train_provinces
 from feedworks.models.segments import train_segments
 from feedworks.plans.defaults import SAMPLE_KEY
-from feedworks.plans.matching import registered_records
+from feedworks.plans.inputs import registered_records
 from feedworks.sources.lookups import Lookups
 from feedworks.sources.tables import read_table
 from feedworks.workspace import new_folder
@@ -22,7 +22,9 @@ LAST_ADDRESS_TRAINING_MONTH = "202106"
 FIRST_OWNERSHIP_TEST_DAY = "2022-10-01"
 
 
-def learn_owner_match(spark: SparkSession, data_dir: str, folder: str | None = None, key: str = SAMPLE_KEY) -> DataFrame:
+def learn_owner_match(
+    spark: SparkSession, data_dir: str, folder: str | None = None, key: str = SAMPLE_KEY
+) -> DataFrame:
     """The chance that each collected record belongs to its number's registered owner."""
     paired, prefixes = registered_records(spark, data_dir, key), Lookups(spark, data_dir).prefixes
     folder = folder or new_folder(spark, "ownership")

@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedworks.filesystem import qualified
-from feedworks.frames import fill_cores
+from feedworks.frames import fill_cores, stack
 from feedworks.functions.text import title_case
 from feedworks.functions.tokens import Cipher
 from feedworks.loads import reports
@@ -18,12 +15,12 @@ from feedworks.loads.checking import ORIGIN, Checker, accepted
 from feedworks.loads.feed import Feed
 from feedworks.loads.jobs import Configuration, run_job
 from feedworks.loads.layouts import table_layout, with_layout
-from feedworks.loads.loader import Loader
 from feedworks.loads.maintenance import merge_corrections
 from feedworks.loads.targets import QUARANTINE, append_rows
 from feedworks.operators.conformance import VERDICT
 from feedworks.operators.phones import with_phone
 from feedworks.plans.defaults import SAMPLE_KEY
+from feedworks.plans.inputs import new_loader
 from feedworks.plans.logs import extract_load_errors
 from feedworks.schemas import BILLS, SUBSCRIBERS, TableSpec
 from feedworks.sinks.warehouse import Warehouse
@@ -47,7 +44,7 @@ def union_feeds(spark: SparkSession, data_dir: str, key: str = SAMPLE_KEY) -> Da
     for feed in (INFO_ALPHA, INFO_GAMMA):
         files = with_layout(deliveries.listing.where(F.col("feed") == feed.name), feed)
         checked.append(Checker(feed, lookups, cipher).check_lines(deliveries.lines(files.where("refusal is null"))))
-    return accepted(reduce(DataFrame.unionByName, checked)).selectExpr(*SUBSCRIBERS.columns)
+    return accepted(stack(checked)).selectExpr(*SUBSCRIBERS.columns)
 
 
 def load_subscribers_beta(spark: SparkSession, data_dir: str, key: str = SAMPLE_KEY) -> DataFrame:
@@ -125,7 +122,7 @@ def quarantine_rejects(spark: SparkSession, data_dir: str, key: str = SAMPLE_KEY
 
 
 def replay_quarantine(spark: SparkSession, data_dir: str, key: str = SAMPLE_KEY) -> DataFrame:
-    """Load the file feeds, double the length limits, retry the quarantine, and say what became of each rejected line."""
+    """Load the file feeds, double the length limits, retry the quarantine, and say what became of each reject."""
     loader = new_loader(spark, data_dir, FILE_FEEDS, key)
     warehouse = loader.warehouse
     loader.load_files(StoredLines.read(spark, data_dir))
@@ -156,11 +153,6 @@ def merge_bill_corrections(spark: SparkSession, data_dir: str, key: str = SAMPLE
     return reports.correction_outcomes(warehouse.read(BILLS.name), history, deliveries.files)
 
 
-def new_loader(spark: SparkSession, data_dir: str, feeds: Iterable[Feed], key: str = SAMPLE_KEY) -> Loader:
-    """A loader for ``feeds`` with the data folder's code lists and a new, empty warehouse."""
-    return Loader(Warehouse.scratch(spark, "load"), feeds, Lookups(spark, data_dir), Cipher(spark, key))
-
-
 def _catalog_table(warehouse: Warehouse, data_dir: str, name: str) -> str:
     """Make a Parquet table of the data folder known to the catalog, in place, and return its name there."""
     schema = read_table(warehouse.spark, data_dir, name).schema

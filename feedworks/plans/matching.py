@@ -4,25 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedworks.frames import fill_cores
 from feedworks.functions.provinces import province_of
 from feedworks.functions.text import scrub, strip_punctuation
 from feedworks.functions.tokens import Cipher
 from feedworks.operators import address_repair, people
-from feedworks.operators.addresses import Gazetteer, standard_address
+from feedworks.operators.addresses import standard_address
 from feedworks.operators.carriers import carrier_listings, find_carriers
 from feedworks.operators.enrichment import enrich_in_batches
 from feedworks.operators.identity import id_contradictions
 from feedworks.operators.linking import number_clusters
 from feedworks.operators.registrations import current_registrations
 from feedworks.operators.similar_names import near_duplicate_subscribers
-from feedworks.operators.verification import (
-    verify_records,
-    with_address_agreement,
-    with_name_agreement,
-    with_registration,
-)
+from feedworks.operators.verification import verify_records, with_address_agreement, with_name_agreement
 from feedworks.plans.defaults import FILLER_TOKEN, SAMPLE_KEY
+from feedworks.plans.inputs import collected_records, read_gazetteer, registered_records
 from feedworks.sources.lookups import Lookups
 from feedworks.sources.tables import read_table
 
@@ -41,18 +36,18 @@ def directory_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_province(spark: SparkSession, data_dir: str) -> DataFrame:
     """The province of each collected address, despite aliases, missing accents and typos."""
     province = province_of(scrub("address"), Lookups(spark, data_dir).provinces)
-    return _records(spark, data_dir).select("record_id", province.alias("province"))
+    return collected_records(spark, data_dir).select("record_id", province.alias("province"))
 
 
 def split_address(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each collected address as ward, district and province, and rewritten in one standard form."""
-    split = _gazetteer(spark, data_dir).split(_records(spark, data_dir), "address", "parts")
+    split = read_gazetteer(spark, data_dir).split(collected_records(spark, data_dir), "address", "parts")
     return split.select("record_id", "parts.*", standard_address("parts").alias("standard_address"))
 
 
 def repair_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Like :func:`split_address`, but typos and missing levels are repaired; registered addresses break ties."""
-    gazetteer = _gazetteer(spark, data_dir)
+    """Each collected address split despite typos and missing levels; registered addresses break ties."""
+    gazetteer = read_gazetteer(spark, data_dir)
     popularity = address_repair.place_popularity(read_table(spark, data_dir, "subscriber_history"), gazetteer)
     records = read_table(spark, data_dir, "person_records").select("record_id", "address")
     return address_repair.repair(records, gazetteer, popularity)
@@ -61,7 +56,7 @@ def repair_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_address_pairs(spark: SparkSession, data_dir: str, key: str = SAMPLE_KEY) -> DataFrame:
     """How many levels each record's address shares with the one registered for its number."""
     pairs = registered_records(spark, data_dir, key)
-    scored = with_address_agreement(pairs, "address", "registered.address", _gazetteer(spark, data_dir))
+    scored = with_address_agreement(pairs, "address", "registered.address", read_gazetteer(spark, data_dir))
     return scored.select("record_id", "score", "ward_first_score")
 
 
@@ -74,10 +69,10 @@ def match_name_pairs(spark: SparkSession, data_dir: str, key: str = SAMPLE_KEY)
 def verify_identity(spark: SparkSession, data_dir: str, key: str = SAMPLE_KEY) -> DataFrame:
     """Every collected record checked against its number's current registration."""
     return verify_records(
-        _records(spark, data_dir),
+        collected_records(spark, data_dir),
         current_registrations(read_table(spark, data_dir, "subscriber_history")),
         Lookups(spark, data_dir).prefixes,
-        _gazetteer(spark, data_dir),
+        read_gazetteer(spark, data_dir),
         Cipher(spark, key),
     )
 
@@ -94,9 +89,9 @@ def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_person_records(spark: SparkSession, data_dir: str, key: str = SAMPLE_KEY) -> DataFrame:
     """One master record per person found in the registrations and the collected records."""
-    history, records = read_table(spark, data_dir, "subscriber_history"), _records(spark, data_dir)
+    history, records = read_table(spark, data_dir, "subscriber_history"), collected_records(spark, data_dir)
     seen = people.sightings(history, records, Lookups(spark, data_dir).prefixes, Cipher(spark, key))
-    return people.master_records(people.identify_people(seen, _gazetteer(spark, data_dir)))
+    return people.master_records(people.identify_people(seen, read_gazetteer(spark, data_dir)))
 
 
 def id_consistency(spark: SparkSession, data_dir: str, key: str = SAMPLE_KEY) -> DataFrame:
@@ -114,21 +109,6 @@ def enrich_batched(spark: SparkSession, data_dir: str) -> DataFrame:
     return enriched.drop("birth_year")
 
 
-def registered_records(spark: SparkSession, data_dir: str, key: str) -> DataFrame:
-    """The collected records whose number is registered, each with that current registration."""
-    current = current_registrations(read_table(spark, data_dir, "subscriber_history"))
-    return with_registration(_records(spark, data_dir), current, Lookups(spark, data_dir).prefixes, Cipher(spark, key))
-
-
-def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The collected records, ready for costly work on each."""
-    return fill_cores(read_table(spark, data_dir, "person_records"), "record_id")
-
-
-def _gazetteer(spark: SparkSession, data_dir: str) -> Gazetteer:
-    return Gazetteer(read_table(spark, data_dir, "province_names"), read_table(spark, data_dir, "gazetteer"))
-
-
 def _read_years(texts: list[str]) -> list[int]:
     if not all(len(text) == 4 and text.isascii() and text.isdigit() for text in texts):
         raise ValueError("every text must be four digits")

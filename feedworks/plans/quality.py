@@ -38,7 +38,7 @@ def delivery_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def schema_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored rows of both tables counted per carrier and first broken declaration; ``reason`` is null for sound rows."""
+    """Stored rows of both tables counted per carrier and first broken declaration, which is null for sound rows."""
     tables = {SUBSCRIBERS: "subscriber_history", BILLS: "bill_history"}
     subscribers, bills = (
         conform(read_table(spark, data_dir, source), spec).selectExpr(f"'{spec.name}' as target", "carrier", *VERDICT)

@@ -22,13 +22,15 @@ select phone_number,
        row_number() over (partition by phone_number order by fullname nulls last, dob nulls last, idcard nulls last)
            as variant_no,
        fullname, dob, idcard, count(*) over (partition by phone_number) as variants
-from (select distinct phone_number, fullname, dob, idcard from subscriber_history where phone_number != '{FILLER_TOKEN}')
+from (select distinct phone_number, fullname, dob, idcard from subscriber_history
+      where phone_number != '{FILLER_TOKEN}')
 qualify variants > 1
 """
 
 _FILLED = " union all ".join(
     f"""select carrier, issue_month, '{field.name}' as column_name, count(*) as row_count,
-               count({field.name}) filter ({f"not isnan({field.name})" if field.data_type == "double" else "true"}) as filled
+               count({field.name}) filter ({f"not isnan({field.name})" if field.data_type == "double" else "true"})
+                   as filled
         from bill_history where carrier is not null and {is_month("issue_month")} group by carrier, issue_month"""
     for field in BILLS.fields
     if field.name not in ("carrier", "issue_month")

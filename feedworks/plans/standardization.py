@@ -42,7 +42,8 @@ def normalize_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def name_match_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """A join key for each collected name that ignores accents, spaces and case."""
-    return read_table(spark, data_dir, "person_records").select("record_id", text.name_key("fullname").alias("name_key"))
+    records = read_table(spark, data_dir, "person_records")
+    return records.select("record_id", text.name_key("fullname").alias("name_key"))
 
 
 def parse_day_first_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +62,8 @@ def parse_compact_dates(spark: SparkSession, data_dir: str, strict: bool = False
         "row_id", "birth_date as dob", "ngay_cap as idcard_issuedate", "active_date", "update_date", "import_month"
     )
     parsers = dict.fromkeys(["dob", "idcard_issuedate", "active_date"], dates.compact_date)
-    return parse_dates(texts, {**parsers, "update_date": dates.compact_month, "import_month": dates.month_label}, strict)
+    parsers |= {"update_date": dates.compact_month, "import_month": dates.month_label}
+    return parse_dates(texts, parsers, strict)
 
 
 def normalize_person_codes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +79,9 @@ def normalize_person_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 def standardize_phones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collected phone numbers in international form, each labelled mobile, landline or unknown."""
     records, prefixes = read_table(spark, data_dir, "person_records"), Lookups(spark, data_dir).prefixes
-    standard = with_phone(records, "phone", prefixes, number="phone_number", strict="strict_number", line_type="sub_type")
+    standard = with_phone(
+        records, "phone", prefixes, number="phone_number", strict="strict_number", line_type="sub_type"
+    )
     return standard.select("record_id", "phone_number", "strict_number", "sub_type")
 
 

@@ -33,12 +33,14 @@ def name_key(text: str) -> str:
 
 def _titled(text: str) -> str:
     runs = f"regexp_extract_all({text}, '[{_CASED}]+|[^{_CASED}]+')"
-    return f"list_aggregate(list_append([upper(run[1]) || lower(run[2:]) for run in {runs}], left({text}, 0)), 'string_agg', '')"
+    capitalized = f"[upper(run[1]) || lower(run[2:]) for run in {runs}]"
+    return f"list_aggregate(list_append({capitalized}, left({text}, 0)), 'string_agg', '')"
 
 
 def _date(text: str, shape: str, form: str) -> str:
     parsed = f"try_strptime({text}, '{form}')"
-    return f"case when regexp_full_match({text}, '{shape}') and year({parsed}) between 1678 and 2261 then {parsed}::date end"
+    readable = f"regexp_full_match({text}, '{shape}') and year({parsed}) between 1678 and 2261"
+    return f"case when {readable} then {parsed}::date end"
 
 
 def _bare(text: str) -> str:
@@ -50,18 +52,22 @@ _TEXTS = (*_KEYS, "fullname", "gender", "birth_date", "birth_year", "address", "
 
 SCRUB_NULLS = f"select record_id, {', '.join(f'{scrubbed(name)} as {name}' for name in _TEXTS)} from person_records"
 
-STRIP_PUNCTUATION = f"select record_id, {', '.join(f'{stripped(name)} as {name}' for name in _KEYS)} from ({SCRUB_NULLS})"
+STRIP_PUNCTUATION = f"""
+select record_id, {", ".join(f"{stripped(name)} as {name}" for name in _KEYS)} from ({SCRUB_NULLS})
+"""
 
 TITLE_CASE = f"""
 select row_id, {_titled("a")} as fullname, {_titled("b")} as address, {_titled("c")} as idcard_address
-from (select row_id, {scrubbed("name")} as a, {scrubbed("address")} as b, {scrubbed("noi_cap")} as c from subscriber_dump)
+from (select row_id, {scrubbed("name")} as a, {scrubbed("address")} as b, {scrubbed("noi_cap")} as c
+      from subscriber_dump)
 """
 
 NORMALIZE_LABELS = f"""
 select row_id, {_titled("a")} as nationality, lower(b) as sim_type, upper(c) as package_type,
        if(d = 'VT', 'VENDOR_FTP_FILE', d) as source
 from (
-    select row_id, {stripped(unaccented(scrubbed("quoc_tich")))} as a, {stripped(unaccented(scrubbed("cong_nghe_tb")))} as b,
+    select row_id, {stripped(unaccented(scrubbed("quoc_tich")))} as a,
+           {stripped(unaccented(scrubbed("cong_nghe_tb")))} as b,
            {stripped(unaccented(scrubbed("ma_goi_cuoc")))} as c, {scrubbed("source")} as d
     from subscriber_dump
 )
@@ -72,9 +78,11 @@ NAME_MATCH_KEYS = f"select record_id, {name_key('fullname')} as name_key from pe
 PARSE_DAY_FIRST_DATES = rf"""
 select record_id,
        coalesce({_date("day", r"\d\d?/\d\d?/\d{4}", "%d/%m/%Y")}, {_date("day", r"\d\d?-\d\d?-\d{4}", "%d-%m-%Y")},
-                {_date("day", r"\d\d?\.\d\d?\.\d{4}", "%d.%m.%Y")}, {_date("day", r"\d{4}-\d\d?-\d\d?", "%Y-%m-%d")}) as dob,
+                {_date("day", r"\d\d?\.\d\d?\.\d{4}", "%d.%m.%Y")},
+                    {_date("day", r"\d{4}-\d\d?-\d\d?", "%Y-%m-%d")}) as dob,
        day is not null and dob is null as unreadable
-from (select record_id, regexp_replace(birth_date, ' ([01]?\d|2[0-3]):[0-5]\d(:[0-5]\d)?$', '') as day from ({SCRUB_NULLS}))
+from (select record_id, regexp_replace(birth_date, ' ([01]?\d|2[0-3]):[0-5]\d(:[0-5]\d)?$', '') as day
+      from ({SCRUB_NULLS}))
 """
 
 PARSE_COMPACT_DATES = rf"""
@@ -95,12 +103,14 @@ from (
 
 NORMALIZE_PERSON_CODES = rf"""
 select record_id,
-       case when regexp_matches(p, 'pre|truoc|tt') then 'prepaid' when regexp_matches(p, 'post|sau|ts') then 'postpaid' end
+       case when regexp_matches(p, 'pre|truoc|tt') then 'prepaid'
+           when regexp_matches(p, 'post|sau|ts') then 'postpaid' end
            as pay_type,
        case when g in ('m', 'male', 'nam') then 'M' when g in ('f', 'female', 'nu') then 'F' end as gender,
        case when regexp_full_match(y, '\d{{4}}') and y between '1931' and '2029' then y end as birthyear
 from (
-    select record_id, lower({unaccented("pay_type")}) as p, lower({unaccented("gender")}) as g, {stripped("birth_year")} as y
+    select record_id, lower({unaccented("pay_type")}) as p, lower({unaccented("gender")}) as g,
+           {stripped("birth_year")} as y
     from ({SCRUB_NULLS})
 )
 """
@@ -143,6 +153,7 @@ select record_id,
             when regexp_full_match(id, '\d{{10,11}}') and valid_12 then 7
             else 8 end as id_code,
        if(id_code = 8, null, upper(whole)) as idcard,
-       ['CMND_9', 'CMND_9', 'CCCD_12', 'PASSPORT_VN', 'PASSPORT_NN', 'CMND_9', 'CCCD_12', 'unknown'][id_code] as idcard_type
+       ['CMND_9', 'CMND_9', 'CCCD_12', 'PASSPORT_VN', 'PASSPORT_NN', 'CMND_9', 'CCCD_12',
+           'unknown'][id_code] as idcard_type
 from judged
 """

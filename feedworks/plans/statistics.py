@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from feedworks.operators import drift, outliers
 from feedworks.operators.billing import dated_bills
 from feedworks.operators.distribution import Distribution, summarize_measures
-from feedworks.operators.quantiles import estimate_measures
+from feedworks.operators.quantiles import TUKEY_WIDENING, estimate_measures
 from feedworks.plans.defaults import FIRST_HALF_YEAR, SECOND_HALF_YEAR
 from feedworks.schemas import MEASURES
 from feedworks.sources.tables import read_table
@@ -42,7 +42,7 @@ def density_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return _usual_totals(spark, data_dir).density().drop("measure")
 
 
-def filter_outliers(spark: SparkSession, data_dir: str, widening: float = 1.5) -> DataFrame:
+def filter_outliers(spark: SparkSession, data_dir: str, widening: float = TUKEY_WIDENING) -> DataFrame:
     """The bills whose calls, total and balance all lie within the interquartile fences. The counts are logged."""
     flagged = outliers.flag_outliers(_bills(spark, data_dir), _SCREENED, widening=widening)
     logger.info("outlier filter: %s", outliers.outlier_shares(flagged).first().asDict())
@@ -50,7 +50,7 @@ def filter_outliers(spark: SparkSession, data_dir: str, widening: float = 1.5) -
 
 
 def outlier_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each carrier's bills :func:`filter_outliers` removes and keeps."""
+    """How many of each carrier's bills the outlier filter removes and keeps."""
     return outliers.outlier_shares(outliers.flag_outliers(_bills(spark, data_dir), _SCREENED), ["carrier"])
 
 
@@ -67,17 +67,20 @@ def trim_outliers_until_stable(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def psi_equal_width(spark: SparkSession, data_dir: str) -> DataFrame:
     """The drift of bill totals between the two half-years, over equal-width bins."""
-    return drift.stability_by_bin(_half_years(spark, data_dir, ["bill_total"], ["bins"])).drop("measure", "bucket_type")
+    compared = _half_years(spark, data_dir, ["bill_total"], ["bins"])
+    return drift.stability_by_bin(compared).drop("measure", "bucket_type")
 
 
 def psi_quantile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The drift of data use between the two half-years, over the first one's deciles."""
-    return drift.stability_by_bin(_half_years(spark, data_dir, ["ll_data"], ["quantiles"])).drop("measure", "bucket_type")
+    compared = _half_years(spark, data_dir, ["ll_data"], ["quantiles"])
+    return drift.stability_by_bin(compared).drop("measure", "bucket_type")
 
 
 def psi_quantile_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The drift of every measure between the two half-years, over estimated deciles."""
-    return drift.stability_by_bin(_half_years(spark, data_dir, MEASURES, ["estimated_quantiles"])).drop("bucket_type")
+    compared = _half_years(spark, data_dir, MEASURES, ["estimated_quantiles"])
+    return drift.stability_by_bin(compared).drop("bucket_type")
 
 
 def psi_by_column(spark: SparkSession, data_dir: str) -> DataFrame:

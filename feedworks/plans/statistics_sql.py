@@ -26,12 +26,14 @@ def stability(samples: str, edge: str) -> str:
     baselines as (select series, list(value order by value) as sorted from samples where is_baseline group by series),
     edges as (select series, k, {edge} as edge from (select *, unnest(range(11)) as k from baselines)),
     bins as (
-        select series, (k + 1)::int as bin, edge as lower_edge, lead(edge) over (partition by series order by k) as upper_edge
+        select series, (k + 1)::int as bin, edge as lower_edge,
+               lead(edge) over (partition by series order by k) as upper_edge
         from edges qualify upper_edge is not null
     ),
     counts as (
         select series, period, is_baseline, bin, lower_edge, upper_edge, count(*) as size,
-               count(*) filter (value >= lower_edge and (value < upper_edge or bin = 10 and value = upper_edge)) as inside
+               count(*) filter (value >= lower_edge and (value < upper_edge
+                   or bin = 10 and value = upper_edge)) as inside
         from samples join bins using (series) group by all
     ),
     shares as (select *, if(inside = 0, 0.0001::double, inside / size) as share from counts)
@@ -46,7 +48,8 @@ DECILE_EDGE = quantile("10 * k")
 _EVEN_EDGE = "if(k = 10, sorted[-1], sorted[1] + (sorted[-1] - sorted[1]) * k / 10)"
 
 MEASURE_VALUES = " union all ".join(
-    f"select carrier, issue_month, '{name}' as measure, {name}::double as value from bill_history where isfinite({name})"
+    f"select carrier, issue_month, '{name}' as measure, {name}::double as value "
+    f"from bill_history where isfinite({name})"
     for name in MEASURES
 )
 
@@ -65,7 +68,8 @@ from ({MEASURE_VALUES}) where issue_month in {FIRST_HALF_YEAR + SECOND_HALF_YEAR
 
 QUANTILE_SUMMARY = f"""
 with banded as (
-    select measure, 'all' as band, value from ({MEASURE_VALUES}) union all select measure, 'trimmed', value from ({_TRIMMED})
+    select measure, 'all' as band, value from ({MEASURE_VALUES}) union all select measure, 'trimmed', value
+    from ({_TRIMMED})
 ), figures as (
     select measure, band, list(value order by value) as sorted, avg(value) as mean_value,
            first(value order by repeats desc, value) as mode_value
@@ -85,7 +89,8 @@ shape as (
     from (select list(value order by value) as sorted from kept having count(*) > 0)
 ), grid as (
     select least - if(least = most, 0.5, 0) as low, most + if(least = most, 0.5, 0) as high,
-           if(least = most, 1, ceil(greatest(log2(n) + 1, if(iqr = 0, 0, (most - least) / (2 * iqr / cbrt(n))))))::int as bins
+           if(least = most, 1, ceil(greatest(log2(n) + 1,
+               if(iqr = 0, 0, (most - least) / (2 * iqr / cbrt(n))))))::int as bins
     from shape
 ), edges as (
     select bin::int as bin, bins, low + (high - low) * (bin - 1) / bins as lower_edge,
@@ -126,7 +131,8 @@ from bill_history
 """
 
 FILTER_OUTLIERS = f"""
-select issue_month, phone_number, carrier, ll_call, bill_total, main_balance from ({_SCREENED_BILLS}) where not is_outlier
+select issue_month, phone_number, carrier, ll_call, bill_total, main_balance from ({_SCREENED_BILLS})
+where not is_outlier
 """
 
 OUTLIER_REPORT = f"""
@@ -143,9 +149,13 @@ where bill_total between (select {quantile(5)} from totals) and (select {quantil
 
 _BIN_COLUMNS = "bin, lower_edge, upper_edge, expected_count, actual_count, psi"
 
-PSI_EQUAL_WIDTH = f"select {_BIN_COLUMNS} from ({stability(_HALF_YEARS, _EVEN_EDGE)}) where series = 'bill_total' and period = 2"
+PSI_EQUAL_WIDTH = f"""
+select {_BIN_COLUMNS} from ({stability(_HALF_YEARS, _EVEN_EDGE)}) where series = 'bill_total' and period = 2
+"""
 
-PSI_QUANTILE = f"select {_BIN_COLUMNS} from ({stability(_HALF_YEARS, DECILE_EDGE)}) where series = 'll_data' and period = 2"
+PSI_QUANTILE = f"""
+select {_BIN_COLUMNS} from ({stability(_HALF_YEARS, DECILE_EDGE)}) where series = 'll_data' and period = 2
+"""
 
 PSI_BY_COLUMN = f"""
 with sizes as (
@@ -153,7 +163,8 @@ with sizes as (
            unnest(['bins', 'quantiles']) as bucket_type
     from (select unnest({list(MEASURES)}) as measure) left join ({_HALF_YEARS}) on series = measure group by measure
 ), indexes as (
-    select series as measure, 'bins' as bucket_type, psi from ({stability(_HALF_YEARS, _EVEN_EDGE)}) where period = 2 and bin = 1
+    select series as measure, 'bins' as bucket_type, psi from ({stability(_HALF_YEARS, _EVEN_EDGE)})
+    where period = 2 and bin = 1
     union all
     select series, 'quantiles', psi from ({stability(_HALF_YEARS, DECILE_EDGE)}) where period = 2 and bin = 1
 )

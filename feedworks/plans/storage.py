@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedworks.frames import fill_cores
 from feedworks.functions.numbers import finite
 from feedworks.loads.maintenance import write_compacted
 from feedworks.loads.targets import quarter
@@ -16,6 +17,7 @@ from feedworks.sinks.database import export_table
 from feedworks.sinks.keyed import buckets_for, per_key, write_keyed
 from feedworks.sinks.warehouse import Warehouse
 from feedworks.sources.database import Database
+from feedworks.sources.sqlite import SqliteDatabase
 from feedworks.sources.tables import read_table
 
 logger = logging.getLogger(__name__)
@@ -48,7 +50,8 @@ def sink_keyed_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def totals(hot: bool) -> DataFrame:
         subscribers = per_key(warehouse.read(SUBSCRIBERS.name), "phone_number", hot, *registered)
-        return subscribers.join(per_key(warehouse.read(BILLS.name), "phone_number", hot, *billed), "phone_number", "full")
+        bills = per_key(warehouse.read(BILLS.name), "phone_number", hot, *billed)
+        return subscribers.join(bills, "phone_number", "full")
 
     numbers = totals(hot=False).unionByName(totals(hot=True)).fillna({"registrations": 0, "bills": 0})
     return numbers.select("phone_number", "registrations", "bills", "last_import_month", "bill_total")
@@ -74,11 +77,11 @@ def compact_bills(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_to_database(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """Export the billing table carrier by carrier, and total what the database then holds.
 
-    Beta's bills replace the table, which may be repeated, and the others are appended. Without a ``database`` an
-    embedded one is used, which works only in a single-process session.
+    Beta's bills replace the table, which may be repeated, and the others are appended. Without a ``database`` a
+    new SQLite file in the shared folder is used.
     """
-    database = database or Database.embedded(spark)
-    bills = read_table(spark, data_dir, "bill_history")
+    database = database or SqliteDatabase.scratch(spark)
+    bills = fill_cores(read_table(spark, data_dir, "bill_history"))
     is_beta = F.col("carrier").eqNullSafe("Beta")
     for wanted, mode in ((is_beta, "replace"), (is_beta, "replace"), (~is_beta, "append")):
         rejected = export_table(bills.where(wanted), BILLS, database, mode)

@@ -14,8 +14,10 @@ WAREHOUSE_CATALOG = " union all ".join(
 )
 
 SINK_KEYED_LAYOUT = f"""
-select phone_number, coalesce(registrations, 0) as registrations, coalesce(bills, 0) as bills, last_import_month, bill_total
-from (select phone_number, count(*) as registrations, max(import_month) as last_import_month from subscriber_history group by 1)
+select phone_number, coalesce(registrations, 0) as registrations, coalesce(bills, 0) as bills, last_import_month,
+       bill_total
+from (select phone_number, count(*) as registrations, max(import_month) as last_import_month from subscriber_history
+      group by 1)
 full join (select phone_number, count(*) as bills, {_FINITE_TOTAL} from bill_history group by 1) using (phone_number)
 """
 

@@ -22,7 +22,9 @@ _SPARK_TYPES = {
     "boolean": "boolean",
     "binary": "binary",
 }
-_DECLARATION = re.compile(r"(?P<type>\w+)\s*(?:\((?P<limit>\d+)\))?(?P<required>\s+not\s+null)?")
+_DECLARATION = re.compile(
+    r"(?P<type>\w+)\s*(?:\((?P<limit>\d+)(?: (?P<unit>byte|char))?\))?(?P<required>\s+not\s+null)?"
+)
 
 
 def checked_name(name: str) -> str:
@@ -34,27 +36,29 @@ def checked_name(name: str) -> str:
 
 @dataclass(frozen=True)
 class Field:
-    """One column. ``max_length`` counts characters and applies to strings only."""
+    """One column. ``max_length`` applies to strings and counts characters, or UTF-8 bytes if ``in_bytes``."""
 
     name: str
     data_type: str
     max_length: int | None = None
     required: bool = False
+    in_bytes: bool = False
 
     @classmethod
     def parse(cls, name: str, declaration: str) -> Field:
-        """Read a declaration such as ``varchar(40) not null``."""
+        """Read a declaration such as ``varchar(40) not null`` or ``varchar(120 byte)``."""
         parts = _DECLARATION.fullmatch(declaration.strip().lower())
         data_type = _SPARK_TYPES.get(parts["type"]) if parts else None
         if data_type is None or (parts["limit"] and data_type != "string"):
             raise ValueError(f"column {name} has an unknown type: {declaration!r}")
         limit = int(parts["limit"]) if parts["limit"] else None
-        return cls(checked_name(name), data_type, limit, bool(parts["required"]))
+        return cls(checked_name(name), data_type, limit, bool(parts["required"]), parts["unit"] == "byte")
 
     @property
     def declaration(self) -> str:
         """The text that :meth:`parse` reads back as this field."""
-        data_type = self.data_type if self.max_length is None else f"varchar({self.max_length})"
+        unit = " byte" if self.in_bytes else ""
+        data_type = self.data_type if self.max_length is None else f"varchar({self.max_length}{unit})"
         return f"{data_type} not null" if self.required else data_type
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from feedworks.functions.numbers import finite
 from feedworks.operators.conformance import conform
-from feedworks.schemas import Field, TableSpec
+from feedworks.schemas import TableSpec
 from feedworks.sources.database import Database
 from feedworks.workspace import checkpoint
 
@@ -50,30 +50,37 @@ def export_table(
     checked = conform(storable, TableSpec(spec.name, spec.fields))
     checked = checkpoint(checked.withColumn("staged_row", F.monotonically_increasing_id()))
     accepted = checked.where("reason is null").select("staged_row", *spec.columns)
-    staging = f"staging_{uuid.uuid4().hex[:16]}"
-    accepted.write.format("jdbc").options(**database.options(staging), numPartitions=database.connections).save()
-
-    def sql_type(field: Field) -> str:
-        return f"varchar({field.max_length})" if field.max_length else sql_types[field.data_type]
 
-    names = ", ".join(f'"{name}"' for name in spec.columns)
-    declared = ", ".join(f'"{f.name}" {sql_type(f)}{" not null" if f.required else ""}' for f in spec.fields)
-    typed = ", ".join(f'cast("{f.name}" as {sql_type(f)}) as "{f.name}"' for f in spec.fields)
-    expected = accepted.count()
+    types = {f.name: f"varchar({f.max_length})" if f.max_length else sql_types[f.data_type] for f in spec.fields}
     present = spec.name in map(str.lower, database.table_names(spark))
+    statements = []
+    if present and mode == "replace":
+        statements.append(f"drop table {spec.name}")
+    if not present or mode == "replace":
+        statements.append(_create_statement(spec, types))
+
+    staging = f"staging_{uuid.uuid4().hex[:16]}"
     try:
-        with database.transaction(spark) as connection:
-            statement = connection.createStatement()
-            staged = statement.executeQuery(f"select count(*) from {staging}")
-            staged.next()
-            distinct = "" if staged.getLong(1) == expected else "distinct"
-            if present and mode == "replace":
-                statement.execute(f"drop table {spec.name}")
-            if not present or mode == "replace":
-                statement.execute(f"create table {spec.name} ({declared})")
-            source = f'select {distinct} "staged_row", {typed} from {staging}'
-            statement.execute(f"insert into {spec.name} ({names}) select {names} from ({source}) staged")
+        database.stage(accepted, staging)
+        staged = database.read_query(spark, f"select count(*) as staged from {staging}").first()[0]
+        has_repeats = int(staged) != accepted.count()
+        database.execute(spark, [*statements, _copy_statement(spec, types, staging, has_repeats)])
     finally:
-        with database.transaction(spark) as connection:
-            connection.createStatement().execute(f"drop table {staging}")
+        if staging in map(str.lower, database.table_names(spark)):
+            database.execute(spark, [f"drop table {staging}"])
     return checked.where("reason is not null").drop("staged_row")
+
+
+def _create_statement(spec: TableSpec, types: Mapping[str, str]) -> str:
+    columns = (f'"{f.name}" {types[f.name]}' + (" not null" if f.required else "") for f in spec.fields)
+    return f"create table {spec.name} ({', '.join(columns)})"
+
+
+def _copy_statement(spec: TableSpec, types: Mapping[str, str], staging: str, has_repeats: bool) -> str:
+    # Text may have been staged as large objects, which a database cannot compare.
+    values = ", ".join(
+        f'cast("{f.name}" as {types[f.name]}) as "{f.name}"' if f.max_length else f'"{f.name}"' for f in spec.fields
+    )
+    source = f'select {"distinct" if has_repeats else "all"} "staged_row", {values} from {staging}'
+    names = ", ".join(f'"{name}"' for name in spec.columns)
+    return f"insert into {spec.name} ({names}) select {names} from ({source}) staged"

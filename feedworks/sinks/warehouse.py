@@ -59,6 +59,14 @@ class Warehouse:
             if filesystem.exists(self.spark, f"{version}/_SUCCESS"):
                 self._publish(spec, version)
 
+    def set_limits(self, spec: TableSpec) -> None:
+        """Give an existing table the length limits of ``spec``. No file is rewritten."""
+        limits = {field.name: field.max_length for field in self.fields(spec.name)}
+        for field in spec.fields:
+            if limits.get(field.name, field.max_length) != field.max_length:
+                change = f"alter column {field.name} comment '{field.declaration}'"
+                self.spark.sql(f"alter table {self.qualified(spec.name)} {change}")
+
     def drop(self, name: str) -> None:
         """Take the table out of the catalog if it is there. Its files stay."""
         self.spark.sql(f"drop table if exists {self.qualified(name)}")

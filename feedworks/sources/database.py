@@ -1,55 +1,66 @@
-"""Tables and queries of a relational database, through JDBC."""
+"""Tables and queries of a relational database, read and written by several tasks at once."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
-from urllib.parse import urlparse
+from typing import Any, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedworks.workspace import new_folder
+CONNECTIONS = 8
+BATCH_SIZE = 10_000
+
+
+class Database(Protocol):
+    """What extracts and exports need of a database."""
+
+    def read_table(
+        self, spark: SparkSession, table: str, columns: Sequence[str] | None = None, split_by: str | None = None
+    ) -> DataFrame:
+        """Read ``columns`` of a table, or all. The selection runs in the database.
+
+        ``split_by`` names a numeric or date column, as the database's SQL spells it, whose range is divided among the
+        connections. The outer parts are open-ended and take nulls, so each row is read exactly once.
+        """
+
+    def read_query(self, spark: SparkSession, query: str, split_by: str | None = None) -> DataFrame:
+        """Run the caller's ``select`` in the database, divided as in :meth:`read_table`."""
+
+    def table_names(self, spark: SparkSession) -> list[str]:
+        """The tables of the connection's own schema."""
+
+    def stage(self, rows: DataFrame, table: str) -> None:
+        """Create ``table`` and insert ``rows`` in batches. A task that is run again may insert its rows again."""
+
+    def execute(self, spark: SparkSession, statements: Iterable[str]) -> None:
+        """Run statements in one transaction."""
 
 
 @dataclass(frozen=True)
-class Database:
-    """Connection details. They are passed as JDBC options only and never appear in ``repr``, plans or the ledger.
+class JdbcDatabase(Database):
+    """Any database with a JDBC driver. The connection details never appear in ``repr``, plans or the ledger.
 
     ``connections`` is how many tasks may talk to the database at once.
     """
 
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
-    connections: int = 8
-    batch_size: int = 10_000
-
-    @classmethod
-    def embedded(cls, spark: SparkSession) -> Database:
-        """A new Derby database in the shared folder, for trials. It needs no server, but only one JVM can open it."""
-        folder = urlparse(new_folder(spark, "database")).path
-        database = cls(f"jdbc:derby:{folder};create=true")
-        with database.transaction(spark):
-            return database
+    connections: int = CONNECTIONS
+    batch_size: int = BATCH_SIZE
 
     def read_table(
         self, spark: SparkSession, table: str, columns: Sequence[str] | None = None, split_by: str | None = None
     ) -> DataFrame:
-        """Read ``columns`` of a table, or all; the selection and later filters run in the database.
-
-        ``split_by`` names a numeric or date column, as the database's SQL spells it, whose range is divided among the
-        connections. The outer parts are open-ended and take nulls, so each row is read exactly once.
-        """
         rows = self._read(spark, table, **self._splitting(spark, table, split_by))
         return rows.select(*columns) if columns else rows
 
     def read_query(self, spark: SparkSession, query: str, split_by: str | None = None) -> DataFrame:
-        """Run the caller's ``select`` in the database, divided as in :meth:`read_table`."""
         return self.read_table(spark, f"({query}) extracted", split_by=split_by)
 
     def table_names(self, spark: SparkSession) -> list[str]:
-        """The tables of the connection's own schema."""
-        with self.transaction(spark) as connection:
+        with self._transaction(spark) as connection:
             listed = connection.getMetaData().getTables(None, connection.getSchema(), "%", None)
             names = []
             while listed.next():
@@ -57,9 +68,16 @@ class Database:
                     names.append(listed.getString("TABLE_NAME"))
         return sorted(names)
 
+    def stage(self, rows: DataFrame, table: str) -> None:
+        rows.write.format("jdbc").options(**self._options(table), numPartitions=self.connections).save()
+
+    def execute(self, spark: SparkSession, statements: Iterable[str]) -> None:
+        with self._transaction(spark) as connection:
+            for statement in statements:
+                connection.createStatement().execute(statement)
+
     @contextmanager
-    def transaction(self, spark: SparkSession) -> Iterator:
-        """A JDBC connection whose statements take effect together or not at all."""
+    def _transaction(self, spark: SparkSession) -> Iterator[Any]:
         properties = spark._jvm.java.util.Properties()
         for name, value in self.properties.items():
             properties.setProperty(name, value)
@@ -72,15 +90,14 @@ class Database:
             connection.rollback()
             connection.close()
 
-    def options(self, table: str) -> dict[str, str]:
-        """Options for Spark's JDBC source that address ``table``."""
+    def _options(self, table: str) -> dict[str, str]:
         size = str(self.batch_size)
         return {**self.properties, "url": self.url, "dbtable": table, "fetchsize": size, "batchsize": size}
 
-    def _read(self, spark: SparkSession, table: str, **options) -> DataFrame:
-        return spark.read.format("jdbc").options(**self.options(table), **options).load()
+    def _read(self, spark: SparkSession, table: str, **options: Any) -> DataFrame:
+        return spark.read.format("jdbc").options(**self._options(table), **options).load()
 
-    def _splitting(self, spark: SparkSession, table: str, column: str | None) -> dict:
+    def _splitting(self, spark: SparkSession, table: str, column: str | None) -> dict[str, Any]:
         if column is None:
             return {}
         low, high = self._read(spark, f"(select min({column}) low, max({column}) high from {table}) bounds").first()

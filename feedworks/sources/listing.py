@@ -25,7 +25,7 @@ def watch_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def inventory(files: DataFrame) -> DataFrame:
-    """Add to rows with ``path`` and ``size_bytes``: ``folder``, the ``folder_files`` in or below it, and ``size_text``."""
+    """Add to ``path, size_bytes`` rows their ``folder``, the ``folder_files`` in or below it, and ``size_text``."""
     located = files.withColumn("folder", F.regexp_extract("path", r"(?s)\A(.*)/", 1))
     folder_sizes = (
         located.groupBy("folder")

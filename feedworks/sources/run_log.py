@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from feedworks.functions.dates import log_time
 from feedworks.sources.text import read_numbered_text
 
+_TEXT_FIELDS = ("logger", "module", "level", "detail")
+
 
 def read_log_files(spark: SparkSession, path: str) -> DataFrame:
     """``log_name, line_no, line`` of a log file or a folder of them. Lines that are not UTF-8 are read as Latin-1."""
@@ -27,7 +29,7 @@ def log_entries(lines: DataFrame) -> DataFrame:
             "log_name",
             "line_no",
             log_time(F.get("fields", 0)).alias("logged_at"),
-            *(F.get("fields", place).alias(name) for place, name in enumerate(["logger", "module", "level", "detail"], 1)),
+            *(F.get("fields", place).alias(name) for place, name in enumerate(_TEXT_FIELDS, start=1)),
         )
     )
 

@@ -42,7 +42,7 @@ def watch_error_rates(log_lines: DataFrame, warehouse: Warehouse) -> DataStreamW
 
 
 def watch_drift(bills: DataFrame, baseline: DataFrame, measure: str, warehouse: Warehouse) -> DataStreamWriter:
-    """Keep the table ``monthly_stability``: each month's PSI of ``measure`` over the deciles of a static ``baseline``."""
+    """Keep the table ``monthly_stability``: each month's PSI of ``measure`` over the deciles of a ``baseline``."""
     expected = measure_values(baseline, [measure])
     deciles = quantile_edges(expected, ["measure"]).first()
     edges = F.lit(deciles.edges if deciles else None).cast("array<double>")

@@ -24,9 +24,10 @@ def assert_matches_sql(result, data_dir, statement):
 
 
 def final_plan(result):
-    """The physical plan as it was executed."""
+    """The physical plan as it was executed, without the initial plans that adaptive execution also prints."""
     result.collect()
-    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    printed = result._jdf.queryExecution().executedPlan().toString()
+    return re.sub(r"(?m)^([ :]*)\+- == Initial Plan ==\n(?:\1   .*\n)*", "", printed)
 
 
 def _assert_same(actual, expected):

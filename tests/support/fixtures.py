@@ -10,6 +10,9 @@ from feedworks.sources.lookups import Lookups
 from tests.support.odd_rows import write_empty_folder, write_odd_folder
 from tests.support.tables import sample_folder
 
+# Tests run thousands of tiny jobs, none of them long enough to repay the optimizing compiler.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -18,9 +21,10 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={scratch / 'derby.log'}",
+        "spark.driver.extraJavaOptions": f"{QUICK_JVM} -Dderby.stream.error.file={scratch / 'derby.log'}",
     }
-    session = build_session("feedworks tests", "local[*]", settings)
+    # A failed task gets a second attempt, as on a cluster.
+    session = build_session("feedworks tests", "local[*, 2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
