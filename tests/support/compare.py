@@ -1,6 +1,7 @@
 """Comparison of results as bags of rows."""
 
 import math
+import re
 from collections.abc import Mapping
 
 from tests.support.tables import run_sql
