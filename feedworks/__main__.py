@@ -30,6 +30,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="feedworks", epilog=f"The token key is read from ${KEY_VARIABLE}.")
+    parser.add_argument(
+        "--conf", action="append", default=[], type=_setting, metavar="NAME=VALUE", help="override a Spark setting"
+    )
     commands = parser.add_subparsers(required=True)
 
     load = commands.add_parser("load", help="run a configured load job and print the name of its log")
@@ -55,7 +58,7 @@ def _load(options: argparse.Namespace) -> None:
         config.check_request(options.job, options.mode, options.log_name)
     except ValueError as refusal:
         raise SystemExit(str(refusal)) from None
-    spark = build_session(f"feedworks {options.job}")
+    spark = build_session(f"feedworks {options.job}", settings=dict(options.conf))
     print(run_job(spark, config, options.job, options.mode, options.log_name, key=key))
 
 
@@ -63,7 +66,8 @@ def _query(options: argparse.Namespace) -> None:
     query = ready_made_queries()[options.name]
     parameters = inspect.signature(query).parameters
     keys = {name: _secret(variable) for name, variable in _KEY_PARAMETERS.items() if name in parameters}
-    result = query(build_session(f"feedworks {options.name}"), options.data_dir, **keys)
+    spark = build_session(f"feedworks {options.name}", settings=dict(options.conf))
+    result = query(spark, options.data_dir, **keys)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -75,6 +79,11 @@ def _list(_options: argparse.Namespace) -> None:
         print(f"{name:30}{inspect.getdoc(query).splitlines()[0]}")
 
 
+def _setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
 def _secret(variable: str) -> str:
     if variable not in os.environ:
         raise SystemExit(f"{variable} is not set")

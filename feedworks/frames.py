@@ -55,12 +55,14 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
 
 
 def fill_cores(scan: DataFrame, *keys: str) -> DataFrame:
-    """Deal a small scan out to all cores, by ``keys`` or in turn, ahead of costly row work.
+    """Deal a small scan out to all cores, by ``keys`` or by position, ahead of costly row work.
 
     A large table has splits enough and is not shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *keys) if scan.rdd.getNumPartitions() < _SPLITS_PER_CORE * cores else scan
+    if scan.rdd.getNumPartitions() >= _SPLITS_PER_CORE * cores:
+        return scan
+    return scan.repartition(cores, *(keys or [F.monotonically_increasing_id()]))
 
 
 def filter_afterwards(rows: DataFrame, condition: Column) -> DataFrame:

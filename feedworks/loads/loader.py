@@ -7,7 +7,8 @@ skipped. And each stored row keeps its origin, so whatever an interrupted or ove
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from functools import wraps
 from itertools import batched, chain, groupby
 from operator import attrgetter
 
@@ -22,16 +23,27 @@ from feedworks.loads.feed import Feed
 from feedworks.loads.journal import Journal, tally
 from feedworks.loads.layouts import identified, table_layout, with_layout
 from feedworks.loads.ledger import FIX_LOG, PENDING, pending_deliveries, unrecorded
-from feedworks.loads.targets import QUARANTINE, append_rows, quarters_of, stored_layout
+from feedworks.loads.targets import QUARANTINE, quarter, quarters_of, stored_layout
 from feedworks.operators.ranges import RowRanges
 from feedworks.schemas import TableSpec
-from feedworks.session import RULE_SETTINGS, using_settings
+from feedworks.session import RULE_SETTINGS, side_by_side, using_settings
 from feedworks.sinks.warehouse import Warehouse
 from feedworks.sources.deliveries import READ, Deliveries
 from feedworks.sources.lookups import Lookups
 from feedworks.workspace import checkpoint
 
-PATHS_PER_BATCH = 1000
+PATHS_PER_BATCH = 10_000
+
+
+def _tuned(operation: Callable[..., None]) -> Callable[..., None]:
+    """Run a loader's operation under the settings that suit its rules."""
+
+    @wraps(operation)
+    def run(loader: Loader, *arguments, **options) -> None:
+        with using_settings(loader.warehouse.spark, RULE_SETTINGS):
+            operation(loader, *arguments, **options)
+
+    return run
 
 
 class Loader:
@@ -65,39 +77,45 @@ class Loader:
         """A loader for the same warehouse under other feed definitions, such as ones with wider columns."""
         return Loader(self.warehouse, feeds, self._lookups, self._cipher, self.journal, self._paths_per_batch)
 
+    @_tuned
     def load_files(self, deliveries: Deliveries) -> None:
         """Save the list of deliveries that the ledger lacks, then load and record them."""
         pending = unrecorded(self._own(deliveries.listing), self.journal.ledger())
         self.warehouse.replace(PENDING, pending_deliveries(pending, None))
         for layouts in self._opened_batches(deliveries, pending):
-            lines = {name: deliveries.lines(files) for name, files in layouts.items()}
-            counts = self._store({name: self._checkers[name].check_lines(rows) for name, rows in lines.items()})
-            self.journal.record([file for files in layouts.values() for file in files.collect()], counts)
+            checked = self._checked(layouts, lambda checker, files: checker.check_lines(deliveries.lines(files)))
+            self._store([file for files in layouts.values() for file in files.collect()], checked)
 
+    @_tuned
     def load_table(self, feed_name: str, source_name: str, rows: DataFrame, row_id: str) -> None:
         """Load a catalog or database table unless the ledger has ``source_name``. ``row_id`` numbers its rows."""
         if not self.journal.ledger().where(F.col("filedir") == source_name).isEmpty():
             return
-        checker = self._checkers[feed_name]
-        layout = table_layout(rows, row_id, source_name, checker.feed)
-        counts = self._store({feed_name: checker.check_table(fill_cores(rows, row_id), row_id, layout)})
-        self.journal.record([layout.first()], counts)
+        layout = table_layout(rows, row_id, source_name, self._checkers[feed_name].feed)
+        source = {feed_name: fill_cores(rows, row_id)}
+        checked = self._checked(source, lambda checker, table: checker.check_table(table, row_id, layout))
+        self._store([layout.first()], checked)
 
+    @_tuned
     def replay_ranges(self, deliveries: Deliveries, ranges: DataFrame) -> None:
         """Reload the lines in ``file_name, row_from, row_to`` ranges, whatever the ledger says of their files."""
         listing = self._own(deliveries.listing)
         self.warehouse.replace(PENDING, pending_deliveries(listing, None, [FIX_LOG]))
         failed = RowRanges(ranges, "file_name")
+
+        def check_failed(checker: Checker, files: DataFrame) -> DataFrame:
+            return checker.check_lines(failed.select(deliveries.lines(files)))
+
         for layouts in self._opened_batches(deliveries, listing, only=failed.keys()):
-            lines = {name: failed.select(deliveries.lines(files)) for name, files in layouts.items()}
-            self._settle({name: self._checkers[name].check_lines(rows) for name, rows in lines.items()})
+            self._settle(self._checked(layouts, check_failed))
 
+    @_tuned
     def replay_quarantine(self) -> None:
         """Check the feeds' quarantined rows again under the present definitions, without the source files."""
         names = self._quarantined(self._checkers).agg(F.collect_set("feed")).first()[0]
         rejects = {name: fill_cores(self._quarantined([name]), *ORIGIN) for name in names}
         if rejects:
-            self._settle({name: self._checkers[name].check_again(rows) for name, rows in rejects.items()})
+            self._settle(self._checked(rejects, Checker.check_again))
 
     def _own(self, rows: DataFrame) -> DataFrame:
         return rows.where(F.col("feed").isin(list(self._checkers)))
@@ -126,43 +144,46 @@ class Loader:
                     for name, files in readable.items()
                 }
 
-    def _store(self, checked: Mapping[str, DataFrame]) -> Sequence[Row]:
-        """Append each feed's checked rows to its target or the quarantine, and return their :func:`tally`."""
-        staged = self._staged(checked)
-        counts = stack(tally(rows, target) for target, rows in staged.items()).collect()
+    def _checked(
+        self, inputs: Mapping[str, DataFrame], check: Callable[[Checker, DataFrame], DataFrame]
+    ) -> dict[str, DataFrame]:
+        """Each feed's input checked and checkpointed, so that the rules run once for all of a batch's writes."""
+        spark = self.warehouse.spark
+        return side_by_side(spark, lambda name, rows: checkpoint(check(self._checkers[name], rows)), inputs)
+
+    def _store(self, files: Sequence[Row], checked: Mapping[str, DataFrame]) -> None:
+        """Append checked rows to their targets or the quarantine, and only then enter their ``files`` in the ledger."""
+        by_target = self._by_target(checked)
+        counts = stack(tally(rows, target) for target, rows in by_target.items()).collect()
         quarters = {count.quarter for count in counts}
-        places = [*(self._stored(target, quarters) for target in staged), self._quarantined(checked)]
+        places = [*(self._stored(target, quarters) for target in by_target), self._quarantined(checked)]
         earlier = stack(rows.select(*ORIGIN) for rows in places)
         earlier = earlier.where(is_among("file_id", {count.file_id for count in counts}))
         if not earlier.isEmpty():
-            staged = {target: rows.join(earlier, list(ORIGIN), "left_anti") for target, rows in staged.items()}
-        for target, rows in staged.items():
-            append_rows(self.warehouse, target, rows.where("reason is null"))
+            by_target = {target: rows.join(earlier, list(ORIGIN), "left_anti") for target, rows in by_target.items()}
+        writes = _accepted(by_target)
         if any(count.reason for count in counts):
-            self.warehouse.append(QUARANTINE, _rejects(staged.values()).hint("rebalance"))
-        return counts
+            writes[QUARANTINE] = _rejected(by_target).hint("rebalance")
+        side_by_side(self.warehouse.spark, self.warehouse.append, writes)
+        self.journal.record(files, counts)
 
     def _settle(self, checked: Mapping[str, DataFrame]) -> None:
-        """Store retried rows that their target lacks, and leave in quarantine only what still fails."""
-        staged = self._staged(checked)
+        """Store retried rows that their target lacks, and only then leave in quarantine just what still fails."""
         unstored = {
             target: rows.join(self._stored(target, quarters_of(rows, target)), list(ORIGIN), "left_anti")
-            for target, rows in staged.items()
+            for target, rows in self._by_target(checked).items()
         }
-        for target, rows in unstored.items():
-            append_rows(self.warehouse, target, rows.where("reason is null"))
-        retried = stack(rows.select(*ORIGIN) for rows in staged.values())
+        side_by_side(self.warehouse.spark, self.warehouse.append, _accepted(unstored))
+        retried = stack(rows.select(*ORIGIN) for rows in checked.values())
         untouched = self._quarantined(checked).join(retried, list(ORIGIN), "left_anti")
-        remaining = untouched.unionByName(_rejects(unstored.values()))
+        remaining = untouched.unionByName(_rejected(unstored))
         self.warehouse.replace(QUARANTINE, remaining.hint("rebalance"), partitions=checked)
 
-    def _staged(self, checked: Mapping[str, DataFrame]) -> dict[TableSpec, DataFrame]:
-        """Feeds stacked per target and checkpointed, so that the rules run once for all of a batch's writes."""
+    def _by_target(self, checked: Mapping[str, DataFrame]) -> dict[TableSpec, DataFrame]:
         feeds_of = defaultdict(list)
         for name, rows in checked.items():
             feeds_of[self._checkers[name].feed.target].append(rows)
-        with using_settings(self.warehouse.spark, RULE_SETTINGS):
-            return {target: checkpoint(stack(feeds)) for target, feeds in feeds_of.items()}
+        return {target: stack(feeds) for target, feeds in feeds_of.items()}
 
     def _stored(self, target: TableSpec, quarters: Iterable[str]) -> DataFrame:
         return self.warehouse.read(target.name).where(F.col("quarter").isin(list(quarters)))
@@ -171,5 +192,12 @@ class Loader:
         return self.warehouse.read(QUARANTINE.name).where(F.col("feed").isin(list(feed_names)))
 
 
-def _rejects(checked: Iterable[DataFrame]) -> DataFrame:
-    return stack(rows.selectExpr(*QUARANTINE.columns) for rows in checked).where("reason is not null")
+def _accepted(by_target: Mapping[TableSpec, DataFrame]) -> dict[TableSpec, DataFrame]:
+    return {
+        stored_layout(target): rows.where("reason is null").withColumn("quarter", quarter(target))
+        for target, rows in by_target.items()
+    }
+
+
+def _rejected(by_target: Mapping[TableSpec, DataFrame]) -> DataFrame:
+    return stack(rows.selectExpr(*QUARANTINE.columns) for rows in by_target.values()).where("reason is not null")

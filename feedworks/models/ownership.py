@@ -10,6 +10,7 @@ from feedworks.functions.text import scrub, words
 from feedworks.functions.tokens import Cipher
 from feedworks.models.classifier import Trained, data_split, feature_array, save_report, train_classifier
 from feedworks.operators.verification import with_document_agreement, with_name_agreement
+from feedworks.session import RULE_SETTINGS, using_settings
 from feedworks.sources.lookups import Prefixes
 
 # Agreement and disagreement are separate features, so a missing detail counts as neither.
@@ -42,6 +43,7 @@ def train_ownership(paired: DataFrame, prefixes: Prefixes, cipher: Cipher, train
     examples = ownership_examples(paired, prefixes, cipher).select(
         "record_id", "features", F.col("is_owner").alias("label"), data_split(F.col("is_owner"), early).alias("split")
     )
-    trained = train_classifier(examples, folder)
+    with using_settings(paired.sparkSession, RULE_SETTINGS):
+        trained = train_classifier(examples, folder)
     save_report(paired.sparkSession, folder, trained.quality)
     return Trained(trained.predictions.select("record_id", "split", "probability"), trained.quality)

@@ -1,12 +1,14 @@
-"""Addresses that the exact split leaves incomplete, resolved despite typos, run-together words and missing levels.
+"""Addresses that the exact split leaves incomplete, resolved despite typos and missing or reversed levels.
 
 Phrases of an address are joined to place names at most one slip apart. Each such mention proposes the gazetteer
-entries that carry the name, and an entry earns more for every parent that is mentioned after it. Because the levels
+entries that carry the name, and an entry earns more for every parent that is mentioned as well. Because the levels
 confirm each other, a misspelled ward is found through its district, and an omitted province through the other two.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from feedworks.workspace import checkpoint
 
 _EXACT_POINTS = 10
 _SLIP_POINTS = 7
+_REVERSAL_PENALTY = 1
 
 # Shorter names are a slip away from too many others, so they must match exactly.
 _MIN_SLIP_LENGTH = 6
@@ -71,10 +74,8 @@ def _depth(parts: str) -> Column:
 
 def _best_places(addresses: DataFrame, gazetteer: Gazetteer, popularity: DataFrame) -> DataFrame:
     """Per address, the place with the most points as ``guess``, and its ``confidence`` among equally good ones."""
-    anchor_end = F.col("anchor.last")
-    district = F.when(F.col("level") == "ward", _parent_mention("district", anchor_end))
-    district_end = F.coalesce(-F.col("district.earliness"), anchor_end)
-    province = F.when(F.col("level") != "province", _parent_mention("province", district_end))
+    district = F.when(F.col("level") == "ward", _parent_mention("district", ["anchor"]))
+    province = F.when(F.col("level") != "province", _parent_mention("province", ["anchor", "district"]))
     candidates = (
         _mentions(addresses, gazetteer)
         .withColumn("anchor", F.explode("mentions"))
@@ -98,12 +99,17 @@ def _best_places(addresses: DataFrame, gazetteer: Gazetteer, popularity: DataFra
     )
 
 
-def _parent_mention(level: str, after: Column) -> Column:
-    """The best, and then earliest, of the ``mentions`` behind word ``after`` that name this level of the ``place``."""
+def _parent_mention(level: str, children: Sequence[str]) -> Column:
+    """The best of the ``mentions`` that name this level of the ``place`` behind, or else before, its ``children``."""
+    start = F.array_min(F.array(*(f"{child}.first" for child in children)))
+    end = F.array_max(F.array(*(f"{child}.last" for child in children)))
 
     def scored(mention: Column) -> Column:
-        fits = (mention["level"] == level) & (mention["name"] == F.col(f"place.{level}")) & (mention["first"] > after)
-        return F.when(fits, F.struct(mention["points"].alias("points"), (-mention["last"]).alias("earliness")))
+        first, last = mention["first"], mention["last"]
+        names_it = (mention["level"] == level) & (mention["name"] == F.col(f"place.{level}"))
+        points = mention["points"] - F.when(first > end, 0).otherwise(_REVERSAL_PENALTY)
+        ranked = (points.alias("points"), (-last).alias("earliness"), first.alias("first"), last.alias("last"))
+        return F.when(names_it & ((first > end) | (last < start)), F.struct(*ranked))
 
     return F.array_max(F.transform("mentions", scored))
 

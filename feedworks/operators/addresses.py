@@ -79,9 +79,13 @@ def standard_address(parts: str) -> Column:
     return F.expr(f"nullif(concat_ws(', ', {parts}.ward, {parts}.district, {parts}.province), '')")
 
 
-def same_level(first: str, second: str, level: str) -> Column:
-    """Whether two split addresses name the same place at ``level``, apart from accents; null if one names none."""
-    return fold_accents(f"{first}.{level}") == fold_accents(f"{second}.{level}")
+def same_levels(first: str, second: str) -> Column:
+    """For each of the :data:`LEVELS`, whether two split addresses name the same place, apart from accents."""
+
+    def same(one: Column, other: Column) -> Column:
+        return F.coalesce(fold_accents(one) == fold_accents(other), F.lit(False))
+
+    return F.zip_with(*(F.array(*(f"{parts}.{level}" for level in LEVELS)) for parts in (first, second)), same)
 
 
 def _backwards(text: Column | str) -> Column:

@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedworks.operators.joins import MAX_LOOKUP_ROWS, lookup_join
+from feedworks.operators.joins import MAX_LOOKUP_BYTES, lookup_join
 from feedworks.workspace import checkpoint
 
 # Once contraction has left no more edges than this, one task finishes faster than a dozen further passes.
@@ -22,7 +22,7 @@ MAX_REMAINDER_EDGES = 200_000
 
 
 def connected_components(
-    edges: DataFrame, max_remainder: int = MAX_REMAINDER_EDGES, max_broadcast: int = MAX_LOOKUP_ROWS
+    edges: DataFrame, max_remainder: int = MAX_REMAINDER_EDGES, max_broadcast_bytes: int = MAX_LOOKUP_BYTES
 ) -> DataFrame:
     """Label the nodes of the undirected edges ``a, b`` with ``node, component``.
 
@@ -30,7 +30,7 @@ def connected_components(
     """
 
     def renamed(rows: DataFrame, column: str, renaming: DataFrame) -> DataFrame:
-        joined = lookup_join(rows, renaming.toDF(column, "_new"), [column], "left", max_broadcast)
+        joined = lookup_join(rows, renaming.toDF(column, "_new"), [column], "left", max_broadcast_bytes)
         return joined.withColumn(column, F.coalesce("_new", column)).select(*rows.columns)
 
     edges = checkpoint(_simple(edges))

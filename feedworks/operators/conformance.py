@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,33 +40,51 @@ def conform(rows: DataFrame, spec: TableSpec, keep: Sequence[str] = (), refusal:
         *(f"{f.name} is not null as _has_{f.name}" for f in parsed),
         *(f"{value} as {name}" for name, value in values.items()),
     )
-    verdict = f"case {' '.join(_objections(spec, [f.name for f in parsed]))} end"
     return (
         typed.withColumn("_dated", is_month(spec.month_column) if spec.month_column else F.lit(True))
-        .selectExpr("*", f"{verdict} as _verdict")
-        .selectExpr(*keep, *spec.columns, "_verdict.*")
+        .transform(_with_verdict, list(_objections(spec, [f.name for f in parsed])))
+        .selectExpr(*keep, *spec.columns, *VERDICT)
     )
 
 
-def _objections(spec: TableSpec, parsed: Sequence[str]) -> Iterator[str]:
-    """The branches of the verdict, in order of precedence."""
-    yield _branch("_refusal is not null", "_refusal")
+class _Objection(NamedTuple):
+    """When a row is rejected and what its verdict then says, all as SQL expressions."""
+
+    condition: str
+    reason: str
+    column_name: str = "null"
+    actual_length: str = "null"
+    max_length: str = "null"
+
+
+def _objections(spec: TableSpec, parsed: Sequence[str]) -> Iterator[_Objection]:
+    """In order of precedence."""
+    yield _Objection("_refusal is not null", "null")
     for name in (field.name for field in spec.fields if field.required):
         if name == "phone_number":
-            yield _branch(f"{name} is null", "'missing_phone'")
+            yield _Objection(f"{name} is null", "'missing_phone'")
         else:
-            yield _branch(f"{name} is null", "'missing_value'", f"'{name}'")
-    yield _branch("not _dated", "'bad_month'")
+            yield _Objection(f"{name} is null", "'missing_value'", f"'{name}'")
+    yield _Objection("not _dated", "'bad_month'")
     for name in parsed:
-        yield _branch(f"_has_{name} and {name} is null", "'bad_number'", f"'{name}'")
+        yield _Objection(f"_has_{name} and {name} is null", "'bad_number'", f"'{name}'")
     for field in (field for field in spec.fields if field.max_length):
-        name, limit = field.name, field.max_length
+        name, limit = field.name, str(field.max_length)
         length = f"octet_length({name})" if field.in_bytes else f"length({name})"
-        # The byte count is at hand, so characters are counted only where they could exceed the limit.
-        too_long = f"octet_length({name}) > {limit} and {length} > {limit}"
-        yield _branch(too_long, "'too_long'", f"'{name}'", length, limit)
+        yield _Objection(f"{length} > {limit}", "'too_long'", f"'{name}'", length, limit)
 
 
-def _branch(condition: str, reason: str, column: str = "null", length: str = "null", limit: int | str = "null") -> str:
-    values = (reason, f"string({column})", f"int({length})", f"int({limit})")
-    return f"when {condition} then struct({', '.join(f'{value} as {name}' for value, name in zip(values, VERDICT))})"
+def _with_verdict(rows: DataFrame, objections: Sequence[_Objection]) -> DataFrame:
+    """Find the number of each row's first objection, and look the verdict up by it."""
+
+    def looked_up(part: str) -> str:
+        return f"array({', '.join(getattr(objection, part) for objection in objections)})[_objection]"
+
+    first = " ".join(f"when {objection.condition} then {number}" for number, objection in enumerate(objections))
+    return rows.selectExpr("*", f"case {first} end as _objection").selectExpr(
+        "*",
+        f"coalesce(_refusal, {looked_up('reason')}) as reason",
+        f"string({looked_up('column_name')}) as column_name",
+        f"nvl2(_objection, int({looked_up('actual_length')}), null) as actual_length",
+        f"int({looked_up('max_length')}) as max_length",
+    )

@@ -131,7 +131,9 @@ def drift_since_first_period(
     group = [*keys, "measure"]
     values = measure_values(rows, measures, [*keys, period])
     first_periods = summary_side(values.groupBy(*group).agg(F.min(period).alias(period)))
-    edges = quantile_edges(join_groups(values, first_periods, [*group, period], "left_semi"), group, bins)
+    early = rows.where(F.col(period) <= first_periods.agg(F.max(period)).first()[0])
+    baseline = join_groups(measure_values(early, measures, [*keys, period]), first_periods, [*group, period])
+    edges = quantile_edges(baseline, group, bins)
     in_time = Window.partitionBy(*group).orderBy(period)
     return (
         join_groups(values, summary_side(edges), group)

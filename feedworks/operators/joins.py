@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from feedworks.frames import shuffle_partitions
 from feedworks.functions.numbers import is_among
 
-# Some tens of megabytes, for rows of a few keys and numbers.
-MAX_LOOKUP_ROWS = 500_000
-
+MAX_LOOKUP_BYTES = 32 * 1024**2
 HOT_KEY_SHARE = 0.001
+
+_CELL_BYTES = 20
+_SALTS_PER_PARTITION = 4
 _SKETCH_ITEMS = 10_000
 
 
@@ -26,37 +27,45 @@ def frequent_items(value: Column | str, min_share: float) -> Column:
     return F.call_function("approx_top_k", value, F.lit(math.ceil(1 / min_share)), F.lit(_SKETCH_ITEMS))
 
 
-def hot_key_hashes(rows: DataFrame, keys: Sequence[str], partitions: int | None = None) -> list[int]:
-    """``xxhash64`` of the keys, at most a thousand, that would fill a quarter of a partition on their own."""
+def hot_keys(rows: DataFrame, keys: Sequence[str], partitions: int | None = None) -> Column:
+    """A condition that holds for the keys, null included, that would fill a quarter of a partition on their own.
+
+    It takes one pass over ``rows``, and lists the hashes of at most a thousand keys.
+    """
+    key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
     min_share = max(HOT_KEY_SHARE, 0.25 / (partitions or shuffle_partitions(rows)))
-    sketch = rows.agg(F.count("*").alias("total"), frequent_items(F.xxhash64(*keys), min_share).alias("items"))
+    sketch = rows.agg(F.count("*").alias("total"), frequent_items(F.expr(key_hash), min_share).alias("items"))
     hot = sketch.select("total", F.inline("items")).where(f"count >= greatest(total * {min_share}, 2)")
-    return [row.item for row in hot.collect()]
+    return is_among(key_hash, [row.item for row in hot.collect()])
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", salt_by: Sequence[str] = ()
+) -> DataFrame:
     """Join ``rows`` to a ``lookup`` of any size that has few rows per key, spreading the hot keys of ``rows``.
 
-    :func:`hot_key_hashes` finds those keys, null included. Their rows are salted by input partition, which is stable
-    when a task is retried and also separates identical rows. Only the lookup rows of those few keys are replicated.
+    The salt of a row with one of the :func:`hot_keys` is a hash of ``salt_by``, by default of all columns, and of its
+    input partition, which separates identical rows. Both are stable when a task is retried. Only the lookup rows of
+    those few keys are replicated.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a salted join cannot keep unmatched lookup rows: {how!r}")
-    salts = F.when(is_among("_key_hash", hot_key_hashes(rows, keys)), shuffle_partitions(rows)).otherwise(1)
-
-    def salted(table: DataFrame, salt: Column) -> DataFrame:
-        return table.withColumn("_key_hash", F.xxhash64(*keys)).withColumn("_salt", salt).drop("_key_hash")
-
+    salts = F.when(hot_keys(rows, keys), _SALTS_PER_PARTITION * shuffle_partitions(rows)).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *(salt_by or rows.columns)), salts))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     # The copies are dealt out even if Spark chooses to broadcast the rows, or one task would get all their matches.
-    copies = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1))).repartition(*keys, "_salt")
-    return salted(rows, F.pmod(F.spark_partition_id(), salts)).join(copies, [*keys, "_salt"], how).drop("_salt")
+    return salted.join(copies.repartition(*keys, "_salt"), [*keys, "_salt"], how).drop("_salt")
 
 
 def lookup_join(
-    rows: DataFrame, stored: DataFrame, keys: Sequence[str], how: str = "inner", max_rows: int = MAX_LOOKUP_ROWS
+    rows: DataFrame, stored: DataFrame, keys: Sequence[str], how: str = "inner", max_bytes: int = MAX_LOOKUP_BYTES
 ) -> DataFrame:
-    """Join ``rows`` to a narrow ``stored`` lookup: by broadcast up to ``max_rows`` of it, and salted beyond."""
-    if stored.count() <= max_rows:
+    """Join ``rows`` to a ``stored`` lookup, which is measured first.
+
+    Up to ``max_bytes`` it is broadcast. Beyond that, or if the session has switched broadcasts off, the join is salted.
+    """
+    may_broadcast = not rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    if may_broadcast and _size_in_bytes(stored) <= max_bytes:
         return rows.join(F.broadcast(stored), list(keys), how)
     return salted_join(rows, stored, keys, how)
 
@@ -66,3 +75,9 @@ def join_groups(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: s
     renamed = summary.withColumnsRenamed({key: f"_group_{key}" for key in keys})
     same_group = [F.equal_null(key, f"_group_{key}") for key in keys]
     return rows.join(renamed, same_group, how).drop(*(f"_group_{key}" for key in keys))
+
+
+def _size_in_bytes(table: DataFrame) -> int:
+    """The length of all texts, plus a generous allowance for every cell. Arrays and maps are not expected."""
+    texts = (F.zeroifnull(F.octet_length(name)) for name, data_type in table.dtypes if data_type == "string")
+    return table.agg(F.sum(sum(texts, F.lit(_CELL_BYTES * len(table.columns))))).first()[0] or 0

@@ -25,7 +25,7 @@ from feedworks.sources.lookups import Prefixes
 from feedworks.workspace import checkpoint, scratch_table
 
 # How strongly agreement on a detail suggests one person. ``name_variant`` is the name give or take one typo.
-WEIGHTS = {"idcard": 5, "name_key": 3, "phone_number": 3, "name_variant": 2, "birthday": 2, "ward": 2}
+WEIGHTS = {"idcard": 5, "phone_number": 4, "name_key": 3, "name_variant": 2, "birthday": 2, "ward": 2}
 THRESHOLD = 7
 
 # An ID or number seen with more birth dates than this is one that dealers enter for anybody.

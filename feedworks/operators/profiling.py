@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from feedworks.frames import local_table
 from feedworks.functions.dates import quarter_of
-from feedworks.operators.joins import frequent_items
+from feedworks.operators.joins import frequent_items, hot_keys
 from feedworks.operators.ranking import ascending, with_row_number
 
 # 2^14 registers per HyperLogLog sketch give a standard error of 0.8%.
@@ -68,9 +68,15 @@ def conflicting_rows(
     ``variants`` counts them.
     """
     compared = [name for name in rows.columns if name != key] if compared is None else compared
-    combinations = rows.where(F.isnotnull(key) & ~F.col(key).isin(*excepted_keys)).select(key, *compared).distinct()
-    numbered = with_row_number(combinations, [key], ascending(compared), "variant_no", size="variants")
-    return numbered.where("variants > 1").select(key, "variant_no", *compared, "variants")
+    keyed = rows.where(F.isnotnull(key) & ~F.col(key).isin(*excepted_keys)).select(key, *compared)
+    order, is_hot = ascending(compared), hot_keys(keyed, [key])
+
+    # One shuffle by key serves ordinary keys for both steps. Hot keys are numbered in slices.
+    by_key = Window.partitionBy(key)
+    numbers = {"variant_no": F.row_number().over(by_key.orderBy(*order)), "variants": F.count("*").over(by_key)}
+    ordinary = keyed.where(~is_hot).repartition(key).distinct().withColumns(numbers)
+    hot = with_row_number(keyed.where(is_hot).distinct(), [key], order, "variant_no", size="variants")
+    return ordinary.unionByName(hot).where("variants > 1").select(key, "variant_no", *compared, "variants")
 
 
 def fill_rates(rows: DataFrame, source: str, period: str) -> DataFrame:

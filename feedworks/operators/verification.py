@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedworks.functions.dates import day_first_date
 from feedworks.functions.text import comparable_name_key, scrub
 from feedworks.functions.tokens import Cipher
-from feedworks.operators.addresses import LEVELS, Gazetteer, same_level
+from feedworks.operators.addresses import Gazetteer, same_levels
 from feedworks.operators.identity import with_id_number
 from feedworks.operators.joins import salted_join
 from feedworks.operators.phones import with_phone
@@ -28,7 +26,8 @@ def with_registration(
     keyed = with_phone(records, "phone", prefixes, number="phone_number")
     keyed = keyed.withColumn("phone_number", cipher.tokenize("phone_number"))
     registrations = current.select("phone_number", F.struct(*PRECEDENCE).alias("registered"))
-    return salted_join(keyed, registrations, ["phone_number"], "left" if keep_unpaired else "inner")
+    how = "left" if keep_unpaired else "inner"
+    return salted_join(keyed, registrations, ["phone_number"], how, salt_by=["record_id"])
 
 
 def with_name_agreement(
@@ -55,18 +54,16 @@ def with_address_agreement(
 
     ``score`` counts from the province down and ``ward_first_score`` from the ward up.
     """
-    agreement = {f"_same_{level}": same_level("_first", "_second", level) for level in LEVELS}
 
-    def leading(order: Sequence[str]) -> Column:
-        stops = " ".join(f"when _same_{level} is not true then {agreed}" for agreed, level in enumerate(order))
-        return F.expr(f"case {stops} else {len(order)} end")
+    def leading(agreements: Column) -> Column:
+        return F.array_position(F.array_append(agreements, False), False).cast("int") - 1
 
     return (
         pairs.transform(gazetteer.split, first, "_first")
         .transform(gazetteer.split, second, "_second")
-        .withColumns(agreement)
-        .withColumns({"score": leading(LEVELS), "ward_first_score": leading(LEVELS[::-1])})
-        .drop("_first", "_second", *agreement)
+        .withColumn("_same", same_levels("_first", "_second"))
+        .withColumns({"score": leading(F.col("_same")), "ward_first_score": leading(F.reverse("_same"))})
+        .drop("_first", "_second", "_same")
     )
 
 

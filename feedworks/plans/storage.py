@@ -81,10 +81,10 @@ def export_to_database(spark: SparkSession, data_dir: str, database: Database |
     new SQLite file in the shared folder is used.
     """
     database = database or SqliteDatabase.scratch(spark)
-    bills = fill_cores(read_table(spark, data_dir, "bill_history"))
+    bills = read_table(spark, data_dir, "bill_history")
     is_beta = F.col("carrier").eqNullSafe("Beta")
     for wanted, mode in ((is_beta, "replace"), (is_beta, "replace"), (~is_beta, "append")):
-        rejected = export_table(bills.where(wanted), BILLS, database, mode)
+        rejected = export_table(fill_cores(bills.where(wanted)), BILLS, database, mode)
         logger.info("export in mode %s rejected %d rows", mode, rejected.count())
     return (
         database.read_table(spark, BILLS.name, split_by='"active_date"')

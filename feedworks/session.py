@@ -1,10 +1,12 @@
-"""Spark settings that the jobs are tuned for. No result depends on them, so any other session works too."""
+"""The Spark session: settings that the jobs are tuned for, and jobs side by side. No result depends on either."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Settings for stages that apply dozens of text rules to every row.
@@ -55,3 +57,15 @@ def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator
     finally:
         for name in added:
             spark.conf.unset(name)
+
+
+def side_by_side[Key, Value, Result](
+    spark: SparkSession, work: Callable[[Key, Value], Result], items: Mapping[Key, Value]
+) -> dict[Key, Result]:
+    """Run independent Spark actions at once, so that one is planned or fills idle cores while another runs.
+
+    All of them have ended when this returns or raises.
+    """
+    with ThreadPoolExecutor() as pool:
+        futures = {key: pool.submit(inheritable_thread_target(spark)(work), key, item) for key, item in items.items()}
+    return {key: future.result() for key, future in futures.items()}

@@ -8,11 +8,13 @@ is written and read by many tasks.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedworks.operators.joins import hot_key_hashes
+from feedworks.operators.joins import hot_keys
 from feedworks.schemas import TableSpec
 from feedworks.sinks.warehouse import Warehouse
 
@@ -27,12 +29,12 @@ def buckets_for(row_count: int) -> int:
 
 def write_keyed(warehouse: Warehouse, tables: Mapping[TableSpec, DataFrame], key: str, buckets: int) -> None:
     """Store ``tables`` with the same buckets and the same hot keys, replacing what they held."""
-    hashes = {found for rows in tables.values() for found in hot_key_hashes(rows, [key], buckets)}
-    is_hot = F.xxhash64(key).isin(*hashes)
-    # Hashing the key alone sends each ordinary bucket to one task, and so into one file.
-    route = F.when(F.col("hot_key"), F.spark_partition_id().cast("string")).otherwise(F.col(key))
+    is_hot = reduce(or_, (hot_keys(rows, [key], buckets) for rows in tables.values()))
     for spec, rows in tables.items():
         layout = spec.extended({"hot_key": "boolean"}, partition_by="hot_key", bucket_by=key, buckets=buckets)
+        # Routing by the key alone sends each ordinary bucket to one task, and so into one file.
+        anywhere = F.hash(F.spark_partition_id(), *rows.columns).cast("string")
+        route = F.when(F.col("hot_key"), anywhere).otherwise(F.col(key))
         routed = rows.withColumn("hot_key", is_hot).withColumn("_route", route).repartition(buckets, "_route")
         warehouse.replace(layout, routed, partitions=["false", "true"])
 

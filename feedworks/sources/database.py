@@ -78,6 +78,10 @@ class JdbcDatabase(Database):
 
     @contextmanager
     def _transaction(self, spark: SparkSession) -> Iterator[Any]:
+        if "driver" in self.properties:
+            # A JDBC class that came with --jars is known only to Spark's own class loader.
+            registry = spark._jvm.org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry
+            registry.register(self.properties["driver"])
         properties = spark._jvm.java.util.Properties()
         for name, value in self.properties.items():
             properties.setProperty(name, value)

@@ -14,7 +14,9 @@ def rows_of(result):
 def assert_rows(result, expected):
     """``expected`` holds tuples, or mappings from which the result's columns are taken."""
     names = result.columns
-    _assert_same(rows_of(result), [tuple(row[name] for name in names) if isinstance(row, Mapping) else row for row in expected])
+    _assert_same(
+        rows_of(result), [tuple(row[name] for name in names) if isinstance(row, Mapping) else row for row in expected]
+    )
 
 
 def assert_matches_sql(result, data_dir, statement):

@@ -1,4 +1,4 @@
-"""The smallest sample with awkward rows added. Every person, number, token and log line here is made up for the tests."""
+"""The smallest sample with awkward rows added. Every person, number, token and log line is made up for the tests."""
 
 import random
 import unicodedata
@@ -7,38 +7,51 @@ from itertools import zip_longest
 from math import inf, nan
 
 from feedworks.plans.defaults import FILLER_TOKEN
+from feedworks.sources.tables import TABLE_SCHEMAS
 from tests.support.aes import token
 from tests.support.tables import read_rows, sample_folder, write_folder
 
 TEXTS = [
-    *["", " ", "\t\xa0", " N/A ", "#REF!", "(NULL)", "NA", "0", ".", "..", ",", "null null", "\u3000x\u2003", "a\nb\n", "---"],
-    *["p.đrin 12a", "o'BRIEN-smith", "a  b   c", "x\uffff y\uffffz", "😀ab😀", "ПРИВЕТ йод", "12345", "\u0301", "１２３４"],
-    unicodedata.normalize("NFD", "TRẢ TRƯỚC đặng"),
+    *["", " ", "\t\xa0", " N/A ", "#REF!", "(NULL)", "NA", "0", ".", "..", ",", "null null", "\u3000x\u2003", "a\nb\n"],
+    *["---", "p.đrin 12a", "o'BRIEN-smith", "a  b   c", "x\uffff y\uffffz", "😀ab😀", "ПРИВЕТ йод", "12345", "\u0301"],
+    *["１２３４", unicodedata.normalize("NFD", "TRẢ TRƯỚC đặng")],
 ]
 PHONES = [
     *["0912345678", "+84 912.345.678", "912345678.0", "84004912345678", "8484912345678", "0841234567", "01681234567"],
-    *["021 3123 4567", "0631234567", "12345", "1234567", "111111111", "09x", "000000000", "0084004912345678", "0760123456"],
-    *["0" * 29 + "912345678", "0" * 30 + "912345678", "0" * 29 + "12345678", "9" * 40, "09123\t45678", "168abcdefg"],
+    *["021 3123 4567", "0631234567", "12345", "1234567", "111111111", "09x", "000000000", "0084004912345678"],
+    *["0760123456", "0" * 29 + "912345678", "0" * 30 + "912345678", "0" * 29 + "12345678", "9" * 40, "09123\t45678"],
+    *["168abcdefg"],
 ]
 IDS = [
-    *["012345678", "012345678hni", "001099012345", "0001099012345", "b1234567", "ab1234567", "12345678.0", "1099012345"],
-    *["001230012345", "001225012345", "991234567", "abcdefgh", "0012345678hni", "0" * 40, "é1234567", "1234567ab", "000"],
+    *["012345678", "012345678hni", "001099012345", "0001099012345", "b1234567", "ab1234567", "12345678.0"],
+    *["1099012345", "001230012345", "001225012345", "991234567", "abcdefgh", "0012345678hni", "0" * 40, "é1234567"],
+    *["1234567ab", "000"],
 ]
 DAYS = [
-    *["1/2/2020", "31/02/2020", "29.2.2000 7:05", "1-2-2020 24:00", "2020-2-1 23:59:59", "1/2-2020", "1/1/1677", "1/1/2262"],
-    *["20200229", "20210229", "16771231", "202213", "202107", "2021-7", "2021/07/15 08:00:00", "2021-07/15", "2021-13"],
-    *["2021-07 08:00:00", "2021/2/30", "20220715", "1990.0", "1930", "2029", "2030", "1/2/2020  7:05", "00/01/2020"],
+    *["1/2/2020", "31/02/2020", "29.2.2000 7:05", "1-2-2020 24:00", "2020-2-1 23:59:59", "1/2-2020", "1/1/1677"],
+    *["1/1/2262", "20200229", "20210229", "16771231", "202213", "202107", "2021-7", "2021/07/15 08:00:00"],
+    *["2021-07/15", "2021-13", "2021-07 08:00:00", "2021/2/30", "20220715", "1990.0", "1930", "2029", "2030"],
+    *["1/2/2020  7:05", "00/01/2020"],
+]
+AMOUNTS = ["12.5", "-12.5", "0.49999999999999999", "1e3", "+.5", "5.", "1e400", "1e19", "9007199254740993"]
+AMOUNTS += ["NaN", "inf", "1d", "0x10", "1 000", "", "1e-999999999"]
+AMOUNTS += ["9223372036854775807", "-9223372036854775808.5", " 7 "]
+BAD_TOKENS = [
+    "", "0912345678", FILLER_TOKEN[:-4], FILLER_TOKEN[:-3] + "h==", f" {FILLER_TOKEN}", token(b"\xff\xfe"), "A" * 64
 ]
-AMOUNTS = ["12.5", "-12.5", "0.49999999999999999", "1e3", "+.5", "5.", "1e400", "1e19", "9007199254740993", "NaN", "inf"]
-AMOUNTS += ["1d", "0x10", "1 000", "", "1e-999999999", "9223372036854775807", "-9223372036854775808.5", " 7 "]
-BAD_TOKENS = ["", "0912345678", FILLER_TOKEN[:-4], FILLER_TOKEN[:-3] + "h==", f" {FILLER_TOKEN}", token(b"\xff\xfe"), "A" * 64]
 
 ALPHA = "thuebao|socmnd|hoten|ngaysinh|diachi|loaitb|ngaykichhoat|ngaythaydoi|email"
 FILES = [
     ("info_alpha", "/odd/[a]{b}*/_hidden 100%25+.csv", "_hidden 100%25+.csv", ALPHA, None),
     ("info_alpha", "/odd/../no phone.csv", "no phone.csv", "HoTen|email", None),
     ("info_gamma", "/odd/tháng 13.csv.gz", "tháng 13.csv", "msisdn|ten", "202213"),
-    ("info_gamma", "/odd/fallback.zip", "fallback.csv", "msisdn|tinh|dia_chi|dong_may|nha_san_xuat|ngay_sinh", "202201"),
+    (
+        "info_gamma",
+        "/odd/fallback.zip",
+        "fallback.csv",
+        "msisdn|tinh|dia_chi|dong_may|nha_san_xuat|ngay_sinh",
+        "202201",
+    ),
     ("bill_beta", "2022/beta/TS_t5_tt.csv", "t9.csv", "so_dien_thoai,so_giay_goi,tong_tieu_dung,tong_cuoc_goc", None),
     ("bill_beta", "/odd/22/Beta/t1.csv", "t1.csv", "so_dien_thoai", None),
     ("bill_gamma", "/odd/2021/xGAMx/stt012.CSV", "T1.csv", "isdn|so_thue_bao|ll_data|so_du_tkc", None),
@@ -57,7 +70,9 @@ def addresses():
     ward, district, province = place["ward"], place["district"], place["province"]
     whole = f"{ward}, {district}, {province}"
     forms = [whole, whole.upper(), unicodedata.normalize("NFD", whole), f"{province}, {district}, {ward}", whole[:-1]]
-    return [*forms, f"{whole}, Việt Nam", f"{whole}\t.", f"{province} a b c d e", f"{province},,,,{province}", whole * 30]
+    return [
+        *forms, f"{whole}, Việt Nam", f"{whole}\t.", f"{province} a b c d e", f"{province},,,,{province}", whole * 30
+    ]
 
 
 def feed_tables():
@@ -85,21 +100,30 @@ def feed_tables():
 
 def run_log():
     def overflow(file, first, last, column='"S"."T"."EMAIL"'):
-        detail = f"from {first} to {last} with error: a|b value too large for column {column} (actual: 130, maximum: 99)"
+        error = f"a|b value too large for column {column} (actual: 130, maximum: 99)"
+        detail = f"from {first} to {last} with error: {error}"
         return f"2022-03-27 02:30:00|root|upload|ERROR|>Fail to upload data {file} {detail}"
 
     name = FILES[0][2]
     lines = [overflow(name, *span) for span in ((0, 300), (1, 1), (256, 10**5), (10**11, 10**17), (9, 3), (0, 10**19))]
-    lines += [overflow("t9.csv", 0, 10**18 - 1), overflow("a from 1 to 2", 3, 4, "two words"), overflow("t9.csv", 0, 1)[:-3]]
-    lines += ["", "||||", "|||ERROR|", "a|b|c|ERROR", "a|b|c| ERROR|x", "a|b|ERROR|INFO|x", "2022-02-30 10:00:00|a|b|ERROR|é"]
-    lines += ["2022-01-01 24:00:00|a|b|ERROR|x", "2022-1-1 10:00:00|a|b|CRITICAL|x", "2022-03-27 02:59:59|a|b|CRITICAL|x"]
+    lines += [
+        overflow("t9.csv", 0, 10**18 - 1), overflow("a from 1 to 2", 3, 4, "two words"), overflow("t9.csv", 0, 1)[:-3]
+    ]
+    lines += [
+        "", "||||", "|||ERROR|", "a|b|c|ERROR", "a|b|c| ERROR|x", "a|b|ERROR|INFO|x", "2022-02-30 10:00:00|a|b|ERROR|é"
+    ]
+    lines += [
+        "2022-01-01 24:00:00|a|b|ERROR|x", "2022-1-1 10:00:00|a|b|CRITICAL|x", "2022-03-27 02:59:59|a|b|CRITICAL|x"
+    ]
     return sample("run_log") + [{"log_name": "odd.log", "line_no": n, "line": line} for n, line in enumerate(lines)]
 
 
 def with_variants(name, chance, changes, copies=1):
     """The sample's rows plus, for each listed value of each column, a random row that has it. Ids stay unique."""
     rows = sample(name)
-    variants = [{**chance.choice(rows), column: value} for column, values in changes.items() for value in [None, *values]]
+    variants = [
+        {**chance.choice(rows), column: value} for column, values in changes.items() for value in [None, *values]
+    ]
     rows += variants * copies
     first = next(iter(rows[0]))
     return [{**row, first: place**3 - 5} for place, row in enumerate(rows)] if first.endswith("_id") else rows
@@ -107,30 +131,50 @@ def with_variants(name, chance, changes, copies=1):
 
 def subscriber_history(chance):
     months = ["", "202113", "20210", "202101\n", "999912"]
-    changes = {"fullname": TEXTS, "address": addresses(), "idcard": BAD_TOKENS, "import_month": months, "carrier": ["", "c" * 31]}
+    changes = {
+        "fullname": TEXTS,
+        "address": addresses(),
+        "idcard": BAD_TOKENS,
+        "import_month": months,
+        "carrier": ["", "c" * 31],
+    }
     rows = with_variants("subscriber_history", chance, {**changes, "dob": [], "province": [], "pay_type": []}, copies=2)
     base = rows[0]
     rows += [{**base, "phone_number": damaged, "idcard": base["phone_number"]} for damaged in BAD_TOKENS]
     long_name = "".join(chance.choices("abcdefgh", k=49))
-    names = ["a", "b", "ab", "bca", "Đặng An", "dang anh", "danganhh", "angdan", long_name, long_name[2:], f"x{long_name}y"]
+    names = [
+        "a", "b", "ab", "bca", "Đặng An", "dang anh", "danganhh", "angdan", long_name, long_name[2:], f"x{long_name}y"
+    ]
     rows += [{**base, "fullname": name, "dob": date(1990, 1, 1), "province": "Here"} for name in names]
-    rows += [{**base, "phone_number": token(f"chain {n // 2}"), "idcard": token(f"link {(n + 1) // 2}")} for n in range(80)]
+    rows += [
+        {**base, "phone_number": token(f"chain {n // 2}"), "idcard": token(f"link {(n + 1) // 2}")} for n in range(80)
+    ]
     return rows + [{**row, "phone_number": FILLER_TOKEN} for row in rows[::2]]
 
 
 def bill_history(chance):
     floats = [nan, inf, -inf, -0.0, 1e12, -5e6]
-    changes = {"bill_total": floats, "main_balance": floats, "bill_vas": floats, "ll_call": [-1, 2**40], "ll_data": [-7]}
-    changes |= {"issue_month": ["", "202113", "2021011", "202012", "202201"], "carrier": ["", "Delta"], "district": ["d" * 101]}
+    changes = {
+        "bill_total": floats, "main_balance": floats, "bill_vas": floats, "ll_call": [-1, 2**40], "ll_data": [-7]
+    }
+    changes |= {
+        "issue_month": ["", "202113", "2021011", "202012", "202201"], "carrier": ["", "Delta"], "district": ["d" * 101]
+    }
     rows = with_variants("bill_history", chance, {**changes, "province": [""], "pay_type": ["PREPAID"]}, copies=2)
     return rows + [{**row, "phone_number": FILLER_TOKEN} for row in rows[::2]]
 
 
 def write_odd_folder(folder):
     chance = random.Random(7)
-    typed = {"phone": PHONES + TEXTS, "id_no": IDS + TEXTS, "insurance_no": IDS + PHONES, "address": addresses() + TEXTS}
-    typed |= {"fullname": TEXTS, "gender": ["NỮ", " m"], "pay_type": TEXTS, "birth_date": DAYS, "birth_year": DAYS + TEXTS}
-    dumped = {"msisdn": [*map(token, PHONES + TEXTS), *BAD_TOKENS], "id_no": [*map(token, IDS), *BAD_TOKENS], "name": TEXTS}
+    typed = {
+        "phone": PHONES + TEXTS, "id_no": IDS + TEXTS, "insurance_no": IDS + PHONES, "address": addresses() + TEXTS
+    }
+    typed |= {
+        "fullname": TEXTS, "gender": ["NỮ", " m"], "pay_type": TEXTS, "birth_date": DAYS, "birth_year": DAYS + TEXTS
+    }
+    dumped = {
+        "msisdn": [*map(token, PHONES + TEXTS), *BAD_TOKENS], "id_no": [*map(token, IDS), *BAD_TOKENS], "name": TEXTS
+    }
     dumped |= {"address": addresses(), "quoc_tich": TEXTS, "ma_goi_cuoc": TEXTS, "source": [" VT", "vt", "VT\n."]}
     dumped |= dict.fromkeys(["birth_date", "update_date", "import_month"], DAYS)
     prefixes = [{**row, "replacement": None} if row["list_no"] % 9 == 0 else row for row in sample("number_prefixes")]
@@ -149,5 +193,5 @@ def write_odd_folder(folder):
 
 
 def write_empty_folder(folder):
-    growing = "feed_lines subscriber_dump person_records subscriber_history bill_history carrier_directory run_log load_ledger"
-    return write_folder(folder, **dict.fromkeys(growing.split(), []))
+    growing = set(TABLE_SCHEMAS) - {"feed_files", "number_prefixes", "province_names", "gazetteer"}
+    return write_folder(folder, **dict.fromkeys(growing, []))

@@ -15,11 +15,12 @@ EXPECTED_FIELDS = {
     "info_alpha": "thuebao socmnd hoten ngaysinh diachi loaitb ngaykichhoat ngaythaydoi email",
     "info_gamma": """msisdn so_cmt ten ngay_sinh gioi_tinh ngay_cap_cmt dia_chi tinh loai_tb ngay_kich_hoat goi_su_dung
         thoi_gian_active_goi dong_may loai_may nha_san_xuat tkc data_usg_mb noidk_tinh quan_huyen phuong_xa""",
-    "bill_beta": """so_dien_thoai quan_huyen tinh_thanh_pho so_giay_goi so_tin_nhan tien_cuoc_goi tien_cuoc_tin_nhan tien_vas
-        tien_cam_ket_va_vas tong_tieu_dung tong_cuoc_goc dong_may nam_sinh ngay_sinh gioi_tinh ngay_kich_hoat""",
-    "bill_gamma": """so_thue_bao isdn loai_tb ngay_sinh gioi_tinh dia_chi ngay_kich_hoat ngay_active ll_thoai ll_sms ll_data
-        tkc_thoai tot_voice tkc_sms tot_sms tkc_data tot_data tkc_vas tot_vas tkc tot_tkc so_du_tkc dong_may loai_may goi
-        goi_data""",
+    "bill_beta": """so_dien_thoai quan_huyen tinh_thanh_pho so_giay_goi so_tin_nhan tien_cuoc_goi tien_cuoc_tin_nhan
+        tien_vas tien_cam_ket_va_vas tong_tieu_dung tong_cuoc_goc dong_may nam_sinh ngay_sinh gioi_tinh
+        ngay_kich_hoat""",
+    "bill_gamma": """so_thue_bao isdn loai_tb ngay_sinh gioi_tinh dia_chi ngay_kich_hoat ngay_active ll_thoai ll_sms
+        ll_data tkc_thoai tot_voice tkc_sms tot_sms tkc_data tot_data tkc_vas tot_vas tkc tot_tkc so_du_tkc dong_may
+        loai_may goi goi_data""",
 }
 
 
@@ -206,7 +207,8 @@ def checked_dump(data_dir):
     for stored in read_rows(data_dir, "subscriber_dump"):
         opened = stored._replace(row_id=None, msisdn=reveal(stored.msisdn), id_no=reveal(stored.id_no))
         cleaned = info_beta(lists, {name: rules.scrub(text) for name, text in opened._asdict().items()})
-        row = record(**cleaned, row_id=stored.row_id, feed="info_beta", month=cleaned["import_month"], target="telco_info")
+        month = cleaned["import_month"]
+        row = record(**cleaned, row_id=stored.row_id, feed="info_beta", month=month, target="telco_info")
         results.append(judged(row, SUBSCRIBERS, 1))
     return results
 

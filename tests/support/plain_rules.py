@@ -200,7 +200,9 @@ class CodeLists:
         ]
         for code, (shape, number, kind) in enumerate(forms, start=1):
             wrong_9 = kind == "CMND_9" and not self.listed("id9", number)
-            wrong_12 = kind == "CCCD_12" and (not self.listed("id12", number) or number[3:4] > "1" and number[4:6] > "25")
+            wrong_12 = kind == "CCCD_12" and (
+                not self.listed("id12", number) or number[3:4] > "1" and number[4:6] > "25"
+            )
             if fits(shape, typed) and not wrong_9 and not wrong_12:
                 return code, number.upper(), kind
         return 8, None, "unknown"
@@ -223,7 +225,9 @@ class CodeLists:
     def names_below(self, *parents):
         if not parents:
             return [(words(spelling), province) for spelling, province in self.spellings.items()]
-        return [(words(name), name) for name in {row[len(parents)] for row in self.places if row[: len(parents)] == parents}]
+        return [
+            (words(name), name) for name in {row[len(parents)] for row in self.places if row[: len(parents)] == parents}
+        ]
 
     def split(self, address):
         """Province, district and ward."""

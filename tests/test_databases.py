@@ -30,7 +30,8 @@ ROWS = [
 def database(request, tmp_path):
     if request.param == "sqlite":
         return SqliteDatabase(f"{tmp_path}/calls 100%.sqlite", connections=3, batch_size=2)
-    return JdbcDatabase(f"jdbc:derby:{tmp_path}/calls;create=true", connections=3, batch_size=2)
+    properties = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    return JdbcDatabase(f"jdbc:derby:{tmp_path}/calls;create=true", properties, connections=3, batch_size=2)
 
 
 def export(spark, database, rows, *mode):

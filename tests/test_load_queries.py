@@ -23,8 +23,12 @@ def test_union_feeds(spark, data_dir):
 
 
 def test_subscriber_mix(spark, data_dir):
-    groups = grouped(accepted_rows(data_dir, *SUBSCRIBER_FEEDS), lambda row: (row["carrier"], row["sub_type"], row["pay_type"]))
-    expected = [(*key, len(rows), numbers(rows), sum(bool(row["idcard"]) for row in rows)) for key, rows in groups.items()]
+    groups = grouped(
+        accepted_rows(data_dir, *SUBSCRIBER_FEEDS), lambda row: (row["carrier"], row["sub_type"], row["pay_type"])
+    )
+    expected = [
+        (*key, len(rows), numbers(rows), sum(bool(row["idcard"]) for row in rows)) for key, rows in groups.items()
+    ]
     assert_rows(loading.subscriber_mix(spark, data_dir), expected)
 
 
@@ -43,8 +47,14 @@ def test_custom_feed(spark, data_dir):
 
 
 def test_run_configured_feeds(spark, data_dir):
-    old = [record(**row._asdict(), target="telco_info", month=row.import_month) for row in read_rows(data_dir, "subscriber_history")]
-    old += [record(**row._asdict(), target="telco_bill", month=row.issue_month) for row in read_rows(data_dir, "bill_history")]
+    old = [
+        record(**row._asdict(), target="telco_info", month=row.import_month)
+        for row in read_rows(data_dir, "subscriber_history")
+    ]
+    old += [
+        record(**row._asdict(), target="telco_bill", month=row.issue_month)
+        for row in read_rows(data_dir, "bill_history")
+    ]
     new = accepted_rows(data_dir, *SUBSCRIBER_FEEDS, *BILL_FEEDS)
     expected = [
         (*key, sum(not row["feed"] for row in rows), sum(bool(row["feed"]) for row in rows), numbers(rows))
@@ -82,7 +92,9 @@ def test_merge_bill_corrections(spark, data_dir):
         return grouped(rows, lambda row: (row["carrier"], row["issue_month"], row["phone_number"]))
 
     def figures(rows):
-        totals = [row["bill_total"] for row in rows if row["bill_total"] is not None and math.isfinite(row["bill_total"])]
+        totals = [
+            row["bill_total"] for row in rows if row["bill_total"] is not None and math.isfinite(row["bill_total"])
+        ]
         return len(rows), sum(totals) if totals else None
 
     arrival = {file.file_id: (file.landed_at, file.path) for file in read_rows(data_dir, "feed_files")}

@@ -62,9 +62,10 @@ def test_a_load_that_died_before_a_write_is_finished(spark, warehouse, lookups,
         writes = 0
 
         def append(self, spec, rows):
-            self.writes += spec.name == unwritten
-            if self.writes == 2:
-                raise ConnectionError
+            if spec.name == unwritten:
+                self.writes += 1
+                if self.writes == 2:
+                    raise ConnectionError
             super().append(spec, rows)
 
     for month in (1, 2, 3):

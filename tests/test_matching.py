@@ -105,7 +105,9 @@ def test_near_duplicate_people(spark, data_dir):
         people = grouped(members, lambda row: rules.usable_name_key(row.fullname))
         for pair in combinations(sorted(people.keys() - {None}), 2):
             if (distance := rules.edit_distance(*pair)) <= 2:
-                expected.append((*block, *pair, distance, *(len({row.phone_number for row in people[key]}) for key in pair)))
+                expected.append(
+                    (*block, *pair, distance, *(len({row.phone_number for row in people[key]}) for key in pair))
+                )
     assert_rows(matching.near_duplicate_people(spark, data_dir), expected)
 
 
@@ -132,7 +134,9 @@ def test_id_consistency(spark, data_dir):
             wrong_province = None not in (province, row.province) and province != row.province
             checks.append((row.carrier, province, bool(row.dob) and row.dob.year != year, wrong_province))
     groups = grouped(checks, lambda check: check[:2])
-    expected = [(*key, len(rows), sum(row[2] for row in rows), sum(row[3] for row in rows)) for key, rows in groups.items()]
+    expected = [
+        (*key, len(rows), sum(row[2] for row in rows), sum(row[3] for row in rows)) for key, rows in groups.items()
+    ]
     assert_rows(matching.id_consistency(spark, data_dir), expected)
 
 

@@ -45,7 +45,9 @@ def test_pay_type_labels_and_probabilities(spark, data_dir):
 
 def test_pay_type_is_learned_without_the_test_labels(spark, sample_dir, tmp_path):
     scored = learning.learn_pay_type(spark, sample_dir, f"{tmp_path}/saved")
-    area = roc_area(scored.where("split = 'test'").selectExpr("pay_type = 'postpaid'", "postpaid_probability").collect())
+    area = roc_area(
+        scored.where("split = 'test'").selectExpr("pay_type = 'postpaid'", "postpaid_probability").collect()
+    )
     assert area >= 0.75
     assert saved_report(spark, tmp_path / "saved")["test_auc"] == pytest.approx(area, abs=0.001)
 
@@ -98,7 +100,9 @@ def test_ownership_on_held_out_records_and_from_the_saved_model(spark, lookups,
 def test_every_address_gets_a_province_from_the_training_rows(spark, data_dir):
     history = [row for row in read_rows(data_dir, "subscriber_history") if row.address is not None]
     training = [
-        row for row in history if row.province is not None and is_month(row.import_month) and row.import_month <= "202106"
+        row for row in history if row.province is not None and is_month(
+            row.import_month
+        ) and row.import_month <= "202106"
     ]
     found, seen = learning.learn_province(spark, data_dir).collect(), {row.address for row in training}
     assert sorted(row[:2] for row in found) == sorted({(row.address, row.address in seen) for row in history})
@@ -123,7 +127,9 @@ def test_usage_means(spark, data_dir):
         (number, *map(mean, zip(*((bill.ll_call, bill.ll_sms, bill.bill_total) for bill in bills))))
         for number, bills in grouped(read_rows(data_dir, "bill_history"), lambda bill: bill.phone_number).items()
     ]
-    assert_rows(learning.learn_usage_segments(spark, data_dir).where("segment between 1 and 4").drop("segment"), expected)
+    assert_rows(
+        learning.learn_usage_segments(spark, data_dir).where("segment between 1 and 4").drop("segment"), expected
+    )
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])

@@ -29,9 +29,13 @@ def test_damaged_addresses_are_restored(spark, sample_dir):
             "run together": f"P.{ward.replace(' ', '')} Q.{district.replace(' ', '')} {province}",
             "no province": f"{ward}, {district}",
             "no district": f"{ward}, {province}",
+            "province first": f"{province}, {district}, {ward}",
         }
-        planted += [(kind, f"12 Main Road, {text}", f"{ward}, {district}, {province}") for kind, text in damaged.items()]
-    rows, gazetteer = local_table(spark, planted, "kind string, address string, truth string"), read_gazetteer(spark, sample_dir)
+        planted += [
+            (kind, f"12 Main Road, {text}", f"{ward}, {district}, {province}") for kind, text in damaged.items()
+        ]
+    rows = local_table(spark, planted, "kind string, address string, truth string")
+    gazetteer = read_gazetteer(spark, sample_dir)
     repaired = repair(rows, gazetteer, place_popularity(rows, gazetteer)).collect()
     for kind, found in grouped(repaired, lambda row: row.kind).items():
         assert sum(row.standard_address == row.truth for row in found) >= 85, kind
@@ -57,6 +61,7 @@ def test_sightings_are_merged_only_on_enough_evidence(spark, sample_dir):
         ("p1", "id1", "Trần An", born, place.province),
         ("p2", "id1", "Tran Anh", None, None),
         ("p3", None, "TRAN AN", born, home.upper()),
+        ("p3", None, "tranan", None, None),
     ]
     others = [
         ("p4", "id2", "Trần An", born, None),
@@ -69,7 +74,7 @@ def test_sightings_are_merged_only_on_enough_evidence(spark, sample_dir):
     schema = "phone_number string, idcard string, fullname string, dob date, address string"
     seen = local_table(spark, one_person + others, schema).selectExpr("*", "1L registrations", "0L collected_records")
     masters = master_records(identify_people(seen, read_gazetteer(spark, sample_dir))).drop("person_key")
-    assert_rows(masters.where("registrations > 1"), [("Trần An", born, "id1", home, 3, 4, 0)])
+    assert_rows(masters.where("registrations > 1"), [("Trần An", born, "id1", home, 3, 5, 0)])
     assert masters.count() == 1 + len(others)
 
 

@@ -36,7 +36,11 @@ def test_decrypt_columns(spark, data_dir):
 
 def test_rotate_token_key(spark, data_dir):
     expected = [
-        (*(token(reveal(old), NEXT_SAMPLE_KEY) for old in (row.phone_number, row.idcard)), row.carrier, row.import_month)
+        (
+            *(token(reveal(old), NEXT_SAMPLE_KEY) for old in (row.phone_number, row.idcard)),
+            row.carrier,
+            row.import_month,
+        )
         for row in read_rows(data_dir, "subscriber_history")
         if not unreadable(row.phone_number, row.idcard)
     ]
@@ -46,7 +50,9 @@ def test_rotate_token_key(spark, data_dir):
 def test_rotation_sets_unreadable_rows_aside_unchanged(spark, odd_dir, warehouse, cipher):
     history = read_table(spark, odd_dir, "subscriber_history")
     rotate_key(warehouse, SUBSCRIBERS, history, ["phone_number", "idcard"], cipher, Cipher(spark, NEXT_SAMPLE_KEY))
-    damaged = [tuple(row) for row in read_rows(odd_dir, "subscriber_history") if unreadable(row.phone_number, row.idcard)]
+    damaged = [
+        tuple(row) for row in read_rows(odd_dir, "subscriber_history") if unreadable(row.phone_number, row.idcard)
+    ]
     assert damaged
     assert_rows(warehouse.read("telco_info_unreadable").select(*SUBSCRIBERS.columns), damaged)
     assert warehouse.read("telco_info").columns == SUBSCRIBERS.columns

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from feedworks.frames import local_table, summary_side
 from feedworks.operators.components import connected_components
 from feedworks.operators.joins import join_groups, lookup_join, salted_join
+from feedworks.operators.profiling import conflicting_rows
 from feedworks.operators.ranges import RowRanges
 from feedworks.operators.ranking import page, with_row_number
 from feedworks.operators.similar_names import similar_key_pairs
@@ -48,8 +49,17 @@ def test_salted_and_lookup_joins_equal_a_plain_join(spark, skewed, how):
     assert_rows(lookup_join(skewed, lookup, ["key"], how), expected)
 
 
-def test_a_lookup_beyond_its_bound_is_salted_and_not_broadcast(spark, skewed, as_if_large):
-    joined = lookup_join(skewed, spark.range(1000).selectExpr("id as key"), ["key"], max_rows=999)
+def test_a_lookup_is_salted_once_its_bytes_exceed_the_bound(spark, skewed):
+    def plan(text_length):
+        lookup = spark.range(100).selectExpr("id as key", f"repeat('x', {text_length}) as text")
+        return final_plan(lookup_join(skewed, lookup, ["key"], max_bytes=10_000))
+
+    assert "_salt" not in plan(10)
+    assert "_salt" in plan(100)
+
+
+def test_a_lookup_that_is_not_broadcast_spreads_the_hot_key(spark, skewed, as_if_large):
+    joined = lookup_join(skewed, spark.range(1000).selectExpr("id as key"), ["key"])
     assert "Broadcast" not in final_plan(joined)
     assert tasks_with_hot_key(joined) >= 4
 
@@ -71,6 +81,16 @@ def test_sliced_row_numbers_equal_a_window_and_split_the_hot_group(skewed, as_if
     assert tasks_with_hot_key(numbered.where("place > 0")) >= 4
 
 
+def test_conflicts_under_a_hot_key_are_numbered_like_any_others(skewed):
+    rows = skewed.selectExpr("key", "nullif(id % 5000, 0) as detail")
+    expected = []
+    for key, found in grouped(set(rows_of(rows)), lambda row: row[0]).items():
+        details = sorted((detail for _, detail in found), key=lambda detail: (detail is None, detail))
+        if key is not None and len(details) > 1:
+            expected += [(key, number, detail, len(details)) for number, detail in enumerate(details, start=1)]
+    assert_rows(conflicting_rows(rows, "key"), expected)
+
+
 @pytest.mark.parametrize(("offset", "limit"), [(0, 0), (5, 10), (ROWS - 3, -1), (ROWS - 3, 10**6), (10**6, 5)])
 def test_pages(skewed, offset, limit):
     keys = sorted((row.key for row in skewed.collect()), key=lambda key: (key is None, key))
@@ -80,7 +100,9 @@ def test_pages(skewed, offset, limit):
 
 def test_overlapping_ranges_select_each_row_once(spark):
     chance = random.Random(3)
-    spans = [(chance.choice("ab"), start, start + chance.randrange(-5, 90)) for start in chance.choices(range(4000), k=90)]
+    spans = [
+        (chance.choice("ab"), start, start + chance.randrange(-5, 90)) for start in chance.choices(range(4000), k=90)
+    ]
     spans += [("a", 3900, 10**17), ("c", 0, 10)]
     lines = [(name, row_no) for name in "abd" for row_no in [*range(4200), 10**15]]
     ranges = RowRanges(local_table(spark, spans, "name string, row_from long, row_to long"), "name")
@@ -88,7 +110,7 @@ def test_overlapping_ranges_select_each_row_once(spark):
     assert_rows(ranges.select(local_table(spark, lines, "name string, row_no long")), expected)
 
 
-@pytest.mark.parametrize("bounds", [{}, {"max_remainder": 0, "max_broadcast": 20}])
+@pytest.mark.parametrize("bounds", [{}, {"max_remainder": 0, "max_broadcast_bytes": 800}])
 def test_components_of_chains_stars_and_pairs(spark, bounds):
     nodes = random.Random(5).sample(range(10**6), 500)
     chain, star, pairs = nodes[:200], nodes[200:480], nodes[480:]

@@ -76,7 +76,9 @@ def test_an_earlier_typo_beats_a_later_exact_province(spark):
 
 
 def test_sizes_round_half_to_even(spark):
-    cases = {0: "0 bytes", 1024: "1024 bytes", 1152: "1.12 KB", 1408: "1.38 KB", 2**20: "1024.00 KB", 5 * 2**40: "5120.00 GB"}
+    cases = {
+        0: "0 bytes", 1024: "1024 bytes", 1152: "1.12 KB", 1408: "1.38 KB", 2**20: "1024.00 KB", 5 * 2**40: "5120.00 GB"
+    }
     sizes = local_table(spark, [(size,) for size in cases], "size bigint")
     assert dict(rows_of(sizes.select("size", numbers.readable_size(F.col("size"))))) == cases
 
@@ -110,7 +112,9 @@ def test_lenient_keys(spark, data_dir, keep_invalid):
             str(significant).zfill(9 if significant < 10**9 else 12) if 10**6 <= significant < 10**12 else None,
             f"{int(insurance):010d}" if rules.fits(r"\d+", insurance) else None,
         ]
-        expected.append((row.record_id, *(result or (given if keep_invalid else None) for result, given in zip(results, typed))))
+        expected.append(
+            (row.record_id, *(result or (given if keep_invalid else None) for result, given in zip(results, typed)))
+        )
     assert_rows(standardization.standardize_keys_lenient(spark, data_dir, keep_invalid), expected)
 
 
