@@ -19,14 +19,14 @@ from feedworks.sources.lookups import Lookups
 
 def standard_labels(rows: DataFrame) -> DataFrame:
     """Give the scrubbed ``nationality``, ``sim_type``, ``package_type`` and ``source`` one spelling each."""
-    return rows.withColumns(
-        {
-            "nationality": title_case(plain_label("nationality")),
-            "sim_type": F.lower(plain_label("sim_type")),
-            "package_type": F.upper(plain_label("package_type")),
-            "source": codes.source_channel("source"),
-        }
-    )
+    plain = F.transform(F.array("nationality", "sim_type", "package_type"), plain_label)
+    labels = {
+        "nationality": title_case(F.get("_plain", 0)),
+        "sim_type": F.lower(F.get("_plain", 1)),
+        "package_type": F.upper(F.get("_plain", 2)),
+        "source": codes.source_channel("source"),
+    }
+    return rows.withColumn("_plain", plain).withColumns(labels).drop("_plain")
 
 
 def _each(rule: Callable[[str], Column], *columns: str) -> dict[str, Column]:

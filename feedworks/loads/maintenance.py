@@ -12,7 +12,7 @@ from feedworks.frames import summary_side
 from feedworks.functions.tokens import Cipher
 from feedworks.loads.checking import ORIGIN
 from feedworks.loads.targets import quarter, quarters_of, stored_layout
-from feedworks.operators.joins import salted_join
+from feedworks.operators.joins import lookup_join
 from feedworks.operators.registrations import PRECEDENCE
 from feedworks.schemas import BILLS, SUBSCRIBERS, TableSpec
 from feedworks.sinks.warehouse import Warehouse
@@ -61,12 +61,16 @@ def merge_corrections(warehouse: Warehouse, delivered: DataFrame, files: DataFra
         .unionByName(delivered.selectExpr(*target.columns, *ORIGIN, "true as is_new"))
         .join(arrivals, "file_id", "left")
     )
-    winners = (
+    # Most keys come from a single source. Only the contested ones need a winner, so the lookup is often small.
+    winners = checkpoint(
         contenders.groupBy(*BILL_KEY)
-        .agg(F.expr("max(struct(landed_at, path)).path as winner"), F.bool_or("is_new").alias("is_delivered"))
-        .where("is_delivered")
+        .agg(
+            F.expr("max(struct(landed_at, path)).path as winner"),
+            F.expr("bool_or(is_new) and (bool_or(path is null) or min(file_id) != max(file_id)) as is_contested"),
+        )
+        .where("is_contested")
     )
-    merged = salted_join(contenders, winners, BILL_KEY, "left").where("winner is null or winner = path")
+    merged = lookup_join(contenders, winners, BILL_KEY, "left").where("winner is null or winner = path")
     warehouse.replace(layout, merged.withColumn("quarter", quarter(target)), quarters)
 
 

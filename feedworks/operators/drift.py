@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedworks.frames import local_table, stack, summary_side
+from feedworks.functions.numbers import finite
 from feedworks.operators.joins import join_groups
 from feedworks.operators.quantiles import estimated_quantiles, exact_quantiles, measure_values
 
@@ -130,7 +131,9 @@ def drift_since_first_period(
     """Per ``keys``, measure and calendar ``period``, the PSI over the quantiles of the first period with values."""
     group = [*keys, "measure"]
     values = measure_values(rows, measures, [*keys, period])
-    first_periods = summary_side(values.groupBy(*group).agg(F.min(period).alias(period)))
+    per_period = rows.groupBy(*keys, period).agg(*(F.max(finite(name)).alias(name) for name in measures))
+    filled_periods = measure_values(per_period, measures, [*keys, period])
+    first_periods = summary_side(filled_periods.groupBy(*group).agg(F.min(period).alias(period)))
     early = rows.where(F.col(period) <= first_periods.agg(F.max(period)).first()[0])
     baseline = join_groups(measure_values(early, measures, [*keys, period]), first_periods, [*group, period])
     edges = quantile_edges(baseline, group, bins)

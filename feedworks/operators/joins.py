@@ -50,9 +50,10 @@ def salted_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a salted join cannot keep unmatched lookup rows: {how!r}")
-    salts = F.when(hot_keys(rows, keys), _SALTS_PER_PARTITION * shuffle_partitions(rows)).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *(salt_by or rows.columns)), salts))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    is_hot, salts = hot_keys(rows, keys), _SALTS_PER_PARTITION * shuffle_partitions(rows)
+    salt = F.pmod(F.hash(F.spark_partition_id(), *(salt_by or rows.columns)), F.lit(salts))
+    salted = rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
     # The copies are dealt out even if Spark chooses to broadcast the rows, or one task would get all their matches.
     return salted.join(copies.repartition(*keys, "_salt"), [*keys, "_salt"], how).drop("_salt")
 

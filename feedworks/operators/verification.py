@@ -37,13 +37,13 @@ def with_name_agreement(
 
     All three are null if a name is missing or a number.
     """
-    longer = "greatest(length(_first), length(_second))"
+    longer = "greatest(length(_keys[0]), length(_keys[1]))"
     return (
-        pairs.withColumns({"_first": comparable_name_key(first), "_second": comparable_name_key(second)})
-        .withColumn("distance", F.levenshtein("_first", "_second"))
+        pairs.withColumn("_keys", F.transform(F.array(first, second), comparable_name_key))
+        .withColumn("distance", F.expr("levenshtein(_keys[0], _keys[1])"))
         .withColumn("similarity", F.expr(f"1 - distance / {longer}"))
         .withColumn("is_match", F.expr(f"{characters_per_typo} * distance <= {longer}"))
-        .drop("_first", "_second")
+        .drop("_keys")
     )
 
 

@@ -1,7 +1,6 @@
 """Comparison of results as bags of rows."""
 
 import math
-import re
 from collections.abc import Mapping
 
 from tests.support.tables import run_sql
@@ -27,10 +26,9 @@ def assert_matches_sql(result, data_dir, statement):
 
 
 def final_plan(result):
-    """The physical plan as it was executed, without the initial plans that adaptive execution also prints."""
+    """The physical plan as it was executed, without the initial plan that adaptive execution also prints."""
     result.collect()
-    printed = result._jdf.queryExecution().executedPlan().toString()
-    return re.sub(r"(?m)^([ :]*)\+- == Initial Plan ==\n(?:\1   .*\n)*", "", printed)
+    return result._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
 
 
 def _assert_same(actual, expected):

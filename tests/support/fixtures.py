@@ -1,27 +1,27 @@
 """The Spark session and the data folders that tests share."""
 
+import inspect
+
 import pytest
 
 from feedworks.functions.tokens import Cipher
 from feedworks.plans.defaults import SAMPLE_KEY
-from feedworks.session import build_session
+from feedworks.session import build_session, side_by_side
 from feedworks.sinks.warehouse import Warehouse
 from feedworks.sources.lookups import Lookups
 from tests.support.odd_rows import write_empty_folder, write_odd_folder
 from tests.support.tables import sample_folder
 
-# Tests run thousands of tiny jobs, none of them long enough to repay the optimizing compiler.
-QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.default.parallelism": "3",
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": f"{QUICK_JVM} -Dderby.stream.error.file={scratch / 'derby.log'}",
+        "spark.driver.extraJavaOptions": f"-XX:+UseParallelGC -Dderby.stream.error.file={scratch / 'derby.log'}",
     }
     # A failed task gets a second attempt, as on a cluster.
     session = build_session("feedworks tests", "local[*, 2]", settings)
@@ -44,10 +44,27 @@ def empty_dir(tmp_path_factory):
     return write_empty_folder(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(params=["sample", "odd", "empty"])
-def data_dir(request):
-    """Runs a test on ordinary rows, on awkward ones and on none."""
-    return request.getfixturevalue(f"{request.param}_dir")
+@pytest.fixture
+def data_dir(sample_dir, odd_dir, empty_dir):
+    """A test with this argument is called three times: on ordinary rows, on awkward ones and on none."""
+    return {"sample": sample_dir, "odd": odd_dir, "empty": empty_dir}
+
+
+def pytest_pyfunc_call(pyfuncitem):
+    """Makes those three calls side by side, since each leaves most cores idle."""
+    arguments = {name: pyfuncitem.funcargs[name] for name in inspect.signature(pyfuncitem.obj).parameters}
+    if "data_dir" not in arguments:
+        return None
+
+    def call(kind, folder):
+        try:
+            pyfuncitem.obj(**{**arguments, "data_dir": folder})
+        except Exception as failure:
+            failure.add_note(f"on the {kind} tables")
+            raise
+
+    side_by_side(arguments["spark"], call, arguments["data_dir"])
+    return True
 
 
 @pytest.fixture(scope="session")

@@ -9,7 +9,7 @@ from feedworks.frames import summary_side
 from feedworks.loads.carriers import FILE_FEEDS
 from feedworks.loads.checking import Checker, accepted
 from feedworks.loads.layouts import with_layout
-from feedworks.plans import history, logs, matching, protection, standardization, statistics, storage
+from feedworks.plans import history, loading, logs, matching, protection, standardization, statistics, storage
 from feedworks.plans.index import ready_made_queries
 from feedworks.sources.deliveries import StoredLines
 from tests.support.compare import final_plan
@@ -40,6 +40,14 @@ def test_number_of_shuffles(spark, sample_dir, query, shuffles):
     assert final_plan(query(spark, sample_dir)).count("Exchange") == shuffles
 
 
+@pytest.mark.parametrize("query", [loading.subscriber_mix, matching.verify_identity, standardization.standardize_ids])
+def test_generated_methods_are_small_enough_for_the_jvm_to_compile(spark, sample_dir, query, capsys):
+    result = query(spark, sample_dir)
+    result.collect()
+    result.explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
 def test_only_the_needed_columns_are_read(spark, sample_dir):
     assert columns_read(final_plan(standardization.standardize_phones(spark, sample_dir))) == [["record_id", "phone"]]
     assert columns_read(final_plan(matching.resolve_province(spark, sample_dir))) == [["record_id", "address"]]
