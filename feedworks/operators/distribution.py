@@ -9,7 +9,7 @@ from itertools import product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedworks.frames import local_table, spread, stack, summary_side
+from feedworks.frames import local_table, stack, summary_side
 from feedworks.operators.joins import join_groups
 from feedworks.operators.quantiles import STANDARD_PERCENTS, exact_quantiles, fences, measure_values
 from feedworks.workspace import scratch_table
@@ -17,6 +17,10 @@ from feedworks.workspace import scratch_table
 # Farther than this many bandwidths from its centre, a normal density is zero in floating point.
 _KERNEL_REACH = 39
 
+# With cells this narrow and this many terms, the kernel's series is exact to the last digit throughout its reach.
+_CELLS_PER_BANDWIDTH = 64
+_SERIES_TERMS = 12
+
 
 @dataclass(frozen=True)
 class Distribution:
@@ -44,11 +48,22 @@ class Distribution:
 
     def summary(self) -> DataFrame:
         """Per group: the count, the standard quantiles, extremes, mean and the smallest most frequent value."""
-        figures = self.table.groupBy(*self.keys).agg(
-            F.min("value").alias("min_value"),
-            F.max("value").alias("max_value"),
-            F.expr("sum(value * weight) / sum(weight)").alias("mean_value"),
-            F.expr("min(struct(-weight, value)).value").alias("mode_value"),
+        # The mode is the least of the values with the greatest weight, so values are first grouped by weight.
+        figures = (
+            self.table.groupBy(*self.keys, "weight")
+            .agg(
+                F.min("value").alias("least"),
+                F.max("value").alias("most"),
+                F.expr("sum(value * weight)").alias("amount"),
+                F.sum("weight").alias("occurrences"),
+            )
+            .groupBy(*self.keys)
+            .agg(
+                F.min("least").alias("min_value"),
+                F.max("most").alias("max_value"),
+                F.expr("sum(amount) / sum(occurrences)").alias("mean_value"),
+                F.max_by("least", "weight").alias("mode_value"),
+            )
         )
         levels = [percent / 100 for percent in STANDARD_PERCENTS]
         quantiles = exact_quantiles(self.table, self.keys, levels).selectExpr(
@@ -98,7 +113,8 @@ class Distribution:
     def density(self, points: int = 200) -> DataFrame:
         """Per group, a Gaussian kernel density with Scott's bandwidth at evenly spaced ``x``.
 
-        Each distinct value is spread over the grid points that its kernel reaches. Constant groups give no rows.
+        It is the fast Gauss transform of Yang, Duraiswami, Gumerov and Davis (ICCV 2003). The values of a narrow cell
+        are summed into a few moments, and only the cells visit the grid points in reach. Constant groups give no rows.
         """
         centres = self.table.groupBy(*self.keys).agg(F.expr("sum(value * weight) / sum(weight)").alias("mean"))
         deviation = "sqrt(try_divide(sum(weight * pow(value - mean, 2)), sum(weight) - 1))"
@@ -117,14 +133,24 @@ class Distribution:
         x = f"if(step = {last}, high, low + (high - low) * step / {last})"
 
         def reach(sign: str) -> str:
-            return f"(value {sign} {_KERNEL_REACH} * bandwidth - low) / (high - low) * {last}"
+            return f"(cell {sign} {_KERNEL_REACH}) * bandwidth / (high - low) * {last}"
 
+        # ``cell``, a value's ``offset`` from it and a grid point's ``gap`` to it are all measured in bandwidths.
+        terms = range(_SERIES_TERMS)
+        moments = (f"sum(weight * exp(-offset * offset / 2){' * offset' * k}) / factorial({k})" for k in terms)
+        series = " + ".join(f"moments[{k}] * pow(gap, {k})" for k in terms)
         reached = f"sequence(int(greatest({reach('-')}, 0)), int(least({reach('+')} + 1, {last})))"
         kernels = (
-            join_groups(spread(self.table, "value"), grid, self.keys)
-            .selectExpr("*", f"explode({reached}) as step")
-            .selectExpr("*", f"({x} - value) / bandwidth as z")
-            .selectExpr(*self.keys, "step", "weight * exp(-z * z / 2) / (total * bandwidth * sqrt(2 * pi())) as mass")
+            join_groups(self.table, grid, self.keys)
+            .withColumn("scaled", F.expr("(value - low) / bandwidth"))
+            .withColumn("cell", F.rint(F.col("scaled") * _CELLS_PER_BANDWIDTH) / _CELLS_PER_BANDWIDTH)
+            .withColumn("offset", F.expr("scaled - cell"))
+            .groupBy(*grid.columns, "cell")
+            .agg(F.array(*map(F.expr, moments)).alias("moments"))
+            .withColumn("step", F.explode(F.expr(reached)))
+            .withColumn("gap", F.expr(f"({x} - low) / bandwidth - cell"))
+            .withColumn("mass", F.expr(f"exp(-gap * gap / 2) * ({series}) / (total * bandwidth * sqrt(2 * pi()))"))
+            .select(*self.keys, "step", "mass")
         )
         every_point = grid.selectExpr("*", f"explode(sequence(0, {last})) as step")
         return (

@@ -73,6 +73,16 @@ def test_a_constant_column_has_one_bin_and_no_density(spark):
     assert_rows(constant.density(), [])
 
 
+def test_the_density_is_exact_even_far_out_between_two_clusters(spark):
+    values = np.append(np.random.default_rng(1).normal(0, 1, 5000), [60.0, 60.0])
+    rows = local_table(spark, [(value,) for value in values], "size double")
+    found = sorted(Distribution.of_columns(rows, ["size"]).density().collect())
+    bandwidth = values.std(ddof=1) * len(values) ** -0.2
+    gaps = (np.linspace(values.min(), values.max(), 200)[:, None] - values) / bandwidth
+    expected = np.exp(-(gaps**2) / 2).mean(axis=1) / (bandwidth * math.sqrt(2 * math.pi))
+    assert [row.density for row in found] == pytest.approx(expected, rel=1e-9, abs=1e-300)
+
+
 def test_trim_outliers_until_stable(spark, data_dir):
     expected = []
     for carrier, rows in grouped(read_rows(data_dir, "bill_history"), lambda row: row.carrier).items():
