@@ -75,8 +75,8 @@ def _query(options: argparse.Namespace) -> None:
 
 
 def _list(_options: argparse.Namespace) -> None:
-    for name, query in ready_made_queries().items():
-        print(f"{name:30}{inspect.getdoc(query).splitlines()[0]}")
+    purposes = {name: inspect.getdoc(query).splitlines()[0] for name, query in ready_made_queries().items()}
+    print("\n".join(f"{name:30}{purpose}" for name, purpose in purposes.items()))
 
 
 def _setting(text: str) -> tuple[str, str]:

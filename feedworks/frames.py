@@ -49,11 +49,6 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """Shuffle by ``keys`` ahead of costly row work. Adaptive execution, which sees only bytes, will not merge these."""
-    return rows.repartition(shuffle_partitions(rows), *keys)
-
-
 def fill_cores(scan: DataFrame, *keys: str) -> DataFrame:
     """Deal a small scan out to all cores, by ``keys`` or by position, ahead of costly row work.
 
@@ -65,6 +60,15 @@ def fill_cores(scan: DataFrame, *keys: str) -> DataFrame:
     return scan.repartition(cores, *(keys or [F.monotonically_increasing_id()]))
 
 
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """Merge the splits of a huge table, without a shuffle, ahead of a sketch aggregate.
+
+    A group's sketches, one from every task, all meet in a single reducer. A million small splits would overwhelm it.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.coalesce(_SPLITS_PER_CORE * max(cores, shuffle_partitions(rows)))
+
+
 def filter_afterwards(rows: DataFrame, condition: Column) -> DataFrame:
     """Keep the rows that meet a condition on costly columns.
 

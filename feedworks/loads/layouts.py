@@ -14,7 +14,7 @@ from feedworks.loads.feed import Feed
 from feedworks.sources.delimited import header_names, header_verdict
 
 # How an opened file is identified if the listing does not say.
-_DERIVED = {"file_id": "xxhash64(path, member_no)", "file_name": "member", "configured_month": "string(null)"}
+_DERIVED = {"file_id": "xxhash64(feed, path, member_no)", "file_name": "member", "configured_month": "string(null)"}
 
 
 def identified(files: DataFrame) -> DataFrame:

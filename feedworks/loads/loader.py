@@ -89,9 +89,9 @@ class Loader:
     @_tuned
     def load_table(self, feed_name: str, source_name: str, rows: DataFrame, row_id: str) -> None:
         """Load a catalog or database table unless the ledger has ``source_name``. ``row_id`` numbers its rows."""
-        if not self.journal.ledger().where(F.col("filedir") == source_name).isEmpty():
-            return
         layout = table_layout(rows, row_id, source_name, self._checkers[feed_name].feed)
+        if unrecorded(layout, self.journal.ledger()).isEmpty():
+            return
         source = {feed_name: fill_cores(rows, row_id)}
         checked = self._checked(source, lambda checker, table: checker.check_table(table, row_id, layout))
         self._store([layout.first()], checked)

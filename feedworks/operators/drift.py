@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedworks.frames import local_table, stack, summary_side
+from feedworks.frames import for_sketching, local_table, stack, summary_side
 from feedworks.functions.numbers import finite
 from feedworks.operators.joins import join_groups
 from feedworks.operators.quantiles import estimated_quantiles, exact_quantiles, measure_values
@@ -37,7 +37,8 @@ def quantile_edges(values: DataFrame, keys: Sequence[str], bins: int = BINS) ->
 def estimated_quantile_edges(values: DataFrame, keys: Sequence[str], bins: int = BINS) -> DataFrame:
     """Like :func:`quantile_edges` without sorting anything: inner edges are estimates, the outer two exact."""
     inner = estimated_quantiles([n / bins for n in range(1, bins)])
-    return values.groupBy(*keys).agg(F.concat(F.array(F.min("value")), inner, F.array(F.max("value"))).alias("edges"))
+    edges = F.concat(F.array(F.min("value")), inner, F.array(F.max("value")))
+    return for_sketching(values).groupBy(*keys).agg(edges.alias("edges"))
 
 
 BUCKET_TYPES = {"bins": equal_width_edges, "quantiles": quantile_edges, "estimated_quantiles": estimated_quantile_edges}

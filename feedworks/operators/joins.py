@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedworks.frames import shuffle_partitions
+from feedworks.frames import for_sketching, shuffle_partitions
 from feedworks.functions.numbers import is_among
 
 MAX_LOOKUP_BYTES = 32 * 1024**2
@@ -34,7 +34,8 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], partitions: int | None = None
     """
     key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
     min_share = max(HOT_KEY_SHARE, 0.25 / (partitions or shuffle_partitions(rows)))
-    sketch = rows.agg(F.count("*").alias("total"), frequent_items(F.expr(key_hash), min_share).alias("items"))
+    hashes = for_sketching(rows.selectExpr(f"{key_hash} as key_hash"))
+    sketch = hashes.agg(F.count("*").alias("total"), frequent_items("key_hash", min_share).alias("items"))
     hot = sketch.select("total", F.inline("items")).where(f"count >= greatest(total * {min_share}, 2)")
     return is_among(key_hash, [row.item for row in hot.collect()])
 
@@ -50,6 +51,8 @@ def salted_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a salted join cannot keep unmatched lookup rows: {how!r}")
+    if rows.select(*keys).dtypes != lookup.select(*keys).dtypes:
+        raise ValueError("both sides of a salted join need the same key types, or their hashes differ")
     is_hot, salts = hot_keys(rows, keys), _SALTS_PER_PARTITION * shuffle_partitions(rows)
     salt = F.pmod(F.hash(F.spark_partition_id(), *(salt_by or rows.columns)), F.lit(salts))
     salted = rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedworks.frames import local_table
+from feedworks.frames import for_sketching, local_table
 from feedworks.functions.dates import quarter_of
 from feedworks.operators.joins import frequent_items, hot_keys
 from feedworks.operators.ranking import ascending, with_row_number
@@ -47,7 +47,7 @@ def estimate_profile(rows: DataFrame) -> DataFrame:
         return F.struct(F.count(name).alias("filled"), estimate.alias("estimate")).alias(name)
 
     return (
-        _present(rows, rows.columns)
+        _present(for_sketching(rows), rows.columns)
         .agg(F.count("*").alias("total_row"), *map(figures, rows.columns))
         .unpivot("total_row", rows.columns, "column_name", "figures")
         .selectExpr(
@@ -96,7 +96,7 @@ def fill_rates(rows: DataFrame, source: str, period: str) -> DataFrame:
 def frequent_values(rows: DataFrame, columns: Sequence[str], min_share: float) -> DataFrame:
     """Per column, the values estimated to hold at least ``min_share`` of its non-null cells, from one scan."""
     return (
-        _cells(rows, columns)
+        _cells(for_sketching(rows), columns)
         .where("value is not null")
         .groupBy("column_name")
         .agg(F.count("*").alias("column_total"), frequent_items("value", min_share).alias("items"))
@@ -113,7 +113,7 @@ def distinct_sketch(column: str) -> Column:
 
 def monthly_sketches(rows: DataFrame, keys: Sequence[str], month: str, counted: str) -> DataFrame:
     """Per ``keys`` and ``month``, ``row_count`` and a ``sketch`` of the distinct values of ``counted``."""
-    grouped = rows.groupBy(*keys, F.col(month).alias("month"))
+    grouped = for_sketching(rows).groupBy(*keys, F.col(month).alias("month"))
     return grouped.agg(F.count("*").alias("row_count"), distinct_sketch(counted).alias("sketch"))
 
 

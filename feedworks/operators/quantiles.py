@@ -15,7 +15,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedworks.frames import summary_side
+from feedworks.frames import for_sketching, summary_side
 from feedworks.operators.joins import join_groups
 from feedworks.operators.ranking import with_running_total
 
@@ -100,7 +100,7 @@ def estimate_measures(rows: DataFrame, measures: Sequence[str], keys: Sequence[s
     estimates = estimated_quantiles([percent / 100 for percent in STANDARD_PERCENTS])
     by_percent = F.map_from_arrays(F.lit(list(STANDARD_PERCENTS)), "estimates")
     return (
-        measure_values(rows, measures, keys)
+        measure_values(for_sketching(rows), measures, keys)
         .groupBy(*keys, "measure")
         .agg(F.count("*").alias("value_count"), estimates.alias("estimates"))
         .select("*", F.explode(by_percent).alias("percent", "estimate"))

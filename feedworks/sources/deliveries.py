@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from feedworks.frames import fill_cores, local_table, spread, stack, summary_side
+from feedworks.frames import fill_cores, local_table, stack, summary_side
 from feedworks.functions.numbers import is_among
 from feedworks.functions.text import captured
 from feedworks.sources.archives import DAMAGE, member_names, open_member
@@ -184,7 +184,7 @@ def _plain_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 def _packed_lines(spark: SparkSession, members: Sequence[tuple[str, str, int]]) -> DataFrame:
     """Only one task can decompress a member, so its lines are dealt out in blocks before any work is done on them."""
     lines = local_table(spark, members, "location string, format string, member_no int").mapInArrow(_unpack, _LINE)
-    return spread(lines, "location", F.expr(f"row_no div {_LINES_PER_BLOCK}"))
+    return lines.repartition("location", F.expr(f"row_no div {_LINES_PER_BLOCK}"))
 
 
 def _members(location: str, file_format: str) -> list[dict]:

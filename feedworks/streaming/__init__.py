@@ -1,14 +1,5 @@
 """Structured Streaming jobs.
 
-Each job turns a streaming table into a ``DataStreamWriter``. Start it with a checkpoint folder and any trigger, or
-hand it to :func:`drain`. No job uses a watermark, because a row counts however late it arrives.
+Each job turns a streaming table into a ``DataStreamWriter``, which :mod:`feedworks.streaming.running` starts. No job
+uses a watermark, because a row counts however late it arrives.
 """
-
-from __future__ import annotations
-
-from pyspark.sql.streaming import DataStreamWriter
-
-
-def drain(job: DataStreamWriter, checkpoint_folder: str) -> None:
-    """Resume from the checkpoint, process everything that has arrived, and stop."""
-    job.option("checkpointLocation", checkpoint_folder).trigger(availableNow=True).start().awaitTermination()

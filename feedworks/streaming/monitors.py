@@ -16,6 +16,8 @@ from feedworks.schemas import TableSpec
 from feedworks.sinks.warehouse import Warehouse
 from feedworks.sources.run_log import log_entries
 
+STATE_PARTITIONS = 4
+
 ERROR_RATES = TableSpec.declare(
     "error_rates",
     {"hour_start": "timestamp", "entries": "bigint", "errors": "bigint", "criticals": "bigint", "error_rate": "double"},

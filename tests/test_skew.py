@@ -49,6 +49,11 @@ def test_salted_and_lookup_joins_equal_a_plain_join(spark, skewed, how):
     assert_rows(lookup_join(skewed, lookup, ["key"], how), expected)
 
 
+def test_a_salted_join_refuses_keys_that_would_hash_differently(spark, skewed):
+    with pytest.raises(ValueError, match="same key types"):
+        salted_join(skewed, spark.range(3).selectExpr("int(id) as key"), ["key"])
+
+
 def test_a_lookup_is_salted_once_its_bytes_exceed_the_bound(spark, skewed):
     def plan(text_length):
         lookup = spark.range(100).selectExpr("id as key", f"repeat('x', {text_length}) as text")

@@ -9,10 +9,10 @@ from feedworks.loads.loader import Loader
 from feedworks.operators.drift import population_stability
 from feedworks.schemas import SUBSCRIBERS
 from feedworks.sources.tables import TABLE_SCHEMAS
-from feedworks.streaming import drain
 from feedworks.streaming.ingest import arrivals, ingest
 from feedworks.streaming.monitors import watch_drift, watch_error_rates
 from feedworks.streaming.registrations import list_unknown_numbers, track_registrations
+from feedworks.streaming.running import drain
 from tests.support.compare import assert_rows
 from tests.support.contacts import CONTACTS, STORED_NAMES, column, deliver
 
@@ -24,7 +24,9 @@ def stream(spark, tmp_path):
     def run(build_job, schema, *waves):
         for wave in waves:
             local_table(spark, wave, schema).coalesce(1).write.mode("append").parquet(f"{tmp_path}/inbox")
-            drain(build_job(spark.readStream.schema(schema).parquet(f"{tmp_path}/inbox")), f"{tmp_path}/checkpoint")
+            job = build_job(spark.readStream.schema(schema).parquet(f"{tmp_path}/inbox"))
+            drain(spark, job, f"{tmp_path}/checkpoint", state_partitions=2)
+        assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) == 2
 
     return run
 
@@ -33,7 +35,7 @@ def test_arriving_files_are_loaded_once_even_if_every_batch_is_repeated(spark, w
     loader, landing = Loader(warehouse, [CONTACTS], lookups, cipher), tmp_path / "landing"
     for name, progress in (("t6.csv", "first"), ("t1.csv.gz", "first"), ("t7.csv", "second")):
         deliver(landing, name)
-        drain(ingest(arrivals(spark, {CONTACTS.name: str(landing)}), loader), f"{tmp_path}/{progress}")
+        drain(spark, ingest(arrivals(spark, {CONTACTS.name: str(landing)}), loader), f"{tmp_path}/{progress}")
     assert column(warehouse, "contacts", "month") == sorted(["202201", "202206", "202207"] * len(STORED_NAMES))
 
 
