@@ -1,29 +1,23 @@
 """Connected components by randomized contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
-In each pass every node takes the name of the neighbour, itself included, with the lowest hash, and the edges are
-renamed accordingly. The graph shrinks by a constant factor whatever its shape, so long chains need only a
-logarithmic number of passes and the total work is linear.
+In each pass every node takes the name of the neighbour, itself included, that comes first in a random order, and the
+edges are renamed accordingly. The graph shrinks by a constant factor whatever its shape, so long chains need only a
+logarithmic number of passes and the total work is linear. Passes go on until no edge is left.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedworks.operators.joins import MAX_LOOKUP_BYTES, lookup_join
-from feedworks.workspace import checkpoint
+from feedworks.workspace import scratch_table
 
-# Once contraction has left no more edges than this, one task finishes faster than a dozen further passes.
-MAX_REMAINDER_EDGES = 200_000
+# A star collapses within two passes in one order, but only halves with each new order.
+_PASSES_PER_ORDER = 2
 
 
-def connected_components(
-    edges: DataFrame, max_remainder: int = MAX_REMAINDER_EDGES, max_broadcast_bytes: int = MAX_LOOKUP_BYTES
-) -> DataFrame:
+def connected_components(edges: DataFrame, max_broadcast_bytes: int = MAX_LOOKUP_BYTES) -> DataFrame:
     """Label the nodes of the undirected edges ``a, b`` with ``node, component``.
 
     The label is one of the component's nodes. Nodes that only have an edge to themselves are left out.
@@ -33,20 +27,15 @@ def connected_components(
         joined = lookup_join(rows, renaming.toDF(column, "_new"), [column], "left", max_broadcast_bytes)
         return joined.withColumn(column, F.coalesce("_new", column)).select(*rows.columns)
 
-    edges = checkpoint(_simple(edges))
+    edges = scratch_table(_simple(edges))
     renamings = []
-    while True:
-        renaming = checkpoint(_lowest_neighbours(edges, seed=len(renamings)))
+    while not renamings or not edges.isEmpty():
+        renaming = scratch_table(_first_neighbours(edges, order=len(renamings) // _PASSES_PER_ORDER))
         renamings.append(renaming)
-        edges = checkpoint(_simple(renamed(renamed(edges, "a", renaming), "b", renaming)))
-        remaining = edges.count()
-        if remaining <= max_remainder:
-            break
-    if remaining:
-        renamings.append(checkpoint(edges.coalesce(1).mapInPandas(_label_remainder, renaming.schema)))
+        edges = scratch_table(_simple(renamed(renamed(edges, "a", renaming), "b", renaming)))
     labels = renamings.pop()
     for renaming in reversed(renamings):
-        labels = checkpoint(renamed(renaming, "component", labels))
+        labels = scratch_table(renamed(renaming, "component", labels))
     return labels
 
 
@@ -54,23 +43,10 @@ def _simple(edges: DataFrame) -> DataFrame:
     return edges.where("a != b").selectExpr("least(a, b) as a", "greatest(a, b) as b").distinct()
 
 
-def _both_ways(edges: DataFrame) -> DataFrame:
-    return edges.selectExpr("stack(2, a, b, b, a) as (node, neighbour)")
-
-
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    own, other = (f"struct(xxhash64({end}, {seed}) as hash, {end} as name)" for end in ("node", "neighbour"))
-    return _both_ways(edges).groupBy("node").agg(F.expr(f"min(least({own}, {other})).name as component"))
-
-
-def _label_remainder(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Hook each edge's greater root to its smaller one and flatten the trees, until all edges lie within one."""
-    edges = pd.concat(batches)
-    codes, nodes = pd.factorize(pd.concat([edges["a"], edges["b"]]), sort=True)
-    a, b = np.split(codes, 2)
-    root = np.arange(len(nodes))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root[root] != root).any():
-            root = root[root]
-    yield pd.DataFrame({"node": nodes, "component": nodes[root]})
+def _first_neighbours(edges: DataFrame, order: int) -> DataFrame:
+    """Order 0 is that of the names themselves, since edges often come as stars around their smallest node."""
+    neighbours = edges.selectExpr("stack(2, a, b, b, a) as (node, neighbour)").groupBy("node")
+    if order == 0:
+        return neighbours.agg(F.expr("min(least(node, neighbour)) as component"))
+    own, other = (f"struct(xxhash64({end}, {order}) as hash, {end} as name)" for end in ("node", "neighbour"))
+    return neighbours.agg(F.expr(f"min(least({own}, {other})).name as component"))

@@ -115,7 +115,7 @@ def test_overlapping_ranges_select_each_row_once(spark):
     assert_rows(ranges.select(local_table(spark, lines, "name string, row_no long")), expected)
 
 
-@pytest.mark.parametrize("bounds", [{}, {"max_remainder": 0, "max_broadcast_bytes": 800}])
+@pytest.mark.parametrize("bounds", [{}, {"max_broadcast_bytes": 800}])
 def test_components_of_chains_stars_and_pairs(spark, bounds):
     nodes = random.Random(5).sample(range(10**6), 500)
     chain, star, pairs = nodes[:200], nodes[200:480], nodes[480:]
