@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedworks.frames import stack
+from feedworks.llm.arrays import list_array
 from feedworks.llm.frames import Batches, document_key, map_batches, stored, text_bytes, text_function, unused_name
 from feedworks.operators.components import connected_components
 from feedworks.operators.joins import lookup_join, salted_join
@@ -32,6 +33,7 @@ MAX_DISTANCE = 4
 MAX_BUCKET = 2048
 
 _SEED = 42
+_ENTRY = "fingerprint bigint, fixed bigint, value bigint, chain array<bigint>"
 _SHINGLES_AT_ONCE = 1 << 16
 _MAX_BROADCAST_BYTES = 2 * 1024**2
 
@@ -74,7 +76,8 @@ def links(nodes: DataFrame, max_distance: int = MAX_DISTANCE, max_bucket: int =
     bucket, found = ["fixed", "value", "chain"], []
     pending = nodes.select("fingerprint", F.lit(0).cast("bigint").alias("fixed"))
     while True:
-        entries = _enter_ring(pending, max_distance + 1)
+        entries = map_batches(pending, partial(_enter_ring, segments=max_distance + 1), _ENTRY)
+        entries = entries.withColumn("bucket", F.xxhash64(*bucket))
         crowded = stored(entries.groupBy("bucket").count().where(F.col("count") > max_bucket).select("bucket"))
         is_last = crowded.isEmpty()
         small = entries if is_last else lookup_join(entries, crowded, ["bucket"], "left_anti")
@@ -126,26 +129,21 @@ def _fingerprint(text: bytes, shingle_words: int) -> bytes:
     return np.packbits(2 * votes > shingles).tobytes()
 
 
-def _enter_ring(pending: DataFrame, segments: int) -> DataFrame:
+def _enter_ring(batches: Batches, segments: int) -> Batches:
     """Cut the bits that are not yet ``fixed`` into a ring, and give a fingerprint one row for each starting segment.
 
     That segment joins the ``fixed`` bits, whose ``value`` all members of a bucket share. ``chain`` holds the masks of
     the segments that follow it.
     """
-    bits = f"filter(free, (bit, place) -> place * {segments} div size(free) = segment)"
-    mask = f"aggregate({bits}, 0L, (mask, bit) -> mask | shiftleft(1L, bit))"
-    return (
-        pending.withColumn("free", F.expr("filter(sequence(0, 63), bit -> getbit(fixed, bit) = 0)"))
-        .withColumn("ring", F.expr(f"transform(sequence(0, {segments - 1}), segment -> {mask})"))
-        .selectExpr("fingerprint", "fixed", "ring", "posexplode(ring) as (start, first)")
-        .selectExpr(
-            "fingerprint",
-            "fixed | first as fixed",
-            "fingerprint & (fixed | first) as value",
-            f"slice(concat(ring, ring), start + 2, {segments - 1}) as chain",
-        )
-        .withColumn("bucket", F.xxhash64("fixed", "value", "chain"))
-    )
+    bits = 1 << np.arange(64)
+    for batch in batches:
+        prints, earlier = batch["fingerprint"].to_numpy(), batch["fixed"].to_numpy()
+        masks, mask_of_row = np.unique(earlier, return_inverse=True)
+        rings = [[segment.sum() for segment in np.array_split(bits[bits & mask == 0], segments)] for mask in masks]
+        for start in range(segments):
+            turned = np.roll(rings, -start, axis=1)[mask_of_row]
+            fixed, chain = earlier | turned[:, 0], list_array(turned[:, 1:].ravel(), np.full(len(prints), segments - 1))
+            yield pa.record_batch({"fingerprint": prints, "fixed": fixed, "value": prints & fixed, "chain": chain})
 
 
 def _link_buckets(batches: Batches, max_distance: int) -> Batches:
