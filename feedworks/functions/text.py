@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import re
+import sys
 import unicodedata
 from collections.abc import Iterable, Mapping
 from functools import cache
@@ -20,9 +21,36 @@ WHITE_SPACE = (
 # What exports and spreadsheets write in place of a missing value.
 PLACEHOLDERS = ("null", "nan", "none", "n/a", "#n/a", "#ref!", "<na>", "(null)", ".", ",")
 
-_LAST_ALPHABET = 0x30FF
 _WORD_BREAK = chr(0xFFFF)
 
+# Hangul syllables are numbered by their leading consonant, vowel and optional final consonant, in that order.
+_LEADS, _VOWELS, _FINALS = (
+    "".join(map(chr, range(first, first + count))) for first, count in ((0x1100, 19), (0x1161, 21), (0x11A8, 27))
+)
+_SPELL_SYLLABLE = f"""part -> if(part < '가' or part > '힣', part, concat(
+    substring('{_LEADS}', (ascii(part) - ascii('가')) div 588 + 1, 1),
+    substring('{_VOWELS}', (ascii(part) - ascii('가')) div 28 % 21 + 1, 1),
+    trim(substring(' {_FINALS}', (ascii(part) - ascii('가')) % 28 + 1, 1))
+))"""
+
+# Where all letters are Latin ones that change case one for one, ``initcap`` is right in any session. It starts words
+# only after a space, so a marked space is put before each other run of letters and taken out again. Any other text is
+# cased run by run, under a collation whose mappings no setting changes, once its final sigmas are in place.
+_NOT_PLAIN_LATIN = r"[^\x00-\x7f\xa0\xc0-\xde\xe0-įŨũƠơƯừ-̈́Ạ-ỹ]"
+_CASE_IGNORABLE = r"[\p{Mn}\p{Me}\p{Cf}\p{Lm}\p{Sk}\x27.:\xb7·՟״‘’․‧]"
+_FINAL_SIGMA = rf"(?<=\p{{LC}})Σ(?!{_CASE_IGNORABLE}*+[\p{{IsLowercase}}\p{{IsUppercase}}\p{{Lt}}])"
+_TITLE_CASE = rf"""text -> if(
+    text rlike r'{_NOT_PLAIN_LATIN}',
+    array_join(transform(
+        regexp_extract_all(regexp_replace(text, r'{_FINAL_SIGMA}', 'ς'), r'\p{{LC}}+|\P{{LC}}+', 0),
+        run -> if(run rlike r'\P{{LC}}', run, collate(
+            initcap(collate(left(run, 1), 'UNICODE')) || lower(collate(replace(substring(run, 2), 'Σ', 'σ'), 'UNICODE')),
+            'UTF8_BINARY'
+        ))
+    ), ''),
+    replace(initcap(regexp_replace(text, r'[^ \p{{LC}}](?=\p{{LC}})', '$0{_WORD_BREAK} ')), '{_WORD_BREAK} ')
+)"""
+
 
 def any_of(texts: Iterable[str]) -> str:
     """A pattern that matches one of ``texts`` literally, trying them in order."""
@@ -77,8 +105,9 @@ def bare_key(text: Column | str) -> Column:
 
 
 def fold_accents(text: Column | str) -> Column:
-    """Remove accents, composed or not, and turn đ into d."""
-    return F.regexp_replace(F.translate(text, *_base_letters()), r"\p{M}+", "")
+    """Decompose canonically, remove all accents and other marks, and turn đ into d."""
+    parts = F.regexp_extract_all(F.translate(text, *_base_letters()), F.lit(r"[^가-힣\p{M}]+|[가-힣]"), 0)
+    return F.array_join(F.call_function("transform", parts, F.expr(_SPELL_SYLLABLE)), "")
 
 
 def folded(text: Column | str) -> Column:
@@ -89,12 +118,10 @@ def folded(text: Column | str) -> Column:
 def title_case(text: Column | str) -> Column:
     """Capitalize every run of cased letters: ``p.đrin 12a`` becomes ``P.Đrin 12A``.
 
-    ``initcap`` starts words only after a space, so a marked space is put before each other run and taken
-    out again. A marker that is already in the text is marked too, which lets it survive.
+    Unicode's full mappings apply whatever the session's settings, so ``ßen`` becomes ``Ssen``.
     """
-    run_start = rf"[^ \p{{LC}}](?=\p{{LC}}|(?<={_WORD_BREAK}))"
-    marked = F.regexp_replace(text, run_start, f"$0{_WORD_BREAK} ")
-    return F.replace(F.initcap(marked), F.lit(f"{_WORD_BREAK} "))
+    # Mapping over a one-element array names the text, which is then computed once.
+    return F.array_min(F.call_function("transform", F.array(text), F.expr(_TITLE_CASE)))
 
 
 def plain_label(text: Column | str) -> Column:
@@ -119,9 +146,9 @@ def words(text: Column | str) -> Column:
 
 @cache
 def _base_letters() -> tuple[str, str]:
-    """Every composed character of the alphabetic scripts, and its base letter by canonical decomposition."""
+    """Every character that decomposes canonically into one other and perhaps marks, and that other one."""
     bases = {"đ": "d", "Đ": "D"}
-    for letter in map(chr, range(0x80, _LAST_ALPHABET + 1)):
+    for letter in filter(unicodedata.decomposition, map(chr, range(sys.maxunicode + 1))):
         parts = [part for part in unicodedata.normalize("NFD", letter) if unicodedata.category(part)[0] != "M"]
         if len(parts) == 1 and parts[0] != letter:
             bases[letter] = parts[0]

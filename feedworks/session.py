@@ -1,4 +1,4 @@
-"""The Spark session: settings that the jobs are tuned for, and jobs side by side. No result depends on either."""
+"""The Spark session: settings that the jobs are tuned for, and jobs side by side."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 RULE_SETTINGS = {
     # The JVM never compiles a method above 8,000 bytes. Spark then generates code per operator, in small methods.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # The JVM's case mappings agree with ICU's on Latin text and are several times faster.
+    # The JVM's upper and lower case are several times faster than ICU's. Title case does not depend on this.
     "spark.sql.icu.caseMappings.enabled": "false",
 }
 

@@ -1,6 +1,8 @@
 """Value rules: worked examples, and whole tables against the row-by-row versions."""
 
 import random
+import sys
+import unicodedata
 from datetime import date
 
 import pytest
@@ -131,3 +133,25 @@ def test_strict_dates_fail_on_an_unreadable_one(spark, odd_dir):
 def test_an_oversized_code_list_is_refused(spark):
     with pytest.raises(ValueError, match="at most"):
         code_list(spark.range(MAX_CODE_LIST_ROWS + 1), "id")
+
+
+def test_every_composed_character_folds_like_its_decomposition(spark):
+    composed = [chr(code) for code in range(sys.maxunicode + 1) if not unicodedata.is_normalized("NFD", chr(code))]
+    forms = [(f"x{letter}y", unicodedata.normalize("NFD", f"x{letter}y")) for letter in composed]
+    folded = local_table(spark, forms, "one string, other string").select(*map(text.fold_accents, ["one", "other"]))
+    # The JVM may not know the newest marks, so only the long-established scripts are compared with Python.
+    for (source, _), (one, other) in zip(forms, folded.collect(), strict=True):
+        assert one == other and (source[1] > "\uffff" or one == rules.unaccent(source)), source
+
+
+@pytest.mark.parametrize("icu", ["true", "false"])
+def test_title_case_uses_full_mappings_in_any_session(spark, icu):
+    session = spark.newSession()
+    session.conf.set("spark.sql.icu.caseMappings.enabled", icu)
+    expected = {"ßen": "Ssen", "ﬁn": "Fin", "ǆa": "ǅa", "ΟΔΟΣ": "Οδος", "ΟΣ Σ ΟΣ.Α": "Ος Σ Οσ.Α", "ⅷx Ⓐ": "ⅷX Ⓐ"}
+    letters = [chr(code) for code in range(0x2000) if unicodedata.category(chr(code)) in ("Lu", "Ll", "Lt")]
+    # A letter that has no other case in Python may have got one in Spark's newer version of Unicode.
+    words = [f"{letter}{letter}a-{letter}" for letter in letters if letter.swapcase() != letter]
+    expected |= {word: rules.title(word) for word in words}
+    names = local_table(session, zip(expected), "name string")
+    assert dict(names.select("name", text.title_case("name")).collect()) == expected
