@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedworks.functions.text import any_of, captured, fold_accents, folded, look_up, words
+from feedworks.operators.joins import broadcast_join, fits_broadcast, salted_join
 from feedworks.sources.lookups import code_list
 
 LEVELS = ("province", "district", "ward")
@@ -33,7 +34,7 @@ class Gazetteer:
         """Add the struct column ``name`` with ``ward, district, province``; a level without a match is null.
 
         Each row meets the short list of its parent's children through a lookup join, so nothing is exploded or
-        regrouped.
+        regrouped. The gazetteer is measured once; if it cannot be broadcast, the joins are salted.
         """
         province_phrase = F.coalesce(*(captured("_rest", pattern, 0) for pattern in self._province_patterns))
         found = (
@@ -43,8 +44,10 @@ class Gazetteer:
         )
         for depth, level in enumerate(LEVELS[1:], start=1):
             parents = [f"_{parent}" for parent in LEVELS[:depth]]
+            children = self._children(LEVELS[:depth], level).toDF(*parents, "_children")
+            join = broadcast_join if self._fits_broadcast else salted_join
             found = (
-                found.join(self._children(LEVELS[:depth], level).toDF(*parents, "_children"), parents, "left")
+                join(found, children, parents, "left")
                 .withColumn("_best", _best_child())
                 .withColumns({f"_{level}": F.col("_best.name"), "_rest": _beyond("_best.phrase")})
                 .drop("_children")
@@ -65,6 +68,10 @@ class Gazetteer:
             by_length[len(phrase.split())].append(phrase.lstrip())
         return [f" {_prefix_tree(by_length[length])}" for length in sorted(by_length, reverse=True)] or [any_of([])]
 
+    @cached_property
+    def _fits_broadcast(self) -> bool:
+        return fits_broadcast(self.places.select(*LEVELS))
+
     def _children(self, parents: Sequence[str], level: str) -> DataFrame:
         """Per parent, the set of its places at ``level``: a dozen or so."""
         child = F.struct(

@@ -68,10 +68,18 @@ def lookup_join(
 
     Up to ``max_bytes`` it is broadcast. Beyond that, or if the session has switched broadcasts off, the join is salted.
     """
-    may_broadcast = not rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    if may_broadcast and _size_in_bytes(stored) <= max_bytes:
-        return rows.join(F.broadcast(stored), list(keys), how)
-    return salted_join(rows, stored, keys, how)
+    return (broadcast_join if fits_broadcast(stored, max_bytes) else salted_join)(rows, stored, keys, how)
+
+
+def fits_broadcast(stored: DataFrame, max_bytes: int = MAX_LOOKUP_BYTES) -> bool:
+    """Whether the session allows broadcasts and a table, which is measured for this, has at most ``max_bytes``."""
+    may_broadcast = not stored.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return may_broadcast and _size_in_bytes(stored) <= max_bytes
+
+
+def broadcast_join(rows: DataFrame, small: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows`` to a table that is known to be small."""
+    return rows.join(F.broadcast(small), list(keys), how)
 
 
 def join_groups(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedworks.frames import shuffle_partitions
 from feedworks.functions.text import comparable_name_key
 from feedworks.operators.joins import lookup_join
 from feedworks.workspace import checkpoint
@@ -20,6 +21,8 @@ MAX_EDITS = 2
 
 # Deleting two characters gives quadratically many signatures, so longer keys are cut into segments instead.
 _MAX_DELETION_LENGTH = 48
+# A segment that this many times the squared key length share is crowded, and its keys get deletion signatures after all.
+_CROWDED_SHARE = 1 / 16
 
 
 def near_duplicate_subscribers(history: DataFrame) -> DataFrame:
@@ -40,7 +43,7 @@ def similar_key_pairs(rows: DataFrame, block: Sequence[str]) -> DataFrame:
     """
     rows = checkpoint(rows).where("key is not null")
     shared_blocks = checkpoint(rows.groupBy(*block).count().where("count > 1"))
-    signed = _signatures(lookup_join(rows, shared_blocks, block, "left_semi"), block)
+    signed = key_signatures(lookup_join(rows, shared_blocks, block, "left_semi"), block)
     others = [name for name in rows.columns if name not in block]
     first, second = (signed.withColumnsRenamed({name: f"{name}_{side}" for name in others}) for side in "ab")
     return (
@@ -53,26 +56,37 @@ def similar_key_pairs(rows: DataFrame, block: Sequence[str]) -> DataFrame:
     )
 
 
-def _signatures(rows: DataFrame, block: Sequence[str]) -> DataFrame:
-    def signed(variants: DataFrame, *parts: str) -> DataFrame:
-        return variants.selectExpr(*rows.columns, f"xxhash64({', '.join([*block, *parts])}) as signature")
-
-    # Short keys: what is left after deleting up to two characters. A position beyond the end deletes nothing.
-    deletions = (
-        rows.where(f"length(key) <= {_MAX_DELETION_LENGTH}")
-        .selectExpr("*", "explode(sequence(1, length(key) + 1)) as _first")
-        .selectExpr("*", "overlay(key placing '' from _first for 1) as _shorter")
+def with_deletions(rows: DataFrame, text: str) -> DataFrame:
+    """A row for each ``signature``, what is left of a text after up to two deletions. Close texts share one."""
+    # A position beyond the end deletes nothing.
+    return (
+        rows.selectExpr("*", f"explode(sequence(1, length({text}) + 1)) as _first")
+        .selectExpr("*", f"overlay({text} placing '' from _first for 1) as _shorter")
         .selectExpr("*", "explode(sequence(_first, length(_shorter) + 1)) as _second")
+        .selectExpr(*rows.columns, "overlay(_shorter placing '' from _second for 1) as signature")
     )
 
+
+def key_signatures(rows: DataFrame, block: Sequence[str]) -> DataFrame:
+    """A row for each hashed ``signature`` of a ``key``. Close keys of a block share one, and few others do."""
+
+    def signed(variants: DataFrame, *parts: str) -> DataFrame:
+        return variants.selectExpr(*rows.columns, f"xxhash64({', '.join([*block, *parts])}) as signature")
+
     # Long keys: two edits leave one third of the shorter key intact. The first third then starts both keys, the last
     # ends both, or the middle one has moved by one place at most. Each key offers these for every shorter length.
     starts = "'first', 1, 'middle', _third, 'middle', _third + 1, 'middle', _third + 2, 'last', -_third"
-    segments = (
+    segments = checkpoint(
         rows.where(f"length(key) > {_MAX_DELETION_LENGTH - MAX_EDITS}")
         .selectExpr("*", f"explode(sequence(int((length(key) - {MAX_EDITS}) / 3), int(length(key) / 3))) as _third")
         .selectExpr("*", f"stack(5, {starts}) as (_segment, _start)")
+        .transform(signed, "_segment", "substring(key, _start, _third)")
     )
-    return signed(deletions, "overlay(_shorter placing '' from _second for 1)").unionByName(
-        signed(segments, "_segment", "substring(key, _start, _third)")
-    )
+    sizes = segments.groupBy("signature").agg(F.count("*").alias("keys"), F.max(F.length("key")).alias("longest"))
+    crowded = checkpoint(sizes.where(f"keys > {_CROWDED_SHARE} * longest * longest").select("signature"))
+    varied = rows.where(f"length(key) <= {_MAX_DELETION_LENGTH}")
+    if not crowded.isEmpty():
+        in_crowds = lookup_join(segments, crowded, ["signature"], "left_semi").select(*rows.columns).distinct()
+        varied = varied.unionByName(in_crowds.repartition(shuffle_partitions(rows), *block, "key"))
+        segments = lookup_join(segments, crowded, ["signature"], "left_anti")
+    return signed(with_deletions(varied, "key"), "signature").unionByName(segments)

@@ -1,6 +1,7 @@
 """The operators that split hot keys and large groups, with their thresholds lowered so that small rows reach them."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import pytest
@@ -13,11 +14,12 @@ from feedworks.operators.joins import join_groups, lookup_join, salted_join
 from feedworks.operators.profiling import conflicting_rows
 from feedworks.operators.ranges import RowRanges
 from feedworks.operators.ranking import page, with_row_number
-from feedworks.operators.similar_names import similar_key_pairs
+from feedworks.operators.similar_names import key_signatures, similar_key_pairs
+from feedworks.plans.inputs import read_gazetteer
 from feedworks.session import using_settings
 from tests.support.compare import assert_rows, final_plan, rows_of
 from tests.support.plain_rules import edit_distance
-from tests.support.tables import grouped
+from tests.support.tables import grouped, read_rows
 
 ROWS = 24_000
 
@@ -137,3 +139,22 @@ def test_similar_keys_are_exactly_those_within_two_edits(spark):
     distances = ((first, second, edit_distance(first, second)) for first, second in combinations(sorted(keys), 2))
     pairs = similar_key_pairs(local_table(spark, [(1, key) for key in keys], "block int, key string"), ["block"])
     assert_rows(pairs.select("key_a", "key_b", "distance"), [pair for pair in distances if pair[2] <= 2])
+
+
+def test_long_keys_with_a_common_beginning_are_spread_and_lose_no_pair(spark, as_if_large):
+    chance = random.Random(12)
+    keys = ["congtytrachnhiemhuuhanmotthanhvien" + "".join(chance.choices("abcdefgh", k=16)) for _ in range(2000)]
+    close = [(key, key[:place] + "z" + key[place + 1 : -1]) for place, key in enumerate(keys[:48])]
+    rows = local_table(spark, [(1, key) for key in keys + [key for _, key in close]], "block int, key string")
+    sharers = key_signatures(rows, ["block"]).groupBy("signature").agg(F.count_distinct("key").alias("keys"))
+    assert sharers.agg(F.max("keys")).first()[0] <= 50**2 / 16
+    assert_rows(similar_key_pairs(rows, ["block"]).select("key_a", "key_b"), close)
+
+
+def test_addresses_of_one_province_are_spread_when_nothing_is_broadcast(spark, sample_dir, as_if_large):
+    place = read_rows(sample_dir, "gazetteer")[0]
+    address = F.when(F.col("id") % 2 == 0, f"{place.ward}, {place.district}, {place.province}")
+    split = read_gazetteer(spark, sample_dir).split(spark.range(0, 4000, 1, 4), address, "parts")
+    rows = split.select("parts.ward", F.spark_partition_id().alias("task")).collect()
+    assert Counter(row.ward for row in rows) == {place.ward: 2000, None: 2000}
+    assert max(Counter(row.task for row in rows).values()) < 1000
