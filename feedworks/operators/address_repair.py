@@ -1,8 +1,9 @@
-"""Addresses that the exact split leaves incomplete, resolved despite typos and missing or reversed levels.
+"""Addresses that the exact split leaves incomplete, resolved despite typos, abbreviations and missing levels.
 
-Phrases of an address are joined to place names at most one slip apart. Each such mention proposes the gazetteer
-entries that carry the name, and an entry earns more for every parent that is mentioned as well. Because the levels
-confirm each other, a misspelled ward is found through its district, and an omitted province through the other two.
+Every phrase of an address is joined to the place names that it spells, misspells or abbreviates. Each such mention
+proposes the gazetteer entries that carry the name. An entry earns the points of its own mention and of its parents'
+mentions, and pays for every parent that goes unmentioned. So a faint mention, such as two initials, counts only where
+its parents confirm it, and an omitted province is found through the other two levels.
 """
 
 from __future__ import annotations
@@ -13,18 +14,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedworks.frames import fill_cores, stack, summary_side
-from feedworks.functions.text import words
+from feedworks.functions.text import folded, words
 from feedworks.operators.addresses import LEVELS, Gazetteer, standard_address
 from feedworks.operators.joins import lookup_join, salted_join
+from feedworks.operators.similar_names import MAX_EDITS, with_deletions
 from feedworks.workspace import checkpoint
 
-_EXACT_POINTS = 10
-_SLIP_POINTS = 7
-_REVERSAL_PENALTY = 1
+_EXACT_POINTS = 9
+# A slip costs this many points divided by the name's length, since it changes a short name more than a long one.
+_SLIP_COST = 21
+# An abbreviation earns the share of this that it has of the name's letters, less one point.
+_ABBREVIATION_POINTS = 8
 
-# Shorter names are a slip away from too many others, so they must match exactly.
-_MIN_SLIP_LENGTH = 6
-_MAX_NAME_WORDS = 5
+_UNMENTIONED_PENALTY = 3
+_REVERSAL_PENALTY = 1
+# What follows a house number is mostly a street.
+_STREET_PENALTY = 5
+# A name mostly fills the room between two separators, apart from a word for its level.
+_LOOSE_END_PENALTY = 1
+_SEPARATOR_PENALTY = 3
+# The words, in full and shortened, for ward, commune, district, town, province and city.
+_LEVEL_WORDS = "phuong|xa|quan|huyen|tran|tinh|pho|p|x|q|h|tx|tt|t|tp"
+
+_MIN_POINTS = 3
 _MIN_CONFIDENCE = 0.5
 
 
@@ -39,7 +51,8 @@ def repair(rows: DataFrame, gazetteer: Gazetteer, popularity: DataFrame) -> Data
 
     ``status`` is ``exact`` if the plain split finds all three levels and ``repaired`` if this finds more than it does;
     otherwise ``partial`` or ``unresolved``. Where places fit equally well the most populous is taken, provided that
-    its share of their residents, the ``confidence``, is above a half.
+    its share of their residents, the ``confidence``, is above a half. It is 1 for an exact row and null for a row that
+    could not be repaired.
     """
     split = checkpoint(gazetteer.split(rows.select("address").distinct(), "address", "plain"))
     incomplete = fill_cores(split.where("address is not null and plain.ward is null"), "address")
@@ -56,7 +69,7 @@ def repair(rows: DataFrame, gazetteer: Gazetteer, popularity: DataFrame) -> Data
             "address",
             "if(status = 'repaired', guess, plain) as parts",
             "status",
-            "case when status = 'repaired' then confidence when status is not null then 1D end as confidence",
+            "case when status = 'repaired' then confidence when status = 'exact' then 1D end as confidence",
         )
     )
     return salted_join(rows, resolved, ["address"], "left").select(
@@ -76,16 +89,18 @@ def _best_places(addresses: DataFrame, gazetteer: Gazetteer, popularity: DataFra
     """Per address, the place with the most points as ``guess``, and its ``confidence`` among equally good ones."""
     district = F.when(F.col("level") == "ward", _parent_mention("district", ["anchor"]))
     province = F.when(F.col("level") != "province", _parent_mention("province", ["anchor", "district"]))
+    alone = f"anchor.points - {_UNMENTIONED_PENALTY} * parent_levels"
+    confirmations = (f"coalesce({level}.points + {_UNMENTIONED_PENALTY}, 0)" for level in ("district", "province"))
     candidates = (
         _mentions(addresses, gazetteer)
         .withColumn("anchor", F.explode("mentions"))
         .join(_places(gazetteer, popularity), F.expr("anchor.level = level and anchor.name = name"))
+        .where(f"{alone} >= {_MIN_POINTS} or arrays_overlap(parent_names, array(place.district, place.province))")
         .withColumn("district", district)
         .withColumn("province", province)
-        .withColumn("points", F.expr("anchor.points + coalesce(district.points, 0) + coalesce(province.points, 0)"))
         .groupBy("address", "level", "place", "residents")
-        .agg(F.max("points").alias("points"))
-        .where(f"level = 'province' or points >= {_EXACT_POINTS}")
+        .agg(F.max(F.expr(" + ".join([alone, *confirmations]))).alias("points"))
+        .where(F.col("points") >= _MIN_POINTS)
     )
     return (
         candidates.groupBy("address", "points")
@@ -100,7 +115,7 @@ def _best_places(addresses: DataFrame, gazetteer: Gazetteer, popularity: DataFra
 
 
 def _parent_mention(level: str, children: Sequence[str]) -> Column:
-    """The best of the ``mentions`` that name this level of the ``place`` behind, or else before, its ``children``."""
+    """The best of the ``parents`` that name this level of the ``place`` behind, or else before, its ``children``."""
     start = F.array_min(F.array(*(f"{child}.first" for child in children)))
     end = F.array_max(F.array(*(f"{child}.last" for child in children)))
 
@@ -111,40 +126,81 @@ def _parent_mention(level: str, children: Sequence[str]) -> Column:
         ranked = (points.alias("points"), (-last).alias("earliness"), first.alias("first"), last.alias("last"))
         return F.when(names_it & ((first > end) | (last < start)), F.struct(*ranked))
 
-    return F.array_max(F.transform("mentions", scored))
+    return F.array_max(F.transform("parents", scored))
 
 
 def _mentions(addresses: DataFrame, gazetteer: Gazetteer) -> DataFrame:
-    """Per address, the names that its phrases resemble, with each phrase's ``first`` and ``last`` word."""
+    """Per address, the names that its phrases may mean, with each phrase's ``first`` and ``last`` word.
+
+    Those that are not wards are listed again as ``parents``. Each distinct phrase is looked up once.
+    """
+    names = checkpoint(_names(gazetteer))
+    longest = names.selectExpr("coalesce(max(size(words)), 0)", "coalesce(max(length(key)), 0)").first()
+    phrases = _phrases(addresses, *(bound + MAX_EDITS for bound in longest))
+    meanings = checkpoint(_meanings(phrases.select("phrase").distinct(), names))
+    mention = "struct(level, name, first, last, points - doubt as points)"
+    return (
+        lookup_join(phrases, meanings, ["phrase"])
+        .where(f"points - doubt > -{_UNMENTIONED_PENALTY}")
+        .groupBy("address")
+        .agg(
+            F.expr(f"collect_list({mention}) filter (where points > doubt) as mentions"),
+            F.expr(f"collect_list({mention}) filter (where level != 'ward') as parents"),
+            F.expr("collect_set(name) filter (where level != 'ward') as parent_names"),
+        )
+    )
+
+
+def _names(gazetteer: Gazetteer) -> DataFrame:
+    """Every spelling of every ``level`` and ``name``, as ``words`` and written together as ``key``."""
     lower_levels = gazetteer.places.unpivot([], ["district", "ward"], "level", "name")
     provinces = gazetteer.spellings.selectExpr("'province' as level", "province as name", "spelling")
-    names = (
-        stack([lower_levels, provinces])
-        .distinct()
-        .select("level", "name", F.array_join(words(F.coalesce("spelling", "name")), "").alias("key"))
-        .withColumn("signature", F.explode(_signatures("key")))
-        .where("signature != ''")
-    )
+    spelled = stack([lower_levels, provinces]).withColumn("words", words(F.coalesce("spelling", "name")))
+    return spelled.selectExpr("level", "name", "words", "array_join(words, '') as key").where("key != ''").distinct()
+
+
+def _phrases(addresses: DataFrame, max_words: int, max_length: int) -> DataFrame:
+    """Every run of words that is short enough for a name, written together, and the ``doubt`` that its place casts."""
+    separated = "transform(gaps, gap -> gap rlike '[,;()]')"
+    doubt = f"""
+        case when first = 1 or get(separated, first - 2) or get(words, first - 2) rlike '^({_LEVEL_WORDS})$' then 0
+             when get(words, first - 2) rlike '^[0-9]' then {_STREET_PENALTY} else {_LOOSE_END_PENALTY} end
+        + if(last = size(words) or separated[last - 1], 0, {_LOOSE_END_PENALTY})
+        + if(array_contains(slice(separated, first, last - first), true), {_SEPARATOR_PENALTY}, 0)"""
+    gaps = F.regexp_extract_all(folded("address"), F.lit("[a-z0-9]+([^a-z0-9]*)"))
     return (
-        lookup_join(_phrases(addresses), checkpoint(names), ["signature"])
-        .withColumn("points", F.expr(f"if(phrase = key, {_EXACT_POINTS}, {_SLIP_POINTS})"))
-        .groupBy("address")
-        .agg(F.collect_set(F.struct("level", "name", "first", "last", "points")).alias("mentions"))
+        addresses.select("address", words("address").alias("words"), gaps.alias("gaps"))
+        .selectExpr("address", "words", f"{separated} as separated")
+        .selectExpr("*", "explode(transform(words, (word, place) -> place + 1)) as first")
+        .selectExpr("*", f"explode(sequence(first, least(first + {max_words - 1}, size(words)))) as last")
+        .selectExpr("*", "array_join(slice(words, first, last - first + 1), '') as phrase")
+        .where(F.length("phrase") <= max_length)
+        .selectExpr("address", "first", "last", "phrase", f"{doubt} as doubt")
     )
 
 
-def _phrases(addresses: DataFrame) -> DataFrame:
-    """The signatures of every run of words, written together. A run that follows the house number is a street."""
-    street = "nullif(array_position(transform(words, word -> word rlike '^[0-9]'), false), 1)"
-    last_word = f"greatest(first, least(first + {_MAX_NAME_WORDS - 1}, size(words)))"
+def _meanings(phrases: DataFrame, names: DataFrame) -> DataFrame:
+    """``phrase, level, name, points`` for the names that a phrase is within two slips of, or an abbreviation of."""
+    lost = "length(key) - length(signature)"
+    spellings = with_deletions(names, "key").where(f"{_SLIP_COST} * ({lost}) < {_EXACT_POINTS} * length(key)")
+
+    def with_initials(condition: str) -> str:
+        return f"array_join(transform(words, (word, place) -> if(place {condition} edge, left(word, 1), word)), '')"
+
+    initials = f"transform(sequence(1, size(words)), edge -> array({with_initials('<')}, {with_initials('>=')}))"
+    cuts = "transform(sequence(1, length(key)), letters -> left(key, letters))"
+    abbreviations = names.selectExpr("*", f"explode(array_union(flatten({initials}), {cuts})) as signature")
+    abbreviations = abbreviations.where("length(signature) > 1").withColumn("is_abbreviation", F.lit(True))
+
+    slips = "greatest(length(phrase), length(key)) - length(signature)"
+    points = f"""if(is_abbreviation, {_ABBREVIATION_POINTS} * length(phrase) / length(key) - 1,
+                    {_EXACT_POINTS} - {_SLIP_COST} * ({slips}) / length(key))"""
+    known = checkpoint(stack([spellings, abbreviations]).drop("words"))
     return (
-        addresses.select("address", words("address").alias("words"))
-        .selectExpr("*", f"{street} as street")
-        .selectExpr("*", "explode(sequence(1, greatest(size(words), 1))) as first")
-        .where("first is distinct from street")
-        .selectExpr("*", f"explode(sequence(first, {last_word})) as last")
-        .selectExpr("address", "first", "last", "array_join(slice(words, first, last - first + 1), '') as phrase")
-        .withColumn("signature", F.explode(_signatures("phrase")))
+        lookup_join(with_deletions(phrases, "phrase"), known, ["signature"])
+        .where(f"(is_abbreviation is null or signature = phrase) and {points} > 0")
+        .groupBy("phrase", "level", "name")
+        .agg(F.expr(f"int(rint(max({points}))) as points"))
     )
 
 
@@ -160,13 +216,7 @@ def _places(gazetteer: Gazetteer, popularity: DataFrame) -> DataFrame:
             "struct(ward, district, province) as place",
             "nvl2(ward, 'ward', nvl2(district, 'district', 'province')) as level",
             "coalesce(ward, district, province) as name",
+            "int(isnotnull(ward)) + int(isnotnull(district)) as parent_levels",
             "residents",
         )
     )
-
-
-def _signatures(text: str) -> Column:
-    """The text and, if it is long enough, what is left after any one deletion. Texts a slip apart share one."""
-    end = f"length({text}) + 1"
-    places = f"sequence(if(length({text}) < {_MIN_SLIP_LENGTH}, {end}, 1), {end})"
-    return F.expr(f"transform({places}, place -> overlay({text} placing '' from place for 1))")

@@ -24,13 +24,12 @@ from feedworks.operators.phones import with_phone
 from feedworks.sources.lookups import Prefixes
 from feedworks.workspace import checkpoint, scratch_table
 
-# How strongly agreement on a detail suggests one person. ``name_variant`` is the name give or take one typo.
-WEIGHTS = {"idcard": 5, "phone_number": 4, "name_key": 3, "name_variant": 2, "birthday": 2, "ward": 2}
-THRESHOLD = 7
-
-# An ID or number seen with more birth dates than this is one that dealers enter for anybody.
-MAX_BIRTH_DATES = 4
+# How strongly agreement on a detail suggests one person. ``name_variant`` is the name give or take one typo. An ID
+# needs more than a birthday or a ward beside it, because dealers enter their own for customers who share those.
+WEIGHTS = {"idcard": 5, "phone_number": 4, "name_key": 4, "name_variant": 3, "birthday": 2, "ward": 2}
+THRESHOLD = 8
 
+_IDENTIFIERS = ("phone_number", "idcard")
 _DETAILS = ("phone_number", "idcard", "fullname", "dob", "address")
 
 
@@ -54,16 +53,15 @@ def sightings(history: DataFrame, records: DataFrame, prefixes: Prefixes, cipher
     )
 
 
-def identify_people(seen: DataFrame, gazetteer: Gazetteer) -> DataFrame:
+def identify_people(seen: DataFrame, gazetteer: Gazetteer, fillers: Sequence[str] = ()) -> DataFrame:
     """Add ``person`` to :func:`sightings`, a number that is equal for one person, and standardize their addresses.
 
-    Filler IDs and numbers become null, and a birth date of 1 January, the usual stand-in, is no evidence.
+    ``fillers`` are the tokens of IDs and numbers that are entered for anybody. Like a birth date of 1 January, the
+    usual stand-in, they are no evidence, but they stay in the rows.
     """
-    seen = scratch_table(seen.withColumn("fingerprint", F.md5(F.to_json(F.struct(*_DETAILS)))))
+    seen = seen.withColumn("fingerprint", F.md5(F.to_json(F.struct(*_DETAILS))))
     profiles = scratch_table(
-        seen.transform(_without_fillers, "idcard", seen)
-        .transform(_without_fillers, "phone_number", seen)
-        .transform(gazetteer.split, "address", "parts")
+        gazetteer.split(seen, "address", "parts")
         .withColumns(
             {
                 "node": F.monotonically_increasing_id(),
@@ -75,22 +73,25 @@ def identify_people(seen: DataFrame, gazetteer: Gazetteer) -> DataFrame:
         )
         .drop("parts")
     )
-    people = tied_components(_exact_ties(profiles).unionByName(_typo_ties(profiles)))
+    evidence = profiles.withColumns({name: F.when(~F.col(name).isin(*fillers), F.col(name)) for name in _IDENTIFIERS})
+    people = tied_components(_exact_ties(evidence).unionByName(_typo_ties(evidence)))
     identified = profiles.join(people, "node", "left").withColumn("person", F.coalesce("component", "node"))
     return identified.select("person", "ward", *seen.columns)
 
 
-def master_records(identified: DataFrame) -> DataFrame:
+def master_records(identified: DataFrame, fillers: Sequence[str] = ()) -> DataFrame:
     """One row per person of :func:`identify_people`, with the most often seen value of each detail.
 
-    An address down to the ward beats a partial one. ``person_key`` is a hash that does not depend on partitioning.
+    An address down to the ward beats a partial one, and any other ID beats one of the ``fillers``. ``person_key`` is
+    a hash that does not depend on partitioning.
     """
+    is_preferred = F.when(F.col("detail") == "address", F.isnotnull("ward")).otherwise(~F.col("value").isin(*fillers))
     tallies = (
         identified.withColumns({"dob": F.expr("string(dob)"), "votes": F.expr("registrations + collected_records")})
         .unpivot(["person", "ward", "votes"], list(_DETAILS), "detail", "value")
         .where("value is not null")
         .groupBy("person", "detail", "value")
-        .agg(F.expr("bool_or(detail = 'address' and ward is not null) as preferred"), F.sum("votes").alias("votes"))
+        .agg(F.bool_or(is_preferred).alias("preferred"), F.sum("votes").alias("votes"))
     )
 
     def winner(detail: str) -> Column:
@@ -124,13 +125,6 @@ def sufficient_combinations() -> list[tuple[str, ...]]:
     return found
 
 
-def _without_fillers(rows: DataFrame, identifier: str, seen: DataFrame) -> DataFrame:
-    births = seen.groupBy(identifier).agg(F.count_distinct("dob").alias("births"))
-    fillers = checkpoint(births.where(F.col("births") > MAX_BIRTH_DATES))
-    flagged = lookup_join(rows, fillers, [identifier], "left")
-    return flagged.withColumn(identifier, F.when(F.isnull("births"), F.col(identifier))).drop("births")
-
-
 def _exact_ties(profiles: DataFrame) -> DataFrame:
     rules = [details for details in sufficient_combinations() if "name_variant" not in details]
     return profiles.select("node", F.explode(F.array(*map(_tie, rules))).alias("tie"))

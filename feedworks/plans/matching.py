@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from feedworks.functions.provinces import province_of
@@ -46,11 +48,13 @@ def split_address(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repair_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each collected address split despite typos and missing levels; registered addresses break ties."""
-    gazetteer = read_gazetteer(spark, data_dir)
-    popularity = address_repair.place_popularity(read_table(spark, data_dir, "subscriber_history"), gazetteer)
-    records = read_table(spark, data_dir, "person_records").select("record_id", "address")
-    return address_repair.repair(records, gazetteer, popularity)
+    """Each collected address split despite typos, abbreviations and missing levels."""
+    return _repaired(spark, data_dir, "person_records")
+
+
+def repair_typed_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same repair for the far worse addresses that dealers type at their counters."""
+    return _repaired(spark, data_dir, "typed_addresses")
 
 
 def score_address_pairs(spark: SparkSession, data_dir: str, key: str = SAMPLE_KEY) -> DataFrame:
@@ -87,11 +91,13 @@ def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return number_clusters(read_table(spark, data_dir, "subscriber_history"), [FILLER_TOKEN])
 
 
-def merge_person_records(spark: SparkSession, data_dir: str, key: str = SAMPLE_KEY) -> DataFrame:
+def merge_person_records(
+    spark: SparkSession, data_dir: str, key: str = SAMPLE_KEY, fillers: Sequence[str] = (FILLER_TOKEN,)
+) -> DataFrame:
     """One master record per person found in the registrations and the collected records."""
     history, records = read_table(spark, data_dir, "subscriber_history"), collected_records(spark, data_dir)
     seen = people.sightings(history, records, Lookups(spark, data_dir).prefixes, Cipher(spark, key))
-    return people.master_records(people.identify_people(seen, read_gazetteer(spark, data_dir)))
+    return people.master_records(people.identify_people(seen, read_gazetteer(spark, data_dir), fillers), fillers)
 
 
 def id_consistency(spark: SparkSession, data_dir: str, key: str = SAMPLE_KEY) -> DataFrame:
@@ -109,6 +115,14 @@ def enrich_batched(spark: SparkSession, data_dir: str) -> DataFrame:
     return enriched.drop("birth_year")
 
 
+def _repaired(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Where several places fit, the registered addresses decide."""
+    gazetteer = read_gazetteer(spark, data_dir)
+    popularity = address_repair.place_popularity(read_table(spark, data_dir, "subscriber_history"), gazetteer)
+    records = read_table(spark, data_dir, table).select("record_id", "address")
+    return address_repair.repair(records, gazetteer, popularity)
+
+
 def _read_years(texts: list[str]) -> list[int]:
     if not all(len(text) == 4 and text.isascii() and text.isdigit() for text in texts):
         raise ValueError("every text must be four digits")

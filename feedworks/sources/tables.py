@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
+from feedworks import filesystem
 from feedworks.schemas import BILLS, SUBSCRIBERS
 
 TABLE_SCHEMAS = {
@@ -30,9 +33,16 @@ TABLE_SCHEMAS = {
     "number_prefixes": "list_no bigint, kind string, prefix string, replacement string, province string",
     "province_names": "spelling string, province string",
     "gazetteer": "province string, district string, ward string",
+    "typed_addresses": "record_id bigint, address string",
 }
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``. The declared schema saves the job that would infer it."""
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+
+
+def read_all_tables(spark: SparkSession, folder: str, name_of: Callable[[str], str] = str) -> dict[str, DataFrame]:
+    """Every ``<name>.parquet`` in a folder, by name. ``name_of`` restores names that had to be encoded for storage."""
+    stems = (name.removesuffix(".parquet") for name in filesystem.children(spark, folder) if name.endswith(".parquet"))
+    return {name_of(stem): spark.read.parquet(filesystem.escape_glob(f"{folder}/{stem}.parquet")) for stem in stems}

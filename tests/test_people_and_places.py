@@ -1,15 +1,21 @@
 """Address repair and person merging recover planted truth. People and damaged addresses are made up for the tests."""
 
+import math
 import random
-from datetime import date
+from collections import Counter
+from datetime import date, timedelta
 
 from feedworks.frames import local_table
 from feedworks.operators.address_repair import place_popularity, repair
-from feedworks.operators.people import identify_people, master_records
+from feedworks.operators.addresses import Gazetteer
+from feedworks.operators.people import identify_people, master_records, sightings
 from feedworks.plans import matching
+from feedworks.plans.defaults import FILLER_TOKEN
 from feedworks.plans.inputs import read_gazetteer
+from feedworks.sources.tables import read_table
+from tests.support.aes import token
 from tests.support.compare import assert_rows
-from tests.support.tables import grouped, read_rows
+from tests.support.tables import grouped, read_rows, write_folder
 
 
 def with_typo(name, chance):
@@ -17,6 +23,10 @@ def with_typo(name, chance):
     return name[:place] + chance.choice(["", "q"]) + name[place + 1 :]
 
 
+def abbreviated(name):
+    return f"{name[0]}. {name.partition(' ')[2]}"
+
+
 def test_damaged_addresses_are_restored(spark, sample_dir):
     chance = random.Random(4)
     planted = []
@@ -30,7 +40,13 @@ def test_damaged_addresses_are_restored(spark, sample_dir):
             "no province": f"{ward}, {district}",
             "no district": f"{ward}, {province}",
             "province first": f"{province}, {district}, {ward}",
+            "two ward typos": f"{with_typo(with_typo(ward, chance), chance)}, {district}, {province}",
+            "abbreviated": f"{abbreviated(ward)}, {abbreviated(district)}, {province}",
+            "district initials": f"{ward}, {''.join(word[0] for word in district.split())}, {province}",
+            "cut": f"Xã {ward[:-3]}, Huyện {district[:-2]}, {province} (near the market)",
         }
+        after_number = f"12 {with_typo(ward, chance)}, {district}, {province}"
+        planted.append(("ward after the number", after_number, f"{ward}, {district}, {province}"))
         planted += [
             (kind, f"12 Main Road, {text}", f"{ward}, {district}, {province}") for kind, text in damaged.items()
         ]
@@ -42,6 +58,44 @@ def test_damaged_addresses_are_restored(spark, sample_dir):
         assert sum(row.ward is not None and row.standard_address != row.truth for row in found) <= 3, kind
 
 
+def test_a_street_is_not_taken_for_a_missing_ward(spark, sample_dir):
+    chance, places = random.Random(5), read_rows(sample_dir, "gazetteer")
+    syllables = [word for place in places for word in place.ward.split()]
+    texts = [
+        (f"{chance.randint(1, 300)} {' '.join(chance.sample(syllables, 2))}, {place.district}, {place.province}",)
+        for place in chance.sample(places, 200)
+    ]
+    rows, gazetteer = local_table(spark, texts, "address string"), read_gazetteer(spark, sample_dir)
+    assert repair(rows, gazetteer, place_popularity(rows, gazetteer)).where("ward is not null").count() <= 6
+
+
+def test_long_and_short_names_are_repaired_and_a_failure_has_no_confidence(spark):
+    wards = ["Phuoc Long", "An Ba", "Khu Kinh Te Moi Song Da"]
+    places = [("Lam Son", "Binh Khe", ward) for ward in wards]
+    gazetteer = Gazetteer(
+        local_table(spark, [("lam son", "Lam Son")], "spelling string, province string"),
+        local_table(spark, places, "province string, district string, ward string"),
+    )
+    expected = [
+        ("12 Phuoc Lung, Binh Khe, Lam Son", wards[0], "repaired", 1.0),
+        ("P. Long, B. Khe, Lam Son", wards[0], "repaired", 1.0),
+        ("An Bo, Binh Khe, Lam Son", wards[1], "repaired", 1.0),
+        ("Khu Kinh Te Moi Song Da, Lam Son", wards[2], "repaired", 1.0),
+        ("An Bo", None, "unresolved", None),
+        ("Somewhere, Binh Khe, Lam Son", None, "partial", None),
+    ]
+    rows = local_table(spark, [row[:1] for row in expected], "address string")
+    repaired = repair(rows, gazetteer, place_popularity(rows, gazetteer))
+    assert_rows(repaired.select("address", "ward", "status", "confidence"), expected)
+
+
+def test_typed_addresses_are_mostly_resolved_to_real_places(spark, sample_dir):
+    places = {(place.ward, place.district, place.province) for place in read_rows(sample_dir, "gazetteer")}
+    repaired = matching.repair_typed_addresses(spark, sample_dir).collect()
+    assert len({row.record_id for row in repaired}) == len(repaired) == len(read_rows(sample_dir, "typed_addresses"))
+    assert sum((row.ward, row.district, row.province) in places for row in repaired) >= 0.75 * len(repaired)
+
+
 def test_repair_keeps_every_record_and_every_exact_split(spark, data_dir):
     split = {row.record_id: row for row in matching.split_address(spark, data_dir).collect()}
     places = {(place.ward, place.district, place.province) for place in read_rows(data_dir, "gazetteer")}
@@ -73,11 +127,65 @@ def test_sightings_are_merged_only_on_enough_evidence(spark, sample_dir):
     ]
     schema = "phone_number string, idcard string, fullname string, dob date, address string"
     seen = local_table(spark, one_person + others, schema).selectExpr("*", "1L registrations", "0L collected_records")
-    masters = master_records(identify_people(seen, read_gazetteer(spark, sample_dir))).drop("person_key")
+    masters = master_records(identify_people(seen, read_gazetteer(spark, sample_dir), ["dealer"])).drop("person_key")
     assert_rows(masters.where("registrations > 1"), [("Trần An", born, "id1", home, 3, 5, 0)])
     assert masters.count() == 1 + len(others)
 
 
+def test_mistyped_birth_dates_and_fillers_cost_no_identifier(spark, sample_dir):
+    born = date(1980, 5, 6)
+    rows = [("p1", "id1", "Trần An", born + timedelta(days), None, 1 if days else 100) for days in range(9)]
+    rows += [("p1", "dealer", "Trần An", born, None, 500), ("filler", "dealer", "Lê Bình", born, None, 1)]
+    schema = "phone_number string, idcard string, fullname string, dob date, address string, registrations long"
+    seen, fillers = local_table(spark, rows, schema).selectExpr("*", "0L collected_records"), ["filler", "dealer"]
+    masters = master_records(identify_people(seen, read_gazetteer(spark, sample_dir), fillers), fillers)
+    found = masters.select("dob", "idcard", "numbers", "registrations")
+    assert_rows(found, [(born, "id1", 1, 608), (born, "dealer", 1, 1)])
+
+
+def generated_registrations(places, people):
+    """Pairs of a person's number and a registration, with typos, gaps, reassigned numbers and a dealer's fillers."""
+    chance = random.Random(6)
+    syllables = sorted({word for place in places for word in place.ward.split()})
+    for person in range(people):
+        name = " ".join([chance.choice(syllables[:12]), *chance.sample(syllables, 2)])
+        born = date(1950, 1, 1) + timedelta(chance.randrange(20_000))
+        home = ", ".join(reversed(chance.choice(places)))
+        numbers = [f"own {person}", f"own {person}", f"reassigned {chance.randrange(people // 2)}"]
+        for _ in range(chance.randint(1, 5)):
+            usual_and_spoiled = {
+                "phone_number": (token(chance.choice(numbers)), FILLER_TOKEN),
+                "idcard": (f"id {person}", chance.choice([None, "dealer"])),
+                "fullname": (name, with_typo(name, chance)),
+                "dob": (born, chance.choice([None, born.replace(month=1, day=1), born + timedelta(10)])),
+                "address": (home, chance.choice([None, ", ".join(reversed(chance.choice(places)))])),
+            }
+            yield person, {detail: values[chance.random() < 0.15] for detail, values in usual_and_spoiled.items()}
+
+
+def test_generated_people_are_merged_with_high_pair_precision_and_recall(spark, sample_dir, lookups, cipher, tmp_path):
+    def pairs(groups):
+        return sum(math.comb(size, 2) for size in Counter(groups).values())
+
+    planted = list(generated_registrations(read_rows(sample_dir, "gazetteer"), 3000))
+    folder = write_folder(tmp_path, subscriber_history=[row for _, row in planted], person_records=[])
+    truth = {(row["fullname"], row["dob"], row["phone_number"], row["idcard"]): person for person, row in planted}
+    tables = (read_table(spark, folder, name) for name in ("subscriber_history", "person_records"))
+    seen = sightings(*tables, lookups.prefixes, cipher)
+    # A dealer's ID that nobody has declared joins the few customers with nearly the same name.
+    for fillers, precision in (([FILLER_TOKEN, "dealer"], 0.99), ([FILLER_TOKEN], 0.98)):
+        labels = [
+            (row.person, truth[row.fullname, row.dob, row.phone_number, row.idcard])
+            for row in identify_people(seen, read_gazetteer(spark, folder), fillers).collect()
+            for _ in range(row.registrations)
+        ]
+        found, real = zip(*labels)
+        assert pairs(labels) >= precision * pairs(found)
+        assert pairs(labels) >= 0.9 * pairs(real)
+    masters = matching.merge_person_records(spark, folder).collect()
+    assert sorted(row.registrations for row in masters) == sorted(Counter(found).values())
+
+
 def test_master_records_account_for_every_row(spark, data_dir):
     masters = matching.merge_person_records(spark, data_dir).collect()
     assert len({row.person_key for row in masters}) == len(masters)
