@@ -62,8 +62,8 @@ def export_table(
     staging = f"staging_{uuid.uuid4().hex[:16]}"
     try:
         database.stage(accepted, staging)
-        staged = database.read_query(spark, f"select count(*) as staged from {staging}").first()[0]
-        has_repeats = int(staged) != accepted.count()
+        staged = database.read_query(spark, f'select count(*) as "n" from {staging}', types="n bigint").first().n
+        has_repeats = staged != accepted.count()
         database.execute(spark, [*statements, _copy_statement(spec, types, staging, has_repeats)])
     finally:
         if staging in map(str.lower, database.table_names(spark)):

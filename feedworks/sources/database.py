@@ -25,8 +25,11 @@ class Database(Protocol):
         connections. The outer parts are open-ended and take nulls, so each row is read exactly once.
         """
 
-    def read_query(self, spark: SparkSession, query: str, split_by: str | None = None) -> DataFrame:
-        """Run the caller's ``select`` in the database, divided as in :meth:`read_table`."""
+    def read_query(self, spark: SparkSession, query: str, split_by: str | None = None, types: str = "") -> DataFrame:
+        """Run the caller's ``select`` in the database, divided as in :meth:`read_table`.
+
+        ``types``, such as ``total decimal(20, 2), bills bigint``, overrides or supplies the types of some columns.
+        """
 
     def table_names(self, spark: SparkSession) -> list[str]:
         """The tables of the connection's own schema."""
@@ -56,8 +59,9 @@ class JdbcDatabase(Database):
         rows = self._read(spark, table, **self._splitting(spark, table, split_by))
         return rows.select(*columns) if columns else rows
 
-    def read_query(self, spark: SparkSession, query: str, split_by: str | None = None) -> DataFrame:
-        return self.read_table(spark, f"({query}) extracted", split_by=split_by)
+    def read_query(self, spark: SparkSession, query: str, split_by: str | None = None, types: str = "") -> DataFrame:
+        table = f"({query}) extracted"
+        return self._read(spark, table, customSchema=types, **self._splitting(spark, table, split_by))
 
     def table_names(self, spark: SparkSession) -> list[str]:
         with self._transaction(spark) as connection:

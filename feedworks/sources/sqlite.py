@@ -12,7 +12,8 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
+from pyspark.sql.types import StructType
 
 from feedworks import filesystem
 from feedworks.frames import local_table
@@ -55,17 +56,23 @@ class SqliteDatabase(Database):
     def read_table(
         self, spark: SparkSession, table: str, columns: Sequence[str] | None = None, split_by: str | None = None
     ) -> DataFrame:
-        selected = ", ".join(f'"{name}"' for name in columns) if columns else "*"
+        return self._read(spark, table, ", ".join(f'"{name}"' for name in columns) if columns else "*", split_by)
+
+    def read_query(self, spark: SparkSession, query: str, split_by: str | None = None, types: str = "") -> DataFrame:
+        return self._read(spark, f"({query})", "*", split_by, types)
+
+    def _read(self, spark: SparkSession, table: str, selected: str, split_by: str | None, types: str = "") -> DataFrame:
+        given = {column.name: column for column in to_arrow_schema(StructType.fromDDL(types))} if types else {}
         with _transaction(self.path, "ro") as connection:
-            schema = _result_schema(connection, f"select {selected} from {table}")
+            declared = _result_schema(connection, f"select {selected} from {table}")
             parts = _parts(connection, table, split_by, self.connections) if split_by else ["true"]
+        schema = pa.schema(given.get(column.name, column) for column in declared)
+        if untyped := [column.name for column in schema if pa.types.is_null(column.type)]:
+            raise ValueError(f"SQLite declares no type for {', '.join(untyped)}; name it in the types of a query")
         statements = local_table(spark, [(f"select {selected} from {table} where {p}",) for p in parts], "sql string")
         fetch = partial(_fetch, self.path, schema, self.batch_size)
         return statements.mapInArrow(fetch, from_arrow_schema(schema, prefer_timestamp_ntz=True))
 
-    def read_query(self, spark: SparkSession, query: str, split_by: str | None = None) -> DataFrame:
-        return self.read_table(spark, f"({query})", split_by=split_by)
-
     def table_names(self, spark: SparkSession) -> list[str]:
         with _transaction(self.path) as connection:
             return sorted(name for (name,) in connection.execute("select name from sqlite_master where type = 'table'"))
@@ -94,22 +101,30 @@ def _result_schema(connection: sqlite3.Connection, query: str) -> pa.Schema:
     connection.execute(f"create temporary view described as {query}")
     columns = connection.execute("select name, lower(type) from pragma_table_info('described')").fetchall()
     connection.execute("drop view described")
-    return pa.schema(
-        (name, next((found for fragment, found in _ARROW_TYPES.items() if fragment in declared), pa.string()))
-        for name, declared in columns
-    )
+    return pa.schema((name, _arrow_type(declared) if declared else pa.null()) for name, declared in columns)
+
+
+def _arrow_type(declared: str) -> pa.DataType:
+    return next((found for fragment, found in _ARROW_TYPES.items() if fragment in declared), pa.string())
 
 
 def _parts(connection: sqlite3.Connection, table: str, column: str, count: int) -> list[str]:
-    """Conditions on ``column`` of which each row meets exactly one."""
-    is_time = pa.types.is_temporal(_result_schema(connection, f"select {column} from {table}").types[0])
-    number = f"julianday({column})" if is_time else f"cast({column} as real)"
-    low, high = connection.execute(f"select min({number}), max({number}) from {table}").fetchone()
-    if low == high or count == 1:
+    """Conditions of which each row meets exactly one. They compare the bare ``column``, so that an index serves."""
+    (values,) = connection.execute(f"select count({column}) from {table}").fetchone()
+    value_at = f"select quote({column}) from {table} where {column} is not null order by {column} limit 1 offset ?"
+    places = sorted({values * part // count for part in range(count)} - {0})
+    cuts = [connection.execute(value_at, [place]).fetchone()[0] for place in places]
+    if not cuts:
         return ["true"]
-    cuts = [low + (high - low) * part / count for part in range(1, count)]
-    inner = (f"{number} >= {start} and {number} < {end}" for start, end in pairwise(cuts))
-    return [f"{number} < {cuts[0]} or {number} is null", *inner, f"{number} >= {cuts[-1]}"]
+    inner = (f"{column} >= {start} and {column} < {end}" for start, end in pairwise(cuts))
+    return [f"{column} < {cuts[0]} or {column} is null", *inner, f"{column} >= {cuts[-1]}"]
+
+
+def _column(values: Sequence, data_type: pa.DataType) -> pa.Array:
+    # A numeric column mixes whole numbers, of any size, with fractions.
+    if pa.types.is_floating(data_type) or pa.types.is_decimal(data_type):
+        values = [None if value is None else str(value) for value in values]
+    return pa.array(values).cast(data_type)
 
 
 def _fetch(path: str, schema: pa.Schema, size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,7 +132,7 @@ def _fetch(path: str, schema: pa.Schema, size: int, batches: Iterator[pa.RecordB
         with _transaction(path, "ro") as connection:
             cursor = connection.execute(statement)
             while rows := cursor.fetchmany(size):
-                yield pa.record_batch([pa.array(values) for values in zip(*rows)], names=schema.names).cast(schema)
+                yield pa.record_batch(list(map(_column, zip(*rows), schema.types)), schema=schema)
 
 
 def _insert(path: str, table: str, size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,6 +1,7 @@
 """Extracts and exports, against a SQLite file and, through JDBC, an embedded Derby. Neither needs a server."""
 
 from datetime import date
+from decimal import Decimal
 from math import inf, nan
 
 import pytest
@@ -81,3 +82,10 @@ def test_a_replacement_that_fails_leaves_the_old_rows(spark, database, monkeypat
         export(spark, database, ROWS[:1], "replace")
     assert_rows(database.read_table(spark, "calls"), ROWS)
     assert len(database.table_names(spark)) == 1
+
+
+def test_computed_columns_take_the_types_that_the_caller_names(spark, database):
+    export(spark, database, ROWS)
+    query = 'select count(*) as "calls", max("seconds") as "longest", max("seconds") as "roughly" from calls'
+    found = database.read_query(spark, query, types="calls bigint, longest decimal(20, 0), roughly double")
+    assert_rows(found, [(5, Decimal(2**53 + 1), 2.0**53)])
