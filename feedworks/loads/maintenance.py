@@ -20,6 +20,11 @@ from feedworks.workspace import checkpoint
 
 BILL_KEY = ("carrier", "issue_month", "phone_number")
 
+# Deltas are folded into the base once they have this many rows per row of it, so that all rewrites together cost a
+# fixed multiple of the merged rows. Before that, they are folded into each other when their files become too many.
+MAX_DELTA_SHARE = 0.5
+MAX_DELTA_FILES_PER_BUCKET = 32
+
 
 def current_table(buckets: int, figures: Mapping[str, str] | None = None) -> TableSpec:
     """The table with one registration per number, optionally followed by more ``figures``."""
@@ -31,16 +36,49 @@ def current_table(buckets: int, figures: Mapping[str, str] | None = None) -> Tab
 def merge_greatest(warehouse: Warehouse, table: TableSpec, updates: DataFrame) -> None:
     """Upsert ``updates``, one row per bucket key, keeping for each key the greater row in column order.
 
-    The result depends neither on the order of merges nor on repeats. The stored table is joined bucket by bucket,
-    so only the updates are shuffled.
+    The updates are only appended, to ``<table>_deltas``. The table's own name is a view with one row per key, which
+    resolves them against ``<table>_base`` bucket by bucket. The result depends neither on the order of merges nor on
+    repeats, so a merge may fail at any step and be run again.
+    """
+    base, deltas = create_merged(warehouse, table)
+    warehouse.append(deltas, updates.repartition(table.buckets, *table.bucket_columns))
+    pending = warehouse.read(deltas.name)
+    if pending.count() > MAX_DELTA_SHARE * warehouse.read(base.name).count():
+        compact_merges(warehouse, table)
+    elif len(pending.inputFiles()) > MAX_DELTA_FILES_PER_BUCKET * table.buckets:
+        warehouse.replace(deltas, warehouse.spark.sql(_greatest_rows(warehouse, deltas)))
+
+
+def compact_merges(warehouse: Warehouse, table: TableSpec) -> None:
+    """Fold the deltas of :func:`merge_greatest` into the base. The view shows the same rows throughout."""
+    base, deltas = create_merged(warehouse, table)
+    warehouse.replace(base, warehouse.read(table.name))
+    warehouse.replace(deltas, warehouse.read(deltas.name).limit(0))
+
+
+def create_merged(warehouse: Warehouse, table: TableSpec) -> list[TableSpec]:
+    """Create what is absent of a table that :func:`merge_greatest` keeps, and give its base and its deltas."""
+    parts = [replace(table, name=f"{table.name}_{part}") for part in ("base", "deltas")]
+    for part in parts:
+        warehouse.create(part)
+    warehouse.create_view(table.name, _greatest_rows(warehouse, *parts))
+    return parts
+
+
+def _greatest_rows(warehouse: Warehouse, *parts: TableSpec) -> str:
+    """A query for each key's greatest row in tables of one layout.
+
+    They are joined, because Spark 4.1 groups a union of bucketed scans without bringing their buckets together.
     """
-    key = table.bucket_by
-    row = F.struct(*(name for name in table.columns if name != key))
-    warehouse.create(table)
-    stored = warehouse.read(table.name).select(key, row.alias("stored"))
-    incoming = updates.select(key, row.alias("incoming")).repartition(table.buckets, key)
-    merged = stored.join(incoming, key, "full").select(key, F.greatest("stored", "incoming").alias("greatest"))
-    warehouse.replace(table, merged.select(key, "greatest.*"))
+    key = ", ".join(parts[0].bucket_columns)
+    row = f"struct({', '.join(name for name in parts[0].columns if name not in parts[0].bucket_columns)})"
+    first, *others = (
+        f"(select {key}, max({row}) as {part.name} from {warehouse.qualified(part.name)} group by {key})"
+        for part in parts
+    )
+    joined = first + "".join(f" full join {other} using ({key})" for other in others)
+    best = f"greatest(null, {', '.join(part.name for part in parts)})"
+    return f"select {key}, best.* from (select {key}, {best} as best from {joined})"
 
 
 def merge_corrections(warehouse: Warehouse, delivered: DataFrame, files: DataFrame, target: TableSpec = BILLS) -> None:

@@ -12,6 +12,7 @@ from feedworks.functions.numbers import finite
 from feedworks.loads.maintenance import write_compacted
 from feedworks.loads.targets import quarter
 from feedworks.operators.ranking import ALL_ROWS, page
+from feedworks.operators.reconciliation import SUBSCRIPTION, reconcile
 from feedworks.schemas import BILLS, SUBSCRIBERS, TableSpec
 from feedworks.sinks.database import export_table
 from feedworks.sinks.keyed import buckets_for, per_key, write_keyed
@@ -44,19 +45,26 @@ def warehouse_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 def sink_keyed_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store both tables by phone number, and from them total each number's registrations and bills."""
     warehouse, tables = Warehouse.scratch(spark, "keyed"), _history(spark, data_dir)
-    write_keyed(warehouse, tables, "phone_number", buckets_for(tables[BILLS].count()))
+    write_keyed(warehouse, tables, ["phone_number"], buckets_for(tables[BILLS].count()))
     registered = F.count("*").alias("registrations"), F.max("import_month").alias("last_import_month")
     billed = F.count("*").alias("bills"), F.sum(finite("bill_total")).alias("bill_total")
 
     def totals(hot: bool) -> DataFrame:
-        subscribers = per_key(warehouse.read(SUBSCRIBERS.name), "phone_number", hot, *registered)
-        bills = per_key(warehouse.read(BILLS.name), "phone_number", hot, *billed)
+        subscribers = per_key(warehouse.read(SUBSCRIBERS.name), ["phone_number"], hot, *registered)
+        bills = per_key(warehouse.read(BILLS.name), ["phone_number"], hot, *billed)
         return subscribers.join(bills, "phone_number", "full")
 
     numbers = totals(hot=False).unionByName(totals(hot=True)).fillna({"registrations": 0, "bills": 0})
     return numbers.select("phone_number", "registrations", "bills", "last_import_month", "bill_total")
 
 
+def reconcile_billed_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store both tables by carrier and number, and find the bills that have no registration or contradict it."""
+    warehouse, tables = Warehouse.scratch(spark, "keyed"), _history(spark, data_dir)
+    write_keyed(warehouse, tables, SUBSCRIPTION, buckets_for(tables[BILLS].count()))
+    return reconcile(warehouse.read(SUBSCRIBERS.name), warehouse.read(BILLS.name))
+
+
 def compact_bills(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the billing table by quarter without rows that were loaded twice, and compare before and after."""
     warehouse, bills = Warehouse.scratch(spark, "compacted"), read_table(spark, data_dir, "bill_history")

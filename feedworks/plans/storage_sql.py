@@ -21,6 +21,29 @@ from (select phone_number, count(*) as registrations, max(import_month) as last_
 full join (select phone_number, count(*) as bills, {_FINITE_TOTAL} from bill_history group by 1) using (phone_number)
 """
 
+RECONCILE_BILLED_NUMBERS = f"""
+with registered as (
+    select carrier, phone_number, count(*) as registrations, list(dob) filter (dob is not null) as dobs,
+           list(province) filter (province is not null) as provinces
+    from subscriber_history group by all
+), pairs as (
+    select coalesce(r.carrier, b.carrier) as carrier, coalesce(r.phone_number, b.phone_number) as phone_number,
+           coalesce(max(registrations), 0) as registrations, count(b.phone_number) as bills, {_FINITE_TOTAL},
+           if(count(dobs) > 0, count(*) filter (not list_contains(dobs, dob)), null) as dob_conflicts,
+           if(count(provinces) > 0, count(*) filter (not list_contains(provinces, province)), null)
+               as province_conflicts
+    from registered r
+    full join bill_history b on r.carrier is not distinct from b.carrier and r.phone_number = b.phone_number
+    group by 1, 2
+)
+select carrier, phone_number,
+       case when bills = 0 then 'unbilled' when registrations > 0 then 'matched'
+            when phone_number in (select phone_number from registered) then 'other_carrier' else 'unregistered'
+       end as status,
+       * exclude (carrier, phone_number)
+from pairs
+"""
+
 COMPACT_BILLS = f"""
 select {BILL_QUARTER} as quarter, sum(copies)::bigint as rows_before, count(*) as rows_after,
        count(distinct phone_number) as numbers, {_FINITE_TOTAL}

@@ -67,14 +67,14 @@ class TableSpec:
     """A named list of fields and how the table is laid out.
 
     ``month_column`` names the ``yyyyMM`` column that dates a row. ``partition_by`` splits the stored table
-    into folders, and ``bucket_by`` hashes and sorts it into ``buckets`` groups of files.
+    into folders, and ``bucket_by``, one column or several, hashes and sorts it into ``buckets`` groups of files.
     """
 
     name: str
     fields: tuple[Field, ...]
     month_column: str | None = None
     partition_by: str | None = None
-    bucket_by: str | None = None
+    bucket_by: str | tuple[str, ...] = ()
     buckets: int = 64
 
     @classmethod
@@ -88,6 +88,11 @@ class TableSpec:
         """Column names in order."""
         return [field.name for field in self.fields]
 
+    @property
+    def bucket_columns(self) -> list[str]:
+        """The columns of ``bucket_by``."""
+        return [self.bucket_by] if isinstance(self.bucket_by, str) else list(self.bucket_by)
+
     @property
     def ddl(self) -> str:
         """The Spark schema as DDL text."""

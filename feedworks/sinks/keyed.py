@@ -1,4 +1,4 @@
-"""Tables laid out by a key, which is what an index on that key becomes in Spark.
+"""Tables laid out by a key of one or more columns, which is what an index on that key becomes in Spark.
 
 Rows are bucketed and sorted by the key, so a lookup reads one bucket and tables written together are grouped and
 joined without a shuffle. The few hot keys would make their buckets huge. They go to a partition of their own, which
@@ -7,7 +7,7 @@ is written and read by many tasks.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
 
@@ -27,25 +27,24 @@ def buckets_for(row_count: int) -> int:
     return next((count for count in _BUCKET_COUNTS if count * ROWS_PER_BUCKET >= row_count), _BUCKET_COUNTS[-1])
 
 
-def write_keyed(warehouse: Warehouse, tables: Mapping[TableSpec, DataFrame], key: str, buckets: int) -> None:
+def write_keyed(warehouse: Warehouse, tables: Mapping[TableSpec, DataFrame], key: Sequence[str], buckets: int) -> None:
     """Store ``tables`` with the same buckets and the same hot keys, replacing what they held."""
-    is_hot = reduce(or_, (hot_keys(rows, [key], buckets) for rows in tables.values()))
+    is_hot = reduce(or_, (hot_keys(rows, key, buckets) for rows in tables.values()))
     for spec, rows in tables.items():
-        layout = spec.extended({"hot_key": "boolean"}, partition_by="hot_key", bucket_by=key, buckets=buckets)
-        # Routing by the key alone sends each ordinary bucket to one task, and so into one file.
-        anywhere = F.hash(F.spark_partition_id(), *rows.columns).cast("string")
-        route = F.when(F.col("hot_key"), anywhere).otherwise(F.col(key))
-        routed = rows.withColumn("hot_key", is_hot).withColumn("_route", route).repartition(buckets, "_route")
-        warehouse.replace(layout, routed, partitions=["false", "true"])
+        layout = spec.extended({"hot_key": "boolean"}, partition_by="hot_key", bucket_by=tuple(key), buckets=buckets)
+        # A bucket's number is the hash of its key, so each ordinary bucket goes to one task, and so into one file.
+        route = F.when(F.col("hot_key"), F.hash(F.spark_partition_id(), *rows.columns)).otherwise(F.hash(*key))
+        routed = rows.withColumn("hot_key", is_hot).withColumn("_route", F.pmod(route, F.lit(buckets)))
+        warehouse.replace(layout, routed.repartitionById(buckets, "_route"), partitions=["false", "true"])
 
 
-def per_key(keyed: DataFrame, key: str, hot: bool, *figures: Column) -> DataFrame:
-    """Aggregate the ordinary or the hot keys of a table stored by :func:`write_keyed`.
+def per_key(keyed: DataFrame, groups: Sequence[str], hot: bool, *figures: Column) -> DataFrame:
+    """Aggregate the ordinary or the hot keys of a table stored by :func:`write_keyed`, by the key and any more columns.
 
-    Ordinary keys are finished inside their bucket. Hot keys are grouped by a copy of the key, which makes Spark
+    Ordinary keys are finished inside their bucket. Hot keys are grouped by a copy of the columns, which makes Spark
     ignore the buckets, split the files among many tasks and combine partial results.
     """
     rows = keyed.where(F.col("hot_key") == hot)
-    if not hot:
-        return rows.groupBy(key).agg(*figures)
-    return rows.groupBy(F.array(key).alias(key)).agg(*figures).withColumn(key, F.get(key, 0))
+    if hot:
+        rows = rows.withColumns({name: F.when(F.col("hot_key"), F.col(name)) for name in groups})
+    return rows.groupBy(*groups).agg(*figures)

@@ -59,6 +59,10 @@ class Warehouse:
             if filesystem.exists(self.spark, f"{version}/_SUCCESS"):
                 self._publish(spec, version)
 
+    def create_view(self, name: str, query: str) -> None:
+        """Let :meth:`read` and SQL find the rows of a query under a name, which no table may have."""
+        self.spark.sql(f"create or replace view {self.qualified(name)} as {query}")
+
     def set_limits(self, spec: TableSpec) -> None:
         """Give an existing table the length limits of ``spec``. No file is rewritten."""
         limits = {field.name: field.max_length for field in self.fields(spec.name)}
@@ -131,7 +135,8 @@ class Warehouse:
         if spec.partition_by:
             clauses.append(f"partitioned by ({spec.partition_by})")
         if spec.bucket_by:
-            clauses.append(f"clustered by ({spec.bucket_by}) sorted by ({spec.bucket_by}) into {spec.buckets} buckets")
+            key = ", ".join(spec.bucket_columns)
+            clauses.append(f"clustered by ({key}) sorted by ({key}) into {spec.buckets} buckets")
         filesystem.make_folder(self.spark, folder)
         self.spark.sql(" ".join(clauses))
 

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from feedworks.frames import filter_afterwards
-from feedworks.loads.maintenance import current_table, merge_greatest
+from feedworks.loads.maintenance import create_merged, current_table, merge_greatest
 from feedworks.operators.phones import UNKNOWN, with_phone
 from feedworks.operators.registrations import current_registrations
+from feedworks.schemas import TableSpec
+from feedworks.sinks.keyed import buckets_for
 from feedworks.sinks.warehouse import Warehouse
 from feedworks.sources.lookups import Prefixes
-from feedworks.workspace import checkpoint
 
 
 def track_registrations(subscribers: DataFrame, warehouse: Warehouse, buckets: int) -> DataStreamWriter:
@@ -22,7 +23,7 @@ def track_registrations(subscribers: DataFrame, warehouse: Warehouse, buckets: i
     repeated micro-batch changes nothing.
     """
     table = current_table(buckets, {"rows_seen": "bigint"})
-    warehouse.create(table)
+    create_merged(warehouse, table)
     changed = current_registrations(subscribers, rows_seen=F.count("*")).writeStream.outputMode("update")
     return changed.foreachBatch(lambda updates, _batch_id: merge_greatest(warehouse, table, updates))
 
@@ -31,8 +32,13 @@ def list_unknown_numbers(records: DataFrame, directory: DataFrame, prefixes: Pre
     """Append each valid number that the carrier directory lacks, once, to a Parquet list in ``folder``.
 
     Repeats are dropped before the directory is consulted, so each number is looked up only when it is first seen.
+    The directory is stored in sorted buckets, to which the new numbers are shuffled; it never moves itself.
     """
-    known = checkpoint(with_phone(directory, "msisdn", prefixes, number="msisdn").select("msisdn").distinct())
+    warehouse, buckets = Warehouse.scratch(directory.sparkSession, "directory"), buckets_for(directory.count())
+    layout = TableSpec.declare("known", {"msisdn": "string"}, bucket_by="msisdn", buckets=buckets)
+    listed = with_phone(directory, "msisdn", prefixes, number="msisdn").select("msisdn")
+    warehouse.append(layout, listed.distinct().repartition(layout.buckets, "msisdn"))
+    known = warehouse.read(layout.name).hint("merge")
     numbers = with_phone(records, "phone", prefixes, number="msisdn", line_type="sub_type")
     valid = filter_afterwards(numbers.select("msisdn", "sub_type"), F.col("sub_type") != UNKNOWN)
     unknown = valid.dropDuplicates().join(known, "msisdn", "left_anti")

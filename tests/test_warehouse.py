@@ -7,7 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedworks.frames import local_table
-from feedworks.loads.maintenance import current_table, merge_corrections, merge_greatest, write_compacted
+from feedworks.loads.maintenance import (
+    compact_merges,
+    current_table,
+    merge_corrections,
+    merge_greatest,
+    write_compacted,
+)
 from feedworks.loads.targets import append_rows
 from feedworks.operators.conformance import VERDICT, conform
 from feedworks.operators.registrations import current_registrations
@@ -64,6 +70,25 @@ def test_registrations_merge_to_the_same_table_in_any_order(spark, warehouse, od
     assert_matches_sql(warehouse.read(table.name), odd_dir, CURRENT_REGISTRATIONS)
 
 
+def test_a_small_merge_writes_only_a_delta_and_a_failed_one_nothing(spark, warehouse):
+    table = replace(NOTES, bucket_by="note", buckets=4)
+    merge_greatest(warehouse, table, spark.range(500).selectExpr("string(id) as note", "'low' as shelf"))
+    files = set(warehouse.read("notes").inputFiles())
+    update = local_table(spark, [("7", "top")], table.ddl)
+    merge_greatest(warehouse, table, update)
+    with pytest.raises(Exception, match="lost"):
+        merge_greatest(warehouse, table, update.withColumn("shelf", F.raise_error("lost").cast("string")))
+    (delta,) = set(warehouse.read("notes").inputFiles()) ^ files
+    assert_rows(spark.read.parquet(delta), [("7", "top")])
+    assert "Exchange" not in final_plan(warehouse.read("notes"))
+
+    expected = [(str(number), "top" if number == 7 else "low") for number in range(500)]
+    assert_rows(warehouse.read("notes"), expected)
+    compact_merges(warehouse, table)
+    assert_rows(warehouse.read("notes_base"), expected)
+    assert warehouse.read("notes_deltas").isEmpty()
+
+
 def test_corrections_replace_their_keys_once_and_touch_no_other_quarter(spark, warehouse):
     stored = [("B", "202101", "x", 1.0), ("B", "202104", "x", 2.0), ("B", "202104", "y", 3.0)]
     append_rows(warehouse, CHARGES, local_table(spark, stored, CHARGES.ddl))
@@ -96,8 +121,10 @@ def test_compacting_again_changes_nothing(spark, warehouse):
 
 def test_a_keyed_table_is_grouped_without_a_shuffle_and_spreads_its_hot_key(spark, warehouse):
     rows = spark.range(0, 3000, 1, 8).selectExpr("if(id % 3 = 0, 'hot', string(id)) as note", "'top' as shelf")
-    write_keyed(warehouse, {NOTES: rows}, "note", buckets=8)
+    write_keyed(warehouse, {NOTES: rows}, ["shelf", "note"], buckets=8)
     keyed = warehouse.read("notes")
-    assert "Exchange" not in final_plan(per_key(keyed, "note", False, F.count("*")))
-    assert_rows(per_key(keyed, "note", True, F.count("*")), [("hot", 1000)])
+    assert "Exchange" not in final_plan(per_key(keyed, ["shelf", "note"], False, F.count("*")))
+    assert_rows(per_key(keyed, ["shelf", "note"], True, F.count("*")), [("top", "hot", 1000)])
+    assert "Bucketed: false" in final_plan(per_key(keyed, ["shelf", "note"], True, F.count("*")))
+    assert keyed.where("not hot_key").select(F.input_file_name()).distinct().count() == 8
     assert keyed.where("hot_key").select(F.input_file_name()).distinct().count() > 2
