@@ -5,8 +5,10 @@ It is a chain of projections with no shuffle and no side effect, shared by first
 
 from __future__ import annotations
 
+import codecs
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,8 +26,16 @@ ORIGIN = ("file_id", "row_no")
 
 _CARRIED = (*ORIGIN, "feed", "path", "file_name")
 
-# What a quarantined row keeps of its source, encrypted: the line of a file, or the cells of a table row.
-_DELIVERED = {"header": "string", "configured_month": "string", "line": "string", "cells": "array<string>"}
+# What a quarantined row keeps of its source, encrypted: the line of a file, as ``raw`` bytes if it is not UTF-8, or
+# the cells of a table row; and any ``fault`` that the reader found.
+_DELIVERED = {
+    "header": "string",
+    "configured_month": "string",
+    "line": "string",
+    "raw": "binary",
+    "cells": "array<string>",
+    "fault": "string",
+}
 
 
 @dataclass(frozen=True)
@@ -42,20 +52,21 @@ class Checker:
 
     def check_lines(self, lines: DataFrame) -> DataFrame:
         """Check ``row_no, line`` rows that carry their file's :func:`with_layout` columns. Empty lines give no row."""
-        return self._check(lines.where("line != ''").selectExpr("*", "cast(null as array<string>) as cells"))
+        return self._check(lines.where("line != ''"))
 
     def check_table(self, rows: DataFrame, row_id: str, layout: DataFrame) -> DataFrame:
         """Check the rows of a table, numbered by ``row_id``, under its :func:`table_layout`."""
         cells = ", ".join(f"string(`{name}`)" for name in table_fields(rows, row_id, self.feed))
         described = {f.name: F.lit(value).cast(f.dataType) for f, value in zip(layout.schema, layout.first())}
-        numbered = rows.selectExpr(f"bigint(`{row_id}`) as row_no", "string(null) as line", f"array({cells}) as cells")
+        numbered = rows.selectExpr(f"bigint(`{row_id}`) as row_no", f"array({cells}) as cells")
         return self._check(numbered.withColumns(described))
 
     def check_again(self, rejects: DataFrame) -> DataFrame:
         """Check quarantined rows from their payload alone."""
         schema = ", ".join(f"{name} {data_type}" for name, data_type in _DELIVERED.items())
         opened = rejects.withColumn("delivered", F.from_json(self.cipher.unseal("payload"), schema))
-        return self._check(with_layout(opened.select(*_CARRIED, "delivered.*"), self.feed))
+        lines = opened.select(*_CARRIED, "delivered.*").withColumn("line", F.expr("coalesce(line, string(raw))"))
+        return self._check(with_layout(lines, self.feed))
 
     def _check(self, delivered: DataFrame) -> DataFrame:
         feed = self.feed
@@ -87,15 +98,20 @@ class Checker:
             for column in feed.fields
             if column not in feed.file_values
         ]
+        absent = [f"cast(null as {_DELIVERED[name]}) as {name}" for name in _DELIVERED if name not in delivered.columns]
+        kept = {"line": "try_validate_utf8(line) as line", "raw": "if(is_valid_utf8(line), null, binary(line)) as raw"}
+        refusals = "refusal, fault, nvl2(fields, null, 'bad_encoding'), if(size(fields) > width, 'extra_fields', null)"
+        fields = split_fields(_decoded("line", feed.encoding), F.lit(feed.separator))
         return (
-            delivered.withColumn("fields", F.coalesce("cells", split_fields("line", F.lit(feed.separator))))
+            delivered.selectExpr("*", *absent)
+            .withColumn("fields", F.coalesce("cells", fields))
             .withColumns({"_texts": F.transform("places", text_at), **revealed})
             .selectExpr(
                 *_CARRIED,
                 *feed.file_values,
                 *working,
-                "coalesce(refusal, if(size(fields) > width, 'extra_fields', null)) as _file_refusal",
-                f"struct({', '.join(_DELIVERED)}) as _delivered",
+                f"coalesce({refusals}) as _file_refusal",
+                f"struct({', '.join(kept.get(name, name) for name in _DELIVERED)}) as _delivered",
             )
         )
 
@@ -103,3 +119,22 @@ class Checker:
 def accepted(checked: DataFrame) -> DataFrame:
     """The checked rows that have no ``reason`` against them."""
     return filter_afterwards(checked, F.isnull("reason"))
+
+
+def _decoded(line: str, encoding: str) -> Column:
+    """A line's bytes as text; null if they are not valid in the encoding."""
+    if codecs.lookup(encoding).name == "utf-8":
+        return F.try_validate_utf8(line)
+
+    def decode(raw: bytes | None) -> str | None:
+        try:
+            return None if raw is None else raw.decode(encoding)
+        except UnicodeDecodeError:
+            return None
+
+    # Spark's own decode knows few encodings, none of them Vietnamese, and fails the job over one bad byte.
+    @F.arrow_udf("string")
+    def decode_all(lines: pa.Array) -> pa.Array:
+        return pa.array(map(decode, lines.to_pylist()), pa.string())
+
+    return decode_all(F.col(line).cast("binary"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
 
@@ -25,7 +26,7 @@ class Feed:
     ``clean`` receives those columns scrubbed and must keep every other column and row. The load then adds
     ``constants``, turns ``identifiers`` into tokens and conforms the rows to the target. ``file_values`` are target
     columns that come from the file and not from the row. ``unused_fields`` are expected but not loaded, and
-    ``encrypted_fields`` arrive as tokens.
+    ``encrypted_fields`` arrive as tokens. ``encoding`` is that of the files: any of Python's that extends ASCII.
     """
 
     name: str
@@ -38,9 +39,12 @@ class Feed:
     separator: str = "|"
     unused_fields: tuple[str, ...] = ()
     encrypted_fields: tuple[str, ...] = ()
+    encoding: str = "utf-8"
 
     def __post_init__(self):
         checked_name(self.name)
+        if string.printable.encode(self.encoding) != string.printable.encode():
+            raise ValueError(f"the encoding {self.encoding} does not extend ASCII")
 
     def alternatives(self, column: str) -> tuple[str, ...]:
         """The source fields of a working column."""

@@ -37,14 +37,15 @@ MODES = (RUN_NEW, FIX_LOG, RETRY_QUARANTINE)
 class Source:
     """Where a job's data comes from; exactly one of the first three is set.
 
-    ``folder`` is searched recursively for deliveries. ``unpacked`` is a folder with the Parquet tables ``feed_files``
-    and ``feed_lines``. ``table`` holds source rows numbered by ``row_id``; it lies in ``database`` if that is given,
-    else in the catalog.
+    ``folder`` is searched recursively for deliveries, whose lines bring their own row numbers if ``numbered``.
+    ``unpacked`` is a folder with the Parquet tables ``feed_files`` and ``feed_lines``. ``table`` holds source rows
+    numbered by ``row_id``; it lies in ``database`` if that is given, else in the catalog.
     """
 
     folder: str | None = None
     unpacked: str | None = None
     table: str | None = None
+    numbered: bool = False
     row_id: str = "row_id"
     database: Mapping[str, Any] | None = field(default=None, repr=False)
 
@@ -56,7 +57,7 @@ class Source:
         """The deliveries of a file source."""
         if self.unpacked:
             return StoredLines.read(spark, self.unpacked)
-        return LandedFiles(list_files(spark, self.folder).withColumn("feed", F.lit(feed.name)))
+        return LandedFiles(list_files(spark, self.folder).withColumn("feed", F.lit(feed.name)), self.numbered)
 
     def rows(self, spark: SparkSession) -> DataFrame:
         """The rows of a table source."""
@@ -110,7 +111,7 @@ def run_job(
 ) -> str:
     """Run a configured job under the token ``key`` and return the name of the run's log.
 
-    ``run_new`` loads what the ledger lacks. ``fix_log`` reloads the row ranges that the log ``log_name`` reports for
+    ``run_new`` loads the new files or rows. ``fix_log`` reloads the row ranges that the log ``log_name`` reports for
     over-long values. ``retry_quarantine`` checks all the job's rejected rows again, which is also how a table source
     is repaired.
     """
@@ -140,10 +141,13 @@ def _job(
     source: Mapping[str, Any],
     target: str | None = None,
     month: str | Mapping[str, str] | None = None,
+    encoding: str | None = None,
 ) -> Job:
     definition = pkgutil.resolve_name(feed) if ":" in feed else FEEDS[feed]
     if target:
         definition = replace(definition, target=tables[target])
+    if encoding:
+        definition = replace(definition, encoding=encoding)
     if month:
         definition = definition.dated_by(fixed_month(month) if isinstance(month, str) else month_by_file_name(month))
     return Job(definition, Source(**source))

@@ -43,8 +43,12 @@ class Journal:
         """All entries so far."""
         return self.warehouse.read(LEDGER.name)
 
-    def record(self, files: Sequence[Row], counts: Sequence[Row]) -> None:
-        """Enter judged ``files``, whose rows are stored, with their :func:`tally`. The entries appear all at once."""
+    def record(self, entries: DataFrame) -> None:
+        """Add entries of files whose rows are stored to the ledger. They appear all at once."""
+        self.warehouse.append(LEDGER, entries.coalesce(1))
+
+    def report(self, files: Sequence[Row], counts: Sequence[Row]) -> DataFrame:
+        """Log the outcome of judged ``files`` from their :func:`tally`, and give their entries for the ledger."""
         by_file = defaultdict(list)
         for count in counts:
             by_file[count.file_id].append(count)
@@ -58,8 +62,7 @@ class Journal:
             messages.append(("INFO", f"File {file.file_name} {status}: {loaded} rows stored, {rejected} rejected"))
             messages += [("ERROR", _failure(file.file_name, count)) for count in rejects]
         self.log(messages)
-        if entries:
-            self.warehouse.append(LEDGER, local_table(self.warehouse.spark, entries, LEDGER.ddl).coalesce(1))
+        return local_table(self.warehouse.spark, entries, LEDGER.ddl)
 
     def log(self, messages: Iterable[tuple[str, str]]) -> None:
         """Add ``(level, message)`` entries to the run log. They never quote a delivered value."""

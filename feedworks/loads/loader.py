@@ -7,7 +7,7 @@ skipped. And each stored row keeps its origin, so whatever an interrupted or ove
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import wraps
 from itertools import batched, chain, groupby
 from operator import attrgetter
@@ -49,8 +49,8 @@ def _tuned(operation: Callable[..., None]) -> Callable[..., None]:
 class Loader:
     """Loads and replays ``feeds`` into a warehouse, creating the tables that are absent and setting their limits.
 
-    Deliveries are taken ``paths_per_batch`` at a time, which bounds the file metadata that is collected and broadcast
-    as well as the work that a crash can cost.
+    Deliveries are taken ``paths_per_batch`` at a time, and so are the data files within them. That bounds the file
+    metadata that is collected and broadcast, as well as the work that a crash can cost.
     """
 
     def __init__(
@@ -82,19 +82,36 @@ class Loader:
         """Save the list of deliveries that the ledger lacks, then load and record them."""
         pending = unrecorded(self._own(deliveries.listing), self.journal.ledger())
         self.warehouse.replace(PENDING, pending_deliveries(pending, None))
-        for layouts in self._opened_batches(deliveries, pending):
-            checked = self._checked(layouts, lambda checker, files: checker.check_lines(deliveries.lines(files)))
-            self._store([file for files in layouts.values() for file in files.collect()], checked)
+        for batch in self._opened_batches(deliveries, pending):
+            entries = None
+            for layouts in batch:
+                checked = self._checked(layouts, lambda checker, files: checker.check_lines(deliveries.lines(files)))
+                files = [file for files in layouts.values() for file in files.collect()]
+                report = self.journal.report(files, self._store(checked))
+                entries = report if entries is None else checkpoint(entries.union(report))
+            # An archive enters the ledger only together with its last member.
+            if entries is not None:
+                self.journal.record(entries)
 
     @_tuned
     def load_table(self, feed_name: str, source_name: str, rows: DataFrame, row_id: str) -> None:
-        """Load a catalog or database table unless the ledger has ``source_name``. ``row_id`` numbers its rows."""
-        layout = table_layout(rows, row_id, source_name, self._checkers[feed_name].feed)
-        if unrecorded(layout, self.journal.ledger()).isEmpty():
-            return
-        source = {feed_name: fill_cores(rows, row_id)}
-        checked = self._checked(source, lambda checker, table: checker.check_table(table, row_id, layout))
-        self._store([layout.first()], checked)
+        """Load the rows of a catalog or database table whose ``row_id`` no earlier run has stored or rejected.
+
+        New rows may have any ``row_id`` but null. A run enters the ledger if it is the first or has found new rows.
+        """
+        feed = self._checkers[feed_name].feed
+        layout = table_layout(rows, row_id, source_name, feed)
+        source = layout.first()
+        places = (self.warehouse.read(feed.target.name), self._quarantined([feed_name]))
+        seen = stack(place.where(F.col("file_id") == source.file_id).selectExpr("row_no as _seen") for place in places)
+        number = F.coalesce(row_id, F.raise_error(f"{source_name} has a row without a {row_id}"))
+        new = fill_cores(rows, row_id).withColumn(row_id, number)
+        if not seen.isEmpty():
+            new = new.join(seen, F.col(row_id) == F.col("_seen"), "left_anti")
+        checked = self._checked({feed_name: new}, lambda checker, table: checker.check_table(table, row_id, layout))
+        counts = self._store(checked, all_new=True)
+        if counts or not unrecorded(layout, self.journal.ledger()).isEmpty():
+            self.journal.record(self.journal.report([source], counts))
 
     @_tuned
     def replay_ranges(self, deliveries: Deliveries, ranges: DataFrame) -> None:
@@ -106,7 +123,7 @@ class Loader:
         def check_failed(checker: Checker, files: DataFrame) -> DataFrame:
             return checker.check_lines(failed.select(deliveries.lines(files)))
 
-        for layouts in self._opened_batches(deliveries, listing, only=failed.keys()):
+        for layouts in chain.from_iterable(self._opened_batches(deliveries, listing, only=failed.keys())):
             self._settle(self._checked(layouts, check_failed))
 
     @_tuned
@@ -122,17 +139,18 @@ class Loader:
 
     def _opened_batches(
         self, deliveries: Deliveries, listing: DataFrame, only: DataFrame | None = None
-    ) -> Iterator[dict[str, DataFrame]]:
-        """For each batch of paths, every feed's readable data files with their layout. The others stay pending."""
+    ) -> Iterator[Iterator[dict[str, DataFrame]]]:
+        """For each batch of paths, the :meth:`_layouts` of their data files."""
+        for listed in _in_batches(listing, "path", self._paths_per_batch):
+            opened = identified(deliveries.open(local_table(self.warehouse.spark, listed, listing.schema)))
+            yield self._layouts(opened if only is None else opened.join(only, "file_name", "left_semi"))
+
+    def _layouts(self, opened: DataFrame) -> Iterator[dict[str, DataFrame]]:
+        """For each batch of data files, every feed's readable ones with their layout. The others stay pending."""
         spark = self.warehouse.spark
-        listed = listing.repartition("path").sortWithinPartitions("path").toLocalIterator()
-        paths = (list(rows) for _, rows in groupby(listed, attrgetter("path")))
-        for batch in batched(paths, self._paths_per_batch):
-            opened = identified(deliveries.open(local_table(spark, chain.from_iterable(batch), listing.schema)))
-            if only is not None:
-                opened = opened.join(only, "file_name", "left_semi")
+        for batch in _in_batches(opened, "file_id", self._paths_per_batch):
             readable, problems = defaultdict(list), []
-            for file in opened.collect():
+            for file in batch:
                 if file.status == READ:
                     readable[file.feed].append(file)
                 else:
@@ -151,21 +169,21 @@ class Loader:
         spark = self.warehouse.spark
         return side_by_side(spark, lambda name, rows: checkpoint(check(self._checkers[name], rows)), inputs)
 
-    def _store(self, files: Sequence[Row], checked: Mapping[str, DataFrame]) -> None:
-        """Append checked rows to their targets or the quarantine, and only then enter their ``files`` in the ledger."""
+    def _store(self, checked: Mapping[str, DataFrame], all_new: bool = False) -> list[Row]:
+        """Append the checked rows that are not stored yet to their targets or the quarantine, and tally all of them."""
         by_target = self._by_target(checked)
         counts = stack(tally(rows, target) for target, rows in by_target.items()).collect()
         quarters = {count.quarter for count in counts}
         places = [*(self._stored(target, quarters) for target in by_target), self._quarantined(checked)]
         earlier = stack(rows.select(*ORIGIN) for rows in places)
         earlier = earlier.where(is_among("file_id", {count.file_id for count in counts}))
-        if not earlier.isEmpty():
+        if not (all_new or earlier.isEmpty()):
             by_target = {target: rows.join(earlier, list(ORIGIN), "left_anti") for target, rows in by_target.items()}
         writes = _accepted(by_target)
         if any(count.reason for count in counts):
             writes[QUARANTINE] = _rejected(by_target).hint("rebalance")
         side_by_side(self.warehouse.spark, self.warehouse.append, writes)
-        self.journal.record(files, counts)
+        return counts
 
     def _settle(self, checked: Mapping[str, DataFrame]) -> None:
         """Store retried rows that their target lacks, and only then leave in quarantine just what still fails."""
@@ -192,6 +210,13 @@ class Loader:
         return self.warehouse.read(QUARANTINE.name).where(F.col("feed").isin(list(feed_names)))
 
 
+def _in_batches(rows: DataFrame, key: str, size: int) -> Iterator[list[Row]]:
+    """Fetch the rows of ``size`` keys at a time."""
+    ordered = rows.repartition(key).sortWithinPartitions(key).toLocalIterator()
+    groups = (list(group) for _, group in groupby(ordered, attrgetter(key)))
+    return (list(chain.from_iterable(batch)) for batch in batched(groups, size))
+
+
 def _accepted(by_target: Mapping[TableSpec, DataFrame]) -> dict[TableSpec, DataFrame]:
     return {
         stored_layout(target): rows.where("reason is null").withColumn("quarter", quarter(target))

@@ -23,7 +23,7 @@ _DECOMPRESSORS = {"gz": gzip.open, "bz2": bz2.open}
 
 def member_names(location: str, file_format: str) -> list[str]:
     """The data files in a delivery: a zip's entries, or the file's own name without its compression ending."""
-    system, path = _resolve(location)
+    system, path = resolve(location)
     if file_format != "zip":
         return [posixpath.basename(path).removesuffix(f".{file_format}")]
     with system.open_input_file(path) as stored, zipfile.ZipFile(stored) as archive:
@@ -32,8 +32,11 @@ def member_names(location: str, file_format: str) -> list[str]:
 
 @contextmanager
 def open_member(location: str, file_format: str, member_no: int) -> Iterator[io.TextIOWrapper]:
-    """One of :func:`member_names` as UTF-8 text, with any kind of line end turned into a line feed."""
-    system, path = _resolve(location)
+    """One of :func:`member_names` as UTF-8 text, with any kind of line end turned into a line feed.
+
+    Other bytes are escaped, and :func:`delivered_bytes` restores them.
+    """
+    system, path = resolve(location)
     with system.open_input_file(path) as stored:
         stream: BinaryIO = stored
         if file_format == "zip":
@@ -41,13 +44,19 @@ def open_member(location: str, file_format: str, member_no: int) -> Iterator[io.
             stream = archive.open(_entries(archive)[member_no])
         elif file_format in _DECOMPRESSORS:
             stream = _DECOMPRESSORS[file_format](stored)
-        with io.TextIOWrapper(stream, encoding="utf-8-sig", errors="replace") as text:
+        with io.TextIOWrapper(stream, encoding="utf-8-sig", errors="surrogateescape") as text:
             yield text
 
 
-def _entries(archive: zipfile.ZipFile) -> list[zipfile.ZipInfo]:
-    return [entry for entry in archive.infolist() if not entry.is_dir()]
+def delivered_bytes(line: str) -> bytes:
+    """A line of :func:`open_member` as it was stored, without its line end."""
+    return line.removesuffix("\n").encode(errors="surrogateescape")
 
 
-def _resolve(location: str) -> tuple[fs.FileSystem, str]:
+def resolve(location: str) -> tuple[fs.FileSystem, str]:
+    """PyArrow's file system for a URI, and the path within it."""
     return fs.FileSystem.from_uri(location.replace("s3a://", "s3://", 1))
+
+
+def _entries(archive: zipfile.ZipFile) -> list[zipfile.ZipInfo]:
+    return [entry for entry in archive.infolist() if not entry.is_dir()]

@@ -1,8 +1,10 @@
 """The data files inside deliveries, and their lines.
 
 A delivery is a plain file or a zip, gz or bz2 archive. Each data file starts with a header, and ``row_no`` counts
-the lines after it from 0. A sender who cuts a plain file into parts can keep its numbering: such a part starts every
-line with the row number and a tab, and its header with ``row_no`` and a tab.
+the lines after it from 0. Lines keep the bytes that were delivered, whatever their encoding.
+
+A sender who cuts files into parts can agree to send them ``numbered``: every line then starts with its row number and
+a tab, and the header with ``row_no`` and a tab.
 """
 
 from __future__ import annotations
@@ -10,31 +12,31 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import Protocol
-from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from feedworks.frames import fill_cores, local_table, stack, summary_side
+from feedworks.frames import fill_cores, local_table, shuffle_partitions, stack, summary_side
 from feedworks.functions.numbers import is_among
 from feedworks.functions.text import captured
-from feedworks.sources.archives import DAMAGE, member_names, open_member
+from feedworks.sources.archives import DAMAGE, delivered_bytes, member_names, open_member
 from feedworks.sources.tables import read_table
-from feedworks.sources.text import read_numbered_text, read_text
+from feedworks.sources.text import plain_path, read_numbered_text, read_text
 
 READ = "read"
 UNSUPPORTED = "unsupported"
 UNREADABLE = "unreadable"
 NUMBERED_HEADER = "row_no\t"
+# Spark's text reader needs its paths in a list. Plain files beyond this many are streamed like archives.
+MAX_SPLIT_FILES = 20_000
 
 _UNSUPPORTED_FORMATS = ("rar", "7z")
-_MEMBER = "status string, member_no int, member string, header string, numbered boolean"
-_LINE = "location string, member_no int, row_no bigint, line string"
+_MEMBER = "status string, member_no int, member string, header string"
+_LINE = "_file string, member_no int, row_no bigint, line binary"
 _CHUNK_CHARACTERS = 1 << 22
 _LINES_PER_BLOCK = 4096
 _MAX_PUSHED_FILES = 10_000
@@ -59,12 +61,13 @@ class LandedFiles:
     """Deliveries that lie in a file system, each at the URI in the listing's column ``location``."""
 
     listing: DataFrame
+    numbered: bool = False
 
     def open(self, listed: DataFrame) -> DataFrame:
-        return open_deliveries(listed)
+        return open_deliveries(listed, self.numbered)
 
     def lines(self, files: DataFrame) -> DataFrame:
-        return read_lines(files, costly=True)
+        return read_lines(files, self.numbered, costly=True)
 
 
 @dataclass(frozen=True)
@@ -87,10 +90,11 @@ class StoredLines:
         return listed.withColumn("status", F.lit(READ))
 
     def lines(self, files: DataFrame) -> DataFrame:
+        files = summary_side(files)
         # A short list of files is pushed into the scan, which then skips the row groups of all others.
         ids = [file.file_id for file in files.select("file_id").take(_MAX_PUSHED_FILES + 1)]
         wanted = self.rows if len(ids) > _MAX_PUSHED_FILES else self.rows.where(is_among("file_id", ids))
-        return fill_cores(wanted, "file_id", "row_no").join(summary_side(files), "file_id")
+        return fill_cores(wanted, "file_id", "row_no").join(files, "file_id")
 
 
 def delivery_format(path: Column | str) -> Column:
@@ -98,7 +102,7 @@ def delivery_format(path: Column | str) -> Column:
     return F.coalesce(captured(path, r"\.(zip|gz|bz2|rar|7z)\z"), F.lit("plain"))
 
 
-def open_deliveries(listing: DataFrame) -> DataFrame:
+def open_deliveries(listing: DataFrame, numbered: bool = False) -> DataFrame:
     """One row per data file in the listed ``location`` values, with its ``format``, ``member`` name and ``header``.
 
     An archive is read to its end, so that damage shows here and not halfway through a load. One that cannot be
@@ -113,34 +117,37 @@ def open_deliveries(listing: DataFrame) -> DataFrame:
             found = [row | member for row in batch.to_pylist() for member in _members(row["location"], row["format"])]
             yield pa.RecordBatch.from_pylist(found, arrow_schema)
 
-    return files.mapInArrow(describe, schema)
+    opened = files.mapInArrow(describe, schema)
+    return opened.withColumn("header", F.regexp_replace("header", f"^{NUMBERED_HEADER}", "")) if numbered else opened
 
 
-def read_lines(members: DataFrame, costly: bool = False) -> DataFrame:
+def read_lines(
+    members: DataFrame, numbered: bool = False, costly: bool = False, max_split_files: int = MAX_SPLIT_FILES
+) -> DataFrame:
     """Add ``row_no`` and ``line`` to the readable rows of :func:`open_deliveries`: a row per line after the header.
 
-    If ``costly`` work on each line follows, even a small input is dealt out to all cores.
+    ``numbered`` lines also get a ``fault``: one without a readable number stays whole, as ``bad_row_no``, under a
+    negative number derived from its text. If ``costly`` work on each line follows, even a small input is dealt out to
+    all cores.
     """
     spark = members.sparkSession
-    members = summary_side(members.where(F.col("status") == READ))
-    numbered, plain, packed = [], [], []
-    for file in members.select("location", "format", "member_no", "numbered").collect():
-        if file.format != "plain":
-            packed.append((file.location, file.format, file.member_no))
-        elif file.numbered:
-            numbered.append(unquote(file.location))
-        else:
-            plain.append(unquote(file.location))
+    members = summary_side(members.where(F.col("status") == READ).withColumn("_file", plain_path("location")))
+    # Spark's reader takes a name that starts with a full stop or an underscore for no data.
+    splittable = (F.col("format") == "plain") & ~F.col("_file").rlike(r"/[._][^/]*\z|\._COPYING_\z")
+    taken = members.where(splittable).select("_file").take(max_split_files)
+    if len(taken) < max_split_files:
+        streamed = members.where(~splittable)
+    else:
+        streamed = members.join(F.broadcast(local_table(spark, taken, "_file string")), "_file", "left_anti")
 
     parts = []
-    if numbered:
-        lines = _numbered_lines(spark, numbered)
-        parts.append(fill_cores(lines, "location", "row_no") if costly else lines)
-    if plain:
-        parts.append(_plain_lines(spark, plain))
-    if packed:
-        parts.append(_packed_lines(spark, packed))
-    return stack(parts or [local_table(spark, [], _LINE)]).join(members, ["location", "member_no"])
+    if paths := sorted({path for (path,) in taken}):
+        lines = _split_lines(spark, paths, numbered)
+        parts.append(fill_cores(lines, "row_no", "line") if costly else lines)
+    if not (paths and streamed.isEmpty()):
+        parts.append(_streamed_lines(streamed))
+    lines = stack(parts).join(members, ["_file", "member_no"]).drop("_file")
+    return _with_own_numbers(lines) if numbered else lines
 
 
 def line_statistics(members: DataFrame) -> DataFrame:
@@ -166,25 +173,33 @@ def line_statistics(members: DataFrame) -> DataFrame:
     )
 
 
-def _numbered_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    lines = read_text(spark, paths).where(~F.startswith("line", F.lit(NUMBERED_HEADER)))
-    return lines.selectExpr(
-        "location",
-        "0 as member_no",
-        r"bigint(substring_index(line, '\t', 1)) as row_no",
-        r"make_valid_utf8(substring(line, instr(line, '\t') + 1)) as line",
-    )
-
-
-def _plain_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    lines = read_numbered_text(spark, paths).where("line_no > 0")
-    return lines.selectExpr("location", "0 as member_no", "line_no - 1 as row_no", "make_valid_utf8(line) as line")
+def _split_lines(spark: SparkSession, paths: Sequence[str], numbered: bool) -> DataFrame:
+    """Plain files in parallel splits. Lines that bring their numbers need not be counted."""
+    if numbered:
+        lines = read_text(spark, paths).withColumn("row_no", F.lit(None).cast("bigint"))
+    else:
+        lines = read_numbered_text(spark, paths).where("line_no > 0").withColumn("row_no", F.col("line_no") - 1)
+    return lines.select(plain_path("location").alias("_file"), F.lit(0).alias("member_no"), "row_no", "line")
 
 
-def _packed_lines(spark: SparkSession, members: Sequence[tuple[str, str, int]]) -> DataFrame:
+def _streamed_lines(members: DataFrame) -> DataFrame:
     """Only one task can decompress a member, so its lines are dealt out in blocks before any work is done on them."""
-    lines = local_table(spark, members, "location string, format string, member_no int").mapInArrow(_unpack, _LINE)
-    return lines.repartition("location", F.expr(f"row_no div {_LINES_PER_BLOCK}"))
+    dealt = members.select("_file", "location", "format", "member_no")
+    lines = dealt.repartition(shuffle_partitions(members), *dealt.columns).distinct().mapInArrow(_unpack, _LINE)
+    blocks = lines.repartition("_file", "member_no", F.expr(f"row_no div {_LINES_PER_BLOCK}"))
+    return blocks.withColumn("line", F.col("line").cast("string"))
+
+
+def _with_own_numbers(lines: DataFrame) -> DataFrame:
+    has_number = F.col("line").rlike(r"\A[0-9]{1,18}\t")
+    stand_in = F.xxhash64("line").bitwiseOR(-(1 << 63))
+    return lines.where(f"line not in ('', header, '{NUMBERED_HEADER}' || header)").withColumns(
+        {
+            "row_no": F.when(has_number, F.expr(r"bigint(substring_index(line, '\t', 1))")).otherwise(stand_in),
+            "line": F.when(has_number, F.expr(r"substring(line, instr(line, '\t') + 1)")).otherwise(F.col("line")),
+            "fault": F.when(~has_number, "bad_row_no"),
+        }
+    )
 
 
 def _members(location: str, file_format: str) -> list[dict]:
@@ -200,27 +215,25 @@ def _members(location: str, file_format: str) -> list[dict]:
 
 def _member(location: str, file_format: str, member_no: int, name: str) -> dict:
     with open_member(location, file_format, member_no) as text:
-        header = text.readline().removesuffix("\n")
+        header = delivered_bytes(text.readline()).decode(errors="replace")
         while file_format != "plain" and text.buffer.read(_CHUNK_CHARACTERS):
             pass
-    numbered = file_format == "plain" and header.startswith(NUMBERED_HEADER)
-    header = header.removeprefix(NUMBERED_HEADER) if numbered else header
-    return {"status": READ, "member_no": member_no, "member": name, "header": header, "numbered": numbered}
+    return {"status": READ, "member_no": member_no, "member": name, "header": header}
 
 
 def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for location, file_format, member_no in zip(*batch.columns):
+        for file, location, file_format, member_no in zip(*batch.columns):
             with open_member(location.as_py(), file_format.as_py(), member_no.as_py()) as text:
                 text.readline()
                 row_no = 0
                 while chunk := text.readlines(_CHUNK_CHARACTERS):
                     yield pa.record_batch(
                         {
-                            "location": pa.repeat(location, len(chunk)),
+                            "_file": pa.repeat(file, len(chunk)),
                             "member_no": pa.repeat(member_no, len(chunk)),
                             "row_no": np.arange(row_no, row_no + len(chunk)),
-                            "line": pc.utf8_rtrim(pa.array(chunk, pa.string()), "\n"),
+                            "line": pa.array(map(delivered_bytes, chunk), pa.binary()),
                         }
                     )
                     row_no += len(chunk)

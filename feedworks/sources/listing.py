@@ -1,27 +1,67 @@
-"""Landed files as a table."""
+"""Landed files as a table.
+
+Spark's own file index passes over empty files and over names that start with a full stop or an underscore. A delivery
+must not vanish for such a reason, so tasks list the folders themselves.
+"""
 
 from __future__ import annotations
 
+import hashlib
+import json
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from fnmatch import fnmatchcase
+from functools import partial
+from itertools import batched
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
-from feedworks.filesystem import escape_glob
+from feedworks.filesystem import qualified
+from feedworks.frames import local_table
 from feedworks.functions.numbers import readable_size
+from feedworks.sources.archives import resolve
+from feedworks.workspace import checkpoint
+
+# The only files and folders that are not listed: what Spark and Hadoop keep beside their output or while writing it.
+JOB_MARKERS = ("_SUCCESS", "_temporary", "_spark_metadata", ".spark-staging-*", ".*.crc", "*._COPYING_")
 
-_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+_FILE = "path string, location string, size_bytes bigint, landed_at timestamp_ntz"
+_ARROW_FILE = {"path": pa.string(), "location": pa.string(), "size_bytes": pa.int64(), "landed_at": pa.timestamp("us")}
+_ENTRIES_PER_BATCH = 10_000
 
 
-def list_files(spark: SparkSession, folder: str, recursive: bool = True) -> DataFrame:
-    """``path``, its URI ``location``, ``size_bytes`` and ``landed_at`` of the files in a folder. None is opened.
+def list_files(
+    spark: SparkSession, folder: str, recursive: bool = True, ignored: Sequence[str] = JOB_MARKERS
+) -> DataFrame:
+    """``path``, its URI ``location``, ``size_bytes`` and ``landed_at``, in UTC, of the files now in a folder.
 
-    As everywhere in Spark, empty files and names that start with a full stop or an underscore are not seen.
+    None is opened. Files and folders whose name matches one of the ``ignored`` patterns are left out.
     """
-    return _describe(spark.read.option("recursiveFileLookup", recursive), folder)
+    root = local_table(spark, [(qualified(spark, folder), None, None, None)], _FILE)
+    entries = root.mapInArrow(partial(_open_folders, recursive=False, ignored=ignored), _FILE)
+    if recursive:
+        entries = entries.repartition("path").mapInArrow(partial(_open_folders, recursive=True, ignored=ignored), _FILE)
+    return checkpoint(entries.where("location is not null"))
 
 
-def watch_files(spark: SparkSession, folder: str) -> DataFrame:
-    """:func:`list_files` as a stream that reports each file once, when it appears."""
-    return _describe(spark.readStream.option("recursiveFileLookup", True).option("maxFileAge", "36500d"), folder)
+def watch_files(spark: SparkSession, folder: str, ignored: Sequence[str] = JOB_MARKERS) -> DataFrame:
+    """:func:`list_files` as a stream that gives the whole listing whenever it has changed.
+
+    The stream keeps no record of single files, however many there are. Its reader's ledger tells which are new.
+    """
+    try:
+        spark.dataSource.register(_LandingSource)
+    except AnalysisException as refusal:
+        if refusal.getCondition() != "DATA_SOURCE_ALREADY_EXISTS":
+            raise
+    reader = spark.readStream.format(_LandingSource.name())
+    return reader.options(folder=qualified(spark, folder), ignored=json.dumps(list(ignored))).load()
 
 
 def inventory(files: DataFrame) -> DataFrame:
@@ -38,11 +78,68 @@ def inventory(files: DataFrame) -> DataFrame:
     return located.join(folder_sizes, "folder").select(*located.columns, "folder_files", size_text)
 
 
-def _describe(reader, folder: str) -> DataFrame:
-    files = reader.format("binaryFile").schema(_FILE_SCHEMA).load(escape_glob(folder))
-    return files.selectExpr(
-        "path",
-        "_metadata.file_path as location",
-        "length as size_bytes",
-        "cast(modificationTime as timestamp_ntz) as landed_at",
-    )
+def _entries(folder: str, recursive: bool, ignored: Sequence[str]) -> Iterator[dict]:
+    """The files in a folder. Its subfolders are searched as well, or else given by their ``path`` alone."""
+    system, start = resolve(_location(folder))
+    for entry in system.get_file_info(fs.FileSelector(start)):
+        path = f"{folder.rstrip('/')}/{entry.base_name}"
+        if any(fnmatchcase(entry.base_name, pattern) for pattern in ignored):
+            continue
+        if entry.is_file:
+            landed_at = entry.mtime.replace(tzinfo=None)
+            yield {"path": path, "location": _location(path), "size_bytes": entry.size, "landed_at": landed_at}
+        elif entry.type == fs.FileType.Directory:
+            yield from _entries(path, recursive, ignored) if recursive else [{"path": path}]
+
+
+def _location(path: str) -> str:
+    return quote(path, safe=":/@=")
+
+
+def _as_batches(entries: Iterator[dict]) -> Iterator[pa.RecordBatch]:
+    for batch in batched(entries, _ENTRIES_PER_BATCH):
+        yield pa.RecordBatch.from_pylist(batch, pa.schema(_ARROW_FILE))
+
+
+def _open_folders(
+    batches: Iterator[pa.RecordBatch], recursive: bool, ignored: Sequence[str]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.filter(batch["location"].is_valid())
+        for folder in batch["path"].filter(batch["location"].is_null()).to_pylist():
+            yield from _as_batches(_entries(folder, recursive, ignored))
+
+
+class _LandingSource(DataSource):
+    @classmethod
+    def name(cls) -> str:
+        return "feedworks_landing"
+
+    def schema(self) -> str:
+        return _FILE
+
+    def streamReader(self, schema) -> DataSourceStreamReader:
+        return _LandingReader(self.options["folder"], json.loads(self.options["ignored"]))
+
+
+@dataclass
+class _LandingReader(DataSourceStreamReader):
+    """An offset is a digest of the listing, so a file counts as arrived whatever time it carries."""
+
+    folder: str
+    ignored: Sequence[str]
+
+    def initialOffset(self) -> dict:
+        return {"digest": "0"}
+
+    def latestOffset(self) -> dict:
+        digests = (hashlib.sha256(repr(file).encode()).digest() for file in _entries(self.folder, True, self.ignored))
+        return {"digest": f"{sum(map(int.from_bytes, digests)):x}"}
+
+    def partitions(self, start: dict, end: dict) -> list[InputPartition]:
+        below = (entry["path"] for entry in _entries(self.folder, False, self.ignored) if "location" not in entry)
+        return list(map(InputPartition, [self.folder, *below]))
+
+    def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
+        entries = _entries(partition.value, partition.value != self.folder, self.ignored)
+        return _as_batches(entry for entry in entries if "location" in entry)

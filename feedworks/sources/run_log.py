@@ -6,18 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedworks.functions.dates import log_time
-from feedworks.sources.text import read_numbered_text
+from feedworks.sources.text import plain_path, read_numbered_text
 
 _TEXT_FIELDS = ("logger", "module", "level", "detail")
 
 
 def read_log_files(spark: SparkSession, path: str) -> DataFrame:
     """``log_name, line_no, line`` of a log file or a folder of them. Lines that are not UTF-8 are read as Latin-1."""
-    return read_numbered_text(spark, [path]).selectExpr(
-        "url_decode(replace(location, '+', '%2B')) as log_name",
-        "line_no",
-        "coalesce(try_validate_utf8(line), decode(binary(line), 'ISO-8859-1')) as line",
-    )
+    line = F.expr("coalesce(try_validate_utf8(line), decode(binary(line), 'ISO-8859-1')) as line")
+    return read_numbered_text(spark, [path]).select(plain_path("location").alias("log_name"), "line_no", line)
 
 
 def log_entries(lines: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedworks.filesystem import escape_glob
@@ -13,6 +13,11 @@ from feedworks.frames import summary_side
 _MIN_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
 
 
+def plain_path(location: Column | str) -> Column:
+    """The path that a URI stands for, as Spark's readers take it."""
+    return F.url_decode(F.replace(F.replace(location, F.lit(":///"), F.lit(":/")), F.lit("+"), F.lit("%2B")))
+
+
 def read_text(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The ``line`` values of files or folders, with the URI ``location`` and first byte ``split`` they came from."""
     lines = spark.read.text([escape_glob(path) for path in paths], recursiveFileLookup=True)

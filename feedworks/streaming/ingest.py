@@ -20,10 +20,10 @@ def arrivals(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
     return reduce(DataFrame.unionByName, watched)
 
 
-def ingest(listing: DataFrame, loader: Loader) -> DataStreamWriter:
+def ingest(listing: DataFrame, loader: Loader, numbered: bool = False) -> DataStreamWriter:
     """Give each micro-batch of a streaming listing to the batch loader.
 
     The stream carries file names only; the loader reads the contents in parallel. It is idempotent, so a micro-batch
     that Spark repeats after a failure doubles nothing.
     """
-    return listing.writeStream.foreachBatch(lambda files, _batch_id: loader.load_files(LandedFiles(files)))
+    return listing.writeStream.foreachBatch(lambda files, _batch_id: loader.load_files(LandedFiles(files, numbered)))

@@ -32,7 +32,7 @@ def file_text(lines=LINES, header="phone|name"):
 
 def deliver(landing, name, content=None):
     """Put a delivery into the shop's folder, encoded as its name says. A zip gets the content as two members."""
-    content = content or file_text()
+    content = file_text() if content is None else content
     path = landing / "2022" / "shop" / name
     path.parent.mkdir(parents=True, exist_ok=True)
     if path.suffix == ".zip":
@@ -47,3 +47,12 @@ def deliver(landing, name, content=None):
 def column(warehouse, table, name):
     """The sorted values of a stored column."""
     return sorted(row[0] for row in warehouse.read(table).select(name).collect())
+
+
+def deliver_easily_missed(landing):
+    """Deliver files that Spark's own listing hides, beside job markers. Gives what the ledger should say of them."""
+    for name in ("_t1.csv", ".t2.csv.gz", "_SUCCESS", ".t1.csv.crc", "t5.csv._COPYING_", "_temporary/t6.csv"):
+        deliver(landing, name)
+    deliver(landing / "_late", "t3.csv")
+    deliver(landing, "t4.csv", b"")
+    return [("_t1.csv", "loaded", 2), (".t2.csv", "loaded", 2), ("t3.csv", "loaded", 2), ("t4.csv", "refused", 0)]

@@ -6,13 +6,14 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from feedworks.frames import local_table
 from feedworks.loads.loader import Loader
 from feedworks.sinks.warehouse import Warehouse
 from feedworks.sources.deliveries import LandedFiles
 from feedworks.sources.listing import list_files
 from tests.support.aes import token
 from tests.support.compare import assert_rows, rows_of
-from tests.support.contacts import CONTACTS, REJECTS, STORED_NAMES, column, deliver, file_text
+from tests.support.contacts import CONTACTS, REJECTS, STORED_NAMES, column, deliver, deliver_easily_missed, file_text
 
 
 @pytest.fixture
@@ -68,15 +69,15 @@ def test_a_load_that_died_before_a_write_is_finished(spark, warehouse, lookups,
                     raise ConnectionError
             super().append(spec, rows)
 
-    for month in (1, 2, 3):
-        deliver(tmp_path, f"t{month}.csv")
+    for name in ("t1.zip", "t2.csv", "t3.csv"):
+        deliver(tmp_path, name)
     dying = Dying(spark, warehouse.database, warehouse.location)
     with pytest.raises(ConnectionError):
         Loader(dying, [CONTACTS], lookups, cipher, paths_per_batch=1).load_files(landed(spark, tmp_path))
 
     new_catalog = Warehouse(spark, f"{warehouse.database}_again", warehouse.location)
     Loader(new_catalog, [CONTACTS], lookups, cipher).load_files(landed(spark, tmp_path))
-    assert_loaded(new_catalog, files=3)
+    assert_loaded(new_catalog, files=4)
 
 
 def test_tasks_that_fail_once_change_nothing(spark, loader, warehouse, tmp_path):
@@ -130,3 +131,43 @@ def test_no_identifier_is_stored_in_the_clear(spark, loader, warehouse, tmp_path
     assert warehouse.read("quarantine").count() == 2
     for table in warehouse.table_names():
         assert number not in repr(warehouse.read(table).collect())
+
+
+def test_hidden_and_empty_files_reach_the_ledger(spark, loader, warehouse, tmp_path):
+    expected = deliver_easily_missed(tmp_path)
+    loader.load_files(landed(spark, tmp_path))
+    assert_rows(warehouse.read("load_ledger").select("file_name", "status", "rows_loaded"), expected)
+
+
+def test_undecodable_lines_wait_in_quarantine_until_the_feed_names_their_encoding(spark, loader, warehouse, tmp_path):
+    for name in ("t1.csv", "t2.csv.gz"):
+        deliver(tmp_path, name, file_text(["0911|an"]) + "0912|lê vân\n".encode("cp1258") + b"0913|\x81\n")
+    loader.load_files(landed(spark, tmp_path))
+    assert column(warehouse, "contacts", "fullname") == ["An"] * 2
+    assert column(warehouse, "quarantine", "reason") == ["bad_encoding"] * 4
+    loader.with_feeds([replace(CONTACTS, encoding="cp1258")]).replay_quarantine()
+    assert column(warehouse, "contacts", "fullname") == ["An"] * 2 + ["Lê Vân"] * 2
+    assert_rows(warehouse.read("quarantine").select("row_no", "reason"), [(2, "bad_encoding")] * 2)
+
+
+def test_lines_bring_their_own_numbers_only_by_agreement(spark, loader, warehouse, tmp_path):
+    content = file_text(["70\t0911|an", "", "x\t0912|binh"], header="row_no\tphone|name")
+    deliver(tmp_path / "agreed", "t1.csv", content)
+    loader.load_files(replace(landed(spark, tmp_path / "agreed"), numbered=True))
+    loader.replay_quarantine()
+    assert_rows(warehouse.read("contacts").select("row_no", "fullname"), [(70, "An")])
+    assert column(warehouse, "quarantine", "reason") == ["bad_row_no"]
+
+    deliver(tmp_path / "plain", "t2.csv", file_text(["row_no\t0913\tchi", "", "9\t0914\tem"], "row_no\tphone\tname"))
+    loader.with_feeds([replace(CONTACTS, separator="\t")]).load_files(landed(spark, tmp_path / "plain"))
+    assert_rows(warehouse.read("contacts").select("row_no", "fullname"), [(70, "An"), (0, "Chi"), (2, "Em")])
+
+
+def test_a_growing_table_is_loaded_row_by_row_once(spark, loader, warehouse):
+    rows = [(5, "0911", "an"), (7, None, "nobody"), (2, "0911", "an"), (-1, "0912", "far too long")]
+    for size in (2, 4, 4):
+        table = local_table(spark, rows[:size], "id long, phone string, name string")
+        loader.load_table(CONTACTS.name, "2022/shop/t1", table, "id")
+    assert column(warehouse, "contacts", "row_no") == [2, 5]
+    assert_rows(warehouse.read("quarantine").select("row_no", "reason"), [(7, "missing_phone"), (-1, "too_long")])
+    assert_rows(warehouse.read("load_ledger").select("rows_loaded", "rows_rejected"), [(1, 1), (1, 1)])

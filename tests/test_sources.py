@@ -16,15 +16,23 @@ from tests.support.contacts import deliver, file_text
 
 
 def test_lines_keep_their_numbers_across_splits_and_formats(spark, tmp_path):
-    lines = [f"{number}|{'é' * (number % 40)}" if number % 7 else "" for number in range(9000)]
+    lines = [f"{number}|{'é' * (number % 40)}" if number % 7 else "" for number in range(30_000)]
     names = ("t1.csv", "t2.csv.gz", "t3.csv.bz2")
     for name in names:
         deliver(tmp_path, name, file_text(lines))
-    with using_settings(spark, {"spark.sql.files.maxPartitionBytes": "20000"}):
+    with using_settings(spark, {"spark.sql.files.maxPartitionBytes": "70000"}):
         read = read_lines(open_deliveries(list_files(spark, str(tmp_path))))
         assert_rows(read.select("row_no", "line"), list(enumerate(lines)) * len(names))
 
 
+def test_plain_files_beyond_the_path_list_are_streamed_alike(spark, tmp_path):
+    for month in range(5):
+        deliver(tmp_path, f"t{month}.csv", file_text([f"{month}", "", "é"]))
+    read = read_lines(open_deliveries(list_files(spark, str(tmp_path))), max_split_files=2)
+    assert len(read.inputFiles()) == 2
+    assert_rows(read.select("row_no", "line"), [row for month in range(5) for row in enumerate([f"{month}", "", "é"])])
+
+
 def test_ragged_lines_are_padded_or_skipped_and_quotes_are_data(spark):
     lines = ['"a|007', "NA", "a|b|c", "", " NA |\\"]
     rows = local_table(spark, enumerate(lines), "row_no int, line string").withColumn("header", F.lit("One|TWO"))

@@ -12,9 +12,9 @@ from feedworks.sources.tables import TABLE_SCHEMAS
 from feedworks.streaming.ingest import arrivals, ingest
 from feedworks.streaming.monitors import watch_drift, watch_error_rates
 from feedworks.streaming.registrations import list_unknown_numbers, track_registrations
-from feedworks.streaming.running import drain
+from feedworks.streaming.running import drain, start
 from tests.support.compare import assert_rows
-from tests.support.contacts import CONTACTS, STORED_NAMES, column, deliver
+from tests.support.contacts import CONTACTS, STORED_NAMES, column, deliver, deliver_easily_missed
 
 
 @pytest.fixture
@@ -39,6 +39,16 @@ def test_arriving_files_are_loaded_once_even_if_every_batch_is_repeated(spark, w
     assert column(warehouse, "contacts", "month") == sorted(["202201", "202206", "202207"] * len(STORED_NAMES))
 
 
+def test_hidden_and_empty_files_arrive_too(spark, warehouse, lookups, cipher, tmp_path):
+    loader, landing = Loader(warehouse, [CONTACTS], lookups, cipher), tmp_path / "landing"
+    landing.mkdir()
+    job = ingest(arrivals(spark, {CONTACTS.name: str(landing)}), loader)
+    drain(spark, job, f"{tmp_path}/progress")
+    expected = deliver_easily_missed(landing)
+    drain(spark, job, f"{tmp_path}/progress")
+    assert_rows(warehouse.read("load_ledger").select("file_name", "status", "rows_loaded"), expected)
+
+
 def test_a_late_registration_is_counted_but_replaces_nothing(stream, warehouse):
     def row(number, month, name):
         return [{"phone_number": number, "import_month": month, "fullname": name}.get(c) for c in SUBSCRIBERS.columns]
@@ -73,3 +83,14 @@ def test_an_unknown_number_is_listed_once_however_it_is_spelled(spark, stream, l
     waves = [(f"0{new}",), (known,), ("12",), (None,)], [(f"+84 {new}",)]
     stream(lambda rows: list_unknown_numbers(rows, directory, lookups.prefixes, folder), "phone string", *waves)
     assert_rows(spark.read.parquet(folder), [(f"84{new}", "so_di_dong")])
+
+
+def test_the_directory_is_neither_shuffled_nor_broadcast(spark, lookups, tmp_path):
+    numbers = local_table(spark, [(f"0{lookups.prefixes.mobile[0]:1<9}",)], "phone string")
+    numbers.write.parquet(f"{tmp_path}/inbox")
+    records = spark.readStream.schema(numbers.schema).parquet(f"{tmp_path}/inbox")
+    job = list_unknown_numbers(records, numbers.toDF("msisdn"), lookups.prefixes, f"{tmp_path}/unknown")
+    query = start(spark, job.trigger(availableNow=True), f"{tmp_path}/checkpoint", state_partitions=2)
+    query.awaitTermination()
+    directory_side = query._jsq.explainInternal(False).rpartition("\n+- ")[2]
+    assert "Bucketed: true" in directory_side and "Exchange" not in directory_side
