@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedworks.frames import stack
+from feedworks.frames import local_table, stack
 from feedworks.operators.phones import with_phone
 from feedworks.sources.lookups import Prefixes
 
@@ -20,6 +20,13 @@ def stack_sheets(sheets: Mapping[str, DataFrame]) -> DataFrame:
     return stack(rows.withColumn("sheet", F.lit(name)) for name, rows in sheets.items())
 
 
+def stacked_directory(spark: SparkSession, sheets: Mapping[str, DataFrame], prefixes: Prefixes) -> DataFrame:
+    """All rows of the carriers' tables among ``sheets``: the table's name as ``telco``, ``raw`` and ``msisdn``."""
+    carriers = {name: rows for name, rows in sheets.items() if name.lower() not in NON_CARRIER_SHEETS}
+    stacked = [local_table(spark, [], "sheet string, msisdn string"), *([stack_sheets(carriers)] if carriers else [])]
+    return with_phone(stack(stacked).selectExpr("sheet as telco", "msisdn as raw"), "raw", prefixes, number="msisdn")
+
+
 def carrier_listings(directory: DataFrame, prefixes: Prefixes) -> DataFrame:
     """The distinct pairs of standardized ``msisdn`` and ``telco`` on the carrier sheets of ``msisdn, sheet`` rows."""
     listed = directory.where(~F.lower("sheet").isin(*NON_CARRIER_SHEETS))
