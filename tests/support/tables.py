@@ -3,6 +3,7 @@
 import os
 from collections import defaultdict, namedtuple
 from functools import cache
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -35,8 +36,8 @@ def write_folder(folder, **tables):
 def run_sql(data_dir, statement):
     """A DuckDB statement's result over the folder's tables, as an Arrow table."""
     with duckdb.connect() as connection:
-        for name in TABLE_SCHEMAS:
-            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(table)).create_view(table.stem)
         return pa.table(connection.sql(statement))
 
 
