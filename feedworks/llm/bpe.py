@@ -67,6 +67,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, leaf_characters: int = LEAF_
 
     A special token's text becomes its id, and none is added. A null or empty text has no tokens. A text of up to
     ``leaf_characters`` is a tree of one leaf and is encoded where it is read; the result does not depend on that size.
+    Other columns are ignored, and an empty table gives no rows.
     """
     if leaf_characters < 1:
         raise ValueError("a leaf has at least one character")

@@ -54,9 +54,10 @@ def find_contamination(
     exclusive end, that occurrences of the item's windows cover. A window is ``window`` consecutive words, or a whole
     shorter item. Passages are in ascending order, and those of different items may overlap.
 
-    Null and empty texts have no words and match nothing, on either side. Benchmark rows with one id are one item, and
-    so are all those without an id. Every document is judged on its own text, so its id may be null or repeated.
-    About ``block_bytes`` of the benchmark are broadcast at a time.
+    Null and empty texts have no words and match nothing, on either side, and either table may be empty. Every
+    distinct benchmark row is an item, whatever its id. Every document is judged on its own whole text, so its id may
+    be null or repeated, and other columns pass through unless they have a result's name. About ``block_bytes`` of
+    the benchmark are broadcast at a time.
     """
     return _with_findings(docs, benchmark, window, block_bytes, with_fields)
 
@@ -124,15 +125,14 @@ def _id_type(benchmark: DataFrame) -> str:
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[Broadcast]:
     """Broadcast the benchmark in one or more blocks, each at most one item over ``block_bytes``."""
-    texts = F.collect_set(text_bytes()).alias("texts")
-    size = F.aggregate("texts", F.lit(0).cast("bigint"), lambda total, text: total + F.length(text) + _ROW_BYTES)
-    items = benchmark.groupBy("item_id").agg(texts).withColumn("size", size)
+    items = benchmark.select("item_id", text_bytes().alias("text")).distinct()
+    items = items.withColumn("size", F.length("text") + _ROW_BYTES)
     total = items.agg(F.sum("size")).first()[0] or 1
     if total > block_bytes:
-        items = stored(with_running_total(items, [], ["item_id"], F.col("size")))
+        items = stored(with_running_total(items, [], ["item_id", "text"], F.col("size")))
     for start in range(0, total, block_bytes):
         block = items.where(F.col("before").between(start, start + block_bytes - 1)) if total > block_bytes else items
-        yield benchmark.sparkSession.sparkContext.broadcast(_Block.of(block.select("item_id", "texts").toArrow()))
+        yield benchmark.sparkSession.sparkContext.broadcast(_Block.of(block.select("item_id", "text").toArrow()))
 
 
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -168,8 +168,7 @@ class _Block:
     @classmethod
     def of(cls, items: pa.Table) -> _Block:
         items = items.sort_by("item_id", null_placement="at_start")
-        texts = items["texts"].combine_chunks()
-        words, firsts = _words(texts.flatten())
+        words, firsts = _words(items["text"].combine_chunks())
         numbered = words.dictionary_encode()
         tokens, bounds = _tokens(numbered.indices, firsts)
         starts, owners = tokens.nonzero()[0], np.arange(len(firsts) - 1).repeat(np.diff(firsts))
@@ -178,7 +177,7 @@ class _Block:
             numbered.dictionary,
             tokens,
             starts,
-            items=texts.value_parent_indices().to_numpy()[owners],
+            items=owners,
             offsets=starts - bounds[owners],
             lengths=bounds[owners + 1] - 1 - starts,
         )

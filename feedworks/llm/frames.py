@@ -82,6 +82,15 @@ def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[sli
     return portions(flat_bytes(texts)[1], slice_bytes)
 
 
+def stretches(text: str) -> Iterator[str]:
+    """A long text cut after spaces into parts of about a slice, so that work on its words needs bounded memory."""
+    start = 0
+    while start < len(text):
+        end = text.find(" ", start + SLICE_BYTES) + 1 or len(text)
+        yield text[start:end]
+        start = end
+
+
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` with batches of bounded size."""
     _limit_batches(rows.sparkSession)

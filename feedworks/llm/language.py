@@ -16,7 +16,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedworks.llm.arrays import code_points, list_array, map_characters, offsets_of, runs, struct_array
-from feedworks.llm.frames import Batches, document_key, map_batches, text_function, text_slices, whole_text, with_fields
+from feedworks.llm.frames import (
+    Batches,
+    document_key,
+    map_batches,
+    stretches,
+    text_function,
+    text_slices,
+    whole_text,
+    with_fields,
+)
 
 UNDETERMINED = "und"
 MAX_DISTANCE = 0.8
@@ -70,7 +79,8 @@ def identify(docs: DataFrame, model: LanguageModel, max_distance: float = MAX_DI
     ``rejected``.
 
     A text that is null or has no letter is ``und`` and rejected, with score 0 and distance 1. Under a model without
-    languages the other texts are ``und`` as well, but nothing speaks for rejecting them.
+    languages the other texts are ``und`` as well, but nothing speaks for rejecting them. Texts count whole, ids may
+    be null or repeated, an empty table stays empty, and other columns pass through unless they have a result's name.
     """
     return with_fields(docs, _verdict(docs, model, max_distance))
 
@@ -91,7 +101,18 @@ def _letter(character: str) -> int:
 
 def _count_ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """``row, bucket, count`` of the one- to three-character pieces of all words, whose edges count as characters."""
-    padded = [f" {text} " for text in texts.to_pylist()]
+    if len(texts) > 1:
+        return _count_at_once(texts.to_pylist())
+    totals = np.zeros(_BUCKETS, np.int64)
+    for stretch in stretches(texts[0].as_py()):
+        _, buckets, counts = _count_at_once([stretch])
+        totals[buckets] += counts
+    buckets = totals.nonzero()[0]
+    return np.zeros_like(buckets), buckets, totals[buckets]
+
+
+def _count_at_once(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    padded = [f" {text} " for text in texts]
     letters = map_characters(code_points("".join(padded)), _letter)
     rows = np.repeat(np.arange(len(padded), dtype=np.uint32) << _BUCKET_BITS, list(map(len, padded)))
     is_letter = letters != 0

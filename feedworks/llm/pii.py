@@ -33,7 +33,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
     Offsets count code points of the text as given, and ``end`` is exclusive. Plain identifiers of one kind never
     overlap. A disguised one is added unless it lies within a plain one of its kind. Every row is judged on its own
-    text, so ids may be null or repeated; a null or empty text has no spans.
+    whole text, so ids may be null or repeated; a null or empty text has no spans. An empty table stays empty, and
+    other columns pass through unless they have the result's name.
     """
     spans = "array<struct<kind: string, start: int, end: int, disguised: boolean>>"
     find = text_function(docs.sparkSession, lambda texts: pa.array(map(_find, texts.to_pylist()), _SPANS), spans)

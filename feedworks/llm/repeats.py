@@ -15,6 +15,7 @@ Hashes only decide what is sorted together. Whether two windows are equal is dec
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -26,13 +27,13 @@ from pyspark.sql import functions as F
 from feedworks.frames import stack
 from feedworks.llm.arrays import binary_array, flat_bytes, list_array, offsets_of, portions, ranges, runs, struct_array
 from feedworks.llm.frames import (
+    SLICE_BYTES,
     Batches,
     batch_function,
     document_key,
     map_batches,
     stored,
     text_bytes,
-    text_slices,
     unused_name,
     with_fields,
 )
@@ -50,6 +51,9 @@ _COMBINED_ANCHORS = 500_000
 _HALF = 32
 _PIECE = "anchor bigint, key bigint, digest int, start bigint, piece binary"
 
+# The row, the start and the exclusive end of each of some spans.
+_Spans = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, max_pieces: int = MAX_PIECES) -> DataFrame:
     """Add ``removed``, the maximal spans ``start, end`` of repeated bytes, and ``kept``, the other bytes in a row.
@@ -60,7 +64,7 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, max_pieces: in
 
     Rows without an id come last, and a hash of the text orders different texts under one id. Rows that are equal in
     id and text are one document and get the same result. ``max_pieces`` bounds the size of a suffix array and does
-    not affect the result.
+    not affect the result. An empty table stays empty, and other columns pass through unless they have a result's name.
     """
     if not 0 < 2 * min_length * max_pieces <= MAX_GROUPED_BYTES:
         raise ValueError(f"min_length times max_pieces must be from 1 to {MAX_GROUPED_BYTES // 2}")
@@ -133,8 +137,28 @@ def _mix(values: np.ndarray) -> np.ndarray:
     return (values ^ (values >> 32)) * np.uint64(0x9E3779B97F4A7C15)
 
 
-def _find_pieces(texts: pa.Array, window: int, share: float) -> _Pieces:
+def _pieces_in(texts: pa.Array, spans: _Spans, window: int, share: float) -> Iterator[_Pieces]:
+    """The pieces of the windows that start in some spans of the texts, a bounded amount of text at a time."""
     data, offsets = flat_bytes(texts)
+    rows, starts, ends = spans
+    # Different texts under one id share their suspects, which may thus reach beyond the end of one.
+    rows, starts, ends = _split(rows, starts, np.minimum(ends, np.diff(offsets)[rows] - window + 1), SLICE_BYTES)
+    firsts, lengths = offsets[rows] + starts, ends - starts + window - 1
+    for part in portions(offsets_of(lengths), SLICE_BYTES):
+        joined = np.concatenate([data[first : first + length] for first, length in zip(firsts[part], lengths[part])])
+        found = _find_pieces(joined, offsets_of(lengths[part]), window, share)
+        shifts = starts[part][found.rows]
+        yield found._replace(rows=rows[part][found.rows], starts=found.starts + shifts, ends=found.ends + shifts)
+
+
+def _split(rows: np.ndarray, starts: np.ndarray, ends: np.ndarray, size: int) -> _Spans:
+    """Spans cut into parts of at most ``size``. Empty ones have none."""
+    parts = np.maximum(ends - starts + size - 1, 0) // size
+    starts = starts.repeat(parts) + size * ranges(np.zeros_like(parts), parts)
+    return rows.repeat(parts), starts, np.minimum(starts + size, ends.repeat(parts))
+
+
+def _find_pieces(data: np.ndarray, offsets: np.ndarray, window: int, share: float) -> _Pieces:
     length = max(round(window * share), 1)
     covered = min(length, 8)
     hashes = _mix(_words_at_each_byte(data, covered))
@@ -150,11 +174,8 @@ def _find_pieces(texts: pa.Array, window: int, share: float) -> _Pieces:
     edges = is_start.nonzero()[0]
     rows = np.searchsorted(offsets, edges[:-1], "right") - 1
     is_inside = edges[:-1] + window <= offsets[rows + 1]
-    starts, ends, rows = edges[:-1][is_inside], edges[1:][is_inside], rows[is_inside]
     # Periodic text keeps one anchor throughout, and is cut into pieces of bounded length.
-    parts = (ends - starts + window - 1) // window
-    starts = starts.repeat(parts) + window * ranges(np.zeros_like(parts), parts)
-    ends, rows = np.minimum(starts + window, ends.repeat(parts)), rows.repeat(parts)
+    rows, starts, ends = _split(rows[is_inside], edges[:-1][is_inside], edges[1:][is_inside], window)
     entries = (hashes[window - length :] == anchors).nonzero()[0]
     recurs = np.searchsorted(entries, starts, "right") < np.searchsorted(entries, ends)
     return _Pieces(anchors[starts].view(np.int64), rows, starts - offsets[rows], ends - offsets[rows], recurs)
@@ -173,9 +194,10 @@ def _list_anchors(batches: Batches, window: int) -> Batches:
 
     held, count = [], 0
     for batch in batches:
-        for part in text_slices(batch["piece"]):
-            pieces = _find_pieces(batch["piece"][part], window, _ANCHOR_SHARES[0])
-            keys = batch["key"][part].to_numpy()[pieces.rows]
+        lengths = np.diff(flat_bytes(batch["piece"])[1])
+        everywhere = np.arange(batch.num_rows), np.zeros_like(lengths), lengths
+        for pieces in _pieces_in(batch["piece"], everywhere, window, _ANCHOR_SHARES[0]):
+            keys = batch["key"].to_numpy()[pieces.rows]
             held.append((pieces.anchors, keys, pieces.starts << _HALF | pieces.ends, pieces.recurs))
             if (count := count + len(keys)) >= _COMBINED_ANCHORS:
                 yield combined(held)
@@ -187,29 +209,20 @@ def _list_anchors(batches: Batches, window: int) -> Batches:
 def _list_pieces(batches: Batches, window: int, share: float) -> Batches:
     """The pieces, with their bytes, of the suspects in some texts or larger pieces."""
     for batch in batches:
-        for part in text_slices(batch["piece"]):
-            texts = batch[part]
-            data, offsets = flat_bytes(texts["piece"])
-            rows, starts, ends = _unpack(texts["suspects"])
-            # Different texts under one id share their suspects, which may thus reach beyond the end of one.
-            lengths = np.maximum(np.minimum(ends + window - 1, np.diff(offsets)[rows]) - starts, 0)
-            found = _find_pieces(_substrings(data, offsets[rows] + starts, lengths), window, share)
-            rows, starts = rows[found.rows], starts[found.rows] + found.starts
+        data, offsets = flat_bytes(batch["piece"])
+        for anchors, rows, starts, ends, _ in _pieces_in(batch["piece"], _unpack(batch["suspects"]), window, share):
+            lengths = ends - starts + window - 1
             yield pa.record_batch(
                 {
-                    "anchor": found.anchors,
-                    "key": texts["key"].take(rows),
-                    "digest": texts["digest"].take(rows),
-                    "start": texts["start"].to_numpy()[rows] + starts,
-                    "piece": _substrings(data, offsets[rows] + starts, found.ends - found.starts + window - 1),
+                    "anchor": anchors,
+                    "key": batch["key"].take(rows),
+                    "digest": batch["digest"].take(rows),
+                    "start": batch["start"].to_numpy()[rows] + starts,
+                    "piece": binary_array(data.take(ranges(offsets[rows] + starts, lengths)), lengths),
                 }
             )
 
 
-def _substrings(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
-    return binary_array(data[ranges(starts, lengths)], lengths)
-
-
 def _search(batches: Batches, window: int) -> Batches:
     for batch in batches:
         buckets = batch["pieces"]
@@ -252,14 +265,14 @@ def _differs_from_previous(data: np.ndarray, order: np.ndarray, window: int) ->
     return differs
 
 
-def _unpack(lists: pa.Array, spans: pa.Array | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _unpack(lists: pa.Array, spans: pa.Array | None = None) -> _Spans:
     """``row, start, end`` of all spans in a column of lists."""
     packed = (lists.flatten() if spans is None else spans).to_numpy()
     rows = np.arange(len(lists)).repeat(lists.value_lengths().fill_null(0).to_numpy())
     return rows, *np.divmod(packed, 1 << _HALF)
 
 
-def _union(rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _union(rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> _Spans:
     """Each row's spans in order, with those that overlap or touch merged."""
     starts, ends = np.sort(rows << _HALF | starts), np.sort(rows << _HALF | ends)
     is_gap = np.ones(len(starts) + 1, bool)

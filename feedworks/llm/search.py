@@ -45,7 +45,7 @@ def top_k(
     and rank like any other. Ties go to the smaller id, and a query never finds its own id.
 
     Rows with a null id or null terms take no part, and a repeated row counts once. Different vectors under one id are
-    separate candidates, or separate queries.
+    separate candidates, or separate queries. If either table is empty, there are no rows.
     """
     if k < 1:
         raise ValueError("k must be at least 1")

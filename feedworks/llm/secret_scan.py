@@ -65,7 +65,8 @@ def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
 
     Offsets count code points, and ``end`` is exclusive. ``before`` and ``after`` are the neighbouring characters, up
     to the next candidate. A null or empty text has no candidates; the id and the path may be null. Rows that are
-    equal in id, path and text give their candidates once.
+    equal in id, path and text give their candidates once. Texts are searched whole, other columns are ignored, and an
+    empty table gives no rows.
     """
     marked = F.regexp_replace(F.replace(whole_text(), F.lit(_MARK), F.lit(" ")), _CANDIDATE, f"$1{_MARK}$2$3{_MARK}")
     pieces = docs.select(

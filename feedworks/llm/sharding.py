@@ -21,7 +21,8 @@ def assign_shards(rows: DataFrame, shards: int, seed: int = 0, stratum: str = "s
 
     The shards' row counts are at most one apart, and each stratum, null being one, is spread in proportion over the
     shards and along each of them. The result depends on the rows and the seed alone. Rows with a null or repeated
-    ``doc_id`` get a slot each, in an order that their other values decide.
+    ``doc_id`` get a slot each, in an order that their other values decide. With fewer rows than shards some shards
+    stay empty. Columns of any name pass through, except an earlier ``shard`` or ``slot``.
 
     All columns travel through two sorts. For a table with texts, use :func:`shard_documents`.
     """

@@ -49,7 +49,8 @@ def near_duplicates(
 
     Fingerprints link at ``max_distance`` differing bits or fewer, and ``component_id`` is the smallest id that links
     lead to. Rows without an id link like any other; a component in which no row has one has a null id. ``max_bucket``
-    bounds the fingerprints that are searched together and does not affect the result.
+    bounds the fingerprints that are searched together and does not affect the result. Texts count whole, other columns
+    are ignored, and an empty table gives no rows.
     """
     grouped = _grouped(docs, shingle_words, max_distance, max_bucket)
     return grouped.select("doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id"))

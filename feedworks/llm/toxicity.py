@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedworks.llm.arrays import code_points, map_characters, runs
-from feedworks.llm.frames import Batches, map_batches, stored, text_function, whole_text, with_fields
+from feedworks.llm.frames import Batches, map_batches, stored, stretches, text_function, whole_text, with_fields
 from feedworks.llm.homoglyphs import plain_form
 
 THRESHOLD = 0.3
@@ -63,7 +63,8 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon = ENGLISH) -> DataFrame:
     """Add ``score``, from 0 to 1, and ``toxic_terms``, the distinct terms that counted, in alphabetical order.
 
     Of the terms that start at one word only the heaviest counts. A text without terms, also a null or empty one, has
-    the lowest score, 0.018. Every row is judged on its own text, so ids may be null or repeated.
+    the lowest score, 0.018. Every row is judged on its own whole text, so ids may be null or repeated. An empty table
+    stays empty, and other columns pass through unless they have a result's name.
     """
     scores = text_function(docs.sparkSession, _Matcher(lexicon).scores, "score double, toxic_terms array<string>")
     return with_fields(docs, scores(whole_text()))
@@ -91,6 +92,12 @@ def _fold(texts: Sequence[str]) -> list[str]:
 
     Digits and signs are letters in a word that has a real letter, except signs at its end, which are punctuation.
     """
+    if len(texts) == 1:
+        return [" " + "".join(_fold_at_once([stretch])[0][1:] for stretch in stretches(texts[0]))]
+    return _fold_at_once(texts)
+
+
+def _fold_at_once(texts: Sequence[str]) -> list[str]:
     padded = [f" {unicodedata.normalize('NFC', text)} " for text in texts]
     codes = map_characters(code_points("".join(padded)), _classify)
     is_first = np.zeros(len(codes), bool)

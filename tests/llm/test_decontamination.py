@@ -5,9 +5,10 @@ from collections import Counter, defaultdict
 import pytest
 
 from feedworks.frames import local_table
-from feedworks.llm import queries
+from feedworks.llm import queries, queries_sql
 from feedworks.llm.decontamination import BLOCK_BYTES, decontaminate, find_contamination, longest_matches
 from tests.llm.support import assert_extras_kept, documents, odd_rows, prose, sample_rows, sha256
+from tests.support.compare import assert_matches_sql
 
 
 def words_of(text):
@@ -99,3 +100,7 @@ def test_report_agrees_with_looking_up_every_window(spark, sample_dir):
         expected.append((doc_id, len(words_of(text)), len(places), len(ids), sha256(",".join(ids)), bool(hits)))
     assert any(row[-1] for row in expected)
     assert sorted(map(tuple, queries.benchmark_overlap(spark, sample_dir).collect())) == sorted(expected)
+
+
+def test_report_matches_its_statement(spark, sample_dir):
+    assert_matches_sql(queries.benchmark_overlap(spark, sample_dir), sample_dir, queries_sql.BENCHMARK_OVERLAP)

@@ -72,6 +72,7 @@ def test_repeats_of_exactly_the_minimum_length_go_and_shorter_ones_stay(spark):
         (9, f"{passage[560:620]}#"),
         (2, f"={passage[700:900]}="),
         (-3, "é" * 50 + "è"),
+        (2000, "shifted " + prose("long", 45_000)),
         *odd_rows(),
     ]
     found = assert_plain_result(spark, rows, 100)

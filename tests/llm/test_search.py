@@ -5,9 +5,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedworks.frames import local_table
-from feedworks.llm import queries
+from feedworks.llm import queries, queries_sql
 from feedworks.llm.search import quantize, top_k
 from tests.llm.support import sample_rows
+from tests.support.compare import assert_matches_sql
 
 
 def plain_top_k(rows, stride, k):
@@ -47,3 +48,7 @@ def test_fewer_candidates_than_wanted(spark):
 def test_report_agrees_with_comparing_all(spark, sample_dir):
     rows = sample_rows(sample_dir, "embeddings", ["vec_id", "embedding"])
     assert sorted(map(tuple, queries.nearest_vectors(spark, sample_dir).collect())) == plain_top_k(rows, 50, 5)
+
+
+def test_report_matches_its_statement(spark, sample_dir):
+    assert_matches_sql(queries.nearest_vectors(spark, sample_dir), sample_dir, queries_sql.NEAREST_VECTORS)
