@@ -1,7 +1,7 @@
 """A scanner for keys, tokens and passwords, whose false positives a random forest removes.
 
 One broad pattern finds candidates. The forest judges each by its length, its character transitions, how much of it
-is dictionary words, the path of its document and the words around it. It is trained on reviewed findings and then
+is dictionary words, the path of its document and the words around it. It is trained on labelled findings and then
 compiled into a SQL expression, so a scan runs on built-in functions alone.
 """
 
@@ -90,15 +90,15 @@ def fit(
     depth: int = 8,
     max_findings: int = 100_000,
 ) -> SecretModel:
-    """Train on reviewed candidates ``path, value, before, after`` with the verdict ``is_secret``.
+    """Train on labelled candidates ``path, value, before, after`` with the verdict ``is_secret``.
 
     Rows without a value or a verdict are ignored. Of more than ``max_findings`` rows, a hash picks that many. Without
     any, the model knows no false positive and takes every candidate for a secret.
     """
-    reviewed = findings.select("path", "value", "before", "after", F.col("is_secret").cast("double").alias("label"))
-    reviewed = reviewed.dropna(subset=["value", "label"])
+    labelled = findings.select("path", "value", "before", "after", F.col("is_secret").cast("double").alias("label"))
+    labelled = labelled.dropna(subset=["value", "label"])
     features = _features(dictionary)
-    sample = reviewed.orderBy(F.xxhash64(*reviewed.columns)).limit(max_findings)
+    sample = labelled.orderBy(F.xxhash64(*labelled.columns)).limit(max_findings)
     examples = stored(sample.withColumns(features).select("label", *features))
     if examples.isEmpty():
         return SecretModel(["1.0D"], dictionary)

@@ -30,7 +30,8 @@ def labelled(spark, rows):
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(number, text_in(name, number, 60), name) for number, name in enumerate(["aa", "bb", "cc"] * 40)]
-    rows += [rows[0], (None, rows[1][1], "bb"), (200, None, "aa"), (201, "12", "zz"), (202, text_in("unknown", 0, 9), None)]
+    rows += [rows[0], (None, rows[1][1], "bb"), (200, None, "aa"), (201, "12", "zz")]
+    rows.append((202, text_in("unknown", 0, 9), None))
     return language.fit(labelled(spark, rows), examples_per_language=30)
 
 

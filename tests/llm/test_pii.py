@@ -81,7 +81,8 @@ def test_disguised_identifiers_are_found_at_their_source_characters(spark):
 
 
 def test_harmless_and_odd_rows_stay_as_they_are(spark):
-    rows = [*enumerate([*HARMLESS, "1" * 200_000, "a" * 200_000 + "@", "9" * 5000 + ".1.1.1", "one " * 9000]), *odd_rows()]
+    endless = ["1" * 200_000, "a" * 200_000 + "@", "9" * 5000 + ".1.1.1", "one " * 9000]
+    rows = [*enumerate(HARMLESS + endless), *odd_rows()]
     found = redact(find_personal_data(documents(spark, rows))).collect()
     assert Counter((row.doc_id, row.text) for row in found) == Counter(rows)
     assert all(row.personal_data == [] for row in found)

@@ -12,7 +12,7 @@ from tests.llm.support import documents, odd_rows
 KEY = "q8Zr4Tn1Wx7Kp2Lm9Vb3"
 
 
-def reviewed(spark, seed, count):
+def labelled(spark, seed, count):
     """Findings of which each kind of false positive differs from the secrets in a single group of features."""
     chance, rows = random.Random(seed), []
     for _ in range(count):
@@ -35,7 +35,7 @@ def files(spark, rows):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return fit(reviewed(spark, 1, 150))
+    return fit(labelled(spark, 1, 150))
 
 
 def test_candidates_have_exact_offsets(spark):
@@ -49,7 +49,7 @@ def test_candidates_have_exact_offsets(spark):
 
 
 def test_the_forest_is_accurate_on_unseen_findings(spark, model):
-    findings = reviewed(spark, 2, 100).dropna(subset="before").withColumnRenamed("is_secret", "truth")
+    findings = labelled(spark, 2, 100).dropna(subset="before").withColumnRenamed("is_secret", "truth")
     rows = score_candidates(findings.withColumn("characters", F.lit("in the way")), model).collect()
     assert sum(row.is_secret == row.truth for row in rows) >= 0.97 * len(rows)
     assert all(0 <= row.score <= 1 and row.characters == "in the way" for row in rows)
@@ -64,7 +64,7 @@ def test_a_scan_keeps_secrets_and_runs_no_python(spark, model):
     assert not any(word in plan for word in ("Python", "Arrow", "UDF"))
 
 
-def test_without_reviews_every_candidate_is_reported(spark, model):
-    untrained = fit(reviewed(spark, 1, 0))
+def test_without_labels_every_candidate_is_reported(spark, model):
+    untrained = fit(labelled(spark, 1, 0))
     assert [row.score for row in scan(files(spark, [(2, "checksum: abcdef")]), untrained).collect()] == [1.0]
     assert scan(files(spark, []), model).collect() == []
