@@ -169,6 +169,10 @@ _SPOKEN_GAP = re.compile(r",? ?|-")
 _NUMBER_GAP = re.compile(r"[ ,.()-]{1,3}")
 
 _NOT_ASCII = re.compile(r"[^\x00-\x7fÀ-ÿ]")
+# Letters that are typed for 0 and 1, and a number that may have some among its digits.
+_LETTER_DIGITS = {"O": "0", "o": "0", "I": "1", "l": "1"}
+_LETTERED_NUMBER = re.compile(r"(?<![\w.-])[0-9OoIl]++(?:[.-][0-9OoIl]++\b)*+\b")
+_DIGIT = re.compile("[0-9]")
 _OPEN, _CLOSE = r"[\[({<] ?", r" ?[\])}>]"
 _DOT = rf"(?:[ ]?{_OPEN}(?:dot|punkt|point|punto|\.){_CLOSE} ?| (?:dot|punkt|punto) |_dot_)"
 _MARKED_SIGN = re.compile(
@@ -218,6 +222,13 @@ def _undo_marked_signs(text: str) -> Iterator[Edit]:
         yield start, done, "@" if match.lastindex else "."
 
 
+def _undo_lettered_digits(text: str) -> Iterator[Edit]:
+    for number in _LETTERED_NUMBER.finditer(text) if _DIGIT.search(text) else ():
+        for place, character in enumerate(number[0] if _DIGIT.search(number[0]) else "", number.start()):
+            if character in _LETTER_DIGITS:
+                yield place, place + 1, _LETTER_DIGITS[character]
+
+
 def _undo_spelled_digits(text: str) -> Iterator[Edit]:
     lower = _lower(text)
     joined_left = False
@@ -244,5 +255,6 @@ _TRANSDUCERS: tuple[Callable[[str], Iterator[Edit]], ...] = (
     _undo_homoglyphs,
     _undo_bare_at,
     _undo_marked_signs,
+    _undo_lettered_digits,
     _undo_spelled_digits,
 )

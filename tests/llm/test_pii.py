@@ -22,10 +22,12 @@ DISGUISED = [
     ("ip", "192[.]0[.]2[.]17"),
     ("ip", "one nine two dot zero dot two dot one"),
     ("ip", "192.0.2.one"),
+    ("ip", "l92.O.2.I7"),
     ("ip", "١٩٢.٠.٢.١"),
     ("card", "four one one one 1111 1111 11 one-one"),
     ("card", "vier eins eins eins " + " ".join(["eins"] * 12)),
     ("card", "④111\xa01111‑1111 １１１１"),
+    ("phone", "+1 555 O1O 9999"),
     ("phone", "plus one, five five five, oh one oh, nine nine nine nine"),
     ("phone", "＋1 (555) zéro un zéro-9999"),
 ]
