@@ -16,6 +16,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from feedworks.functions.text import folded, halve_double_spaces, trim
+from feedworks.schemas import LONGEST_VALUE
 
 MIN_SIMILARITY = 0.85
 _PHRASES = 6
@@ -40,7 +41,8 @@ def province_of(address: Column | str, spellings: Mapping[str, str]) -> Column:
                 found = pc.coalesce(found, provinces.take(undecided.indices))
             yield found
 
-    return first_similar(candidate_phrases(address))
+    longest = max(map(len, spellings.values()), default=0)
+    return first_similar(candidate_phrases(address)).alias("province", metadata={LONGEST_VALUE: longest})
 
 
 def candidate_phrases(address: Column | str) -> Column:

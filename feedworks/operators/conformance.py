@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from feedworks.functions.dates import is_month
 from feedworks.functions.numbers import parse_amount, parse_count
-from feedworks.schemas import TableSpec
+from feedworks.schemas import LONGEST_VALUE, TableSpec
 
 VERDICT = ("reason", "column_name", "actual_length", "max_length")
 
@@ -34,6 +35,10 @@ def conform(rows: DataFrame, spec: TableSpec, keep: Sequence[str] = (), refusal:
             arrays[f"_{data_type}s"] = F.transform(F.array(*names), parser)
             values |= {name: f"_{data_type}s[{place}]" for place, name in enumerate(names)}
 
+    # A column that is known to fit is not checked, and so not computed at all for a reader who has no use for it.
+    longest = {column.name: column.metadata.get(LONGEST_VALUE, math.inf) for column in rows.schema}
+    fitting = [f.name for f in spec.fields if not f.in_bytes and longest.get(f.name, math.inf) <= (f.max_length or 0)]
+
     typed = rows.withColumns(arrays).selectExpr(
         *keep,
         f"string({refusal or 'null'}) as _refusal",
@@ -42,7 +47,7 @@ def conform(rows: DataFrame, spec: TableSpec, keep: Sequence[str] = (), refusal:
     )
     return (
         typed.withColumn("_dated", is_month(spec.month_column) if spec.month_column else F.lit(True))
-        .transform(_with_verdict, list(_objections(spec, [f.name for f in parsed])))
+        .transform(_with_verdict, list(_objections(spec, [f.name for f in parsed], fitting)))
         .selectExpr(*keep, *spec.columns, *VERDICT)
     )
 
@@ -57,7 +62,7 @@ class _Objection(NamedTuple):
     max_length: str = "null"
 
 
-def _objections(spec: TableSpec, parsed: Sequence[str]) -> Iterator[_Objection]:
+def _objections(spec: TableSpec, parsed: Sequence[str], fitting: Sequence[str]) -> Iterator[_Objection]:
     """In order of precedence."""
     yield _Objection("_refusal is not null", "null")
     for name in (field.name for field in spec.fields if field.required):
@@ -68,7 +73,7 @@ def _objections(spec: TableSpec, parsed: Sequence[str]) -> Iterator[_Objection]:
     yield _Objection("not _dated", "'bad_month'")
     for name in parsed:
         yield _Objection(f"_has_{name} and {name} is null", "'bad_number'", f"'{name}'")
-    for field in (field for field in spec.fields if field.max_length):
+    for field in (field for field in spec.fields if field.max_length and field.name not in fitting):
         name, limit = field.name, str(field.max_length)
         length = f"octet_length({name})" if field.in_bytes else f"length({name})"
         yield _Objection(f"{length} > {limit}", "'too_long'", f"'{name}'", length, limit)

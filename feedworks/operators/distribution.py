@@ -40,11 +40,20 @@ class Distribution:
         counts = measure_values(rows, measures, keys).groupBy(*group, "value").agg(F.count("*").alias("weight"))
         return cls(scratch_table(counts), group)
 
+    @classmethod
+    def of_rows(cls, rows: DataFrame, measures: Sequence[str]) -> Distribution:
+        """Like :meth:`of_columns`, but each question scans the rows, and no value is shuffled. It knows no mode."""
+        return cls(measure_values(rows, measures), ("measure",))
+
     def band(self, lower: float, upper: float) -> Distribution:
         """The values between two quantiles, both included."""
+        return replace(self, table=self.marked(lower, upper).where("in_band").drop("in_band"))
+
+    def marked(self, lower: float, upper: float) -> DataFrame:
+        """The table with ``in_band``: whether the value lies between two quantiles, both included."""
         limits = fences(exact_quantiles(self.table, self.keys, [lower, upper]), widening=0)
-        inside = self._joined(limits).where("value between lower_fence and upper_fence")
-        return replace(self, table=inside.select(*self.table.columns))
+        in_band = "value between lower_fence and upper_fence as in_band"
+        return self._joined(limits).selectExpr(*self.table.columns, in_band)
 
     def summary(self) -> DataFrame:
         """Per group: the count, the standard quantiles, extremes, mean and the smallest most frequent value."""
@@ -165,9 +174,9 @@ class Distribution:
 
 def summarize_measures(rows: DataFrame, measures: Sequence[str], trim: tuple[float, float] = (0.01, 0.99)) -> DataFrame:
     """Two rows of :meth:`Distribution.summary` per column: band ``all``, and band ``trimmed`` without the tails."""
-    whole = Distribution.of_columns(rows, measures)
-    bands = {"all": whole, "trimmed": whole.band(*trim)}
-    both = stack(band.table.withColumn("band", F.lit(name)) for name, band in bands.items())
+    bands = ("all", "trimmed")
+    marked = Distribution.of_columns(rows, measures).marked(*trim)
+    both = marked.withColumn("band", F.explode(F.lit(list(bands)))).where("band = 'all' or in_band").drop("in_band")
     summary = Distribution(both, ("measure", "band")).summary()
     wanted = local_table(rows.sparkSession, product(measures, bands), "measure string, band string")
     return wanted.join(summary, ["measure", "band"], "left").fillna({"value_count": 0})

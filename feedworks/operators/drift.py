@@ -24,8 +24,7 @@ EMPTY_SHARE = 0.0001
 
 def equal_width_edges(values: DataFrame, keys: Sequence[str], bins: int = BINS) -> DataFrame:
     """Per group, ``edges`` evenly spaced from the least to the greatest ``value``."""
-    inner = [f"min(value) + (max(value) - min(value)) * {n} / {bins}" for n in range(bins)]
-    return values.groupBy(*keys).agg(F.expr(f"array({', '.join(inner)}, max(value))").alias("edges"))
+    return values.groupBy(*keys).agg(_evenly_spaced("min(value)", "max(value)", bins).alias("edges"))
 
 
 def quantile_edges(values: DataFrame, keys: Sequence[str], bins: int = BINS) -> DataFrame:
@@ -44,15 +43,15 @@ def estimated_quantile_edges(values: DataFrame, keys: Sequence[str], bins: int =
 BUCKET_TYPES = {"bins": equal_width_edges, "quantiles": quantile_edges, "estimated_quantiles": estimated_quantile_edges}
 
 
-def bin_number(bins: int = BINS) -> Column:
+def bin_number(bins: int = BINS, edges: str = "edges") -> Column:
     """The bin of ``value`` among ``edges``, from 1; null outside them. Only the last bin includes its upper edge."""
-    passed = "".join(f" + int(value >= edges[{n}])" for n in range(1, bins))
-    return F.expr(f"case when value between edges[0] and edges[{bins}] then 1{passed} end")
+    passed = "".join(f" + int(value >= {edges}[{n}])" for n in range(1, bins))
+    return F.expr(f"case when value between {edges}[0] and {edges}[{bins}] then 1{passed} end")
 
 
-def bin_counts(bins: int = BINS, condition: str = "true") -> Column:
-    """Aggregate the column ``bin`` to an array with one count per bin."""
-    return F.expr(f"array({', '.join(f'count_if(bin = {n} and {condition})' for n in range(1, bins + 1))})")
+def bin_counts(bins: int = BINS, weight: str = "1L") -> Column:
+    """Aggregate the column ``bin`` to an array with one count, or total ``weight``, per bin."""
+    return F.expr(f"array({', '.join(f'coalesce(sum(if(bin = {n}, {weight}, 0)), 0)' for n in range(1, bins + 1))})")
 
 
 def stability_index(expected_counts: str, expected_size: str, actual_counts: str, actual_size: str) -> Column:
@@ -80,23 +79,21 @@ def population_stability(
     """
     keys = ["measure", "bucket_type"]
     baseline = measure_values(expected, measures)
-    edges_by_kind = {kind: BUCKET_TYPES[kind](baseline, ["measure"], bins) for kind in bucket_types}
-    edges = summary_side(stack(found.withColumn("bucket_type", F.lit(kind)) for kind, found in edges_by_kind.items()))
-    values = (
-        baseline.withColumn("is_expected", F.lit(True))
-        .unionByName(measure_values(actual, measures).withColumn("is_expected", F.lit(False)))
-        .withColumn("bucket_type", F.explode(F.lit(list(bucket_types))))
+    all_edges = _edges_by_type(baseline, bucket_types, bins)
+    edges = all_edges.unpivot("measure", list(bucket_types), "bucket_type", "edges")
+    samples = {"expected": baseline, "actual": measure_values(actual, measures)}
+    # A value is binned in all ways at once, and only the few combinations of bins are then told apart by type.
+    cells = (
+        stack(values.withColumn("is_expected", F.lit(name == "expected")) for name, values in samples.items())
+        .join(all_edges, "measure", "left")
+        .groupBy("measure", "is_expected", *(bin_number(bins, kind).alias(kind) for kind in bucket_types))
+        .count()
+        .unpivot(["measure", "is_expected", "count"], list(bucket_types), "bucket_type", "bin")
+        .selectExpr(*keys, "bin", "if(is_expected, count, 0) as expected", "if(is_expected, 0, count) as actual")
     )
-    counts = (
-        values.join(edges, keys, "left")
-        .withColumn("bin", bin_number(bins))
-        .groupBy(*keys)
-        .agg(
-            F.count_if("is_expected").alias("expected_size"),
-            F.expr("count_if(not is_expected)").alias("actual_size"),
-            bin_counts(bins, "is_expected").alias("expected_counts"),
-            bin_counts(bins, "not is_expected").alias("actual_counts"),
-        )
+    counts = cells.groupBy(*keys).agg(
+        *(F.sum(name).alias(f"{name}_size") for name in samples),
+        *(bin_counts(bins, name).alias(f"{name}_counts") for name in samples),
     )
     pairs = [(measure, kind) for measure in measures for kind in bucket_types]
     return (
@@ -108,6 +105,20 @@ def population_stability(
     )
 
 
+def _edges_by_type(baseline: DataFrame, bucket_types: Sequence[str], bins: int) -> DataFrame:
+    """Per measure, a column of edges for each type. Quantiles include the extremes, which saves equal widths a scan."""
+    first, *others = [kind for kind in bucket_types if kind != "bins"] or ["bins"]
+    edges = BUCKET_TYPES[first](baseline, ["measure"], bins).toDF("measure", first)
+    for kind in others:
+        edges = edges.join(BUCKET_TYPES[kind](baseline, ["measure"], bins).toDF("measure", kind), "measure")
+    return summary_side(edges.withColumn("bins", _evenly_spaced(f"{first}[0]", f"{first}[{bins}]", bins)))
+
+
+def _evenly_spaced(low: str, high: str, bins: int) -> Column:
+    inner = [f"{low} + ({high} - {low}) * {n} / {bins}" for n in range(bins)]
+    return F.expr(f"array({', '.join(inner)}, {high})")
+
+
 def stability_by_bin(comparison: DataFrame) -> DataFrame:
     """Spell out :func:`population_stability` with one row per bin. Comparisons without an index give no rows."""
     return (

@@ -14,6 +14,7 @@ from feedworks.operators.joins import salted_join
 from feedworks.operators.phones import with_phone
 from feedworks.operators.registrations import PRECEDENCE
 from feedworks.sources.lookups import Prefixes
+from feedworks.workspace import checkpoint
 
 # Two names match if they differ by at most one edit in this many characters.
 CHARACTERS_PER_TYPO = 5
@@ -24,7 +25,8 @@ def with_registration(
 ) -> DataFrame:
     """Add ``phone_number``, the token of the standardized ``phone``, and its current row as ``registered``."""
     keyed = with_phone(records, "phone", prefixes, number="phone_number")
-    keyed = keyed.withColumn("phone_number", cipher.tokenize("phone_number"))
+    # The search for hot numbers and the join would each standardize and encrypt them.
+    keyed = checkpoint(keyed.withColumn("phone_number", cipher.tokenize("phone_number")))
     registrations = current.select("phone_number", F.struct(*PRECEDENCE).alias("registered"))
     how = "left" if keep_unpaired else "inner"
     return salted_join(keyed, registrations, ["phone_number"], how, salt_by=["record_id"])
@@ -83,7 +85,7 @@ def verify_records(
     compared = (
         with_registration(records, current, prefixes, cipher, keep_unpaired=True)
         .transform(with_name_agreement, "fullname", "registered.fullname")
-        .transform(with_address_agreement, "address", "registered.address", gazetteer)
+        .transform(with_address_agreement, F.expr("nvl2(registered, address, null)"), "registered.address", gazetteer)
         .transform(with_document_agreement, prefixes, cipher)
     )
     status = "if(phone_number is null, 'no_number', nvl2(registered, 'checked', 'unregistered'))"

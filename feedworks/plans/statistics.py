@@ -101,7 +101,7 @@ def _bills(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _usual_totals(spark: SparkSession, data_dir: str) -> Distribution:
-    return Distribution.of_columns(_bills(spark, data_dir), ["bill_total"]).band(0.01, 0.99)
+    return Distribution.of_rows(_bills(spark, data_dir), ["bill_total"]).band(0.01, 0.99)
 
 
 def _half_years(spark: SparkSession, data_dir: str, measures: Sequence[str], bucket_types: Sequence[str]) -> DataFrame:

@@ -6,6 +6,9 @@ import re
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
+# The key, in a column's metadata, of a number of characters that none of its values exceeds.
+LONGEST_VALUE = "longest_value"
+
 # Type names accepted in declarations, and the Spark type that each one means.
 _SPARK_TYPES = {
     "varchar": "string",

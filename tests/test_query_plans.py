@@ -66,3 +66,7 @@ def test_a_feed_is_checked_in_one_stage_with_one_python_step(spark, sample_dir,
     plan = final_plan(accepted(Checker(feed, lookups, cipher).check_lines(deliveries.rows.join(files, "file_id"))))
     assert "ShuffleQueryStage" not in plan
     assert plan.count("EvalPython") == 1
+
+
+def test_a_report_without_provinces_does_not_resolve_them(spark, sample_dir):
+    assert "Python" not in final_plan(ready_made_queries()["subscriber_mix"](spark, sample_dir))
