@@ -44,7 +44,8 @@ _TITLE_CASE = rf"""text -> if(
     array_join(transform(
         regexp_extract_all(regexp_replace(text, r'{_FINAL_SIGMA}', 'ς'), r'\p{{LC}}+|\P{{LC}}+', 0),
         run -> if(run rlike r'\P{{LC}}', run, collate(
-            initcap(collate(left(run, 1), 'UNICODE')) || lower(collate(replace(substring(run, 2), 'Σ', 'σ'), 'UNICODE')),
+            initcap(collate(left(run, 1), 'UNICODE'))
+            || lower(collate(replace(substring(run, 2), 'Σ', 'σ'), 'UNICODE')),
             'UTF8_BINARY'
         ))
     ), ''),

@@ -21,7 +21,8 @@ MAX_EDITS = 2
 
 # Deleting two characters gives quadratically many signatures, so longer keys are cut into segments instead.
 _MAX_DELETION_LENGTH = 48
-# A segment that this many times the squared key length share is crowded, and its keys get deletion signatures after all.
+# A segment is crowded once its keys outnumber this share of their squared length. Comparing them all would then cost
+# more than their deletion signatures, so they get those after all.
 _CROWDED_SHARE = 1 / 16
 
 

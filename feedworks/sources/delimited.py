@@ -39,7 +39,8 @@ def header_verdict(names: Column | str, expected: Sequence[str]) -> dict[str, Co
 def field_rows(lines: DataFrame, separator: Column, origin: Sequence[str]) -> DataFrame:
     """One row per ``line`` and name of its ``header``: ``origin…, field_no, field_name, value``.
 
-    Short lines are padded with nulls. Empty lines and lines with more fields than the header are skipped.
+    Short lines are padded with nulls. Empty lines and lines with more fields than the header are skipped. This is a
+    view for people: bytes that are not UTF-8 show as replacement characters, whereas a load quarantines them.
     """
     split = lines.where("line != ''").select(
         *origin, header_names("header", separator).alias("names"), split_fields("line", separator).alias("fields")

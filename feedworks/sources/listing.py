@@ -11,7 +11,6 @@ import json
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from fnmatch import fnmatchcase
-from functools import partial
 from itertools import batched
 from urllib.parse import quote
 
@@ -33,7 +32,7 @@ JOB_MARKERS = ("_SUCCESS", "_temporary", "_spark_metadata", ".spark-staging-*",
 
 _FILE = "path string, location string, size_bytes bigint, landed_at timestamp_ntz"
 _ARROW_FILE = {"path": pa.string(), "location": pa.string(), "size_bytes": pa.int64(), "landed_at": pa.timestamp("us")}
-_ENTRIES_PER_BATCH = 10_000
+_FILES_PER_BATCH = 10_000
 
 
 def list_files(
@@ -43,11 +42,13 @@ def list_files(
 
     None is opened. Files and folders whose name matches one of the ``ignored`` patterns are left out.
     """
-    root = local_table(spark, [(qualified(spark, folder), None, None, None)], _FILE)
-    entries = root.mapInArrow(partial(_open_folders, recursive=False, ignored=ignored), _FILE)
-    if recursive:
-        entries = entries.repartition("path").mapInArrow(partial(_open_folders, recursive=True, ignored=ignored), _FILE)
-    return checkpoint(entries.where("location is not null"))
+    landing = _Landing(qualified(spark, folder), ignored)
+    shares = local_table(spark, zip(landing.shares() if recursive else [landing.folder]), "folder string")
+
+    def list_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (files for batch in batches for share in batch["folder"].to_pylist() for files in landing.files(share))
+
+    return checkpoint(shares.mapInArrow(list_shares, _FILE))
 
 
 def watch_files(spark: SparkSession, folder: str, ignored: Sequence[str] = JOB_MARKERS) -> DataFrame:
@@ -78,36 +79,37 @@ def inventory(files: DataFrame) -> DataFrame:
     return located.join(folder_sizes, "folder").select(*located.columns, "folder_files", size_text)
 
 
-def _entries(folder: str, recursive: bool, ignored: Sequence[str]) -> Iterator[dict]:
-    """The files in a folder. Its subfolders are searched as well, or else given by their ``path`` alone."""
-    system, start = resolve(_location(folder))
-    for entry in system.get_file_info(fs.FileSelector(start)):
-        path = f"{folder.rstrip('/')}/{entry.base_name}"
-        if any(fnmatchcase(entry.base_name, pattern) for pattern in ignored):
-            continue
-        if entry.is_file:
-            landed_at = entry.mtime.replace(tzinfo=None)
-            yield {"path": path, "location": _location(path), "size_bytes": entry.size, "landed_at": landed_at}
-        elif entry.type == fs.FileType.Directory:
-            yield from _entries(path, recursive, ignored) if recursive else [{"path": path}]
+@dataclass(frozen=True)
+class _Landing:
+    """A folder tree, divided into shares that tasks list: the folder's own files, and each whole subfolder."""
 
+    folder: str
+    ignored: Sequence[str]
 
-def _location(path: str) -> str:
-    return quote(path, safe=":/@=")
+    def shares(self) -> list[str]:
+        return [self.folder, *(path for path, entry in self._entries(self.folder) if not entry.is_file)]
 
+    def files(self, share: str) -> Iterator[pa.RecordBatch]:
+        for files in batched(self.walk(share, recursive=share != self.folder), _FILES_PER_BATCH):
+            yield pa.record_batch(list(zip(*files)), pa.schema(_ARROW_FILE))
 
-def _as_batches(entries: Iterator[dict]) -> Iterator[pa.RecordBatch]:
-    for batch in batched(entries, _ENTRIES_PER_BATCH):
-        yield pa.RecordBatch.from_pylist(batch, pa.schema(_ARROW_FILE))
+    def walk(self, folder: str, recursive: bool = True) -> Iterator[tuple]:
+        for path, entry in self._entries(folder):
+            if entry.is_file:
+                yield path, _location(path), entry.size, entry.mtime.replace(tzinfo=None)
+            elif recursive:
+                yield from self.walk(path)
 
+    def _entries(self, folder: str) -> Iterator[tuple[str, fs.FileInfo]]:
+        system, start = resolve(_location(folder))
+        for entry in system.get_file_info(fs.FileSelector(start)):
+            is_ignored = any(fnmatchcase(entry.base_name, pattern) for pattern in self.ignored)
+            if entry.type in (fs.FileType.File, fs.FileType.Directory) and not is_ignored:
+                yield f"{folder.rstrip('/')}/{entry.base_name}", entry
 
-def _open_folders(
-    batches: Iterator[pa.RecordBatch], recursive: bool, ignored: Sequence[str]
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield batch.filter(batch["location"].is_valid())
-        for folder in batch["path"].filter(batch["location"].is_null()).to_pylist():
-            yield from _as_batches(_entries(folder, recursive, ignored))
+
+def _location(path: str) -> str:
+    return quote(path, safe=":/@=")
 
 
 class _LandingSource(DataSource):
@@ -119,27 +121,24 @@ class _LandingSource(DataSource):
         return _FILE
 
     def streamReader(self, schema) -> DataSourceStreamReader:
-        return _LandingReader(self.options["folder"], json.loads(self.options["ignored"]))
+        return _LandingReader(_Landing(self.options["folder"], json.loads(self.options["ignored"])))
 
 
 @dataclass
 class _LandingReader(DataSourceStreamReader):
     """An offset is a digest of the listing, so a file counts as arrived whatever time it carries."""
 
-    folder: str
-    ignored: Sequence[str]
+    landing: _Landing
 
     def initialOffset(self) -> dict:
         return {"digest": "0"}
 
     def latestOffset(self) -> dict:
-        digests = (hashlib.sha256(repr(file).encode()).digest() for file in _entries(self.folder, True, self.ignored))
+        digests = (hashlib.sha256(repr(file).encode()).digest() for file in self.landing.walk(self.landing.folder))
         return {"digest": f"{sum(map(int.from_bytes, digests)):x}"}
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
-        below = (entry["path"] for entry in _entries(self.folder, False, self.ignored) if "location" not in entry)
-        return list(map(InputPartition, [self.folder, *below]))
+        return list(map(InputPartition, self.landing.shares()))
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
-        entries = _entries(partition.value, partition.value != self.folder, self.ignored)
-        return _as_batches(entry for entry in entries if "location" in entry)
+        return self.landing.files(partition.value)
