@@ -48,8 +48,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Give every row's ``doc_id, token_ids, n_tokens`` and a digest of the decoded text. Null has no tokens."""
-    vocabulary = bpe.Vocabulary.load()
-    return bpe.decode(bpe.encode(docs, vocabulary), vocabulary).select(
+    return bpe.round_trip(docs, bpe.Vocabulary.load()).select(
         "doc_id",
         "token_ids",
         F.size("token_ids").cast("bigint").alias("n_tokens"),

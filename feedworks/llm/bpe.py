@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import os
+from collections.abc import Callable
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -21,7 +22,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedworks.llm.arrays import flat_bytes, list_array, offsets_of
+from feedworks.llm.arrays import flat_bytes, list_array, offsets_of, struct_array
 from feedworks.llm.frames import batch_function, text_function, whole_text
 
 LEAF_CHARACTERS = 16_384
@@ -61,6 +62,14 @@ class Vocabulary:
         by_id |= {number: token.encode() for token, number in special.items()}
         return cls(pa.array([by_id.get(number, b"") for number in range(max(by_id) + 1)]), special)
 
+    def texts_of(self, lists: pa.Array) -> pa.Array:
+        """The text of each list of token ids."""
+        ids = lists.flatten()
+        known = pc.if_else(pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(self.tokens))), ids, None)
+        data, offsets = flat_bytes(self.tokens.take(known).fill_null(b""))
+        bounds = offsets[offsets_of(lists.value_lengths().fill_null(0).to_numpy())]
+        return pa.array([part.tobytes().decode(errors="replace") for part in np.split(data, bounds[1:-1])])
+
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, leaf_characters: int = LEAF_CHARACTERS) -> DataFrame:
     """One row ``doc_id, token_ids`` for every row of ``docs``, also where ids are null or rows repeated.
@@ -69,11 +78,36 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, leaf_characters: int = LEAF_
     ``leaf_characters`` is a tree of one leaf and is encoded where it is read; the result does not depend on that size.
     Other columns are ignored, and an empty table gives no rows.
     """
+    return _encode(docs, vocabulary, leaf_characters, lambda ids: struct_array(token_ids=ids), "token_ids array<int>")
+
+
+def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Add ``decoded``, the text of ``token_ids``, special tokens included.
+
+    Unknown and null ids are skipped, a null list is empty, and bytes that are not UTF-8 become replacement characters.
+    """
+    return rows.withColumn("decoded", batch_function(rows.sparkSession, vocabulary.texts_of, "string")("token_ids"))
+
+
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, leaf_characters: int = LEAF_CHARACTERS) -> DataFrame:
+    """:func:`encode` and then :func:`decode`, within one Python process per task instead of two."""
+
+    def with_texts(ids: pa.Array) -> pa.Array:
+        return struct_array(token_ids=ids, decoded=vocabulary.texts_of(ids))
+
+    return _encode(docs, vocabulary, leaf_characters, with_texts, "token_ids array<int>, decoded string")
+
+
+def _encode(
+    docs: DataFrame, vocabulary: Vocabulary, leaf_characters: int, finish: Callable[[pa.Array], pa.Array], fields: str
+) -> DataFrame:
+    """``doc_id`` and the ``fields`` that ``finish`` makes of the token ids of whole texts."""
     if leaf_characters < 1:
         raise ValueError("a leaf has at least one character")
     encoder, spark = _Encoder(vocabulary), docs.sparkSession
+    encode_whole = text_function(spark, lambda texts: finish(encoder.encode_leaves(texts)), fields)
     encode_leaves = text_function(spark, encoder.encode_leaves, "array<int>")
-    join_leaves = batch_function(spark, encoder.join_leaves, "array<int>")
+    join_leaves = batch_function(spark, lambda trees: finish(encoder.join_leaves(trees)), fields)
     texts = docs.select("doc_id", whole_text().alias("text"))
     is_long = F.length("text") > leaf_characters
 
@@ -85,26 +119,10 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, leaf_characters: int = LEAF_
     dealt = leaves.groupBy(*leaves.columns).agg(F.count("*").cast("int").alias("copies"))
     trees = dealt.withColumn("ids", encode_leaves("leaf")).groupBy("doc_id", "digest", "copies")
     gathered = trees.agg(F.sort_array(F.collect_list(F.struct("place", "ids"))).ids.alias("leaves"))
-    joined = gathered.withColumn("token_ids", join_leaves("leaves"))
-    long = joined.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select("doc_id", "token_ids")
-    return texts.where(~is_long).select("doc_id", encode_leaves("text").alias("token_ids")).unionByName(long)
-
-
-def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add ``decoded``, the text of ``token_ids``, special tokens included.
-
-    Unknown and null ids are skipped, a null list is empty, and bytes that are not UTF-8 become replacement characters.
-    """
-    tokens = pa.concat_arrays([vocabulary.tokens, pa.array([b""])])
-
-    def to_text(lists: pa.Array) -> pa.Array:
-        ids = lists.flatten()
-        is_known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens)))
-        data, offsets = flat_bytes(tokens.take(pc.if_else(is_known.fill_null(False), ids, len(tokens) - 1)))
-        bounds = offsets[offsets_of(lists.value_lengths().fill_null(0).to_numpy())]
-        return pa.array([part.tobytes().decode(errors="replace") for part in np.split(data, bounds[1:-1])])
-
-    return rows.withColumn("decoded", batch_function(rows.sparkSession, to_text, "string")("token_ids"))
+    joined = gathered.withColumn("result", join_leaves("leaves"))
+    long = joined.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select("doc_id", "result")
+    short = texts.where(~is_long).select("doc_id", encode_whole("text").alias("result"))
+    return short.unionByName(long).select("doc_id", "result.*")
 
 
 def _byte_alphabet() -> dict[int, int]:

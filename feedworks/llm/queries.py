@@ -117,8 +117,7 @@ def training_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the number of BPE tokens, a digest of their ids, and one of the text that they decode to."""
-    vocabulary = bpe.Vocabulary.load()
-    return bpe.decode(bpe.encode(read_texts(spark, data_dir), vocabulary), vocabulary).select(
+    return bpe.round_trip(read_texts(spark, data_dir), bpe.Vocabulary.load()).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

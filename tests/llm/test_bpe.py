@@ -7,7 +7,7 @@ from tokenizers import Tokenizer
 
 from feedworks.frames import local_table
 from feedworks.llm import queries
-from feedworks.llm.bpe import Vocabulary, decode, encode
+from feedworks.llm.bpe import Vocabulary, decode, encode, round_trip
 from tests.llm.support import documents, odd_rows, sample_rows, sha256
 
 
@@ -27,7 +27,7 @@ def library_ids(tokenizer, rows):
 
 
 def assert_like_the_library(spark, tokenizer, vocabulary, rows, **options):
-    found = decode(encode(documents(spark, rows), vocabulary, **options), vocabulary).toArrow().to_pylist()
+    found = round_trip(documents(spark, rows), vocabulary, **options).toArrow().to_pylist()
     expected = [(doc_id, ids, text or "") for (doc_id, text), ids in zip(rows, library_ids(tokenizer, rows))]
     found = Counter((row["doc_id"], tuple(row["token_ids"]), row["decoded"]) for row in found)
     assert [row[0] for row in (found - Counter(expected)) + (Counter(expected) - found)] == []
@@ -61,6 +61,12 @@ def test_any_ids_decode_as_the_library_does(spark, tokenizer, vocabulary):
     assert [row.decoded for row in sorted(decode(rows, vocabulary).collect())] == expected
 
 
+def test_encoding_and_decoding_apart_equal_the_round_trip(spark, vocabulary):
+    docs = documents(spark, [(1, "a short text"), (2, "a longer téxt " * 20), (3, None)])
+    apart = decode(encode(docs, vocabulary, leaf_characters=50), vocabulary)
+    assert sorted(apart.collect()) == sorted(round_trip(docs, vocabulary).collect())
+
+
 def test_an_empty_table_has_no_tokens(spark, vocabulary):
     assert decode(encode(documents(spark, []), vocabulary), vocabulary).collect() == []
 
