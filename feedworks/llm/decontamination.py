@@ -81,7 +81,7 @@ def longest_matches(docs: DataFrame, benchmark: DataFrame, block_bytes: int = BL
         def search(batches: Batches) -> Batches:
             for batch in batches:
                 for part in text_slices(batch["text"], _SHARD_BYTES):
-                    yield _Shard(batch["text"][part], block.value).longest_per_item(batch["doc_id"][part])
+                    yield _Shard(batch["text"][part], block).longest_per_item(batch["doc_id"][part])
 
         return map_batches(texts, search, schema)
 
@@ -101,7 +101,7 @@ def _with_findings(
 
     def search(block: Broadcast) -> Column:
         def passages(texts: pa.Array) -> pa.Array:
-            return _Shard(texts, block.value).passages(window)
+            return _Shard(texts, block).passages(window)
 
         return text_function(docs.sparkSession, passages, findings, _SHARD_BYTES)(text_bytes())
 
@@ -132,7 +132,8 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[Broadcast]:
         items = stored(with_running_total(items, [], ["item_id", "text"], F.col("size")))
     for start in range(0, total, block_bytes):
         block = items.where(F.col("before").between(start, start + block_bytes - 1)) if total > block_bytes else items
-        yield benchmark.sparkSession.sparkContext.broadcast(_Block.of(block.select("item_id", "text").toArrow()))
+        # Only the arrays are sent, since an executor need not have this package to unpickle a class from.
+        yield benchmark.sparkSession.sparkContext.broadcast(vars(_Block.of(block.select("item_id", "text").toArrow())))
 
 
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -186,10 +187,10 @@ class _Block:
 class _Shard:
     """The suffix array of some documents. A word that the benchmark lacks is in no match, so suffixes end there."""
 
-    def __init__(self, texts: pa.Array, block: _Block):
+    def __init__(self, texts: pa.Array, block: Broadcast):
         words, firsts = _words(texts)
-        self.block, self.word_counts = block, np.diff(firsts)
-        self.tokens, self.bounds = _tokens(pc.index_in(words, block.vocabulary), firsts)
+        self.block, self.word_counts = _Block(**block.value), np.diff(firsts)
+        self.tokens, self.bounds = _tokens(pc.index_in(words, self.block.vocabulary), firsts)
         self.order = sort_by_doubling(self.tokens)
 
     def search(self, starts: np.ndarray, lengths: np.ndarray, past_equal: bool = False) -> tuple[np.ndarray, ...]:

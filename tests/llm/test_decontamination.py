@@ -1,3 +1,4 @@
+import pickle
 import random
 import re
 from collections import Counter, defaultdict
@@ -87,6 +88,13 @@ def test_longest_matches_are_found_across_shards(spark):
         assert length == max(b - a for b in range(26) for a in range(b) if " ".join(item[a:b]) in corpus)
 
 
+def test_the_broadcast_can_be_read_without_the_package(spark, monkeypatch):
+    sent = []
+    monkeypatch.setattr(spark.sparkContext, "broadcast", sent.append)
+    find_contamination(documents(spark, []), benchmark(spark, [(1, "a")]))
+    assert sent and b"feedworks" not in pickle.dumps(sent)
+
+
 def test_empty_tables_on_either_side(spark):
     assert find_contamination(documents(spark, []), benchmark(spark, [(1, "a")])).collect() == []
     assert decontaminate(documents(spark, [(1, "a"), (2, "")]), benchmark(spark, [])).count() == 2
