@@ -45,7 +45,7 @@ MAX_PIECES = 32
 
 # The lengths of the successive anchors, as shares of a window.
 _ANCHOR_SHARES = (0.4, 0.8, 1.0)
-_SORTED_BYTES = 400_000
+_SORTED_BYTES = 800_000
 _COMBINED_ANCHORS = 500_000
 # A span of positions is one number, with its start in the upper half and its exclusive end in the lower.
 _HALF = 32
