@@ -12,9 +12,10 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedworks.frames import local_table
 from feedworks.llm.arrays import code_points, list_array, map_characters, offsets_of, runs, struct_array
 from feedworks.llm.frames import (
     Batches,
@@ -35,6 +36,8 @@ MAX_CENTROIDS = 512
 _BUCKET_BITS = 17
 _BUCKETS = 1 << _BUCKET_BITS
 _MULTIPLIER = np.uint32(0x9E3779B1)
+# Examples are drawn by a rate, a little more than are needed, so that no language has to be ranked in one task.
+_SURPLUS = 1.2
 _ITERATIONS = 8
 _MIN_CLUSTER_SHARE = 0.05
 _VECTOR = "buckets array<int>, weights array<float>"
@@ -55,16 +58,22 @@ def fit(labelled: DataFrame, centroids_per_language: int = 4, examples_per_langu
     rows of each language, picked by a hash of the id. Texts without letters teach nothing, and a model may know no
     language at all.
     """
-    labelled = labelled.where(F.col("lang").isNotNull())
-    languages = labelled.select("lang").distinct().count()
-    if languages * centroids_per_language > MAX_CENTROIDS:
-        raise ValueError(f"{languages} languages need more than {MAX_CENTROIDS} centroids")
+    draw = F.shiftrightunsigned(F.xxhash64(document_key()), 11) / 2**53
+    labelled = labelled.where("lang is not null").select("lang", draw.alias("draw"), whole_text().alias("text"))
+    sizes = labelled.groupBy("lang").agg(F.approx_count_distinct("draw")).take(MAX_CENTROIDS + 1)
+    if len(sizes) * centroids_per_language > MAX_CENTROIDS:
+        raise ValueError(f"the languages need more than {MAX_CENTROIDS} centroids")
     idf = _inverse_frequencies(labelled)
-    vector = text_function(labelled.sparkSession, partial(_vector_column, idf=idf), _VECTOR)
-    examples = _examples(labelled, examples_per_language).select("lang", "draw", vector("text").alias("vector"))
+
+    spark = labelled.sparkSession
+    sized = labelled.join(F.broadcast(local_table(spark, sizes, "lang string, size bigint")), "lang")
+    drawn = sized.where(F.col("draw") * F.col("size") <= _SURPLUS * examples_per_language)
+    vector = text_function(spark, partial(_vector_column, idf=idf), _VECTOR)
+    examples = drawn.groupBy("lang", "draw").agg(F.max("text").alias("text"))
+    examples = examples.select("lang", "draw", vector("text").alias("vector"))
 
     def cluster(group: pa.Table) -> pa.Table:
-        return _cluster(group, centroids_per_language)
+        return _cluster(group.sort_by("draw")[:examples_per_language], centroids_per_language)
 
     centroids = examples.groupBy("lang").applyInArrow(cluster, f"lang string, {_VECTOR}")
     return LanguageModel(idf, centroids.toArrow().sort_by("lang"))
@@ -153,26 +162,16 @@ def _count_documents(batches: Batches) -> Batches:
 
 
 def _inverse_frequencies(docs: DataFrame) -> np.ndarray:
-    counts = map_batches(docs.select(whole_text().alias("text")), _count_documents, "bucket bigint, documents bigint")
+    counts = map_batches(docs.select("text"), _count_documents, "bucket bigint, documents bigint")
     totals = counts.groupBy("bucket").agg(F.sum("documents").alias("documents")).toArrow()
     documents = np.zeros(_BUCKETS + 1)
     documents[totals["bucket"].to_numpy()] = totals["documents"].to_numpy()
     return (1 + np.log((1 + documents[-1]) / (1 + documents[:-1]))).astype(np.float32)
 
 
-def _examples(labelled: DataFrame, per_language: int) -> DataFrame:
-    """The rows of each language with the lowest ``draw``. They are picked by id, so that only their texts move."""
-    drawn = labelled.select("lang", F.xxhash64(document_key()).alias("draw"), whole_text().alias("text"))
-    placed = drawn.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
-    limits = placed.where(F.col("place") <= per_language).groupBy("lang").agg(F.max("draw").alias("last_draw"))
-    # The caller has bounded the number of languages.
-    picked = drawn.join(F.broadcast(limits), "lang").where("draw <= last_draw")
-    return picked.groupBy("lang", "draw").agg(F.max("text").alias("text"))
-
-
 def _cluster(examples: pa.Table, clusters: int) -> pa.Table:
     """The centroids of one language's examples."""
-    vectors = examples.sort_by("draw")["vector"].combine_chunks()
+    vectors = examples["vector"].combine_chunks()
     sizes = vectors.field("buckets").value_lengths().to_numpy()
     buckets, weights = (vectors.field(name).flatten().to_numpy() for name in ("buckets", "weights"))
     centroids = _spherical_kmeans(sizes[sizes > 0], buckets.astype(np.int64), weights, clusters)
