@@ -15,9 +15,10 @@ from dataclasses import dataclass, replace
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedworks.frames import stack
 from feedworks.llm.arrays import code_points, map_characters, runs
 from feedworks.llm.frames import Batches, map_batches, stored, stretches, text_function, whole_text, with_fields
 from feedworks.llm.homoglyphs import plain_form
@@ -218,8 +219,8 @@ def learn(
 
 def _examples(docs: DataFrame, labels: DataFrame, per_label: int) -> DataFrame:
     known = labels.where("toxic in (0, 1) and doc_id is not null").selectExpr("doc_id", "toxic = 1 as toxic")
-    place = F.row_number().over(Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id")))
-    picked = known.withColumn("place", place).where(F.col("place") <= per_label)
+    by_label = (known.where("toxic"), known.where("not toxic"))
+    picked = stack(ids.orderBy(F.xxhash64("doc_id")).limit(per_label) for ids in by_label)
     fold = text_function(docs.sparkSession, lambda texts: pa.array(_fold(texts.to_pylist())), "string")
     texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(picked), "doc_id")
     distinct = texts.select("toxic", "text").distinct()
