@@ -6,7 +6,7 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -32,14 +32,20 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), tables)
 
 
+def rows_if_few(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> list[Row] | None:
+    """All rows of a table that has at most ``max_rows``; otherwise nothing."""
+    rows = table.take(max_rows + 1)
+    return rows if len(rows) <= max_rows else None
+
+
 def summary_side(summary: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Evaluate a per-group summary, ready to be joined back to the rows that it describes.
 
     Up to ``max_rows`` rows are broadcast. A larger summary is checkpointed and joined by a shuffle, in which
     adaptive execution splits oversized partitions. Either way the lineage is cut.
     """
-    rows = summary.take(max_rows + 1)
-    if len(rows) > max_rows:
+    rows = rows_if_few(summary, max_rows)
+    if rows is None:
         return checkpoint(summary)
     return F.broadcast(local_table(summary.sparkSession, rows, summary.schema))
 

@@ -15,7 +15,7 @@ from operator import attrgetter
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from feedworks.frames import fill_cores, local_table, stack
+from feedworks.frames import fill_cores, local_table, rows_if_few, stack, summary_side
 from feedworks.functions.numbers import is_among
 from feedworks.functions.tokens import Cipher
 from feedworks.loads.checking import ORIGIN, Checker
@@ -80,7 +80,7 @@ class Loader:
     @_tuned
     def load_files(self, deliveries: Deliveries) -> None:
         """Save the list of deliveries that the ledger lacks, then load and record them."""
-        pending = unrecorded(self._own(deliveries.listing), self.journal.ledger())
+        pending = summary_side(unrecorded(self._own(deliveries.listing), self.journal.ledger()))
         self.warehouse.replace(PENDING, pending_deliveries(pending, None))
         for batch in self._opened_batches(deliveries, pending):
             entries = None
@@ -212,7 +212,10 @@ class Loader:
 
 def _in_batches(rows: DataFrame, key: str, size: int) -> Iterator[list[Row]]:
     """Fetch the rows of ``size`` keys at a time."""
-    ordered = rows.repartition(key).sortWithinPartitions(key).toLocalIterator()
+    if (few := rows_if_few(rows)) is None:
+        ordered = rows.repartition(key).sortWithinPartitions(key).toLocalIterator()
+    else:
+        ordered = sorted(few, key=attrgetter(key))
     groups = (list(group) for _, group in groupby(ordered, attrgetter(key)))
     return (list(chain.from_iterable(batch)) for batch in batched(groups, size))
 

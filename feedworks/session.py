@@ -24,6 +24,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A bounded fetch would start with one partition and widen job by job, although the table nearly always fits.
+    "spark.sql.limit.initialNumPartitions": "16",
     # Streaming state has a row per phone number, which is too much for the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

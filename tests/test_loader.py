@@ -171,3 +171,11 @@ def test_a_growing_table_is_loaded_row_by_row_once(spark, loader, warehouse):
     assert column(warehouse, "contacts", "row_no") == [2, 5]
     assert_rows(warehouse.read("quarantine").select("row_no", "reason"), [(7, "missing_phone"), (-1, "too_long")])
     assert_rows(warehouse.read("load_ledger").select("rows_loaded", "rows_rejected"), [(1, 1), (1, 1)])
+
+
+def test_a_listing_too_long_to_fetch_at_once_loads_alike(spark, loader, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr("feedworks.loads.loader.rows_if_few", lambda rows: None)
+    deliver(tmp_path, "t1.zip")
+    deliver(tmp_path, "t2.csv")
+    loader.load_files(landed(spark, tmp_path))
+    assert_loaded(warehouse, files=3)
