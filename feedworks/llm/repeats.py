@@ -47,7 +47,8 @@ MAX_PIECES = 32
 _ANCHOR_SHARES = (0.4, 0.8, 1.0)
 _SORTED_BYTES = 800_000
 _COMBINED_ANCHORS = 500_000
-# A span of positions is one number, with its start in the upper half and its exclusive end in the lower.
+# A span of positions is one number, with its start in the upper half and its length in the lower. With the end there
+# instead, the halves would nearly cancel in the JVM's hash, and a set of many spans would take quadratic time.
 _HALF = 32
 _PIECE = "anchor bigint, key bigint, digest int, start bigint, piece binary"
 
@@ -198,7 +199,7 @@ def _list_anchors(batches: Batches, window: int) -> Batches:
         everywhere = np.arange(batch.num_rows), np.zeros_like(lengths), lengths
         for pieces in _pieces_in(batch["piece"], everywhere, window, _ANCHOR_SHARES[0]):
             keys = batch["key"].to_numpy()[pieces.rows]
-            held.append((pieces.anchors, keys, pieces.starts << _HALF | pieces.ends, pieces.recurs))
+            held.append((pieces.anchors, keys, _pack(pieces.starts, pieces.ends), pieces.recurs))
             if (count := count + len(keys)) >= _COMBINED_ANCHORS:
                 yield combined(held)
                 held, count = [], 0
@@ -251,7 +252,7 @@ def _search_buckets(buckets: pa.Array, window: int) -> pa.RecordBatch:
     runs_at, lengths = runs(firsts + piece_at[firsts] - np.arange(len(firsts)))
     pieces = piece_at[firsts[runs_at]]
     starts = firsts[runs_at] + shifts[pieces]
-    spans = starts << _HALF | (starts + lengths)
+    spans = _pack(starts, starts + lengths)
     return pa.record_batch({"key": keys.take(pieces), "digest": digests.take(pieces), "span": spans})
 
 
@@ -265,11 +266,16 @@ def _differs_from_previous(data: np.ndarray, order: np.ndarray, window: int) ->
     return differs
 
 
+def _pack(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    return starts << _HALF | (ends - starts)
+
+
 def _unpack(lists: pa.Array, spans: pa.Array | None = None) -> _Spans:
     """``row, start, end`` of all spans in a column of lists."""
     packed = (lists.flatten() if spans is None else spans).to_numpy()
     rows = np.arange(len(lists)).repeat(lists.value_lengths().fill_null(0).to_numpy())
-    return rows, *np.divmod(packed, 1 << _HALF)
+    starts, lengths = np.divmod(packed, 1 << _HALF)
+    return rows, starts, starts + lengths
 
 
 def _union(rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> _Spans:
@@ -282,7 +288,7 @@ def _union(rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> _Spans:
 
 def _merge_spans(lists: pa.Array) -> pa.Array:
     rows, starts, ends = _union(*_unpack(lists))
-    return list_array(starts << _HALF | ends, np.bincount(rows, minlength=len(lists)))
+    return list_array(_pack(starts, ends), np.bincount(rows, minlength=len(lists)))
 
 
 def _cut(texts: pa.Array, digests: pa.Array, suspects: pa.Array, firsts: pa.Array, window: int) -> pa.Array:
