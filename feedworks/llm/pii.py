@@ -1,14 +1,16 @@
 """Personal data in text: e-mail addresses, IP addresses, card numbers and phone numbers, plain or disguised.
 
-A chain of transducers rewrites homoglyphs, "at" and "dot" disguises and spelled digits. Each remembers which source
-characters its output came from, so an identifier found in the rewritten text is reported, and redacted, at its place
-in the original.
+A chain of transducers rewrites escapes, homoglyphs, spaced letters, "at" and "dot" disguises and spelled digits. Each
+remembers which source characters its output came from, so an identifier found in the rewritten text is reported, and
+redacted, at its place in the original.
 """
 
 from __future__ import annotations
 
+import html
 import re
 import string
+import unicodedata
 from bisect import bisect_right
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
@@ -165,23 +167,33 @@ _SPELLED |= {"oh": "0", "plus": "+"}
 # Words that far more often mean something else. They count only beside another number word, or joined to digits.
 _AMBIGUOUS = {"one", "oh", "null", "un", "uno", "dos", "tres", "sept", "neuf", "acht"}
 _NUMBER_WORD = re.compile(rf"\b(?:{'|'.join(_SPELLED)})\b")
+_REPEATS = {"double": 2, "triple": 3}
+_REPEATED_DIGIT = re.compile(rf"\b({'|'.join(_REPEATS)})[ -]({_DIGIT_NAMES[0].replace(' ', '|')}|oh|[0-9])\b")
 _SPOKEN_GAP = re.compile(r",? ?|-")
 _NUMBER_GAP = re.compile(r"[ ,.()-]{1,3}")
 
+_ESCAPE = re.compile(r"&(?:#0{0,2}[0-9]{2,3}|#[xX][0-9a-fA-F]{2}|commat|period|plus|nbsp);|%40(?=[A-Za-z])")
+_SPACED_LETTERS = re.compile(r"(?<![\w'’])\w(?: [\w.@+-](?!\w)){6,}+")
+_ANY_ADDRESS = re.compile(r"(?<![\w.+-])[\w.+-]++@[\w.-]++")
 _NOT_ASCII = re.compile(r"[^\x00-\x7fÀ-ÿ]")
 # Letters that are typed for 0 and 1, and a number that may have some among its digits.
 _LETTER_DIGITS = {"O": "0", "o": "0", "I": "1", "l": "1"}
 _LETTERED_NUMBER = re.compile(r"(?<![\w.-])[0-9OoIl]++(?:[.-][0-9OoIl]++\b)*+\b")
 _DIGIT = re.compile("[0-9]")
 _OPEN, _CLOSE = r"[\[({<] ?", r" ?[\])}>]"
-_DOT = rf"(?:[ ]?{_OPEN}(?:dot|punkt|point|punto|\.){_CLOSE} ?| (?:dot|punkt|punto) |_dot_)"
-_MARKED_SIGN = re.compile(
-    rf"{_OPEN}(?:(at|arroba|@)|dot|punkt|point|punto|\.){_CLOSE} ?|_(?:(at)|dot)_| (?:(@|arroba)|dot|punkt|punto) "
-)
 # Common top-level domains, and words that begin the domains of mail providers.
 _TOP_LEVEL = "com|org|net|edu|gov|info|biz|io|co|eu|us|uk|ca|au|de|ch|fr|es|nl|ru|cn|jp|br|vn"
 _MAIL_HOST = re.compile("mail|gmail|yahoo|outlook|hotmail|icloud|proton|gmx")
-_BARE_AT = re.compile(rf" at (?=((?:[a-z0-9-]++(?:\.|{_DOT})){{1,8}}(?:{_TOP_LEVEL}))\b)")
+# Between spaces, "point" and a full stop are mostly prose, so they count only before a top-level domain or amid digits.
+_SPACED_DOT = rf"dot|punkt|punto|(?:point|\.)(?= (?:{_TOP_LEVEL})\b)|\.(?<=[0-9] \.)(?= [0-9])"
+_DOT = rf"(?:[ ]?{_OPEN}(?:dot|punkt|point|punto|\.){_CLOSE} ?| {{1,3}}(?:{_SPACED_DOT}) {{1,3}}|_dot_|-dot-)"
+_MARKED_SIGN = re.compile(
+    rf"{_OPEN}(?:(at|arroba|arobase|@)|dot|punkt|point|punto|\.){_CLOSE} ?|_(?:(at)|dot)_|-dot-"
+    rf"| (?:(@|arroba|arobase)|{_SPACED_DOT}) {{1,3}}"
+)
+_BARE_AT = re.compile(
+    rf"(?:  {{0,2}}at {{1,3}}|-at-| @|@ )(?=((?>[a-z0-9-]{{1,63}}?(?:\.|{_DOT})){{1,8}}(?:{_TOP_LEVEL}))\b)"
+)
 _MAILBOX_SIGN = re.compile(r"(?:[0-9_]|[a-z]\.[a-z])[a-z]*\Z")
 _MAX_MAILBOX_LENGTH = 64
 
@@ -191,6 +203,12 @@ def _lower(text: str) -> str:
     return text.replace("İ", "i").lower()
 
 
+def _undo_escapes(text: str) -> Iterator[Edit]:
+    """The character references of web pages, and the at sign as it is written in links."""
+    for match in _ESCAPE.finditer(text) if "&" in text or "%" in text else ():
+        yield *match.span(), "@" if match[0] == "%40" else html.unescape(match[0])
+
+
 def _undo_homoglyphs(text: str) -> Iterator[Edit]:
     forms = {character: plain_form(character) for character in set(_NOT_ASCII.findall(text))}
     if disguises := "".join(character for character, form in forms.items() if form != character):
@@ -198,13 +216,20 @@ def _undo_homoglyphs(text: str) -> Iterator[Edit]:
             yield *match.span(), forms[match[0]]
 
 
+def _undo_letter_spacing(text: str) -> Iterator[Edit]:
+    for match in _SPACED_LETTERS.finditer(text) if " @ " in text else ():
+        if "@" in match[0]:
+            yield from ((space, space + 1, "") for space in range(match.start() + 1, match.end(), 2))
+
+
 def _undo_bare_at(text: str) -> Iterator[Edit]:
     """The word "at" before a domain is an at sign only with further evidence: "for sale at example.com" is prose."""
     lower = _lower(text)
     for match in _BARE_AT.finditer(lower):
         start, end = match.span()
         if (
-            re.search(_DOT, match[1])
+            match[0] == "@ "
+            or re.search(_DOT, match[1])
             or _MAIL_HOST.match(match[1])
             or _MAILBOX_SIGN.search(lower, max(start - _MAX_MAILBOX_LENGTH, 0), start)
             or (text[start:end].isupper() and text[end].islower())
@@ -216,12 +241,26 @@ def _undo_marked_signs(text: str) -> Iterator[Edit]:
     done = 0
     for match in _MARKED_SIGN.finditer(_lower(text)):
         start = match.start()
-        if start > done and text[start - 1] == " ":
+        while start > max(done, match.start() - 2) and text[start - 1] == " ":
             start -= 1
         done = match.end()
         yield start, done, "@" if match.lastindex else "."
 
 
+def _undo_accents(text: str) -> Iterator[Edit]:
+    """Only within an address, which the plain pattern would miss or cut short."""
+    for address in _ANY_ADDRESS.finditer(text) if "@" in text else ():
+        for place, character in enumerate(address[0], address.start()):
+            if not character.isascii() and (letter := unicodedata.normalize("NFD", character)[0]).isascii():
+                yield place, place + 1, letter
+
+
+def _undo_repeated_digits(text: str) -> Iterator[Edit]:
+    lower = _lower(text)
+    for match in _REPEATED_DIGIT.finditer(lower) if any(word in lower for word in _REPEATS) else ():
+        yield *match.span(), " ".join([match[2]] * _REPEATS[match[1]])
+
+
 def _undo_lettered_digits(text: str) -> Iterator[Edit]:
     for number in _LETTERED_NUMBER.finditer(text) if _DIGIT.search(text) else ():
         for place, character in enumerate(number[0] if _DIGIT.search(number[0]) else "", number.start()):
@@ -252,9 +291,13 @@ def _touches_digits(text: str, start: int, end: int) -> bool:
 
 
 _TRANSDUCERS: tuple[Callable[[str], Iterator[Edit]], ...] = (
+    _undo_escapes,
     _undo_homoglyphs,
+    _undo_letter_spacing,
     _undo_bare_at,
     _undo_marked_signs,
+    _undo_accents,
+    _undo_repeated_digits,
     _undo_lettered_digits,
     _undo_spelled_digits,
 )

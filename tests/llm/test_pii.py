@@ -19,6 +19,17 @@ DISGUISED = [
     ("email", "ｊａｎｅ＠ｅｘａｍｐｌｅ．ｃｏｍ"),
     ("email", "ja​ne​@example­.com"),
     ("email", "𝐣𝐚𝐧𝐞 (аt) example.com"),
+    ("email", "j a n e @ e x a m p l e . c o m"),
+    ("email", "jane&#64;example&#x2e;com"),
+    ("email", "jane%40example.com"),
+    ("email", "jane-at-my-example-dot-com"),
+    ("email", "jane  AT  example   DOT   com"),
+    ("email", "jane@ example.com"),
+    ("email", "jane.roe @example.com"),
+    ("email", "jane@example . com"),
+    ("email", "jeanne arobase exemple point fr"),
+    ("email", "josé@bücher.example"),
+    ("ip", "192 . 0 . 2 . 17"),
     ("ip", "192[.]0[.]2[.]17"),
     ("ip", "one nine two dot zero dot two dot one"),
     ("ip", "192.0.2.one"),
@@ -28,6 +39,7 @@ DISGUISED = [
     ("card", "vier eins eins eins " + " ".join(["eins"] * 12)),
     ("card", "④111\xa01111‑1111 １１１１"),
     ("phone", "+1 555 O1O 9999"),
+    ("phone", "plus one triple five oh one oh double nine double 9"),
     ("phone", "plus one, five five five, oh one oh, nine nine nine nine"),
     ("phone", "＋1 (555) zéro un zéro-9999"),
 ]
@@ -37,6 +49,8 @@ HARMLESS = [
     "Il y a un, deux ou trois chats, plus un chien.",
     "Version 1.2.3 cost 300.400.500.600 in 4111111111111112 steps.",
     "Привет, как дела?",
+    "Follow @example.com or pay-at-home.com for a polka-dot-dress &#38; 50%40.5 off.",
+    "A double one, the point de vue, and s p a c e d l e t t e r s @ noon .",
 ]
 
 
