@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import re
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -82,11 +83,12 @@ def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[sli
     return portions(flat_bytes(texts)[1], slice_bytes)
 
 
-def stretches(text: str) -> Iterator[str]:
-    """A long text cut after spaces into parts of about a slice, so that work on its words needs bounded memory."""
+def stretches[Text: (str, bytes)](text: Text, separator: re.Pattern[Text]) -> Iterator[Text]:
+    """A long text cut after separators into parts of about a slice, so that work on its words needs bounded memory."""
     start = 0
     while start < len(text):
-        end = text.find(" ", start + SLICE_BYTES) + 1 or len(text)
+        cut = separator.search(text, start + SLICE_BYTES)
+        end = cut.end() if cut else len(text)
         yield text[start:end]
         start = end
 

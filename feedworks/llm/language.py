@@ -3,10 +3,12 @@
 A text is a unit vector of TF-IDF weights over the hashed character n-grams of its words. The examples of a language
 are clustered by spherical k-means, so that its scripts or registers get a centroid each, and a text takes the
 language of the centroid with the greatest cosine. It is rejected if even that centroid is far away.
+Composed and decomposed accents count alike.
 """
 
 from __future__ import annotations
 
+import unicodedata
 from dataclasses import dataclass
 from functools import partial
 
@@ -18,10 +20,10 @@ from pyspark.sql import functions as F
 from feedworks.frames import local_table
 from feedworks.llm.arrays import code_points, list_array, map_characters, offsets_of, runs, struct_array
 from feedworks.llm.frames import (
+    SLICE_BYTES,
     Batches,
     document_key,
     map_batches,
-    stretches,
     text_function,
     text_slices,
     whole_text,
@@ -35,6 +37,7 @@ MAX_CENTROIDS = 512
 
 _BUCKET_BITS = 17
 _BUCKETS = 1 << _BUCKET_BITS
+_LONGEST_NGRAM = 3
 _MULTIPLIER = np.uint32(0x9E3779B1)
 # Examples are drawn by a rate, a little more than are needed, so that no language has to be ranked in one task.
 _SURPLUS = 1.2
@@ -110,18 +113,21 @@ def _letter(character: str) -> int:
 
 def _count_ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """``row, bucket, count`` of the one- to three-character pieces of all words, whose edges count as characters."""
-    if len(texts) > 1:
-        return _count_at_once(texts.to_pylist())
-    totals = np.zeros(_BUCKETS, np.int64)
-    for stretch in stretches(texts[0].as_py()):
-        _, buckets, counts = _count_at_once([stretch])
-        totals[buckets] += counts
+    padded = [f" {unicodedata.normalize('NFC', text)} " for text in texts.to_pylist()]
+    if len(padded) > 1:
+        return _count_at_once(padded)
+    # A long text is counted in slices that overlap, so that no n-gram is cut. Those within an overlap are seen twice.
+    text, totals, overlap = padded[0], np.zeros(_BUCKETS, np.int64), _LONGEST_NGRAM - 1
+    for start in range(0, len(text), SLICE_BYTES):
+        end = start + SLICE_BYTES
+        for sign, part in ((1, text[start : end + overlap]), (-1, text[end : end + overlap])):
+            _, buckets, counts = _count_at_once([part])
+            totals[buckets] += sign * counts
     buckets = totals.nonzero()[0]
     return np.zeros_like(buckets), buckets, totals[buckets]
 
 
-def _count_at_once(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    padded = [f" {text} " for text in texts]
+def _count_at_once(padded: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     letters = map_characters(code_points("".join(padded)), _letter)
     rows = np.repeat(np.arange(len(padded), dtype=np.uint32) << _BUCKET_BITS, list(map(len, padded)))
     is_letter = letters != 0

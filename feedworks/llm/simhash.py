@@ -13,6 +13,7 @@ the way, and a bucket emits only enough links to connect its groups.
 from __future__ import annotations
 
 import itertools
+import re
 from collections.abc import Iterator
 from functools import partial
 
@@ -24,7 +25,16 @@ from pyspark.sql import functions as F
 
 from feedworks.frames import stack
 from feedworks.llm.arrays import list_array
-from feedworks.llm.frames import Batches, document_key, map_batches, stored, text_bytes, text_function, unused_name
+from feedworks.llm.frames import (
+    Batches,
+    document_key,
+    map_batches,
+    stored,
+    stretches,
+    text_bytes,
+    text_function,
+    unused_name,
+)
 from feedworks.operators.components import connected_components
 from feedworks.operators.joins import lookup_join, salted_join
 
@@ -34,7 +44,7 @@ MAX_BUCKET = 2048
 
 _SEED = 42
 _ENTRY = "fingerprint bigint, fixed bigint, value bigint, chain array<bigint>"
-_SHINGLES_AT_ONCE = 1 << 16
+_WHITE_SPACE = re.compile(rb"\s")
 _MAX_BROADCAST_BYTES = 2 * 1024**2
 
 
@@ -119,12 +129,13 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> bytes:
-    words = text.lower().split()
-    shifted = (itertools.islice(words, skip, None) for skip in range(min(shingle_words, len(words))))
-    hashes = map(xxhash.xxh64_digest, map(b" ".join, zip(*shifted)), itertools.repeat(_SEED))
-    votes, shingles = np.zeros(64, np.int64), 0
-    while block := b"".join(itertools.islice(hashes, _SHINGLES_AT_ONCE)):
-        bits = np.unpackbits(np.frombuffer(block, np.uint8)).reshape(-1, 64)
+    size = min(shingle_words, len(text.split(maxsplit=shingle_words)))
+    words, votes, shingles = [], np.zeros(64, np.int64), 0
+    for stretch in stretches(text, _WHITE_SPACE):
+        words = words[max(len(words) - size + 1, 0) :] + stretch.lower().split()
+        shifted = (itertools.islice(words, skip, None) for skip in range(size))
+        hashes = b"".join(map(xxhash.xxh64_digest, map(b" ".join, zip(*shifted)), itertools.repeat(_SEED)))
+        bits = np.unpackbits(np.frombuffer(hashes, np.uint8)).reshape(-1, 64)
         votes += bits.sum(axis=0, dtype=np.uint32)
         shingles += len(bits)
     return np.packbits(2 * votes > shingles).tobytes()

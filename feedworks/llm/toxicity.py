@@ -7,6 +7,7 @@ the text's length. :func:`learn` adapts a lexicon to labelled documents, in what
 
 from __future__ import annotations
 
+import re
 import unicodedata
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
@@ -75,6 +76,7 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon = ENGLISH) -> DataFrame:
 _SUBSTITUTIONS = dict(zip("01345789@$!|", "oieastbgasii", strict=True))
 _GAP, _SIGN, _DIGIT, _LETTER, _INVISIBLE = range(5)
 _KIND_SHIFT = 24
+_SEPARATOR = re.compile(r"[\s,./:;、。，]")
 
 
 def _classify(character: str) -> int:
@@ -94,7 +96,7 @@ def _fold(texts: Sequence[str]) -> list[str]:
     Digits and signs are letters in a word that has a real letter, except signs at its end, which are punctuation.
     """
     if len(texts) == 1:
-        return [" " + "".join(_fold_at_once([stretch])[0][1:] for stretch in stretches(texts[0]))]
+        return [" " + "".join(_fold_at_once([stretch])[0][1:] for stretch in stretches(texts[0], _SEPARATOR))]
     return _fold_at_once(texts)
 
 

@@ -1,4 +1,5 @@
 import random
+import unicodedata
 from collections import Counter
 
 import pytest
@@ -80,3 +81,9 @@ def test_report_is_accurate_on_held_out_documents(spark, sample_dir):
     assert len(rows) == len(truth) and 0.2 < len(unseen) / len(rows) < 0.3
     assert sum(row.lang_pred == truth[row.doc_id] for row in unseen) >= 0.97 * len(unseen)
     assert sum(row.rejected for row in rows) <= 0.01 * len(rows)
+
+
+def test_decomposed_accents_do_not_change_the_verdict(spark, model):
+    rows = enumerate(unicodedata.normalize(form, "čača začaju lječa") for form in ("NFC", "NFD"))
+    composed, decomposed = language.identify(documents(spark, rows), model).select("lang_pred", "score").collect()
+    assert composed == decomposed
