@@ -12,6 +12,9 @@ from feedworks.llm.arrays import ranges, runs
 _BITS = 21
 _MASK = (1 << _BITS) - 1
 MAX_GROUPED_BYTES = _MASK - 1
+# Enough for a byte or the end of a text.
+_SYMBOL_BITS = 9
+_INITIAL_BYTES = 4
 
 
 class _Step(NamedTuple):
@@ -37,28 +40,60 @@ def sort_by_grouping(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """
     if len(data) > MAX_GROUPED_BYTES:
         raise ValueError(f"at most {MAX_GROUPED_BYTES} bytes can be sorted at once")
+    order, starts, sizes = _initial_groups(data, offsets)
+    # Comparing two suffixes ends at the first place that is alone in its group. A lone place right after another one
+    # is thus never reached, and is already in its final slot.
+    is_reached = np.zeros(len(data) + 1, bool)
+    tied = order[(sizes > 1).repeat(sizes)]
+    is_reached[tied] = is_reached[tied + 1] = True
+    places, slots = is_reached[:-1].nonzero()[0], is_reached[order].nonzero()[0]
+    initial = np.empty(len(data), np.int64)
+    initial[order[slots]] = starts.repeat(sizes)[slots]
+    steps = _lyndon_groups(initial[places], np.searchsorted(places, offsets))
+    order[slots] = places[_emit_groups(steps, len(places))]
+    return order
+
+
+def _initial_groups(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All places by text and by their first few bytes, and the first slot and the size of each such group."""
+    lengths = np.diff(offsets)
+    place_bits = int(lengths.max(initial=0)).bit_length()
+    width = min(_INITIAL_BYTES, (63 - place_bits - len(lengths).bit_length()) // _SYMBOL_BITS)
+    keys, floors = np.arange(len(lengths)).repeat(lengths), offsets[:-1].repeat(lengths)
+    symbols, lasts = data + np.uint16(1), offsets[1:][lengths > 0] - 1
+    for _ in range(width):
+        keys <<= _SYMBOL_BITS
+        keys |= symbols
+        symbols = np.roll(symbols, -1)
+        symbols[lasts] = 0
+    keys = np.sort(keys << place_bits | (np.arange(len(data)) - floors))
+    return floors + (keys & ((1 << place_bits) - 1)), *runs(keys >> place_bits)
+
+
+def _emit_groups(steps: list[_Step], count: int) -> np.ndarray:
+    """Order the members of each group, from the least group up."""
     # The empty suffix, at the extra place, has rank 0.
-    rank = np.zeros(len(data) + 1, np.int64)
-    order = np.empty(len(data), np.int64)
-    for step in reversed(_lyndon_groups(data, offsets)):
+    rank = np.zeros(count + 1, np.int64)
+    order = np.empty(count, np.int64)
+    for step in reversed(steps):
         keys = step.groups << 2 * _BITS | step.repeats << _BITS | rank[step.rest]
         members = step.members[keys.argsort(kind="stable")]
         order[step.slots], rank[members] = members, step.slots + 1
     return order
 
 
-def _lyndon_groups(data: np.ndarray, offsets: np.ndarray) -> list[_Step]:
-    """Finish the groups of every text from the greatest down.
+def _lyndon_groups(initial: np.ndarray, offsets: np.ndarray) -> list[_Step]:
+    """Finish the groups of every text from the greatest down, given the ``initial`` group of each position.
 
     The unfinished positions of a text form a linked list, in which ``previous`` is the previous-smaller pointer of
     the greatest group's members. Finishing a group appends its prefix to the prefixes at those pointers.
     """
-    nowhere = len(data)
+    nowhere = len(initial)
     is_filled = offsets[:-1] < offsets[1:]
     floors, tops = offsets[:-1][is_filled], offsets[1:][is_filled]
-    previous, following = np.arange(-1, nowhere), np.arange(1, nowhere + 2)
+    previous, following = np.stack([np.arange(-1, nowhere), np.arange(1, nowhere + 2)], axis=1).T
     previous[floors] = following[tops - 1] = nowhere
-    groups, steps = _Groups(data, tops - floors), []
+    groups, steps = _Groups(initial), []
     while len(tops):
         current = groups.ending_at[tops]
         members, owners = groups.members(current)
@@ -78,15 +113,16 @@ def _lyndon_groups(data: np.ndarray, offsets: np.ndarray) -> list[_Step]:
 
 
 class _Groups:
-    """Suffixes grouped by a common prefix, at first by their first byte. A group is known by its first slot."""
+    """Suffixes grouped by a common prefix. A group is known by its first slot."""
 
-    def __init__(self, data: np.ndarray, lengths: np.ndarray):
-        count = len(data)
-        self.of, self.size, self.ending_at, self.listed, self.listed_at = np.zeros((5, count + 1), np.int64)
+    def __init__(self, initial: np.ndarray):
+        count = len(initial)
+        self.of = np.zeros(count, np.int64)
+        # The figures of one group lie side by side in memory, since they are read together.
+        self.size, self.ending_at, self.listed, self.listed_at = np.zeros((count + 1, 4), np.int64).T
         # Member lists are only appended to; a member that has moved on is skipped when its old list is read.
         self.lists, self.used = np.empty(2 * count, np.int64), 0
-        keys = np.sort((np.arange(len(lengths)).repeat(lengths) << 8 | data) << _BITS | np.arange(count))
-        self._create(keys, np.arange(count))
+        self._create(np.sort(initial << _BITS | np.arange(count)), np.arange(count))
 
     def members(self, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The positions in some groups, ascending, and the group of each."""

@@ -100,3 +100,12 @@ def test_report_agrees_with_remembering_every_window(spark, sample_dir):
         for (doc_id, text), (spans, kept) in zip(rows, plain_repeats([text for _, text in rows], 100))
     ]
     assert sorted(map(tuple, queries.repeated_passages(spark, sample_dir).collect())) == expected
+
+
+@settings(deadline=None, max_examples=200, database=None)
+@given(st.lists(st.sampled_from([b"\0", b"\0\0\0\0\0", b"\xff\xff\xff", b"abcabc", b"abcabd", b"q"]), max_size=40))
+def test_grouping_orders_suffixes_that_share_long_beginnings(parts):
+    text = b"".join(parts)
+    expected = sorted(range(len(text)), key=lambda start: text[start:])
+    found = sort_by_grouping(np.frombuffer(text * 2, np.uint8), offsets_of([len(text), 0, len(text)]))
+    assert found.tolist() == expected + [len(text) + start for start in expected]
