@@ -9,8 +9,8 @@ from __future__ import annotations
 
 import re
 import unicodedata
-from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import ahocorasick
@@ -168,10 +168,17 @@ class _Matcher:
         rows = []
         for folded in _fold(texts.to_pylist()):
             hits = list(self.hits(folded))
-            log_odds = _BASE_LOG_ODDS + _length_factor(folded) * sum(self.weights[term] for term in hits)
-            rows.append((1 / (1 + np.exp(-log_odds)), sorted({self.terms[term] for term in hits})))
+            rows.append((self._score(folded, hits), sorted({self.terms[term] for term in hits})))
         return pa.array(rows, pa.struct({"score": pa.float64(), "toxic_terms": pa.list_(pa.string())}))
 
+    def folded_with_scores(self, texts: pa.Array) -> pa.Array:
+        rows = [(folded, self._score(folded, self.hits(folded))) for folded in _fold(texts.to_pylist())]
+        return pa.array(rows, pa.struct({"folded": pa.string(), "base_score": pa.float64()}))
+
+    def _score(self, folded: str, hits: Iterable[int]) -> float:
+        log_odds = _BASE_LOG_ODDS + _length_factor(folded) * sum(self.weights[term] for term in hits)
+        return 1 / (1 + np.exp(-log_odds))
+
     def features(self, folded_texts: pa.Array) -> pa.Array:
         """For each text, the terms that count and the factor with which their weights enter its log-odds."""
         rows = []
@@ -185,7 +192,9 @@ def _length_factor(folded: str) -> float:
     return _HALF_WEIGHT_WORDS / (_HALF_WEIGHT_WORDS + folded.count(" ") - 1)
 
 
-_STEM_LENGTHS = (4, 5, 6)
+_STEM_LENGTHS = (4, 5, 6, 7, 8)
+# Abuse comes in bursts, so the texts that have a term at least twice or three times are also counted apart.
+_MAX_TIMES = 3
 # A candidate is this many times as common in toxic texts, and by a likelihood-ratio test at about p = 0.0001.
 _MIN_LIFT = 8
 _MIN_G_STATISTIC = 15
@@ -203,14 +212,14 @@ def learn(
     """Extend and reweigh ``base`` from the documents that ``labels``, rows of ``doc_id, toxic``, marks 0 or 1.
 
     At most ``examples_per_label`` documents of each label are read, picked by a hash of the id; equal texts count
-    once. The words and stems that are most typical of toxic texts become terms, and logistic regression sets all
-    weights. Without examples of both labels, ``base`` is returned as it is.
+    once. The words and stems that are most typical of the toxic texts that ``base`` misses become terms, and logistic
+    regression sets all weights. Without examples of both labels, ``base`` is returned as it is.
     """
-    examples = stored(_examples(docs, labels, examples_per_label))
-    totals = dict(examples.groupBy("toxic").count().collect())
-    if len(totals) < 2:
+    examples = stored(_examples(docs, labels, base, examples_per_label))
+    if examples.select("toxic").distinct().count() < 2:
         return base
-    candidates = [term for term in _typical_terms(examples, totals, max_new_terms) if term not in base.weights]
+    unexplained = examples.where(f"not toxic or base_score < {THRESHOLD}")
+    candidates = [term for term in _typical_terms(unexplained, max_new_terms) if term not in base.weights]
     # While fitting, a word counts for the base term, or else for the most typical candidate, that matches it.
     trial = replace(base, weights={**base.weights, **{term: -place for place, term in enumerate(candidates)}})
     features = text_function(docs.sparkSession, _Matcher(trial).features, "array<struct<term: int, value: double>>")
@@ -219,42 +228,51 @@ def learn(
     return replace(base, weights={term: weight for term, weight in zip(trial.weights, weights.tolist()) if weight})
 
 
-def _examples(docs: DataFrame, labels: DataFrame, per_label: int) -> DataFrame:
+def _examples(docs: DataFrame, labels: DataFrame, base: Lexicon, per_label: int) -> DataFrame:
     known = labels.where("toxic in (0, 1) and doc_id is not null").selectExpr("doc_id", "toxic = 1 as toxic")
     by_label = (known.where("toxic"), known.where("not toxic"))
     picked = stack(ids.orderBy(F.xxhash64("doc_id")).limit(per_label) for ids in by_label)
-    fold = text_function(docs.sparkSession, lambda texts: pa.array(_fold(texts.to_pylist())), "string")
+    fold = text_function(docs.sparkSession, _Matcher(base).folded_with_scores, "folded string, base_score double")
     texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(picked), "doc_id")
     distinct = texts.select("toxic", "text").distinct()
-    return distinct.select(F.xxhash64("toxic", "text").alias("draw"), "toxic", fold("text").alias("folded"))
+    return with_fields(distinct.withColumn("draw", F.xxhash64("toxic", "text")), fold("text")).drop("text")
 
 
 def _count_terms(batches: Batches) -> Batches:
+    """Per batch, label and word or stem, the number of ``texts`` that have it at least so many ``times``."""
+    schema = pa.schema({"term": pa.string(), "times": pa.int32(), "toxic": pa.bool_(), "texts": pa.int64()})
     for batch in batches:
-        counts = Counter(), Counter()
+        counts = defaultdict(Counter)
         for toxic, folded in zip(batch["toxic"].to_pylist(), batch["folded"].to_pylist(), strict=True):
-            words = set(folded.split())
-            stems = {f"{word[:length]}*" for length in _STEM_LENGTHS for word in words if len(word) >= length}
-            counts[toxic].update(words | stems)
-        for toxic, counter in enumerate(counts):
-            yield pa.record_batch(
-                [list(counter), [bool(toxic)] * len(counter), list(counter.values())],
-                schema=pa.schema({"term": pa.string(), "toxic": pa.bool_(), "texts": pa.int64()}),
-            )
-
-
-def _typical_terms(examples: DataFrame, totals: Mapping[bool, int], limit: int) -> list[str]:
+            uses = Counter()
+            for stretch in stretches(folded, _SEPARATOR):
+                words = stretch.split()
+                uses.update(words)
+                uses.update([f"{word[:length]}*" for length in _STEM_LENGTHS for word in words if len(word) >= length])
+            terms = uses.keys()
+            for times in range(1, _MAX_TIMES + 1):
+                counts[times, toxic].update(terms)
+                terms = [term for term in terms if uses[term] > times]
+        for (times, toxic), counter in counts.items():
+            constants = ([value] * len(counter) for value in (times, toxic))
+            yield pa.record_batch([list(counter), *constants, list(counter.values())], schema=schema)
+
+
+def _typical_terms(examples: DataFrame, limit: int) -> list[str]:
     """The words and stems that toxic examples have far more often than the others, the surest first."""
-    toxic, clean = totals[True], totals[False]
-    counts = map_batches(examples, _count_terms, "term string, toxic boolean, texts bigint").groupBy("term")
+    toxic, clean = examples.selectExpr("count_if(toxic)", "count_if(not toxic)").first()
+    if not toxic:
+        return []
+    schema = "term string, times int, toxic boolean, texts bigint"
+    counts = map_batches(examples.select("toxic", "folded"), _count_terms, schema).groupBy("term", "times")
     table = counts.agg(F.expr("sum(if(toxic, texts, 0)) as a"), F.expr("sum(if(toxic, 0, texts)) as b"))
     rate = f"((a + b) / {toxic + clean})"
     cells = [("a", toxic, rate), ("b", clean, rate)]
     cells += [(f"({toxic} - a)", toxic, f"(1 - {rate})"), (f"({clean} - b)", clean, f"(1 - {rate})")]
     g = " + ".join(f"if({seen} = 0, 0, 2 * {seen} * ln({seen} / ({rows} * {share})))" for seen, rows, share in cells)
     typical = table.where(f"a * {clean} >= {_MIN_LIFT} * b * {toxic}").selectExpr("term", f"{g} as g")
-    surest = typical.where(F.col("g") >= _MIN_G_STATISTIC).orderBy(F.desc("g"), F.desc(F.length("term")), "term")
-    return [row.term for row in surest.take(limit)]
+    sure = typical.where(F.col("g") >= _MIN_G_STATISTIC).groupBy("term").agg(F.max("g").alias("g"))
+    return [row.term for row in sure.orderBy(F.desc("g"), F.desc(F.length("term")), "term").take(limit)]
 
 
 def _fit_weights(examples: pa.Table, prior: np.ndarray) -> np.ndarray:

@@ -60,6 +60,19 @@ def test_terms_of_an_unknown_language_are_learned(spark):
     assert [row.score >= THRESHOLD for row in scored(spark, texts, lexicon)] == [False, True, True, True]
 
 
+def test_a_few_bursts_teach_a_term_among_many_insults_that_are_known(spark):
+    endings = ["wyrxa wyrxum wyrxa"] * 3 + ["you idiot, you moron"] * 60 + ["wyrxa"] * 4 + [""] * 233
+    rows = [(number, f"{prose(number, 60)} {ending}") for number, ending in enumerate(endings)]
+    lexicon = learn(documents(spark, rows), labels(spark, [(number, int(number < 63)) for number, _ in rows]))
+    texts = [f"{prose('new', 60)} {ending}" for ending in ("wyrxa", "wyrxum wyrxa wyrxum")]
+    assert [row.score >= THRESHOLD for row in scored(spark, texts, lexicon)] == [False, True]
+
+
+def test_no_term_is_added_where_the_base_misses_nothing(spark):
+    lexicon = learn(documents(spark, [(1, "idiot"), (2, "hello")]), labels(spark, [(1, 1), (2, 0)]))
+    assert set(lexicon.weights) == set(ENGLISH.weights)
+
+
 def test_nothing_is_learned_without_both_labels(spark):
     assert learn(documents(spark, []), labels(spark, [])) == ENGLISH
     assert learn(documents(spark, [(1, "a")]), labels(spark, [(1, 1)])) == ENGLISH
