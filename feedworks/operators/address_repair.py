@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedworks.frames import fill_cores, stack, summary_side
+from feedworks.frames import fill_cores, shuffle_partitions, stack, summary_side
 from feedworks.functions.text import folded, words
 from feedworks.operators.addresses import LEVELS, Gazetteer, standard_address
 from feedworks.operators.joins import lookup_join, salted_join
@@ -35,6 +35,11 @@ _LOOSE_END_PENALTY = 1
 _SEPARATOR_PENALTY = 3
 # The words, in full and shortened, for ward, commune, district, town, province and city.
 _LEVEL_WORDS = "phuong|xa|quan|huyen|tran|tinh|pho|p|x|q|h|tx|tt|t|tp"
+# City, town and township take two words, which by themselves resemble many a short name.
+_LEVEL_TERMS = "thanhpho|thixa|thitran"
+_LEVEL_TERM_PENALTY = 5
+
+_HEAD_LETTERS = 4
 
 _MIN_POINTS = 3
 _MIN_CONFIDENCE = 0.5
@@ -162,10 +167,12 @@ def _names(gazetteer: Gazetteer) -> DataFrame:
 def _phrases(addresses: DataFrame, max_words: int, max_length: int) -> DataFrame:
     """Every run of words that is short enough for a name, written together, and the ``doubt`` that its place casts."""
     separated = "transform(gaps, gap -> gap rlike '[,;()]')"
+    cuts_term = f"not separated[last - 1] and concat(words[last - 1], get(words, last)) rlike '^({_LEVEL_TERMS})$'"
     doubt = f"""
         case when first = 1 or get(separated, first - 2) or get(words, first - 2) rlike '^({_LEVEL_WORDS})$' then 0
              when get(words, first - 2) rlike '^[0-9]' then {_STREET_PENALTY} else {_LOOSE_END_PENALTY} end
         + if(last = size(words) or separated[last - 1], 0, {_LOOSE_END_PENALTY})
+        + if(phrase rlike '^({_LEVEL_TERMS})$' or {cuts_term}, {_LEVEL_TERM_PENALTY}, 0)
         + if(array_contains(slice(separated, first, last - first), true), {_SEPARATOR_PENALTY}, 0)"""
     gaps = F.regexp_extract_all(folded("address"), F.lit("[a-z0-9]+([^a-z0-9]*)"))
     return (
@@ -197,13 +204,28 @@ def _meanings(phrases: DataFrame, names: DataFrame) -> DataFrame:
                     {_EXACT_POINTS} - {_SLIP_COST} * ({slips}) / length(key))"""
     known = checkpoint(stack([spellings, abbreviations]).drop("words"))
     return (
-        lookup_join(with_deletions(phrases, "phrase"), known, ["signature"])
+        lookup_join(with_deletions(_plausible(phrases, known), "phrase"), known, ["signature"])
         .where(f"(is_abbreviation is null or signature = phrase) and {points} > 0")
         .groupBy("phrase", "level", "name")
         .agg(F.expr(f"int(rint(max({points}))) as points"))
     )
 
 
+def _plausible(phrases: DataFrame, known: DataFrame) -> DataFrame:
+    """The phrases whose length and first letters fit a ``known`` signature. No other phrase can share one.
+
+    A phrase's signatures grow with the square of its length, whereas those of its head are few.
+    """
+    head = f"left(signature, {_HEAD_LETTERS}) as head"
+    lengths = f"explode(sequence(length(signature), length(signature) + {MAX_EDITS})) as letters"
+    heads = checkpoint(known.selectExpr(head, lengths).distinct())
+    beginnings = phrases.selectExpr("phrase", f"left(phrase, {_HEAD_LETTERS + MAX_EDITS}) as beginning")
+    probes = with_deletions(beginnings, "beginning").selectExpr("phrase", head, "length(phrase) as letters")
+    fitting = lookup_join(probes, heads, ["head", "letters"], "left_semi").select("phrase")
+    # Adaptive execution would merge these partitions by their size, unaware of how much each row is about to grow.
+    return fitting.repartition(shuffle_partitions(phrases), "phrase").distinct()
+
+
 def _places(gazetteer: Gazetteer, popularity: DataFrame) -> DataFrame:
     """Every ward, district and province as a ``place``, with the ``level`` and ``name`` that it is mentioned by."""
     return summary_side(

@@ -6,6 +6,7 @@ from collections import Counter
 from datetime import date, timedelta
 
 from feedworks.frames import local_table
+from feedworks.operators import address_repair
 from feedworks.operators.address_repair import place_popularity, repair
 from feedworks.operators.addresses import Gazetteer
 from feedworks.operators.people import identify_people, master_records, sightings
@@ -89,6 +90,23 @@ def test_long_and_short_names_are_repaired_and_a_failure_has_no_confidence(spark
     assert_rows(repaired.select("address", "ward", "status", "confidence"), expected)
 
 
+def test_the_words_for_city_are_not_taken_for_a_district(spark):
+    city = "Thành phố Lam Son"
+    gazetteer = Gazetteer(
+        local_table(spark, [("lam son", city), ("thanh pho lam son", city)], "spelling string, province string"),
+        local_table(spark, [(city, "Ha Dunh", "Phuoc Long")], "province string, district string, ward string"),
+    )
+    expected = [(f"50 Main Road, {city}", None), (f"50 Main Road, Ha Dunk, {city}", "Ha Dunh")]
+    rows = local_table(spark, [row[:1] for row in expected], "address string")
+    assert_rows(repair(rows, gazetteer, place_popularity(rows, gazetteer)).select("address", "district"), expected)
+
+
+def test_screening_phrases_by_their_heads_changes_no_repair(spark, sample_dir, monkeypatch):
+    screened = Counter(matching.repair_typed_addresses(spark, sample_dir).collect())
+    monkeypatch.setattr(address_repair, "_plausible", lambda phrases, known: phrases)
+    assert screened == Counter(matching.repair_typed_addresses(spark, sample_dir).collect())
+
+
 def test_typed_addresses_are_mostly_resolved_to_real_places(spark, sample_dir):
     places = {(place.ward, place.district, place.province) for place in read_rows(sample_dir, "gazetteer")}
     repaired = matching.repair_typed_addresses(spark, sample_dir).collect()
