@@ -142,7 +142,7 @@ def _mentions(addresses: DataFrame, gazetteer: Gazetteer) -> DataFrame:
     names = checkpoint(_names(gazetteer))
     longest = names.selectExpr("coalesce(max(size(words)), 0)", "coalesce(max(length(key)), 0)").first()
     phrases = _phrases(addresses, *(bound + MAX_EDITS for bound in longest))
-    meanings = checkpoint(_meanings(phrases.select("phrase").distinct(), names))
+    meanings = checkpoint(_meanings(_dealt_out(phrases), names))
     mention = "struct(level, name, first, last, points - doubt as points)"
     return (
         lookup_join(phrases, meanings, ["phrase"])
@@ -221,9 +221,12 @@ def _plausible(phrases: DataFrame, known: DataFrame) -> DataFrame:
     heads = checkpoint(known.selectExpr(head, lengths).distinct())
     beginnings = phrases.selectExpr("phrase", f"left(phrase, {_HEAD_LETTERS + MAX_EDITS}) as beginning")
     probes = with_deletions(beginnings, "beginning").selectExpr("phrase", head, "length(phrase) as letters")
-    fitting = lookup_join(probes, heads, ["head", "letters"], "left_semi").select("phrase")
-    # Adaptive execution would merge these partitions by their size, unaware of how much each row is about to grow.
-    return fitting.repartition(shuffle_partitions(phrases), "phrase").distinct()
+    return _dealt_out(lookup_join(probes, heads, ["head", "letters"], "left_semi"))
+
+
+def _dealt_out(rows: DataFrame) -> DataFrame:
+    """The distinct phrases in all partitions, which Spark would merge by their size although each row will multiply."""
+    return rows.select("phrase").distinct().repartition(shuffle_partitions(rows), F.xxhash64("phrase"))
 
 
 def _places(gazetteer: Gazetteer, popularity: DataFrame) -> DataFrame:
