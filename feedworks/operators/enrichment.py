@@ -1,59 +1,138 @@
-"""A user's batch function applied to a column, without one bad value spoiling its batch."""
+"""A user's batch function applied to a column, without one bad value spoiling its batch.
 
-from collections.abc import Callable, Iterable, Sequence
+The function may be slow, paid for or sometimes unavailable, as an address service is. So what it says about a text, a
+value or a refusal, is kept in a table, and no task and no later run asks for that text again. Repair hook and default
+are applied when the table is read. They can thus be changed without asking anew, and an outage leaves no trace in it.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+from itertools import batched
 from typing import Any
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from feedworks import filesystem
+from feedworks.frames import shuffle_partitions
+from feedworks.operators.joins import lookup_join
+from feedworks.workspace import checkpoint
 
 BatchFunction = Callable[[list[str]], Sequence[Any]]
 
 
-def enrich_in_batches(
-    rows: DataFrame,
-    column: str,
-    function: BatchFunction,
-    value_type: str,
-    *,
-    repair: Callable[[Column], Column] | None = None,
-    default: Any = None,
-    batch_size: int = 500,
-    refusals: tuple[type[Exception], ...] = (Exception,),
-) -> DataFrame:
-    """Add ``value``, the result of ``function`` for the text in ``column``, and ``outcome``, how it was reached.
-
-    ``function`` maps a list of texts to as many results, or raises one of ``refusals`` for the whole list. A refused
-    batch is retried value by value (``direct``), a refused value once more after ``repair`` (``repaired``), and what
-    is still refused gets the ``default``. Null and empty texts are ``skipped``. Each task sends the distinct texts of
-    an Arrow batch, so there is no shuffle and a frequent value costs little.
+class Outage(RuntimeError):
+    """The function failed without refusing. All answers that it gave before are stored, so a rerun asks the rest."""
+
+
+@dataclass(frozen=True)
+class RememberedFunction:
+    """A ``function`` from a list of texts to as many values of ``value_type``, with its answers in ``folder``.
+
+    It refuses a whole list by raising one of ``refusals``; any other exception is an outage. It gets at most
+    ``batch_size`` texts a call, from at most ``callers`` tasks at a time, by default one per shuffle partition.
+    Answers are stored under the SHA-256 of their text. Give a function a new folder when its answers change.
     """
-    if batch_size < 1:
-        raise ValueError("batch_size must be positive")
 
-    def answers(texts: Iterable[str | None], size: int = batch_size) -> dict[str, Any]:
-        wanted, found = [text for text in dict.fromkeys(texts) if text], {}
-        for start in range(0, len(wanted), size):
-            batch = wanted[start : start + size]
+    function: BatchFunction
+    value_type: str
+    folder: str
+    batch_size: int = 500
+    refusals: tuple[type[Exception], ...] = (ValueError,)
+    callers: int | None = None
+
+    def __post_init__(self):
+        if self.batch_size < 1:
+            raise ValueError("batch_size must be positive")
+
+    def enrich(
+        self, rows: DataFrame, column: str, repair: Callable[[Column], Column] | None = None, default: Any = None
+    ) -> DataFrame:
+        """Add ``value``, the answer for the text in ``column``, and ``outcome``, how it was reached.
+
+        A refused batch is retried value by value (``direct``), a refused value once more after ``repair``
+        (``repaired``), and what is still refused gets the ``default``. Null and empty texts are ``skipped``. Raises
+        :class:`Outage` unless every text has been answered or refused.
+        """
+        texts = rows.select(F.col(column).alias("text")).where("text != ''").distinct()
+        repaired = repair(F.col("text")) if repair else F.lit(None).cast("string")
+        direct = self.answers(texts)
+        refused = texts.withColumn("digest", _digest("text")).join(direct.where("not accepted"), "digest", "left_semi")
+        retries = refused.select("digest", repaired.alias("text")).where("text != ''")
+        second = self.answers(retries).where("accepted").selectExpr("digest as retry", "value as repaired_value")
+        rescued = retries.select("digest", _digest("text").alias("retry")).join(second, "retry")
+
+        is_direct, is_repaired = F.col("accepted"), F.isnotnull("retry")
+        value = F.when(is_direct, F.col("value")).when(is_repaired, F.col("repaired_value"))
+        results = direct.join(rescued, "digest", "left").select(
+            F.col("digest").alias("_digest"),
+            value.otherwise(F.lit(default).cast(self.value_type)).alias("_value"),
+            F.when(is_direct, "direct").when(is_repaired, "repaired").otherwise("default").alias("_outcome"),
+        )
+        joined = lookup_join(rows.withColumn("_digest", _digest(column)), checkpoint(results), ["_digest"], "left")
+        added = {"value": F.col("_value"), "outcome": F.coalesce("_outcome", F.lit("skipped"))}
+        return joined.withColumns(added).drop(*results.columns)
+
+    def answers(self, texts: DataFrame) -> DataFrame:
+        """``digest, accepted, value`` for each distinct ``text``. Only those that the table lacks are asked."""
+        spark = texts.sparkSession
+        wanted = texts.select(_digest("text").alias("digest"), "text").distinct()
+        unknown = wanted.join(self._stored(spark), "digest", "left_anti")
+        schema = StructType.fromDDL(f"{self._columns}, failure string")
+        arrow_schema = to_arrow_schema(schema)
+        dealt = unknown.repartition(self.callers or shuffle_partitions(texts))
+        asked = checkpoint(dealt.mapInArrow(lambda batches: self._ask_all(batches, arrow_schema), schema))
+        answered, failure = asked.agg(F.count("digest"), F.min("failure")).first()
+        if answered:
+            asked.where("failure is null").drop("failure").write.parquet(f"{self.folder}/{uuid.uuid4().hex}")
+        if failure:
+            raise Outage(f"the function failed with {failure}; {answered} new answers were stored")
+        # Runs that overlap may both have asked for a text.
+        return checkpoint(self._stored(spark).join(wanted, "digest", "left_semi").dropDuplicates(["digest"]))
+
+    @property
+    def _columns(self) -> str:
+        return f"digest string, accepted boolean, value {self.value_type}"
+
+    def _stored(self, spark: SparkSession) -> DataFrame:
+        filesystem.make_folder(spark, self.folder)
+        reader = spark.read.schema(self._columns).option("recursiveFileLookup", True)
+        return reader.parquet(filesystem.escape_glob(self.folder))
+
+    def _ask_all(self, batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+        """A task's answers. After an outage it makes no more calls, and names the failure in a last row."""
+        questions = (question for batch in batches for question in batch.to_pylist())
+        for some in batched(questions, self.batch_size):
+            answers, failure = [], None
             try:
-                results = function(list(batch))
-            except refusals:
-                found.update(answers(batch, 1) if len(batch) > 1 else {})
+                for answer in self._ask(some):
+                    answers.append(answer)
+            except Exception as error:
+                # Only the kind of error is kept, since its message may quote a text.
+                failure = type(error).__name__
+            yield pa.RecordBatch.from_pylist(answers, schema)
+            if failure:
+                yield pa.RecordBatch.from_pylist([{"failure": failure}], schema)
+                return
+
+    def _ask(self, questions: tuple[dict, ...]) -> Iterator[dict]:
+        try:
+            values = self.function([question["text"] for question in questions])
+        except self.refusals:
+            if len(questions) == 1:
+                yield {"digest": questions[0]["digest"], "accepted": False}
             else:
-                found.update(zip(batch, results, strict=True))
-        return found
-
-    @F.pandas_udf(f"value {value_type}, outcome string")
-    def enrich(texts: pd.Series, repairs: pd.Series) -> pd.DataFrame:
-        repair_of = dict(zip(texts, repairs))
-        results = {text: (value, "direct") for text, value in answers(repair_of).items()}
-        refused = {text: repaired for text, repaired in repair_of.items() if text and text not in results}
-        second_try = answers(refused.values())
-        for text, repaired in refused.items():
-            results[text] = (second_try[repaired], "repaired") if repaired in second_try else (default, "default")
-        outcomes = [results.get(text, (None, "skipped")) for text in texts]
-        return pd.DataFrame(outcomes, columns=["value", "outcome"], dtype=object)
-
-    text = F.col(column)
-    result = enrich(text, repair(text) if repair else F.lit(None).cast("string"))
-    return rows.withColumn("_result", result).select(*rows.columns, "_result.*")
+                yield from (answer for question in questions for answer in self._ask((question,)))
+        else:
+            pairs = list(zip(questions, values, strict=True))
+            yield from ({"digest": question["digest"], "accepted": True, "value": value} for question, value in pairs)
+
+
+def _digest(text: str) -> Column:
+    return F.sha2(text, 256)

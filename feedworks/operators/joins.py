@@ -90,6 +90,8 @@ def join_groups(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: s
 
 
 def _size_in_bytes(table: DataFrame) -> int:
-    """The length of all texts, plus a generous allowance for every cell. Arrays and maps are not expected."""
-    texts = (F.zeroifnull(F.octet_length(name)) for name, data_type in table.dtypes if data_type == "string")
-    return table.agg(F.sum(sum(texts, F.lit(_CELL_BYTES * len(table.columns))))).first()[0] or 0
+    """The length of all texts, and of nested values written as JSON, plus a generous allowance for every cell."""
+    texts = [F.col(name) for name, data_type in table.dtypes if data_type in ("string", "binary")]
+    texts += [F.to_json(name) for name, data_type in table.dtypes if data_type.endswith(">")]
+    lengths = (F.zeroifnull(F.octet_length(text)) for text in texts)
+    return table.agg(F.sum(sum(lengths, F.lit(_CELL_BYTES * len(table.columns))))).first()[0] or 0

@@ -12,7 +12,7 @@ from feedworks.functions.tokens import Cipher
 from feedworks.operators import address_repair, people
 from feedworks.operators.addresses import standard_address
 from feedworks.operators.carriers import carrier_listings, find_carriers
-from feedworks.operators.enrichment import enrich_in_batches
+from feedworks.operators.enrichment import RememberedFunction
 from feedworks.operators.identity import id_contradictions
 from feedworks.operators.linking import number_clusters
 from feedworks.operators.registrations import current_registrations
@@ -22,6 +22,7 @@ from feedworks.plans.defaults import FILLER_TOKEN, SAMPLE_KEY
 from feedworks.plans.inputs import collected_records, read_gazetteer, registered_records
 from feedworks.sources.lookups import Lookups
 from feedworks.sources.tables import read_table
+from feedworks.workspace import new_folder
 
 
 def enrich_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,12 +107,14 @@ def id_consistency(spark: SparkSession, data_dir: str, key: str = SAMPLE_KEY) ->
     return id_contradictions(history, Lookups(spark, data_dir).prefixes, Cipher(spark, key))
 
 
-def enrich_batched(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Birth years read by an all-or-nothing batch function, with a repair hook and -1 as the last resort."""
+def enrich_batched(spark: SparkSession, data_dir: str, answers: str | None = None) -> DataFrame:
+    """Birth years read by an all-or-nothing batch function, with a repair hook and -1 as the last resort.
+
+    What the function has said is kept in the folder ``answers``, by default a new one.
+    """
     records = read_table(spark, data_dir, "person_records").select("record_id", "birth_year")
-    enriched = enrich_in_batches(
-        records, "birth_year", _read_years, "int", repair=lambda text: strip_punctuation(scrub(text)), default=-1
-    )
+    years = RememberedFunction(_read_years, "int", answers or new_folder(spark, "answers"))
+    enriched = years.enrich(records, "birth_year", repair=lambda text: strip_punctuation(scrub(text)), default=-1)
     return enriched.drop("birth_year")
 
 
