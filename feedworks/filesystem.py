@@ -1,8 +1,10 @@
-"""Folder metadata through the session's Hadoop file systems. Nothing here removes or moves a file."""
+"""Folder metadata and small files through the session's Hadoop file systems. Nothing here removes a file."""
 
 from __future__ import annotations
 
 import re
+import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -32,12 +34,45 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(target))
 
 
+def change_times(spark: SparkSession, folder: str) -> dict[str, float]:
+    """When each name directly inside ``folder`` was last written, in seconds since the epoch."""
+    system, target = _resolve(spark, folder)
+    return {status.getPath().getName(): status.getModificationTime() / 1000 for status in system.listStatus(target)}
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create ``folder`` and its parents."""
     system, target = _resolve(spark, folder)
     system.mkdirs(target)
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The contents of a small file."""
+    system, target = _resolve(spark, path)
+    with closing(system.open(target)) as stored:
+        return bytes(stored.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file, creating its folder if needed."""
+    system, target = _resolve(spark, path)
+    with closing(system.create(target)) as stored:
+        stored.write(text.encode())
+
+
+def create_once(spark: SparkSession, path: str, text: str) -> None:
+    """Create a file together with the folder that it is in. If another writer came first, its file stays.
+
+    The folder is prepared under a private name and renamed, so the file is never seen unfinished. A renamed folder
+    cannot replace one that has contents; it ends up inside that one, where it is in nobody's way.
+    """
+    folder, _, name = path.rpartition("/")
+    draft = f"{folder}.{uuid.uuid4().hex}"
+    write_text(spark, f"{draft}/{name}", text)
+    system, target = _resolve(spark, folder)
+    system.rename(_resolve(spark, draft)[1], target)
+
+
 def _resolve(spark: SparkSession, path: str):
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target

@@ -3,19 +3,30 @@
 from __future__ import annotations
 
 import dataclasses
+import secrets
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedworks import filesystem
+from feedworks.claims import LEASE_SECONDS, Claim, Claims
 from feedworks.frames import local_table
 from feedworks.schemas import Field, TableSpec, checked_name
 from feedworks.workspace import new_folder
 
 _LISTING = "table_name string, column_name string, position int, data_type string, max_length int, required boolean"
+# A write publishes all finished tasks that it finds under this number. Were it always the same, as it is by default,
+# those of a writer that died would be among them.
+_ATTEMPT_OPTION = "mapreduce.job.application.attempt.id"
+
+
+def private_attempt() -> dict[str, str]:
+    """Options with which a write into a folder takes over nothing that an interrupted one has left there."""
+    return {_ATTEMPT_OPTION: str(secrets.randbits(31))}
 
 
 class Warehouse:
@@ -23,13 +34,20 @@ class Warehouse:
 
     No method deletes a file. Rows are replaced by writing a new version folder and then pointing the table or
     partition at it, so a failed job leaves the previous rows readable. Old versions are left to the storage's
-    retention policy. A table has one writer at a time.
+    retention policy.
+
+    A table has one writer at a time. Runs that may overlap ensure this by writing within a :meth:`turn`. A run that
+    dies holds up the others for at most ``lease_seconds``.
     """
 
-    def __init__(self, spark: SparkSession, database: str, location: str):
+    def __init__(self, spark: SparkSession, database: str, location: str, lease_seconds: float = LEASE_SECONDS):
         self.spark = spark
         self.database = checked_name(database)
         self.location = filesystem.qualified(spark, location)
+        self._lease_seconds = lease_seconds
+        self._turns = self.claims("turns")
+        self._next_turn = 0
+        self._up_to_date: set[str] = set()
         spark.sql(f"create database if not exists {self.database} location {_quoted(self.location)}")
 
     @classmethod
@@ -38,6 +56,26 @@ class Warehouse:
         folder = new_folder(spark, label)
         return cls(spark, folder.rpartition("/")[2], folder)
 
+    def claims(self, kind: str) -> Claims:
+        """The claims of one kind that all runs on this location share."""
+        return Claims(self.spark, f"{self.location}/_claims/{checked_name(kind)}", self._lease_seconds)
+
+    @contextmanager
+    def turn(self, *tables: TableSpec) -> Iterator[Claim]:
+        """Wait until no other run has its turn, and keep them waiting for the length of a block. Turns do not nest.
+
+        Within the block, ``tables`` exist and show all that earlier turns have stored, even under another catalog.
+        """
+        with self._turns.take(["tables"], wait=True) as turn:
+            if turn.number != self._next_turn:
+                self._up_to_date.clear()
+            for spec in tables:
+                if spec.name not in self._up_to_date:
+                    (self._attach if self.exists(spec.name) else self.create)(spec)
+                    self._up_to_date.add(spec.name)
+            yield turn
+            self._next_turn = turn.number + 1
+
     def qualified(self, name: str) -> str:
         """The name under which SQL finds a table."""
         return f"{self.database}.{checked_name(name)}"
@@ -51,13 +89,10 @@ class Warehouse:
         if self.exists(spec.name):
             return
         folder = f"{self.location}/{spec.name}"
-        had_files = bool(filesystem.children(self.spark, folder))
+        had_files = filesystem.exists(self.spark, folder) or self._versions(spec)
         self._declare(spec, folder)
-        if had_files and spec.partition_by:
-            self.spark.catalog.recoverPartitions(self.qualified(spec.name))
-        for version in self._versions(spec):
-            if filesystem.exists(self.spark, f"{version}/_SUCCESS"):
-                self._publish(spec, version)
+        if had_files:
+            self._attach(spec)
 
     def create_view(self, name: str, query: str) -> None:
         """Let :meth:`read` and SQL find the rows of a query under a name, which no table may have."""
@@ -101,7 +136,7 @@ class Warehouse:
             self._insert(staging, rows)
         finally:
             self.drop(staging.name)
-        self._publish(spec, version)
+        self._publish(spec, [version])
 
     def table_names(self) -> list[str]:
         """The database's tables."""
@@ -141,23 +176,37 @@ class Warehouse:
         self.spark.sql(" ".join(clauses))
 
     def _insert(self, spec: TableSpec, rows: DataFrame) -> None:
-        rows.selectExpr(*self.read(spec.name).columns).write.insertInto(self.qualified(spec.name))
+        options = ", ".join(f"{_quoted(name)} = {_quoted(value)}" for name, value in private_attempt().items())
+        insert = f"insert into {self.qualified(spec.name)} with ({options}) select * from {{rows}}"
+        # The rows of a micro-batch belong to the stream's own session.
+        rows.sparkSession.sql(insert, rows=rows.selectExpr(*self.read(spec.name).columns))
 
     def _versions(self, spec: TableSpec) -> list[str]:
         folder = f"{self.location}/{spec.name}.versions"
         return [f"{folder}/{name}" for name in filesystem.children(self.spark, folder)]
 
-    def _publish(self, spec: TableSpec, version: str) -> None:
-        alter = f"alter table {self.qualified(spec.name)}"
-        if not spec.partition_by:
-            self.spark.sql(f"{alter} set location {_quoted(version)}")
-            return
-        for name in filesystem.children(self.spark, version):
-            column, _, value = name.partition("=")
-            if column == spec.partition_by:
-                partition, folder = f"partition ({column} = {_quoted(value)})", _quoted(f"{version}/{name}")
-                self.spark.sql(f"{alter} add if not exists {partition} location {folder}")
-                self.spark.sql(f"{alter} {partition} set location {folder}")
+    def _attach(self, spec: TableSpec) -> None:
+        """Point the catalog at the files that any process has stored for a table."""
+        if spec.partition_by:
+            self.spark.catalog.recoverPartitions(self.qualified(spec.name))
+        versions = reversed(self._versions(spec))
+        self._publish(spec, (version for version in versions if filesystem.exists(self.spark, f"{version}/_SUCCESS")))
+        self.spark.catalog.refreshTable(self.qualified(spec.name))
+
+    def _publish(self, spec: TableSpec, newest_first: Iterable[str]) -> None:
+        """Point the table, or each partition, at the newest of some versions that has it."""
+        alter, published = f"alter table {self.qualified(spec.name)}", set()
+        for version in newest_first:
+            if not spec.partition_by:
+                self.spark.sql(f"{alter} set location {_quoted(version)}")
+                return
+            for name in filesystem.children(self.spark, version):
+                column, _, value = name.partition("=")
+                if column == spec.partition_by and value not in published:
+                    published.add(value)
+                    partition, folder = f"partition ({column} = {_quoted(value)})", _quoted(f"{version}/{name}")
+                    self.spark.sql(f"{alter} add if not exists {partition} location {folder}")
+                    self.spark.sql(f"{alter} {partition} set location {folder}")
 
 
 def _quoted(text: str) -> str:
