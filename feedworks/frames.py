@@ -38,6 +38,12 @@ def rows_if_few(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> list[Ro
     return rows if len(rows) <= max_rows else None
 
 
+def evaluated(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Compute a table once: into a local one if it has up to ``max_rows`` rows, otherwise into a checkpoint."""
+    rows = rows_if_few(table, max_rows)
+    return checkpoint(table) if rows is None else local_table(table.sparkSession, rows, table.schema)
+
+
 def summary_side(summary: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Evaluate a per-group summary, ready to be joined back to the rows that it describes.
 

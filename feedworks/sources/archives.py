@@ -12,13 +12,15 @@ import zlib
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import BinaryIO
+from urllib.parse import quote
 
 from pyarrow import fs
 
 # What a damaged, cut or password-protected archive raises.
 DAMAGE = (OSError, EOFError, RuntimeError, zipfile.BadZipFile, zlib.error, lzma.LZMAError)
 
-_DECOMPRESSORS = {"gz": gzip.open, "bz2": bz2.open}
+_BLOCK_CHARACTERS = 1 << 19
+_READ_BYTES = 1 << 16
 
 
 def member_names(location: str, file_format: str) -> list[str]:
@@ -42,8 +44,10 @@ def open_member(location: str, file_format: str, member_no: int) -> Iterator[io.
         if file_format == "zip":
             archive = zipfile.ZipFile(stored)
             stream = archive.open(_entries(archive)[member_no])
-        elif file_format in _DECOMPRESSORS:
-            stream = _DECOMPRESSORS[file_format](stored)
+        elif file_format == "gz":
+            stream = gzip.open(stored)
+        elif file_format == "bz2":
+            stream = io.BufferedReader(_Bz2Streams(stored), _READ_BYTES)
         with io.TextIOWrapper(stream, encoding="utf-8-sig", errors="surrogateescape") as text:
             yield text
 
@@ -53,6 +57,24 @@ def delivered_bytes(line: str) -> bytes:
     return line.removesuffix("\n").encode(errors="surrogateescape")
 
 
+def line_blocks(location: str, file_format: str, member_no: int) -> Iterator[bytes]:
+    """All lines of a member as they were stored, a few thousand at a time with line feeds between them."""
+    with open_member(location, file_format, member_no) as text:
+        while block := text.read(_BLOCK_CHARACTERS) + text.readline():
+            yield delivered_bytes(block)
+
+
+def stored_bytes(location: str) -> int:
+    """The size of a delivery as it lies in its file system."""
+    system, path = resolve(location)
+    return system.get_file_info(path).size
+
+
+def location_of(path: str) -> str:
+    """The URI of a path that has a scheme."""
+    return quote(path, safe=":/@=")
+
+
 def resolve(location: str) -> tuple[fs.FileSystem, str]:
     """PyArrow's file system for a URI, and the path within it."""
     return fs.FileSystem.from_uri(location.replace("s3a://", "s3://", 1))
@@ -60,3 +82,39 @@ def resolve(location: str) -> tuple[fs.FileSystem, str]:
 
 def _entries(archive: zipfile.ZipFile) -> list[zipfile.ZipInfo]:
     return [entry for entry in archive.infolist() if not entry.is_dir()]
+
+
+class _Bz2Streams(io.RawIOBase):
+    """The streams of a bz2 file, one after another. Only zeros may follow a stream without being another one.
+
+    ``bz2.open`` would take a later stream that is damaged for the end of the file, and lose the rest in silence.
+    """
+
+    def __init__(self, stored: BinaryIO):
+        self._stored = stored
+        self._stream = bz2.BZ2Decompressor()
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        inflated = b""
+        while not inflated and (packed := self._next_input()) is not None:
+            inflated = self._stream.decompress(packed, len(buffer))
+        buffer[: len(inflated)] = inflated
+        return len(inflated)
+
+    def _next_input(self) -> bytes | None:
+        """What the present stream needs, or the start of the next; nothing at a sound end."""
+        if self._stream.eof:
+            packed = self._stream.unused_data
+            while not packed.lstrip(b"\0"):
+                if not (packed := self._stored.read(_READ_BYTES)):
+                    return None
+            self._stream = bz2.BZ2Decompressor()
+            return packed.lstrip(b"\0")
+        if not self._stream.needs_input:
+            return b""
+        if packed := self._stored.read(_READ_BYTES):
+            return packed
+        raise EOFError("the file ends within a bz2 stream")

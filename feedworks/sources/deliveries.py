@@ -9,36 +9,31 @@ a tab, and the header with ``row_no`` and a tab.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Protocol
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from feedworks.frames import fill_cores, local_table, shuffle_partitions, stack, summary_side
+from feedworks.frames import evaluated, fill_cores, stack, summary_side
 from feedworks.functions.numbers import is_among
 from feedworks.functions.text import captured
-from feedworks.sources.archives import DAMAGE, delivered_bytes, member_names, open_member
+from feedworks.sources.archives import DAMAGE, delivered_bytes, member_names, open_member, stored_bytes
 from feedworks.sources.tables import read_table
-from feedworks.sources.text import plain_path, read_numbered_text, read_text
+from feedworks.sources.text import MAX_SPLIT_FILES, member_key, read_listed_text
+from feedworks.sources.unpacking import SPLIT_BYTES, read_unpacked, unpack
 
 READ = "read"
 UNSUPPORTED = "unsupported"
 UNREADABLE = "unreadable"
 NUMBERED_HEADER = "row_no\t"
-# Spark's text reader needs its paths in a list. Plain files beyond this many are streamed like archives.
-MAX_SPLIT_FILES = 20_000
 
 _UNSUPPORTED_FORMATS = ("rar", "7z")
-_MEMBER = "status string, member_no int, member string, header string"
-_LINE = "_file string, member_no int, row_no bigint, line binary"
-_CHUNK_CHARACTERS = 1 << 22
-_LINES_PER_BLOCK = 4096
+_MEMBER = "status string, member_no int, member string, header string, stored_bytes bigint"
 _MAX_PUSHED_FILES = 10_000
 
 
@@ -102,11 +97,12 @@ def delivery_format(path: Column | str) -> Column:
     return F.coalesce(captured(path, r"\.(zip|gz|bz2|rar|7z)\z"), F.lit("plain"))
 
 
-def open_deliveries(listing: DataFrame, numbered: bool = False) -> DataFrame:
+def open_deliveries(listing: DataFrame, numbered: bool = False, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     """One row per data file in the listed ``location`` values, with its ``format``, ``member`` name and ``header``.
 
-    An archive is read to its end, so that damage shows here and not halfway through a load. One that cannot be
-    opened gives a single row with ``status`` unsupported or unreadable, and does not affect the others.
+    Archives are :func:`unpack`-ed here, so that damage does not show halfway through a load, and ``unpacked`` says
+    where to. One that cannot be read to its end gives a single row with ``status`` unsupported or unreadable, and does
+    not affect the others.
     """
     files = listing.withColumn("format", delivery_format("location"))
     schema = StructType([*files.schema, *StructType.fromDDL(_MEMBER)])
@@ -117,7 +113,7 @@ def open_deliveries(listing: DataFrame, numbered: bool = False) -> DataFrame:
             found = [row | member for row in batch.to_pylist() for member in _members(row["location"], row["format"])]
             yield pa.RecordBatch.from_pylist(found, arrow_schema)
 
-    opened = files.mapInArrow(describe, schema)
+    opened = _with_archives_unpacked(evaluated(files.mapInArrow(describe, schema)), split_bytes).drop("stored_bytes")
     return opened.withColumn("header", F.regexp_replace("header", f"^{NUMBERED_HEADER}", "")) if numbered else opened
 
 
@@ -130,23 +126,15 @@ def read_lines(
     negative number derived from its text. If ``costly`` work on each line follows, even a small input is dealt out to
     all cores.
     """
-    spark = members.sparkSession
-    members = summary_side(members.where(F.col("status") == READ).withColumn("_file", plain_path("location")))
-    # Spark's reader takes a name that starts with a full stop or an underscore for no data.
-    splittable = (F.col("format") == "plain") & ~F.col("_file").rlike(r"/[._][^/]*\z|\._COPYING_\z")
-    taken = members.where(splittable).select("_file").take(max_split_files)
-    if len(taken) < max_split_files:
-        streamed = members.where(~splittable)
-    else:
-        streamed = members.join(F.broadcast(local_table(spark, taken, "_file string")), "_file", "left_anti")
-
+    members = summary_side(members.where(F.col("status") == READ).select("*", member_key("member_no")))
+    plain, archived = members.where("unpacked is null"), members.where("unpacked is not null")
     parts = []
-    if paths := sorted({path for (path,) in taken}):
-        lines = _split_lines(spark, paths, numbered)
-        parts.append(fill_cores(lines, "row_no", "line") if costly else lines)
-    if not (paths and streamed.isEmpty()):
-        parts.append(_streamed_lines(streamed))
-    lines = stack(parts).join(members, ["_file", "member_no"]).drop("_file")
+    if not archived.isEmpty():
+        parts.append(read_unpacked(archived, archived.agg(F.collect_set("unpacked")).first()[0]))
+    if not (parts and plain.isEmpty()):
+        parts.append(read_listed_text(plain, not numbered, costly, max_split_files))
+    rows = stack(parts).where("line_no is distinct from 0").selectExpr("_member", "line_no - 1 as row_no", "line")
+    lines = rows.join(members, "_member").drop("_member")
     return _with_own_numbers(lines) if numbered else lines
 
 
@@ -173,21 +161,22 @@ def line_statistics(members: DataFrame) -> DataFrame:
     )
 
 
-def _split_lines(spark: SparkSession, paths: Sequence[str], numbered: bool) -> DataFrame:
-    """Plain files in parallel splits. Lines that bring their numbers need not be counted."""
-    if numbered:
-        lines = read_text(spark, paths).withColumn("row_no", F.lit(None).cast("bigint"))
-    else:
-        lines = read_numbered_text(spark, paths).where("line_no > 0").withColumn("row_no", F.col("line_no") - 1)
-    return lines.select(plain_path("location").alias("_file"), F.lit(0).alias("member_no"), "row_no", "line")
-
-
-def _streamed_lines(members: DataFrame) -> DataFrame:
-    """Only one task can decompress a member, so its lines are dealt out in blocks before any work is done on them."""
-    dealt = members.select("_file", "location", "format", "member_no")
-    lines = dealt.repartition(shuffle_partitions(members), *dealt.columns).distinct().mapInArrow(_unpack, _LINE)
-    blocks = lines.repartition("_file", "member_no", F.expr(f"row_no div {_LINES_PER_BLOCK}"))
-    return blocks.withColumn("line", F.col("line").cast("string"))
+def _with_archives_unpacked(members: DataFrame, split_bytes: int) -> DataFrame:
+    """Add ``unpacked``, and reduce an archive with a damaged member to one row that says so."""
+    is_archived = (F.col("status") == READ) & (F.col("format") != "plain")
+    if members.where(is_archived).isEmpty():
+        return members.withColumn("unpacked", F.lit(None).cast("string"))
+    sound = unpack(members.where(is_archived), split_bytes)
+    is_damaged = F.bool_or(is_archived & F.isnull("unpacked")).over(Window.partitionBy("location"))
+    if_sound = {name: F.when(~F.col("_damaged"), F.col(name)) for name in ("member_no", "member", "header", "unpacked")}
+    return evaluated(
+        members.select("*", member_key("member_no"))
+        .join(sound, "_member", "left")
+        .withColumn("_damaged", is_damaged)
+        .where("not _damaged or member_no = 0")
+        .withColumns({**if_sound, "status": F.when(F.col("_damaged"), UNREADABLE).otherwise(F.col("status"))})
+        .drop("_member", "_damaged")
+    )
 
 
 def _with_own_numbers(lines: DataFrame) -> DataFrame:
@@ -216,24 +205,5 @@ def _members(location: str, file_format: str) -> list[dict]:
 def _member(location: str, file_format: str, member_no: int, name: str) -> dict:
     with open_member(location, file_format, member_no) as text:
         header = delivered_bytes(text.readline()).decode(errors="replace")
-        while file_format != "plain" and text.buffer.read(_CHUNK_CHARACTERS):
-            pass
-    return {"status": READ, "member_no": member_no, "member": name, "header": header}
-
-
-def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for file, location, file_format, member_no in zip(*batch.columns):
-            with open_member(location.as_py(), file_format.as_py(), member_no.as_py()) as text:
-                text.readline()
-                row_no = 0
-                while chunk := text.readlines(_CHUNK_CHARACTERS):
-                    yield pa.record_batch(
-                        {
-                            "_file": pa.repeat(file, len(chunk)),
-                            "member_no": pa.repeat(member_no, len(chunk)),
-                            "row_no": np.arange(row_no, row_no + len(chunk)),
-                            "line": pa.array(map(delivered_bytes, chunk), pa.binary()),
-                        }
-                    )
-                    row_no += len(chunk)
+    size = None if file_format == "plain" else stored_bytes(location)
+    return {"status": READ, "member_no": member_no, "member": name, "header": header, "stored_bytes": size}

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedworks.filesystem import escape_glob
-from feedworks.frames import summary_side
+from feedworks.frames import fill_cores, local_table, shuffle_partitions, stack, summary_side
+from feedworks.sources.archives import line_blocks
+
+# Spark's text reader needs its paths in a list. Files beyond this many are read by one task each.
+MAX_SPLIT_FILES = 20_000
 
 _MIN_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
 
@@ -18,6 +23,42 @@ def plain_path(location: Column | str) -> Column:
     return F.url_decode(F.replace(F.replace(location, F.lit(":///"), F.lit(":/")), F.lit("+"), F.lit("%2B")))
 
 
+def member_key(member_no: Column | str | None = None) -> Column:
+    """``_member``, a number for one data file of a ``location``: by default its first, or only one."""
+    return F.xxhash64(plain_path("location"), F.lit(0) if member_no is None else member_no).alias("_member")
+
+
+def is_visible(location: Column | str) -> Column:
+    """Whether Spark's readers take a file for data: not if its name starts with a full stop or an underscore."""
+    return ~plain_path(location).rlike(r"/[._][^/]*\z|\._COPYING_\z")
+
+
+def read_listed_text(
+    files: DataFrame, counted: bool = True, costly: bool = False, max_split_files: int = MAX_SPLIT_FILES
+) -> DataFrame:
+    """The :func:`member_key`, ``line_no`` and ``line`` of every line of the files ``location, format``, by any name.
+
+    Unless the lines are to be ``counted``, their numbers may be null, which saves a scan. If ``costly`` work on each
+    line follows, even a small input is dealt out to all cores.
+    """
+    spark = files.sparkSession
+    files = files.select("location", "format", member_key())
+    taken = files.where(is_visible("location")).select("_member", plain_path("location")).take(max_split_files)
+    if len(taken) < max_split_files:
+        streamed = files.where(~is_visible("location"))
+    else:
+        streamed = files.join(F.broadcast(local_table(spark, taken, "_member long, path string")), "_member", "anti")
+
+    parts = []
+    if paths := sorted({path for _, path in taken}):
+        lines = read_numbered_text(spark, paths) if counted else read_text(spark, paths)
+        lines = lines.select(member_key(), "line_no" if counted else F.expr("bigint(null) as line_no"), "line")
+        parts.append(fill_cores(lines, "line_no", "line") if costly else lines)
+    if not (paths and streamed.isEmpty()):
+        parts.append(_streamed_lines(streamed))
+    return stack(parts)
+
+
 def read_text(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The ``line`` values of files or folders, with the URI ``location`` and first byte ``split`` they came from."""
     lines = spark.read.text([escape_glob(path) for path in paths], recursiveFileLookup=True)
@@ -42,3 +83,25 @@ def read_numbered_text(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     )
     numbered = lines.join(summary_side(shifts), ["location", "split"])
     return numbered.selectExpr("location", "position + shift as line_no", "line")
+
+
+def _streamed_lines(files: DataFrame) -> DataFrame:
+    """One task reads a whole file, so its lines are dealt out in blocks before any work is done on them."""
+    tasks = shuffle_partitions(files)
+    return (
+        files.repartition(tasks, "_member")
+        .dropDuplicates(["_member"])
+        .mapInArrow(_read_blocks, "_member bigint, first bigint, lines array<binary>")
+        .repartition(tasks, "_member", "first")
+        .selectExpr("_member", "first", "posexplode(lines) as (place, line)")
+        .selectExpr("_member", "first + place as line_no", "string(line) as line")
+    )
+
+
+def _read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for file in (row for batch in batches for row in batch.to_pylist()):
+        first = 0
+        for block in line_blocks(file["location"], file["format"], 0):
+            lines = block.split(b"\n")
+            yield pa.record_batch({"_member": [file["_member"]], "first": [first], "lines": [lines]})
+            first += len(lines)
