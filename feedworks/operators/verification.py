@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedworks.functions.dates import day_first_date
-from feedworks.functions.text import comparable_name_key, scrub
+from feedworks.functions.text import comparable_name_key, scrub, title_case
 from feedworks.functions.tokens import Cipher
 from feedworks.operators.addresses import Gazetteer, same_levels
 from feedworks.operators.identity import with_id_number
@@ -32,6 +32,17 @@ def with_registration(
     return salted_join(keyed, registrations, ["phone_number"], how, salt_by=["record_id"])
 
 
+def search_keys(records: DataFrame, prefixes: Prefixes, cipher: Cipher) -> DataFrame:
+    """Each record's ``phone_number, idcard, fullname, dob`` in the form that the subscriber table stores them in."""
+    numbers = with_id_number(with_phone(records, "phone", prefixes, number="phone"), "id_no", prefixes, number="id_no")
+    return numbers.select(
+        cipher.tokenize("phone").alias("phone_number"),
+        cipher.tokenize("id_no").alias("idcard"),
+        title_case(scrub("fullname")).alias("fullname"),
+        day_first_date(scrub("birth_date")).alias("dob"),
+    )
+
+
 def with_name_agreement(
     pairs: DataFrame, first: Column | str, second: Column | str, characters_per_typo: int = CHARACTERS_PER_TYPO
 ) -> DataFrame:

@@ -7,5 +7,7 @@ NEXT_SAMPLE_KEY = "sample-key-00002"
 # The token, under the sample key, of the filler number that dealers enter for many different people.
 FILLER_TOKEN = "W9BH2nuzkz7vigtQgEPQdg=="
 
+SUBSCRIBER_INDEXES = {"by_phone": ["phone_number"], "by_idcard": ["idcard"], "by_name_dob": ["fullname", "dob"]}
+
 FIRST_HALF_YEAR = tuple(f"2021{month:02d}" for month in range(1, 7))
 SECOND_HALF_YEAR = tuple(f"2021{month:02d}" for month in range(7, 13))

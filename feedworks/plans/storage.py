@@ -3,21 +3,29 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedworks.frames import fill_cores
+from feedworks.frames import fill_cores, stack
+from feedworks.functions.dates import quarter_of
 from feedworks.functions.numbers import finite
+from feedworks.functions.tokens import Cipher
 from feedworks.loads.maintenance import write_compacted
 from feedworks.loads.targets import quarter
 from feedworks.operators.ranking import ALL_ROWS, page
 from feedworks.operators.reconciliation import SUBSCRIPTION, reconcile
+from feedworks.operators.verification import search_keys
+from feedworks.plans.defaults import SAMPLE_KEY, SUBSCRIBER_INDEXES
 from feedworks.schemas import BILLS, SUBSCRIBERS, TableSpec
+from feedworks.session import side_by_side
 from feedworks.sinks.database import export_table
+from feedworks.sinks.indexes import IndexedTable
 from feedworks.sinks.keyed import buckets_for, per_key, write_keyed
 from feedworks.sinks.warehouse import Warehouse
 from feedworks.sources.database import Database
+from feedworks.sources.lookups import Lookups
 from feedworks.sources.sqlite import SqliteDatabase
 from feedworks.sources.tables import read_table
 
@@ -65,6 +73,27 @@ def reconcile_billed_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile(warehouse.read(SUBSCRIBERS.name), warehouse.read(BILLS.name))
 
 
+def lookup_by_indexes(
+    spark: SparkSession, data_dir: str, key: str = SAMPLE_KEY, indexes: Mapping[str, Sequence[str]] = SUBSCRIBER_INDEXES
+) -> DataFrame:
+    """Store the subscriber table once under several indexes, and find the collected records' registrations by each.
+
+    The indexes are built over the earlier quarters. The latest quarter is appended afterwards, as a load would add it.
+    """
+    layout = SUBSCRIBERS.extended({"quarter": "string"}, partition_by="quarter")
+    table = IndexedTable(Warehouse.scratch(spark, "indexed"), layout)
+    history = read_table(spark, data_dir, "subscriber_history").withColumn("quarter", quarter(SUBSCRIBERS))
+    is_latest = F.col("quarter").eqNullSafe(history.agg(F.max(quarter_of("import_month"))).first()[0])
+    table.append(history.where(~is_latest))
+    table.create_indexes(indexes)
+    table.append(history.where(is_latest))
+
+    records = read_table(spark, data_dir, "person_records")
+    requests = search_keys(records, Lookups(spark, data_dir).prefixes, Cipher(spark, key))
+    found = side_by_side(spark, lambda name, _columns: table.lookup(name, requests), indexes)
+    return stack(rows.select(F.lit(name).alias("index_name"), *SUBSCRIBERS.columns) for name, rows in found.items())
+
+
 def compact_bills(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the billing table by quarter without rows that were loaded twice, and compare before and after."""
     warehouse, bills = Warehouse.scratch(spark, "compacted"), read_table(spark, data_dir, "bill_history")
