@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import logging
+import uuid
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from datetime import UTC, datetime
@@ -10,6 +12,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from feedworks import filesystem
 from feedworks.frames import local_table
 from feedworks.loads.ledger import LEDGER
 from feedworks.loads.targets import quarter
@@ -20,6 +23,11 @@ from feedworks.sinks.warehouse import Warehouse
 logger = logging.getLogger(__name__)
 
 
+def now() -> datetime:
+    """The time as the ledger and the run logs keep it: in UTC, without a zone."""
+    return datetime.now(UTC).replace(tzinfo=None)
+
+
 def tally(checked: DataFrame, target: TableSpec) -> DataFrame:
     """Checked rows counted per file, quarter, reason and column: a few dozen rows per file at most."""
     return checked.groupBy("file_id", quarter(target).alias("quarter"), "reason", "column_name").agg(
@@ -37,19 +45,31 @@ class Journal:
     def __init__(self, warehouse: Warehouse, log_folder: str | None = None):
         self.warehouse = warehouse
         self.log_folder = log_folder
-        warehouse.create(LEDGER)
+        self._begun_folder = f"{warehouse.location}/_begun"
+        with warehouse.turn(LEDGER):
+            filesystem.make_folder(warehouse.spark, self._begun_folder)
 
     def ledger(self) -> DataFrame:
         """All entries so far."""
         return self.warehouse.read(LEDGER.name)
 
+    def begin(self, files: Iterable[Row]) -> None:
+        """Note that rows of these files are about to be stored, so that they can be found even if the run dies."""
+        notes = {json.dumps({"feed": file.feed, "path": file.path, "file_id": file.file_id}) for file in files}
+        filesystem.write_text(self.warehouse.spark, f"{self._begun_folder}/{uuid.uuid4().hex}.json", "\n".join(notes))
+
+    def begun(self) -> DataFrame:
+        """``feed, path, file_id`` of all that :meth:`begin` has noted. An unfinished note was followed by no rows."""
+        reader = self.warehouse.spark.read.schema("feed string, path string, file_id bigint")
+        return reader.option("ignoreCorruptFiles", True).json(filesystem.escape_glob(self._begun_folder))
+
     def record(self, entries: DataFrame) -> None:
         """Add entries of files whose rows are stored to the ledger. They appear all at once."""
         self.warehouse.append(LEDGER, entries.coalesce(1))
 
-    def report(self, files: Sequence[Row], counts: Sequence[Row]) -> DataFrame:
+    def report(self, files: Sequence[Row], counts: Sequence[Row], at: datetime | None = None) -> DataFrame:
         """Log the outcome of judged ``files`` from their :func:`tally`, and give their entries for the ledger."""
-        by_file = defaultdict(list)
+        at, by_file = at or now(), defaultdict(list)
         for count in counts:
             by_file[count.file_id].append(count)
         entries, messages = [], []
@@ -58,7 +78,7 @@ class Journal:
             rejected = sum(count.rows for count in rejects)
             loaded = sum(count.rows for count in by_file[file.file_id]) - rejected
             status = "refused" if file.refusal else "loaded"
-            entries.append((file.path, _now(), file.feed, file.file_id, file.file_name, status, loaded, rejected))
+            entries.append((file.path, at, file.feed, file.file_id, file.file_name, status, loaded, rejected))
             messages.append(("INFO", f"File {file.file_name} {status}: {loaded} rows stored, {rejected} rejected"))
             messages += [("ERROR", _failure(file.file_name, count)) for count in rejects]
         self.log(messages)
@@ -66,7 +86,7 @@ class Journal:
 
     def log(self, messages: Iterable[tuple[str, str]]) -> None:
         """Add ``(level, message)`` entries to the run log. They never quote a delivered value."""
-        lines = [f"{_now():%Y-%m-%d %H:%M:%S}|feedworks|loader|{level}|>{text}" for level, text in messages]
+        lines = [f"{now():%Y-%m-%d %H:%M:%S}|feedworks|loader|{level}|>{text}" for level, text in messages]
         for line in lines:
             logger.info(line)
         if self.log_folder and lines:
@@ -79,7 +99,3 @@ def _failure(file_name: str, count: Row) -> str:
         return OVERFLOW_MESSAGE.format(file_name=file_name, **count.asDict())
     cause = " in ".join(filter(None, [count.reason, count.column_name]))
     return f"Rejected {count.rows} rows of {file_name} from {count.row_from} to {count.row_to}: {cause}"
-
-
-def _now() -> datetime:
-    return datetime.now(UTC).replace(tzinfo=None)

@@ -1,13 +1,19 @@
 """Stores checked rows exactly once.
 
 Two rules make every operation safe to repeat. A delivery enters the ledger only after its rows are stored, and is then
-skipped. And each stored row keeps its origin, so whatever an interrupted or overlapping run already wrote is left out.
+skipped. And each stored row keeps its origin, so whatever an interrupted run already wrote is left out.
+
+Two more let runs overlap, even if they share nothing but the warehouse's folder. A run claims a delivery before it
+reads it, and leaves those that a living run has claimed. And it writes only when it has the warehouse's turn, so the
+runs clean their deliveries at the same time and store them one after another.
 """
 
 from __future__ import annotations
 
+import logging
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager
 from functools import wraps
 from itertools import batched, chain, groupby
 from operator import attrgetter
@@ -15,18 +21,22 @@ from operator import attrgetter
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from feedworks.frames import fill_cores, local_table, rows_if_few, stack, summary_side
+from feedworks.claims import Claim
+from feedworks.frames import evaluated, fill_cores, local_table, rows_if_few, stack
 from feedworks.functions.numbers import is_among
 from feedworks.functions.tokens import Cipher
 from feedworks.loads.checking import ORIGIN, Checker
 from feedworks.loads.feed import Feed
-from feedworks.loads.journal import Journal, tally
+from feedworks.loads.journal import Journal, now, tally
 from feedworks.loads.layouts import identified, table_layout, with_layout
-from feedworks.loads.ledger import FIX_LOG, PENDING, pending_deliveries, unrecorded
+from feedworks.loads.ledger import FIX_LOG, LEDGER, PENDING, pending_deliveries, unrecorded
+from feedworks.loads.row_bitmaps import LOADED_ROWS, LoadedRows
 from feedworks.loads.targets import QUARANTINE, quarter, quarters_of, stored_layout
+from feedworks.loads.withdrawal import remove_deliveries
 from feedworks.operators.ranges import RowRanges
 from feedworks.schemas import TableSpec
 from feedworks.session import RULE_SETTINGS, side_by_side, using_settings
+from feedworks.sinks.indexes import IndexedTable
 from feedworks.sinks.warehouse import Warehouse
 from feedworks.sources.deliveries import READ, Deliveries
 from feedworks.sources.lookups import Lookups
@@ -34,6 +44,8 @@ from feedworks.workspace import checkpoint
 
 PATHS_PER_BATCH = 10_000
 
+logger = logging.getLogger(__name__)
+
 
 def _tuned(operation: Callable[..., None]) -> Callable[..., None]:
     """Run a loader's operation under the settings that suit its rules."""
@@ -47,7 +59,7 @@ def _tuned(operation: Callable[..., None]) -> Callable[..., None]:
 
 
 class Loader:
-    """Loads and replays ``feeds`` into a warehouse, creating the tables that are absent and setting their limits.
+    """Loads, replays and withdraws ``feeds`` in a warehouse, creating absent tables and setting their limits.
 
     Deliveries are taken ``paths_per_batch`` at a time, and so are the data files within them. That bounds the file
     metadata that is collected and broadcast, as well as the work that a crash can cost.
@@ -68,82 +80,145 @@ class Loader:
         self._cipher = cipher
         self._checkers = {feed.name: Checker(feed, lookups, cipher) for feed in feeds}
         self._paths_per_batch = paths_per_batch
-        warehouse.create(QUARANTINE)
-        for spec in {stored_layout(checker.feed.target) for checker in self._checkers.values()}:
-            warehouse.create(spec)
-            warehouse.set_limits(spec)
+        self._claims = warehouse.claims("deliveries")
+        self._targets = {stored_layout(checker.feed.target) for checker in self._checkers.values()}
+        with self._turn():
+            for spec in self._targets:
+                warehouse.set_limits(spec)
 
     def with_feeds(self, feeds: Iterable[Feed]) -> Loader:
         """A loader for the same warehouse under other feed definitions, such as ones with wider columns."""
         return Loader(self.warehouse, feeds, self._lookups, self._cipher, self.journal, self._paths_per_batch)
 
     @_tuned
-    def load_files(self, deliveries: Deliveries) -> None:
-        """Save the list of deliveries that the ledger lacks, then load and record them."""
-        pending = summary_side(unrecorded(self._own(deliveries.listing), self.journal.ledger()))
-        self.warehouse.replace(PENDING, pending_deliveries(pending, None))
-        for batch in self._opened_batches(deliveries, pending):
-            entries = None
-            for layouts in batch:
-                checked = self._checked(layouts, lambda checker, files: checker.check_lines(deliveries.lines(files)))
-                files = [file for files in layouts.values() for file in files.collect()]
-                report = self.journal.report(files, self._store(checked))
-                entries = report if entries is None else checkpoint(entries.union(report))
-            # An archive enters the ledger only together with its last member.
-            if entries is not None:
-                self.journal.record(entries)
+    def load_files(self, deliveries: Deliveries, wait: bool = False) -> None:
+        """Save the list of deliveries that the ledger lacks, then load and record them.
+
+        Those that another run has claimed are left to it. With ``wait``, this run stays until that one has recorded
+        them, or has died and can be stood in for.
+        """
+        with self._turn(PENDING) as listing_turn:
+            pending = evaluated(unrecorded(self._own(deliveries.listing), self.journal.ledger()))
+            self.warehouse.replace(PENDING, pending_deliveries(pending, None))
+        for listed in _in_batches(pending, "path", self._paths_per_batch):
+            with self._claim(listed, wait) as claim:
+                ours = [row for row in listed if _claim_name(row.feed, row.path) in claim.names]
+                claimed = local_table(self.warehouse.spark, ours, pending.schema)
+                with self._turn() as turn:
+                    # Since the list was made, another run may have recorded a delivery and released its claim.
+                    if turn.number > listing_turn.number + 1:
+                        claimed = evaluated(unrecorded(claimed, self.journal.ledger()))
+                self._load_claimed(deliveries, claimed, claim)
+        self._refresh_indexes()
 
     @_tuned
-    def load_table(self, feed_name: str, source_name: str, rows: DataFrame, row_id: str) -> None:
+    def load_table(self, feed_name: str, source_name: str, rows: DataFrame, row_id: str, wait: bool = False) -> None:
         """Load the rows of a catalog or database table whose ``row_id`` no earlier run has stored or rejected.
 
-        New rows may have any ``row_id`` but null. A run enters the ledger if it is the first or has found new rows.
+        New rows may have any ``row_id`` but null. If there are none, no other column of the table is read. A run
+        enters the ledger if it is the first or has found new rows. The table is claimed like a file's delivery.
         """
-        feed = self._checkers[feed_name].feed
-        layout = table_layout(rows, row_id, source_name, feed)
+        layout = table_layout(rows, row_id, source_name, self._checkers[feed_name].feed)
         source = layout.first()
-        places = (self.warehouse.read(feed.target.name), self._quarantined([feed_name]))
-        seen = stack(place.where(F.col("file_id") == source.file_id).selectExpr("row_no as _seen") for place in places)
-        number = F.coalesce(row_id, F.raise_error(f"{source_name} has a row without a {row_id}"))
-        new = fill_cores(rows, row_id).withColumn(row_id, number)
-        if not seen.isEmpty():
-            new = new.join(seen, F.col(row_id) == F.col("_seen"), "left_anti")
-        checked = self._checked({feed_name: new}, lambda checker, table: checker.check_table(table, row_id, layout))
-        counts = self._store(checked, all_new=True)
-        if counts or not unrecorded(layout, self.journal.ledger()).isEmpty():
-            self.journal.record(self.journal.report([source], counts))
+        with self._claim([source], wait) as claim:
+            if not claim.names:
+                return
+            with self._turn(LOADED_ROWS):
+                loaded = LoadedRows(self.warehouse, source.file_id, self.journal.ledger())
+            new = loaded.missing_from(rows, row_id)
+            if new is None:
+                return
+            number = F.coalesce(row_id, F.raise_error(f"{source_name} has a row without a {row_id}"))
+            inputs = {feed_name: new.rows.withColumn(row_id, number)}
+            checked = self._checked(inputs, lambda checker, table: checker.check_table(table, row_id, layout))
+            counts, run = self._tally(checked), now()
+            with self._turn(LOADED_ROWS):
+                claim.confirm()
+                self.journal.begin([source])
+                loaded.announce(checked[feed_name], run)
+                self._store(checked, counts, self._earlier(checked, counts) if new.may_be_stored else None)
+                claim.confirm()
+                self.journal.record(self.journal.report([source], counts, run))
+        self._refresh_indexes()
 
     @_tuned
     def replay_ranges(self, deliveries: Deliveries, ranges: DataFrame) -> None:
         """Reload the lines in ``file_name, row_from, row_to`` ranges, whatever the ledger says of their files."""
         listing = self._own(deliveries.listing)
-        self.warehouse.replace(PENDING, pending_deliveries(listing, None, [FIX_LOG]))
+        with self._turn(PENDING):
+            self.warehouse.replace(PENDING, pending_deliveries(listing, None, [FIX_LOG]))
         failed = RowRanges(ranges, "file_name")
 
         def check_failed(checker: Checker, files: DataFrame) -> DataFrame:
             return checker.check_lines(failed.select(deliveries.lines(files)))
 
-        for layouts in chain.from_iterable(self._opened_batches(deliveries, listing, only=failed.keys())):
-            self._settle(self._checked(layouts, check_failed))
+        for listed in _in_batches(listing, "path", self._paths_per_batch):
+            opened = identified(deliveries.open(local_table(self.warehouse.spark, listed, listing.schema)))
+            for layouts in self._layouts(opened.join(failed.keys(), "file_name", "left_semi")):
+                checked = self._checked(layouts, check_failed)
+                with self._turn():
+                    self.journal.begin(_files_of(layouts))
+                    self._settle(checked)
+        self._refresh_indexes()
 
     @_tuned
     def replay_quarantine(self) -> None:
         """Check the feeds' quarantined rows again under the present definitions, without the source files."""
-        names = self._quarantined(self._checkers).agg(F.collect_set("feed")).first()[0]
-        rejects = {name: fill_cores(self._quarantined([name]), *ORIGIN) for name in names}
-        if rejects:
-            self._settle(self._checked(rejects, Checker.check_again))
+        with self._turn():
+            names = self._quarantined(self._checkers).agg(F.collect_set("feed")).first()[0]
+            rejects = {name: fill_cores(self._quarantined([name]), *ORIGIN) for name in names}
+            if rejects:
+                self._settle(self._checked(rejects, Checker.check_again))
+        self._refresh_indexes()
+
+    def withdraw(self, paths: DataFrame | Iterable[str]) -> None:
+        """Take deliveries, given as a list or a column ``path``, out of the targets, the quarantine and the ledger.
+
+        They are then pending, and the next load reads whatever lies at those paths by then. A delivery that is being
+        loaded is waited for, and one whose load has died goes as far as it got. Unknown paths and other feeds' files
+        are left alone. A withdrawal can be repeated, and must be if it was interrupted.
+        """
+        spark = self.warehouse.spark
+        wanted = paths if isinstance(paths, DataFrame) else local_table(spark, zip(paths), "path string")
+        for batch in _in_batches(wanted.select("path").dropna().distinct(), "path", self._paths_per_batch):
+            files = [(feed, path) for (path,) in batch for feed in self._checkers]
+            with self._claims.take((_claim_name(*file) for file in files), wait=True), self._turn():
+                remove_deliveries(self.journal, self._targets, local_table(spark, files, "feed string, path string"))
+        self._refresh_indexes()
 
     def _own(self, rows: DataFrame) -> DataFrame:
         return rows.where(F.col("feed").isin(list(self._checkers)))
 
-    def _opened_batches(
-        self, deliveries: Deliveries, listing: DataFrame, only: DataFrame | None = None
-    ) -> Iterator[Iterator[dict[str, DataFrame]]]:
-        """For each batch of paths, the :meth:`_layouts` of their data files."""
-        for listed in _in_batches(listing, "path", self._paths_per_batch):
-            opened = identified(deliveries.open(local_table(self.warehouse.spark, listed, listing.schema)))
-            yield self._layouts(opened if only is None else opened.join(only, "file_name", "left_semi"))
+    def _turn(self, *further: TableSpec) -> AbstractContextManager[Claim]:
+        return self.warehouse.turn(*self._targets, QUARANTINE, LEDGER, *further)
+
+    def _claim(self, listed: Iterable[Row], wait: bool) -> Claim:
+        paths = {_claim_name(row.feed, row.path): row.path for row in listed}
+        claim = self._claims.take(paths, wait)
+        for name in sorted(paths.keys() - claim.names):
+            logger.info("Delivery %s is left to another run", paths[name])
+        return claim
+
+    def _load_claimed(self, deliveries: Deliveries, claimed: DataFrame, claim: Claim) -> None:
+        entries = None
+        for layouts in self._layouts(identified(deliveries.open(claimed))):
+            checked = self._checked(layouts, lambda checker, files: checker.check_lines(deliveries.lines(files)))
+            files, counts = _files_of(layouts), self._tally(checked)
+            with self._turn():
+                claim.confirm()
+                self.journal.begin(files)
+                self._store(checked, counts, self._earlier(checked, counts, {count.quarter for count in counts}))
+            report = self.journal.report(files, counts)
+            entries = report if entries is None else checkpoint(entries.union(report))
+        # An archive enters the ledger only together with its last member.
+        if entries is not None:
+            with self._turn():
+                claim.confirm()
+                self.journal.record(entries)
+
+    def _refresh_indexes(self) -> None:
+        for spec in self._targets:
+            IndexedTable(self.warehouse, spec).refresh()
 
     def _layouts(self, opened: DataFrame) -> Iterator[dict[str, DataFrame]]:
         """For each batch of data files, every feed's readable ones with their layout. The others stay pending."""
@@ -169,21 +244,27 @@ class Loader:
         spark = self.warehouse.spark
         return side_by_side(spark, lambda name, rows: checkpoint(check(self._checkers[name], rows)), inputs)
 
-    def _store(self, checked: Mapping[str, DataFrame], all_new: bool = False) -> list[Row]:
-        """Append the checked rows that are not stored yet to their targets or the quarantine, and tally all of them."""
+    def _tally(self, checked: Mapping[str, DataFrame]) -> list[Row]:
+        return stack(tally(rows, target) for target, rows in self._by_target(checked).items()).collect()
+
+    def _earlier(
+        self, checked: Mapping[str, DataFrame], counts: Sequence[Row], quarters: Iterable[str] | None = None
+    ) -> DataFrame | None:
+        """The origins that the tallied files already have in the quarantine or in ``quarters``, by default in any."""
+        places = [*(self._stored(target, quarters) for target in self._by_target(checked)), self._quarantined(checked)]
+        origins = stack(rows.select(*ORIGIN) for rows in places)
+        origins = origins.where(is_among("file_id", {count.file_id for count in counts}))
+        return None if origins.isEmpty() else origins
+
+    def _store(self, checked: Mapping[str, DataFrame], counts: Sequence[Row], earlier: DataFrame | None) -> None:
+        """Append the checked rows, except those of ``earlier`` origins, to their targets or the quarantine."""
         by_target = self._by_target(checked)
-        counts = stack(tally(rows, target) for target, rows in by_target.items()).collect()
-        quarters = {count.quarter for count in counts}
-        places = [*(self._stored(target, quarters) for target in by_target), self._quarantined(checked)]
-        earlier = stack(rows.select(*ORIGIN) for rows in places)
-        earlier = earlier.where(is_among("file_id", {count.file_id for count in counts}))
-        if not (all_new or earlier.isEmpty()):
+        if earlier is not None:
             by_target = {target: rows.join(earlier, list(ORIGIN), "left_anti") for target, rows in by_target.items()}
         writes = _accepted(by_target)
         if any(count.reason for count in counts):
             writes[QUARANTINE] = _rejected(by_target).hint("rebalance")
         side_by_side(self.warehouse.spark, self.warehouse.append, writes)
-        return counts
 
     def _settle(self, checked: Mapping[str, DataFrame]) -> None:
         """Store retried rows that their target lacks, and only then leave in quarantine just what still fails."""
@@ -203,13 +284,22 @@ class Loader:
             feeds_of[self._checkers[name].feed.target].append(rows)
         return {target: stack(feeds) for target, feeds in feeds_of.items()}
 
-    def _stored(self, target: TableSpec, quarters: Iterable[str]) -> DataFrame:
-        return self.warehouse.read(target.name).where(F.col("quarter").isin(list(quarters)))
+    def _stored(self, target: TableSpec, quarters: Iterable[str] | None) -> DataFrame:
+        rows = self.warehouse.read(target.name)
+        return rows if quarters is None else rows.where(F.col("quarter").isin(list(quarters)))
 
     def _quarantined(self, feed_names: Iterable[str]) -> DataFrame:
         return self.warehouse.read(QUARANTINE.name).where(F.col("feed").isin(list(feed_names)))
 
 
+def _claim_name(feed: str, path: str) -> str:
+    return f"{feed}:{path}"
+
+
+def _files_of(layouts: Mapping[str, DataFrame]) -> list[Row]:
+    return [file for files in layouts.values() for file in files.collect()]
+
+
 def _in_batches(rows: DataFrame, key: str, size: int) -> Iterator[list[Row]]:
     """Fetch the rows of ``size`` keys at a time."""
     if (few := rows_if_few(rows)) is None:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from feedworks.frames import stack, summary_side
 from feedworks.functions.numbers import finite
+from feedworks.loads.checking import ORIGIN
 from feedworks.loads.ledger import LEDGER
 from feedworks.loads.maintenance import BILL_KEY
 from feedworks.loads.targets import QUARANTINE
@@ -33,13 +34,26 @@ def file_outcomes(warehouse: Warehouse) -> DataFrame:
     """Per file that this loader entered in the ledger: its status, and its stored rows, numbers and rejects."""
     entries = warehouse.read(LEDGER.name).where("file_id is not null")
     files = entries.selectExpr("file_id", "feed", "filedir as path", "status")
+    return with_stored_counts(files, warehouse)
+
+
+def with_stored_counts(files: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Add the ``rows_loaded``, their distinct ``numbers`` and the ``rows_rejected`` that each ``file_id`` has now."""
     loaded = (
         stored_rows(warehouse)
         .groupBy("file_id")
         .agg(F.count("*").alias("rows_loaded"), F.count_distinct("phone_number").alias("numbers"))
     )
     rejected = warehouse.read(QUARANTINE.name).groupBy("file_id").agg(F.count("*").alias("rows_rejected"))
-    return files.join(loaded, "file_id", "left").join(rejected, "file_id", "left").fillna(0)
+    counted = files.join(loaded, "file_id", "left").join(rejected, "file_id", "left")
+    return counted.fillna(0, ["rows_loaded", "numbers", "rows_rejected"])
+
+
+def with_origin_counts(files: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Add each ``file_id``'s distinct ``origins``. They equal its stored and rejected rows unless one was doubled."""
+    rows = stack(table.select(*ORIGIN) for table in (stored_rows(warehouse), warehouse.read(QUARANTINE.name)))
+    origins = rows.groupBy("file_id").agg(F.count_distinct("row_no").alias("origins"))
+    return files.join(origins, "file_id", "left").fillna(0, ["origins"])
 
 
 def monthly_intake(warehouse: Warehouse) -> DataFrame:

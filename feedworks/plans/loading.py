@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedworks.filesystem import qualified
-from feedworks.frames import fill_cores, stack
+from feedworks.frames import evaluated, fill_cores, stack
 from feedworks.functions.text import title_case
 from feedworks.functions.tokens import Cipher
 from feedworks.loads import reports
@@ -20,6 +20,7 @@ from feedworks.loads.targets import QUARANTINE, append_rows
 from feedworks.operators.conformance import VERDICT
 from feedworks.operators.phones import with_phone
 from feedworks.plans.defaults import SAMPLE_KEY
+from feedworks.plans.deliveries import ledger_audit
 from feedworks.plans.inputs import new_loader
 from feedworks.plans.logs import extract_load_errors
 from feedworks.schemas import BILLS, SUBSCRIBERS, TableSpec
@@ -142,6 +143,28 @@ def replay_failed_ranges(spark: SparkSession, data_dir: str, key: str = SAMPLE_K
     return stored.select(*ORIGIN, "feed", "month", "phone_number", "province", "bill_total")
 
 
+def withdraw_deliveries(spark: SparkSession, data_dir: str, key: str = SAMPLE_KEY) -> DataFrame:
+    """Load the file feeds, withdraw the deliveries that the audit finds incomplete, and compare before and after."""
+    loader, deliveries = new_loader(spark, data_dir, FILE_FEEDS, key), StoredLines.read(spark, data_dir)
+    loader.load_files(deliveries)
+    files = deliveries.files.where(F.col("feed").isin([feed.name for feed in FILE_FEEDS]))
+    counted = reports.with_stored_counts(files.select("file_id", "feed", "path"), loader.warehouse).drop("numbers")
+    before = evaluated(counted.withColumnsRenamed({"rows_loaded": "rows_before", "rows_rejected": "rejects_before"}))
+    faulty = evaluated(ledger_audit(spark, data_dir).where("state = 'incomplete'").select("path", "state"))
+    loader.withdraw(faulty)
+    return reports.with_stored_counts(before.join(faulty, "path", "left"), loader.warehouse).selectExpr(
+        "file_id",
+        "feed",
+        "path",
+        "state is not null as withdrawn",
+        "rows_before",
+        "rejects_before",
+        "rows_loaded as rows_after",
+        "rows_rejected as rejects_after",
+        "numbers as numbers_after",
+    )
+
+
 def merge_bill_corrections(spark: SparkSession, data_dir: str, key: str = SAMPLE_KEY) -> DataFrame:
     """Merge the bill deliveries into a copy of the billing table, the latest replacing earlier rows of its keys."""
     deliveries, history = StoredLines.read(spark, data_dir), read_table(spark, data_dir, "bill_history")

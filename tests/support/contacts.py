@@ -4,9 +4,14 @@ import bz2
 import gzip
 import zipfile
 
+from pyspark.sql import functions as F
+
 from feedworks.functions.text import title_case
 from feedworks.loads.feed import Feed, month_in_path
 from feedworks.schemas import TableSpec
+from feedworks.sources.deliveries import LandedFiles
+from feedworks.sources.listing import list_files
+from tests.support.compare import assert_rows
 
 CONTACTS = Feed(
     name="contacts",
@@ -49,6 +54,18 @@ def column(warehouse, table, name):
     return sorted(row[0] for row in warehouse.read(table).select(name).collect())
 
 
+def landed(spark, folder):
+    return LandedFiles(list_files(spark, str(folder)).withColumn("feed", F.lit(CONTACTS.name)))
+
+
+def assert_loaded(warehouse, files):
+    """Target, quarantine and ledger hold exactly what this many files of :data:`LINES` give."""
+    assert column(warehouse, "contacts", "fullname") == sorted(STORED_NAMES * files)
+    assert_rows(warehouse.read("quarantine").select("row_no", "reason"), REJECTS * files)
+    entries = warehouse.read("load_ledger").select("status", "rows_loaded", "rows_rejected")
+    assert_rows(entries, [("loaded", len(STORED_NAMES), len(REJECTS))] * files)
+
+
 def deliver_easily_missed(landing):
     """Deliver files that Spark's own listing hides, beside job markers. Gives what the ledger should say of them."""
     for name in ("_t1.csv", ".t2.csv.gz", "_SUCCESS", ".t1.csv.crc", "t5.csv._COPYING_", "_temporary/t6.csv"):

@@ -5,10 +5,12 @@ import inspect
 import pytest
 
 from feedworks.functions.tokens import Cipher
+from feedworks.loads.loader import Loader
 from feedworks.plans.defaults import SAMPLE_KEY
 from feedworks.session import build_session, side_by_side
 from feedworks.sinks.warehouse import Warehouse
 from feedworks.sources.lookups import Lookups
+from tests.support.contacts import CONTACTS
 from tests.support.odd_rows import write_empty_folder, write_odd_folder
 from tests.support.tables import sample_folder
 
@@ -80,3 +82,8 @@ def cipher(spark):
 @pytest.fixture
 def warehouse(spark):
     return Warehouse.scratch(spark, "test")
+
+
+@pytest.fixture
+def loader(warehouse, lookups, cipher):
+    return Loader(warehouse, [CONTACTS], lookups, cipher)

@@ -1,8 +1,10 @@
 """The load queries against the row-by-row loads."""
 
 import math
+from collections import Counter
 
 from feedworks.plans import loading
+from feedworks.plans.deliveries_sql import LEDGER_AUDIT
 from feedworks.plans.logs_sql import FAILED_RANGES
 from tests.support import plain_rules as rules
 from tests.support.aes import token
@@ -87,6 +89,19 @@ def test_replay_failed_ranges(spark, data_dir):
     assert_rows(loading.replay_failed_ranges(spark, data_dir), expected)
 
 
+def test_withdraw_deliveries(spark, data_dir):
+    faulty = {row["path"] for row in run_sql(data_dir, LEDGER_AUDIT).to_pylist() if row["state"] == "incomplete"}
+    loaded = grouped(accepted_rows(data_dir, *CLEANERS), lambda row: row["file_id"])
+    rejected = Counter(row["file_id"] for row in checked_lines(data_dir) if row["reason"])
+    expected = []
+    for file_id, feed, path, *_ in read_rows(data_dir, "feed_files"):
+        if feed in CLEANERS:
+            before = len(loaded[file_id]), rejected[file_id]
+            after = (0, 0, 0) if path in faulty else (*before, numbers(loaded[file_id]))
+            expected.append((file_id, feed, path, path in faulty, *before, *after))
+    assert_rows(loading.withdraw_deliveries(spark, data_dir), expected)
+
+
 def test_merge_bill_corrections(spark, data_dir):
     def by_key(rows):
         return grouped(rows, lambda row: (row["carrier"], row["issue_month"], row["phone_number"]))

@@ -9,27 +9,20 @@ from pyspark.sql import functions as F
 from feedworks.frames import local_table
 from feedworks.loads.loader import Loader
 from feedworks.sinks.warehouse import Warehouse
-from feedworks.sources.deliveries import LandedFiles
-from feedworks.sources.listing import list_files
+from feedworks.workspace import checkpoint
 from tests.support.aes import token
 from tests.support.compare import assert_rows, rows_of
-from tests.support.contacts import CONTACTS, REJECTS, STORED_NAMES, column, deliver, deliver_easily_missed, file_text
-
-
-@pytest.fixture
-def loader(warehouse, lookups, cipher):
-    return Loader(warehouse, [CONTACTS], lookups, cipher)
-
-
-def landed(spark, folder):
-    return LandedFiles(list_files(spark, str(folder)).withColumn("feed", F.lit(CONTACTS.name)))
-
-
-def assert_loaded(warehouse, files):
-    assert column(warehouse, "contacts", "fullname") == sorted(STORED_NAMES * files)
-    assert_rows(warehouse.read("quarantine").select("row_no", "reason"), REJECTS * files)
-    entries = warehouse.read("load_ledger").select("status", "rows_loaded", "rows_rejected")
-    assert_rows(entries, [("loaded", len(STORED_NAMES), len(REJECTS))] * files)
+from tests.support.contacts import (
+    CONTACTS,
+    REJECTS,
+    STORED_NAMES,
+    assert_loaded,
+    column,
+    deliver,
+    deliver_easily_missed,
+    file_text,
+    landed,
+)
 
 
 def test_every_format_is_loaded_once_and_unreadable_ones_stay_pending(spark, loader, warehouse, tmp_path):
@@ -173,6 +166,46 @@ def test_a_growing_table_is_loaded_row_by_row_once(spark, loader, warehouse):
     assert_rows(warehouse.read("load_ledger").select("rows_loaded", "rows_rejected"), [(1, 1), (1, 1)])
 
 
+def source_table(spark, ids):
+    rows = [(number, None if number % 5 == 0 else "0911", "an") for number in ids]
+    return local_table(spark, rows, "id long, phone string, name string")
+
+
+def assert_taken_once(warehouse, ids):
+    assert sorted(column(warehouse, "contacts", "row_no") + column(warehouse, "quarantine", "row_no")) == sorted(ids)
+    assert sum(column(warehouse, "load_ledger", F.expr("rows_loaded + rows_rejected"))) == len(ids)
+
+
+def test_loaded_ids_are_kept_as_bits_and_a_run_without_new_ones_reads_only_ids(spark, loader, warehouse, monkeypatch):
+    monkeypatch.setattr("feedworks.loads.row_bitmaps.RUNS_PER_MERGE", 2)
+    ids = [*range(0, 640, 2), *range(1, 640, 2), -(2**63), 2**63 - 1, -1, -64, -65]
+    for size in (320, 640, len(ids)):
+        loader.load_table(CONTACTS.name, "2022/shop/t1", source_table(spark, ids[:size]), "id")
+    assert warehouse.read("loaded_rows").count() == 640 // 64 + 4
+
+    unreadable = dict.fromkeys(["phone", "name"], F.raise_error("a whole row was read").cast("string"))
+    loader.load_table(CONTACTS.name, "2022/shop/t1", checkpoint(source_table(spark, ids)).withColumns(unreadable), "id")
+    assert_taken_once(warehouse, ids)
+    with pytest.raises(Exception, match="has a row without"):
+        loader.load_table(CONTACTS.name, "2022/shop/t1", source_table(spark, ids).replace(7, None), "id")
+
+
+@pytest.mark.parametrize("unwritten", ["loaded_rows", "quarantine", "load_ledger"])
+def test_a_table_load_that_died_before_a_write_doubles_nothing(spark, loader, warehouse, lookups, cipher, unwritten):
+    class Dying(Warehouse):
+        def append(self, spec, rows):
+            if spec.name == unwritten:
+                raise ConnectionError
+            super().append(spec, rows)
+
+    dying = Loader(Dying(spark, warehouse.database, warehouse.location), [CONTACTS], lookups, cipher)
+    loader.load_table(CONTACTS.name, "2022/shop/t1", source_table(spark, range(50, 60)), "id")
+    with pytest.raises(ConnectionError):
+        dying.load_table(CONTACTS.name, "2022/shop/t1", source_table(spark, range(40, 70)), "id")
+    loader.load_table(CONTACTS.name, "2022/shop/t1", source_table(spark, range(80)), "id")
+    assert_taken_once(warehouse, range(80))
+
+
 def test_a_listing_too_long_to_fetch_at_once_loads_alike(spark, loader, warehouse, tmp_path, monkeypatch):
     monkeypatch.setattr("feedworks.loads.loader.rows_if_few", lambda rows: None)
     deliver(tmp_path, "t1.zip")
