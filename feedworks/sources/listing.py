@@ -1,38 +1,36 @@
 """Landed files as a table.
 
 Spark's own file index passes over empty files and over names that start with a full stop or an underscore. A delivery
-must not vanish for such a reason, so tasks list the folders themselves.
+must not vanish for such a reason, so tasks list the folders themselves. They go breadth first, and the folders found on
+one level are dealt out again for the next, so the work spreads however lopsided the tree is.
 """
 
 from __future__ import annotations
 
-import hashlib
-import json
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
 from fnmatch import fnmatchcase
 from itertools import batched
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
-from feedworks.filesystem import qualified
-from feedworks.frames import local_table
+from feedworks import filesystem
+from feedworks.frames import local_table, rows_if_few, shuffle_partitions, stack
 from feedworks.functions.numbers import readable_size
-from feedworks.sources.archives import resolve
+from feedworks.sources.archives import location_of, resolve
 from feedworks.workspace import checkpoint
 
 # The only files and folders that are not listed: what Spark and Hadoop keep beside their output or while writing it.
 JOB_MARKERS = ("_SUCCESS", "_temporary", "_spark_metadata", ".spark-staging-*", ".*.crc", "*._COPYING_")
 
-_FILE = "path string, location string, size_bytes bigint, landed_at timestamp_ntz"
+LISTED_FILE = "path string, location string, size_bytes bigint, landed_at timestamp_ntz"
+
 _ARROW_FILE = {"path": pa.string(), "location": pa.string(), "size_bytes": pa.int64(), "landed_at": pa.timestamp("us")}
-_FILES_PER_BATCH = 10_000
+_ENTRIES_PER_BATCH = 10_000
+# A level of up to this many folders is handed to the tasks directly, which saves a shuffle.
+_MAX_HANDED_FOLDERS = 1000
 
 
 def list_files(
@@ -40,29 +38,24 @@ def list_files(
 ) -> DataFrame:
     """``path``, its URI ``location``, ``size_bytes`` and ``landed_at``, in UTC, of the files now in a folder.
 
-    None is opened. Files and folders whose name matches one of the ``ignored`` patterns are left out.
+    None is opened. Files and folders whose name matches one of the ``ignored`` patterns are left out, and so is a
+    subfolder that is removed meanwhile. A single file lists as itself. The entries directly inside one folder are
+    fetched by one task, because file systems offer no way to divide them.
     """
-    landing = _Landing(qualified(spark, folder), ignored)
-    shares = local_table(spark, zip(landing.shares() if recursive else [landing.folder]), "folder string")
-
-    def list_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (files for batch in batches for share in batch["folder"].to_pylist() for files in landing.files(share))
-
-    return checkpoint(shares.mapInArrow(list_shares, _FILE))
+    if not filesystem.exists(spark, folder):
+        raise FileNotFoundError(folder)
 
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        paths = (path for batch in batches for path in batch["path"].to_pylist())
+        entries = (entry for path in paths for entry in _entries(path, ignored, recursive))
+        for found in batched(entries, _ENTRIES_PER_BATCH):
+            yield pa.record_batch(list(zip(*found)), pa.schema(_ARROW_FILE))
 
-def watch_files(spark: SparkSession, folder: str, ignored: Sequence[str] = JOB_MARKERS) -> DataFrame:
-    """:func:`list_files` as a stream that gives the whole listing whenever it has changed.
-
-    The stream keeps no record of single files, however many there are. Its reader's ledger tells which are new.
-    """
-    try:
-        spark.dataSource.register(_LandingSource)
-    except AnalysisException as refusal:
-        if refusal.getCondition() != "DATA_SOURCE_ALREADY_EXISTS":
-            raise
-    reader = spark.readStream.format(_LandingSource.name())
-    return reader.options(folder=qualified(spark, folder), ignored=json.dumps(list(ignored))).load()
+    levels, folders = [], local_table(spark, [(filesystem.qualified(spark, folder),)], "path string")
+    while folders is not None:
+        levels.append(checkpoint(folders.mapInArrow(list_folders, LISTED_FILE)))
+        folders = _dealt_out(levels[-1].where("size_bytes is null").select("path")) if recursive else None
+    return stack(levels).where("size_bytes is not null")
 
 
 def inventory(files: DataFrame) -> DataFrame:
@@ -79,66 +72,34 @@ def inventory(files: DataFrame) -> DataFrame:
     return located.join(folder_sizes, "folder").select(*located.columns, "folder_files", size_text)
 
 
-@dataclass(frozen=True)
-class _Landing:
-    """A folder tree, divided into shares that tasks list: the folder's own files, and each whole subfolder."""
-
-    folder: str
-    ignored: Sequence[str]
-
-    def shares(self) -> list[str]:
-        return [self.folder, *(path for path, entry in self._entries(self.folder) if not entry.is_file)]
-
-    def files(self, share: str) -> Iterator[pa.RecordBatch]:
-        for files in batched(self.walk(share, recursive=share != self.folder), _FILES_PER_BATCH):
-            yield pa.record_batch(list(zip(*files)), pa.schema(_ARROW_FILE))
-
-    def walk(self, folder: str, recursive: bool = True) -> Iterator[tuple]:
-        for path, entry in self._entries(folder):
-            if entry.is_file:
-                yield path, _location(path), entry.size, entry.mtime.replace(tzinfo=None)
-            elif recursive:
-                yield from self.walk(path)
-
-    def _entries(self, folder: str) -> Iterator[tuple[str, fs.FileInfo]]:
-        system, start = resolve(_location(folder))
-        for entry in system.get_file_info(fs.FileSelector(start)):
-            is_ignored = any(fnmatchcase(entry.base_name, pattern) for pattern in self.ignored)
-            if entry.type in (fs.FileType.File, fs.FileType.Directory) and not is_ignored:
-                yield f"{folder.rstrip('/')}/{entry.base_name}", entry
-
-
-def _location(path: str) -> str:
-    return quote(path, safe=":/@=")
-
-
-class _LandingSource(DataSource):
-    @classmethod
-    def name(cls) -> str:
-        return "feedworks_landing"
-
-    def schema(self) -> str:
-        return _FILE
-
-    def streamReader(self, schema) -> DataSourceStreamReader:
-        return _LandingReader(_Landing(self.options["folder"], json.loads(self.options["ignored"])))
-
-
-@dataclass
-class _LandingReader(DataSourceStreamReader):
-    """An offset is a digest of the listing, so a file counts as arrived whatever time it carries."""
-
-    landing: _Landing
-
-    def initialOffset(self) -> dict:
-        return {"digest": "0"}
-
-    def latestOffset(self) -> dict:
-        digests = (hashlib.sha256(repr(file).encode()).digest() for file in self.landing.walk(self.landing.folder))
-        return {"digest": f"{sum(map(int.from_bytes, digests)):x}"}
-
-    def partitions(self, start: dict, end: dict) -> list[InputPartition]:
-        return list(map(InputPartition, self.landing.shares()))
-
-    def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
-        return self.landing.files(partition.value)
+def _dealt_out(folders: DataFrame) -> DataFrame | None:
+    """The next level's folders spread over the tasks; nothing if there are none."""
+    few = rows_if_few(folders, _MAX_HANDED_FOLDERS)
+    if few is None:
+        return folders.repartition(shuffle_partitions(folders))
+    return local_table(folders.sparkSession, few, folders.schema) if few else None
+
+
+def _entries(folder: str, ignored: Sequence[str], recursive: bool) -> Iterator[tuple]:
+    """Rows for the files in a folder, and rows without a size for its subfolders. A lone one is entered at once."""
+    system, start = resolve(location_of(folder))
+    if (itself := system.get_file_info(start)).is_file:
+        yield _file_row(folder, itself)
+        return
+    subfolders = []
+    for entry in system.get_file_info(fs.FileSelector(start, allow_not_found=True)):
+        if any(fnmatchcase(entry.base_name, pattern) for pattern in ignored):
+            continue
+        path = f"{folder.rstrip('/')}/{entry.base_name}"
+        if entry.is_file:
+            yield _file_row(path, entry)
+        elif entry.type == fs.FileType.Directory and recursive:
+            subfolders.append(path)
+    if len(subfolders) == 1:
+        yield from _entries(subfolders[0], ignored, recursive)
+    else:
+        yield from ((path, None, None, None) for path in subfolders)
+
+
+def _file_row(path: str, file: fs.FileInfo) -> tuple:
+    return path, location_of(path), file.size, file.mtime.replace(tzinfo=None)

@@ -2,28 +2,57 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from functools import reduce
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from feedworks.loads.loader import Loader
+from feedworks.sources.arrivals import ArrivalLog
 from feedworks.sources.deliveries import LandedFiles
-from feedworks.sources.listing import watch_files
+from feedworks.streaming.running import start
 
-
-def arrivals(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
-    """A streaming listing of the landing ``folders``, which are keyed by feed name."""
-    watched = (watch_files(spark, folder).withColumn("feed", F.lit(feed)) for feed, folder in folders.items())
-    return reduce(DataFrame.unionByName, watched)
+DISCOVERY_SECONDS = 60
 
 
 def ingest(listing: DataFrame, loader: Loader, numbered: bool = False) -> DataStreamWriter:
     """Give each micro-batch of a streaming listing to the batch loader.
 
     The stream carries file names only; the loader reads the contents in parallel. It is idempotent, so a micro-batch
-    that Spark repeats after a failure doubles nothing.
+    that Spark repeats after a failure doubles nothing. A delivery that another run has claimed is waited for, because
+    the stream will not bring it again if that run dies. One that is unreadable comes again when it is sent again.
+    """
+
+    def load(files: DataFrame, _batch_id: int) -> None:
+        loader.load_files(LandedFiles(files.dropDuplicates(["feed", "location"]), numbered), wait=True)
+
+    return listing.writeStream.foreachBatch(load)
+
+
+def catch_up(log: ArrivalLog, loader: Loader, numbered: bool = False) -> None:
+    """Discover what has landed, load all that the stream has not loaded yet, and stop."""
+    log.discover()
+    with _running(log, loader, numbered) as query:
+        query.processAllAvailable()
+
+
+def follow(log: ArrivalLog, loader: Loader, numbered: bool = False, pause_seconds: float = DISCOVERY_SECONDS) -> None:
+    """Like :func:`catch_up`, but discover again after every pause, until the stream is stopped or fails."""
+    log.discover()
+    with _running(log, loader, numbered) as query:
+        while not query.awaitTermination(pause_seconds):
+            log.discover()
+
+
+@contextmanager
+def _running(log: ArrivalLog, loader: Loader, numbered: bool) -> Iterator[StreamingQuery]:
+    """The log's stream under Spark's default trigger.
+
+    With a Python source, a trigger for what is available now would stop after repeating an unfinished micro-batch.
     """
-    return listing.writeStream.foreachBatch(lambda files, _batch_id: loader.load_files(LandedFiles(files, numbered)))
+    query = start(log.spark, ingest(log.stream(), loader, numbered), f"{log.folder}/progress")
+    try:
+        yield query
+    finally:
+        query.stop()

@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from feedworks.frames import filter_afterwards
+from feedworks import filesystem
+from feedworks.frames import filter_afterwards, stack
 from feedworks.loads.maintenance import create_merged, current_table, merge_greatest
 from feedworks.operators.phones import UNKNOWN, with_phone
 from feedworks.operators.registrations import current_registrations
-from feedworks.schemas import TableSpec
-from feedworks.sinks.keyed import buckets_for
-from feedworks.sinks.warehouse import Warehouse
+from feedworks.sinks.warehouse import Warehouse, private_attempt
 from feedworks.sources.lookups import Prefixes
 
+UNKNOWN_NUMBER = "msisdn string, sub_type string"
+
 
 def track_registrations(subscribers: DataFrame, warehouse: Warehouse, buckets: int) -> DataStreamWriter:
     """Keep the table ``current_subscribers``: each number's greatest row and its count of ``rows_seen``.
@@ -31,15 +32,40 @@ def track_registrations(subscribers: DataFrame, warehouse: Warehouse, buckets: i
 def list_unknown_numbers(records: DataFrame, directory: DataFrame, prefixes: Prefixes, folder: str) -> DataStreamWriter:
     """Append each valid number that the carrier directory lacks, once, to a Parquet list in ``folder``.
 
-    Repeats are dropped before the directory is consulted, so each number is looked up only when it is first seen.
-    The directory is stored in sorted buckets, to which the new numbers are shuffled; it never moves itself.
+    The state has a row per number. The directory enters it as a second stream, all in the first micro-batch, and is
+    never read again, not even after a restart. :func:`add_to_directory` brings in later listings.
     """
-    warehouse, buckets = Warehouse.scratch(directory.sparkSession, "directory"), buckets_for(directory.count())
-    layout = TableSpec.declare("known", {"msisdn": "string"}, bucket_by="msisdn", buckets=buckets)
-    listed = with_phone(directory, "msisdn", prefixes, number="msisdn").select("msisdn")
-    warehouse.append(layout, listed.distinct().repartition(layout.buckets, "msisdn"))
-    known = warehouse.read(layout.name).hint("merge")
+    if not filesystem.exists(records.sparkSession, f"{_directory_folder(folder)}/_SUCCESS"):
+        add_to_directory(directory, prefixes, folder)
+    known = records.sparkSession.readStream.schema("msisdn string").parquet(_directory_folder(folder))
     numbers = with_phone(records, "phone", prefixes, number="msisdn", line_type="sub_type")
     valid = filter_afterwards(numbers.select("msisdn", "sub_type"), F.col("sub_type") != UNKNOWN)
-    unknown = valid.dropDuplicates().join(known, "msisdn", "left_anti")
-    return unknown.writeStream.format("parquet").option("path", folder)
+    # In a stream, the current time is that of the micro-batch, also when it is repeated. A number whose sightings all
+    # have one time is thus new, and no order within the micro-batch can put a record ahead of its listing.
+    sightings = stack([valid, known]).withColumn("seen_at", F.current_timestamp())
+    changed = sightings.groupBy("msisdn").agg(
+        F.max("sub_type").alias("sub_type"),
+        F.expr("bool_and(sub_type is not null) and min(seen_at) = max(seen_at) as is_new"),
+    )
+    new = changed.where("is_new").drop("is_new").writeStream.outputMode("update")
+    return new.foreachBatch(lambda numbers, batch_id: _append_once(numbers, batch_id, folder))
+
+
+def add_to_directory(listings: DataFrame, prefixes: Prefixes, folder: str) -> None:
+    """Tell the job that lists unknown numbers in ``folder``, running or not, of further ``msisdn`` values to omit."""
+    known = with_phone(listings, "msisdn", prefixes, number="msisdn").select("msisdn").distinct()
+    known.write.options(**private_attempt()).parquet(_directory_folder(folder), mode="append")
+
+
+def _directory_folder(folder: str) -> str:
+    return f"{folder.rstrip('/')}.directory"
+
+
+def _append_once(numbers: DataFrame, batch_id: int, folder: str) -> None:
+    """Only a micro-batch that was begun before can have stored any of its numbers, so only then is the list read."""
+    spark, begun = numbers.sparkSession, f"{folder}/_begun/{batch_id}"
+    if filesystem.exists(spark, begun):
+        listed = spark.read.schema(UNKNOWN_NUMBER).parquet(filesystem.escape_glob(folder))
+        numbers = numbers.join(listed, "msisdn", "left_anti")
+    filesystem.make_folder(spark, begun)
+    numbers.write.options(**private_attempt()).parquet(folder, mode="append")

@@ -1,12 +1,17 @@
 """Readers of text files, archives and logs. All contents are made up for the tests."""
 
+import bz2
+import gzip
+import random
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from feedworks.frames import local_table
 from feedworks.operators.carriers import stack_sheets
 from feedworks.session import using_settings
+from feedworks.sources.bzip2 import complete_files
 from feedworks.sources.delimited import field_rows
 from feedworks.sources.deliveries import line_statistics, open_deliveries, read_lines
 from feedworks.sources.listing import inventory, list_files
@@ -58,6 +63,98 @@ def test_a_damaged_archive_is_reported_beside_the_readable_ones(spark, tmp_path)
     )
 
 
+@pytest.fixture(scope="module")
+def random_lines():
+    """Lines that hardly compress, so that they fill a dozen of the smallest bz2 blocks."""
+    chance = random.Random(1)
+    return [chance.randbytes(chance.randrange(40)).hex() for _ in range(30_000)]
+
+
+@pytest.fixture
+def small_splits(spark):
+    with using_settings(spark, {"spark.sql.files.maxPartitionBytes": "70000"}):
+        yield
+
+
+def test_a_large_bz2_is_inflated_by_several_tasks_with_exact_row_numbers(spark, tmp_path, random_lines, small_splits):
+    text = file_text(random_lines).replace(b"0\n", b"0\r\n")
+    (tmp_path / "one stream.bz2").write_bytes(bz2.compress(text, 1))
+    (tmp_path / "two [streams].bz2").write_bytes(bz2.compress(text[:500_001], 1) + bz2.compress(text[500_001:], 1))
+    members = open_deliveries(list_files(spark, str(tmp_path)), split_bytes=70_000)
+    assert spark.read.parquet(members.first().unpacked).select("split").distinct().count() > 5
+    assert_rows(read_lines(members).select("row_no", "line"), list(enumerate(random_lines)) * 2)
+
+
+def damaged_copies(sound):
+    """A bz2 file, deliberately corrupted in ways of which Spark's codec notices only the first two."""
+    middle = len(sound) // 2
+    return {
+        "flipped": sound[:middle] + bytes([sound[middle] ^ 4]) + sound[middle + 1 :],
+        "halved": sound[:middle],
+        "unended": sound[:-9],
+        "unmarked": sound + sound[:4] + b"\0" + sound[5:],
+    }
+
+
+def test_marks_tell_whether_a_bz2_has_all_its_blocks(spark, tmp_path, random_lines):
+    sound = bz2.compress(file_text(random_lines * 3), 1)
+    for name, content in {"sound": sound, "doubled": sound * 2, **damaged_copies(sound)}.items():
+        (tmp_path / name).write_bytes(content)
+    files = list_files(spark, str(tmp_path)).withColumnRenamed("size_bytes", "stored_bytes")
+    for range_bytes in (9973, len(sound) - 7, 1 << 24):
+        names = complete_files(files, range_bytes).select(F.substring_index("location", "/", -1))
+        assert_rows(names, [("sound",), ("doubled",), ("flipped",)])
+
+
+def test_damage_to_a_large_bz2_is_reported_beside_the_sound_ones(spark, tmp_path, random_lines, small_splits):
+    sound = bz2.compress(file_text(random_lines), 1)
+    for name, content in {"sound": sound, "padded": sound + bytes(100), **damaged_copies(sound)}.items():
+        (tmp_path / f"{name}.bz2").write_bytes(content)
+    members = open_deliveries(list_files(spark, str(tmp_path)), split_bytes=70_000)
+    figures = line_statistics(members.withColumn("file_name", F.regexp_extract("path", r"(\w+)\.bz2", 1)))
+    expected = [(name, "unreadable", None) for name in damaged_copies(sound)]
+    expected += [(name, "read", len(random_lines)) for name in ("sound", "padded")]
+    assert_rows(figures.select("file_name", "status", "line_count"), expected)
+
+
+def test_archives_are_inflated_only_when_opened_and_kept_sealed(spark, tmp_path):
+    lines = ["0987654321|an", "", "0912|binh"]
+    archives = [deliver(tmp_path, name, file_text(lines)) for name in ("t1.zip", "t2.csv.gz", "t3.csv.bz2")]
+    members = open_deliveries(list_files(spark, str(tmp_path)))
+    for archive in archives:
+        archive.write_text("reading the lines must not need this file")
+    assert_rows(read_lines(members).select("row_no", "line"), list(enumerate(lines)) * 4)
+    assert "0987654321" not in repr(spark.read.parquet(members.first().unpacked).collect())
+
+
+def test_one_damaged_member_makes_a_zip_unreadable(spark, tmp_path, random_lines):
+    archive = deliver(tmp_path, "t1.zip", file_text(random_lines))
+    content = bytearray(archive.read_bytes())
+    content[-1000] ^= 1
+    archive.write_bytes(content)
+    members = open_deliveries(list_files(spark, str(tmp_path)))
+    assert_rows(members.select("status", "member", "unpacked"), [("unreadable", None, None)])
+    assert read_lines(members).isEmpty()
+
+
+@pytest.mark.parametrize("handed", [1000, 5])
+def test_a_tree_under_one_top_folder_is_listed_by_many_tasks(spark, tmp_path, monkeypatch, handed):
+    monkeypatch.setattr("feedworks.sources.listing._MAX_HANDED_FOLDERS", handed)
+    files = [deliver(tmp_path / "top" / "carrier" / f"day {day}", f"t{part}.csv") for day in range(48) for part in "12"]
+    (tmp_path / "top" / "empty").mkdir()
+    listed = list_files(spark, str(tmp_path))
+    assert_rows(listed.select("path", "size_bytes"), [(f"file:{file}", file.stat().st_size) for file in files])
+    shares = [row["count"] for row in listed.select(F.spark_partition_id()).groupBy(1).count().collect()]
+    assert max(shares) <= len(files) / 3
+
+
+def test_a_missing_folder_is_an_error_and_a_file_lists_as_itself(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        list_files(spark, f"{tmp_path}/misspelled")
+    file = deliver(tmp_path, "t1.csv")
+    assert_rows(list_files(spark, str(file)).select("path"), [(f"file:{file}",)])
+
+
 def test_a_listing_is_flat_or_recursive(spark, tmp_path):
     deliver(tmp_path, "t1.csv", b"x" * 2048)
     (tmp_path / "top 100%.csv").write_bytes(b"abc")
@@ -75,6 +172,16 @@ def test_logs_are_read_as_utf8_or_latin1(spark, tmp_path):
     assert_rows(entries, [(1, datetime(2022, 7, 20, 18, 54), ">café|closed")] * 2)
 
 
+def test_logs_are_read_whatever_their_names(spark, tmp_path):
+    (tmp_path / "_late").mkdir()
+    names = ["a.log", "_b.log", ".c.log", "_late/d.log", "e.log.gz", "_f.log.gz"]
+    for name in names:
+        (tmp_path / name).write_bytes((gzip.compress if name.endswith("gz") else bytes)(b"first\n\ncaf\xe9"))
+    expected = [(f"file:{tmp_path}/{name}", *line) for name in names for line in enumerate(["first", "", "café"])]
+    assert_rows(read_log_files(spark, str(tmp_path)), expected)
+    assert_rows(read_log_files(spark, f"{tmp_path}/_b.log"), expected[3:6])
+
+
 def test_sheets_are_stacked_under_their_names(spark):
     sheets = {
         "Alpha": local_table(spark, [("1",)], "msisdn string"),

@@ -1,17 +1,24 @@
 """Streaming jobs across restarts, late rows and repeated micro-batches. All rows are made up for the tests."""
 
+import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from feedworks.frames import local_table
 from feedworks.loads.loader import Loader
 from feedworks.operators.drift import population_stability
 from feedworks.schemas import SUBSCRIBERS
+from feedworks.session import side_by_side
+from feedworks.sources.arrivals import ArrivalLog
 from feedworks.sources.tables import TABLE_SCHEMAS
-from feedworks.streaming.ingest import arrivals, ingest
+from feedworks.streaming import registrations
+from feedworks.streaming.ingest import catch_up, follow
 from feedworks.streaming.monitors import watch_drift, watch_error_rates
-from feedworks.streaming.registrations import list_unknown_numbers, track_registrations
+from feedworks.streaming.registrations import add_to_directory, list_unknown_numbers, track_registrations
 from feedworks.streaming.running import drain, start
 from tests.support.compare import assert_rows
 from tests.support.contacts import CONTACTS, STORED_NAMES, column, deliver, deliver_easily_missed
@@ -35,20 +42,84 @@ def test_arriving_files_are_loaded_once_even_if_every_batch_is_repeated(spark, w
     loader, landing = Loader(warehouse, [CONTACTS], lookups, cipher), tmp_path / "landing"
     for name, progress in (("t6.csv", "first"), ("t1.csv.gz", "first"), ("t7.csv", "second")):
         deliver(landing, name)
-        drain(spark, ingest(arrivals(spark, {CONTACTS.name: str(landing)}), loader), f"{tmp_path}/{progress}")
+        catch_up(ArrivalLog(spark, f"{tmp_path}/{progress}", {CONTACTS.name: str(landing)}), loader)
     assert column(warehouse, "contacts", "month") == sorted(["202201", "202206", "202207"] * len(STORED_NAMES))
 
 
-def test_hidden_and_empty_files_arrive_too(spark, warehouse, lookups, cipher, tmp_path):
-    loader, landing = Loader(warehouse, [CONTACTS], lookups, cipher), tmp_path / "landing"
-    landing.mkdir()
-    job = ingest(arrivals(spark, {CONTACTS.name: str(landing)}), loader)
-    drain(spark, job, f"{tmp_path}/progress")
-    expected = deliver_easily_missed(landing)
-    drain(spark, job, f"{tmp_path}/progress")
+@pytest.fixture
+def arrival_log(spark, tmp_path):
+    (tmp_path / "landing").mkdir()
+    return ArrivalLog(spark, f"{tmp_path}/log [1] 100%", {CONTACTS.name: f"{tmp_path}/landing"})
+
+
+def micro_batches(log):
+    """The file names in each micro-batch that the log's stream has not given yet."""
+    batches = []
+
+    def note(files, _batch_id):
+        batches.append(sorted(file.path.rpartition("/")[2] for file in files.collect()))
+
+    drain(log.spark, log.stream().writeStream.foreachBatch(note), f"{log.folder}/progress")
+    return batches
+
+
+def test_hidden_and_empty_files_arrive_too(warehouse, lookups, cipher, arrival_log, tmp_path):
+    loader = Loader(warehouse, [CONTACTS], lookups, cipher)
+    catch_up(arrival_log, loader)
+    expected = deliver_easily_missed(tmp_path / "landing")
+    catch_up(arrival_log, loader)
     assert_rows(warehouse.read("load_ledger").select("file_name", "status", "rows_loaded"), expected)
 
 
+def test_a_micro_batch_holds_only_new_and_changed_files(arrival_log, tmp_path, monkeypatch):
+    monkeypatch.setattr("feedworks.sources.arrivals.MAX_KNOWN_TABLES", 2)
+    for name in ("t1.csv", "t2.csv"):
+        deliver(tmp_path / "landing", name)
+    assert arrival_log.discover() == 2
+    assert micro_batches(arrival_log) == [["t1.csv", "t2.csv"]]
+
+    os.utime(deliver(tmp_path / "landing", "t3.csv"), (1, 1))
+    assert [arrival_log.discover(), arrival_log.discover()] == [1, 0]
+    assert micro_batches(arrival_log) == [["t3.csv"]]
+
+    deliver(tmp_path / "landing", "t1.csv", b"sent again")
+    assert sorted(side_by_side(arrival_log.spark, lambda *_: arrival_log.discover(), {1: 1, 2: 2}).values()) == [0, 1]
+    assert arrival_log.discover() == 0
+    deliver(tmp_path / "landing", "undiscovered.csv")
+    assert micro_batches(arrival_log) == [["t1.csv"]]
+
+
+def test_a_stream_that_died_loads_its_batch_and_later_ones(warehouse, lookups, cipher, arrival_log, tmp_path):
+    class Dying(Loader):
+        def load_files(self, deliveries, wait=False):
+            raise ConnectionError
+
+    deliver(tmp_path / "landing", "t1.csv")
+    with pytest.raises(StreamingQueryException):
+        catch_up(arrival_log, Dying(warehouse, [CONTACTS], lookups, cipher))
+    deliver(tmp_path / "landing", "t2.csv.gz").write_bytes(b"deliberately not gzip")
+    arrival_log.discover()
+    deliver(tmp_path / "landing", "t2.csv.gz")
+    catch_up(arrival_log, Loader(warehouse, [CONTACTS], lookups, cipher))
+    assert column(warehouse, "contacts", "month") == sorted(["202201", "202202"] * len(STORED_NAMES))
+
+
+def test_a_followed_folder_is_loaded_until_the_stream_is_stopped(warehouse, lookups, cipher, arrival_log, tmp_path):
+    loader = Loader(warehouse, [CONTACTS], lookups, cipher)
+    with ThreadPoolExecutor() as pool:
+        following = pool.submit(follow, arrival_log, loader, pause_seconds=1)
+        upload = deliver(tmp_path / "landing", "t1.csv._COPYING_")
+        upload.rename(upload.with_name("t1.csv"))
+        deadline = time.time() + 120
+        while not (following.done() or time.time() > deadline or column(warehouse, "load_ledger", "file_name")):
+            time.sleep(0.5)
+        for query in warehouse.spark.streams.active:
+            query.processAllAvailable()
+            query.stop()
+    following.result()
+    assert column(warehouse, "contacts", "fullname") == STORED_NAMES
+
+
 def test_a_late_registration_is_counted_but_replaces_nothing(stream, warehouse):
     def row(number, month, name):
         return [{"phone_number": number, "import_month": month, "fullname": name}.get(c) for c in SUBSCRIBERS.columns]
@@ -85,12 +156,40 @@ def test_an_unknown_number_is_listed_once_however_it_is_spelled(spark, stream, l
     assert_rows(spark.read.parquet(folder), [(f"84{new}", "so_di_dong")])
 
 
-def test_the_directory_is_neither_shuffled_nor_broadcast(spark, lookups, tmp_path):
-    numbers = local_table(spark, [(f"0{lookups.prefixes.mobile[0]:1<9}",)], "phone string")
-    numbers.write.parquet(f"{tmp_path}/inbox")
-    records = spark.readStream.schema(numbers.schema).parquet(f"{tmp_path}/inbox")
-    job = list_unknown_numbers(records, numbers.toDF("msisdn"), lookups.prefixes, f"{tmp_path}/unknown")
-    query = start(spark, job.trigger(availableNow=True), f"{tmp_path}/checkpoint", state_partitions=2)
-    query.awaitTermination()
-    directory_side = query._jsq.explainInternal(False).rpartition("\n+- ")[2]
-    assert "Bucketed: true" in directory_side and "Exchange" not in directory_side
+def test_only_the_first_micro_batch_reads_the_directory(spark, lookups, tmp_path):
+    numbers = [f"84{lookups.prefixes.mobile[0]:{digit}<9}" for digit in "12345"]
+    directory, folder = local_table(spark, zip(numbers[:3]), "msisdn string"), f"{tmp_path}/unknown"
+
+    def rows_read(*phones):
+        local_table(spark, zip(phones), "phone string").write.parquet(f"{tmp_path}/inbox", mode="append")
+        records = spark.readStream.schema("phone string").parquet(f"{tmp_path}/inbox")
+        job = list_unknown_numbers(records, directory, lookups.prefixes, folder)
+        query = start(spark, job.trigger(availableNow=True), f"{tmp_path}/checkpoint", state_partitions=2)
+        query.awaitTermination()
+        assert "Join" not in query._jsq.explainInternal(False)
+        return [source.numInputRows for source in query.lastProgress.sources]
+
+    assert rows_read(numbers[0]) == [1, 3]
+    directory = directory.selectExpr("string(raise_error('the directory was read again')) as msisdn")
+    assert rows_read(numbers[1], numbers[3]) == [2, 0]
+    add_to_directory(local_table(spark, zip(numbers[3:]), "msisdn string"), lookups.prefixes, folder)
+    assert rows_read(*numbers) == [5, 2]
+    assert_rows(spark.read.parquet(folder).select("msisdn"), [(numbers[3],)])
+
+
+def test_a_repeated_micro_batch_lists_no_number_twice(spark, stream, lookups, tmp_path, monkeypatch):
+    first, second = (f"84{lookups.prefixes.mobile[0]:{digit}<9}" for digit in "12")
+    directory, append = local_table(spark, [], "msisdn string"), registrations._append_once
+
+    def job(rows):
+        return list_unknown_numbers(rows, directory, lookups.prefixes, f"{tmp_path}/unknown")
+
+    def append_and_die(*arguments):
+        append(*arguments)
+        raise ConnectionError
+
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
+        patched.setattr(registrations, "_append_once", append_and_die)
+        stream(job, "phone string", [(first,)])
+    stream(job, "phone string", [(first,), (second,)])
+    assert_rows(spark.read.parquet(f"{tmp_path}/unknown").select("msisdn"), [(first,), (second,)])
