@@ -1,4 +1,4 @@
-"""Command line: run a configured load, run a ready-made query, or list the queries."""
+"""Command line: load, follow or withdraw a configured job's deliveries, find rows, and run ready-made queries."""
 
 from __future__ import annotations
 
@@ -8,7 +8,9 @@ import logging
 import os
 from collections.abc import Sequence
 
-from feedworks.loads.jobs import MODES, Configuration, run_job
+from pyspark.sql import SparkSession
+
+from feedworks.loads.jobs import MODES, Configuration, find_rows, follow_job, run_job, withdraw_paths
 from feedworks.loads.ledger import RUN_NEW
 from feedworks.plans.index import ready_made_queries
 from feedworks.session import build_session
@@ -35,13 +37,30 @@ def _parser() -> argparse.ArgumentParser:
     )
     commands = parser.add_subparsers(required=True)
 
-    load = commands.add_parser("load", help="run a configured load job and print the name of its log")
-    load.add_argument("config", help="TOML file with the warehouse, tables and jobs")
-    load.add_argument("job", help="name of the job to run")
+    configured = argparse.ArgumentParser(add_help=False)
+    configured.add_argument("config", help="TOML file with the warehouse, tables, indexes and jobs")
+    job = argparse.ArgumentParser(add_help=False, parents=[configured])
+    job.add_argument("job", help="name of a configured job")
+
+    load = commands.add_parser("load", parents=[job], help="run a load job and print the name of its log")
     load.add_argument("--mode", choices=MODES, default=RUN_NEW)
     load.add_argument("--log-name", help="in mode fix_log, the log whose failed row ranges are reloaded")
     load.set_defaults(run=_load)
 
+    follow = commands.add_parser("follow", parents=[job], help="load a job's landing folder as a stream")
+    follow.add_argument("--every", type=float, metavar="SECONDS", help="run on, and look for new files this often")
+    follow.set_defaults(run=_follow)
+
+    withdraw = commands.add_parser("withdraw", parents=[job], help="take deliveries back out of the warehouse")
+    withdraw.add_argument("paths", nargs="+", help="as they stand in the ledger")
+    withdraw.set_defaults(run=_withdraw)
+
+    find = commands.add_parser("find", parents=[configured], help="print the rows that an index finds, as JSON")
+    find.add_argument("table")
+    find.add_argument("index")
+    find.add_argument("values", nargs="+", help="one per column of the index, in standard form")
+    find.set_defaults(run=_find)
+
     query = commands.add_parser("query", help="run a ready-made query over a folder of Parquet tables")
     query.add_argument("name", choices=ready_made_queries(), metavar="name")
     query.add_argument("data_dir")
@@ -53,21 +72,32 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _load(options: argparse.Namespace) -> None:
+    config, key = _configuration(options, options.mode, options.log_name), _secret(KEY_VARIABLE)
+    print(run_job(_session(options, options.job), config, options.job, options.mode, options.log_name, key=key))
+
+
+def _follow(options: argparse.Namespace) -> None:
+    config, key = _configuration(options), _secret(KEY_VARIABLE)
+    print(follow_job(_session(options, options.job), config, options.job, options.every, key=key))
+
+
+def _withdraw(options: argparse.Namespace) -> None:
+    config, key = _configuration(options), _secret(KEY_VARIABLE)
+    print(withdraw_paths(_session(options, options.job), config, options.job, options.paths, key=key))
+
+
+def _find(options: argparse.Namespace) -> None:
     config, key = Configuration.read(options.config), _secret(KEY_VARIABLE)
-    try:
-        config.check_request(options.job, options.mode, options.log_name)
-    except ValueError as refusal:
-        raise SystemExit(str(refusal)) from None
-    spark = build_session(f"feedworks {options.job}", settings=dict(options.conf))
-    print(run_job(spark, config, options.job, options.mode, options.log_name, key=key))
+    rows = find_rows(_session(options, options.index), config, options.table, options.index, options.values, key=key)
+    for (line,) in rows.selectExpr("to_json(struct(*))").toLocalIterator():
+        print(line)
 
 
 def _query(options: argparse.Namespace) -> None:
     query = ready_made_queries()[options.name]
     parameters = inspect.signature(query).parameters
     keys = {name: _secret(variable) for name, variable in _KEY_PARAMETERS.items() if name in parameters}
-    spark = build_session(f"feedworks {options.name}", settings=dict(options.conf))
-    result = query(spark, options.data_dir, **keys)
+    result = query(_session(options, options.name), options.data_dir, **keys)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -79,6 +109,20 @@ def _list(_options: argparse.Namespace) -> None:
     print("\n".join(f"{name:30}{purpose}" for name, purpose in purposes.items()))
 
 
+def _configuration(options: argparse.Namespace, *request: str | None) -> Configuration:
+    """The configuration file, if it has the job and the ``request`` fits. No session is started before that."""
+    config = Configuration.read(options.config)
+    try:
+        config.check_request(options.job, *request)
+    except ValueError as refusal:
+        raise SystemExit(str(refusal)) from None
+    return config
+
+
+def _session(options: argparse.Namespace, subject: str) -> SparkSession:
+    return build_session(f"feedworks {subject}", settings=dict(options.conf))
+
+
 def _setting(text: str) -> tuple[str, str]:
     name, value = text.split("=", 1)
     return name, value

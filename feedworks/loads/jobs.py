@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import pkgutil
 import tomllib
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
 from typing import Any
@@ -13,21 +13,26 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedworks.claims import LEASE_SECONDS
 from feedworks.functions.tokens import Cipher
 from feedworks.loads.carriers import FEEDS
 from feedworks.loads.feed import Feed, fixed_month, month_by_file_name
 from feedworks.loads.journal import Journal
 from feedworks.loads.ledger import FIX_LOG, RUN_NEW
 from feedworks.loads.loader import Loader
+from feedworks.loads.targets import stored_layout
 from feedworks.operators.load_errors import overflows
 from feedworks.schemas import TableSpec
+from feedworks.sinks.indexes import IndexedTable
 from feedworks.sinks.warehouse import Warehouse
+from feedworks.sources.arrivals import ArrivalLog
 from feedworks.sources.database import Database, JdbcDatabase
 from feedworks.sources.deliveries import Deliveries, LandedFiles, StoredLines
 from feedworks.sources.listing import list_files
 from feedworks.sources.lookups import Lookups
 from feedworks.sources.run_log import error_entries, read_log_files
 from feedworks.sources.sqlite import SqliteDatabase
+from feedworks.streaming.ingest import catch_up, follow
 
 RETRY_QUARANTINE = "retry_quarantine"
 MODES = (RUN_NEW, FIX_LOG, RETRY_QUARANTINE)
@@ -76,13 +81,15 @@ class Job:
 
 @dataclass(frozen=True)
 class Configuration:
-    """The warehouse, the folders of code lists and run logs, and the jobs."""
+    """The warehouse, the folders of code lists and run logs, the jobs, and the columns of each table's indexes."""
 
     database: str
     location: str
     lookups: str
     logs: str
     jobs: Mapping[str, Job]
+    indexes: Mapping[str, Mapping[str, Sequence[str]]] = field(default_factory=dict)
+    lease_seconds: float = LEASE_SECONDS
 
     @classmethod
     def read(cls, path: str) -> Configuration:
@@ -92,11 +99,12 @@ class Configuration:
 
     @classmethod
     def parse(cls, settings: Mapping[str, Any]) -> Configuration:
-        """Build from the sections ``warehouse``, ``jobs`` and, optionally, ``tables``."""
+        """Build from the sections ``warehouse``, ``jobs`` and, optionally, ``tables`` and ``indexes``."""
         tables = {name: TableSpec.declare(name, **table) for name, table in settings.get("tables", {}).items()}
-        return cls(**settings["warehouse"], jobs={name: _job(tables, **job) for name, job in settings["jobs"].items()})
+        jobs = {name: _job(tables, **job) for name, job in settings["jobs"].items()}
+        return cls(**settings["warehouse"], jobs=jobs, indexes=settings.get("indexes", {}))
 
-    def check_request(self, name: str, mode: str, log_name: str | None) -> None:
+    def check_request(self, name: str, mode: str = RUN_NEW, log_name: str | None = None) -> None:
         """Refuse an unknown job or mode, and a log name that does not fit the mode."""
         if name not in self.jobs:
             raise ValueError(f"unknown job {name!r}; choose from {', '.join(self.jobs)}")
@@ -117,12 +125,7 @@ def run_job(
     """
     config.check_request(name, mode, log_name)
     feed, source = config.jobs[name].feed, config.jobs[name].source
-    own_log = f"{name}/logs_{datetime.now(UTC):%Y_%m_%d_%H_%M_%S_%f}"
-    warehouse = Warehouse(spark, config.database, config.location)
-    journal = Journal(warehouse, f"{config.logs}/{own_log}")
-    journal.log([("INFO", f"Job {name} started in mode {mode}")])
-    loader = Loader(warehouse, [feed], Lookups(spark, config.lookups), Cipher(spark, key), journal)
-
+    loader, own_log = _start(spark, config, name, mode, key)
     if mode == RUN_NEW and source.table:
         loader.load_table(feed.name, f"table:{source.table}", source.rows(spark), source.row_id)
     elif mode == RUN_NEW:
@@ -135,6 +138,62 @@ def run_job(
     return own_log
 
 
+def follow_job(
+    spark: SparkSession, config: Configuration, name: str, pause_seconds: float | None = None, *, key: str
+) -> str:
+    """Load a job's landing folder as a stream: once, or on and on with ``pause_seconds`` between its listings."""
+    config.check_request(name)
+    feed, source = config.jobs[name].feed, config.jobs[name].source
+    if source.folder is None:
+        raise ValueError(f"job {name} has no landing folder to follow")
+    loader, own_log = _start(spark, config, name, "follow", key)
+    log = ArrivalLog(spark, f"{loader.warehouse.location}/_arrivals/{name}", {feed.name: source.folder})
+    if pause_seconds is None:
+        catch_up(log, loader, source.numbered)
+    else:
+        follow(log, loader, source.numbered, pause_seconds)
+    return own_log
+
+
+def withdraw_paths(spark: SparkSession, config: Configuration, name: str, paths: Sequence[str], *, key: str) -> str:
+    """Take a job's deliveries, named as in the ledger, back out of the warehouse. Returns the name of the run's log."""
+    config.check_request(name)
+    loader, own_log = _start(spark, config, name, "withdraw", key)
+    loader.withdraw(paths)
+    return own_log
+
+
+def find_rows(
+    spark: SparkSession, config: Configuration, table: str, index: str, values: Sequence[str], *, key: str
+) -> DataFrame:
+    """The rows of a loaded table that have ``values`` under an index. Identifiers are given in the clear."""
+    feeds = [job.feed for job in config.jobs.values() if job.feed.target.name == table]
+    if not feeds or len(config.indexes.get(table, {}).get(index, ())) != len(values):
+        raise ValueError(f"no job loads a table {table} that has an index {index} on {len(values)} columns")
+    cipher, identifiers = Cipher(spark, key), {column for feed in feeds for column in feed.identifiers}
+    given = zip(config.indexes[table][index], map(F.lit, values))
+    stored = spark.range(1).select(*(cipher.tokenize(value) if name in identifiers else value for name, value in given))
+    warehouse, layout = _warehouse(spark, config), stored_layout(feeds[0].target)
+    warehouse.create(layout)
+    return IndexedTable(warehouse, layout).find(index, *stored.first())
+
+
+def _warehouse(spark: SparkSession, config: Configuration) -> Warehouse:
+    return Warehouse(spark, config.database, config.location, config.lease_seconds)
+
+
+def _start(spark: SparkSession, config: Configuration, name: str, mode: str, key: str) -> tuple[Loader, str]:
+    """A job's loader, whose target has its configured indexes, and the name of the log that it writes."""
+    feed, warehouse = config.jobs[name].feed, _warehouse(spark, config)
+    own_log = f"{name}/logs_{datetime.now(UTC):%Y_%m_%d_%H_%M_%S_%f}"
+    journal = Journal(warehouse, f"{config.logs}/{own_log}")
+    journal.log([("INFO", f"Job {name} started in mode {mode}")])
+    loader = Loader(warehouse, [feed], Lookups(spark, config.lookups), Cipher(spark, key), journal)
+    if feed.target.name in config.indexes:
+        IndexedTable(warehouse, stored_layout(feed.target)).create_indexes(config.indexes[feed.target.name])
+    return loader, own_log
+
+
 def _job(
     tables: Mapping[str, TableSpec],
     feed: str,

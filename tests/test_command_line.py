@@ -1,5 +1,6 @@
 """Configured jobs and ready-made queries, run as a user would run them."""
 
+import json
 import sqlite3
 from contextlib import closing
 from pathlib import Path
@@ -34,18 +35,19 @@ source = {{ table = "clients", database = {{ path = "{folder}/shop.sqlite" }} }}
 [tables.people]
 month_column = "month"
 columns = {{ phone_number = "varchar(40) not null", fullname = "varchar({limit})", month = "varchar(6)" }}
+{indexes}
 """
 
 
 @pytest.fixture
 def load(warehouse, tmp_path, monkeypatch, capsys):
-    """Runs a job under a given limit for names and returns the name of its log."""
+    """Runs a job under a given limit for names and returns what it prints: for a load, the name of its log."""
     monkeypatch.setenv(KEY_VARIABLE, SAMPLE_KEY)
 
-    def run(*arguments, limit=8):
+    def run(*arguments, limit=8, command="load", indexes=""):
         config = tmp_path / "feeds.toml"
-        config.write_text(SETTINGS.format(warehouse=warehouse, folder=tmp_path, limit=limit))
-        main(["load", str(config), *arguments])
+        config.write_text(SETTINGS.format(warehouse=warehouse, folder=tmp_path, limit=limit, indexes=indexes))
+        main([command, str(config), *arguments])
         return capsys.readouterr().out.strip()
 
     return run
@@ -74,6 +76,17 @@ def test_a_database_table_is_loaded_once_and_its_rejects_are_retried(load, wareh
     assert column(warehouse, "quarantine", "row_no") == [900]
 
 
+def test_a_followed_delivery_is_found_by_its_index_until_it_is_withdrawn(load, warehouse, tmp_path):
+    def run(command, *arguments):
+        return load(*arguments, command=command, indexes='[indexes.people]\nby_phone = ["phone_number"]')
+
+    deliver(tmp_path / "landing", "t1.csv")
+    run("follow", "from_files")
+    assert json.loads(run("find", "people", "by_phone", "0912"))["fullname"] == "Binh"
+    run("withdraw", "from_files", *column(warehouse, "load_ledger", "filedir"))
+    assert run("find", "people", "by_phone", "0912") == ""
+
+
 @pytest.mark.parametrize(
     "arguments", [["no_such_job"], ["from_files", "--mode", "sideways"], ["from_files", "--mode", "fix_log"]]
 )
