@@ -57,7 +57,7 @@ class Vocabulary:
         merged = [model["vocab"]["".join(pair).replace(" ", "")] for pair in model["merges"]]
         if merged != sorted(set(merged)):
             raise ValueError("token ids must ascend in the order of the merges")
-        special, to_byte = {token["content"]: token["id"] for token in added}, _byte_alphabet()
+        special, to_byte = {token["content"]: token["id"] for token in added}, byte_alphabet()
         by_id = {number: token.translate(to_byte).encode("latin-1") for token, number in model["vocab"].items()}
         by_id |= {number: token.encode() for token, number in special.items()}
         return cls(pa.array([by_id.get(number, b"") for number in range(max(by_id) + 1)]), special)
@@ -125,7 +125,7 @@ def _encode(
     return short.unionByName(long).select("doc_id", "result.*")
 
 
-def _byte_alphabet() -> dict[int, int]:
+def byte_alphabet() -> dict[int, int]:
     """The byte that each stand-in character of a vocabulary file means. Visible Latin-1 characters mean themselves."""
     hidden = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
     return dict(enumerate(hidden, start=256))
