@@ -1,20 +1,35 @@
 """Ready-made reports of ``(spark, data_dir)``: each runs one operator over a whole table and summarises its output.
 
-``data_dir`` holds ``documents``, ``labels``, ``benchmark`` and ``embeddings`` as ``<name>.parquet``.
+``data_dir`` holds ``documents``, ``labels``, ``benchmark`` and ``embeddings`` as ``<name>.parquet``. The reports whose
+name ends in ``_of`` take their table directly.
 """
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
+from itertools import batched, groupby, starmap
+from operator import itemgetter
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedworks.frames import fill_cores
-from feedworks.llm import bpe, decontamination, language, pii, repeats, search, sharding, simhash, toxicity
-from feedworks.llm.frames import text_bytes
+from feedworks.llm import bpe, decontamination, language, packing, pii, repeats, search, sharding, simhash, toxicity
+from feedworks.llm.frames import Batches, map_batches, text_bytes
+from feedworks.llm.negatives import mine, quantize
+from feedworks.llm.prefix_trie import build_trie
+from feedworks.llm.word_bpe import WordBpe
 
 NEIGHBOURS = 5
 QUERY_STRIDE = 50
 SHARDS = 8
+ANCHOR_STRIDE = 100
+END_OF_DOCUMENT = 1
+
+_IDS_PER_CHUNK = 1 << 16
+_DIGESTS_PER_BATCH = 10_000
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -135,3 +150,46 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("removed").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every piece of every document with a checksum of its tokens, and its place in sequences of 4096 tokens."""
+    pieces = packing.cut_pieces(read_texts(spark, data_dir), WordBpe.load().encoder, END_OF_DOCUMENT)
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("tokens")).drop("tokens"))
+
+
+def hard_negatives_of(embeddings: DataFrame) -> DataFrame:
+    """Training triples for every hundredth of the rows ``vec_id, label, embedding``, mined from all of them."""
+    vectors = quantize(embeddings)
+    return mine(vectors.where(F.col("vec_id") % ANCHOR_STRIDE == 0), vectors)
+
+
+def trie_nodes_of(conversations: DataFrame) -> DataFrame:
+    """The figures of every node in the trie of some turn sequences, and a digest of the ids of those that end there."""
+    trie = build_trie(conversations)
+    figures = ("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens")
+    digest = F.coalesce("digest", F.sha2(F.lit(""), 256)).alias("ends_sha256")
+    return trie.nodes.join(_id_digests(trie.ends), "node", "left").select(*figures, digest)
+
+
+def _id_digests(ends: DataFrame) -> DataFrame:
+    """Per ``node``, the SHA-256 of its ascending, comma-joined ``conv_id`` values.
+
+    Such a hash cannot be computed in parts. So many tasks sort and write out the ids in bounded chunks, and a node's
+    chunks merely stream through the hash.
+    """
+    ids = F.array_join(F.sort_array(F.collect_list("conv_id")).cast("array<string>"), ",").alias("ids")
+    chunks = ends.groupBy("node", F.expr(f"conv_id div {_IDS_PER_CHUNK}").alias("chunk")).agg(ids)
+
+    def digest_of(node: bytes, rows: Iterator[dict]) -> dict:
+        digest = hashlib.sha256(next(rows)["ids"].encode())
+        for row in rows:
+            digest.update(f",{row['ids']}".encode())
+        return {"node": node, "digest": digest.hexdigest()}
+
+    def digests(batches: Batches) -> Batches:
+        by_node = groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("node"))
+        return map(pa.RecordBatch.from_pylist, batched(starmap(digest_of, by_node), _DIGESTS_PER_BATCH))
+
+    ordered = chunks.repartition("node").sortWithinPartitions("node", "chunk")
+    return map_batches(ordered, digests, "node binary, digest string")
