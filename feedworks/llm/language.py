@@ -2,7 +2,7 @@
 
 A text is a unit vector of TF-IDF weights over the hashed character n-grams of its words. The examples of a language
 are clustered by spherical k-means, so that its scripts or registers get a centroid each, and a text takes the
-language of the centroid with the greatest cosine. It is rejected if even that centroid is far away.
+language of the centroid with the greatest cosine. It is rejected if all centroids are far away.
 Composed and decomposed accents count alike.
 """
 
@@ -42,7 +42,8 @@ _MULTIPLIER = np.uint32(0x9E3779B1)
 # Examples are drawn by a rate, a little more than are needed, so that no language has to be ranked in one task.
 _SURPLUS = 1.2
 _ITERATIONS = 8
-_MIN_CLUSTER_SHARE = 0.05
+# Two centroids with this cosine serve their examples about as well as one, if the other is needed elsewhere.
+_ALIKE = 0.5
 _VECTOR = "buckets array<int>, weights array<float>"
 
 
@@ -86,9 +87,9 @@ def identify(docs: DataFrame, model: LanguageModel, max_distance: float = MAX_DI
     """Add ``lang_pred``, ``score``, ``distance`` and ``rejected`` to every row, from its text alone.
 
     ``score`` is the cosine to the nearest centroid; a tie goes to the first language in alphabetical order. A short
-    text cannot come close to any centroid, so ``distance`` is how far the cosine falls short of the best one possible
-    with that many distinct n-grams, from 0 to 1. Beyond ``max_distance`` a text keeps its nearest language but is
-    ``rejected``.
+    text cannot come close to any centroid, so its distance from one is how far the cosine falls short of the best one
+    possible with that many distinct n-grams, from 0 to 1. ``distance`` is the least of these. Beyond ``max_distance``
+    a text keeps its nearest language but is ``rejected``.
 
     A text that is null or has no letter is ``und`` and rejected, with score 0 and distance 1. Under a model without
     languages the other texts are ``und`` as well, but nothing speaks for rejecting them. Texts count whole, ids may
@@ -195,7 +196,8 @@ def _cluster(examples: pa.Table, clusters: int) -> pa.Table:
 def _spherical_kmeans(sizes: np.ndarray, buckets: np.ndarray, weights: np.ndarray, clusters: int) -> np.ndarray:
     """Unit centroids of sparse unit vectors that come in random order.
 
-    A cluster of a few stray examples, which are mostly junk or wrongly labelled, is dissolved.
+    No cluster is too small to keep its centroid. Examples that all centroids would reject, such as those of a rare
+    script, start a cluster of their own as long as one is unused or two are alike enough to be joined.
     """
     if not len(sizes):
         return np.zeros((0, _BUCKETS), np.float32)
@@ -204,12 +206,31 @@ def _spherical_kmeans(sizes: np.ndarray, buckets: np.ndarray, weights: np.ndarra
     for _ in range(_ITERATIONS):
         members = np.bincount(nearest)
         sums = np.bincount(np.repeat(nearest * _BUCKETS, sizes) + buckets, weights, len(members) * _BUCKETS)
-        sums = sums.reshape(-1, _BUCKETS)[members >= min(_MIN_CLUSTER_SHARE * len(sizes), members.max())]
+        sums = sums.reshape(-1, _BUCKETS)[members > 0]
         centroids = (sums / np.linalg.norm(sums, axis=1, keepdims=True)).astype(np.float32)
-        nearest = np.argmax([np.add.reduceat(centroid[buckets] * weights, starts) for centroid in centroids], axis=0)
+        cosines = np.array([np.add.reduceat(centroid[buckets] * weights, starts) for centroid in centroids])
+        nearest = cosines.argmax(axis=0)
+        best = [_best_cosines(centroid[centroid > 0]).take(sizes - 1, mode="clip") for centroid in centroids]
+        if (is_stray := (1 - cosines / best).min(axis=0) > MAX_DISTANCE).any():
+            nearest = _with_new_cluster(nearest, is_stray, centroids, clusters)
     return centroids
 
 
+def _with_new_cluster(nearest: np.ndarray, is_stray: np.ndarray, centroids: np.ndarray, clusters: int) -> np.ndarray:
+    if len(centroids) < clusters:
+        return np.where(is_stray, len(centroids), nearest)
+    likeness = np.triu(centroids @ centroids.T, 1)
+    kept, freed = np.unravel_index(likeness.argmax(), likeness.shape)
+    if likeness[kept, freed] < _ALIKE:
+        return nearest
+    return np.where(is_stray, freed, np.where(nearest == freed, kept, nearest))
+
+
+def _best_cosines(centroid_weights: np.ndarray) -> np.ndarray:
+    """The greatest cosine that a text of 1, 2, 3, … distinct n-grams can have with a centroid."""
+    return np.sqrt(np.cumsum(np.sort(centroid_weights)[::-1] ** 2))
+
+
 class _Classifier:
     """Compares texts with the centroids, which travel to the tasks in sparse form and are spread out there."""
 
@@ -225,7 +246,7 @@ class _Classifier:
         for column, (buckets, weights) in enumerate(zip(centroids["buckets"], centroids["weights"], strict=True)):
             weights = weights.values.to_numpy()
             self.matrix[buckets.values.to_numpy(), column] = weights
-            self.best_cosines.append(np.sqrt(np.cumsum(np.sort(weights)[::-1] ** 2)))
+            self.best_cosines.append(_best_cosines(weights))
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         if self.matrix is None:
@@ -233,14 +254,15 @@ class _Classifier:
         sizes, buckets, weights = _unit_vectors(texts, self.model.idf)
         offsets = offsets_of(sizes)
         nearest = np.full(len(texts), len(self.best_cosines))
-        score, best = np.zeros(len(texts)), np.ones(len(texts))
+        cosines = np.zeros((len(texts), len(self.best_cosines)))
         is_compared = (sizes > 0) & bool(self.best_cosines)
         for row in is_compared.nonzero()[0]:
             part = slice(offsets[row], offsets[row + 1])
-            cosines = weights[part] @ self.matrix.take(buckets[part], axis=0)
-            nearest[row] = column = cosines.argmax()
-            score[row], best[row] = cosines[column], self.best_cosines[column][: sizes[row]][-1]
-        distance = np.clip(1 - score / best, 0, 1)
+            cosines[row] = weights[part] @ self.matrix.take(buckets[part], axis=0)
+            nearest[row] = cosines[row].argmax()
+        score, distance = cosines.max(axis=1, initial=0), np.ones(len(texts))
+        for column, best in enumerate(self.best_cosines):
+            distance = np.clip(1 - cosines[:, column] / best.take(sizes - 1, mode="clip"), 0, distance)
         return struct_array(
             lang_pred=self.languages.take(nearest),
             score=np.clip(score, 0, 1),

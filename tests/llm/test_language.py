@@ -1,3 +1,4 @@
+import math
 import random
 import unicodedata
 from collections import Counter
@@ -51,6 +52,44 @@ def test_each_script_of_a_language_gets_its_own_centroid(spark, model):
     assert all(row.score > 0.9 for row in language.identify(documents(spark, rows), model).collect())
 
 
+@pytest.mark.parametrize("rare", [30, 2])
+def test_a_script_that_few_examples_use_is_not_rejected(spark, rare):
+    # Odd seeds give the second script.
+    rows = [(number, text_in("cc", 2 * number + (number < rare), 60), "cc") for number in range(1000)]
+    unseen = documents(spark, [(seed, text_in("cc", seed, 60)) for seed in range(5000, 5040)])
+    assert language.keep_accepted(unseen, language.fit(labelled(spark, rows))).count() == 40
+
+
+def plain_vector(weights):
+    norm = math.hypot(*weights.values())
+    return Counter({gram: weight / norm for gram, weight in weights.items()})
+
+
+def plain_ngrams(text):
+    words = [f" {word} " for word in text.split()]
+    grams = (word[start : start + n] for word in words for n in (1, 2, 3) for start in range(len(word) - n + 1))
+    return Counter(gram for gram in grams if gram != " ")
+
+
+def test_scores_are_plain_tf_idf_cosines_and_a_tie_goes_to_the_first_language(spark):
+    examples = {name: [text_in(name, seed, 30) for seed in range(5)] for name in ("aa", "bb")}
+    examples["twin of aa"] = examples["aa"]
+    rows = [(text, name) for name, texts in examples.items() for text in texts]
+    frequencies = Counter(gram for text, _ in rows for gram in plain_ngrams(text))
+
+    def vector(text):
+        idf = {gram: 1 + math.log((1 + len(rows)) / (1 + frequencies[gram])) for gram in plain_ngrams(text)}
+        return plain_vector({gram: (1 + math.log(count)) * idf[gram] for gram, count in plain_ngrams(text).items()})
+
+    model = language.fit(labelled(spark, [(number, *row) for number, row in enumerate(rows)]), centroids_per_language=1)
+    unseen = documents(spark, [(number, text_in(name, 77, 40)) for number, name in enumerate(["aa", "bb"])])
+    for row, name in zip(sorted(language.identify(unseen, model).collect()), ["aa", "bb"], strict=True):
+        centroid = plain_vector(sum(map(vector, examples[name]), Counter()))
+        cosine = sum(weight * centroid[gram] for gram, weight in vector(row.text).items())
+        # Two of these texts' 430 n-grams share a hash bucket.
+        assert (row.lang_pred, row.score) == (name, pytest.approx(cosine, abs=0.01))
+
+
 def test_the_whole_text_counts(spark, model):
     text = f"{'kaki nani ' * 2000} {text_in('bb', 1, 30_000)}"
     assert language.identify(documents(spark, [(1, text)]), model).first().lang_pred == "bb"
