@@ -64,9 +64,13 @@ ENGLISH = Lexicon(
 def score_toxicity(docs: DataFrame, lexicon: Lexicon = ENGLISH) -> DataFrame:
     """Add ``score``, from 0 to 1, and ``toxic_terms``, the distinct terms that counted, in alphabetical order.
 
-    Of the terms that start at one word only the heaviest counts. A text without terms, also a null or empty one, has
-    the lowest score, 0.018. Every row is judged on its own whole text, so ids may be null or repeated. An empty table
-    stays empty, and other columns pass through unless they have a result's name.
+    Of the terms that start at one word only the heaviest counts; among equally heavy ones the longest, and then the
+    first in the lexicon. A sign between letters is read both as a letter and as a gap, and the higher score stands.
+    In scripts without spaces every letter is a word.
+
+    A text without terms, also a null or empty one, has the lowest score, 0.018. Every row is judged on its own whole
+    text, so ids may be null or repeated. An empty table stays empty, and other columns pass through unless they have a
+    result's name.
     """
     scores = text_function(docs.sparkSession, _Matcher(lexicon).scores, "score double, toxic_terms array<string>")
     return with_fields(docs, scores(whole_text()))
@@ -74,9 +78,13 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon = ENGLISH) -> DataFrame:
 
 # Digits and signs, each above the letter that it is written for.
 _SUBSTITUTIONS = dict(zip("01345789@$!|", "oieastbgasii", strict=True))
-_GAP, _SIGN, _DIGIT, _LETTER, _INVISIBLE = range(5)
+_GAP, _SIGN, _DIGIT, _LETTER, _LONE_LETTER, _INVISIBLE = range(6)
 _KIND_SHIFT = 24
-_SEPARATOR = re.compile(r"[\s,./:;、。，]")
+_SEPARATOR = re.compile(r"""[\s"#%&'()*+,\-./:;?\[\\\]^_`{}~–—、。，]""")
+_INNER_SIGNS = re.compile(r"[@$!|](?<=\w.)[@$!|]*+(?=\w)")
+# Thai and Lao, Myanmar, Khmer, the kana and the Han ideographs, which are written without spaces.
+_UNSPACED = "[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\U00020000-\U0003ffff]"
+_LETTER_PAIR = re.compile(f"({_UNSPACED})(?=( {_UNSPACED}))")
 
 
 def _classify(character: str) -> int:
@@ -84,7 +92,7 @@ def _classify(character: str) -> int:
     if not (plain := plain_form(plain_form(character)[:1].lower()[:1] or character)[:1]):
         return _INVISIBLE << _KIND_SHIFT
     if unicodedata.category(plain)[0] in "LM":
-        kind = _LETTER
+        kind = _LONE_LETTER if re.match(_UNSPACED, plain) else _LETTER
     else:
         kind = _DIGIT if plain.isdigit() else _SIGN if plain in _SUBSTITUTIONS else _GAP
     return kind << _KIND_SHIFT | ord(_SUBSTITUTIONS.get(plain, plain))
@@ -119,7 +127,13 @@ def _fold_at_once(texts: Sequence[str]) -> list[str]:
     in_word = kinds != _GAP
     letters = np.where(in_word, codes & ((1 << _KIND_SHIFT) - 1), ord(" "))
     letters[is_first] = ord("\n")
-    joined = letters[in_word | np.roll(in_word, 1) | is_first].tobytes().decode("utf-32-le")
+    follows_word, is_lone = np.roll(in_word, 1), kinds == _LONE_LETTER
+    is_kept = in_word | follows_word | is_first
+    letters = letters[is_kept]
+    if is_lone.any():
+        lacks_gap = in_word & follows_word & (is_lone | np.roll(is_lone, 1))
+        letters = np.insert(letters, lacks_gap[is_kept].nonzero()[0], ord(" "))
+    joined = letters.tobytes().decode("utf-32-le")
     return [f" {words}" for words in joined.split("\n")[1:]]
 
 
@@ -139,7 +153,7 @@ class _Matcher:
 
     def __init__(self, lexicon: Lexicon):
         self.terms, self.weights = list(lexicon.weights), list(lexicon.weights.values())
-        entries = sorted(range(len(self.terms)), key=self.weights.__getitem__)
+        entries = sorted(range(len(self.terms)), key=lambda term: (self.weights[term], -term))
         phrases = [*(self.terms[term] for term in entries), *lexicon.exceptions]
         entries += [None] * len(lexicon.exceptions)
         self.automaton = ahocorasick.Automaton()
@@ -165,16 +179,20 @@ class _Matcher:
                 yield term
 
     def scores(self, texts: pa.Array) -> pa.Array:
-        rows = []
-        for folded in _fold(texts.to_pylist()):
-            hits = list(self.hits(folded))
-            rows.append((self._score(folded, hits), sorted({self.terms[term] for term in hits})))
+        rows, written = [], texts.to_pylist()
+        for text, folded in zip(written, _fold(written), strict=True):
+            with_gaps = _fold([_INNER_SIGNS.sub(" ", text)]) if _INNER_SIGNS.search(text) else []
+            rows.append(max(map(self._verdict, [folded, *with_gaps])))
         return pa.array(rows, pa.struct({"score": pa.float64(), "toxic_terms": pa.list_(pa.string())}))
 
     def folded_with_scores(self, texts: pa.Array) -> pa.Array:
         rows = [(folded, self._score(folded, self.hits(folded))) for folded in _fold(texts.to_pylist())]
         return pa.array(rows, pa.struct({"folded": pa.string(), "base_score": pa.float64()}))
 
+    def _verdict(self, folded: str) -> tuple[float, list[str]]:
+        hits = list(self.hits(folded))
+        return self._score(folded, hits), sorted({self.terms[term] for term in hits})
+
     def _score(self, folded: str, hits: Iterable[int]) -> float:
         log_odds = _BASE_LOG_ODDS + _length_factor(folded) * sum(self.weights[term] for term in hits)
         return 1 / (1 + np.exp(-log_odds))
@@ -202,24 +220,18 @@ _RIDGE = 0.01
 _STEPS = 500
 
 
-def learn(
-    docs: DataFrame,
-    labels: DataFrame,
-    base: Lexicon = ENGLISH,
-    examples_per_label: int = 10_000,
-    max_new_terms: int = 5000,
-) -> Lexicon:
+def learn(docs: DataFrame, labels: DataFrame, base: Lexicon = ENGLISH, examples_per_label: int = 10_000) -> Lexicon:
     """Extend and reweigh ``base`` from the documents that ``labels``, rows of ``doc_id, toxic``, marks 0 or 1.
 
     At most ``examples_per_label`` documents of each label are read, picked by a hash of the id; equal texts count
-    once. The words and stems that are most typical of the toxic texts that ``base`` misses become terms, and logistic
+    once. All words and stems that are typical of the toxic texts that ``base`` misses become terms, and logistic
     regression sets all weights. Without examples of both labels, ``base`` is returned as it is.
     """
     examples = stored(_examples(docs, labels, base, examples_per_label))
     if examples.select("toxic").distinct().count() < 2:
         return base
     unexplained = examples.where(f"not toxic or base_score < {THRESHOLD}")
-    candidates = [term for term in _typical_terms(unexplained, max_new_terms) if term not in base.weights]
+    candidates = [term for term in _typical_terms(unexplained) if term not in base.weights]
     # While fitting, a word counts for the base term, or else for the most typical candidate, that matches it.
     trial = replace(base, weights={**base.weights, **{term: -place for place, term in enumerate(candidates)}})
     features = text_function(docs.sparkSession, _Matcher(trial).features, "array<struct<term: int, value: double>>")
@@ -239,12 +251,12 @@ def _examples(docs: DataFrame, labels: DataFrame, base: Lexicon, per_label: int)
 
 
 def _count_terms(batches: Batches) -> Batches:
-    """Per batch, label and word or stem, the number of ``texts`` that have it at least so many ``times``."""
+    """Per batch, label and word, stem or pair of lone letters, how many ``texts`` have it so many ``times``."""
     schema = pa.schema({"term": pa.string(), "times": pa.int32(), "toxic": pa.bool_(), "texts": pa.int64()})
     for batch in batches:
         counts = defaultdict(Counter)
         for toxic, folded in zip(batch["toxic"].to_pylist(), batch["folded"].to_pylist(), strict=True):
-            uses = Counter()
+            uses = Counter(pair[1] + pair[2] for pair in _LETTER_PAIR.finditer(folded))
             for stretch in stretches(folded, _SEPARATOR):
                 words = stretch.split()
                 uses.update(words)
@@ -258,7 +270,7 @@ def _count_terms(batches: Batches) -> Batches:
             yield pa.record_batch([list(counter), *constants, list(counter.values())], schema=schema)
 
 
-def _typical_terms(examples: DataFrame, limit: int) -> list[str]:
+def _typical_terms(examples: DataFrame) -> list[str]:
     """The words and stems that toxic examples have far more often than the others, the surest first."""
     toxic, clean = examples.selectExpr("count_if(toxic)", "count_if(not toxic)").first()
     if not toxic:
@@ -272,7 +284,7 @@ def _typical_terms(examples: DataFrame, limit: int) -> list[str]:
     g = " + ".join(f"if({seen} = 0, 0, 2 * {seen} * ln({seen} / ({rows} * {share})))" for seen, rows, share in cells)
     typical = table.where(f"a * {clean} >= {_MIN_LIFT} * b * {toxic}").selectExpr("term", f"{g} as g")
     sure = typical.where(F.col("g") >= _MIN_G_STATISTIC).groupBy("term").agg(F.max("g").alias("g"))
-    return [row.term for row in sure.orderBy(F.desc("g"), F.desc(F.length("term")), "term").take(limit)]
+    return [row.term for row in sure.orderBy(F.desc("g"), F.desc(F.length("term")), "term").collect()]
 
 
 def _fit_weights(examples: pa.Table, prior: np.ndarray) -> np.ndarray:

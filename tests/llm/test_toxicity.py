@@ -1,3 +1,7 @@
+import itertools
+import math
+import random
+import re
 from collections import Counter
 
 import pytest
@@ -18,6 +22,8 @@ TERMS_BY_TEXT = {
     "An oxymoron in the trashy 5000 scumble": [],
     "Put it in the tr4sh cans; there are no stupid questions.": [],
     "Pond scum, you scum": ["scum"],
+    "you are stupid!Really": ["stupid"],
+    "stup!d, really": ["stupid"],
 }
 
 
@@ -43,6 +49,49 @@ def test_scores_follow_weight_and_length(spark):
     assert diluted == pytest.approx(0.2689, abs=1e-4)
 
 
+def plain_verdict(text, lexicon):
+    """Try every phrase at every word."""
+    words = text.split()
+
+    def found_at(start, phrases):
+        rest = " ".join(words[start:]) + " "
+        return [phrase for phrase in phrases if re.match(phrase.replace("*", r"\w*") + " ", rest)]
+
+    def end(start, phrase):
+        return len(" ".join([*words[:start], phrase.rstrip("*")]))
+
+    counted, excepted_to = [], 0
+    for start in range(len(words)):
+        excepted_to = max([excepted_to, *(end(start, phrase) for phrase in found_at(start, lexicon.exceptions))])
+        if terms := [term for term in found_at(start, lexicon.weights) if end(start, term) > excepted_to]:
+            counted.append(max(terms, key=lambda term: (lexicon.weights[term], end(start, term))))
+    log_odds = sum(map(lexicon.weights.get, counted)) * 100 / (100 + len(words)) - 4
+    return pytest.approx(1 / (1 + math.exp(-log_odds))), sorted(set(counted))
+
+
+def test_scores_and_ties_equal_trying_every_phrase_at_every_word(spark):
+    lexicon = Lexicon({"ab": 1.0, "ab*": 1.0, "ab cd": 1.0, "cd ef": 2.0, "ef*": 0.5}, ["cd ab", "ef ab*"])
+    chance = random.Random(1)
+    texts = [" ".join(chance.choices(["ab", "abc", "cd", "ef", "efg", "x"], k=size % 12)) for size in range(400)]
+    for row in scored(spark, texts, lexicon):
+        assert (row.score, row.toxic_terms) == plain_verdict(row.text, lexicon), row.text
+
+
+def test_terms_are_found_and_learned_in_a_script_without_spaces(spark):
+    assert [row.toxic_terms for row in scored(spark, ["你是白痴吗", "白天痴迷"], Lexicon({"白痴": 9.0}))] == [["白痴"], []]
+    chance, letters = random.Random(2), [chr(0x4E00 + number) for number in range(500)]
+    rows = [(n, "".join(chance.choices(letters, k=30)) + ("白痴" if n % 4 == 0 else "白天痴迷")) for n in range(120)]
+    lexicon = learn(documents(spark, rows), labels(spark, [(n, int(n % 4 == 0)) for n, _ in rows]))
+    assert [row.score >= THRESHOLD for row in scored(spark, ["你是白痴吗", "白天痴迷"], lexicon)] == [True, False]
+
+
+def test_no_typical_term_is_discarded(spark):
+    words = sorted({"".join(letters) for letters in itertools.product("bcdfghjkmnpqrstvwxz", repeat=3)})
+    rows = [(n, " ".join([*words * (n < 8), f"text{'x' * n}"])) for n in range(40)]
+    lexicon = learn(documents(spark, rows), labels(spark, [(n, int(n < 8)) for n, _ in rows]))
+    assert len(words) > 5000 and set(words) <= set(lexicon.weights)
+
+
 def test_odd_rows_have_the_lowest_score(spark):
     found = score_toxicity(documents(spark, odd_rows())).collect()
     assert Counter((row.doc_id, row.text) for row in found) == Counter(odd_rows())
