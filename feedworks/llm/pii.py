@@ -191,8 +191,12 @@ _MARKED_SIGN = re.compile(
     rf"{_OPEN}(?:(at|arroba|arobase|@)|dot|punkt|point|punto|\.){_CLOSE} ?|_(?:(at)|dot)_|-dot-"
     rf"| (?:(@|arroba|arobase)|{_SPACED_DOT}) {{1,3}}"
 )
+# Behind a spelled dot any ending counts, unless the domain would begin as prose does: "look at this dot here".
+_LABEL = rf"(?>[a-z0-9-]{{1,63}}?(?:\.|{_DOT}))"
+_DETERMINERS = "a|an|the|this|that|each|every|one|any|another|which"
+_SPELLED_DOMAIN = rf"(?!(?:{_DETERMINERS}) ){_LABEL}{{0,7}}[a-z0-9-]{{1,63}}?{_DOT}[a-z]{{2,63}}"
 _BARE_AT = re.compile(
-    rf"(?:  {{0,2}}at {{1,3}}|-at-| @|@ )(?=((?>[a-z0-9-]{{1,63}}?(?:\.|{_DOT})){{1,8}}(?:{_TOP_LEVEL}))\b)"
+    rf"(?:  {{0,2}}at {{1,3}}|-at-| @|@ )(?=({_LABEL}{{1,8}}(?:{_TOP_LEVEL})|{_SPELLED_DOMAIN})\b)"
 )
 _MAILBOX_SIGN = re.compile(r"(?:[0-9_]|[a-z]\.[a-z])[a-z]*\Z")
 _MAX_MAILBOX_LENGTH = 64

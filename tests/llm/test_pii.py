@@ -13,6 +13,8 @@ DISGUISED = [
     ("email", "jane dot roe at example dot com"),
     ("email", "jane_at_example_dot_com"),
     ("email", "jane99 at example.com"),
+    ("email", "jane at example dot it"),
+    ("email", "jane at mail dot example dot museum"),
     ("email", "jane AT example.com"),
     ("email", "jаnе@ехаmple.com"),
     ("email", "jаne@example.com"),
