@@ -56,6 +56,11 @@ def list_array(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets_of(lengths), pa.int32()), values)
 
 
+def one_list(values: np.ndarray | pa.Array) -> pa.Array:
+    """All values as the only list of a column."""
+    return list_array(values, np.array([len(values)]))
+
+
 def struct_array(**fields: np.ndarray | pa.Array) -> pa.Array:
     """Equally long columns as one column of structs."""
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))

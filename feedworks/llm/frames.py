@@ -5,18 +5,24 @@ from __future__ import annotations
 import itertools
 import re
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedworks.filesystem import qualified
 from feedworks.llm.arrays import flat_bytes, portions
 from feedworks.session import using_settings
-from feedworks.workspace import scratch_table
+from feedworks.sources.archives import location_of, resolve
+from feedworks.workspace import new_folder, scratch_table
 
 BATCH_BYTES = 4 * 1024**2
 # NumPy's intermediates for this much text stay in a processor's caches.
 SLICE_BYTES = 256 * 1024
+ROW_GROUP_OPTION = "parquet.block.row.count.limit"
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -67,6 +73,18 @@ def batch_function(spark: SparkSession, work: Callable[..., pa.Array], return_ty
     return F.arrow_udf(call, return_type).asNondeterministic()
 
 
+def streaming_function(
+    spark: SparkSession, work: Callable[[pa.Array], Iterator[pa.Array]], return_type: str
+) -> Callable[[Column], Column]:
+    """A :func:`batch_function` of one column whose ``work`` gives a batch's large results in portions."""
+    _limit_batches(spark)
+
+    def call(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (portion for batch in batches for portion in work(batch))
+
+    return F.arrow_udf(call, return_type).asNondeterministic()
+
+
 def text_function(
     spark: SparkSession, work: Callable[[pa.Array], pa.Array], return_type: str, slice_bytes: int = SLICE_BYTES
 ) -> Callable[[Column], Column]:
@@ -83,11 +101,11 @@ def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[sli
     return portions(flat_bytes(texts)[1], slice_bytes)
 
 
-def stretches[Text: (str, bytes)](text: Text, separator: re.Pattern[Text]) -> Iterator[Text]:
-    """A long text cut after separators into parts of about a slice, so that work on its words needs bounded memory."""
+def stretches[Text: (str, bytes)](text: Text, separator: re.Pattern[Text], size: int = 0) -> Iterator[Text]:
+    """A long text cut after separators into parts of about ``size``, or else a slice, to bound the work on each."""
     start = 0
     while start < len(text):
-        cut = separator.search(text, start + SLICE_BYTES)
+        cut = separator.search(text, start + (size or SLICE_BYTES))
         end = cut.end() if cut else len(text)
         yield text[start:end]
         start = end
@@ -105,6 +123,35 @@ def stored(rows: DataFrame) -> DataFrame:
         return scratch_table(rows)
 
 
+@dataclass(frozen=True)
+class SideTable:
+    """A table of any size that every task streams from the shared folder. No process ever holds it whole."""
+
+    folder: str
+
+    @classmethod
+    def write(cls, rows: DataFrame, batch_rows: int) -> SideTable:
+        """Store ``rows`` so that they are read back at most ``batch_rows`` at a time."""
+        folder = qualified(rows.sparkSession, new_folder(rows.sparkSession, "side"))
+        rows.write.option(ROW_GROUP_OPTION, batch_rows).parquet(folder)
+        return cls(folder)
+
+    def batches(self, *columns: str) -> Batches:
+        """Within a task, some or all columns of all rows."""
+        for file in parquet_files(self.folder):
+            for group in range(file.num_row_groups):
+                yield from file.read_row_group(group, list(columns) or None, use_threads=False).to_batches()
+
+
+def parquet_files(folder: str) -> Iterator[pq.ParquetFile]:
+    """Within a task, open each file that Spark has written to a folder with a scheme. An absent folder has none."""
+    system, start = resolve(location_of(folder))
+    for file in system.get_file_info(fs.FileSelector(start, allow_not_found=True)):
+        if file.extension == "parquet":
+            with pq.ParquetFile(file.path, filesystem=system) as opened:
+                yield opened
+
+
 def _limit_batches(spark: SparkSession) -> None:
     # Spark's default of 64 MB is held several times per task outside the heap. A session's own choice is kept.
     if spark.conf.get(_BATCH_SETTING, None) is None:

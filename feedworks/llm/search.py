@@ -1,8 +1,9 @@
 """Exact top-k search by inner product, accumulated one term at a time.
 
-Candidates are hashed into shards and queries into blocks, both of bounded size, and every shard meets every block in
-one group. There the shard is inverted into postings. A query scatters the weighted postings of each of its terms into
-a dense array of scores, from which a partition step selects the best. Spark merges the winners of all shards.
+Each task cuts its candidates into shards of bounded size and inverts every shard into postings, once. All queries then
+stream past it in blocks, from the shared folder. A query scatters the weighted postings of each of its terms into a
+dense array of scores, from which a partition step selects the best. Spark merges the winners of all shards, first
+within each task. So every vector is shuffled once, however many queries there are.
 """
 
 from __future__ import annotations
@@ -14,13 +15,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedworks.frames import shuffle_partitions
 from feedworks.llm.arrays import offsets_of, runs
+from feedworks.llm.frames import Batches, SideTable, map_batches
 
 SHARD_ROWS = 8192
 BLOCK_ROWS = 4096
 
 _WINNERS = ("query_id", "query_hash", "vec_id", "score")
 
+Postings = dict[int, tuple[np.ndarray, np.ndarray]]
+
 
 def quantize(embeddings: DataFrame, scale: int = 256) -> DataFrame:
     """Turn ``vec_id, embedding`` into sparse rows ``vec_id, terms``: each non-zero ``floor(scale * x)`` by position.
@@ -50,34 +55,35 @@ def top_k(
     if k < 1:
         raise ValueError("k must be at least 1")
     queries, candidates = (rows.select("vec_id", "terms").dropna() for rows in (queries, candidates))
-    blocks, shards = queries.count() // block_rows + 1, candidates.count() // shard_rows + 1
-
-    def dealt(rows: DataFrame, own: str, own_count: int, other: str, other_count: int):
-        hashed = rows.distinct().withColumn("row_hash", F.xxhash64("vec_id", "terms"))
-        placed = hashed.withColumn(own, F.pmod("row_hash", F.lit(own_count)).cast("int"))
-        copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))))
-        return copied.groupBy("shard", "block")
+    blocks = SideTable.write(_distinct(queries, block_rows).withColumn("row_hash", F.xxhash64("*")), block_rows)
 
-    def search(block: pa.Table, shard: pa.Table) -> pa.Table:
-        return _search(block, shard.sort_by("vec_id"), k)
+    def search(batches: Batches) -> Batches:
+        for batch in batches:
+            for start in range(0, len(batch), shard_rows):
+                shard = batch.slice(start, shard_rows).sort_by("vec_id")
+                postings = _invert(shard)
+                yield from (_search(block, postings, shard["vec_id"].to_numpy(), k) for block in blocks.batches())
 
-    winners = (
-        dealt(queries, "block", blocks, "shard", shards)
-        .cogroup(dealt(candidates, "shard", shards, "block", blocks))
-        .applyInArrow(search, ", ".join(f"{name} bigint" for name in _WINNERS))
-    )
+    schema = ", ".join(f"{name} bigint" for name in _WINNERS)
+    winners = map_batches(_distinct(candidates, shard_rows), search, schema)
     rank = F.row_number().over(Window.partitionBy("query_id", "query_hash").orderBy(F.desc("score"), "vec_id"))
     return winners.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
-def _entries(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _distinct(vectors: DataFrame, rows_per_task: int) -> DataFrame:
+    """The distinct rows, in one shuffle to no more tasks than they can fill."""
+    tasks = min(vectors.count() // rows_per_task + 1, shuffle_partitions(vectors))
+    return vectors.repartition(tasks, *vectors.columns).distinct()
+
+
+def _entries(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The number of entries in each row, and the terms and weights of all of them."""
-    lists = rows["terms"].combine_chunks()
+    lists = rows["terms"]
     terms, weights = (field.fill_null(0).to_numpy().astype(np.int64) for field in lists.flatten().flatten())
     return lists.value_lengths().to_numpy(), terms, weights
 
 
-def _invert(shard: pa.Table) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+def _invert(shard: pa.RecordBatch) -> Postings:
     """For each term, the rows that have it and their weights."""
     sizes, terms, weights = _entries(shard)
     order = np.argsort(terms, kind="stable")
@@ -86,8 +92,7 @@ def _invert(shard: pa.Table) -> dict[int, tuple[np.ndarray, np.ndarray]]:
     return {int(terms[span.start]): (rows[span], weights[span]) for span in spans}
 
 
-def _search(block: pa.Table, shard: pa.Table, k: int) -> pa.Table:
-    postings, ids = _invert(shard), shard["vec_id"].to_numpy()
+def _search(block: pa.RecordBatch, postings: Postings, ids: np.ndarray, k: int) -> pa.RecordBatch:
     sizes, terms, weights = _entries(block)
     offsets = offsets_of(sizes)
     winners = []
@@ -100,7 +105,7 @@ def _search(block: pa.Table, shard: pa.Table, k: int) -> pa.Table:
                 np.add.at(scores, rows, row_weights * weight)
         others = (ids != query_id).nonzero()[0]
         winners += [(query_id, query_hash, ids[row], scores[row]) for row in others[_highest(scores[others], k)]]
-    return pa.table(list(np.array(winners, np.int64).reshape(-1, len(_WINNERS)).T), _WINNERS)
+    return pa.record_batch(list(np.array(winners, np.int64).reshape(-1, len(_WINNERS)).T), _WINNERS)
 
 
 def _highest(scores: np.ndarray, k: int) -> np.ndarray:

@@ -11,22 +11,18 @@ that are neighbours on the curve through one stripe. What is shuffled thus grows
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.parquet as pq
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedworks.filesystem import qualified
 from feedworks.frames import shuffle_partitions
-from feedworks.llm.arrays import binary_array, list_array, ranges, runs
-from feedworks.llm.frames import Batches, batch_function, map_batches
+from feedworks.llm.arrays import binary_array, one_list, ranges, runs
+from feedworks.llm.frames import ROW_GROUP_OPTION, Batches, batch_function, map_batches, parquet_files
 from feedworks.llm.hilbert import curve_positions
-from feedworks.sources.archives import location_of, resolve
 from feedworks.workspace import new_folder
 
 BLOCK_ROWS = 512
@@ -101,7 +97,7 @@ class VectorBlocks:
         blocks = map_batches(ordered.drop("position"), cut, ", ".join(f"{name} array<bigint>" for name in _BLOCK))
         stripe = (F.spark_partition_id() + F.monotonically_increasing_id() % 2**32) % stripes
         folder = qualified(spark, new_folder(spark, "blocks"))
-        options = {"parquet.block.row.count.limit": 1, "maxRecordsPerFile": _BLOCKS_PER_FILE}
+        options = {ROW_GROUP_OPTION: 1, "maxRecordsPerFile": _BLOCKS_PER_FILE}
         blocks.withColumn("stripe", stripe).write.options(**options).partitionBy("stripe").parquet(folder)
         return cls(folder, grid, stripes)
 
@@ -135,7 +131,7 @@ class VectorBlocks:
     def search_stripe(self, stripe: int, anchors: pa.RecordBatch, k: int, same_label: bool) -> pa.RecordBatch:
         """One task's share of :meth:`best_in_windows`."""
         search = _Search(anchors, self.grid, k, same_label)
-        for file in self._files(stripe):
+        for file in parquet_files(f"{self.folder}/stripe={stripe}"):
             zone_maps = file.read(["lows", "highs"], use_threads=False)
             lows, highs = (self.grid.matrix(column.combine_chunks()) for column in zone_maps.columns)
             least, greatest = score_bounds(search.vectors, lows, highs)
@@ -146,13 +142,6 @@ class VectorBlocks:
                     search.score(windows, *(column[0].values.to_numpy() for column in content.columns))
         return pa.record_batch(list(search.hits()), _HIT)
 
-    def _files(self, stripe: int) -> Iterator[pq.ParquetFile]:
-        system, folder = resolve(location_of(self.folder))
-        for file in system.get_file_info(fs.FileSelector(f"{folder}/stripe={stripe}", allow_not_found=True)):
-            if file.extension == "parquet":
-                with pq.ParquetFile(file.path, filesystem=system) as opened:
-                    yield opened
-
 
 def score_bounds(anchors: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The least and the greatest inner product that each anchor can have with a point in each box."""
@@ -171,7 +160,7 @@ def _products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 def _block(rows: pa.RecordBatch, grid: Grid) -> pa.RecordBatch:
     vectors = grid.matrix(rows["vector"])
     fields = vectors.min(axis=0), vectors.max(axis=0), rows["vec_id"], rows["label"], vectors.ravel()
-    return pa.record_batch([list_array(values, np.array([len(values)])) for values in fields], _BLOCK)
+    return pa.record_batch(list(map(one_list, fields)), _BLOCK)
 
 
 class _Search:

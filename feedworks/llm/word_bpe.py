@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 import tiktoken
 from tokenizers import Tokenizer
 
-from feedworks.llm.arrays import code_points, list_array, map_characters, offsets_of
+from feedworks.llm.arrays import code_points, list_array, map_characters, offsets_of, one_list
 from feedworks.llm.bpe import byte_alphabet
 
 # The steps ahead of the merges in a tokenizer file of this kind.
@@ -88,7 +88,7 @@ class _Encoder:
         return list_array(by_chunk.flatten(), np.diff(bounds))
 
     def _encode_chunks(self, chunks: pa.Array) -> pa.Array:
-        lines = pc.binary_join(list_array(chunks, np.array([len(chunks)])), pa.scalar("\n", chunks.type))[0].as_py()
+        lines = pc.binary_join(one_list(chunks), pa.scalar("\n", chunks.type))[0].as_py()
         described = map_characters(code_points(f"{lines}\n"), self.described)
         codes, kinds = described >> _KIND_BITS, (described % (1 << _KIND_BITS)).astype(np.uint8)
         sizes = pc.utf8_length(chunks).to_numpy() + 1

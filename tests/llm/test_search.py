@@ -8,7 +8,7 @@ from feedworks.frames import local_table
 from feedworks.llm import queries, queries_sql
 from feedworks.llm.search import quantize, top_k
 from tests.llm.support import sample_rows
-from tests.support.compare import assert_matches_sql
+from tests.support.compare import assert_matches_sql, assert_rows, final_plan
 
 
 def plain_top_k(rows, stride, k):
@@ -40,6 +40,19 @@ def test_sparse_tied_and_odd_vectors_rank_as_by_comparing_all(spark, sizes):
     assert search(spark, rows, 5, 4, **sizes) == plain_top_k(rows, 5, 4)
 
 
+def test_candidates_are_shuffled_once_however_many_blocks_of_queries_there_are(spark):
+    vectors = quantize(spark.range(60).selectExpr("id as vec_id", "array(id % 7, id % 5) as embedding"))
+    below_the_search = final_plan(top_k(vectors, vectors, 2, shard_rows=10, block_rows=2)).partition("MapInArrow")[2]
+    assert below_the_search.count("Exchange") == 1 and "Generate" not in below_the_search
+
+
+def test_different_vectors_under_one_id_are_separate(spark):
+    rows = [(0, [1.0]), (0, [-1.0]), (1, [1.0]), (1, [2.0]), (3, [-1.0])]
+    vectors = quantize(local_table(spark, rows, "vec_id bigint, embedding array<float>"), scale=1)
+    found = top_k(vectors.where("vec_id = 0"), vectors, 2)
+    assert_rows(found, [(0, 1, 1, 2), (0, 2, 1, 1), (0, 1, 3, 1), (0, 2, 1, -1)])
+
+
 def test_fewer_candidates_than_wanted(spark):
     assert search(spark, [(0, [1.0]), (1, [-1.0])], 2, 5) == [(0, 1, 1, -65536)]
     assert search(spark, [(0, [1.0])], 2, 5) == search(spark, [(1, [1.0])], 2, 5) == search(spark, [], 2, 5) == []
