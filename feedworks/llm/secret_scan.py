@@ -36,18 +36,25 @@ DICTIONARY = tuple(
     """.split()
 )
 
-# A value after "=" or ":", or a long token that is more than a plain word. NUL stands on either side of a marked one.
+# The password in a URL; a quoted or a bare value after "=" or ":"; or a long token that is more than a plain word.
 _TOKEN = r"[A-Za-z0-9_+/\-]"
+_BARE = r"(?:[!#$%*+\-./0-9?-Z^_a-z~\pL]++|&(?!\w++=))"
+_SCHEME = "(?i:bearer|basic|token) "
 _CANDIDATE = (
-    r"""([=:][ \t]{0,4}+["']?+)(?!//)([!#-&*+\-./0-9?-Z^_a-z~]{6,}+=*+)"""
+    r"(://(?![\w-]{16})[^\s:/@]*+:)([^\s/]+)(?=@)"
+    rf"""|([=:][=>]?+[ \t]*+(["'])?+)(?!(?:[a-z+]++:)?//|{_SCHEME})"""
+    rf"""((?<=")[^"\n]++(?=")|(?<=')[^'\n]++(?=')|{_BARE}++(?:[()\[\]{{}}|]++{_BARE}++)*+=*+)"""
     rf"|(?<![\pL0-9_+/\-])(?={_TOKEN}{{16}})(?![A-Z]?[a-z]++(?!{_TOKEN}))"
-    rf"({_TOKEN}++(?:\.{_TOKEN}{{8,}}+)*+(?:==?+(?![\w\"']))?+)(?![\pL]|[ \t]?[=:])"
+    rf"(/*+)({_TOKEN}++(?:\.{_TOKEN}{{8,}}+)*+(?:==?+(?![\w\"']))?+)(?!\pL)"
 )
 _MARK = "\0"
+_MARKED = f"$1$3$6{_MARK}$2$5$7{_MARK}"
 
 # The beginnings of well-known kinds of keys, and words that speak for or against a secret nearby.
 _KEY_PREFIXES = "AKIA|ASIA|AIza|gh[opsu]_|github_pat_|glpat-|xox[abps]-|[rs]k_live_|sk-|npm_|hf_|eyJ"
 _SECRET_WORDS = "secret|token|passw|pwd|key|credential|auth|bearer"
+_PASSWORD_WORDS = "pass|password|passwd|passphrase|pwd"
+_KEYWORDS = "true|false|null|none|nil|yes|no|on|off|bearer|basic|required|optional|string|str"
 _HARMLESS_WORDS = "commit|sha|md5|checksum|digest|hash|etag|uuid|id|version|revision|order|number|public"
 _EXAMPLE_WORDS = "example|sample|dummy|fake|placeholder|test|mock|fixture"
 
@@ -64,17 +71,22 @@ def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
     """One row ``doc_id, path, start, end, value, before, after`` for every string that might be a secret.
 
     Offsets count code points, and ``end`` is exclusive. ``before`` and ``after`` are the neighbouring characters, up
-    to the next candidate. A null or empty text has no candidates; the id and the path may be null. Rows that are
-    equal in id, path and text give their candidates once. Texts are searched whole, other columns are ignored, and an
-    empty table gives no rows.
+    to the next candidate but one. A null or empty text has no candidates; the id and the path may be null. Rows that
+    are equal in id, path and text give their candidates once. Texts are searched whole, other columns are ignored, and
+    an empty table gives no rows.
     """
-    marked = F.regexp_replace(F.replace(whole_text(), F.lit(_MARK), F.lit(" ")), _CANDIDATE, f"$1{_MARK}$2$3{_MARK}")
+    marked = F.regexp_replace(F.replace(whole_text(), F.lit(_MARK), F.lit(" ")), _CANDIDATE, _MARKED)
     pieces = docs.select(
         "doc_id", F.col(path).alias("path"), F.xxhash64("text").alias("digest"), F.split(marked, _MARK).alias("parts")
     )
+
+    def neighbours(side: str, steps: Sequence[int]) -> str:
+        parts = ", ".join(f"{side}(get(parts, place + {step}), {CONTEXT_CHARACTERS})" for step in steps)
+        return f"{side}(concat_ws('', {parts}), {CONTEXT_CHARACTERS})"
+
     candidate = f"""named_struct(
         'place', place, 'value', parts[place], 'advance', length(parts[place - 1]) + length(parts[place]),
-        'before', right(parts[place - 1], {CONTEXT_CHARACTERS}), 'after', left(parts[place + 1], {CONTEXT_CHARACTERS})
+        'before', {neighbours("right", (-3, -2, -1))}, 'after', {neighbours("left", (1, 2, 3))}
     )"""
     places = "if(size(parts) > 1, sequence(1, size(parts) - 2, 2), null)"
     found = pieces.selectExpr("doc_id", "path", "digest", f"inline(transform({places}, place -> {candidate}))")
@@ -87,7 +99,7 @@ def fit(
     findings: DataFrame,
     dictionary: Sequence[str] = DICTIONARY,
     trees: int = 20,
-    depth: int = 8,
+    depth: int = 12,
     max_findings: int = 100_000,
 ) -> SecretModel:
     """Train on labelled candidates ``path, value, before, after`` with the verdict ``is_secret``.
@@ -148,6 +160,13 @@ def _features(dictionary: Sequence[str]) -> dict[str, Column]:
         "has_key_prefix": value.rlike(f"^(?:{_KEY_PREFIXES})"),
         "in_example_path": path.rlike(f"(?<![a-z])(?:{_EXAMPLE_WORDS})s?(?![a-z])"),
         "in_settings_path": path.rlike(r"conf|settings|deploy|\.(?:env|ini|ya?ml|toml|properties)$"),
+        "is_keyword": value.rlike(f"(?i)^(?:{_KEYWORDS})$"),
+        "is_reference": value.rlike(r"^(?:\$[{(A-Z]|[<{]|%\()|^[A-Za-z_]+(?:\.[A-Za-z_]+)+$"),
+        "is_name": after.rlike("^[\"']?[ \t]*[=:]"),
+        "is_login_in_url": before.rlike(r"://[^\s/]*$") & after.rlike(r"^(?::[^\s/]*)?@"),
+        "follows_key_id": before.rlike(r"(?<![\w-])[a-z0-9]{16,}:$"),
+        "follows_scheme": before.rlike(f"{_SCHEME}$"),
+        "named_as_password": before.rlike(rf"(?:{_PASSWORD_WORDS})\W*$"),
         "is_assigned": before.rlike("[=:][ \t]*[\"']?$"),
         "named_as_secret": before.rlike(rf"(?:{_SECRET_WORDS})\w*\W*$"),
         "named_as_harmless": before.rlike(rf"(?<![a-z])(?:{_HARMLESS_WORDS})(?![a-z])\w*\W*$"),

@@ -2,6 +2,7 @@ import random
 import string
 
 import pytest
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from feedworks.frames import local_table
@@ -42,12 +43,37 @@ def test_candidates_have_exact_offsets(spark):
     text = f'😀 é\0 token = "{KEY}", password=hunter22 and\n{KEY}== at https://example.org a_very_long_setting_name: 1'
     text += " Donaudampfschifffahrt " + "word " * 30_000 + KEY
     found = sorted(find_candidates(files(spark, [(1, text)])).collect(), key=lambda row: row.start)
-    assert [row.value for row in found] == [KEY, "hunter22", f"{KEY}==", KEY]
+    assert [row.value for row in found] == [KEY, "hunter22", f"{KEY}==", "a_very_long_setting_name", "1", KEY]
     for row in found:
         assert text.replace("\0", " ")[row.start - len(row.before) :].startswith(row.before + row.value + row.after)
         assert text[row.start : row.end] == row.value
 
 
+def test_no_value_is_too_short_too_far_or_too_odd_to_be_a_candidate(spark):
+    values_by_text = {
+        f"password ={' ' * 300}abc": ["abc"],
+        "pwd='a(b c' pwd=a(b)c)": ["a(b c", "a(b)c"],
+        f"https://{KEY}:x@host {KEY}:{KEY}": [KEY, "x@host", KEY, KEY],
+        'url="db://me:p@ss@host/a?b=1&key=2"': ["p@ss", "1", "2"],
+    }
+    found = find_candidates(files(spark, enumerate(values_by_text))).orderBy("doc_id", "start").collect()
+    assert [row.value for row in found] == [value for values in values_by_text.values() for value in values]
+
+
+def test_the_compiled_trees_predict_what_the_forest_does(spark, monkeypatch):
+    predicted, train = [], RandomForestRegressor.fit
+
+    def train_and_predict(forest, examples):
+        trained = train(forest, examples)
+        predicted.append(trained.transform(examples))
+        return trained
+
+    monkeypatch.setattr(RandomForestRegressor, "fit", train_and_predict)
+    trees = fit(labelled(spark, 3, 40), trees=5).trees
+    rows = predicted[0].selectExpr("prediction", f"({' + '.join(trees)}) / 5").collect()
+    assert len(set(rows)) > 2 and all(compiled == pytest.approx(prediction) for prediction, compiled in rows)
+
+
 def test_the_forest_is_accurate_on_unseen_findings(spark, model):
     findings = labelled(spark, 2, 100).dropna(subset="before").withColumnRenamed("is_secret", "truth")
     rows = score_candidates(findings.withColumn("characters", F.lit("in the way")), model).collect()
