@@ -2,71 +2,82 @@
 
 Each task cuts its documents into shards and builds a suffix array of every shard. Every suffix of every benchmark item
 is then binary-searched in it, which gives the longest verbatim match of that suffix and all the places where a long
-enough one starts. The corpus is read once per block of the benchmark and, with a single block, never shuffled.
+enough one starts. The benchmark streams past each shard in blocks, from the shared folder. However large it is, the
+corpus is read once and never shuffled, and a window that many items share is located only once per block.
 
 Words are runs of ASCII letters and digits and of non-ASCII characters; A to Z are lower-cased.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+import re
+from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
-from feedworks.frames import stack
-from feedworks.llm.arrays import binary_array, flat_bytes, list_array, ranges, runs, struct_array
+from pyspark.sql.pandas.types import to_arrow_type
+
+from feedworks.llm.arrays import (
+    binary_array,
+    flat_bytes,
+    list_array,
+    offsets_of,
+    one_list,
+    portions,
+    ranges,
+    runs,
+    struct_array,
+)
 from feedworks.llm.frames import (
-    BATCH_BYTES,
     Batches,
+    SideTable,
     map_batches,
-    stored,
+    streaming_function,
+    stretches,
     text_bytes,
-    text_function,
     text_slices,
-    unused_name,
     with_fields,
 )
 from feedworks.llm.suffix_sorting import sort_by_doubling
-from feedworks.operators.joins import lookup_join
-from feedworks.operators.ranking import with_running_total
 
 WINDOW = 10
 BLOCK_BYTES = 4 * 1024**2
 
-_SHARD_BYTES = 2 * BATCH_BYTES
+_SHARD_BYTES = 3 * 1024**2
 _ROW_BYTES = 16
+_IDS_AT_ONCE = 1 << 18
 # What each byte is within a word; 0 if it separates words.
 _WORD_BYTES = bytes(byte if byte >= 0x80 or chr(byte).isalnum() else 0 for byte in range(256)).lower()
+_SEPARATOR = re.compile(rb"[^0-9A-Za-z\x80-\xff]")
 
 
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
-    """Add ``n_words`` and ``matches``, the passages ``start, end, item_id`` that a text shares with the benchmark.
+    """Add ``n_words``, the ``passages`` that a text shares with the benchmark, and the ``item_ids`` that they are from.
 
-    ``benchmark`` has ``item_id`` and ``text``. A passage is a maximal run of words, counted from 0 and with an
-    exclusive end, that occurrences of the item's windows cover. A window is ``window`` consecutive words, or a whole
-    shorter item. Passages are in ascending order, and those of different items may overlap.
+    ``benchmark`` has ``item_id`` and ``text``. A window is ``window`` consecutive words of an item, or a whole shorter
+    item. A passage is a maximal run of words that occurrences of windows cover, from ``start``, counted from 0, to an
+    exclusive ``end``. Passages and the distinct ids are in ascending order.
 
     Null and empty texts have no words and match nothing, on either side, and either table may be empty. Every
     distinct benchmark row is an item, whatever its id. Every document is judged on its own whole text, so its id may
-    be null or repeated, and other columns pass through unless they have a result's name. About ``block_bytes`` of
-    the benchmark are broadcast at a time.
+    be null or repeated, and other columns pass through unless they have a result's name. A task holds about
+    ``block_bytes`` of the benchmark at a time.
     """
-    return _with_findings(docs, benchmark, window, block_bytes, with_fields)
+    found = with_fields(docs, _findings(benchmark, window, block_bytes, with_items=True))
+    return found.withColumn("item_ids", F.sort_array(F.array_distinct("item_ids")))
 
 
 def decontaminate(
     docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """The rows, unchanged, in which :func:`find_contamination` finds nothing."""
-    return _with_findings(docs, benchmark, window, block_bytes, lambda rows, hit: rows.where(F.size(hit.matches) == 0))
+    return docs.where(F.size(_findings(benchmark, window, block_bytes, with_items=False).passages) == 0)
 
 
 def longest_matches(docs: DataFrame, benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -74,66 +85,47 @@ def longest_matches(docs: DataFrame, benchmark: DataFrame, block_bytes: int = BL
 
     Of equally long runs the item's first is given, at any one of its places. An item that shares no word is left out.
     """
-    texts = docs.select(F.col("doc_id").cast("bigint"), text_bytes().alias("text"))
-    schema = f"item_id {_id_type(benchmark)}, length bigint, item_start bigint, doc_id bigint, start bigint"
+    blocks = _store_blocks(benchmark, block_bytes)
 
-    def per_shard(block: Broadcast) -> DataFrame:
-        def search(batches: Batches) -> Batches:
-            for batch in batches:
-                for part in text_slices(batch["text"], _SHARD_BYTES):
-                    yield _Shard(batch["text"][part], block).longest_per_item(batch["doc_id"][part])
-
-        return map_batches(texts, search, schema)
+    def search(batches: Batches) -> Batches:
+        for batch in batches:
+            for part in text_slices(batch["text"], _SHARD_BYTES):
+                shard = _Shard(batch["text"][part], blocks)
+                yield from (shard.longest_per_item(block, batch["doc_id"][part]) for block in shard.blocks())
 
+    texts = docs.select(F.col("doc_id").cast("bigint"), text_bytes().alias("text"))
+    id_type = benchmark.schema["item_id"].dataType.simpleString()
+    found = map_batches(texts, search, f"item_id {id_type}, length long, item_start long, doc_id long, start long")
     match = F.struct("length", "item_start", "doc_id", "start")
     best = F.min_by(match, match.withField("length", -F.col("length"))).alias("best")
-    found = stack(map(per_shard, _blocks(benchmark, block_bytes)))
     return found.groupBy("item_id").agg(best).select("item_id", "best.*")
 
 
-def _with_findings(
-    docs: DataFrame, benchmark: DataFrame, window: int, block_bytes: int, use: Callable[[DataFrame, Column], DataFrame]
-) -> DataFrame:
-    """Search the first block as the documents stream by. What further blocks match is stored and joined to them."""
+def _findings(benchmark: DataFrame, window: int, block_bytes: int, with_items: bool) -> Column:
     if window < 1:
         raise ValueError("a window has at least one word")
-    findings = f"n_words bigint, matches array<struct<start: bigint, end: bigint, item_id: {_id_type(benchmark)}>>"
+    id_type = benchmark.schema["item_id"].dataType
+    finder = _Finder(_store_blocks(benchmark, block_bytes), window, to_arrow_type(id_type), with_items)
+    fields = f"n_words long, passages array<struct<start: long, end: long>>, item_ids array<{id_type.simpleString()}>"
+    return streaming_function(benchmark.sparkSession, finder.findings, fields)(text_bytes())
 
-    def search(block: Broadcast) -> Column:
-        def passages(texts: pa.Array) -> pa.Array:
-            return _Shard(texts, block).passages(window)
 
-        return text_function(docs.sparkSession, passages, findings, _SHARD_BYTES)(text_bytes())
+def _store_blocks(benchmark: DataFrame, block_bytes: int) -> SideTable:
+    """A row per block: its ``item_ids``, its ``vocabulary``, and its items as :func:`_tokens` of that."""
 
-    found, digest, more = (unused_name(docs, stem) for stem in ("found", "digest", "more"))
-    blocks = _blocks(benchmark, block_bytes)
-    rows = docs.withColumn(found, search(next(blocks)))
-    text_digest = F.sha2(text_bytes(), 256).alias(digest)
-    others = [stored(docs.select(text_digest, F.explode(search(block).matches).alias(more))) for block in blocks]
-    if others:
-        lookup = stored(stack(others).groupBy(digest).agg(F.to_json(F.collect_set(more)).alias(more)))
-        joined = lookup_join(rows.withColumn(digest, text_digest), lookup, [digest], "left")
-        further = F.coalesce(F.from_json(more, others[0].select(F.array(more)).schema[0].dataType), F.array())
-        merged = F.sort_array(F.concat(F.col(found).matches, further))
-        rows = joined.withColumn(found, F.col(found).withField("matches", merged))
-    return use(rows, F.col(found)).drop(found, digest, more)
+    def number_words(batches: Batches) -> Batches:
+        for batch in batches:
+            for part in portions(flat_bytes(batch["text"])[1], block_bytes, len(batch)):
+                words, firsts = _words(batch["text"][part])
+                numbered = words.dictionary_encode()
+                fields = batch["item_id"][part], numbered.dictionary, _tokens(numbered.indices.to_numpy() + 1, firsts)
+                yield pa.record_batch(list(map(one_list, fields)), list(types))
 
-
-def _id_type(benchmark: DataFrame) -> str:
-    return benchmark.schema["item_id"].dataType.simpleString()
-
-
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[Broadcast]:
-    """Broadcast the benchmark in one or more blocks, each at most one item over ``block_bytes``."""
-    items = benchmark.select("item_id", text_bytes().alias("text")).distinct()
-    items = items.withColumn("size", F.length("text") + _ROW_BYTES)
-    total = items.agg(F.sum("size")).first()[0] or 1
-    if total > block_bytes:
-        items = stored(with_running_total(items, [], ["item_id", "text"], F.col("size")))
-    for start in range(0, total, block_bytes):
-        block = items.where(F.col("before").between(start, start + block_bytes - 1)) if total > block_bytes else items
-        # Only the arrays are sent, since an executor need not have this package to unpickle a class from.
-        yield benchmark.sparkSession.sparkContext.broadcast(vars(_Block.of(block.select("item_id", "text").toArrow())))
+    items = benchmark.select("item_id", text_bytes().alias("text"))
+    types = {"item_ids": items.schema["item_id"].dataType.simpleString(), "vocabulary": "binary", "tokens": "int"}
+    total = items.agg(F.sum(F.length("text") + _ROW_BYTES)).first()[0] or 0
+    schema = ", ".join(f"{name} array<{data_type}>" for name, data_type in types.items())
+    return SideTable.write(map_batches(items.distinct().coalesce(total // block_bytes + 1), number_words, schema), 1)
 
 
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -148,52 +140,131 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return binary_array(folded[in_word], lasts - starts + 1), np.searchsorted(starts, offsets)
 
 
-def _tokens(numbers: pa.Array, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Words numbered from 1, with 0 for an unknown one and after each text; and where each text now starts."""
-    tokens = np.insert(numbers.fill_null(-1).to_numpy() + 1, firsts[1:], 0)
-    return tokens, firsts + np.arange(len(firsts))
-
-
-@dataclass(frozen=True)
-class _Block:
-    """Benchmark items as numbered words. ``starts``, ``items``, ``offsets`` and ``lengths`` describe every suffix."""
+def _tokens(numbers: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """The numbers of the words of some texts, with a 0 after each text."""
+    return np.insert(numbers, firsts[1:], 0)
+
+
+def _merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The maximal runs that some ranges cover."""
+    starts, ends = np.sort(starts), np.sort(ends)
+    is_gap = np.ones(len(starts) + 1, bool)
+    is_gap[1:-1] = ends[:-1] < starts[1:]
+    return starts[is_gap[:-1]], ends[is_gap[1:]]
+
+
+class _Finder(NamedTuple):
+    """The work of a task."""
+
+    blocks: SideTable
+    window: int
+    id_type: pa.DataType
+    with_items: bool
+
+    def findings(self, texts: pa.Array) -> Iterator[pa.Array]:
+        """The findings of consecutive texts, in portions of bounded size."""
+        for part in text_slices(texts, _SHARD_BYTES):
+            if len(flat_bytes(texts[part])[0]) > _SHARD_BYTES:
+                yield self._in_long_text(texts[part][0].as_py())
+            else:
+                yield from self._in_shard(_Shard(texts[part], self.blocks))
+
+    def _in_long_text(self, text: bytes) -> pa.Array:
+        """Each stretch is searched behind the last words of those before it, so that no window is cut."""
+        n_words, carried, bounds, item_ids = 0, [], [], pa.array([], self.id_type)
+        for stretch in stretches(text, _SEPARATOR, _SHARD_BYTES):
+            shard = _Shard(pa.array([b" ".join([*carried, stretch])]), self.blocks)
+            (found,) = self._in_shard(shard)
+            bounds.append(np.stack(found.field("passages").flatten().flatten()) + n_words - len(carried))
+            item_ids = pa.concat_arrays([item_ids, found.field("item_ids").flatten()]).unique()
+            n_words += len(shard.words) - len(carried)
+            carried = shard.words[max(len(shard.words) - self.window + 1, 0) :].to_pylist()
+        starts, ends = _merged(*np.hstack(bounds))
+        passages = one_list(struct_array(start=starts, end=ends))
+        return struct_array(n_words=np.array([n_words]), passages=passages, item_ids=one_list(item_ids))
+
+    def _in_shard(self, shard: _Shard) -> Iterator[pa.Array]:
+        texts, (starts, ends), hits = len(shard.word_counts), np.zeros((2, 0), np.int64), []
+        for block in shard.blocks():
+            places, widths, found = shard.occurrences(block, self.window)
+            starts, ends = _merged(np.append(starts, places), np.append(ends, places + widths))
+            if self.with_items and len(places):
+                hits.append(found)
+        rows, first_words = shard.locate(starts)
+        passages = struct_array(start=first_words, end=first_words + ends - starts)
+        passages = list_array(passages, np.bincount(rows, minlength=texts))
+
+        per_text = sum((np.bincount(found.rows, found.counts, texts) for found in hits), np.zeros(texts))
+        for part in portions(offsets_of(per_text), _IDS_AT_ONCE):
+            listed = [(np.zeros(0, np.int64), pa.array([], self.id_type)), *(found.items_of(part) for found in hits)]
+            rows, item_ids = np.concatenate([rows for rows, _ in listed]), pa.concat_arrays([ids for _, ids in listed])
+            lists = list_array(item_ids.take(rows.argsort()), np.bincount(rows, minlength=part.stop)[part])
+            yield struct_array(n_words=shard.word_counts[part], passages=passages[part], item_ids=lists)
+
+
+class _Block(NamedTuple):
+    """Benchmark items in a shard's word numbers. The last four fields describe every suffix."""
 
     item_ids: pa.Array
-    vocabulary: pa.Array
     tokens: np.ndarray
     starts: np.ndarray
     items: np.ndarray
     offsets: np.ndarray
     lengths: np.ndarray
 
-    @classmethod
-    def of(cls, items: pa.Table) -> _Block:
-        items = items.sort_by("item_id", null_placement="at_start")
-        words, firsts = _words(items["text"].combine_chunks())
-        numbered = words.dictionary_encode()
-        tokens, bounds = _tokens(numbered.indices, firsts)
-        starts, owners = tokens.nonzero()[0], np.arange(len(firsts) - 1).repeat(np.diff(firsts))
-        return cls(
-            items["item_id"].combine_chunks(),
-            numbered.dictionary,
-            tokens,
-            starts,
-            items=owners,
-            offsets=starts - bounds[owners],
-            lengths=bounds[owners + 1] - 1 - starts,
-        )
+
+class _Hits(NamedTuple):
+    """Which texts have which distinct windows of a block.
+
+    The text in ``rows`` has a window that belongs to the ``counts`` consecutive ``items`` from ``firsts`` on.
+    """
+
+    rows: np.ndarray
+    firsts: np.ndarray
+    counts: np.ndarray
+    items: np.ndarray
+    item_ids: pa.Array
+
+    def items_of(self, texts: slice) -> tuple[np.ndarray, pa.Array]:
+        """The distinct pairs of one of some texts and an item's id."""
+        own = slice(*np.searchsorted(self.rows, [texts.start, texts.stop]))
+        pairs = self.rows[own].repeat(self.counts[own]) << 32 | self.items[ranges(self.firsts[own], self.counts[own])]
+        rows, items = _distinct_pairs(pairs)
+        return rows, self.item_ids.take(items)
+
+
+def _distinct_pairs(packed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    packed = np.sort(packed)
+    return np.divmod(packed[runs(packed)[0]], 1 << 32)
 
 
 class _Shard:
     """The suffix array of some documents. A word that the benchmark lacks is in no match, so suffixes end there."""
 
-    def __init__(self, texts: pa.Array, block: Broadcast):
-        words, firsts = _words(texts)
-        self.block, self.word_counts = _Block(**block.value), np.diff(firsts)
-        self.tokens, self.bounds = _tokens(pc.index_in(words, self.block.vocabulary), firsts)
+    def __init__(self, texts: pa.Array, blocks: SideTable):
+        self.words, firsts = _words(texts)
+        numbered = self.words.dictionary_encode()
+        self._blocks, self._vocabulary = blocks, numbered.dictionary
+        numbers = np.zeros(len(self._vocabulary) + 1, np.int32)
+        for block in blocks.batches("vocabulary"):
+            known = self._numbers(block)
+            numbers[known - 1] = known
+        self.word_counts, self.bounds = np.diff(firsts), firsts + np.arange(len(firsts))
+        self.tokens = _tokens(numbers[numbered.indices.to_numpy()], firsts)
         self.order = sort_by_doubling(self.tokens)
 
-    def search(self, starts: np.ndarray, lengths: np.ndarray, past_equal: bool = False) -> tuple[np.ndarray, ...]:
+    def blocks(self) -> Iterator[_Block]:
+        """The benchmark, one block at a time."""
+        for block in self._blocks.batches():
+            tokens = np.append(0, self._numbers(block))[block["tokens"].flatten().to_numpy()]
+            starts, bounds = tokens.nonzero()[0], np.append(0, (tokens == 0).nonzero()[0] + 1)
+            items = np.arange(len(bounds) - 1).repeat(np.diff(bounds) - 1)
+            offsets, lengths = starts - bounds[items], bounds[items + 1] - 1 - starts
+            yield _Block(block["item_ids"].flatten(), tokens, starts, items, offsets, lengths)
+
+    def search(
+        self, block: _Block, starts: np.ndarray, lengths: np.ndarray, past_equal: bool = False
+    ) -> tuple[np.ndarray, ...]:
         """Binary-search many runs of benchmark words at once.
 
         Gives the first slot whose suffix is not below each run, or with ``past_equal`` the first that is above it and
@@ -208,50 +279,47 @@ class _Shard:
             going = np.arange(len(active))
             while len(going):
                 done = shared[going]
-                agrees = self.tokens[ours[going] + done] == self.block.tokens[theirs[going] + done]
+                agrees = self.tokens[ours[going] + done] == block.tokens[theirs[going] + done]
                 going = going[agrees & (done < limits[going])]
                 shared[going] += 1
-            is_smaller = self.tokens[ours + shared] < self.block.tokens[theirs + shared]
+            is_smaller = self.tokens[ours + shared] < block.tokens[theirs + shared]
             below = np.where(shared == limits, past_equal, is_smaller)
             low[active[below]], shared_low[active[below]] = middle[below] + 1, shared[below]
             high[active[~below]], shared_high[active[~below]] = middle[~below], shared[~below]
         return low, shared_low, shared_high
 
-    def longest(self) -> tuple[np.ndarray, np.ndarray]:
+    def longest(self, block: _Block) -> tuple[np.ndarray, np.ndarray]:
         """For every benchmark suffix, the length of its longest match and that match's slot."""
-        slots, before, after = self.search(self.block.starts, self.block.lengths)
+        slots, before, after = self.search(block, block.starts, block.lengths)
         return np.maximum(before, after), slots - (before > after)
 
-    def longest_per_item(self, doc_ids: pa.Array) -> pa.RecordBatch:
-        block, (lengths, slots) = self.block, self.longest()
+    def longest_per_item(self, block: _Block, doc_ids: pa.Array) -> pa.RecordBatch:
+        lengths, slots = self.longest(block)
         ranked = np.lexsort((block.offsets, -lengths, block.items))
         best = ranked[runs(block.items[ranked])[0]]
         best = best[lengths[best] > 0]
-        rows, starts = self._locate(self.order[slots[best]])
+        rows, starts = self.locate(self.order[slots[best]])
         columns = [block.item_ids.take(block.items[best]), lengths[best], block.offsets[best], doc_ids.take(rows)]
         return pa.record_batch([*columns, starts], ["item_id", "length", "item_start", "doc_id", "start"])
 
-    def passages(self, window: int) -> pa.Array:
-        block = self.block
+    def occurrences(self, block: _Block, window: int) -> tuple[np.ndarray, np.ndarray, _Hits]:
+        """The place and the width of every occurrence of a block's distinct windows, and whose they are."""
         widths = np.minimum(block.offsets + block.lengths, window)
-        hit = (self.longest()[0] >= widths).nonzero()[0]
-        bounds = [self.search(block.starts[hit], widths[hit], past_equal)[0] for past_equal in (False, True)]
-        # An item that repeats a window would list all its places again.
-        items, widths, lows, highs = np.unique(np.stack([block.items[hit], widths[hit], *bounds]), axis=1)
-        counts = highs - lows
-        starts = items.repeat(counts) << 32 | self.order[ranges(lows, counts)]
-        starts, ends = np.sort(starts), np.sort(starts + widths.repeat(counts))
-        is_gap = np.ones(len(starts) + 1, bool)
-        is_gap[1:-1] = ends[:-1] < starts[1:]
-        lengths = ends[is_gap[1:]] - starts[is_gap[:-1]]
-        items, places = np.divmod(starts[is_gap[:-1]], 1 << 32)
-        ascending = np.lexsort((items, lengths, places))
-        rows, starts = self._locate(places[ascending])
-        item_ids = block.item_ids.take(items[ascending])
-        matches = struct_array(start=starts, end=starts + lengths[ascending], item_id=item_ids)
-        per_text = np.bincount(rows, minlength=len(self.word_counts))
-        return struct_array(n_words=self.word_counts, matches=list_array(matches, per_text))
-
-    def _locate(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        hit = (self.longest(block)[0] >= widths).nonzero()[0]
+        slots = [self.search(block, block.starts[hit], widths[hit], past_equal)[0] for past_equal in (False, True)]
+        widths, lows, highs, items = np.unique(np.stack([widths[hit], *slots, block.items[hit]]), axis=1)
+        firsts, counts = runs(widths << 32 | lows)
+        repeats = highs[firsts] - lows[firsts]
+        places, windows = self.order[ranges(lows[firsts], repeats)], np.arange(len(firsts)).repeat(repeats)
+        rows, in_text = _distinct_pairs(self.locate(places)[0] << 32 | windows)
+        return places, widths[firsts][windows], _Hits(rows, firsts[in_text], counts[in_text], items, block.item_ids)
+
+    def locate(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The text of each place, and the place within it."""
         rows = np.searchsorted(self.bounds, places, "right") - 1
         return rows, places - self.bounds[rows]
+
+    def _numbers(self, block: pa.RecordBatch) -> np.ndarray:
+        """The shard's number, from 1, for each word of a block. All that it lacks share one further number."""
+        places = pc.index_in(block["vocabulary"].flatten(), self._vocabulary)
+        return places.fill_null(len(self._vocabulary)).to_numpy() + 1

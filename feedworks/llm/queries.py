@@ -16,10 +16,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedworks.frames import fill_cores
-from feedworks.llm import bpe, decontamination, language, packing, pii, repeats, search, sharding, simhash, toxicity
+from feedworks.llm import (
+    bpe,
+    decontamination,
+    language,
+    packing,
+    pii,
+    repeats,
+    search,
+    secret_scan,
+    sharding,
+    simhash,
+    toxicity,
+)
 from feedworks.llm.frames import Batches, map_batches, text_bytes
 from feedworks.llm.negatives import mine, quantize
 from feedworks.llm.prefix_trie import build_trie
+from feedworks.llm.secret_examples import labelled_findings
 from feedworks.llm.word_bpe import WordBpe
 
 NEIGHBOURS = 5
@@ -99,21 +112,28 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many of its words lie in benchmark passages, and from which items these come."""
     found = decontamination.find_contamination(read_texts(spark, data_dir), read_table(spark, data_dir, "benchmark"))
-    covered = """aggregate(
-        matches, named_struct('words', 0L, 'reach', 0L),
-        (so_far, next) -> named_struct(
-            'words', so_far.words + greatest(next.end - greatest(next.start, so_far.reach), 0L),
-            'reach', greatest(next.end, so_far.reach)
-        )
-    ).words"""
-    items = F.sort_array(F.array_distinct(F.array_compact(F.col("matches.item_id").cast("array<string>"))))
+    covered = "aggregate(passages, 0L, (words, passage) -> words + passage.end - passage.start)"
+    items = F.sort_array(F.array_compact(F.col("item_ids").cast("array<string>")))
     return found.select(
         "doc_id",
         "n_words",
         F.expr(covered).alias("n_hit"),
         F.size(items).cast("bigint").alias("n_items"),
         F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
-        (F.size("matches") > 0).alias("contaminated"),
+        (F.size("passages") > 0).alias("contaminated"),
+    )
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per secret in the documents: its place, its score, its first characters and a digest of it."""
+    docs = read_texts(spark, data_dir, "source")
+    return secret_scan.scan(docs, secret_scan.fit(labelled_findings(docs))).select(
+        "doc_id",
+        "start",
+        "end",
+        "score",
+        F.concat(F.left("value", F.lit(3)), F.lit("…")).alias("preview"),
+        F.sha2("value", 256).alias("value_sha256"),
     )
 
 

@@ -1,15 +1,16 @@
-import pickle
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from feedworks.frames import local_table
-from feedworks.llm import queries, queries_sql
+from feedworks.llm import decontamination, queries, queries_sql
 from feedworks.llm.decontamination import BLOCK_BYTES, decontaminate, find_contamination, longest_matches
 from tests.llm.support import assert_extras_kept, documents, odd_rows, prose, sample_rows, sha256
-from tests.support.compare import assert_matches_sql
+from tests.support.compare import assert_matches_sql, final_plan
 
 
 def words_of(text):
@@ -36,6 +37,15 @@ def plain_hits(texts, items, window=10):
     ]
 
 
+def assert_plain_findings(findings, texts, items, window=10):
+    for found, text, hits in zip(findings, texts, plain_hits(texts, items, window), strict=True):
+        places, item_ids = {place for place, _ in hits}, {item_id for _, item_id in hits}
+        starts = sorted(place for place in places if place - 1 not in places)
+        ends = sorted(place + 1 for place in places if place + 1 not in places)
+        assert [(passage["start"], passage["end"]) for passage in found["passages"]] == list(zip(starts, ends))
+        assert (found["n_words"], Counter(found["item_ids"])) == (len(words_of(text)), Counter(item_ids))
+
+
 def benchmark(spark, items):
     return local_table(spark, items, "item_id bigint, text string")
 
@@ -52,10 +62,7 @@ def test_passages_cover_exactly_the_words_of_occurring_windows(spark, block_byte
     rows = [(number, few_words(chance, chance.randrange(60))) for number in range(100)] + odd_rows()
     found = find_contamination(documents(spark, rows), benchmark(spark, items), 6, block_bytes).collect()
     assert Counter((row.doc_id, row.text) for row in found) == Counter(rows)
-    for row, expected in zip(found, plain_hits([row.text for row in found], items, 6)):
-        hits = [(place, match.item_id) for match in row.matches for place in range(match.start, match.end)]
-        assert (row.n_words, len(hits), set(hits)) == (len(words_of(row.text)), len(expected), expected)
-        assert [match.start for match in row.matches] == sorted(match.start for match in row.matches)
+    assert_plain_findings([row.asDict() for row in found], [row.text for row in found], items, 6)
     assert_extras_kept(found)
 
 
@@ -88,11 +95,43 @@ def test_longest_matches_are_found_across_shards(spark):
         assert length == max(b - a for b in range(26) for a in range(b) if " ".join(item[a:b]) in corpus)
 
 
-def test_the_broadcast_can_be_read_without_the_package(spark, monkeypatch):
-    sent = []
-    monkeypatch.setattr(spark.sparkContext, "broadcast", sent.append)
-    find_contamination(documents(spark, []), benchmark(spark, [(1, "a")]))
-    assert sent and b"feedworks" not in pickle.dumps(sent)
+def test_a_benchmark_of_many_blocks_costs_one_scan_and_no_shuffle(spark, sample_dir):
+    docs, items = (queries.read_table(spark, sample_dir, name) for name in ("documents", "benchmark"))
+    kept = decontaminate(docs, items, block_bytes=5000)
+    assert final_plan(kept).count("FileScan") == 1 and "Exchange" not in final_plan(kept)
+    assert kept.count() == decontaminate(docs, items).count() < docs.count()
+
+
+def findings_within(megabytes, spark, items, texts):
+    """What a task finds, once it is checked that it holds no more than so much at a time."""
+    blocks = decontamination._store_blocks(benchmark(spark, items), BLOCK_BYTES)
+    finder, texts = decontamination._Finder(blocks, 10, pa.int64(), True), pa.array(texts, pa.binary())
+    tracemalloc.start()
+    try:
+        largest_portion = max(portion.nbytes for portion in finder.findings(texts))
+        assert tracemalloc.get_traced_memory()[1] + largest_portion < megabytes * 1024**2
+    finally:
+        tracemalloc.stop()
+    return pa.concat_arrays(list(finder.findings(texts)))
+
+
+PROMPT = "answer the following question with one of the four letters below"
+
+
+def test_a_prompt_that_all_items_and_documents_share_needs_little_memory(spark):
+    items = [(number, f"{PROMPT} {prose(number, 12)}") for number in range(2000)]
+    texts = [f"{number} {PROMPT}" for number in range(4000)]
+    found = findings_within(40, spark, items, texts)
+    assert_plain_findings(found[:1].to_pylist(), texts[:1], items)
+    assert found.equals(found.take([0] * len(texts)))
+
+
+def test_a_very_long_text_is_searched_in_stretches_that_lose_no_window(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "_SHARD_BYTES", 20_000)
+    chance = random.Random(3)
+    items = [(number, few_words(chance, 30)) for number in range(200)]
+    texts = ["a", few_words(chance, 200_000), "", "x" * 30_000]
+    assert_plain_findings(findings_within(4, spark, items, texts).to_pylist(), texts, items)
 
 
 def test_empty_tables_on_either_side(spark):
