@@ -33,10 +33,11 @@ class _Step(NamedTuple):
 def sort_by_grouping(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The suffix arrays, back to back, of the byte strings ``data[offsets[i]:offsets[i + 1]]``, as places in ``data``.
 
-    This is Baier's linear construction (GSACA, CPM 2016), which needs no recursion: suffixes are first grouped by
+    This follows Baier's construction (GSACA, CPM 2016), which needs no recursion: suffixes are first grouped by
     their longest Lyndon prefix, and each group is then ordered by the suffixes that follow those prefixes. Within one
     text the groups must be taken one by one, so all texts advance together, by one group per step. That is fast for
-    many short texts of similar length.
+    many short texts of similar length. A step sorts its members where the paper fills buckets, which costs a
+    logarithmic factor.
     """
     if len(data) > MAX_GROUPED_BYTES:
         raise ValueError(f"at most {MAX_GROUPED_BYTES} bytes can be sorted at once")

@@ -2,6 +2,7 @@ import zlib
 from collections import Counter
 
 import pyarrow.parquet as pq
+import xxhash
 from pyspark.sql import functions as F
 
 from feedworks.frames import local_table
@@ -17,6 +18,24 @@ def assert_even_and_gapless(rows, shards):
     assert sorted((row.shard, row.slot) for row in rows) == places
 
 
+def seeded_hash(value):
+    """Spark's ``xxhash64`` of the seed 0 and a number or a text."""
+    data = value.encode() if isinstance(value, str) else value.to_bytes(8, "little")
+    return int.from_bytes(xxhash.xxh64(data, xxhash.xxh64(bytes(4), 42).intdigest()).digest(), signed=True)
+
+
+def test_shards_equal_a_plain_shuffle_sort_and_cut(spark):
+    sources, fractions = ["hot"] * 200 + ["web"] * 93 + ["rare"] * 4 + ["single"], {}
+    for name in set(sources):
+        shuffled = sorted((doc_id for doc_id, source in enumerate(sources) if source == name), key=seeded_hash)
+        phase = seeded_hash(name) % 2**20 / 2**20
+        fractions |= {doc_id: ((rank - phase) / len(shuffled), name) for rank, doc_id in enumerate(shuffled, 1)}
+    order = sorted(fractions, key=fractions.get)
+    rows = assign_shards(local_table(spark, enumerate(sources), "doc_id bigint, source string"), 8).collect()
+    found = [(row.shard, row.doc_id) for row in sorted(rows, key=lambda row: (row.shard, row.slot))]
+    assert found == [(place * 8 // len(order), doc_id) for place, doc_id in enumerate(order)]
+
+
 def test_every_shard_and_every_stretch_of_one_has_the_mixture(spark):
     sources = ["hot"] * 1503 + ["web"] * 700 + [None] * 160 + ["rare"] * 8
     rows = assign_shards(local_table(spark, enumerate(sources), "doc_id bigint, source string"), 8).collect()
