@@ -36,11 +36,12 @@ _SPELL_SYLLABLE = f"""part -> if(part < '가' or part > '힣', part, concat(
 # Where all letters are Latin ones that change case one for one, ``initcap`` is right in any session. It starts words
 # only after a space, so a marked space is put before each other run of letters and taken out again. Any other text is
 # cased run by run, under a collation whose mappings no setting changes, once its final sigmas are in place.
-_NOT_PLAIN_LATIN = r"[^\x00-\x7f\xa0\xc0-\xde\xe0-įŨũƠơƯừ-̈́Ạ-ỹ]"
+# The common ranges stand alone, because Java tests a class of many ranges through as many nested calls.
+_PLAIN_LATIN = r"\A(?:[\x00-\x7f]++|[Ạ-ỹ]|[\xe0-į]|[\xa0\xc0-\xdeŨũƠơƯừ-̈́])*+\z"
 _CASE_IGNORABLE = r"[\p{Mn}\p{Me}\p{Cf}\p{Lm}\p{Sk}\x27.:\xb7·՟״‘’․‧]"
 _FINAL_SIGMA = rf"(?<=\p{{LC}})Σ(?!{_CASE_IGNORABLE}*+[\p{{IsLowercase}}\p{{IsUppercase}}\p{{Lt}}])"
 _TITLE_CASE = rf"""text -> if(
-    text rlike r'{_NOT_PLAIN_LATIN}',
+    text not rlike r'{_PLAIN_LATIN}',
     array_join(transform(
         regexp_extract_all(regexp_replace(text, r'{_FINAL_SIGMA}', 'ς'), r'\p{{LC}}+|\P{{LC}}+', 0),
         run -> if(run rlike r'\P{{LC}}', run, collate(
