@@ -59,7 +59,8 @@ def repair(rows: DataFrame, gazetteer: Gazetteer, popularity: DataFrame) -> Data
     its share of their residents, the ``confidence``, is above a half. It is 1 for an exact row and null for a row that
     could not be repaired.
     """
-    split = checkpoint(gazetteer.split(rows.select("address").distinct(), "address", "plain"))
+    split = gazetteer.split(rows.select("address").distinct(), "address", "plain")
+    split = checkpoint(split.withColumn("address_id", F.monotonically_increasing_id()))
     incomplete = fill_cores(split.where("address is not null and plain.ward is null"), "address")
     is_better = (F.col("confidence") > _MIN_CONFIDENCE) & (_depth("guess") > _depth("plain"))
     status = (
@@ -68,7 +69,7 @@ def repair(rows: DataFrame, gazetteer: Gazetteer, popularity: DataFrame) -> Data
         .when(F.isnotnull("plain.province"), "partial")
     )
     resolved = (
-        split.join(_best_places(incomplete, gazetteer, popularity), "address", "left")
+        split.join(_best_places(incomplete, gazetteer, popularity), "address_id", "left")
         .withColumn("status", status)
         .selectExpr(
             "address",
@@ -103,19 +104,19 @@ def _best_places(addresses: DataFrame, gazetteer: Gazetteer, popularity: DataFra
         .where(f"{alone} >= {_MIN_POINTS} or arrays_overlap(parent_names, array(place.district, place.province))")
         .withColumn("district", district)
         .withColumn("province", province)
-        .groupBy("address", "level", "place", "residents")
+        .groupBy("address_id", "level", "place", "residents")
         .agg(F.max(F.expr(" + ".join([alone, *confirmations]))).alias("points"))
         .where(F.col("points") >= _MIN_POINTS)
     )
     return (
-        candidates.groupBy("address", "points")
+        candidates.groupBy("address_id", "points")
         .agg(
             F.expr("max(struct(residents, place)).place as guess"),
             F.expr("max(residents) / sum(residents) as confidence"),
         )
-        .groupBy("address")
+        .groupBy("address_id")
         .agg(F.expr("max(struct(points, guess, confidence)) as best"))
-        .select("address", "best.guess", "best.confidence")
+        .select("address_id", "best.guess", "best.confidence")
     )
 
 
@@ -147,7 +148,7 @@ def _mentions(addresses: DataFrame, gazetteer: Gazetteer) -> DataFrame:
     return (
         lookup_join(phrases, meanings, ["phrase"])
         .where(f"points - doubt > -{_UNMENTIONED_PENALTY}")
-        .groupBy("address")
+        .groupBy("address_id")
         .agg(
             F.expr(f"collect_list({mention}) filter (where points > doubt) as mentions"),
             F.expr(f"collect_list({mention}) filter (where level != 'ward') as parents"),
@@ -165,24 +166,29 @@ def _names(gazetteer: Gazetteer) -> DataFrame:
 
 
 def _phrases(addresses: DataFrame, max_words: int, max_length: int) -> DataFrame:
-    """Every run of words that is short enough for a name, written together, and the ``doubt`` that its place casts."""
-    separated = "transform(gaps, gap -> gap rlike '[,;()]')"
-    cuts_term = f"not separated[last - 1] and concat(words[last - 1], get(words, last)) rlike '^({_LEVEL_TERMS})$'"
+    """Every run of words that is short enough for a name, written together, and the ``doubt`` that its place casts.
+
+    A row holds only the few words from its ``first`` on, so the work grows with an address's length and not its square.
+    """
+    opening = f"""
+        case when place = 0 or get(separated, place - 1) or get(words, place - 1) rlike '^({_LEVEL_WORDS})$' then 0
+             when get(words, place - 1) rlike '^[0-9]' then {_STREET_PENALTY} else {_LOOSE_END_PENALTY} end"""
+    near = ", ".join(f"slice({name}, place + 1, {max_words + 1}) as {name}" for name in ("words", "separated"))
+    starts = f"transform(words, (word, place) -> struct(place + 1 as first, {opening} as opening, {near}))"
+    cuts_term = f"not separated[span - 1] and concat(words[span - 1], get(words, span)) rlike '^({_LEVEL_TERMS})$'"
     doubt = f"""
-        case when first = 1 or get(separated, first - 2) or get(words, first - 2) rlike '^({_LEVEL_WORDS})$' then 0
-             when get(words, first - 2) rlike '^[0-9]' then {_STREET_PENALTY} else {_LOOSE_END_PENALTY} end
-        + if(last = size(words) or separated[last - 1], 0, {_LOOSE_END_PENALTY})
+        opening + if(span = size(words) or separated[span - 1], 0, {_LOOSE_END_PENALTY})
         + if(phrase rlike '^({_LEVEL_TERMS})$' or {cuts_term}, {_LEVEL_TERM_PENALTY}, 0)
-        + if(array_contains(slice(separated, first, last - first), true), {_SEPARATOR_PENALTY}, 0)"""
+        + if(array_contains(slice(separated, 1, span - 1), true), {_SEPARATOR_PENALTY}, 0)"""
     gaps = F.regexp_extract_all(folded("address"), F.lit("[a-z0-9]+([^a-z0-9]*)"))
     return (
-        addresses.select("address", words("address").alias("words"), gaps.alias("gaps"))
-        .selectExpr("address", "words", f"{separated} as separated")
-        .selectExpr("*", "explode(transform(words, (word, place) -> place + 1)) as first")
-        .selectExpr("*", f"explode(sequence(first, least(first + {max_words - 1}, size(words)))) as last")
-        .selectExpr("*", "array_join(slice(words, first, last - first + 1), '') as phrase")
+        addresses.select("address_id", words("address").alias("words"), gaps.alias("gaps"))
+        .selectExpr("address_id", "words", "transform(gaps, gap -> gap rlike '[,;()]') as separated")
+        .selectExpr("address_id", f"inline({starts})")
+        .selectExpr("*", f"explode(sequence(1, least({max_words}, size(words)))) as span")
+        .selectExpr("*", "array_join(slice(words, 1, span), '') as phrase")
         .where(F.length("phrase") <= max_length)
-        .selectExpr("address", "first", "last", "phrase", f"{doubt} as doubt")
+        .selectExpr("address_id", "first", "first + span - 1 as last", "phrase", f"{doubt} as doubt")
     )
 
 

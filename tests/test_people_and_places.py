@@ -16,7 +16,7 @@ from feedworks.plans.inputs import read_gazetteer
 from feedworks.sources.tables import read_table
 from tests.support.aes import token
 from tests.support.compare import assert_rows
-from tests.support.tables import grouped, read_rows, write_folder
+from tests.support.tables import grouped, read_rows, write_folder, write_folder
 
 
 def with_typo(name, chance):
@@ -114,6 +114,32 @@ def test_typed_addresses_are_mostly_resolved_to_real_places(spark, sample_dir):
     assert sum((row.ward, row.district, row.province) in places for row in repaired) >= 0.75 * len(repaired)
 
 
+def test_typed_addresses_are_resolved_to_the_places_that_were_meant(spark, sample_dir, tmp_path):
+    chance, places = random.Random(7), read_rows(sample_dir, "gazetteer")
+
+    def hasty(name):
+        first, *rest = name.split()
+        place = chance.randrange(len(name))
+        with_initial = " ".join([f"{first[0]}.", *rest])
+        return chance.choice([name[:place] + name[place + 1 :], name.replace(" ", ""), with_initial])
+
+    meant = chance.sample(places, 300)
+    typed = [f"{chance.randint(1, 99)} Main Road, {hasty(p.ward)}, {hasty(p.district)}, {p.province}" for p in meant]
+    tables = {name: [row._asdict() for row in read_rows(sample_dir, name)] for name in ("gazetteer", "province_names")}
+    rows = [{"record_id": number, "address": address} for number, address in enumerate(typed)]
+    repaired = matching.repair_typed_addresses(spark, write_folder(tmp_path, typed_addresses=rows, **tables)).collect()
+    is_right = [(row.province, row.district, row.ward) == meant[row.record_id] for row in repaired if row.ward]
+    assert sum(is_right) >= 0.95 * len(meant) and is_right.count(False) <= 0.01 * len(meant)
+
+
+def test_phrase_rows_grow_only_in_proportion_to_an_address(spark):
+    def phrase_bytes(words):
+        addresses = local_table(spark, [(1, "phuoc long, " * words)], "address_id long, address string")
+        return address_repair._phrases(addresses, 6, 30).toArrow().nbytes
+
+    assert phrase_bytes(2000) < 2.1 * phrase_bytes(1000) < 2_000_000
+
+
 def test_repair_keeps_every_record_and_every_exact_split(spark, data_dir):
     split = {row.record_id: row for row in matching.split_address(spark, data_dir).collect()}
     places = {(place.ward, place.district, place.province) for place in read_rows(data_dir, "gazetteer")}
