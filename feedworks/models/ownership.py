@@ -7,10 +7,8 @@ from pyspark.sql import functions as F
 
 from feedworks.functions.codes import birth_year
 from feedworks.functions.text import scrub, words
-from feedworks.functions.tokens import Cipher
 from feedworks.models.classifier import Trained, data_split, feature_array, save_report, train_classifier
 from feedworks.operators.verification import with_document_agreement, with_name_agreement
-from feedworks.sources.lookups import Prefixes
 
 # Agreement and disagreement are separate features, so a missing detail counts as neither.
 _FEATURES = (
@@ -20,10 +18,10 @@ _FEATURES = (
 )
 
 
-def ownership_examples(paired: DataFrame, prefixes: Prefixes, cipher: Cipher) -> DataFrame:
+def ownership_examples(paired: DataFrame) -> DataFrame:
     """Add ``features`` that say how records agree with the ``registered`` details of their number."""
     return (
-        paired.transform(with_document_agreement, prefixes, cipher)
+        paired.transform(with_document_agreement)
         .transform(with_name_agreement, "fullname", "registered.fullname")
         .withColumns(
             {
@@ -36,10 +34,10 @@ def ownership_examples(paired: DataFrame, prefixes: Prefixes, cipher: Cipher) ->
     )
 
 
-def train_ownership(paired: DataFrame, prefixes: Prefixes, cipher: Cipher, train_before: str, folder: str) -> Trained:
+def train_ownership(paired: DataFrame, train_before: str, folder: str) -> Trained:
     """Learn ``is_owner`` from records captured before a date; predictions are ``record_id, split, probability``."""
     early = F.col("captured_at") < F.lit(train_before).cast("timestamp_ntz")
-    examples = ownership_examples(paired, prefixes, cipher).select(
+    examples = ownership_examples(paired).select(
         "record_id", "features", F.col("is_owner").alias("label"), data_split(F.col("is_owner"), early).alias("split")
     )
     trained = train_classifier(examples, folder)

@@ -23,10 +23,16 @@ CHARACTERS_PER_TYPO = 5
 def with_registration(
     records: DataFrame, current: DataFrame, prefixes: Prefixes, cipher: Cipher, keep_unpaired: bool = False
 ) -> DataFrame:
-    """Add ``phone_number``, the token of the standardized ``phone``, and its current row as ``registered``."""
-    keyed = with_phone(records, "phone", prefixes, number="phone_number")
+    """Add ``phone_number``, the token of the standardized ``phone``, and its current row as ``registered``.
+
+    The records are stored on the way, so they lose their identifiers in the clear. If they have an ``id_no``, the token
+    of its standard form stays as ``idcard``.
+    """
+    keyed = with_phone(records, "phone", prefixes, number="phone").withColumn("phone_number", cipher.tokenize("phone"))
+    if "id_no" in records.columns:
+        keyed = with_id_number(keyed, "id_no", prefixes, number="id_no").withColumn("idcard", cipher.tokenize("id_no"))
     # The search for hot numbers and the join would each standardize and encrypt them.
-    keyed = checkpoint(keyed.withColumn("phone_number", cipher.tokenize("phone_number")))
+    keyed = checkpoint(keyed.drop("phone", "id_no", "insurance_no"))
     registrations = current.select("phone_number", F.struct(*PRECEDENCE).alias("registered"))
     how = "left" if keep_unpaired else "inner"
     return salted_join(keyed, registrations, ["phone_number"], how, salt_by=["record_id"])
@@ -80,24 +86,25 @@ def with_address_agreement(
     )
 
 
-def with_document_agreement(paired: DataFrame, prefixes: Prefixes, cipher: Cipher) -> DataFrame:
+def with_document_agreement(paired: DataFrame) -> DataFrame:
     """Add ``id_match`` and ``dob_match`` to the result of :func:`with_registration`; null where a side is missing."""
     matches = {
-        "id_match": cipher.tokenize("_id") == F.col("registered.idcard"),
+        "id_match": F.col("idcard") == F.col("registered.idcard"),
         "dob_match": day_first_date(scrub("birth_date")) == F.col("registered.dob"),
     }
-    return with_id_number(paired, "id_no", prefixes, number="_id").withColumns(matches).drop("_id")
+    return paired.withColumns(matches)
 
 
 def verify_records(
     records: DataFrame, current: DataFrame, prefixes: Prefixes, gazetteer: Gazetteer, cipher: Cipher
 ) -> DataFrame:
     """Per record, whether its number is registered and, if so, how far ID, birth date, name and address agree."""
+    details = records.select("record_id", "phone", "id_no", "birth_date", "fullname", "address")
     compared = (
-        with_registration(records, current, prefixes, cipher, keep_unpaired=True)
+        with_registration(details, current, prefixes, cipher, keep_unpaired=True)
         .transform(with_name_agreement, "fullname", "registered.fullname")
         .transform(with_address_agreement, F.expr("nvl2(registered, address, null)"), "registered.address", gazetteer)
-        .transform(with_document_agreement, prefixes, cipher)
+        .transform(with_document_agreement)
     )
     status = "if(phone_number is null, 'no_number', nvl2(registered, 'checked', 'unregistered'))"
     return compared.selectExpr(

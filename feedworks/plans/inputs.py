@@ -24,11 +24,12 @@ def collected_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return fill_cores(read_table(spark, data_dir, "person_records"), "record_id")
 
 
-def registered_records(spark: SparkSession, data_dir: str, key: str) -> DataFrame:
-    """The collected records whose number is registered, each with that current registration."""
+def registered_records(spark: SparkSession, data_dir: str, key: str, *columns: str) -> DataFrame:
+    """The collected records whose number is registered, whole or only some ``columns``, with that registration."""
     current = current_registrations(read_table(spark, data_dir, "subscriber_history"))
-    prefixes = Lookups(spark, data_dir).prefixes
-    return with_registration(collected_records(spark, data_dir), current, prefixes, Cipher(spark, key))
+    records, prefixes = collected_records(spark, data_dir), Lookups(spark, data_dir).prefixes
+    wanted = records.select("record_id", "phone", *columns) if columns else records
+    return with_registration(wanted, current, prefixes, Cipher(spark, key))
 
 
 def read_gazetteer(spark: SparkSession, data_dir: str) -> Gazetteer:

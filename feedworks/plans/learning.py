@@ -6,14 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedworks.functions.dates import is_month
-from feedworks.functions.tokens import Cipher
 from feedworks.models.billing import train_lapse_risk, train_pay_type
 from feedworks.models.ownership import train_ownership
 from feedworks.models.provinces import train_provinces
 from feedworks.models.segments import train_segments
 from feedworks.plans.defaults import SAMPLE_KEY
 from feedworks.plans.inputs import registered_records
-from feedworks.sources.lookups import Lookups
 from feedworks.sources.tables import read_table
 from feedworks.workspace import new_folder
 
@@ -26,9 +24,8 @@ def learn_owner_match(
     spark: SparkSession, data_dir: str, folder: str | None = None, key: str = SAMPLE_KEY
 ) -> DataFrame:
     """The chance that each collected record belongs to its number's registered owner."""
-    paired, prefixes = registered_records(spark, data_dir, key), Lookups(spark, data_dir).prefixes
     folder = folder or new_folder(spark, "ownership")
-    return train_ownership(paired, prefixes, Cipher(spark, key), FIRST_OWNERSHIP_TEST_DAY, folder).predictions
+    return train_ownership(registered_records(spark, data_dir, key), FIRST_OWNERSHIP_TEST_DAY, folder).predictions
 
 
 def learn_province(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

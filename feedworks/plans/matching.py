@@ -60,14 +60,15 @@ def repair_typed_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_address_pairs(spark: SparkSession, data_dir: str, key: str = SAMPLE_KEY) -> DataFrame:
     """How many levels each record's address shares with the one registered for its number."""
-    pairs = registered_records(spark, data_dir, key)
+    pairs = registered_records(spark, data_dir, key, "address")
     scored = with_address_agreement(pairs, "address", "registered.address", read_gazetteer(spark, data_dir))
     return scored.select("record_id", "score", "ward_first_score")
 
 
 def match_name_pairs(spark: SparkSession, data_dir: str, key: str = SAMPLE_KEY) -> DataFrame:
     """How close each record's name is to the one registered for its number."""
-    compared = with_name_agreement(registered_records(spark, data_dir, key), "fullname", "registered.fullname")
+    pairs = registered_records(spark, data_dir, key, "fullname")
+    compared = with_name_agreement(pairs, "fullname", "registered.fullname")
     return compared.select("record_id", "distance", "similarity", "is_match")
 
 

@@ -78,6 +78,7 @@ def test_lapse_risk_on_held_out_months(spark, tmp_path):
 def test_every_paired_record_gets_a_chance_of_ownership(spark, data_dir):
     expected = []
     for record in registered_records(spark, data_dir, SAMPLE_KEY).collect():
+        assert not {"phone", "id_no", "insurance_no"} & record.asDict().keys()
         is_early = record.captured_at is not None and str(record.captured_at) < "2022-10-01"
         split = "unlabelled" if record.is_owner is None else "train" if is_early else "test"
         expected.append((record.record_id, split, True))
@@ -85,14 +86,14 @@ def test_every_paired_record_gets_a_chance_of_ownership(spark, data_dir):
     assert_rows(scored.withColumn("probability", F.col("probability").between(0, 1)), expected)
 
 
-def test_ownership_on_held_out_records_and_from_the_saved_model(spark, lookups, cipher, tmp_path):
+def test_ownership_on_held_out_records_and_from_the_saved_model(spark, tmp_path):
     data_dir = sample_folder("sf0.1")
     scored = learning.learn_owner_match(spark, data_dir, str(tmp_path))
     verdicts = {record.record_id: record.is_owner for record in read_rows(data_dir, "person_records")}
     held_out = scored.where("split = 'test'").collect()
     assert roc_area([(verdicts[row.record_id], row.probability) for row in held_out]) >= 0.9
 
-    examples = ownership_examples(registered_records(spark, data_dir, SAMPLE_KEY), lookups.prefixes, cipher)
+    examples = ownership_examples(registered_records(spark, data_dir, SAMPLE_KEY))
     again = score(load_classifier(str(tmp_path)), examples)
     assert_rows(again.select("record_id", "probability"), rows_of(scored.drop("split")))
 
