@@ -81,7 +81,7 @@ class Claim:
     def __init__(self, book: Logbook, number: int, names: frozenset[str], lease_seconds: float):
         self.number = number
         self.names = names
-        self._spark = book.spark
+        self._book = book
         self._folder = entry_folder(book.folder, number)
         self._lease_seconds = lease_seconds
         self._renewed_at = time.time()
@@ -95,7 +95,11 @@ class Claim:
     def __exit__(self, *_failure) -> None:
         self._ended.set()
         if self.names:
-            filesystem.make_folder(self._spark, f"{self._folder}/{_RELEASED}")
+            filesystem.make_folder(self._book.spark, f"{self._folder}/{_RELEASED}")
+
+    def is_latest(self) -> bool:
+        """Whether nobody has made a claim in the folder since this one."""
+        return self._book.count() == self.number + 1
 
     def confirm(self) -> None:
         """Raise :class:`ClaimLapsed` unless the names are certainly still held. Call it before every write."""
@@ -110,7 +114,7 @@ class Claim:
         while not self._ended.wait(self._lease_seconds / _RENEWALS_PER_LEASE) and self._is_trusted():
             started = time.time()
             try:
-                filesystem.write_text(self._spark, f"{self._folder}/{_ALIVE}", "")
+                filesystem.write_text(self._book.spark, f"{self._folder}/{_ALIVE}", "")
             except Py4JError:
                 logger.warning("could not renew the claim in %s", self._folder, exc_info=True)
                 continue

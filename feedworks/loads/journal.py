@@ -46,8 +46,6 @@ class Journal:
         self.warehouse = warehouse
         self.log_folder = log_folder
         self._begun_folder = f"{warehouse.location}/_begun"
-        with warehouse.turn(LEDGER):
-            filesystem.make_folder(warehouse.spark, self._begun_folder)
 
     def ledger(self) -> DataFrame:
         """All entries so far."""
@@ -60,6 +58,7 @@ class Journal:
 
     def begun(self) -> DataFrame:
         """``feed, path, file_id`` of all that :meth:`begin` has noted. An unfinished note was followed by no rows."""
+        filesystem.make_folder(self.warehouse.spark, self._begun_folder)
         reader = self.warehouse.spark.read.schema("feed string, path string, file_id bigint")
         return reader.option("ignoreCorruptFiles", True).json(filesystem.escape_glob(self._begun_folder))
 

@@ -104,9 +104,9 @@ class Loader:
             with self._claim(listed, wait) as claim:
                 ours = [row for row in listed if _claim_name(row.feed, row.path) in claim.names]
                 claimed = local_table(self.warehouse.spark, ours, pending.schema)
-                with self._turn() as turn:
-                    # Since the list was made, another run may have recorded a delivery and released its claim.
-                    if turn.number > listing_turn.number + 1:
+                # In any later turn, another run may have recorded a delivery whose claim it has since released.
+                if not listing_turn.is_latest():
+                    with self._turn():
                         claimed = evaluated(unrecorded(claimed, self.journal.ledger()))
                 self._load_claimed(deliveries, claimed, claim)
         self._refresh_indexes()
