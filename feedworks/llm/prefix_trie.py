@@ -46,9 +46,9 @@ def turn_sequences(turns: DataFrame) -> DataFrame:
     """Reduce ``conv_id, turn, role, text`` rows to one row per conversation: ``conv_id`` and its ``turns`` in order.
 
     Each turn is a ``digest`` of its role and whole text, and its ``size`` in code points. A null role or text is empty.
-    Turns are ordered by ``turn``, null first, and equal numbers by role and text; repeated rows are all turns. Only the
-    texts of such tied turns are shuffled. Rows without a ``conv_id`` belong to no conversation, and other columns are
-    ignored.
+    Turns are ordered by ``turn``, null first, and equal numbers by role and text; repeated rows are all turns. Only
+    such tied turns still carry their text when a conversation is gathered; the others take 24 bytes each. Rows without
+    a ``conv_id`` belong to no conversation, and other columns are ignored.
     """
     role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
     slot = ["conv_id", "is_numbered", "turn"]

@@ -34,7 +34,7 @@ def test_each_stage_acts_on_what_was_planted_for_it(spark, folder):
         None: nameless,
     }
     rows += [(doc_id, text, None, None, None) for doc_id, text in [*planted.items(), (1004, original)]]
-    extras = [*CLASHING.split(), "score", "rejected", "matches", "n_words", "personal_data"]
+    extras = [*CLASHING.split(), "score", "rejected", "passages", "item_ids", "n_words", "personal_data"]
     docs = local_table(spark, rows, COLUMNS).withColumns({name: F.lit(name) for name in extras})
 
     survivors = [[0, 1004, 1004, 1005, 1006, 1007, 1008], [0, 1004, 1006, 1007, 1008], *[[0, 1004, 1007, 1008]] * 2]

@@ -1,4 +1,4 @@
-"""The example of the package's README runs as it is written."""
+"""The examples of the package's README run as they are written."""
 
 import re
 from importlib.resources import files
@@ -6,10 +6,11 @@ from importlib.resources import files
 from tests.support.tables import sample_folder
 
 
-def test_the_example_runs(spark, tmp_path):
+def test_the_examples_run(spark, tmp_path):
     names = {"spark": spark, "tables": sample_folder("sf0.001"), "output": f"{tmp_path}/shards"}
-    (example,) = re.findall(r"(?s)```python\n(.*?)```", files("feedworks.llm").joinpath("README.md").read_text())
-    exec(example, names)
+    for example in re.findall(r"(?s)```python\n(.*?)```", files("feedworks.llm").joinpath("README.md").read_text()):
+        exec(example, names)
+    assert 0 < names["sequences"].count() < names["docs"].count() and names["triples"].count()
     written = spark.read.parquet(names["output"])
     assert written.count() == names["polite"].count() < names["docs"].count()
     assert written.select("shard").distinct().count() == 8
