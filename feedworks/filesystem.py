@@ -6,7 +6,7 @@ import re
 import uuid
 from contextlib import closing
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def escape_glob(path: str) -> str:
@@ -40,6 +40,12 @@ def change_times(spark: SparkSession, folder: str) -> dict[str, float]:
     return {status.getPath().getName(): status.getModificationTime() / 1000 for status in system.listStatus(target)}
 
 
+def input_files(table: DataFrame) -> list[str]:
+    """``inputFiles``, but without a call into the JVM for each of them. Being URIs, they hold no space."""
+    listed = table.sparkSession._jvm.org.apache.hadoop.util.StringUtils.join(" ", table._jdf.inputFiles())
+    return listed.split(" ") if listed else []
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create ``folder`` and its parents."""
     system, target = _resolve(spark, folder)

@@ -21,6 +21,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedworks import filesystem
 from feedworks.frames import local_table, stack
 from feedworks.functions.numbers import is_among
 from feedworks.logbook import Logbook
@@ -150,13 +151,19 @@ class IndexedTable:
     def _candidates(self, index: _Index, entries: DataFrame) -> DataFrame:
         """The table without the covered files that none of some ``entries`` names. Spark does not even open those."""
         named = {row.file for row in entries.select("file").distinct().collect()}
-        return self.warehouse.read(self.spec.name).where(~is_among(_OWN_FILE, set(index.covered) - named))
+        return self._rows_in(named | self._files().difference(index.covered))
+
+    def _files(self) -> set[int]:
+        paths = zip(filesystem.input_files(self.warehouse.read(self.spec.name)))
+        keys = local_table(self.warehouse.spark, paths, "path string").selectExpr(_FILE_KEY.format(path="path"))
+        return set(keys.toArrow().column(0).to_pylist())
+
+    def _rows_in(self, files: Collection[int]) -> DataFrame:
+        return self.warehouse.read(self.spec.name).where(is_among(_OWN_FILE, files))
 
     def _bring_up_to_date(self, state: Mapping[str, _Index]) -> None:
-        spark = self.warehouse.spark
-        paths = local_table(spark, zip(self.warehouse.read(self.spec.name).inputFiles()), "path string")
-        files = {key for (key,) in paths.selectExpr(_FILE_KEY.format(path="path")).collect()}
-        self._save(side_by_side(spark, lambda name, index: self._covering(name, index, files), state))
+        files = self._files()
+        self._save(side_by_side(self.warehouse.spark, lambda name, index: self._covering(name, index, files), state))
 
     def _covering(self, name: str, index: _Index, files: set[int]) -> _Index:
         """Store the entries that an index lacks for the table's present ``files``, and give its new state."""
@@ -175,7 +182,7 @@ class IndexedTable:
         return replace(index, covered=sorted(files))
 
     def _entries_of(self, index: _Index, files: Collection[int]) -> DataFrame:
-        rows = self.warehouse.read(self.spec.name).where(is_among(_OWN_FILE, files) & _has_key(index))
+        rows = self._rows_in(files).where(_has_key(index))
         return rows.select(F.xxhash64(*index.columns).alias("key_hash"), F.expr(_OWN_FILE).alias("file")).distinct()
 
 

@@ -46,6 +46,7 @@ class Warehouse:
         self.location = filesystem.qualified(spark, location)
         self._lease_seconds = lease_seconds
         self._turns = self.claims("turns")
+        self._present_turn: Claim | None = None
         self._next_turn = 0
         self._up_to_date: set[str] = set()
         spark.sql(f"create database if not exists {self.database} location {_quoted(self.location)}")
@@ -65,6 +66,7 @@ class Warehouse:
         """Wait until no other run has its turn, and keep them waiting for the length of a block. Turns do not nest.
 
         Within the block, ``tables`` exist and show all that earlier turns have stored, even under another catalog.
+        A run that has been silent for so long that it may have lost its turn fails instead of writing.
         """
         with self._turns.take(["tables"], wait=True) as turn:
             if turn.number != self._next_turn:
@@ -73,7 +75,11 @@ class Warehouse:
                 if spec.name not in self._up_to_date:
                     (self._attach if self.exists(spec.name) else self.create)(spec)
                     self._up_to_date.add(spec.name)
-            yield turn
+            self._present_turn = turn
+            try:
+                yield turn
+            finally:
+                self._present_turn = None
             self._next_turn = turn.number + 1
 
     def qualified(self, name: str) -> str:
@@ -176,6 +182,8 @@ class Warehouse:
         self.spark.sql(" ".join(clauses))
 
     def _insert(self, spec: TableSpec, rows: DataFrame) -> None:
+        if turn := self._present_turn:
+            turn.confirm()
         options = ", ".join(f"{_quoted(name)} = {_quoted(value)}" for name, value in private_attempt().items())
         insert = f"insert into {self.qualified(spec.name)} with ({options}) select * from {{rows}}"
         # The rows of a micro-batch belong to the stream's own session.

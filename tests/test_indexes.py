@@ -1,5 +1,6 @@
 """Lookups by secondary indexes equal a search of the whole table, and read little of it. All people are made up."""
 
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 from urllib.parse import urlparse
@@ -116,6 +117,14 @@ def test_an_often_extended_index_is_rewritten_without_dead_entries(spark, table,
     assert_rows(table.find("by_card", 0).select("batch"), [(3,), (4,)])
 
 
+def test_files_are_recognized_in_partitions_of_any_name(spark, warehouse):
+    table = IndexedTable(warehouse, replace(PEOPLE, partition_by="name"))
+    names = ["a, b", "100% Đ+/=", None]
+    table.create_indexes({"by_card": ["card"]})
+    table.append(local_table(spark, [(card, name, None, 1) for card, name in enumerate(names)], PEOPLE.ddl))
+    assert [table.find("by_card", card).first().name for card in range(3)] == names
+
+
 def test_indexes_are_defined_redefined_and_refused_by_name(table):
     table.create_indexes({"by_card": ["card", "batch"]})
     assert table.indexes() == INDEXES | {"by_card": ["card", "batch"]}
