@@ -105,13 +105,19 @@ class _ArrivalReader(DataSourceStreamReader):
     """Reads the tables that a range of entries names, a task per Parquet file."""
 
     location: str
+    counted: int = 0
 
     def initialOffset(self) -> dict:
         return {"entries": 0}
 
     def latestOffset(self) -> dict:
         system, folder = resolve(self.location)
-        return {"entries": count_entries(_entries_folder(folder), lambda path: system.get_file_info(path).is_file)}
+
+        def exists(path: str) -> bool:
+            return system.get_file_info(path).is_file
+
+        self.counted = count_entries(_entries_folder(folder), exists, self.counted)
+        return {"entries": self.counted}
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
         system, folder = resolve(self.location)

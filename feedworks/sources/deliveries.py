@@ -126,7 +126,7 @@ def read_lines(
     negative number derived from its text. If ``costly`` work on each line follows, even a small input is dealt out to
     all cores.
     """
-    members = summary_side(members.where(F.col("status") == READ).select("*", member_key("member_no")))
+    members = evaluated(members.where(F.col("status") == READ).select("*", member_key("member_no")))
     plain, archived = members.where("unpacked is null"), members.where("unpacked is not null")
     parts = []
     if not archived.isEmpty():
@@ -134,7 +134,7 @@ def read_lines(
     if not (parts and plain.isEmpty()):
         parts.append(read_listed_text(plain, not numbered, costly, max_split_files))
     rows = stack(parts).where("line_no is distinct from 0").selectExpr("_member", "line_no - 1 as row_no", "line")
-    lines = rows.join(members, "_member").drop("_member")
+    lines = rows.join(summary_side(members), "_member").drop("_member")
     return _with_own_numbers(lines) if numbered else lines
 
 
@@ -143,7 +143,7 @@ def line_statistics(members: DataFrame) -> DataFrame:
 
     The figures are null for a delivery that was not read.
     """
-    members = summary_side(members)
+    members = evaluated(members)
     file = ["path", "file_name", "format", "status"]
     repeats = read_lines(members).groupBy(*file, "line").count()
 

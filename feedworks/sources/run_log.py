@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedworks.frames import summary_side
+from feedworks.frames import evaluated, summary_side
 from feedworks.functions.dates import log_time
 from feedworks.sources.listing import list_files
 from feedworks.sources.text import member_key, read_listed_text
@@ -19,9 +19,10 @@ def read_log_files(spark: SparkSession, path: str) -> DataFrame:
     A log may be compressed as gz or bz2. Lines that are not UTF-8 are read as Latin-1.
     """
     compression = F.regexp_extract("path", r"\.(gz|bz2)\z", 1).alias("format")
-    files = summary_side(list_files(spark, path).select("path", "location", compression, member_key()))
+    files = evaluated(list_files(spark, path).select("path", "location", compression, member_key()))
     line = F.expr("coalesce(try_validate_utf8(line), decode(binary(line), 'ISO-8859-1')) as line")
-    return read_listed_text(files).join(files, "_member").select(F.col("path").alias("log_name"), "line_no", line)
+    lines = read_listed_text(files).join(summary_side(files), "_member")
+    return lines.select(F.col("path").alias("log_name"), "line_no", line)
 
 
 def log_entries(lines: DataFrame) -> DataFrame:

@@ -71,10 +71,9 @@ def read_numbered_text(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     A first scan counts the lines of each split. The second adds the lines of a file's earlier splits to the position
     within the split, so no line is shuffled.
     """
-    # Both scans must cut the same splits, but by default their size follows the number of live executors.
-    if spark.conf.get(_MIN_SPLITS_SETTING, None) is None:
-        spark.conf.set(_MIN_SPLITS_SETTING, spark.sparkContext.defaultParallelism)
-    lines = read_text(spark, paths).withColumn("position", F.monotonically_increasing_id())
+    scan = read_text(_with_fixed_splits(spark), paths)
+    # A scan is split by the settings of the session that declared it. The union gives it back to the caller's.
+    lines = local_table(spark, [], scan.schema).union(scan).withColumn("position", F.monotonically_increasing_id())
     earlier = F.sum("lines").over(Window.partitionBy("location").orderBy("split")) - F.col("lines")
     shifts = (
         lines.groupBy("location", "split")
@@ -85,6 +84,15 @@ def read_numbered_text(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return numbered.selectExpr("location", "position + shift as line_no", "line")
 
 
+def _with_fixed_splits(spark: SparkSession) -> SparkSession:
+    """A session in which all scans cut the same splits. By default their size follows the number of live executors."""
+    fixed, settings = spark.newSession(), {_MIN_SPLITS_SETTING: spark.sparkContext.defaultParallelism}
+    settings |= {name: value for name, value in spark.conf.getAll.items() if name.startswith("spark.sql.files.")}
+    for name, value in settings.items():
+        fixed.conf.set(name, value)
+    return fixed
+
+
 def _streamed_lines(files: DataFrame) -> DataFrame:
     """One task reads a whole file, so its lines are dealt out in blocks before any work is done on them."""
     tasks = shuffle_partitions(files)

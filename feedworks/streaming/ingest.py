@@ -47,11 +47,12 @@ def follow(log: ArrivalLog, loader: Loader, numbered: bool = False, pause_second
 
 @contextmanager
 def _running(log: ArrivalLog, loader: Loader, numbered: bool) -> Iterator[StreamingQuery]:
-    """The log's stream under Spark's default trigger.
+    """The log's stream, looking for a new entry every second.
 
     With a Python source, a trigger for what is available now would stop after repeating an unfinished micro-batch.
     """
-    query = start(log.spark, ingest(log.stream(), loader, numbered), f"{log.folder}/progress")
+    job = ingest(log.stream(), loader, numbered).trigger(processingTime="1 second")
+    query = start(log.spark, job, f"{log.folder}/progress")
     try:
         yield query
     finally:

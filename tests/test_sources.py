@@ -28,6 +28,7 @@ def test_lines_keep_their_numbers_across_splits_and_formats(spark, tmp_path):
     with using_settings(spark, {"spark.sql.files.maxPartitionBytes": "70000"}):
         read = read_lines(open_deliveries(list_files(spark, str(tmp_path))))
         assert_rows(read.select("row_no", "line"), list(enumerate(lines)) * len(names))
+    assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
 
 
 def test_plain_files_beyond_the_path_list_are_streamed_alike(spark, tmp_path):
