@@ -6,7 +6,7 @@ import pytest
 
 from tests.support.compare import assert_matches_sql
 
-TOPICS = ("deliveries", "history", "logs", "quality", "standardization", "statistics", "storage")
+TOPICS = ("deliveries", "history", "logs", "matching", "quality", "standardization", "statistics", "storage")
 
 
 def stated_queries():
