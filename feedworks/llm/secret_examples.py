@@ -72,8 +72,9 @@ def labelled_findings(docs: DataFrame, path: str = "source", hosts: int = HOST_D
         for kind in names.split()
     ]
     kinds += [f"{_EXAMPLE_SETTING}\t{kind}\tFalse" for kind in ("hexadecimal", "alphanumeric")]
+    # Stored at once, the hosts are picked by a top-k in every task. Under further steps one task would sort them all.
     findings = (
-        stored(_with_values(picked.orderBy("seed").limit(hosts), draw))
+        _with_values(stored(picked.orderBy("seed").limit(hosts)), draw)
         .withColumn("kind", F.explode(text_array(kinds)))
         .withColumn("kind", F.split("kind", "\t"))
     )
