@@ -60,22 +60,12 @@ class RememberedFunction:
         (``repaired``), and what is still refused gets the ``default``. Null and empty texts are ``skipped``. Raises
         :class:`Outage` unless every text has been answered or refused.
         """
-        texts = rows.select(F.col(column).alias("text")).where("text != ''").distinct()
-        repaired = repair(F.col("text")) if repair else F.lit(None).cast("string")
-        direct = self.answers(texts)
-        refused = texts.withColumn("digest", _digest("text")).join(direct.where("not accepted"), "digest", "left_semi")
-        retries = refused.select("digest", repaired.alias("text")).where("text != ''")
-        second = self.answers(retries).where("accepted").selectExpr("digest as retry", "value as repaired_value")
-        rescued = retries.select("digest", _digest("text").alias("retry")).join(second, "retry")
-
-        is_direct, is_repaired = F.col("accepted"), F.isnotnull("retry")
-        value = F.when(is_direct, F.col("value")).when(is_repaired, F.col("repaired_value"))
-        results = direct.join(rescued, "digest", "left").select(
-            F.col("digest").alias("_digest"),
-            value.otherwise(F.lit(default).cast(self.value_type)).alias("_value"),
-            F.when(is_direct, "direct").when(is_repaired, "repaired").otherwise("default").alias("_outcome"),
-        )
-        joined = lookup_join(rows.withColumn("_digest", _digest(column)), checkpoint(results), ["_digest"], "left")
+        texts = rows.select(F.col(column).alias("text")).where("text != ''").distinct().persist()
+        try:
+            results = checkpoint(self._results(texts, repair, default))
+        finally:
+            texts.unpersist()
+        joined = lookup_join(rows.withColumn("_digest", _digest(column)), results, ["_digest"], "left")
         added = {"value": F.col("_value"), "outcome": F.coalesce("_outcome", F.lit("skipped"))}
         return joined.withColumns(added).drop(*results.columns)
 
@@ -96,6 +86,23 @@ class RememberedFunction:
         # Runs that overlap may both have asked for a text.
         return checkpoint(self._stored(spark).join(wanted, "digest", "left_semi").dropDuplicates(["digest"]))
 
+    def _results(self, texts: DataFrame, repair: Callable[[Column], Column] | None, default: Any) -> DataFrame:
+        """``_digest, _value, _outcome`` for each of some distinct texts."""
+        direct = self.answers(texts)
+        refused = texts.withColumn("digest", _digest("text")).join(direct.where("not accepted"), "digest", "left_semi")
+        repaired = repair(F.col("text")) if repair else F.lit(None).cast("string")
+        retries = refused.select("digest", repaired.alias("text")).where("text != ''")
+        second = self.answers(retries).where("accepted").selectExpr("digest as retry", "value as repaired_value")
+        rescued = retries.select("digest", _digest("text").alias("retry")).join(second, "retry")
+
+        is_direct, is_repaired = F.col("accepted"), F.isnotnull("retry")
+        value = F.when(is_direct, F.col("value")).when(is_repaired, F.col("repaired_value"))
+        return direct.join(rescued, "digest", "left").select(
+            F.col("digest").alias("_digest"),
+            value.otherwise(F.lit(default).cast(self.value_type)).alias("_value"),
+            F.when(is_direct, "direct").when(is_repaired, "repaired").otherwise("default").alias("_outcome"),
+        )
+
     @property
     def _columns(self) -> str:
         return f"digest string, accepted boolean, value {self.value_type}"

@@ -35,9 +35,10 @@ def list_unknown_numbers(records: DataFrame, directory: DataFrame, prefixes: Pre
     The state has a row per number. The directory enters it as a second stream, all in the first micro-batch, and is
     never read again, not even after a restart. :func:`add_to_directory` brings in later listings.
     """
-    if not filesystem.exists(records.sparkSession, f"{_directory_folder(folder)}/_SUCCESS"):
+    spark, listings = records.sparkSession, _directory_folder(folder)
+    if not filesystem.exists(spark, f"{listings}/_SUCCESS"):
         add_to_directory(directory, prefixes, folder)
-    known = records.sparkSession.readStream.schema("msisdn string").parquet(_directory_folder(folder))
+    known = spark.readStream.schema("msisdn string").parquet(filesystem.escape_glob(listings))
     numbers = with_phone(records, "phone", prefixes, number="msisdn", line_type="sub_type")
     valid = filter_afterwards(numbers.select("msisdn", "sub_type"), F.col("sub_type") != UNKNOWN)
     # In a stream, the current time is that of the micro-batch, also when it is repeated. A number whose sightings all
