@@ -15,5 +15,6 @@ def test_the_examples_run(spark, sample_dir, tmp_path):
     readme = (Path(__file__).parents[1] / "README.md").read_text()
     for example in re.findall(r"(?s)```python\n(.*?)```", readme):
         exec(example, names)
+    assert names["table"].find("by_name", "An").count() == 1
     assert column(names["warehouse"], "leads", "fullname") == ["An"]
     assert column(names["warehouse"], "quarantine", "reason") == ["missing_phone"]
