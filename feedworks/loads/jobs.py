@@ -28,7 +28,7 @@ from feedworks.sinks.warehouse import Warehouse
 from feedworks.sources.arrivals import ArrivalLog
 from feedworks.sources.database import Database, JdbcDatabase
 from feedworks.sources.deliveries import Deliveries, LandedFiles, StoredLines
-from feedworks.sources.listing import list_files
+from feedworks.sources.listing import settled_files
 from feedworks.sources.lookups import Lookups
 from feedworks.sources.run_log import error_entries, read_log_files
 from feedworks.sources.sqlite import SqliteDatabase
@@ -45,6 +45,9 @@ class Source:
     ``folder`` is searched recursively for deliveries, whose lines bring their own row numbers if ``numbered``.
     ``unpacked`` is a folder with the Parquet tables ``feed_files`` and ``feed_lines``. ``table`` holds source rows
     numbered by ``row_id``; it lies in ``database`` if that is given, else in the catalog.
+
+    A file in ``folder`` is left alone until it has not changed for ``quiet_seconds``. With ``replace_resent``, a
+    delivery that changes after its load is loaded again, in place of its earlier rows.
     """
 
     folder: str | None = None
@@ -53,6 +56,8 @@ class Source:
     numbered: bool = False
     row_id: str = "row_id"
     database: Mapping[str, Any] | None = field(default=None, repr=False)
+    quiet_seconds: float = 0
+    replace_resent: bool = False
 
     def __post_init__(self):
         if [self.folder, self.unpacked, self.table].count(None) != 2:
@@ -62,7 +67,8 @@ class Source:
         """The deliveries of a file source."""
         if self.unpacked:
             return StoredLines.read(spark, self.unpacked)
-        return LandedFiles(list_files(spark, self.folder).withColumn("feed", F.lit(feed.name)), self.numbered)
+        files = settled_files(spark, self.folder, self.quiet_seconds)
+        return LandedFiles(files.withColumn("feed", F.lit(feed.name)), self.numbered)
 
     def rows(self, spark: SparkSession) -> DataFrame:
         """The rows of a table source."""
@@ -147,7 +153,8 @@ def follow_job(
     if source.folder is None:
         raise ValueError(f"job {name} has no landing folder to follow")
     loader, own_log = _start(spark, config, name, "follow", key)
-    log = ArrivalLog(spark, f"{loader.warehouse.location}/_arrivals/{name}", {feed.name: source.folder})
+    folder = f"{loader.warehouse.location}/_arrivals/{name}"
+    log = ArrivalLog(spark, folder, {feed.name: source.folder}, quiet_seconds=source.quiet_seconds)
     if pause_seconds is None:
         catch_up(log, loader, source.numbered)
     else:
@@ -188,7 +195,8 @@ def _start(spark: SparkSession, config: Configuration, name: str, mode: str, key
     own_log = f"{name}/logs_{datetime.now(UTC):%Y_%m_%d_%H_%M_%S_%f}"
     journal = Journal(warehouse, f"{config.logs}/{own_log}")
     journal.log([("INFO", f"Job {name} started in mode {mode}")])
-    loader = Loader(warehouse, [feed], Lookups(spark, config.lookups), Cipher(spark, key), journal)
+    rules = [feed], Lookups(spark, config.lookups), Cipher(spark, key)
+    loader = Loader(warehouse, *rules, journal, replace_resent=config.jobs[name].source.replace_resent)
     if feed.target.name in config.indexes:
         IndexedTable(warehouse, stored_layout(feed.target)).create_indexes(config.indexes[feed.target.name])
     return loader, own_log

@@ -20,6 +20,8 @@ from feedworks.operators.load_errors import OVERFLOW_MESSAGE
 from feedworks.schemas import TableSpec
 from feedworks.sinks.warehouse import Warehouse
 
+_NOTE = {"feed": "string", "path": "string", "file_id": "bigint", "version": "bigint"}
+
 logger = logging.getLogger(__name__)
 
 
@@ -53,15 +55,22 @@ class Journal:
 
     def begin(self, files: Iterable[Row]) -> None:
         """Note that rows of these files are about to be stored, so that they can be found even if the run dies."""
-        notes = {json.dumps({"feed": file.feed, "path": file.path, "file_id": file.file_id}) for file in files}
+        notes = {json.dumps({name: file[name] for name in _NOTE}) for file in files}
         filesystem.write_text(self.warehouse.spark, f"{self._begun_folder}/{uuid.uuid4().hex}.json", "\n".join(notes))
 
     def begun(self) -> DataFrame:
-        """``feed, path, file_id`` of all that :meth:`begin` has noted. An unfinished note was followed by no rows."""
+        """``feed, path, file_id, version`` of all that :meth:`begin` has noted. No rows followed an unfinished note."""
         filesystem.make_folder(self.warehouse.spark, self._begun_folder)
-        reader = self.warehouse.spark.read.schema("feed string, path string, file_id bigint")
+        reader = self.warehouse.spark.read.schema(", ".join(f"{name} {kind}" for name, kind in _NOTE.items()))
         return reader.option("ignoreCorruptFiles", True).json(filesystem.escape_glob(self._begun_folder))
 
+    def superseded(self, listed: DataFrame) -> set[tuple[str, str]]:
+        """The feed and path of those in a batch of ``listed`` deliveries of which another version was ever begun."""
+        if not filesystem.exists(self.warehouse.spark, self._begun_folder):
+            return set()
+        begun = self.begun().withColumnRenamed("version", "begun_version").join(listed, ["feed", "path"])
+        return set(map(tuple, begun.where("version != begun_version").select("feed", "path").distinct().collect()))
+
     def record(self, entries: DataFrame) -> None:
         """Add entries of files whose rows are stored to the ledger. They appear all at once."""
         self.warehouse.append(LEDGER, entries.coalesce(1))
@@ -77,7 +86,8 @@ class Journal:
             rejected = sum(count.rows for count in rejects)
             loaded = sum(count.rows for count in by_file[file.file_id]) - rejected
             status = "refused" if file.refusal else "loaded"
-            entries.append((file.path, at, file.feed, file.file_id, file.file_name, status, loaded, rejected))
+            outcome = status, loaded, rejected
+            entries.append((file.path, at, file.feed, file.file_id, file.file_name, *outcome, file.version))
             messages.append(("INFO", f"File {file.file_name} {status}: {loaded} rows stored, {rejected} rejected"))
             messages += [("ERROR", _failure(file.file_name, count)) for count in rejects]
         self.log(messages)

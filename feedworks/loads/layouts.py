@@ -14,11 +14,16 @@ from feedworks.loads.feed import Feed
 from feedworks.sources.delimited import header_names, header_verdict
 
 # How an opened file is identified if the listing does not say.
-_DERIVED = {"file_id": "xxhash64(feed, path, member_no)", "file_name": "member", "configured_month": "string(null)"}
+_DERIVED = {
+    "file_id": "xxhash64(feed, path, member_no)",
+    "file_name": "member",
+    "configured_month": "string(null)",
+    "version": "bigint(null)",
+}
 
 
 def identified(files: DataFrame) -> DataFrame:
-    """Opened files with ``file_id``, ``file_name`` and ``configured_month``, derived where the listing gave none."""
+    """Opened files with ``file_id, file_name, configured_month, version``, derived where the listing gave none."""
     return files.withColumns({name: F.expr(value) for name, value in _DERIVED.items() if name not in files.columns})
 
 

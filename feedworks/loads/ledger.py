@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedworks.frames import stack, summary_side
@@ -26,6 +26,7 @@ LEDGER = TableSpec.declare(
         "status": "string",
         "rows_loaded": "bigint",
         "rows_rejected": "bigint",
+        "version": "bigint",
     },
 )
 
@@ -33,6 +34,9 @@ PENDING = TableSpec.declare(
     "pending_files", {"mode": "string", "path": "string", "files": "bigint", "landed_at": "timestamp"}
 )
 
+# What a listing may know of a file without opening it.
+_LISTED_TRAITS = ("location", "file_id", "size_bytes", "landed_at")
+
 
 def import_ledger(warehouse: Warehouse, entries: DataFrame) -> None:
     """Take over ``filedir, process_datetime`` entries that another loader wrote."""
@@ -40,16 +44,24 @@ def import_ledger(warehouse: Warehouse, entries: DataFrame) -> None:
     warehouse.append(LEDGER, entries.withColumns(absent))
 
 
-def unrecorded(listing: DataFrame, ledger: DataFrame | None) -> DataFrame:
+def with_version(listing: DataFrame) -> DataFrame:
+    """Add each delivery's ``version``, a number that changes with the size or time of any file listed for its path."""
+    traits = F.xxhash64(*(name for name in _LISTED_TRAITS if name in listing.columns))
+    return listing.withColumn("version", F.bit_xor(traits).over(Window.partitionBy("feed", "path")))
+
+
+def unrecorded(listing: DataFrame, ledger: DataFrame | None, by_version: bool = False) -> DataFrame:
     """The listed rows whose ``path`` is not exactly a ``filedir`` of the ledger. No ledger is an empty ledger.
 
-    An entry that names a feed counts for that feed alone, because one archive can hold files of several.
+    An entry that names a feed counts for that feed alone, because one archive can hold files of several. With
+    ``by_version``, one that names a version likewise counts only for that version of a :func:`with_version` listing.
     """
     if ledger is None:
         return listing
-    feed = "feed" if "feed" in ledger.columns else "string(null)"
-    entries = ledger.selectExpr("filedir", f"{feed} as recorded_feed")
-    return listing.join(entries, F.expr("path = filedir and coalesce(feed = recorded_feed, true)"), "left_anti")
+    compared = [name for name in (["feed", "version"] if by_version else ["feed"]) if name in ledger.columns]
+    entries = ledger.selectExpr("filedir", *(f"{name} as recorded_{name}" for name in compared))
+    matches = ["path = filedir", *(f"coalesce({name} = recorded_{name}, true)" for name in compared)]
+    return listing.join(entries, F.expr(" and ".join(matches)), "left_anti")
 
 
 def pending_deliveries(listing: DataFrame, ledger: DataFrame | None, modes: Sequence[str] = (RUN_NEW,)) -> DataFrame:

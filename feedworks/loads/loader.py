@@ -6,6 +6,9 @@ skipped. And each stored row keeps its origin, so whatever an interrupted run al
 Two more let runs overlap, even if they share nothing but the warehouse's folder. A run claims a delivery before it
 reads it, and leaves those that a living run has claimed. And it writes only when it has the warehouse's turn, so the
 runs clean their deliveries at the same time and store them one after another.
+
+An origin names a row only within one version of a delivery. So before a file that was sent again is stored, all that an
+earlier version has left is removed, whether that load was finished or not. Versions are never mixed.
 """
 
 from __future__ import annotations
@@ -29,7 +32,7 @@ from feedworks.loads.checking import ORIGIN, Checker
 from feedworks.loads.feed import Feed
 from feedworks.loads.journal import Journal, now, tally
 from feedworks.loads.layouts import identified, table_layout, with_layout
-from feedworks.loads.ledger import FIX_LOG, LEDGER, PENDING, pending_deliveries, unrecorded
+from feedworks.loads.ledger import FIX_LOG, LEDGER, PENDING, pending_deliveries, unrecorded, with_version
 from feedworks.loads.row_bitmaps import LOADED_ROWS, LoadedRows
 from feedworks.loads.targets import QUARANTINE, quarter, quarters_of, stored_layout
 from feedworks.loads.withdrawal import remove_deliveries
@@ -63,6 +66,11 @@ class Loader:
 
     Deliveries are taken ``paths_per_batch`` at a time, and so are the data files within them. That bounds the file
     metadata that is collected and broadcast, as well as the work that a crash can cost.
+
+    A recorded path is not read again, unless the loader is to ``replace_resent`` deliveries: then one whose size or
+    time has changed takes the place of its earlier version, which stays for as long as the new one is unreadable. This
+    rewrites the quarters concerned, and must be repeated if it was interrupted. Imported ledger entries have no
+    version, so their paths are never replaced.
     """
 
     def __init__(
@@ -73,6 +81,7 @@ class Loader:
         cipher: Cipher,
         journal: Journal | None = None,
         paths_per_batch: int = PATHS_PER_BATCH,
+        replace_resent: bool = False,
     ):
         self.warehouse = warehouse
         self.journal = journal or Journal(warehouse)
@@ -80,6 +89,7 @@ class Loader:
         self._cipher = cipher
         self._checkers = {feed.name: Checker(feed, lookups, cipher) for feed in feeds}
         self._paths_per_batch = paths_per_batch
+        self._replace_resent = replace_resent
         self._claims = warehouse.claims("deliveries")
         self._targets = {stored_layout(checker.feed.target) for checker in self._checkers.values()}
         with self._turn():
@@ -88,7 +98,8 @@ class Loader:
 
     def with_feeds(self, feeds: Iterable[Feed]) -> Loader:
         """A loader for the same warehouse under other feed definitions, such as ones with wider columns."""
-        return Loader(self.warehouse, feeds, self._lookups, self._cipher, self.journal, self._paths_per_batch)
+        settings = self.journal, self._paths_per_batch, self._replace_resent
+        return Loader(self.warehouse, feeds, self._lookups, self._cipher, *settings)
 
     @_tuned
     def load_files(self, deliveries: Deliveries, wait: bool = False) -> None:
@@ -98,7 +109,7 @@ class Loader:
         them, or has died and can be stood in for.
         """
         with self._turn(PENDING) as listing_turn:
-            pending = evaluated(unrecorded(self._own(deliveries.listing), self.journal.ledger()))
+            pending = self._unrecorded(with_version(self._own(deliveries.listing)))
             self.warehouse.replace(PENDING, pending_deliveries(pending, None))
         for listed in _in_batches(pending, "path", self._paths_per_batch):
             with self._claim(listed, wait) as claim:
@@ -107,7 +118,7 @@ class Loader:
                 # In any later turn, another run may have recorded a delivery whose claim it has since released.
                 if not listing_turn.is_latest():
                     with self._turn():
-                        claimed = evaluated(unrecorded(claimed, self.journal.ledger()))
+                        claimed = self._unrecorded(claimed)
                 self._load_claimed(deliveries, claimed, claim)
         self._refresh_indexes()
 
@@ -183,12 +194,15 @@ class Loader:
         for batch in _in_batches(wanted.select("path").dropna().distinct(), "path", self._paths_per_batch):
             files = [(feed, path) for (path,) in batch for feed in self._checkers]
             with self._claims.take((_claim_name(*file) for file in files), wait=True), self._turn():
-                remove_deliveries(self.journal, self._targets, local_table(spark, files, "feed string, path string"))
+                self._remove(files)
         self._refresh_indexes()
 
     def _own(self, rows: DataFrame) -> DataFrame:
         return rows.where(F.col("feed").isin(list(self._checkers)))
 
+    def _unrecorded(self, listing: DataFrame) -> DataFrame:
+        return evaluated(unrecorded(listing, self.journal.ledger(), by_version=self._replace_resent))
+
     def _turn(self, *further: TableSpec) -> AbstractContextManager[Claim]:
         return self.warehouse.turn(*self._targets, QUARANTINE, LEDGER, *further)
 
@@ -200,12 +214,15 @@ class Loader:
         return claim
 
     def _load_claimed(self, deliveries: Deliveries, claimed: DataFrame, claim: Claim) -> None:
-        entries = None
+        entries, superseded = None, self.journal.superseded(claimed)
         for layouts in self._layouts(identified(deliveries.open(claimed))):
             checked = self._checked(layouts, lambda checker, files: checker.check_lines(deliveries.lines(files)))
             files, counts = _files_of(layouts), self._tally(checked)
             with self._turn():
                 claim.confirm()
+                if replaced := superseded.intersection((file.feed, file.path) for file in files):
+                    self._remove(replaced)
+                    superseded -= replaced
                 self.journal.begin(files)
                 self._store(checked, counts, self._earlier(checked, counts, {count.quarter for count in counts}))
             report = self.journal.report(files, counts)
@@ -216,6 +233,10 @@ class Loader:
                 claim.confirm()
                 self.journal.record(entries)
 
+    def _remove(self, deliveries: Iterable[tuple[str, str]]) -> None:
+        listed = local_table(self.warehouse.spark, deliveries, "feed string, path string")
+        remove_deliveries(self.journal, self._targets, listed)
+
     def _refresh_indexes(self) -> None:
         for spec in self._targets:
             IndexedTable(self.warehouse, spec).refresh()

@@ -24,7 +24,7 @@ from feedworks import filesystem
 from feedworks.frames import stack
 from feedworks.logbook import Logbook, count_entries, entry_file
 from feedworks.sources.archives import location_of, resolve
-from feedworks.sources.listing import JOB_MARKERS, LISTED_FILE, list_files
+from feedworks.sources.listing import JOB_MARKERS, LISTED_FILE, settled_files
 
 # When the known files are spread over this many tables, the present listing takes their place.
 MAX_KNOWN_TABLES = 32
@@ -33,15 +33,24 @@ _ARRIVAL = f"{LISTED_FILE}, feed string"
 
 
 class ArrivalLog:
-    """The files that have arrived in ``landings``, a folder per feed name. The log is kept in ``folder``."""
+    """The files that have arrived in ``landings``, a folder per feed name. The log is kept in ``folder``.
+
+    For senders who upload under the final name, a file arrives only after ``quiet_seconds`` without a change.
+    """
 
     def __init__(
-        self, spark: SparkSession, folder: str, landings: Mapping[str, str], ignored: Sequence[str] = JOB_MARKERS
+        self,
+        spark: SparkSession,
+        folder: str,
+        landings: Mapping[str, str],
+        ignored: Sequence[str] = JOB_MARKERS,
+        quiet_seconds: float = 0,
     ):
         self.spark = spark
         self.folder = filesystem.qualified(spark, folder)
         self._landings = landings
         self._ignored = ignored
+        self._quiet_seconds = quiet_seconds
         self._book = Logbook(spark, _entries_folder(self.folder))
 
     def discover(self) -> int:
@@ -51,7 +60,7 @@ class ArrivalLog:
         only one records a file.
         """
         listed = stack(
-            list_files(self.spark, landing, ignored=self._ignored).withColumn("feed", F.lit(feed))
+            settled_files(self.spark, landing, self._quiet_seconds, self._ignored).withColumn("feed", F.lit(feed))
             for feed, landing in self._landings.items()
         )
         while True:

@@ -8,6 +8,7 @@ one level are dealt out again for the next, so the work spreads however lopsided
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from datetime import UTC, datetime, timedelta
 from fnmatch import fnmatchcase
 from itertools import batched
 
@@ -58,6 +59,19 @@ def list_files(
     return stack(levels).where("size_bytes is not null")
 
 
+def settled_files(
+    spark: SparkSession, folder: str, quiet_seconds: float, ignored: Sequence[str] = JOB_MARKERS
+) -> DataFrame:
+    """:func:`list_files` without the files written in the last ``quiet_seconds``, which may still be uploading.
+
+    A file dated further than that into the future is not held back: its time says nothing about an upload.
+    """
+    quiet, started = timedelta(seconds=quiet_seconds), datetime.now(UTC)
+    files = list_files(spark, folder, ignored=ignored)
+    first, last = (f"timestamp_ntz'{time:%F %T.%f}'" for time in (started - quiet, datetime.now(UTC) + quiet))
+    return files.where(f"landed_at not between {first} and {last}") if quiet else files
+
+
 def inventory(files: DataFrame) -> DataFrame:
     """Add to ``path, size_bytes`` rows their ``folder``, the ``folder_files`` in or below it, and ``size_text``."""
     located = files.withColumn("folder", F.regexp_extract("path", r"(?s)\A(.*)/", 1))

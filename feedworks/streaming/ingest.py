@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from feedworks.loads.loader import Loader
@@ -22,10 +23,13 @@ def ingest(listing: DataFrame, loader: Loader, numbered: bool = False) -> DataSt
     The stream carries file names only; the loader reads the contents in parallel. It is idempotent, so a micro-batch
     that Spark repeats after a failure doubles nothing. A delivery that another run has claimed is waited for, because
     the stream will not bring it again if that run dies. One that is unreadable comes again when it is sent again.
+    Of several sightings of a file in one micro-batch, the latest counts.
     """
 
     def load(files: DataFrame, _batch_id: int) -> None:
-        loader.load_files(LandedFiles(files.dropDuplicates(["feed", "location"]), numbered), wait=True)
+        latest = F.max_by(F.struct(*files.columns), F.struct("landed_at")).alias("file")
+        sightings = files.groupBy("feed", "location").agg(latest).select("file.*")
+        loader.load_files(LandedFiles(sightings, numbered), wait=True)
 
     return listing.writeStream.foreachBatch(load)
 
