@@ -3,7 +3,8 @@
 Vectors are sorted along a Hilbert curve and cut into blocks, a row group each, so that a block fills a small box. Its
 zone map is that box: the least and the greatest value in every dimension. Interval arithmetic on the box bounds the
 inner product of an anchor with anything inside, and a block is read only for the anchors that have a window which the
-bounds reach. Windows narrow as they fill, since a score below the worst one kept can no longer count.
+bounds reach. Windows narrow as they fill, since a score below the worst one kept can no longer count. The labels of a
+block count as part of its zone map, so the few vectors of a rare label are found without scoring all others.
 
 The blocks stay where they are. They are divided into a fixed number of stripes, and each task takes a batch of anchors
 that are neighbours on the curve through one stripe. What is shuffled thus grows only with the number of anchors.
@@ -132,14 +133,15 @@ class VectorBlocks:
         """One task's share of :meth:`best_in_windows`."""
         search = _Search(anchors, self.grid, k, same_label)
         for file in parquet_files(f"{self.folder}/stripe={stripe}"):
-            zone_maps = file.read(["lows", "highs"], use_threads=False)
-            lows, highs = (self.grid.matrix(column.combine_chunks()) for column in zone_maps.columns)
+            zone_maps = file.read(["lows", "highs", "labels"], use_threads=False)
+            lows, highs = (self.grid.matrix(zone_maps[bound].combine_chunks()) for bound in ("lows", "highs"))
             least, greatest = score_bounds(search.vectors, lows, highs)
             # The most promising blocks go first, so that windows narrow early.
             for block in np.argsort(-greatest.mean(axis=0)):
-                if len(windows := search.windows_reaching(least[:, block], greatest[:, block])):
-                    content = file.read_row_group(block, ["ids", "labels", "vectors"], use_threads=False)
-                    search.score(windows, *(column[0].values.to_numpy() for column in content.columns))
+                labels = zone_maps["labels"][block].values.to_numpy()
+                if len(windows := search.windows_reaching(least[:, block], greatest[:, block], labels)):
+                    content = file.read_row_group(block, ["ids", "vectors"], use_threads=False)
+                    search.score(windows, labels, *(column[0].values.to_numpy() for column in content.columns))
         return pa.record_batch(list(search.hits()), _HIT)
 
 
@@ -177,11 +179,16 @@ class _Search:
         self.last_ids = np.full(len(self.lows), _SCORES.max)
         self.found, self.unranked = [np.zeros((3, 0), np.int64)], 0
 
-    def windows_reaching(self, least: np.ndarray, greatest: np.ndarray) -> np.ndarray:
-        """The windows that overlap their anchor's bounds for a block."""
-        return (np.maximum(self.lows, least[self.owners]) <= np.minimum(self.highs, greatest[self.owners])).nonzero()[0]
+    def windows_reaching(self, least: np.ndarray, greatest: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        """The windows that overlap their anchor's bounds for a block, if any of its ``labels`` suits that anchor."""
+        if self.same_label:
+            is_suited = np.isin(self.labels, labels)
+        else:
+            is_suited = (self.labels != labels.min()) | (self.labels != labels.max())
+        overlaps = np.maximum(self.lows, least[self.owners]) <= np.minimum(self.highs, greatest[self.owners])
+        return (overlaps & is_suited[self.owners]).nonzero()[0]
 
-    def score(self, windows: np.ndarray, ids: np.ndarray, labels: np.ndarray, components: np.ndarray) -> None:
+    def score(self, windows: np.ndarray, labels: np.ndarray, ids: np.ndarray, components: np.ndarray) -> None:
         """Note the vectors of a block that fall into some windows."""
         anchors, owner = np.unique(self.owners[windows], return_inverse=True)
         is_eligible = ((self.labels[anchors, None] == labels) == self.same_label) & (self.ids[anchors, None] != ids)

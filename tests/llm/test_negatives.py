@@ -76,21 +76,41 @@ def test_ties_crowds_and_odd_rows_over_many_blocks(spark):
     assert_rows(found, list(plain_triples(anchors, rows, 3, 4)))
 
 
-def test_zone_maps_spare_the_blocks_that_a_window_cannot_reach(spark, monkeypatch):
-    points = spark.range(4096).selectExpr("id as vec_id", "1L as label", "array(id % 64, id div 64) as vector")
-    blocks, read, read_row_group = VectorBlocks.write(points, block_rows=16), [], pq.ParquetFile.read_row_group
+@pytest.fixture
+def read(monkeypatch):
+    """The blocks whose vectors this process has read."""
+    read, read_row_group = [], pq.ParquetFile.read_row_group
 
     def counted(file, block, *arguments, **options):
         read.append(block)
         return read_row_group(file, block, *arguments, **options)
 
     monkeypatch.setattr(pq.ParquetFile, "read_row_group", counted)
+    return read
+
+
+def test_zone_maps_spare_the_blocks_that_a_window_cannot_reach(spark, read):
+    points = spark.range(4096).selectExpr("id as vec_id", "1L as label", "array(id % 64, id div 64) as vector")
+    blocks = VectorBlocks.write(points, block_rows=16)
     anchor = {"anchor_key": 0, "vec_id": -1, "label": 0, "vector": [1, 1], "windows": [{"low": 30, "high": 90}]}
     hits = [blocks.search_stripe(stripe, pa.RecordBatch.from_pylist([anchor]), 1, False) for stripe in range(16)]
     assert max(pa.Table.from_batches(hits)["score"].to_pylist()) == 90
     assert len(read) < 0.2 * 4096 / 16
 
 
+def test_blocks_without_a_suitable_label_are_spared_in_any_number_of_dimensions(spark, read):
+    vector = "transform(sequence(1, 64), axis -> xxhash64(id, axis) % 100) as vector"
+    points = spark.range(2000).selectExpr("id as vec_id", "if(id < 3, 7L, 1L) as label", vector)
+    blocks, everything = VectorBlocks.write(points, block_rows=16), {"low": -(2**63), "high": 2**63 - 1}
+    for label, same_label in ((7, True), (1, False)):
+        read.clear()
+        anchor = {"anchor_key": 0, "vec_id": -1, "label": label, "vector": [1] * 64, "windows": [everything]}
+        anchors = pa.RecordBatch.from_pylist([anchor])
+        hits = [blocks.search_stripe(stripe, anchors, 5, same_label) for stripe in range(blocks.stripes)]
+        assert sorted(pa.Table.from_batches(hits)["found_id"].to_pylist()) == [0, 1, 2]
+        assert len(read) <= 3
+
+
 def test_unusable_embeddings_and_empty_tables_give_nothing(spark):
     rows = [(0, 1, [0.5, -0.001]), (1, 1, None), (2, 1, [None]), (3, 1, [math.nan]), (4, 1, [-math.inf])]
     vectors = quantize(local_table(spark, rows, "vec_id long, label int, embedding array<float>"))
