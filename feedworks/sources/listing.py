@@ -11,6 +11,7 @@ from collections.abc import Iterator, Sequence
 from datetime import UTC, datetime, timedelta
 from fnmatch import fnmatchcase
 from itertools import batched
+from pathlib import Path
 
 import pyarrow as pa
 from pyarrow import fs
@@ -40,19 +41,21 @@ def list_files(
     """``path``, its URI ``location``, ``size_bytes`` and ``landed_at``, in UTC, of the files now in a folder.
 
     None is opened. Files and folders whose name matches one of the ``ignored`` patterns are left out, and so is a
-    subfolder that is removed meanwhile. A single file lists as itself. The entries directly inside one folder are
-    fetched by one task, because file systems offer no way to divide them.
+    subfolder that is removed meanwhile. A symbolic link to a folder is followed only if it leads out of the trees that
+    it was reached through, so one such as ``latest`` repeats no file. A single file lists as itself. The entries
+    directly inside one folder are fetched by one task, because file systems offer no way to divide them.
     """
     if not filesystem.exists(spark, folder):
         raise FileNotFoundError(folder)
+    top = filesystem.qualified(spark, folder)
 
     def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         paths = (path for batch in batches for path in batch["path"].to_pylist())
-        entries = (entry for path in paths for entry in _entries(path, ignored, recursive))
+        entries = (entry for path in paths for entry in _entries(top, path, ignored, recursive))
         for found in batched(entries, _ENTRIES_PER_BATCH):
             yield pa.record_batch(list(zip(*found)), pa.schema(_ARROW_FILE))
 
-    levels, folders = [], local_table(spark, [(filesystem.qualified(spark, folder),)], "path string")
+    levels, folders = [], local_table(spark, [(top,)], "path string")
     while folders is not None:
         levels.append(checkpoint(folders.mapInArrow(list_folders, LISTED_FILE)))
         folders = _dealt_out(levels[-1].where("size_bytes is null").select("path")) if recursive else None
@@ -94,7 +97,7 @@ def _dealt_out(folders: DataFrame) -> DataFrame | None:
     return local_table(folders.sparkSession, few, folders.schema) if few else None
 
 
-def _entries(folder: str, ignored: Sequence[str], recursive: bool) -> Iterator[tuple]:
+def _entries(top: str, folder: str, ignored: Sequence[str], recursive: bool) -> Iterator[tuple]:
     """Rows for the files in a folder, and rows without a size for its subfolders. A lone one is entered at once."""
     system, start = resolve(location_of(folder))
     if (itself := system.get_file_info(start)).is_file:
@@ -107,13 +110,22 @@ def _entries(folder: str, ignored: Sequence[str], recursive: bool) -> Iterator[t
         path = f"{folder.rstrip('/')}/{entry.base_name}"
         if entry.is_file:
             yield _file_row(path, entry)
-        elif entry.type == fs.FileType.Directory and recursive:
+        elif entry.type == fs.FileType.Directory and recursive and not _links_back(top, entry.path):
             subfolders.append(path)
     if len(subfolders) == 1:
-        yield from _entries(subfolders[0], ignored, recursive)
+        yield from _entries(top, subfolders[0], ignored, recursive)
     else:
         yield from ((path, None, None, None) for path in subfolders)
 
 
+def _links_back(top: str, subfolder: str) -> bool:
+    """Whether a subfolder of a mounted ``top`` is only another name for one that the listing reaches anyway."""
+    if not top.startswith("file:"):
+        return False
+    named, start = Path(subfolder), resolve(location_of(top))[1]
+    real, passed = named.resolve(), [folder.resolve() for folder in named.parents if folder.is_relative_to(start)]
+    return real in passed or (named.is_symlink() and any(map(real.is_relative_to, passed)))
+
+
 def _file_row(path: str, file: fs.FileInfo) -> tuple:
     return path, location_of(path), file.size, file.mtime.replace(tzinfo=None)

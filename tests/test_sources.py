@@ -149,6 +149,25 @@ def test_a_tree_under_one_top_folder_is_listed_by_many_tasks(spark, tmp_path, mo
     assert max(shares) <= len(files) / 3
 
 
+def test_links_to_folders_neither_repeat_nor_hide_a_file(spark, tmp_path):
+    landing, volume, further = tmp_path / "landing", tmp_path / "volume", tmp_path / "further"
+    for folder in (landing / "july", volume, further):
+        folder.mkdir(parents=True)
+        (folder / "t1.csv").touch()
+    links = {
+        landing / "latest": landing / "july",
+        landing / "mounted": volume,
+        volume / "on": further,
+        further / "back": volume,
+        tmp_path / "entrance": landing,
+    }
+    for link, target in links.items():
+        link.symlink_to(target)
+    for top in (landing, tmp_path / "entrance"):
+        expected = [(f"file:{top}/{folder}/t1.csv",) for folder in ("july", "mounted", "mounted/on")]
+        assert_rows(list_files(spark, str(top)).select("path"), expected)
+
+
 def test_a_missing_folder_is_an_error_and_a_file_lists_as_itself(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         list_files(spark, f"{tmp_path}/misspelled")
