@@ -33,8 +33,8 @@ class Warehouse:
     """External Parquet tables in one catalog ``database``, stored below ``location``.
 
     No method deletes a file. Rows are replaced by writing a new version folder and then pointing the table or
-    partition at it, so a failed job leaves the previous rows readable. Old versions are left to the storage's
-    retention policy.
+    partition at it, so a failed job leaves the previous rows readable. :meth:`superseded_folders` tells the owner of
+    the storage what may go.
 
     A table has one writer at a time. Runs that may overlap ensure this by writing within a :meth:`turn`. A run that
     dies holds up the others for at most ``lease_seconds``.
@@ -133,7 +133,8 @@ class Warehouse:
         end up empty if they get none.
         """
         self.create(spec)
-        version = f"{self.location}/{spec.name}.versions/{len(self._versions(spec)):09d}"
+        latest = max((int(folder.rpartition("/")[2]) for folder in self._versions(spec)), default=-1)
+        version = f"{self.location}/{spec.name}.versions/{latest + 1:09d}"
         staging = dataclasses.replace(spec, name=f"{spec.name}_staging_{uuid.uuid4().hex}")
         self._declare(staging, version)
         try:
@@ -144,6 +145,23 @@ class Warehouse:
             self.drop(staging.name)
         self._publish(spec, [version])
 
+    def superseded_folders(self, spec: TableSpec) -> list[str]:
+        """The folders of a table or its partitions whose rows have been replaced, withdrawn rows among them.
+
+        Each may be removed once the queries that began before its replacement have ended. A version that is still being
+        written is never among them.
+        """
+        superseded, replaced = [], set()
+        for version in [*reversed(self._versions(spec)), f"{self.location}/{spec.name}"]:
+            if spec.partition_by:
+                parts = {name: f"{version}/{name}" for name in self._partitions_in(spec, version)}
+            else:
+                parts = {spec.name: version} if filesystem.exists(self.spark, version) else {}
+            superseded += [folder for name, folder in parts.items() if name in replaced]
+            if self._is_finished(version):
+                replaced.update(parts)
+        return sorted(superseded)
+
     def table_names(self) -> list[str]:
         """The database's tables."""
         listed = self.spark.sql(f"show tables in {self.database}").collect()
@@ -191,14 +209,19 @@ class Warehouse:
 
     def _versions(self, spec: TableSpec) -> list[str]:
         folder = f"{self.location}/{spec.name}.versions"
-        return [f"{folder}/{name}" for name in filesystem.children(self.spark, folder)]
+        return [f"{folder}/{name}" for name in filesystem.children(self.spark, folder) if name.isdecimal()]
+
+    def _is_finished(self, version: str) -> bool:
+        return filesystem.exists(self.spark, f"{version}/_SUCCESS")
+
+    def _partitions_in(self, spec: TableSpec, version: str) -> list[str]:
+        return [name for name in filesystem.children(self.spark, version) if name.startswith(f"{spec.partition_by}=")]
 
     def _attach(self, spec: TableSpec) -> None:
         """Point the catalog at the files that any process has stored for a table."""
         if spec.partition_by:
             self.spark.catalog.recoverPartitions(self.qualified(spec.name))
-        versions = reversed(self._versions(spec))
-        self._publish(spec, (version for version in versions if filesystem.exists(self.spark, f"{version}/_SUCCESS")))
+        self._publish(spec, filter(self._is_finished, reversed(self._versions(spec))))
         self.spark.catalog.refreshTable(self.qualified(spec.name))
 
     def _publish(self, spec: TableSpec, newest_first: Iterable[str]) -> None:
@@ -208,11 +231,11 @@ class Warehouse:
             if not spec.partition_by:
                 self.spark.sql(f"{alter} set location {_quoted(version)}")
                 return
-            for name in filesystem.children(self.spark, version):
-                column, _, value = name.partition("=")
-                if column == spec.partition_by and value not in published:
+            for name in self._partitions_in(spec, version):
+                if (value := name.partition("=")[2]) not in published:
                     published.add(value)
-                    partition, folder = f"partition ({column} = {_quoted(value)})", _quoted(f"{version}/{name}")
+                    partition = f"partition ({spec.partition_by} = {_quoted(value)})"
+                    folder = _quoted(f"{version}/{name}")
                     self.spark.sql(f"{alter} add if not exists {partition} location {folder}")
                     self.spark.sql(f"{alter} {partition} set location {folder}")
 
