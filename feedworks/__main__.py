@@ -1,4 +1,4 @@
-"""Command line: load, follow or withdraw a configured job's deliveries, find rows, and run ready-made queries."""
+"""Command line: load, follow, withdraw or compact a configured job's deliveries, find rows, and run queries."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from feedworks.loads.jobs import MODES, Configuration, find_rows, follow_job, run_job, withdraw_paths
+from feedworks.loads.jobs import MODES, Configuration, compact_job, find_rows, follow_job, run_job, withdraw_paths
 from feedworks.loads.ledger import RUN_NEW
 from feedworks.plans.index import ready_made_queries
 from feedworks.session import build_session
@@ -55,6 +55,9 @@ def _parser() -> argparse.ArgumentParser:
     withdraw.add_argument("paths", nargs="+", help="as they stand in the ledger")
     withdraw.set_defaults(run=_withdraw)
 
+    compact = commands.add_parser("compact", parents=[job], help="merge small files and print the superseded folders")
+    compact.set_defaults(run=_compact)
+
     find = commands.add_parser("find", parents=[configured], help="print the rows that an index finds, as JSON")
     find.add_argument("table")
     find.add_argument("index")
@@ -86,6 +89,12 @@ def _withdraw(options: argparse.Namespace) -> None:
     print(withdraw_paths(_session(options, options.job), config, options.job, options.paths, key=key))
 
 
+def _compact(options: argparse.Namespace) -> None:
+    config, key = _configuration(options), _secret(KEY_VARIABLE)
+    for folder in compact_job(_session(options, options.job), config, options.job, key=key):
+        print(folder)
+
+
 def _find(options: argparse.Namespace) -> None:
     config, key = Configuration.read(options.config), _secret(KEY_VARIABLE)
     rows = find_rows(_session(options, options.index), config, options.table, options.index, options.values, key=key)

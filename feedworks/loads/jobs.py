@@ -170,6 +170,14 @@ def withdraw_paths(spark: SparkSession, config: Configuration, name: str, paths:
     return own_log
 
 
+def compact_job(spark: SparkSession, config: Configuration, name: str, *, key: str) -> list[str]:
+    """Merge the small files of a job's tables, and return the folders that those tables no longer need."""
+    config.check_request(name)
+    loader, _ = _start(spark, config, name, "compact", key)
+    loader.compact()
+    return loader.superseded_folders()
+
+
 def find_rows(
     spark: SparkSession, config: Configuration, table: str, index: str, values: Sequence[str], *, key: str
 ) -> DataFrame:

@@ -1,4 +1,8 @@
-"""What a run writes about itself: ledger entries and a run log that repair mode can read back."""
+"""What a run writes about itself: ledger entries and a run log that repair mode can read back.
+
+Every batch adds a small file to the ledger and one to the notes, and reads all earlier ones. Both are therefore
+gathered from time to time, or a stream would get slower with every micro-batch.
+"""
 
 from __future__ import annotations
 
@@ -16,10 +20,15 @@ from feedworks import filesystem
 from feedworks.frames import local_table
 from feedworks.loads.ledger import LEDGER
 from feedworks.loads.targets import quarter
+from feedworks.logbook import Logbook
 from feedworks.operators.load_errors import OVERFLOW_MESSAGE
 from feedworks.schemas import TableSpec
 from feedworks.sinks.warehouse import Warehouse
 
+# The ledger and the notes are rewritten when so many writes have gone into them.
+MAX_SMALL_WRITES = 32
+
+_NOTE_PREFIX = "note-"
 _NOTE = {"feed": "string", "path": "string", "file_id": "bigint", "version": "bigint"}
 
 logger = logging.getLogger(__name__)
@@ -47,33 +56,46 @@ class Journal:
     def __init__(self, warehouse: Warehouse, log_folder: str | None = None):
         self.warehouse = warehouse
         self.log_folder = log_folder
-        self._begun_folder = f"{warehouse.location}/_begun"
+        self._gatherings = Logbook(warehouse.spark, f"{warehouse.location}/_begun.gatherings")
 
     def ledger(self) -> DataFrame:
         """All entries so far."""
         return self.warehouse.read(LEDGER.name)
 
     def begin(self, files: Iterable[Row]) -> None:
-        """Note that rows of these files are about to be stored, so that they can be found even if the run dies."""
-        notes = {json.dumps({name: file[name] for name in _NOTE}) for file in files}
-        filesystem.write_text(self.warehouse.spark, f"{self._begun_folder}/{uuid.uuid4().hex}.json", "\n".join(notes))
+        """Note that rows of these files are about to be stored, so that they can be found even if the run dies.
+
+        The caller has the warehouse's turn.
+        """
+        spark, notes = self.warehouse.spark, {json.dumps({name: file[name] for name in _NOTE}) for file in files}
+        writes = sum(name.startswith(_NOTE_PREFIX) for name in filesystem.children(spark, self._notes_folder()))
+        if writes >= MAX_SMALL_WRITES:
+            self._gather_notes()
+        filesystem.write_text(spark, f"{self._notes_folder()}/{_NOTE_PREFIX}{uuid.uuid4().hex}.json", "\n".join(notes))
 
     def begun(self) -> DataFrame:
         """``feed, path, file_id, version`` of all that :meth:`begin` has noted. No rows followed an unfinished note."""
-        filesystem.make_folder(self.warehouse.spark, self._begun_folder)
+        filesystem.make_folder(self.warehouse.spark, folder := self._notes_folder())
         reader = self.warehouse.spark.read.schema(", ".join(f"{name} {kind}" for name, kind in _NOTE.items()))
-        return reader.option("ignoreCorruptFiles", True).json(filesystem.escape_glob(self._begun_folder))
+        return reader.option("ignoreCorruptFiles", True).json(filesystem.escape_glob(folder))
 
     def superseded(self, listed: DataFrame) -> set[tuple[str, str]]:
         """The feed and path of those in a batch of ``listed`` deliveries of which another version was ever begun."""
-        if not filesystem.exists(self.warehouse.spark, self._begun_folder):
+        if not filesystem.exists(self.warehouse.spark, self._notes_folder()):
             return set()
         begun = self.begun().withColumnRenamed("version", "begun_version").join(listed, ["feed", "path"])
         return set(map(tuple, begun.where("version != begun_version").select("feed", "path").distinct().collect()))
 
     def record(self, entries: DataFrame) -> None:
-        """Add entries of files whose rows are stored to the ledger. They appear all at once."""
-        self.warehouse.append(LEDGER, entries.coalesce(1))
+        """Add entries of files whose rows are stored to the ledger. They appear all at once.
+
+        The caller has the warehouse's turn.
+        """
+        ledger = self.ledger()
+        if sum("/part-00000-" in file for file in filesystem.input_files(ledger)) < MAX_SMALL_WRITES:
+            self.warehouse.append(LEDGER, entries.coalesce(1))
+        else:
+            self.warehouse.replace(LEDGER, ledger.unionByName(entries).hint("rebalance"))
 
     def report(self, files: Sequence[Row], counts: Sequence[Row], at: datetime | None = None) -> DataFrame:
         """Log the outcome of judged ``files`` from their :func:`tally`, and give their entries for the ledger."""
@@ -102,6 +124,15 @@ class Journal:
             rows = local_table(self.warehouse.spark, [(line,) for line in lines], "line string")
             rows.coalesce(1).write.mode("append").text(self.log_folder)
 
+    def _notes_folder(self) -> str:
+        return f"{self.warehouse.location}/{self._gatherings.latest()[1].get('folder', '_begun')}"
+
+    def _gather_notes(self) -> None:
+        """Copy all notes into a new folder, which takes the place of the present one only when it is complete."""
+        folder = f"_begun.{uuid.uuid4().hex}"
+        self.begun().dropna("all").distinct().write.json(f"{self.warehouse.location}/{folder}")
+        self._gatherings.offer(self._gatherings.count(), {"folder": folder})
+
 
 def _failure(file_name: str, count: Row) -> str:
     if count.reason == "too_long":

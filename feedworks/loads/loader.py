@@ -39,6 +39,7 @@ from feedworks.loads.withdrawal import remove_deliveries
 from feedworks.operators.ranges import RowRanges
 from feedworks.schemas import TableSpec
 from feedworks.session import RULE_SETTINGS, side_by_side, using_settings
+from feedworks.sinks.compaction import FILE_BYTES, merge_small_files
 from feedworks.sinks.indexes import IndexedTable
 from feedworks.sinks.warehouse import Warehouse
 from feedworks.sources.deliveries import READ, Deliveries
@@ -197,6 +198,28 @@ class Loader:
                 self._remove(files)
         self._refresh_indexes()
 
+    def compact(self, file_bytes: int = FILE_BYTES) -> None:
+        """Merge the small files that many loads have left in the targets and the quarantine. No row changes.
+
+        Other runs may go on meanwhile. Their writes wait while a table is rewritten.
+        """
+        for spec in (*self._targets, QUARANTINE):
+            with self._turn():
+                merged = merge_small_files(self.warehouse, spec, ORIGIN, file_bytes)
+            self.journal.log(("INFO", f"Merged {merged[name]} files of {name} in {spec.name}") for name in merged)
+        self._refresh_indexes()
+
+    def superseded_folders(self) -> list[str]:
+        """The :meth:`Warehouse.superseded_folders` of all tables that the loader writes."""
+        tables = *self._targets, QUARANTINE, LEDGER, PENDING
+        return sorted(chain.from_iterable(map(self.warehouse.superseded_folders, tables)))
+
+    def never_read(self, listing: DataFrame) -> DataFrame:
+        """The rows of a listing that are pending, without those whose present version was withdrawn or begun."""
+        with self._turn():
+            pending = self._unrecorded(with_version(self._own(listing)))
+        return pending.join(self.journal.begun(), ["feed", "path", "version"], "left_anti").select(*listing.columns)
+
     def _own(self, rows: DataFrame) -> DataFrame:
         return rows.where(F.col("feed").isin(list(self._checkers)))
 

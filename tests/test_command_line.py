@@ -85,6 +85,7 @@ def test_a_followed_delivery_is_found_by_its_index_until_it_is_withdrawn(load, w
     assert json.loads(run("find", "people", "by_phone", "0912"))["fullname"] == "Binh"
     run("withdraw", "from_files", *column(warehouse, "load_ledger", "filedir"))
     assert run("find", "people", "by_phone", "0912") == ""
+    assert f"{warehouse.location}/people/quarter=2022Q1" in run("compact", "from_files").splitlines()
 
 
 @pytest.mark.parametrize(
