@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -29,7 +29,7 @@ from feedworks.sources.listing import JOB_MARKERS, LISTED_FILE, settled_files
 # When the known files are spread over this many tables, the present listing takes their place.
 MAX_KNOWN_TABLES = 32
 
-_ARRIVAL = f"{LISTED_FILE}, feed string"
+_ARRIVAL = f"{LISTED_FILE}, feed string, discovery bigint"
 
 
 class ArrivalLog:
@@ -53,11 +53,12 @@ class ArrivalLog:
         self._quiet_seconds = quiet_seconds
         self._book = Logbook(spark, _entries_folder(self.folder))
 
-    def discover(self) -> int:
-        """Record the files that are new, or whose size or time has changed, and say how many they are.
+    def discover(self, again: Callable[[DataFrame], DataFrame] | None = None) -> int:
+        """Record the files that are new, or whose size or time differs from their last record, and count them.
 
-        A file counts whatever time it carries. A discovery that dies has recorded nothing, and of two that overlap
-        only one records a file.
+        A file counts whatever time it carries, also if it was put back to an earlier state. Those that ``again`` picks
+        from the listing are recorded even if they are unchanged. A discovery that dies has recorded nothing, and of
+        two that overlap only one records a change.
         """
         listed = stack(
             settled_files(self.spark, landing, self._quiet_seconds, self._ignored).withColumn("feed", F.lit(feed))
@@ -65,17 +66,21 @@ class ArrivalLog:
         )
         while True:
             number, last = self._book.latest()
-            known = last.get("known", [])
-            new = listed.join(self._read(known), listed.columns, "left_anti") if known else listed
+            new, known = listed, last.get("known", [])
+            if known:
+                settled = latest_sightings(self._read(known))
+                if again:
+                    settled = settled.join(again(listed), ["feed", "location"], "left_anti")
+                new = listed.join(settled, listed.columns, "left_anti")
             if not (count := new.count()):
                 return 0
-            arrived = self._store(new)
-            known = [*known, arrived] if len(known) < MAX_KNOWN_TABLES else [self._store(listed)]
+            arrived = self._store(new, number)
+            known = [*known, arrived] if len(known) < MAX_KNOWN_TABLES else [self._store(listed, number)]
             if self._book.offer(number, {"arrived": arrived, "known": known}):
                 return count
 
     def stream(self) -> DataFrame:
-        """The recorded files as a stream with the columns of :func:`list_files` and ``feed``."""
+        """The recorded files as a stream of :func:`list_files` rows, with ``feed`` and a rising ``discovery``."""
         try:
             self.spark.dataSource.register(_ArrivalSource)
         except AnalysisException as refusal:
@@ -83,9 +88,9 @@ class ArrivalLog:
                 raise
         return self.spark.readStream.format(_ArrivalSource.name()).option("folder", self.folder).load()
 
-    def _store(self, files: DataFrame) -> str:
+    def _store(self, files: DataFrame, discovery: int) -> str:
         table = f"listings/{uuid.uuid4().hex}"
-        files.hint("rebalance").write.parquet(f"{self.folder}/{table}")
+        files.selectExpr("*", f"{discovery}L as discovery").hint("rebalance").write.parquet(f"{self.folder}/{table}")
         return table
 
     def _read(self, tables: Sequence[str]) -> DataFrame:
@@ -93,6 +98,13 @@ class ArrivalLog:
         return self.spark.read.schema(_ARRIVAL).parquet(*folders)
 
 
+def latest_sightings(files: DataFrame) -> DataFrame:
+    """One row per ``feed`` and ``location``: that of the last ``discovery``, or without one the last ``landed_at``."""
+    order = F.struct(*(name for name in ("discovery", "landed_at") if name in files.columns))
+    latest = F.max_by(F.struct(*files.drop("discovery").columns), order).alias("file")
+    return files.groupBy("feed", "location").agg(latest).select("file.*")
+
+
 def _entries_folder(log_folder: str) -> str:
     return f"{log_folder}/entries"
 

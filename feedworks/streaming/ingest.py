@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from feedworks.loads.loader import Loader
-from feedworks.sources.arrivals import ArrivalLog
+from feedworks.sources.arrivals import ArrivalLog, latest_sightings
 from feedworks.sources.deliveries import LandedFiles
 from feedworks.streaming.running import start
 
 DISCOVERY_SECONDS = 60
+RETRY_SECONDS = 3600
 
 
 def ingest(listing: DataFrame, loader: Loader, numbered: bool = False) -> DataStreamWriter:
@@ -22,31 +23,49 @@ def ingest(listing: DataFrame, loader: Loader, numbered: bool = False) -> DataSt
 
     The stream carries file names only; the loader reads the contents in parallel. It is idempotent, so a micro-batch
     that Spark repeats after a failure doubles nothing. A delivery that another run has claimed is waited for, because
-    the stream will not bring it again if that run dies. One that is unreadable comes again when it is sent again.
-    Of several sightings of a file in one micro-batch, the latest counts.
+    the stream will not bring it again if that run dies. Of several sightings of a file in one micro-batch, the latest
+    counts.
     """
 
     def load(files: DataFrame, _batch_id: int) -> None:
-        latest = F.max_by(F.struct(*files.columns), F.struct("landed_at")).alias("file")
-        sightings = files.groupBy("feed", "location").agg(latest).select("file.*")
-        loader.load_files(LandedFiles(sightings, numbered), wait=True)
+        loader.load_files(LandedFiles(latest_sightings(files), numbered), wait=True)
 
     return listing.writeStream.foreachBatch(load)
 
 
 def catch_up(log: ArrivalLog, loader: Loader, numbered: bool = False) -> None:
-    """Discover what has landed, load all that the stream has not loaded yet, and stop."""
-    log.discover()
+    """Discover what has landed, load all that the stream has not loaded yet, and stop.
+
+    A delivery that could not be read before is tried again, since the fault may have lain in the storage or in a
+    permission. A withdrawn one is not: it comes back only when it is sent again.
+    """
+    log.discover(again=loader.never_read)
     with _running(log, loader, numbered) as query:
         query.processAllAvailable()
 
 
-def follow(log: ArrivalLog, loader: Loader, numbered: bool = False, pause_seconds: float = DISCOVERY_SECONDS) -> None:
-    """Like :func:`catch_up`, but discover again after every pause, until the stream is stopped or fails."""
-    log.discover()
+def follow(
+    log: ArrivalLog,
+    loader: Loader,
+    numbered: bool = False,
+    pause_seconds: float = DISCOVERY_SECONDS,
+    retry_seconds: float = RETRY_SECONDS,
+) -> None:
+    """Like :func:`catch_up`, but discover again after every pause, until the stream is stopped or fails.
+
+    Unreadable deliveries are tried again at the start, and then every ``retry_seconds``.
+    """
+    log.discover(again=loader.never_read)
     with _running(log, loader, numbered) as query:
+        retried_at = time.monotonic()
         while not query.awaitTermination(pause_seconds):
-            log.discover()
+            if time.monotonic() - retried_at < retry_seconds:
+                log.discover()
+            else:
+                # What the stream has yet to load would count as never read.
+                query.processAllAvailable()
+                log.discover(again=loader.never_read)
+                retried_at = time.monotonic()
 
 
 @contextmanager

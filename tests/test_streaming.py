@@ -1,5 +1,6 @@
 """Streaming jobs across restarts, late rows and repeated micro-batches. All rows are made up for the tests."""
 
+import gzip
 import os
 import time
 from concurrent.futures import ThreadPoolExecutor
@@ -21,7 +22,7 @@ from feedworks.streaming.monitors import watch_drift, watch_error_rates
 from feedworks.streaming.registrations import add_to_directory, list_unknown_numbers, track_registrations
 from feedworks.streaming.running import drain, start
 from tests.support.compare import assert_rows
-from tests.support.contacts import CONTACTS, STORED_NAMES, column, deliver, deliver_easily_missed
+from tests.support.contacts import CONTACTS, STORED_NAMES, column, deliver, deliver_easily_missed, file_text
 
 
 @pytest.fixture
@@ -104,6 +105,32 @@ def test_a_stream_that_died_loads_its_batch_and_later_ones(warehouse, lookups, c
     assert column(warehouse, "contacts", "month") == sorted(["202201", "202202"] * len(STORED_NAMES))
 
 
+def test_a_file_that_is_rolled_back_arrives_again(warehouse, lookups, cipher, arrival_log, tmp_path):
+    def send(name, written_at):
+        os.utime(deliver(tmp_path / "landing", "t1.csv", file_text([f"0916|{name}"])), (written_at, written_at))
+        return arrival_log.discover()
+
+    loader = Loader(warehouse, [CONTACTS], lookups, cipher, replace_resent=True)
+    assert [send("giang", 1), send("hoa", 2), send("giang", 1), send("giang", 1)] == [1, 1, 1, 0]
+    catch_up(arrival_log, loader)
+    assert column(warehouse, "contacts", "fullname") == ["Giang"]
+    assert send("hoa", 2) == 1
+    catch_up(arrival_log, loader)
+    assert column(warehouse, "contacts", "fullname") == ["Hoa"]
+
+
+def test_a_file_that_was_out_of_reach_is_tried_again_but_a_withdrawn_one_is_not(loader, arrival_log, tmp_path):
+    withdrawn, sound = deliver(tmp_path / "landing", "t1.csv"), gzip.compress(file_text(["0916|giang"]))
+    # A storage fault is imitated by contents that change while size and time do not.
+    unreadable = deliver(tmp_path / "landing", "t2.csv.gz")
+    for content, months in ((bytes(len(sound)), {"202201"}), (sound, {"202202"})):
+        unreadable.write_bytes(content)
+        os.utime(unreadable, (1, 1))
+        catch_up(arrival_log, loader)
+        assert set(column(loader.warehouse, "contacts", "month")) == months
+        loader.withdraw([f"file:{withdrawn}"])
+
+
 def test_a_followed_folder_is_loaded_until_the_stream_is_stopped(warehouse, lookups, cipher, arrival_log, tmp_path):
     loader = Loader(warehouse, [CONTACTS], lookups, cipher)
     with ThreadPoolExecutor() as pool:
