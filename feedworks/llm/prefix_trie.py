@@ -21,7 +21,7 @@ from itertools import accumulate, groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -35,6 +35,9 @@ FAN_IN = 256
 
 _KEY_BYTES = 16
 _ROOT = bytes(_KEY_BYTES)
+_DIGEST = f"""substring(
+    unhex(sha2(concat_ws(':', length(content.role), content.role, content.text), 256)), 1, {_KEY_BYTES}
+) as digest"""
 _FIGURES = ("conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens")
 _PEELED = (
     f"keys binary, sizes array<bigint>, depth bigint, {', '.join(f'{name} bigint' for name in _FIGURES)}, "
@@ -50,19 +53,17 @@ def turn_sequences(turns: DataFrame) -> DataFrame:
     such tied turns still carry their text when a conversation is gathered; the others take 24 bytes each. Rows without
     a ``conv_id`` belong to no conversation, and other columns are ignored.
     """
-    role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
     slot = ["conv_id", "is_numbered", "turn"]
     rows = turns.where("conv_id is not null").select(
         F.col("conv_id").cast("bigint"),
         F.isnotnull("turn").alias("is_numbered"),
         F.zeroifnull("turn").alias("turn"),
-        F.struct(role.alias("role"), text.alias("text")).alias("content"),
+        _content(),
     )
     ties = stored(rows.groupBy(*slot).count().where("count > 1"))
-    digest = "sha2(concat_ws(':', length(content.role), content.role, content.text), 256)"
     turn = f"""struct(
         is_numbered, turn, if(count > 1, content, null) as tie_breaker,
-        struct(substring(unhex({digest}), 1, {_KEY_BYTES}) as digest, bigint(length(content.text)) as size) as reduced
+        struct({_DIGEST}, bigint(length(content.text)) as size) as reduced
     )"""
     reduced = lookup_join(rows, ties, slot, "left").selectExpr("conv_id", f"{turn} as turn")
     return reduced.groupBy("conv_id").agg(F.sort_array(F.collect_list("turn")).reduced.alias("turns"))
@@ -124,6 +125,25 @@ def build_trie(conversations: DataFrame, fan_in: int = FAN_IN) -> Trie:
     return Trie(nodes, paths.select("conv_id", node))
 
 
+def with_last_turn(nodes: DataFrame, turns: DataFrame) -> DataFrame:
+    """Add to any nodes of the trie of ``turns`` the ``role`` and whole ``text`` of their last turn.
+
+    These are the prompts behind the figures; along the parents of a node, they spell its whole prefix. They are taken
+    from the node's smallest member, so no other conversation's text is shuffled if the nodes are few. A null role or
+    text is empty, and the root gets nulls. Other columns of ``nodes`` pass through unless they have one of these names.
+    """
+    rows = turns.selectExpr("bigint(conv_id) as conv_id", "turn", "role", "text")
+    members = stored(lookup_join(rows, stored(nodes.select("conv_id").distinct()), ["conv_id"], "left_semi"))
+    places = turn_sequences(members).selectExpr("conv_id", "posexplode(turns.digest) as (place, digest)")
+    contents = members.select("conv_id", _content()).selectExpr("*", _DIGEST).dropDuplicates(["conv_id", "digest"])
+    last = places.join(contents, ["conv_id", "digest"]).selectExpr("conv_id", "place + 1L as depth", "content.*")
+    return nodes.drop("role", "text").join(last, ["conv_id", "depth"], "left")
+
+
+def _content() -> Column:
+    return F.struct(*(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))).alias("content")
+
+
 def _path_keys(digests: pa.Array) -> pa.Array:
     """The keys of each conversation's nodes below the root, back to back. Each hashes its parent's and a turn."""
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedworks.frames import local_table
-from feedworks.llm.prefix_trie import build_trie, turn_sequences
+from feedworks.llm.prefix_trie import build_trie, turn_sequences, with_last_turn
 from feedworks.llm.queries import trie_nodes_of
 from feedworks.session import using_settings
 from tests.llm.support import CLASHING, sample_rows, sha256
@@ -36,10 +36,13 @@ def plain_nodes(rows, turnless=()):
         yield ids[0], len(node), members[node[:-1]][0] if node else None, len(ids), *figures[node], sha256(ends)
 
 
-def sequences(spark, rows):
+def turn_table(spark, rows):
     extras = dict.fromkeys([*CLASHING.split(), "turns", "keys", "depth", "node", "content"], F.lit("extra"))
-    turns = local_table(spark, rows, "conv_id long, turn long, role string, text string")
-    return turn_sequences(turns.withColumns(extras))
+    return local_table(spark, rows, "conv_id long, turn long, role string, text string").withColumns(extras)
+
+
+def sequences(spark, rows):
+    return turn_sequences(turn_table(spark, rows))
 
 
 def branching_rows(count):
@@ -80,5 +83,25 @@ def test_nulls_ties_repeats_long_texts_and_turnless_conversations(spark):
     assert_rows(trie_nodes_of(conversations), list(plain_nodes(rows, turnless=[8, 9])))
 
 
+def test_the_last_turns_along_a_path_spell_its_conversation(spark):
+    rows = [(1, None, None, None), (1, 0, "user", "b" * 99_999), (1, 0, "user", "a"), (2, 5, "", ""), (2, 5, "", "")]
+    rows += branching_rows(40)
+    turns = turn_table(spark, [*rows, (None, 0, "user", "of no conversation")])
+    trie = build_trie(turn_sequences(turns))
+    spelled = with_last_turn(trie.nodes.withColumn("text", F.lit("in the way")), turns).collect()
+    nodes = {node.node: node for node in spelled}
+
+    def path(node):
+        return [*path(nodes[node.parent]), (node.role, node.text)] if node.depth else []
+
+    expected = defaultdict(list)
+    for _, _, role, text, conv_id in sorted((t is not None, t or 0, r or "", x or "", c) for c, t, r, x in rows):
+        expected[conv_id].append((role, text))
+    assert {end.conv_id: path(nodes[end.node]) for end in trie.ends.collect()} == expected
+    assert len(spelled) == trie.nodes.count()
+    assert [(node.role, node.text) for node in spelled if not node.depth] == [(None, None)]
+    assert with_last_turn(trie.nodes.where("false"), turn_table(spark, [])).isEmpty()
+
+
 def test_without_conversations_there_is_no_node(spark):
     assert trie_nodes_of(sequences(spark, [])).isEmpty()
