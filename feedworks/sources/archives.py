@@ -7,20 +7,22 @@ import gzip
 import io
 import lzma
 import posixpath
+import tarfile
 import zipfile
 import zlib
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 from typing import BinaryIO
 from urllib.parse import quote
 
 from pyarrow import fs
 
 # What a damaged, cut or password-protected archive raises.
-DAMAGE = (OSError, EOFError, RuntimeError, zipfile.BadZipFile, zlib.error, lzma.LZMAError)
+DAMAGE = (OSError, EOFError, RuntimeError, zipfile.BadZipFile, tarfile.TarError, zlib.error, lzma.LZMAError)
+READ_BYTES = 1 << 16
 
 _BLOCK_CHARACTERS = 1 << 19
-_READ_BYTES = 1 << 16
 
 
 def member_names(location: str, file_format: str) -> list[str]:
@@ -38,18 +40,34 @@ def open_member(location: str, file_format: str, member_no: int) -> Iterator[io.
 
     Other bytes are escaped, and :func:`delivered_bytes` restores them.
     """
-    system, path = resolve(location)
-    with system.open_input_file(path) as stored:
-        stream: BinaryIO = stored
-        if file_format == "zip":
-            archive = zipfile.ZipFile(stored)
-            stream = archive.open(_entries(archive)[member_no])
-        elif file_format == "gz":
-            stream = gzip.open(stored)
-        elif file_format == "bz2":
-            stream = io.BufferedReader(_Bz2Streams(stored), _READ_BYTES)
-        with io.TextIOWrapper(stream, encoding="utf-8-sig", errors="surrogateescape") as text:
-            yield text
+    with _inflated(location, file_format, member_no) as stream, as_text(stream) as text:
+        yield text
+
+
+def as_text(stream: BinaryIO, is_start: bool = True) -> io.TextIOWrapper:
+    """Bytes read as by :func:`open_member`. Only at the start of a file is a byte order mark left out."""
+    return io.TextIOWrapper(stream, encoding="utf-8-sig" if is_start else "utf-8", errors="surrogateescape")
+
+
+def is_tarball(location: str, file_format: str) -> bool:
+    """Whether a delivery is a gz or bz2 file with a tar archive in it, whatever its name says."""
+    if file_format not in ("gz", "bz2"):
+        return False
+    with _inflated(location, file_format) as stream:
+        try:
+            tarfile.TarInfo.frombuf(stream.read(tarfile.BLOCKSIZE), "utf-8", "replace")
+        except tarfile.HeaderError:
+            return False
+    return True
+
+
+def tarball_files(location: str, file_format: str) -> Iterator[tuple[str, io.TextIOWrapper]]:
+    """The name and text of each regular file, in one pass to the very end. A text is gone when the next is taken."""
+    options = {"ignore_zeros": True, "tarinfo": _StrictEntry, "encoding": "utf-8", "errors": "replace"}
+    with _inflated(location, file_format) as stream, tarfile.open(None, "r|", stream, READ_BYTES, **options) as archive:
+        for entry in filter(tarfile.TarInfo.isfile, archive):
+            chunks = iter(partial(archive.extractfile(entry).read, READ_BYTES), b"")
+            yield posixpath.basename(entry.name), as_text(ChunkReader(chunks))
 
 
 def delivered_bytes(line: str) -> bytes:
@@ -60,8 +78,13 @@ def delivered_bytes(line: str) -> bytes:
 def line_blocks(location: str, file_format: str, member_no: int) -> Iterator[bytes]:
     """All lines of a member as they were stored, a few thousand at a time with line feeds between them."""
     with open_member(location, file_format, member_no) as text:
-        while block := text.read(_BLOCK_CHARACTERS) + text.readline():
-            yield delivered_bytes(block)
+        yield from blocks_of(text)
+
+
+def blocks_of(text: io.TextIOWrapper) -> Iterator[bytes]:
+    """:func:`line_blocks` of a text that is open already."""
+    while block := text.read(_BLOCK_CHARACTERS) + text.readline():
+        yield delivered_bytes(block)
 
 
 def stored_bytes(location: str) -> int:
@@ -80,10 +103,53 @@ def resolve(location: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(location.replace("s3a://", "s3://", 1))
 
 
+class ChunkReader(io.RawIOBase):
+    """Chunks of bytes, empty ones too, as a file that can only be read forward."""
+
+    def __init__(self, chunks: Iterator[bytes]):
+        self._chunks = filter(None, chunks)
+        self._rest = b""
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        chunk = self._rest or memoryview(next(self._chunks, b""))
+        size = min(len(buffer), len(chunk))
+        buffer[:size], self._rest = chunk[:size], chunk[size:]
+        return size
+
+
+@contextmanager
+def _inflated(location: str, file_format: str, member_no: int = 0) -> Iterator[BinaryIO]:
+    system, path = resolve(location)
+    with system.open_input_file(path) as stored:
+        if file_format == "zip":
+            archive = zipfile.ZipFile(stored)
+            yield archive.open(_entries(archive)[member_no])
+        elif file_format == "gz":
+            yield gzip.open(stored)
+        elif file_format == "bz2":
+            yield io.BufferedReader(_Bz2Streams(stored), READ_BYTES)
+        else:
+            yield stored
+
+
 def _entries(archive: zipfile.ZipFile) -> list[zipfile.ZipInfo]:
     return [entry for entry in archive.infolist() if not entry.is_dir()]
 
 
+class _StrictEntry(tarfile.TarInfo):
+    """``tarfile`` would pass over an entry whose header is damaged or cut, and lose its file in silence."""
+
+    @classmethod
+    def fromtarfile(cls, archive: tarfile.TarFile) -> tarfile.TarInfo:
+        try:
+            return super().fromtarfile(archive)
+        except (tarfile.InvalidHeaderError, tarfile.TruncatedHeaderError) as damage:
+            raise tarfile.ReadError(damage) from damage
+
+
 class _Bz2Streams(io.RawIOBase):
     """The streams of a bz2 file, one after another. Only zeros may follow a stream without being another one.
 
@@ -109,12 +175,12 @@ class _Bz2Streams(io.RawIOBase):
         if self._stream.eof:
             packed = self._stream.unused_data
             while not packed.lstrip(b"\0"):
-                if not (packed := self._stored.read(_READ_BYTES)):
+                if not (packed := self._stored.read(READ_BYTES)):
                     return None
             self._stream = bz2.BZ2Decompressor()
             return packed.lstrip(b"\0")
         if not self._stream.needs_input:
             return b""
-        if packed := self._stored.read(_READ_BYTES):
+        if packed := self._stored.read(READ_BYTES):
             return packed
         raise EOFError("the file ends within a bz2 stream")

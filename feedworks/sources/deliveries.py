@@ -1,7 +1,8 @@
 """The data files inside deliveries, and their lines.
 
-A delivery is a plain file or a zip, gz or bz2 archive. Each data file starts with a header, and ``row_no`` counts
-the lines after it from 0. Lines keep the bytes that were delivered, whatever their encoding.
+A delivery is a plain file or a zip, gz or bz2 archive; the last two hold one file or a tar of several. Each data file
+starts with a header, and ``row_no`` counts the lines after it from 0. Lines keep the bytes that were delivered,
+whatever their encoding.
 
 A sender who cuts files into parts can agree to send them ``numbered``: every line then starts with its row number and
 a tab, and the header with ``row_no`` and a tab.
@@ -22,10 +23,10 @@ from pyspark.sql.types import StructType
 from feedworks.frames import evaluated, fill_cores, stack, summary_side
 from feedworks.functions.numbers import is_among
 from feedworks.functions.text import captured
-from feedworks.sources.archives import DAMAGE, delivered_bytes, member_names, open_member, stored_bytes
+from feedworks.sources.archives import DAMAGE, delivered_bytes, is_tarball, member_names, open_member, stored_bytes
 from feedworks.sources.tables import read_table
 from feedworks.sources.text import MAX_SPLIT_FILES, member_key, read_listed_text
-from feedworks.sources.unpacking import SPLIT_BYTES, read_unpacked, unpack
+from feedworks.sources.unpacking import SPLIT_BYTES, read_unpacked, unpack, unpack_tarballs
 
 READ = "read"
 UNSUPPORTED = "unsupported"
@@ -33,6 +34,8 @@ UNREADABLE = "unreadable"
 NUMBERED_HEADER = "row_no\t"
 
 _UNSUPPORTED_FORMATS = ("rar", "7z")
+# The status of a tarball until it has been unpacked.
+_TARBALL = "tarball"
 _MEMBER = "status string, member_no int, member string, header string, stored_bytes bigint"
 _MAX_PUSHED_FILES = 10_000
 
@@ -114,6 +117,7 @@ def open_deliveries(listing: DataFrame, numbered: bool = False, split_bytes: int
             yield pa.RecordBatch.from_pylist(found, arrow_schema)
 
     opened = _with_archives_unpacked(evaluated(files.mapInArrow(describe, schema)), split_bytes).drop("stored_bytes")
+    opened = _with_tarballs_unpacked(opened)
     return opened.withColumn("header", F.regexp_replace("header", f"^{NUMBERED_HEADER}", "")) if numbered else opened
 
 
@@ -130,7 +134,7 @@ def read_lines(
     plain, archived = members.where("unpacked is null"), members.where("unpacked is not null")
     parts = []
     if not archived.isEmpty():
-        parts.append(read_unpacked(archived, archived.agg(F.collect_set("unpacked")).first()[0]))
+        parts.append(read_unpacked(archived))
     if not (parts and plain.isEmpty()):
         parts.append(read_listed_text(plain, not numbered, costly, max_split_files))
     rows = stack(parts).where("line_no is distinct from 0").selectExpr("_member", "line_no - 1 as row_no", "line")
@@ -179,6 +183,17 @@ def _with_archives_unpacked(members: DataFrame, split_bytes: int) -> DataFrame:
     )
 
 
+def _with_tarballs_unpacked(members: DataFrame) -> DataFrame:
+    """Replace the row of each tarball by those of its files, or by one that says that it is unreadable."""
+    tarballs = members.where(F.col("status") == _TARBALL)
+    if tarballs.isEmpty():
+        return members
+    files = unpack_tarballs(tarballs)
+    found = tarballs.drop(*files.drop("location").columns).join(files, "location", "left")
+    status = F.nvl2("unpacked", F.lit(READ), F.lit(UNREADABLE))
+    return evaluated(members.where(F.col("status") != _TARBALL).unionByName(found.withColumn("status", status)))
+
+
 def _with_own_numbers(lines: DataFrame) -> DataFrame:
     has_number = F.col("line").rlike(r"\A[0-9]{1,18}\t")
     stand_in = F.xxhash64("line").bitwiseOR(-(1 << 63))
@@ -195,6 +210,8 @@ def _members(location: str, file_format: str) -> list[dict]:
     if file_format in _UNSUPPORTED_FORMATS:
         return [{"status": UNSUPPORTED}]
     try:
+        if is_tarball(location, file_format):
+            return [{"status": _TARBALL}]
         names = member_names(location, file_format)
         members = [_member(location, file_format, member_no, name) for member_no, name in enumerate(names)]
     except DAMAGE:

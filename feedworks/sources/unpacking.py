@@ -4,15 +4,17 @@ Damage may show only at the very end of an archive, and no line may be loaded be
 checks a member also keeps its lines, in the shared folder. They hold identifiers in the clear, and are therefore sealed
 under a key that exists only in the memory of this process.
 
-A gz file or a zip member can be inflated only from its start, by one task. A large bz2 file is read in parallel splits
-by Spark's codec. If anything is doubtful about it, it goes to a single task too, whose verdict is final.
+A gzip stream, a zip member or a tarball can be inflated only from its start, by one task. A large bz2 file is read in
+parallel splits by Spark's codec, and a large gz file by as many tasks as its streams allow. If anything is doubtful
+about such a file, it goes to a single task too, whose verdict is final.
 """
 
 from __future__ import annotations
 
 import secrets
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import groupby, pairwise
+from contextlib import suppress
+from itertools import chain, groupby, islice, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -24,24 +26,28 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedworks.filesystem import escape_glob
-from feedworks.frames import local_table, shuffle_partitions, summary_side
+from feedworks.frames import local_table, shuffle_partitions, stack, summary_side
 from feedworks.functions.tokens import Cipher
-from feedworks.sources.archives import DAMAGE, line_blocks
+from feedworks.sources.archives import DAMAGE, blocks_of, line_blocks, resolve, tarball_files
 from feedworks.sources.bzip2 import complete_files
+from feedworks.sources.gzip_splits import GzipSplit, likely_starts
 from feedworks.sources.text import MAX_SPLIT_FILES, is_visible, member_key, plain_path, read_text
 from feedworks.workspace import new_folder
 
 # A bz2 file above this size is left to Spark, which cuts splits by the session's usual settings.
 SPLIT_BYTES = 1024**2
 
+# gzip is inflated so much faster than bz2 that its splits are this many times as large.
+_GZIP_SPLIT_FACTOR = 32
 _KEY = secrets.token_bytes(32)
 _CODEC = "zstd"
 _LINES_PER_BLOCK = 4096
 _ROW_GROUP_BYTES = 16 * 1024**2
 # A block holds ``lines`` lines in ``size`` bytes, and ``before`` lines of the same split precede it. One without data
-# says that its member was read to a sound end.
+# says that its split was read to a sound end; for a split of a gz file, ``size`` is then the stored bytes it covers.
 _BLOCK = "_member bigint, split bigint, before bigint, lines bigint, size bigint, data binary"
 _ARROW_BLOCK = dict.fromkeys(("_member", "split", "before", "lines", "size"), pa.int64()) | {"data": pa.binary()}
+_TAR_FILE = ("location", "member", "header")
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -56,25 +62,45 @@ def unpack(members: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     large = members.where((F.col("format") == "bz2") & (F.col("stored_bytes") > split_bytes) & is_visible("location"))
     paths = [] if large.isEmpty() else complete_files(large).select(plain_path("location")).take(MAX_SPLIT_FILES)
     in_splits = _sound_members(spark, _inflate_in_splits(spark, sorted(path for (path,) in paths)))
+    gzip_bytes = _GZIP_SPLIT_FACTOR * split_bytes
+    if not (large := members.where((F.col("format") == "gz") & (F.col("stored_bytes") > gzip_bytes))).isEmpty():
+        in_splits = in_splits.union(_unpack_gzip_splits(large, gzip_bytes))
     others = members.join(in_splits, "_member", "left_anti").drop("stored_bytes")
     one_by_one = _store(others.repartition(shuffle_partitions(members)).mapInArrow(_inflate, _BLOCK))
     return in_splits.union(_sound_members(spark, [one_by_one]))
 
 
-def read_unpacked(members: DataFrame, folders: Sequence[str]) -> DataFrame:
-    """``_member, line_no, line`` of some of the ``_member`` values that :func:`unpack` has put into ``folders``."""
-    spark = members.sparkSession
-    blocks = _read(spark, folders).where("lines > 0")
+def unpack_tarballs(tarballs: DataFrame) -> DataFrame:
+    """Inflate the tarballs ``location, format``, whose files are not known before that.
+
+    Gives ``location, member_no, member, header`` and the folder ``unpacked`` for every file of the sound ones.
+    """
+    dealt = tarballs.select("location", "format").distinct().repartition(shuffle_partitions(tarballs))
+    blocks = dealt.mapInArrow(_inflate_tarballs, ", ".join([_BLOCK, *(f"{name} string" for name in _TAR_FILE)]))
+    cipher = Cipher(tarballs.sparkSession, _KEY)
+    blocks = blocks.withColumns({"member_no": F.col("_member").cast("int"), "header": cipher.seal("header")})
+    folder = _store(blocks.withColumn("_member", member_key("member_no")))
+    ends = tarballs.sparkSession.read.schema(blocks.schema).parquet(escape_glob(folder)).where("lines = 0")
+    header = cipher.unseal("header").alias("header")
+    return ends.select("location", "member_no", "member", header, F.lit(folder).alias("unpacked"))
+
+
+def read_unpacked(members: DataFrame) -> DataFrame:
+    """``_member, line_no, line`` of one or more ``_member`` values, each from the folder where it lies ``unpacked``."""
+    spark, folders = members.sparkSession, members.agg(F.collect_set("unpacked")).first()[0]
+    # Another folder may hold what a failed reading in splits has left of the same member.
+    place = ["_member", "unpacked"]
+    blocks = stack(_read(spark, folder).withColumn("unpacked", F.lit(folder)) for folder in folders).where("lines > 0")
     earlier = F.sum("lines").over(Window.partitionBy("_member").orderBy("split")) - F.col("lines")
     shifts = (
-        blocks.join(members, "_member", "left_semi")
-        .groupBy("_member", "split")
+        blocks.join(members, place, "left_semi")
+        .groupBy(*place, "split")
         .agg(F.sum("lines").alias("lines"))
-        .select("_member", "split", earlier.alias("shift"))
+        .select(*place, "split", earlier.alias("shift"))
     )
     data = Cipher(spark, _KEY).unseal("data").cast("binary")
     return (
-        blocks.join(summary_side(shifts), ["_member", "split"])
+        blocks.join(summary_side(shifts), [*place, "split"])
         .repartition(shuffle_partitions(blocks), "_member", "split", "before")
         .select("_member", (F.col("shift") + F.col("before")).alias("first"), "size", data.alias("data"))
         .mapInArrow(_cut_into_lines, "_member bigint, first bigint, lines array<binary>")
@@ -97,6 +123,24 @@ def _inflate_in_splits(spark: SparkSession, paths: Sequence[str]) -> list[str]:
     return _inflate_in_splits(spark, paths[:half]) + _inflate_in_splits(spark, paths[half:]) if half else []
 
 
+def _unpack_gzip_splits(files: DataFrame, split_bytes: int) -> DataFrame:
+    """``_member, unpacked`` of those gz files whose splits are all sound and cover each stored byte once."""
+    ranges = files.selectExpr("*", f"explode(sequence(0L, stored_bytes - 1, {split_bytes}L)) as start")
+    ranges = ranges.withColumn("limit", F.least(F.col("start") + split_bytes, "stored_bytes"))
+    folder = _store(ranges.repartition(shuffle_partitions(files)).mapInArrow(_inflate_ranges, _BLOCK))
+    end = F.max(F.expr("if(lines = 0, split + size, -1)")).alias("end")
+    splits = _read(files.sparkSession, folder).groupBy("_member", "split").agg(end)
+    follower = F.coalesce(F.lead("split").over(Window.partitionBy("_member").orderBy("split")), "stored_bytes")
+    return (
+        splits.join(files, "_member")
+        .withColumn("fits", F.col("end") == follower)
+        .groupBy("_member")
+        .agg(F.expr("min(split) = 0 and bool_and(fits) as is_sound"))
+        .where("is_sound")
+        .select("_member", F.lit(folder))
+    )
+
+
 def _store(blocks: DataFrame) -> str:
     spark = blocks.sparkSession
     folder = new_folder(spark, "unpacked")
@@ -105,14 +149,14 @@ def _store(blocks: DataFrame) -> str:
     return folder
 
 
-def _read(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
-    return spark.read.schema(_BLOCK).parquet(*map(escape_glob, folders))
+def _read(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(_BLOCK).parquet(escape_glob(folder))
 
 
 def _sound_members(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
     sound = local_table(spark, [], "_member bigint, unpacked string")
     for folder in folders:
-        sound = sound.union(_read(spark, [folder]).where("lines = 0").select("_member", F.lit(folder)).distinct())
+        sound = sound.union(_read(spark, folder).where("lines = 0").select("_member", F.lit(folder)).distinct())
     return sound
 
 
@@ -124,12 +168,46 @@ def _inflate(batches: Batches) -> Batches:
             yield from _blocks(member["_member"], 0, texts)
         except DAMAGE:
             continue
+        yield _sound_end(member["_member"], 0)
+
+
+def _inflate_ranges(batches: Batches) -> Batches:
+    """Each byte range of a gz file as the blocks of a split, if a stream starts within it."""
+    for part in (row for batch in batches for row in batch.to_pylist()):
+        system, path = resolve(part["location"])
+        with system.open_input_file(path) as stored:
+            for start in likely_starts(stored, part["start"], part["limit"]):
+                split = GzipSplit(stored, start, part["limit"])
+                with suppress(*DAMAGE):
+                    yield from _blocks(part["_member"], start, blocks_of(split.text()))
+                    yield _sound_end(part["_member"], start, split.end - start)
+                if split.end > start:
+                    break
+
+
+def _inflate_tarballs(batches: Batches) -> Batches:
+    """The blocks of each tarball's files, whose numbers stand in ``_member``. None is sound unless the whole is."""
+
+    def described(block: pa.RecordBatch, *values: str | None) -> pa.RecordBatch:
+        texts = (pa.array([value], pa.string()) for value in values)
+        return pa.record_batch([*block.columns, *texts], [*_ARROW_BLOCK, *_TAR_FILE])
+
+    for location, file_format in (row.values() for batch in batches for row in batch.to_pylist()):
+        files = []
+        with suppress(*DAMAGE):
+            for number, (name, text) in enumerate(tarball_files(location, file_format)):
+                texts = blocks_of(text)
+                first = list(islice(texts, 1))
+                files.append((name, b"".join(first).partition(b"\n")[0].decode(errors="replace")))
+                yield from (described(block, location, None, None) for block in _blocks(number, 0, chain(first, texts)))
+            yield from (described(_sound_end(number, 0), location, *file) for number, file in enumerate(files))
 
 
 def _gather(batches: Batches) -> Batches:
     """The lines that a task has read, split after split, as blocks."""
     for (member, split), runs in groupby(_runs_of_lines(batches), itemgetter(0, 1)):
         yield from _blocks(member, split, (text for *_, text in runs))
+        yield _sound_end(member, split)
 
 
 def _runs_of_lines(batches: Batches) -> Iterator[tuple[int, int, bytes]]:
@@ -147,7 +225,10 @@ def _blocks(member: int, split: int, texts: Iterable[bytes]) -> Batches:
         lines, data = text.count(b"\n") + 1, pa.compress(text, _CODEC, asbytes=True)
         yield pa.record_batch([[member], [split], [before], [lines], [len(text)], [data]], schema)
         before += lines
-    yield pa.record_batch([[member], [split], [before], [0], [0], [None]], schema)
+
+
+def _sound_end(member: int, split: int, stored_bytes: int = 0) -> pa.RecordBatch:
+    return pa.record_batch([[member], [split], [None], [0], [stored_bytes], [None]], pa.schema(_ARROW_BLOCK))
 
 
 def _cut_into_lines(batches: Batches) -> Batches:
