@@ -27,11 +27,13 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def children(spark: SparkSession, folder: str) -> list[str]:
-    """Sorted names directly inside ``folder``; none if it is absent."""
+    """Sorted names directly inside ``folder``; none if it is absent. They leave the JVM in one call."""
     system, target = _resolve(spark, folder)
     if not system.exists(target):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(target))
+    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(target))
+    listed = _java_class(spark, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths).mkString("\0")
+    return sorted(path.rpartition("/")[2] for path in listed.split("\0") if path)
 
 
 def change_times(spark: SparkSession, folder: str) -> dict[str, float]:
@@ -80,5 +82,10 @@ def create_once(spark: SparkSession, path: str, text: str) -> None:
 
 
 def _resolve(spark: SparkSession, path: str):
-    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
+
+
+def _java_class(spark: SparkSession, name: str):
+    """Asking for the full name takes one call into the JVM, and not one for each of its parts."""
+    return getattr(spark._jvm, name)
