@@ -48,6 +48,9 @@ def salted_join(
     The salt of a row with one of the :func:`hot_keys` is a hash of ``salt_by``, by default of all columns, and of its
     input partition, which separates identical rows. Both are stable when a task is retried. Only the lookup rows of
     those few keys are replicated.
+
+    Neither side is ever broadcast. Spark estimates exploded rows at about the size of those they came from, even
+    after a checkpoint, so left to itself it may collect gigabytes that it takes for a few megabytes.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a salted join cannot keep unmatched lookup rows: {how!r}")
@@ -57,8 +60,7 @@ def salted_join(
     salt = F.pmod(F.hash(F.spark_partition_id(), *(salt_by or rows.columns)), F.lit(salts))
     salted = rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
-    # The copies are dealt out even if Spark chooses to broadcast the rows, or one task would get all their matches.
-    return salted.join(copies.repartition(*keys, "_salt"), [*keys, "_salt"], how).drop("_salt")
+    return salted.join(copies.hint("shuffle_merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def lookup_join(

@@ -71,6 +71,19 @@ def test_a_lookup_that_is_not_broadcast_spreads_the_hot_key(spark, skewed, as_if
     assert tasks_with_hot_key(joined) >= 4
 
 
+def test_rows_that_spark_takes_for_few_are_not_broadcast_to_a_large_lookup(spark):
+    rows = spark.range(4).selectExpr("explode(sequence(1L, 5000L)) as key")
+    joined = lookup_join(rows, spark.range(10_000).selectExpr("id as key"), ["key"], max_bytes=10_000)
+    assert "Broadcast" not in final_plan(joined)
+    assert_rows(joined, 4 * [(key,) for key in range(1, 5001)])
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_lookup_beyond_the_bound_is_not_broadcast_although_spark_takes_it_for_small(spark, skewed, how):
+    lookup = spark.range(1).selectExpr("explode(sequence(1L, 5000L)) as key")
+    assert "Broadcast" not in final_plan(lookup_join(skewed, lookup, ["key"], how, max_bytes=10_000))
+
+
 def test_a_summary_is_broadcast_only_within_its_bound(skewed, as_if_large):
     counts = skewed.groupBy("key").count()
     small, large = (join_groups(skewed, summary_side(counts, bound), ["key"]) for bound in (999, 998))
