@@ -16,7 +16,7 @@ from feedworks.functions.numbers import finite
 from feedworks.operators.conformance import conform
 from feedworks.schemas import TableSpec
 from feedworks.sources.database import Database
-from feedworks.workspace import checkpoint
+from feedworks.workspace import scratch_table
 
 # Standard SQL names of the column types. A string with a limit is always varchar(limit).
 STANDARD_TYPES = {
@@ -48,7 +48,7 @@ def export_table(
     spark = rows.sparkSession
     storable = rows.withColumns({name: finite(name) for name, data_type in rows.dtypes if data_type == "double"})
     checked = conform(storable, TableSpec(spec.name, spec.fields))
-    checked = checkpoint(checked.withColumn("staged_row", F.monotonically_increasing_id()))
+    checked = scratch_table(checked.withColumn("staged_row", F.monotonically_increasing_id()))
     accepted = checked.where("reason is null").select("staged_row", *spec.columns)
 
     types = {f.name: f"varchar({f.max_length})" if f.max_length else sql_types[f.data_type] for f in spec.fields}

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import sqlite3
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import closing, contextmanager
+from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass, field
 from functools import partial
 from itertools import batched, pairwise
@@ -80,7 +80,7 @@ class SqliteDatabase(Database):
     def stage(self, rows: DataFrame, table: str) -> None:
         columns = ", ".join(f'"{name}" {data_type.replace("string", "text")}' for name, data_type in rows.dtypes)
         self.execute(rows.sparkSession, [f"create table {table} ({columns})"])
-        insert = partial(_insert, self.path, table, self.batch_size)
+        insert = partial(_insert, self.path, table, columns, self.batch_size)
         rows.coalesce(self.connections).mapInArrow(insert, "done boolean").write.format("noop").mode("append").save()
 
     def execute(self, spark: SparkSession, statements: Iterable[str]) -> None:
@@ -89,10 +89,13 @@ class SqliteDatabase(Database):
                 connection.execute(statement)
 
 
+def _connect(path: str, mode: str = "rwc") -> sqlite3.Connection:
+    return sqlite3.connect(f"file:{quote(path)}?mode={mode}", timeout=_LOCK_WAIT_SECONDS, uri=True)
+
+
 @contextmanager
 def _transaction(path: str, mode: str = "rwc") -> Iterator[sqlite3.Connection]:
-    connection = sqlite3.connect(f"file:{quote(path)}?mode={mode}", timeout=_LOCK_WAIT_SECONDS, uri=True)
-    with closing(connection), connection:
+    with closing(_connect(path, mode)) as connection, connection:
         connection.execute("begin" if mode == "ro" else "begin immediate")
         yield connection
 
@@ -111,9 +114,12 @@ def _arrow_type(declared: str) -> pa.DataType:
 def _parts(connection: sqlite3.Connection, table: str, column: str, count: int) -> list[str]:
     """Conditions of which each row meets exactly one. They compare the bare ``column``, so that an index serves."""
     (values,) = connection.execute(f"select count({column}) from {table}").fetchone()
-    value_at = f"select quote({column}) from {table} where {column} is not null order by {column} limit 1 offset ?"
-    places = sorted({values * part // count for part in range(count)} - {0})
-    cuts = [connection.execute(value_at, [place]).fetchone()[0] for place in places]
+    places = ", ".join(map(str, {values * part // count for part in range(count)} - {0}))
+    # All cuts come from one merge sort. An offset for each would build a search tree of the column every time.
+    ranked = f"""select {column} as _value, row_number() over (order by {column}) - 1 as _place
+                 from {table} where {column} is not null"""
+    found = connection.execute(f"select quote(_value) from ({ranked}) where _place in ({places}) order by _place")
+    cuts = [cut for (cut,) in found]
     if not cuts:
         return ["true"]
     inner = (f"{column} >= {start} and {column} < {end}" for start, end in pairwise(cuts))
@@ -121,6 +127,9 @@ def _parts(connection: sqlite3.Connection, table: str, column: str, count: int)
 
 
 def _column(values: Sequence, data_type: pa.DataType) -> pa.Array:
+    if pa.types.is_float64(data_type):
+        with suppress(pa.ArrowInvalid, pa.ArrowTypeError):
+            return pa.array(values, data_type)
     # A numeric column mixes whole numbers, of any size, with fractions.
     if pa.types.is_floating(data_type) or pa.types.is_decimal(data_type):
         values = [None if value is None else str(value) for value in values]
@@ -135,11 +144,29 @@ def _fetch(path: str, schema: pa.Schema, size: int, batches: Iterator[pa.RecordB
                 yield pa.record_batch(list(map(_column, zip(*rows), schema.types)), schema=schema)
 
 
-def _insert(path: str, table: str, size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        columns = [column.cast(pa.string()) if pa.types.is_temporal(column.type) else column for column in batch]
-        statement = f"insert into {table} values ({', '.join('?' * len(columns))})"
-        for rows in batched(zip(*(column.to_pylist() for column in columns)), size):
-            with _transaction(path) as connection:
-                connection.executemany(statement, rows)
+def _values(column: pa.Array) -> list:
+    """NumPy converts a column faster than Arrow. It turns a null number into NaN, which SQLite stores as null."""
+    if pa.types.is_integer(column.type) and column.null_count:
+        # Next to a NaN, large whole numbers would be rounded.
+        return column.to_pylist()
+    plain = column.cast(pa.string()) if pa.types.is_temporal(column.type) else column
+    return plain.to_numpy(zero_copy_only=False).tolist()
+
+
+def _insert(
+    path: str, table: str, columns: str, size: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Tasks encode their batches side by side in private tables, and lock the file only to copy a finished one."""
+    with closing(_connect(path)) as connection:
+        connection.execute("pragma temp_store = memory")
+        connection.execute(f"create temporary table _batch ({columns})")
+        for batch in batches:
+            statement = f"insert into _batch values ({', '.join('?' * batch.num_columns)})"
+            for rows in batched(zip(*map(_values, batch.columns)), size):
+                with connection:
+                    connection.execute("delete from _batch")
+                    connection.executemany(statement, rows)
+                with connection:
+                    connection.execute("begin immediate")
+                    connection.execute(f"insert into {table} select * from _batch")
     return iter(())

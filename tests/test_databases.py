@@ -1,14 +1,18 @@
 """Extracts and exports, against a SQLite file and, through JDBC, an embedded Derby. Neither needs a server."""
 
+import sqlite3
+from contextlib import closing
 from datetime import date
 from decimal import Decimal
 from math import inf, nan
 
+import pyarrow as pa
 import pytest
 
 from feedworks.frames import local_table
 from feedworks.schemas import TableSpec
 from feedworks.sinks.database import export_table
+from feedworks.sources import sqlite
 from feedworks.sources.database import JdbcDatabase
 from feedworks.sources.sqlite import SqliteDatabase
 from tests.support.compare import assert_rows
@@ -89,3 +93,33 @@ def test_computed_columns_take_the_types_that_the_caller_names(spark, database):
     query = 'select count(*) as "calls", max("seconds") as "longest", max("seconds") as "roughly" from calls'
     found = database.read_query(spark, query, types="calls bigint, longest decimal(20, 0), roughly double")
     assert_rows(found, [(5, Decimal(2**53 + 1), 2.0**53)])
+
+
+def test_dividing_a_sqlite_table_costs_the_same_for_any_number_of_parts():
+    def work_for(count):
+        steps = []
+        with closing(sqlite3.connect(":memory:")) as connection:
+            connection.execute("create table calls (seconds integer)")
+            connection.executemany("insert into calls values (?)", [(row * 37 % 3200,) for row in range(3200)])
+            connection.set_progress_handler(lambda: steps.append(1), 100)
+            parts = sqlite._parts(connection, "calls", "seconds", count)
+            connection.set_progress_handler(None, 0)
+            sizes = [connection.execute(f"select count(*) from calls where {part}").fetchone()[0] for part in parts]
+        assert sizes == count * [3200 // count]
+        return len(steps)
+
+    assert work_for(32) < 1.2 * work_for(4)
+
+
+def test_a_sqlite_file_is_free_for_other_tasks_while_one_encodes_its_rows(tmp_path, monkeypatch):
+    path, costs = f"{tmp_path}/calls.sqlite", [Decimal("0.5"), None, Decimal("0.5"), Decimal("7.5"), Decimal("9.5")]
+    with closing(sqlite3.connect(path, timeout=0, autocommit=True)) as other_task:
+        other_task.execute("create table calls (cost double)")
+
+        def encoded_while_locking(cost):
+            other_task.executescript("begin immediate; rollback")
+            return float(cost)
+
+        monkeypatch.setitem(sqlite3.adapters, (Decimal, sqlite3.PrepareProtocol), encoded_while_locking)
+        sqlite._insert(path, "calls", "cost double", 2, iter([pa.record_batch({"cost": costs})]))
+        assert [cost for (cost,) in other_task.execute("select cost from calls")] == costs
