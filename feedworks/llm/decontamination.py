@@ -198,7 +198,7 @@ class _Finder(NamedTuple):
         for part in portions(offsets_of(per_text), _IDS_AT_ONCE):
             listed = [(np.zeros(0, np.int64), pa.array([], self.id_type)), *(found.items_of(part) for found in hits)]
             rows, item_ids = np.concatenate([rows for rows, _ in listed]), pa.concat_arrays([ids for _, ids in listed])
-            lists = list_array(item_ids.take(rows.argsort()), np.bincount(rows, minlength=part.stop)[part])
+            lists = list_array(item_ids.take(rows.argsort(kind="stable")), np.bincount(rows, minlength=part.stop)[part])
             yield struct_array(n_words=shard.word_counts[part], passages=passages[part], item_ids=lists)
 
 
