Compare names directly in small blocks of near_duplicate_people

Symptom: near_duplicate_people wrote 50 MB and read 85 MB of shuffle for a 14 MB table of 201,251 rows.
Evidence: Any name that shared its birth date and province with another became dozens of deletion signatures, so the self-join shuffled 1,894,945 rows: 35 MB written, 70 MB read.
Fix: A block of up to 500 names is joined on the block itself, one row per name. Larger blocks keep the signatures that spread them over tasks, and only those blocks are looked up. The pairs are the same.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 337 -> 196 s, shuffle 1.58 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 302 -> 109 MB; at 6 GB of input CPU 1538 -> 424 s, shuffle 12.67 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 37 -> 8 s, peak JVM execution memory of a task 571 -> 302 MB; with hot keys, at 1 GB of input CPU 353 -> 178 s, shuffle 1.58 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 302 -> 109 MB.

@@ -1,8 +1,8 @@
-"""All pairs of keys within two edits of each other, found without comparing all pairs.
+"""All pairs of a block's keys that are within two edits of each other.
 
-Every key emits hashed signatures, chosen so that two keys within two edits share at least one. An equi-join on the
-signature proposes pairs and the true distance confirms them. A crowded block, such as the 1 January births of the
-largest city, is spread over its signatures instead of landing in one task.
+An equi-join proposes pairs and the true distance confirms them. In a small block, each key is shuffled once and meets
+all others. In a large one, such as the 1 January births of the largest city, every key emits hashed signatures, chosen
+so that two keys within two edits share at least one. The block is spread over those instead of landing in one task.
 """
 
 from __future__ import annotations
@@ -18,6 +18,8 @@ from feedworks.operators.joins import lookup_join
 from feedworks.workspace import checkpoint
 
 MAX_EDITS = 2
+# A name of 10 to 15 letters has 56 to 121 signatures. Comparing it with this many others costs less than joining those.
+MAX_SMALL_BLOCK = 500
 
 # Deleting two characters gives quadratically many signatures, so longer keys are cut into segments instead.
 _MAX_DELETION_LENGTH = 48
@@ -37,14 +39,16 @@ def near_duplicate_subscribers(history: DataFrame) -> DataFrame:
     return pairs.select("dob", "province", "key_a", "key_b", "distance", "numbers_a", "numbers_b")
 
 
-def similar_key_pairs(rows: DataFrame, block: Sequence[str]) -> DataFrame:
+def similar_key_pairs(rows: DataFrame, block: Sequence[str], max_small_block: int = MAX_SMALL_BLOCK) -> DataFrame:
     """Pair the rows of a ``block`` whose ``key`` is one or two edits apart. Rows are unique by block and key.
 
-    The result has the block, ``distance``, and the other columns with ``_a`` for the smaller key and ``_b``.
+    The result has the block, ``distance``, and the other columns with ``_a`` for the smaller key and ``_b``. Only blocks
+    of more than ``max_small_block`` keys get :func:`key_signatures`; the result does not depend on that bound.
     """
     rows = checkpoint(rows).where("key is not null")
-    shared_blocks = checkpoint(rows.groupBy(*block).count().where("count > 1"))
-    signed = key_signatures(lookup_join(rows, shared_blocks, block, "left_semi"), block)
+    large_blocks = checkpoint(rows.groupBy(*block).count().where(f"count > {max_small_block}"))
+    in_small, in_large = (lookup_join(rows, large_blocks, block, how) for how in ("left_anti", "left_semi"))
+    signed = in_small.selectExpr("*", "0L as signature").unionByName(key_signatures(in_large, block))
     others = [name for name in rows.columns if name not in block]
     first, second = (signed.withColumnsRenamed({name: f"{name}_{side}" for name in others}) for side in "ab")
     return (

@@ -31,6 +31,19 @@ def final_plan(result):
     return result._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
 
 
+def shuffled_rows(result):
+    """How many rows the executed plan wrote to shuffles, not counting those that led up to a checkpoint."""
+
+    def written(node):
+        name, children = node.nodeName(), node.children()
+        own = node.metrics().apply("shuffleRecordsWritten").value() if name == "Exchange" else 0
+        below = [node.plan()] if name.endswith("QueryStage") else map(children.apply, range(children.size()))
+        return own + sum(map(written, below))
+
+    result.collect()
+    return written(result._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def _assert_same(actual, expected):
     for found, wanted in zip(sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)):
         assert len(found) == len(wanted) and all(map(_same, found, wanted)), f"\n{found}\n!=\n{wanted}"

@@ -9,10 +9,11 @@ from feedworks.frames import summary_side
 from feedworks.loads.carriers import FILE_FEEDS
 from feedworks.loads.checking import Checker, accepted
 from feedworks.loads.layouts import with_layout
+from feedworks.operators.similar_names import similar_key_pairs
 from feedworks.plans import history, loading, logs, matching, protection, standardization, statistics, storage
 from feedworks.plans.index import ready_made_queries
 from feedworks.sources.deliveries import StoredLines
-from tests.support.compare import final_plan
+from tests.support.compare import final_plan, shuffled_rows
 
 SINGLE_SCANS = [
     *(query for query in ready_made_queries().values() if query.__module__ == standardization.__name__),
@@ -40,6 +41,13 @@ def test_number_of_shuffles(spark, sample_dir, query, shuffles):
     assert final_plan(query(spark, sample_dir)).count("Exchange") == shuffles
 
 
+def test_the_keys_of_small_blocks_are_shuffled_once(spark):
+    rows = spark.range(1000).selectExpr("id div 20 as block", "left(md5(string(id div 2)), 12) || id % 2 as key")
+    pairs = similar_key_pairs(rows, ["block"])
+    assert len(pairs.collect()) == 500
+    assert shuffled_rows(pairs) == 1000 + 500
+
+
 @pytest.mark.parametrize("query", [loading.subscriber_mix, matching.verify_identity, standardization.standardize_ids])
 def test_generated_methods_are_small_enough_for_the_jvm_to_compile(spark, sample_dir, query, capsys):
     result = query(spark, sample_dir)

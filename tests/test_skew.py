@@ -14,7 +14,7 @@ from feedworks.operators.joins import join_groups, lookup_join, salted_join
 from feedworks.operators.profiling import conflicting_rows
 from feedworks.operators.ranges import RowRanges
 from feedworks.operators.ranking import page, with_row_number
-from feedworks.operators.similar_names import key_signatures, similar_key_pairs
+from feedworks.operators.similar_names import MAX_SMALL_BLOCK, key_signatures, similar_key_pairs
 from feedworks.plans.inputs import read_gazetteer
 from feedworks.session import using_settings
 from tests.support.compare import assert_rows, final_plan, rows_of
@@ -142,7 +142,8 @@ def test_components_of_chains_stars_and_pairs(spark, bounds):
     )
 
 
-def test_similar_keys_are_exactly_those_within_two_edits(spark):
+@pytest.mark.parametrize("max_small_block", [1, MAX_SMALL_BLOCK])
+def test_similar_keys_are_exactly_those_within_two_edits(spark, max_small_block):
     chance = random.Random(11)
     keys = {"".join(chance.choices("abc", k=length)) for length in (1, 2, 3, 5, 46, 48, 49, 70) for _ in range(2)}
     for _ in range(110):
@@ -150,10 +151,19 @@ def test_similar_keys_are_exactly_those_within_two_edits(spark):
         place = chance.randrange(len(key))
         keys.add(key[:place] + chance.choice(["", "a", "ê"]) + key[place + chance.randrange(2) :] or "a")
     distances = ((first, second, edit_distance(first, second)) for first, second in combinations(sorted(keys), 2))
-    pairs = similar_key_pairs(local_table(spark, [(1, key) for key in keys], "block int, key string"), ["block"])
+    rows = local_table(spark, [(1, key) for key in keys], "block int, key string")
+    pairs = similar_key_pairs(rows, ["block"], max_small_block)
     assert_rows(pairs.select("key_a", "key_b", "distance"), [pair for pair in distances if pair[2] <= 2])
 
 
+@pytest.mark.parametrize("max_small_block", [1, 4, 5])
+def test_small_and_large_blocks_treat_null_empty_and_repeated_keys_alike(spark, max_small_block):
+    keys = {1: ["an", "an", "anh", "", None], 2: ["an", "an", "ban", "", "phuong"], 3: ["an"], None: ["an", "anh"]}
+    rows = local_table(spark, [(block, key) for block in keys for key in keys[block]], "block int, key string")
+    expected = [(1, "", "an", 2), (1, "an", "anh", 1), (2, "", "an", 2), (2, "an", "ban", 1)]
+    assert_rows(similar_key_pairs(rows, ["block"], max_small_block), expected)
+
+
 def test_long_keys_with_a_common_beginning_are_spread_and_lose_no_pair(spark, as_if_large):
     chance = random.Random(12)
     keys = ["congtytrachnhiemhuuhanmotthanhvien" + "".join(chance.choices("abcdefgh", k=16)) for _ in range(2000)]
