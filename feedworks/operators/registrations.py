@@ -21,9 +21,13 @@ PRECEDENCE = ("import_month", "update_date", "carrier", "idcard", "fullname", "d
 VERSIONED = ("carrier", "idcard", "pay_type")
 
 
-def current_registrations(history: DataFrame, **figures: Column) -> DataFrame:
-    """One row per number: its greatest row with a valid month, followed by any named aggregate ``figures``."""
-    return _greatest_rows(history, ["phone_number"], figures)
+def current_registrations(history: DataFrame, columns: Sequence[str] = PRECEDENCE, **figures: Column) -> DataFrame:
+    """One row per number: ``columns`` of its greatest row with a valid month, then any named aggregate ``figures``.
+
+    Tie-breakers that rank after all of ``columns`` cannot change those, so they are neither read nor shuffled.
+    """
+    deciding = PRECEDENCE[: max(map(PRECEDENCE.index, columns), default=0) + 1]
+    return _greatest_rows(history, ["phone_number"], figures, deciding).select("phone_number", *columns, *figures)
 
 
 def monthly_registrations(history: DataFrame) -> DataFrame:
@@ -92,8 +96,10 @@ def with_registration_in_force(monthly: DataFrame, month: str, history: DataFram
     )
 
 
-def _greatest_rows(history: DataFrame, keys: Sequence[str], figures: dict[str, Column]) -> DataFrame:
-    greatest = F.max(F.struct(*PRECEDENCE)).alias("greatest")
+def _greatest_rows(
+    history: DataFrame, keys: Sequence[str], figures: dict[str, Column], order: Sequence[str] = PRECEDENCE
+) -> DataFrame:
+    greatest = F.max(F.struct(*order)).alias("greatest")
     grouped = history.where(is_month("import_month")).groupBy(*keys)
     named = (figure.alias(name) for name, figure in figures.items())
     return grouped.agg(greatest, *named).select("phone_number", "greatest.*", *figures)

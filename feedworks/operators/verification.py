@@ -19,6 +19,9 @@ from feedworks.workspace import checkpoint
 # Two names match if they differ by at most one edit in this many characters.
 CHARACTERS_PER_TYPO = 5
 
+# What verify_records needs of a registration.
+VERIFIED_DETAILS = ("carrier", "idcard", "fullname", "dob", "address")
+
 
 def with_registration(
     records: DataFrame, current: DataFrame, prefixes: Prefixes, cipher: Cipher, keep_unpaired: bool = False
@@ -33,7 +36,8 @@ def with_registration(
         keyed = with_id_number(keyed, "id_no", prefixes, number="id_no").withColumn("idcard", cipher.tokenize("id_no"))
     # The search for hot numbers and the join would each standardize and encrypt them.
     keyed = checkpoint(keyed.drop("phone", "id_no", "insurance_no"))
-    registrations = current.select("phone_number", F.struct(*PRECEDENCE).alias("registered"))
+    details = [name for name in PRECEDENCE if name in current.columns]
+    registrations = current.select("phone_number", F.struct(*details).alias("registered"))
     how = "left" if keep_unpaired else "inner"
     return salted_join(keyed, registrations, ["phone_number"], how, salt_by=["record_id"])
 

@@ -17,7 +17,12 @@ from feedworks.operators.identity import id_contradictions
 from feedworks.operators.linking import number_clusters
 from feedworks.operators.registrations import current_registrations
 from feedworks.operators.similar_names import near_duplicate_subscribers
-from feedworks.operators.verification import verify_records, with_address_agreement, with_name_agreement
+from feedworks.operators.verification import (
+    VERIFIED_DETAILS,
+    verify_records,
+    with_address_agreement,
+    with_name_agreement,
+)
 from feedworks.plans.defaults import FILLER_TOKEN, SAMPLE_KEY
 from feedworks.plans.inputs import collected_records, read_gazetteer, registered_records
 from feedworks.sources.lookups import Lookups
@@ -76,7 +81,7 @@ def verify_identity(spark: SparkSession, data_dir: str, key: str = SAMPLE_KEY) -
     """Every collected record checked against its number's current registration."""
     return verify_records(
         collected_records(spark, data_dir),
-        current_registrations(read_table(spark, data_dir, "subscriber_history")),
+        current_registrations(read_table(spark, data_dir, "subscriber_history"), VERIFIED_DETAILS),
         Lookups(spark, data_dir).prefixes,
         read_gazetteer(spark, data_dir),
         Cipher(spark, key),

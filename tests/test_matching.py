@@ -1,13 +1,18 @@
 """Matching queries against brute-force versions."""
 
-from itertools import combinations, takewhile
+import random
+from itertools import combinations, product, takewhile
 
-from feedworks.operators.registrations import PRECEDENCE
+import pytest
+
+from feedworks.frames import local_table
+from feedworks.operators.registrations import PRECEDENCE, current_registrations
+from feedworks.operators.verification import VERIFIED_DETAILS
 from feedworks.plans import matching
 from feedworks.plans.defaults import FILLER_TOKEN
 from tests.support import plain_rules as rules
 from tests.support.aes import reveal, token
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_rows, rows_of
 from tests.support.tables import grouped, read_rows
 
 
@@ -98,6 +103,17 @@ def test_verify_identity(spark, data_dir):
     assert_rows(matching.verify_identity(spark, data_dir), expected)
 
 
+@pytest.mark.parametrize("columns", [VERIFIED_DETAILS, ["pay_type", "carrier"], ["dob"], []])
+def test_some_columns_of_a_current_registration_are_those_of_the_whole(spark, columns):
+    # Made-up deliveries, each sent twice, that tie on null, empty and filled values at every rank.
+    values = product([None, "202101", "202102"], *[[None, "", "x"]] * (len(PRECEDENCE) - 1))
+    chance = random.Random(13)
+    rows = [(chance.choice([None, *range(300)]), *row) for row in values]
+    history = local_table(spark, 2 * rows, ", ".join(["phone_number int", *(f"{name} string" for name in PRECEDENCE)]))
+    whole = current_registrations(history).select("phone_number", *columns)
+    assert_rows(current_registrations(history, columns), rows_of(whole))
+
+
 def test_near_duplicate_people(spark, data_dir):
     rows = [row for row in read_rows(data_dir, "subscriber_history") if row.dob and row.province is not None]
     expected = []

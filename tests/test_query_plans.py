@@ -61,6 +61,13 @@ def test_only_the_needed_columns_are_read(spark, sample_dir):
     assert columns_read(final_plan(matching.resolve_province(spark, sample_dir))) == [["record_id", "address"]]
 
 
+def test_verification_leaves_out_the_tie_breakers_that_it_does_not_compare(spark, sample_dir):
+    plan = final_plan(matching.verify_identity(spark, sample_dir))
+    scans = [scan for scan in re.findall(r"FileScan parquet \[(.*?)\]", plan) if "import_month" in scan]
+    assert scans
+    assert not re.search("province|pay_type", "".join(scans))
+
+
 def test_quantile_bounds_reach_the_scan(spark, sample_dir):
     plan = final_plan(statistics.filter_quantile_band(spark, sample_dir))
     assert re.search(r"PushedFilters: \[.*GreaterThanOrEqual\(bill_total", plan)
