@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedworks.frames import for_sketching, shuffle_partitions
@@ -41,7 +41,12 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], partitions: int | None = None
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", salt_by: Sequence[str] = ()
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    salt_by: Sequence[str] = (),
+    filter_first: bool = False,
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` of any size that has few rows per key, spreading the hot keys of ``rows``.
 
@@ -49,6 +54,9 @@ def salted_join(
     input partition, which separates identical rows. Both are stable when a task is retried. Only the lookup rows of
     those few keys are replicated.
 
+    A lookup that has just been grouped by the keys is shuffled again only if some key is hot. In that case,
+    ``filter_first`` drops its unmatched rows beforehand, at the price of shuffling the keys of ``rows``.
+
     Neither side is ever broadcast. Spark estimates exploded rows at about the size of those they came from, even
     after a checkpoint, so left to itself it may collect gigabytes that it takes for a few megabytes.
     """
@@ -57,6 +65,8 @@ def salted_join(
     if rows.select(*keys).dtypes != lookup.select(*keys).dtypes:
         raise ValueError("both sides of a salted join need the same key types, or their hashes differ")
     is_hot, salts = hot_keys(rows, keys), _SALTS_PER_PARTITION * shuffle_partitions(rows)
+    if filter_first and not rows.where(is_hot).isEmpty():
+        lookup = lookup.join(_distinct_keys(rows, keys).hint("shuffle_merge"), list(keys))
     salt = F.pmod(F.hash(F.spark_partition_id(), *(salt_by or rows.columns)), F.lit(salts))
     salted = rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
@@ -91,6 +101,12 @@ def join_groups(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: s
     return rows.join(renamed, same_group, how).drop(*(f"_group_{key}" for key in keys))
 
 
+def _distinct_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key once. Unlike ``distinct``, this shares the sort of a merge join and holds no hash table beside it."""
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*keys))
+    return rows.select(*keys, place.alias("_place")).where("_place = 1").drop("_place")
+
+
 def _size_in_bytes(table: DataFrame) -> int:
     """The length of all texts, and of nested values written as JSON, plus a generous allowance for every cell."""
     texts = [F.col(name) for name, data_type in table.dtypes if data_type in ("string", "binary")]

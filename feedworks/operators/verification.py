@@ -24,12 +24,19 @@ VERIFIED_DETAILS = ("carrier", "idcard", "fullname", "dob", "address")
 
 
 def with_registration(
-    records: DataFrame, current: DataFrame, prefixes: Prefixes, cipher: Cipher, keep_unpaired: bool = False
+    records: DataFrame,
+    current: DataFrame,
+    prefixes: Prefixes,
+    cipher: Cipher,
+    keep_unpaired: bool = False,
+    filter_first: bool = False,
 ) -> DataFrame:
     """Add ``phone_number``, the token of the standardized ``phone``, and its current row as ``registered``.
 
     The records are stored on the way, so they lose their identifiers in the clear. If they have an ``id_no``, the token
     of its standard form stays as ``idcard``.
+
+    ``filter_first`` is that of :func:`salted_join`. It pays if many details of a registration are compared.
     """
     keyed = with_phone(records, "phone", prefixes, number="phone").withColumn("phone_number", cipher.tokenize("phone"))
     if "id_no" in records.columns:
@@ -39,7 +46,7 @@ def with_registration(
     details = [name for name in PRECEDENCE if name in current.columns]
     registrations = current.select("phone_number", F.struct(*details).alias("registered"))
     how = "left" if keep_unpaired else "inner"
-    return salted_join(keyed, registrations, ["phone_number"], how, salt_by=["record_id"])
+    return salted_join(keyed, registrations, ["phone_number"], how, salt_by=["record_id"], filter_first=filter_first)
 
 
 def search_keys(records: DataFrame, prefixes: Prefixes, cipher: Cipher) -> DataFrame:
@@ -105,7 +112,7 @@ def verify_records(
     """Per record, whether its number is registered and, if so, how far ID, birth date, name and address agree."""
     details = records.select("record_id", "phone", "id_no", "birth_date", "fullname", "address")
     compared = (
-        with_registration(details, current, prefixes, cipher, keep_unpaired=True)
+        with_registration(details, current, prefixes, cipher, keep_unpaired=True, filter_first=True)
         .transform(with_name_agreement, "fullname", "registered.fullname")
         .transform(with_address_agreement, F.expr("nvl2(registered, address, null)"), "registered.address", gazetteer)
         .transform(with_document_agreement)

@@ -14,10 +14,12 @@ from feedworks.operators.joins import join_groups, lookup_join, salted_join
 from feedworks.operators.profiling import conflicting_rows
 from feedworks.operators.ranges import RowRanges
 from feedworks.operators.ranking import page, with_row_number
+from feedworks.operators.registrations import PRECEDENCE, current_registrations
 from feedworks.operators.similar_names import MAX_SMALL_BLOCK, key_signatures, similar_key_pairs
+from feedworks.operators.verification import verify_records
 from feedworks.plans.inputs import read_gazetteer
 from feedworks.session import using_settings
-from tests.support.compare import assert_rows, final_plan, rows_of
+from tests.support.compare import assert_rows, final_plan, rows_of, shuffled_rows
 from tests.support.plain_rules import edit_distance
 from tests.support.tables import grouped, read_rows
 
@@ -48,9 +50,16 @@ def test_salted_and_lookup_joins_equal_a_plain_join(spark, skewed, how):
     lookup = spark.range(1000).selectExpr("id div 2 as key", "id as found")
     expected = rows_of(skewed.join(lookup, "key", how))
     assert_rows(salted_join(skewed, lookup, ["key"], how), expected)
+    assert_rows(salted_join(skewed, lookup, ["key"], how, filter_first=True), expected)
     assert_rows(lookup_join(skewed, lookup, ["key"], how), expected)
 
 
+def test_without_a_hot_key_a_grouped_lookup_is_neither_filtered_nor_shuffled_again(spark):
+    rows = spark.range(1000).selectExpr("string(id) as key")
+    lookup = spark.range(2000).groupBy(F.expr("string(id) as key")).count()
+    assert shuffled_rows(salted_join(rows, lookup, ["key"], "left", filter_first=True)) == 1000 + 2000
+
+
 def test_a_salted_join_refuses_keys_that_would_hash_differently(spark, skewed):
     with pytest.raises(ValueError, match="same key types"):
         salted_join(skewed, spark.range(3).selectExpr("int(id) as key"), ["key"])
@@ -181,3 +190,37 @@ def test_addresses_of_one_province_are_spread_when_nothing_is_broadcast(spark, s
     rows = split.select("parts.ward", F.spark_partition_id().alias("task")).collect()
     assert Counter(row.ward for row in rows) == {place.ward: 2000, None: 2000}
     assert max(Counter(row.task for row in rows).values()) < 1000
+
+
+@pytest.fixture
+def verify(spark, sample_dir, lookups, cipher):
+    """Verifies a made-up record for each of some ``phones`` against a made-up delivery of ``registered`` ones."""
+
+    def run(phones, registered):
+        records = local_table(spark, enumerate(phones), "record_id long, phone string")
+        records = records.withColumns(dict.fromkeys(["id_no", "birth_date", "fullname", "address"], F.lit("An")))
+        history = local_table(spark, zip(registered), "phone string").withColumns(
+            dict.fromkeys(PRECEDENCE, F.lit("An"))
+            | {"phone_number": cipher.tokenize("phone"), "import_month": F.lit("202101"), "dob": F.expr("date(null)")}
+        )
+        gazetteer = read_gazetteer(spark, sample_dir)
+        return verify_records(records, current_registrations(history), lookups.prefixes, gazetteer, cipher)
+
+    return run
+
+
+def test_null_and_repeated_numbers_give_one_verdict_per_record(verify):
+    verdicts = verify([None, "", "b", "a", "a"], [None, "", "a", "a", "c"]).select("status", "name_match")
+    assert_rows(verdicts, [*[("no_number", None)] * 2, ("unregistered", None), *[("checked", True)] * 2])
+    assert_rows(verify(["a"], []).select("status"), [("unregistered",)])
+    assert_rows(verify([], ["a"]), [])
+
+
+def test_registrations_without_a_record_are_shuffled_once_despite_a_hot_number(verify):
+    phones, others = ["a"] * 100, [f"other{number}" for number in range(1000)]
+    assert shuffled_rows(verify(phones, ["a", *others])) - shuffled_rows(verify(phones, ["a"])) == len(others)
+
+
+def test_the_records_of_a_hot_number_ask_for_its_registration_once_per_task(verify):
+    few, many = (shuffled_rows(verify(["a"] * records, ["a"])) for records in (100, 1100))
+    assert many - few == 1000
