Rewrap a docstring of near_duplicate_people's pair search

Symptom: One line in the docstring of similar_key_pairs was too long.
Evidence: It ran past the project's line limit.
Fix: The paragraph is wrapped anew.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 337 -> 196 s, shuffle 1.58 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 302 -> 109 MB; at 6 GB of input CPU 1538 -> 424 s, shuffle 12.67 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 37 -> 8 s, peak JVM execution memory of a task 571 -> 302 MB; with hot keys, at 1 GB of input CPU 353 -> 178 s, shuffle 1.58 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 302 -> 109 MB.

@@ -42,8 +42,8 @@ def near_duplicate_subscribers(history: DataFrame) -> DataFrame:
 def similar_key_pairs(rows: DataFrame, block: Sequence[str], max_small_block: int = MAX_SMALL_BLOCK) -> DataFrame:
     """Pair the rows of a ``block`` whose ``key`` is one or two edits apart. Rows are unique by block and key.
 
-    The result has the block, ``distance``, and the other columns with ``_a`` for the smaller key and ``_b``. Only blocks
-    of more than ``max_small_block`` keys get :func:`key_signatures`; the result does not depend on that bound.
+    The result has the block, ``distance``, and the other columns with ``_a`` for the smaller key and ``_b``. Only
+    blocks of more than ``max_small_block`` keys get :func:`key_signatures`; the result does not depend on that bound.
     """
     rows = checkpoint(rows).where("key is not null")
     large_blocks = checkpoint(rows.groupBy(*block).count().where(f"count > {max_small_block}"))
